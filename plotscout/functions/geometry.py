@@ -196,6 +196,12 @@ def uncrossed(shape: pa.Array) -> pa.Array:
     return pack(combine([rings.of_rows(~crossed), even_odd(rings.of_rows(crossed))]))
 
 
+@F.arrow_udf("binary")
+def together(shapes: pa.Array) -> pa.Array:
+    """An array of shapes that do not overlap, as one shape."""
+    return pc.binary_join(shapes.cast(pa.list_(pa.binary())), b"")
+
+
 @F.arrow_udf("array<binary>")
 def union_polygons(shapes: pa.Array) -> pa.Array:
     """The separate polygons that an array of shapes covers together."""

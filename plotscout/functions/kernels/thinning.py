@@ -1,4 +1,4 @@
-"""Dropping vertices from shapes without moving the others."""
+"""Lighter shapes: trimmed to a window, clipped to a square, or simplified."""
 
 from __future__ import annotations
 
@@ -34,6 +34,24 @@ def trim(rings: Rings, window: Sequence[np.ndarray]) -> Rings:
     return rings.of_rows(present)
 
 
+def clip(rings: Rings, low: float, high: float) -> Rings:
+    """Rings cut to a square, one side at a time (Sutherland and Hodgman, 1974)."""
+    for axis, bound, sign in (("x", low, 1), ("y", low, 1), ("x", high, -1), ("y", high, -1)):
+        edges = rings.one_per_row().edges()
+        start, end = (sign * (getattr(edges, f"{axis}{n}") - bound) for n in (1, 2))
+        crosses = (start >= 0) != (end >= 0)
+        share = start / np.where(crosses, start - end, 1)
+        emitted = np.column_stack((start >= 0, crosses))
+        x = np.column_stack((edges.x1, edges.x1 + share * (edges.x2 - edges.x1)))[emitted]
+        y = np.column_stack((edges.y1, edges.y1 + share * (edges.y2 - edges.y1)))[emitted]
+        counts = np.bincount(edges.row, emitted.sum(axis=1), len(rings.row)).astype(np.int64)
+        left = np.flatnonzero(counts)
+        starts = offsets(counts[left])
+        x, y = (np.insert(values, starts[1:], values[starts[:-1]]) for values in (x, y))
+        rings = rings.take(left)._replace(x=x, y=y, starts=offsets(counts[left] + 1))
+    return rings
+
+
 def simplify(rings: Rings, tolerance: np.ndarray) -> Rings:
     """Drops vertices until none can go without leaving an original one beyond the tolerance.
 

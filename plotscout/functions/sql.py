@@ -55,3 +55,8 @@ def wkt(coords: str) -> str:
 def fields_of(struct: Column) -> Column:
     """Spreads a costly struct into columns, so that filters on them cannot make it run twice."""
     return F.inline(F.array(struct))
+
+
+def computed_once(name: str, value: Column) -> Column:
+    """A costly column that later filters and expressions reuse instead of repeating."""
+    return F.explode(F.array(value)).alias(name)

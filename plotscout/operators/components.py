@@ -43,7 +43,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between long nodes `a` and `b`: each `node`, its `component` and that one's `size`.
+    """For links between long nodes `a` and `b`: each `node` and its `component`.
 
     A component is named by its lowest node. Link a node to itself to include it on its own.
     """
@@ -68,5 +68,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         later = leaders.selectExpr("node AS leader", "leader AS final")
         leaders = earlier.join(later, "leader", "left")
         leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
-    groups = summarize(leaders, ["leader"], "min(node) AS component", "count(*) AS size")
-    return leaders.join(groups, "leader").drop("leader")
+    leaders = materialize(leaders)
+    names = summarize(leaders, ["leader"], "min(node) AS component")
+    return leaders.join(names, "leader").drop("leader")

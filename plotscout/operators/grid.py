@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import trimmed
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, fields_of, length, number
+from plotscout.functions.sql import CENTRE_X, CENTRE_Y, computed_once, length, number
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
 
@@ -150,8 +150,8 @@ class _Grid:
 def _trim(covers: DataFrame, radius: float) -> DataFrame:
     """Cuts each copy of a shape down to what matters in its cell, and drops those that miss it."""
     reach = F.expr(f"half + {number(radius)}")
-    local = F.struct(trimmed("shape", "mid_x", "mid_y", reach).alias("shape"))
-    return covers.select(F.expr("* EXCEPT (shape)"), fields_of(local)).where("shape IS NOT NULL")
+    local = computed_once("shape", trimmed("shape", "mid_x", "mid_y", reach))
+    return covers.select(F.expr("* EXCEPT (shape)"), local).where("shape IS NOT NULL")
 
 
 def grid_join(
@@ -162,6 +162,7 @@ def grid_join(
     on: Sequence[str] = (),
     outer: bool = False,
     limit: str | None = None,
+    where: str = "true",
     clustered: bool = False,
     cell_size: float | None = None,
     prune: Callable[[DataFrame], DataFrame] | None = None,
@@ -177,6 +178,7 @@ def grid_join(
         outer: Let every left feature appear, on rows with null right columns if need be.
             A feature that has pairs may have such rows too, so aggregate the result.
         limit: SQL for a radius that differs by pair and never exceeds `radius`.
+        where: A further SQL condition on pairs.
         clustered: Partition the pairs so that grouping by `gid`, `on` and the `CELL_KEYS`
             needs no shuffle.
         cell_size: Overrides the cell size, which affects only speed.
@@ -214,6 +216,7 @@ def grid_join(
         boxes_within(radius),
         f"{circle_gap('r_out', left, right)} <= {limit or number(radius)}",
         "(at_own_level OR other_at_own_level)",
+        where,
     ]
     pairs = homes.join(
         covers.hint("broadcast" if small_right else "merge"),

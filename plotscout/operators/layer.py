@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from plotscout.functions.crs import CrsLookup, wgs84_crs
 from plotscout.functions.geometry import to_plane
-from plotscout.functions.sql import BOX, CENTRE_X, CENTRE_Y, OUTLINE, fields_of
+from plotscout.functions.sql import BOX, CENTRE_X, CENTRE_Y, OUTLINE, computed_once, fields_of
 from plotscout.operators.frames import per_feature, summarize
 from plotscout.runtime import materialize_with
 
@@ -33,6 +33,11 @@ def usable(rows: DataFrame, *columns: str, points: bool = False) -> DataFrame:
     return sound.selectExpr(*columns, *(BOX if points else OUTLINE))
 
 
+def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
+    """Adds `x` and `y`, the middle of a stored geometry's box in the plane; null if unusable."""
+    return project(rows, points).selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y").drop("fault", *OUTLINE)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the memory that a row takes."""
     sizes = [str(8 * len(schema) + 8)]
@@ -107,6 +112,11 @@ class Layer:
         """Keeps the geometry and the given columns."""
         return replace(self, rows=self.rows.selectExpr(*columns, *self.geometry))
 
+    def with_column(self, name: str, value: Column) -> Layer:
+        """Adds a costly column, computed on all cores. For the left side of a join only."""
+        rows = self.spread().select("*", computed_once(name, value))
+        return replace(self.with_rows(rows), dealt=True)
+
     def centres(self, *columns: str) -> Layer:
         """The middle of each feature's box as a point, with the given columns."""
         box = [f"{value} AS {name}" for value, name in zip((CENTRE_X, CENTRE_Y) * 2, BOX)]

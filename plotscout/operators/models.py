@@ -1,0 +1,115 @@
+"""Fitting models over whole tables: out-of-fold predictions and k-means in the plane."""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plotscout.functions.sql import number
+from plotscout.operators.frames import stack, summarize
+from plotscout.runtime import concurrently, materialize_with
+
+FOLDS = 5
+# k-means stops once no more than this share of the rows would change group.
+SETTLED_SHARE = 0.005
+_RESTARTS, _SKETCH_STEPS, _SKETCH_RESOLUTION = 8, 100, 24
+
+
+def cross_fit(rows: DataFrame, estimator: Estimator, output: Column, unit: str, default: float) -> DataFrame:
+    """Adds `estimate`, from a model that was trained without the row's own `label`.
+
+    Rows are dealt into folds, and each fold is predicted from the labelled rows of the others.
+    Estimates stay within the range of the labels that they were learned from.
+
+    Args:
+        rows: Have a `features` vector and a `label`, which may be null.
+        output: The estimate, from the columns that the fitted model adds.
+        unit: SQL for what rows must stay in the same fold.
+        default: The estimate where there is nothing to learn from.
+    """
+    ranges = {
+        f"{end}_{fold}": f"{end}(if(fold != {fold}, label, NULL))"
+        for fold in range(FOLDS)
+        for end in ("min", "max")
+    }
+    rows, seen = materialize_with(rows.selectExpr("*", f"pmod(xxhash64({unit}), {FOLDS}) AS fold"), **ranges)
+
+    def predict(fold: int) -> DataFrame:
+        held_out, low, high = rows.where(f"fold = {fold}"), seen[f"min_{fold}"], seen[f"max_{fold}"]
+        if low == high:
+            return held_out.withColumn("estimate", F.lit(float(default if low is None else low)))
+        model = estimator.copy().fit(rows.where(f"fold != {fold} AND label IS NOT NULL"))
+        estimate = F.least(F.greatest(output, F.lit(float(low))), F.lit(float(high)))
+        return model.transform(held_out).select(*rows.columns, estimate.alias("estimate"))
+
+    return stack(concurrently(rows.sparkSession, *(partial(predict, fold) for fold in range(FOLDS))))
+
+
+def _starting_means(points: DataFrame, k: int) -> list[tuple[float, float]]:
+    """Good means for a histogram of the points, whose size is logarithmic in their spread."""
+    cell = [f"rint({_SKETCH_RESOLUTION} * asinh({axis}))" for axis in "uv"]
+    sketch = summarize(points, cell, "avg(u) AS u", "avg(v) AS v", "count(*) AS n")
+    cells = np.array(sorted(sketch.select("u", "v", "n").collect())).reshape(-1, 3)
+    spots, weights, random = cells[:, :2], cells[:, 2], np.random.default_rng(0)
+    if len(spots) <= k:
+        return spots.tolist()
+
+    def gaps(means: np.ndarray) -> np.ndarray:
+        return ((spots[:, None] - means) ** 2).sum(axis=2)
+
+    def attempt() -> tuple[float, list]:
+        means = spots[[random.choice(len(spots), p=weights / weights.sum())]]
+        while len(means) < k:
+            pull = weights * gaps(means).min(axis=1)
+            means = np.vstack([means, spots[random.choice(len(spots), p=pull / pull.sum())]])
+        for _ in range(_SKETCH_STEPS):
+            members = np.eye(k)[gaps(means).argmin(axis=1)].T * weights
+            before, means = means, members @ spots / np.maximum(members.sum(axis=1, keepdims=True), 1)
+            if (before == means).all():
+                break
+        return weights @ gaps(means).min(axis=1), means.tolist()
+
+    return min(attempt() for _ in range(_RESTARTS))[1]
+
+
+def _nearest_mean(means: list) -> tuple[str, str]:
+    """SQL for the index of a row's nearest mean, and for its squared distance from it."""
+    gaps = ", ".join(f"pow(u - {number(u)}, 2) + pow(v - {number(v)}, 2)" for u, v in means or [(0, 0)])
+    return f"int(array_position(array({gaps}), array_min(array({gaps}))) - 1)", f"array_min(array({gaps}))"
+
+
+def k_means(points: DataFrame, k: int) -> DataFrame:
+    """Adds `segment` to stored rows with a `gid` and standardized coordinates `u` and `v`.
+
+    There are k non-empty groups, or one per distinct point if there are fewer. They are
+    numbered from 1 in order of their lowest gid.
+    """
+    means, earlier, earlier_groups = _starting_means(points, k), "-1", []
+    while True:
+        group, gap = _nearest_mean(means)
+        groups = summarize(
+            points,
+            [f"{group} AS number"],
+            "avg(u) AS u",
+            "avg(v) AS v",
+            "count(*) AS n",
+            "min(gid) AS first_gid",
+            f"count_if({group} != {earlier}) AS moved",
+            f"if(min(u) < max(u) OR min(v) < max(v), max(struct({gap}, u, v)), NULL) AS outlier",
+        ).orderBy("number").collect()
+        if sum(row.moved for row in groups) <= SETTLED_SHARE * sum(row.n for row in groups):
+            break
+        outliers = [row.outlier for row in groups if row.outlier]
+        steady = len(groups) == len(means) and (len(groups) == k or not outliers)
+        means = [(row.u, row.v) for row in groups]
+        if len(means) < k and outliers:
+            means.append(max(outliers)[1:])
+        earlier, earlier_groups = group if steady else "-1", groups
+
+    first_gids = sorted(row.first_gid for row in earlier_groups)
+    numbers = ", ".join(str(first_gids.index(row.first_gid) + 1) for row in earlier_groups)
+    return points.selectExpr("*", f"int(array({numbers})[{earlier}]) AS segment")

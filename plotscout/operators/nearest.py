@@ -57,11 +57,14 @@ def nearest_pairs(left: Layer, points: Layer, radius: float, on: Sequence[str] =
 
 
 def with_nearest_distance(
-    left: Layer, points: Layer, radius: float, on: Sequence[str] = ()
+    left: Layer, points: Layer, radius: float, on: Sequence[str] = (), key: Sequence[str] = ("gid",)
 ) -> Layer:
-    """Adds `dist`, the distance to the nearest point; null if there is none within `radius`."""
+    """Adds `dist`, the distance to the nearest point; null if there is none within `radius`.
+
+    Together, the `key` and `on` columns must identify a left feature.
+    """
     pairs = nearest_pairs(left, points.merge_copies(by=on), radius, on)
-    return left.regroup(pairs, "min(dist) AS dist", key=["gid", *on])
+    return left.regroup(pairs, "min(dist) AS dist", key=[*key, *on])
 
 
 def nearest_point(left: Layer, points: Layer, radius: float, keep: Sequence[str]) -> DataFrame:

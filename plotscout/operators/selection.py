@@ -25,6 +25,8 @@ from plotscout.operators.spatial import TOUCHES, Predicate, in_buffer, spatial_j
 from plotscout.rules import DEFAULT_RULES, Profiles, SitingRules
 from plotscout.runtime import concurrently
 
+RESULT_TABLE = "resultado_predios"
+
 # Ascending sort keys that put the best site first, and the aggregate that picks it.
 BEST_FIRST = (f"-{rounded('score')}", "gid")
 BEST_SITE = f"min(struct({BEST_FIRST[0]} AS rank, gid, score))"
@@ -56,11 +58,19 @@ def mark_permitted(
     )
 
 
+def zone_layer(
+    zones: DataFrame, rules: SitingRules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> Layer:
+    """The usable zones with the `scope` columns, `gid`, `zona` and `permitted`."""
+    marked = mark_permitted(zones, rules, scope)
+    return Layer.of(usable(marked, *scope, "gid", f"`{rules.zone_column}` AS zona", "permitted"))
+
+
 def near_services(
     areas: Layer, services: Layer, predicate: Predicate, on: Sequence[str] = ()
 ) -> DataFrame:
     """The `on` columns and `gid` of the zones or blocks for which some service passes the test."""
-    pairs = spatial_join(services.merge_copies(by=on), areas.select(*on, "gid"), predicate, on=on)
+    pairs = spatial_join(services.merge_copies(by=on), areas, predicate, on=on)
     return pairs.selectExpr(*on, "other_gid AS gid").distinct()
 
 
@@ -122,7 +132,7 @@ class Selection:
     ) -> Selection:
         """Prepares tables with a `gid` and a stored `geometry`, keeping the given columns."""
         spark = zones.sparkSession
-        zones = mark_permitted(zones, rules, scope)
+        require_columns(zones, "zones", rules.zone_column, rules.use_column)
         if blocks is not None:
             require_columns(blocks, "blocks", rules.population_column)
 
@@ -134,18 +144,18 @@ class Selection:
         def zoning() -> tuple[Layer, Layer]:
             areas, points = concurrently(
                 spark,
-                lambda: layer(zones, f"`{rules.zone_column}` AS zona", "permitted"),
+                lambda: zone_layer(zones, rules, scope),
                 lambda: layer(services, points=True),
             )
             return mark_open(areas, points, rules, scope).materialized(), points
 
-        parcel_layer, (zone_layer, service_layer), block_layer = concurrently(
+        lots, (areas, points), homes = concurrently(
             spark,
             lambda: layer(parcels, *parcel_columns),
             zoning,
-            lambda: layer(blocks, f"`{rules.population_column}` AS total_pers", *block_columns),
+            lambda: layer(blocks, rules.population, *block_columns),
         )
-        return cls(parcel_layer, zone_layer, block_layer, service_layer, rules, scope)
+        return cls(lots, areas, homes, points, rules, scope)
 
     @property
     def open_zones(self) -> Layer:
@@ -170,13 +180,16 @@ class Selection:
         return replace(clear, rows=clear.rows.withColumn("dist", capped))
 
     def eligible(self) -> Layer:
-        """The parcels in open zones with no service close by, with `n_zones` and `dist`."""
-        return self.away_from_services(self.zoned())
+        """The parcels in open zones with no service close by, with `n_zones`."""
+        on, reach = [*self.scope, *self.rules.keys], self.rules.widest("parcel_radius")
+        measured = with_nearest_distance(self.zoned(), self.services, reach, on)
+        return measured.where(f"dist IS NULL OR dist > {self.rules.sql('parcel_radius')}")
 
-    def on_blocks(self, parcels: Layer, shapes: bool = False) -> DataFrame:
-        """The given parcels that touch a block, with `n_blocks` and their catchment's `pop`.
+    def catchments(self, parcels: Layer, shapes: bool = False, outer: bool = False, key: Sequence[str] = ("gid",)) -> DataFrame:
+        """The given parcels with `n_blocks`, the blocks they touch, and their catchment's `pop`.
 
-        `pop` is null if no block in the catchment has a population.
+        Either is null where there is nothing to count. Parcels far from all blocks appear only
+        with `outer`.
         """
         rules = self.rules
         buffer = in_buffer(rules.widest("catchment_radius"), rules.sql("catchment_radius"))
@@ -185,10 +198,10 @@ class Selection:
             populated(self.blocks, self.scope),
             {"n_blocks": ("other_copies", TOUCHES), "pop": ("other_total_pers", buffer)},
             keep=[name for name in parcels.rows.columns if shapes or name != "shape"],
-            key=["gid", *self.rules.keys],
+            key=[*key, *rules.keys],
             on=self.scope,
-            outer=False,
-        ).where("n_blocks > 0")
+            outer=outer,
+        )
 
     def candidates(self, shapes: bool = False) -> DataFrame:
         """One row per candidate parcel, with its own columns, its box and, if asked, its shape.
@@ -196,7 +209,8 @@ class Selection:
         `k` is `n_zones` times `n_blocks`. `score` counts the population k times, as a join of
         parcels with zones and blocks does; `score_once` counts it once.
         """
-        return self.on_blocks(self.eligible(), shapes).selectExpr(
+        counted = self.catchments(self.away_from_services(self.zoned()), shapes)
+        return counted.where("n_blocks > 0").selectExpr(
             "*",
             "n_zones * n_blocks AS k",
             f"{score_sql(self.rules, 'n_zones * n_blocks * pop')} AS score",

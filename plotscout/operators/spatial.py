@@ -22,7 +22,7 @@ from plotscout.functions.geometry import (
     touches_point_buffer,
 )
 from plotscout.functions.kernels.buffers import SURE_REACH
-from plotscout.functions.sql import number
+from plotscout.functions.sql import computed_once, number
 from plotscout.operators.frames import per_feature
 from plotscout.operators.grid import CELL_KEYS, CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
@@ -138,7 +138,7 @@ def spatial_join(
 def distance_join(left: Layer, right: Layer, radius: float, **options: Any) -> DataFrame:
     """The pairs that are at most `radius` apart, with their distance as `dist`."""
     pairs = grid_join(left, right, radius, **options)
-    measured = pairs.withColumn("dist", pair_distance(left, right, radius))
+    measured = pairs.select("*", computed_once("dist", pair_distance(left, right, radius)))
     return measured.where(f"dist <= {number(radius)}").drop("other_shape", *CELL_KEYS)
 
 
@@ -150,7 +150,7 @@ def overlap_join(left: Layer, right: Layer, **options: Any) -> DataFrame:
     enclosed = f"{CENTRE_GAP} + r_out <= other_r_in"
     exact = shared_area(*_only_if(f"NOT {enclosed}", ["shape", "other_shape"]))
     common = F.coalesce(F.expr(f"if({enclosed}, area, NULL)"), exact)
-    pairs = grid_join(left, right, **options).withColumn("common", common)
+    pairs = grid_join(left, right, **options).select("*", computed_once("common", common))
     return pairs.drop("other_shape", *CELL_KEYS)
 
 

@@ -51,6 +51,11 @@ class SitingRules:
             if not math.isfinite(value) or (name in RADII and value < 0):
                 raise ValueError(f"{name} cannot be {value}")
 
+    @property
+    def population(self) -> str:
+        """SQL that selects the blocks' residents under the name that the jobs use."""
+        return f"`{self.population_column}` AS total_pers"
+
     def sql(self, setting: str) -> str:
         """A radius or weight as an SQL expression."""
         return number(getattr(self, setting))

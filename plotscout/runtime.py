@@ -51,6 +51,13 @@ def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[st
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: slower to start, but faster for very many narrow rows."""
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Runs independent Spark jobs side by side and returns their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

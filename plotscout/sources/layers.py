@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotscout.operators.frames import require_columns
+from plotscout.operators.frames import require_columns, stack
 from plotscout.operators.layer import Layer, usable
-from plotscout.operators.selection import Selection
+from plotscout.operators.selection import Selection, zone_layer
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently
 from plotscout.sources.namespace import Namespace
@@ -18,6 +18,10 @@ POLYGON_LAYERS = ("parcels", "zones", "blocks")
 LAYERS = (*POLYGON_LAYERS, "services")
 
 
+def holds_points(table: str) -> bool:
+    return table not in POLYGON_LAYERS
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the namespace at `source`."""
     return Namespace(spark, source).read(name)
@@ -28,10 +32,24 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return concurrently(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
+def each_layer(
+    spark: SparkSession,
+    source: str,
+    job: Callable[[DataFrame, str], DataFrame],
+    layers: Sequence[str] = LAYERS,
+) -> DataFrame:
+    """Calls `job` with each layer's table and name, and stacks the results under `layer`."""
+
+    def run(name: str) -> DataFrame:
+        return job(read_table(spark, source, name), name).selectExpr(f"{name!r} AS layer", "*")
+
+    return stack(concurrently(spark, *(partial(run, name) for name in layers)))
+
+
 def read_layer(spark: SparkSession, source: str, name: str, *columns: str) -> Layer:
     """A table's usable features in the plane, with `gid` and the given columns or expressions."""
     rows = require_columns(read_table(spark, source, name), name, "gid", "geometry")
-    return Layer.of(usable(rows, "gid", *columns, points=name not in POLYGON_LAYERS))
+    return Layer.of(usable(rows, "gid", *columns, points=holds_points(name)))
 
 
 def read_layers(spark: SparkSession, source: str, **columns: Sequence[str]) -> list[Layer]:
@@ -40,8 +58,20 @@ def read_layers(spark: SparkSession, source: str, **columns: Sequence[str]) -> l
     return concurrently(spark, *jobs)
 
 
+def read_zones(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> Layer:
+    """The usable zones with `gid`, `zona` and `permitted`."""
+    return zone_layer(read_table(spark, source, "zones"), rules)
+
+
 def read_selection(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES, **options: Sequence[str]
 ) -> Selection:
     """The selection over a namespace's four layers; options are those of `Selection.of`."""
     return Selection.of(*read_tables(spark, source, *LAYERS), rules, **options)
+
+
+def read_sites(spark: SparkSession, source: str, rules: SitingRules, *columns: str) -> DataFrame:
+    """The candidates' `gid` and the given columns: `town_id`, or any of `Selection.candidates`."""
+    own = [name for name in columns if name == "town_id"]
+    sites = read_selection(spark, source, rules, parcel_columns=own).candidates()
+    return sites.selectExpr("gid", *columns)
