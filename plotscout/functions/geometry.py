@@ -14,6 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from plotscout.functions.crs import PLANE_SRID, CrsLookup, wgs84_crs
 from plotscout.functions.kernels.buffers import (
@@ -39,9 +49,11 @@ from plotscout.functions.kernels.shapes import Rings, combine, nested, offsets,
 from plotscout.functions.kernels.thinning import simplify, trim
 from plotscout.functions.sql import BOUNDS
 
-COORDS_TYPE = "array<array<array<struct<x:double,y:double>>>>"
-GEOMETRY_TYPE = f"struct<kind:string,srid:int,coords:{COORDS_TYPE}>"
-_BOUNDS_FIELDS = ",".join(f"{name}:double" for name in BOUNDS)
+BOOLEAN, DOUBLE, SHAPE = BooleanType(), DoubleType(), BinaryType()
+COORDS = ArrayType(ArrayType(ArrayType(StructType().add("x", DOUBLE).add("y", DOUBLE))))
+GEOMETRY_TYPE = f"struct<kind:string,srid:int,coords:{COORDS.simpleString()}>"
+_BOUNDS = StructType([StructField(name, DOUBLE) for name in BOUNDS])
+_PROJECTED = StructType([StructField("fault", StringType()), *_BOUNDS, StructField("shape", SHAPE)])
 
 
 def _floats(values: pa.Array) -> np.ndarray:
@@ -59,7 +71,7 @@ def _bounds(rings: Rings) -> list[pa.Array]:
 
 @cache
 def _plane_reader(points: bool, lookup: CrsLookup):
-    @F.arrow_udf(f"struct<fault:string,{_BOUNDS_FIELDS},shape:binary>")
+    @F.arrow_udf(_PROJECTED)
     def project_geometry(geometry: pa.Array) -> pa.Array:
         fault, rings = read_geometry(geometry, points, lookup)
         fields = [fault, *_bounds(rings), pack(rings)]
@@ -77,13 +89,13 @@ def to_plane(geometry: Column | str, points: bool, lookup: CrsLookup = wgs84_crs
     return _plane_reader(points, lookup)(geometry)
 
 
-@F.arrow_udf(COORDS_TYPE)
+@F.arrow_udf(COORDS)
 def shape_coords(shape: pa.Array) -> pa.Array:
     """A packed shape's polygons, rings and vertices."""
     return nested(unpack(shape))
 
 
-@F.arrow_udf(COORDS_TYPE)
+@F.arrow_udf(COORDS)
 def shape_degrees(shape: pa.Array) -> pa.Array:
     """A shape's coordinates in WGS 84 degrees, shells counterclockwise and holes clockwise."""
     rings = unpack(shape).inside_left()
@@ -100,95 +112,95 @@ def to_geometry(shape: Column | str, points: bool = False) -> Column:
     )
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BOOLEAN)
 def shapes_touch(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two shapes share any point, be it one corner or a whole area."""
     return pa.array(touches(unpack(a), unpack(b)))
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DOUBLE)
 def shape_distance(a: pa.Array, b: pa.Array, limit: pa.Array) -> pa.Array:
     """Shortest distance between two shapes: 0 if they touch, null if it exceeds `limit`."""
     gap = distance(unpack(a), unpack(b), _floats(limit))
     return _measure(np.where(gap <= _floats(limit), gap, np.inf), a)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DOUBLE)
 def distance_to_point(shape: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     """Distance from a shape's nearest point to (x, y); 0 if that lies in or on the shape."""
     return _measure(point_distance(unpack(shape), _floats(x), _floats(y)), shape)
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BOOLEAN)
 def touches_buffer(shape: pa.Array, around: pa.Array, radius: pa.Array) -> pa.Array:
     """Whether a shape touches the polygonal buffer around another."""
     return pa.array(buffer_touches(unpack(around), _floats(radius), unpack(shape)))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BOOLEAN)
 def touches_point_buffer(shape: pa.Array, x: pa.Array, y: pa.Array, radius: pa.Array) -> pa.Array:
     """Whether a shape touches the 32-gon buffer around (x, y)."""
     return pa.array(point_buffer_touches(_floats(x), _floats(y), _floats(radius), unpack(shape)))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def shape_buffer(shape: pa.Array, radius: pa.Array) -> pa.Array:
     """The buffer of a shape that does not cross itself, as valid polygons."""
     return pack(around_shapes(unpack(shape), _floats(radius)))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def point_buffer(x: pa.Array, y: pa.Array, radius: pa.Array) -> pa.Array:
     """The 32-gon buffer around (x, y)."""
     x, y, radius = _floats(x), _floats(y), _floats(radius)
     return pack(around_points(x, y, radius, np.isfinite(x + y + radius)))
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DOUBLE)
 def shape_area(shape: pa.Array) -> pa.Array:
     """Area of a shape that does not cross itself, without its holes."""
     return _measure(area(unpack(shape)), shape)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DOUBLE)
 def shape_perimeter(shape: pa.Array) -> pa.Array:
     """Total length of a shape's rings."""
     edges = unpack(shape).edges()
     return _measure(np.bincount(edges.row, directions(edges)[2], minlength=len(shape)), shape)
 
 
-@F.arrow_udf(f"struct<{_BOUNDS_FIELDS}>")
+@F.arrow_udf(_BOUNDS)
 def shape_bounds(shape: pa.Array) -> pa.Array:
     """A shape's `BOUNDS`."""
     return pa.StructArray.from_arrays(_bounds(unpack(shape)), BOUNDS)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DOUBLE)
 def shared_area(a: pa.Array, b: pa.Array) -> pa.Array:
     """Area common to two shapes that do not cross themselves."""
     return _measure(common_area(unpack(a), unpack(b)), a)
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def count_crossings(coords: pa.Array) -> pa.Array:
     """Pairs of edges, in stored coordinates, that cross at a point that ends neither."""
     with np.errstate(all="ignore"):
         return pa.array(self_crossings(stored_rings(coords)[0]))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BOOLEAN)
 def is_crossed(shape: pa.Array) -> pa.Array:
     """Whether two of a shape's edges cross at a point that ends neither."""
     return pa.array(self_crossings(unpack(shape)) > 0)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def valid_polygons(shape: pa.Array) -> pa.Array:
     """Valid polygons that cover a shape's inside by the even-odd rule; null if it has none."""
     return pack(even_odd(unpack(shape)))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def uncrossed(shape: pa.Array) -> pa.Array:
     """`valid_polygons` for a crossed shape; any other shape as it is."""
     rings = unpack(shape)
@@ -196,13 +208,13 @@ def uncrossed(shape: pa.Array) -> pa.Array:
     return pack(combine([rings.of_rows(~crossed), even_odd(rings.of_rows(crossed))]))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def together(shapes: pa.Array) -> pa.Array:
     """An array of shapes that do not overlap, as one shape."""
     return pc.binary_join(shapes.cast(pa.list_(pa.binary())), b"")
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(SHAPE))
 def union_polygons(shapes: pa.Array) -> pa.Array:
     """The separate polygons that an array of shapes covers together."""
     counts = pc.list_value_length(shapes).fill_null(0).to_numpy().astype(np.int64)
@@ -212,13 +224,13 @@ def union_polygons(shapes: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets(per_row), pack(polygons))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def simplified(shape: pa.Array, tolerance: pa.Array) -> pa.Array:
     """A shape without the vertices that lie within `tolerance` of the edges replacing them."""
     return pack(simplify(unpack(shape), _floats(tolerance)))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(SHAPE)
 def trimmed(shape: pa.Array, x: pa.Array, y: pa.Array, half: pa.Array) -> pa.Array:
     """A lighter shape that is the same inside a square around (x, y); null if it misses it."""
     x, y, half = _floats(x), _floats(y), _floats(half)

@@ -7,6 +7,7 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A brand without case or surrounding spaces; null for an independent shop.
 BRAND_KEY = "nullif(lower(trim(brand)), '')"
@@ -17,7 +18,7 @@ def mentions(text: Column | str, keyword: str) -> Column:
     return F.coalesce(F.contains(F.lower(text), F.lower(F.lit(keyword))), F.lit(False))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def composed(text: pa.Array) -> pa.Array:
     """Text in Unicode normal form C, for which Spark has no built-in."""
     values = [value and unicodedata.normalize("NFC", value) for value in text.to_pylist()]

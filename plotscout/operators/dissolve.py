@@ -29,10 +29,11 @@ def _run_bytes(layer: Layer) -> int:
 def runs(layer: Layer, key: str, run_bytes: int | None = None) -> DataFrame:
     """Each key's `shapes` in spatial order, cut into arrays of bounded size numbered as `run`."""
     run_bytes = run_bytes or _run_bytes(layer)
+    rows = layer.select(key).rows
     if layer.n_bytes <= run_bytes:
-        rows = layer.rows.selectExpr("*", "0L AS run")
+        rows = rows.selectExpr("*", "0L AS run")
     else:
-        rows = running(layer.rows, _SPATIAL_ORDER, [key], before={"used": ("sum", "length(shape)")})
+        rows = running(rows, _SPATIAL_ORDER, [key], before={"used": ("sum", "length(shape)")})
         rows = rows.selectExpr("*", f"coalesce(used, 0) DIV {run_bytes} AS run")
     ordered = f"sort_array(collect_list(struct({', '.join(_SPATIAL_ORDER)}, shape)))"
     return summarize(rows, [key, "run"], f"{ordered}.shape AS shapes")

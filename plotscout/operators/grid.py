@@ -61,8 +61,8 @@ def circle_gap(circle: str, left: Layer, right: Layer) -> str:
 
 
 def _cell_key(column: str, row: str) -> str:
-    """Level, column and row in one long: 4, 30 and 30 bits."""
-    return f"shiftleft(shiftleft(bigint(_level), 30) + {column}, 30) + {row}"
+    """Level, column and row in one long: 5, 29 and 29 bits."""
+    return f"shiftleft(shiftleft(bigint(_level), 29) + {column}, 29) + {row}"
 
 
 @dataclass(frozen=True)

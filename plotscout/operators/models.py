@@ -112,4 +112,4 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
 
     first_gids = sorted(row.first_gid for row in earlier_groups)
     numbers = ", ".join(str(first_gids.index(row.first_gid) + 1) for row in earlier_groups)
-    return points.selectExpr("*", f"int(array({numbers})[{earlier}]) AS segment")
+    return points.selectExpr("*", f"int(get(array({numbers}), {earlier})) AS segment")

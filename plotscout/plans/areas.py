@@ -16,6 +16,7 @@ from plotscout.functions.geometry import (
     together,
     uncrossed,
 )
+from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, fields_of, number, rounded
 from plotscout.operators.dissolve import dissolve, runs
 from plotscout.operators.frames import stack, summarize
@@ -188,7 +189,7 @@ def area_weighted_catchment(
     buffer = shape_buffer(uncrossed("shape"), F.lit(radius))
     sites = sites.with_column("buffer", buffer)
 
-    enclosed = f"{CENTRE_GAP} + other_r_out - r_in <= {number(radius)}"
+    enclosed = f"{CENTRE_GAP} + other_r_out - r_in <= {number(SURE_REACH * radius)}"
     operands = (F.expr(f"if(NOT {enclosed}, {name}, NULL)") for name in ("buffer", "other_shape"))
     pairs = grid_join(sites, blocks, radius, outer=True).withColumn("common", shared_area(*operands))
     share = f"if({enclosed}, 1D, common / other_area)"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,17 +103,24 @@ def select_sites_from_deliveries(
     return results.replace(RESULT_TABLE, selection.result())
 
 
-def select_sites_from_paths(
-    paths: Mapping[str, str], inputs: Namespace, results: Namespace, rules: SitingRules = DEFAULT_RULES
+def from_files(
+    spark: SparkSession,
+    parcels: str,
+    zones: str,
+    blocks: str,
+    services: str,
+    layers: str,
+    output: str,
+    rules: SitingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The whole program for one town, given the path of each layer's .shp file.
+    """The whole program for one town, from four .shp paths into the namespaces `layers` and `output`.
 
     A faulty file fails the run before any table is touched. Returns the stored result.
     """
-    spark = inputs.spark
-    files = concurrently(spark, *(partial(read_shapefile, spark, paths[name]) for name in LAYERS))
+    paths, inputs = (parcels, zones, blocks, services), Namespace(spark, layers)
+    files = concurrently(spark, *(partial(read_shapefile, spark, path) for path in paths))
     tables = concurrently(spark, *(partial(inputs.replace, *named) for named in zip(LAYERS, files)))
-    return results.replace(RESULT_TABLE, Selection.of(*tables, rules).result())
+    return Namespace(spark, output).replace(RESULT_TABLE, Selection.of(*tables, rules).result())
 
 
 def site_selection_from_files(

@@ -107,29 +107,35 @@ def impute_block_population(spark: SparkSession, source: str, output: str | None
     return estimates
 
 
+def with_grams(rows: DataFrame, text: str) -> DataFrame:
+    """Adds `grams`: runs of letters within a text's words, marked if their clause forbids."""
+    starts = f"sequence(1, greatest(len(word) - {GRAM_LETTERS - 1}, 1))"
+    of_word = f"transform({starts}, i -> substr(word, i, {GRAM_LETTERS}))"
+    of_clause = f"flatten(transform({words('clause')}, word -> {of_word}))"
+    forbidden = f"transform({of_clause}, gram -> '!' || gram)"
+    marked = f"if(clause RLIKE r'{NEGATIONS}', {forbidden}, {of_clause})"
+    clauses = "array_distinct(split(lower(_text), '[,;.]'))"
+    return rows.withColumn("_text", composed(text)).selectExpr(
+        "* EXCEPT (_text)", f"flatten(transform({clauses}, clause -> {marked})) AS grams"
+    )
+
+
 def permitted_use_classifier(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
     """Learns from labelled use texts whether shops are really allowed, for every text.
 
-    The keyword rule misreads prohibitions and synonyms. The model sees runs of letters within
-    words, and keeps apart those from clauses that forbid.
+    This catches the prohibitions and synonyms that the keyword rule misreads.
     """
-    grams = f"transform(sequence(1, greatest(len(word) - {GRAM_LETTERS - 1}, 1)), i -> substr(word, i, {GRAM_LETTERS}))"
-    clause_grams = f"flatten(transform({words('clause')}, word -> {grams}))"
-    marked = f"if(clause RLIKE r'{NEGATIONS}', transform({clause_grams}, gram -> '!' || gram), {clause_grams})"
     zones = read_table(spark, source, "zones").where(f"`{rules.use_column}` != ''")
-    texts = {"text": composed(rules.use_column), "keyword_match": mentions(rules.use_column, rules.keyword)}
-    rows = zones.withColumns(texts).selectExpr(
-        "gid",
-        "keyword_match",
-        "allows_shops",
-        "if(allows_shops IN (0, 1), double(allows_shops), NULL) AS label",
-        f"flatten(transform(array_distinct(split(lower(text), '[,;.]')), clause -> {marked})) AS grams",
+    zones = zones.withColumn("keyword_match", mentions(rules.use_column, rules.keyword))
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=TEXT_FEATURES, binary=True)
+    shown = ["gid", "keyword_match", "allows_shops"]
+    rows = hashing.transform(with_grams(zones, rules.use_column)).selectExpr(
+        *shown, "features", "if(allows_shops IN (0, 1), double(allows_shops), NULL) AS label"
     )
-    rows = HashingTF(inputCol="grams", outputCol="features", numFeatures=TEXT_FEATURES, binary=True).transform(rows)
     model = LogisticRegression(regParam=0.02, standardization=False, maxIter=15, family="binomial")
     chance = vector_to_array(F.col("probability"))[1]
-    return cross_fit(rows.drop("grams"), model, chance, "gid", default=0.5).selectExpr(
-        "gid", "keyword_match", "allows_shops", "estimate AS probability", "int(estimate >= 0.5) AS predicted"
+    return cross_fit(rows, model, chance, "gid", default=0.5).selectExpr(
+        *shown, "estimate AS probability", "int(estimate >= 0.5) AS predicted"
     )
 
 

@@ -20,7 +20,7 @@ QUARANTINE_TABLE = "layer_quarantine"
 _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
 
 
-def normalize_layers(
+def _normalize(
     spark: SparkSession, source: str, target: Namespace, lookup: CrsLookup, strict: bool
 ) -> DataFrame:
     """Stores the layers' usable rows in the plane and the others in quarantine, and lists both.
@@ -82,7 +82,7 @@ def layers_normalize(
 ) -> DataFrame:
     """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used."""
     target = Namespace.for_output(spark, output)
-    return normalize_layers(spark, source, target, wgs84_crs, strict).drop("source_srid")
+    return _normalize(spark, source, target, wgs84_crs, strict).drop("source_srid")
 
 
 def reproject_any_crs(
@@ -96,7 +96,7 @@ def reproject_any_crs(
 
     Pass a `lookup` of your own to register further systems, such as a town's local grid.
     """
-    report = normalize_layers(spark, source, Namespace.for_output(spark, output), lookup, strict)
+    report = _normalize(spark, source, Namespace.for_output(spark, output), lookup, strict)
     return report.select("layer", "gid", "source_srid", "status", "n_vertices", *BOX)
 
 

@@ -86,7 +86,7 @@ def site_scores_per_town(
     return store.read(table)
 
 
-def read_profiles(spark: SparkSession, source: str) -> tuple[Profiles, DataFrame]:
+def _read_profiles(spark: SparkSession, source: str) -> tuple[Profiles, DataFrame]:
     """The rules in the table of profiles, and each profile's service type."""
     table = read_table(spark, source, "siting_profiles")
     rows = table.take(MOST_PROFILES + 1)
@@ -108,7 +108,7 @@ def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:
 
 def site_scores_by_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Sites several kinds of service in one pass, each by its own keyword, rivals and radii."""
-    profiles, service_types = read_profiles(spark, source)
+    profiles, service_types = _read_profiles(spark, source)
 
     def zoning() -> tuple[Layer, Layer]:
         zones, services = read_tables(spark, source, "zones", "other_services")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 import uuid
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER_LOCK = threading.Lock()
@@ -45,10 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materializes rows and evaluates SQL aggregates over them in the same pass."""
-    observation = Observation()
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    """Materializes rows and evaluates SQL aggregates over them in the same pass.
+
+    The totals are read from the finished query. An `Observation` would wait for a listener
+    event, which a busy cluster may drop, and leaves the session unusable for MLlib models.
+    """
+    observed = rows.observe("totals", *(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+    stored = materialize(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("totals").json())
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

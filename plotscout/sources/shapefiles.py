@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID
-from plotscout.functions.geometry import COORDS_TYPE
+from plotscout.functions.geometry import COORDS
 from plotscout.operators.frames import summarize
 from plotscout.runtime import fresh_folder, materialize, materialize_with
 from plotscout.sources.files import SharedFiles
@@ -50,7 +50,7 @@ _CHECKED = (
     "prj string"
 )
 _RECORDS = (
-    f"gid bigint, attributes map<string,string>, kind string, coords {COORDS_TYPE}, "
+    f"gid bigint, attributes map<string,string>, kind string, coords {COORDS.simpleString()}, "
     "n_shells int, n_holes int"
 )
 

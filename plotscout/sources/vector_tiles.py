@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from plotscout.functions.crs import EARTH_RADIUS
 from plotscout.functions.kernels.shapes import Rings, expand, offsets, run_starts, unpack
@@ -54,7 +55,7 @@ def _in_tile_units(rings: Rings, zoom: np.ndarray, column: np.ndarray, row: np.n
     return rings._replace(row=polygon_rows[rings.row])
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def tile_geometry(shape: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Array) -> pa.Array:
     """The encoded drawing commands for a shape's part in a tile; null if nothing of it shows."""
     rings = _in_tile_units(unpack(shape), zoom.to_numpy(), column.to_numpy(), row.to_numpy())
