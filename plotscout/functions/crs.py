@@ -6,7 +6,7 @@ with `national_crs` or a lookup of the caller's own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 PLANE_SRID = 3857
@@ -88,58 +88,65 @@ def wgs84_crs(srid: int) -> Crs | None:
     return None
 
 
-# EPSG codes of longitude and latitude on each datum. ETRS89, NAD83, GDA94, SIRGAS 2000 and
-# SIRGAS-Chile agree with WGS 84 to a metre or two and are not shifted.
-GEOGRAPHIC_DATUMS = {
-    4221: CAMPO_INCHAUSPE,
-    4230: ED50,
-    4248: PSAD56,
-    4258: MODERN,
-    4267: NAD27,
-    4269: MODERN,
-    4277: OSGB36,
-    4283: MODERN,
-    4618: SAD69,
-    4674: MODERN,
-    5360: MODERN,
-}
-
-# Runs of consecutive EPSG codes for UTM zones: first code, datum, zones, southern hemisphere.
+# Longitude and latitude on each datum: EPSG code, name in prj files, datum. The modern datums
+# agree with WGS 84 to a metre or two and are not shifted.
+GEOGRAPHIC_SYSTEMS = (
+    (4221, "GCS_Campo_Inchauspe", CAMPO_INCHAUSPE),
+    (4230, "GCS_European_1950", ED50),
+    (4248, "GCS_Provisional_S_American_1956", PSAD56),
+    (4258, "GCS_ETRS_1989", MODERN),
+    (4267, "GCS_North_American_1927", NAD27),
+    (4269, "GCS_North_American_1983", MODERN),
+    (4277, "GCS_OSGB_1936", OSGB36),
+    (4283, "GCS_GDA_1994", MODERN),
+    (4618, "GCS_South_American_1969", SAD69),
+    (4674, "GCS_SIRGAS_2000", MODERN),
+    (5360, "GCS_SIRGAS-Chile", MODERN),
+)
+
+# UTM zones with consecutive EPSG codes: first code, name in prj files, datum, zones, southern.
 UTM_SERIES = (
-    (5361, MODERN, (19, 18), True),
-    (23028, ED50, range(28, 39), False),
-    (24817, PSAD56, range(17, 22), False),
-    (24877, PSAD56, range(17, 23), True),
-    (25828, MODERN, range(28, 38), False),
-    (26701, NAD27, range(1, 23), False),
-    (26901, MODERN, range(1, 24), False),
-    (28348, MODERN, range(48, 59), True),
-    (29168, SAD69, range(18, 23), False),
-    (29187, SAD69, range(17, 26), True),
-    (31965, MODERN, range(11, 23), False),
-    (31977, MODERN, range(17, 26), True),
+    (5361, "SIRGAS-Chile_UTM_Zone_{}S", MODERN, (19, 18), True),
+    (23028, "ED_1950_UTM_Zone_{}N", ED50, range(28, 39), False),
+    (24817, "PSAD_1956_UTM_Zone_{}N", PSAD56, range(17, 22), False),
+    (24877, "PSAD_1956_UTM_Zone_{}S", PSAD56, range(17, 23), True),
+    (25828, "ETRS_1989_UTM_Zone_{}N", MODERN, range(28, 38), False),
+    (26701, "NAD_1927_UTM_Zone_{}N", NAD27, range(1, 23), False),
+    (26901, "NAD_1983_UTM_Zone_{}N", MODERN, range(1, 24), False),
+    (28348, "GDA_1994_MGA_Zone_{}", MODERN, range(48, 59), True),
+    (29168, "SAD_1969_UTM_Zone_{}N", SAD69, range(18, 23), False),
+    (29187, "SAD_1969_UTM_Zone_{}S", SAD69, range(17, 26), True),
+    (31965, "SIRGAS_2000_UTM_Zone_{}N", MODERN, range(11, 23), False),
+    (31977, "SIRGAS_2000_UTM_Zone_{}S", MODERN, range(17, 26), True),
 )
 
-# National grids: France's Lambert-93, New Zealand's NZTM, Argentina's seven Gauss-Krüger
-# strips and the British National Grid.
-NATIONAL_GRIDS = {
-    2154: Crs("lambert_conic", MODERN, (3.0, 46.5), (700_000.0, 6_600_000.0), 1.0, (49.0, 44.0)),
-    2193: Crs("transverse_mercator", MODERN, (173.0, 0.0), (1_600_000.0, 10_000_000.0), 0.9996),
-    **{
-        22190 + strip: Crs(
-            "transverse_mercator", CAMPO_INCHAUSPE, (3.0 * strip - 75, -90.0), (strip * 1e6 + 5e5, 0)
-        )
-        for strip in range(1, 8)
-    },
-    27700: Crs("transverse_mercator", OSGB36, (-2.0, 49.0), (400_000.0, -100_000.0), 0.9996012717),
-}
+# National grids of France, New Zealand and Great Britain.
+LAMBERT_93 = Crs("lambert_conic", MODERN, (3.0, 46.5), (700_000.0, 6_600_000.0), 1.0, (49.0, 44.0))
+NZTM = Crs("transverse_mercator", MODERN, (173.0, 0.0), (1_600_000.0, 10_000_000.0), 0.9996)
+BRITISH_GRID = Crs("transverse_mercator", OSGB36, (-2.0, 49.0), (400_000.0, -100_000.0), 0.9996012717)
+
+
+def _national_systems() -> Iterator[tuple[int, str, Crs]]:
+    """The EPSG code, name in prj files and description of every system beyond WGS 84."""
+    for srid, name, datum in GEOGRAPHIC_SYSTEMS:
+        yield srid, name, degrees(datum)
+    for first, name, datum, zones, south in UTM_SERIES:
+        for srid, zone in enumerate(zones, first):
+            yield srid, name.format(zone), utm(datum, zone, south)
+    for strip in range(1, 8):
+        origin, false_origin = (3.0 * strip - 75, -90.0), (strip * 1e6 + 5e5, 0.0)
+        system = Crs("transverse_mercator", CAMPO_INCHAUSPE, origin, false_origin)
+        yield 22190 + strip, f"Argentina_Zone_{strip}", system
+    yield 2154, "RGF_1993_Lambert_93", LAMBERT_93
+    yield 2193, "NZGD_2000_New_Zealand_Transverse_Mercator", NZTM
+    yield 27700, "British_National_Grid", BRITISH_GRID
 
 
 def national_crs(srid: int) -> Crs | None:
     """The WGS 84 family, plus regional and older national systems."""
-    if srid in GEOGRAPHIC_DATUMS:
-        return degrees(GEOGRAPHIC_DATUMS[srid])
-    for first, datum, zones, south in UTM_SERIES:
-        if 0 <= srid - first < len(zones):
-            return utm(datum, zones[srid - first], south)
-    return NATIONAL_GRIDS.get(srid) or wgs84_crs(srid)
+    return wgs84_crs(srid) or next((crs for code, _, crs in _national_systems() if code == srid), None)
+
+
+def national_srid(name: str) -> int | None:
+    """The EPSG code of a regional or national system, from its name in a prj file."""
+    return next((code for code, known, _ in _national_systems() if known == name), None)

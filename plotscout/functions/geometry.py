@@ -7,7 +7,8 @@ whole Arrow batches. A null shape touches nothing and has no measures.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ from plotscout.functions.kernels.relate import (
     distance,
     point_distance,
     self_crossings,
-    touches,
+    within,
 )
 from plotscout.functions.kernels.shapes import Rings, combine, nested, offsets, pack, unpack
 from plotscout.functions.kernels.thinning import simplify, trim
@@ -112,35 +113,45 @@ def to_geometry(shape: Column | str, points: bool = False) -> Column:
     )
 
 
+def _where_given(kernel: Callable[..., np.ndarray], absent: float, *columns: pa.Array) -> np.ndarray:
+    """Runs a kernel on the rows without nulls, shapes unpacked; the other rows get `absent`."""
+    given = reduce(pc.and_, (column.is_valid() for column in columns))
+    present = (column.filter(given) for column in columns)
+    values = kernel(*(_floats(c) if pa.types.is_primitive(c.type) else unpack(c) for c in present))
+    result = np.full(len(given), absent, values.dtype)
+    result[given.to_numpy(zero_copy_only=False)] = values
+    return result
+
+
 @F.arrow_udf(BOOLEAN)
-def shapes_touch(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two shapes share any point, be it one corner or a whole area."""
-    return pa.array(touches(unpack(a), unpack(b)))
+def shapes_within(a: pa.Array, b: pa.Array, radius: pa.Array) -> pa.Array:
+    """Whether two shapes are at most `radius` apart. At 0, whether they share any point."""
+    return pa.array(_where_given(within, False, a, b, radius))
 
 
 @F.arrow_udf(DOUBLE)
 def shape_distance(a: pa.Array, b: pa.Array, limit: pa.Array) -> pa.Array:
     """Shortest distance between two shapes: 0 if they touch, null if it exceeds `limit`."""
-    gap = distance(unpack(a), unpack(b), _floats(limit))
-    return _measure(np.where(gap <= _floats(limit), gap, np.inf), a)
+    gap = _where_given(distance, np.nan, a, b, limit)
+    return pa.array(gap, mask=~(gap <= _floats(limit)))
 
 
 @F.arrow_udf(DOUBLE)
 def distance_to_point(shape: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     """Distance from a shape's nearest point to (x, y); 0 if that lies in or on the shape."""
-    return _measure(point_distance(unpack(shape), _floats(x), _floats(y)), shape)
+    return pa.array(_where_given(point_distance, np.nan, shape, x, y), from_pandas=True)
 
 
 @F.arrow_udf(BOOLEAN)
 def touches_buffer(shape: pa.Array, around: pa.Array, radius: pa.Array) -> pa.Array:
     """Whether a shape touches the polygonal buffer around another."""
-    return pa.array(buffer_touches(unpack(around), _floats(radius), unpack(shape)))
+    return pa.array(_where_given(buffer_touches, False, around, radius, shape))
 
 
 @F.arrow_udf(BOOLEAN)
 def touches_point_buffer(shape: pa.Array, x: pa.Array, y: pa.Array, radius: pa.Array) -> pa.Array:
     """Whether a shape touches the 32-gon buffer around (x, y)."""
-    return pa.array(point_buffer_touches(_floats(x), _floats(y), _floats(radius), unpack(shape)))
+    return pa.array(_where_given(point_buffer_touches, False, x, y, radius, shape))
 
 
 @F.arrow_udf(SHAPE)

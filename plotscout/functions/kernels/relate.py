@@ -118,6 +118,11 @@ def distance(a: Rings, b: Rings, limit: np.ndarray | float = np.inf) -> np.ndarr
     return np.sqrt(squared)
 
 
+def within(a: Rings, b: Rings, radius: np.ndarray) -> np.ndarray:
+    """Whether the two shapes of each row are at most `radius` apart."""
+    return distance(a, b, radius) <= radius if radius.any() else touches(a, b)
+
+
 def area(rings: Rings) -> np.ndarray:
     """Area of each shape, without its holes."""
     return np.bincount(rings.row, rings.signed_areas() * rings.side, minlength=rings.size)

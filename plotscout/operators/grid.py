@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import trimmed
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, computed_once, length, number
+from plotscout.functions.sql import BOUNDS, CENTRE_X, CENTRE_Y, computed_once, length, number
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
 
@@ -26,12 +26,7 @@ BROADCAST_BYTES_SETTING = "spark.plotscout.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Distance between the centres of the two boxes of a pair.
-CENTRE_GAP = "0.5D * " + length(
-    "xmin + xmax - (other_xmin + other_xmax)", "ymin + ymax - (other_ymin + other_ymax)"
-)
-
-# The columns, where present, by which the pairs of a join are partitioned.
-CELL_KEYS = ("cell", "salt")
+CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
 
 # As powers of two: each level's cells are 8 times wider than the last, a left feature is at most
 # a quarter of a cell wide, and a right feature at most 16 cells.
@@ -50,14 +45,14 @@ def boxes_within(radius: float | str) -> str:
     )
 
 
-def circle_gap(circle: str, left: Layer, right: Layer) -> str:
+def circle_gap(circle: str, left: Layer, right: Layer, centre_gap: str = CENTRE_GAP) -> str:
     """SQL for the gap between a pair's `r_in` or `r_out` circles.
 
     The true distance is at least the gap of the outer circles, and at most that of the inner.
     """
     radii = [] if left.points else [circle]
     radii += [] if right.points else [f"other_{circle}"]
-    return f"({' - '.join([CENTRE_GAP, *radii])})"
+    return f"({' - '.join([centre_gap, *radii])})"
 
 
 def _cell_key(column: str, row: str) -> str:
@@ -112,8 +107,13 @@ class _Grid:
             f"{level in partner_levels})"
             for level in sorted(used)
         )
+        # Bounds are never null. Saying so keeps the join's generated code small enough to compile.
+        bounds = [name for name in BOUNDS if name in rows.columns]
         return rows.selectExpr(
-            "*",
+            f"* EXCEPT ({', '.join(bounds)})",
+            *(f"coalesce({name}, 0D) AS {name}" for name in bounds),
+            f"coalesce({CENTRE_X}, 0D) AS centre_x",
+            f"coalesce({CENTRE_Y}, 0D) AS centre_y",
             f"greatest(ceil(({SIZE_CLASS} - {span + self.finest}) / {_LEVEL_STEP}), 0) AS _own",
             f"inline(array({levels})) AS (_level, _cell, _overhang, _has_partners)",
         ).where("_level = _own OR (_level > _own AND _has_partners)")
@@ -124,7 +124,7 @@ class _Grid:
         return self._at_levels(rows, _LEFT_SPAN, self.levels(self.right, _RIGHT_SPAN)).selectExpr(
             "* EXCEPT (_own, _level, _cell, _overhang, _has_partners)",
             f"{key} AS cell",
-            "_level = _own AS at_own_level",
+            "_level <=> _own AS at_own_level",
         )
 
     def covers(self) -> DataFrame:
@@ -140,7 +140,7 @@ class _Grid:
         return rows.selectExpr(
             "* EXCEPT (_own, _level, _cell, _overhang, _has_partners, _x, _y)",
             f"{_cell_key('_x', '_y')} AS cell",
-            "_level = _own AS at_own_level",
+            "_level <=> _own AS at_own_level",
             "(_x + 0.5D) * _cell AS mid_x",
             "(_y + 0.5D) * _cell AS mid_y",
             "_cell / 2 + _overhang AS half",
@@ -163,7 +163,6 @@ def grid_join(
     outer: bool = False,
     limit: str | None = None,
     where: str = "true",
-    clustered: bool = False,
     cell_size: float | None = None,
     prune: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -179,8 +178,6 @@ def grid_join(
             A feature that has pairs may have such rows too, so aggregate the result.
         limit: SQL for a radius that differs by pair and never exceeds `radius`.
         where: A further SQL condition on pairs.
-        clustered: Partition the pairs so that grouping by `gid`, `on` and the `CELL_KEYS`
-            needs no shuffle.
         cell_size: Overrides the cell size, which affects only speed.
         prune: Drops right features from cells where the caller has no use for them.
             It may add numeric columns, for `limit` to use.
@@ -196,7 +193,7 @@ def grid_join(
     most_homes = grid.left.count * (len(grid.levels(grid.right, _RIGHT_SPAN)) + 1)
 
     keys = ["cell", *on]
-    homes = grid.homes(grid.left.spread(clustered) if small_right else grid.left.rows)
+    homes = grid.homes(grid.left.spread() if small_right else grid.left.rows)
     covers = grid.covers()
     if not small_right:
         if most_homes * _KEY_BYTES <= int(setting):
@@ -223,5 +220,5 @@ def grid_join(
         F.expr(" AND ".join(condition)),
         "left" if outer else "inner",
     )
-    spent = (*CELL_KEYS, "at_own_level", "mid_x", "mid_y", "half")
-    return pairs.drop("at_own_level", *(f"other_{name}" for name in spent))
+    spent = ("cell", "salt", "at_own_level", "mid_x", "mid_y", "half")
+    return pairs.drop(*spent, *(f"other_{name}" for name in spent))

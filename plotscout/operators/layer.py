@@ -142,13 +142,12 @@ class Layer:
             return None
         return min(cores, self.count // _FEWEST_ROWS_PER_TASK + 1)
 
-    def spread(self, always: bool = False) -> DataFrame:
-        """The rows, dealt out by feature if they are too few to fill the cluster, or `always`."""
+    def spread(self) -> DataFrame:
+        """The rows, dealt out to more tasks if they are too few to have filled the cluster."""
         tasks = self._tasks()
-        if self.dealt or not (always or (tasks or 0) > 1):
+        if self.dealt or tasks in (None, 1):
             return self.rows
-        key = ["gid"] if "gid" in self.rows.columns else BOX[:2]
-        return self.rows.repartition(tasks, *key) if tasks else self.rows.repartition(*key)
+        return self.rows.repartition(tasks, *(["gid"] if "gid" in self.rows.columns else BOX[:2]))
 
     def regroup(self, pairs: DataFrame, *aggregates: str, key: Sequence[str] = ("gid",)) -> Layer:
         """Back from a few pairs per feature to the features, with SQL aggregates added."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import (
     distance_to_point,
     shape_distance,
-    shapes_touch,
+    shapes_within,
     shared_area,
     touches_buffer,
     touches_point_buffer,
@@ -24,39 +24,23 @@ from plotscout.functions.geometry import (
 from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, number
 from plotscout.operators.frames import per_feature
-from plotscout.operators.grid import CELL_KEYS, CENTRE_GAP, boxes_within, circle_gap, grid_join
+from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
 
+_PAIR_ONLY = ("other_shape", "centre_x", "centre_y", "other_centre_x", "other_centre_y")
+
 
 class Predicate(NamedTuple):
-    """A test on pairs of features; see `TOUCHES`, `within` and `in_buffer`."""
+    """A test on pairs of features; see `TOUCHES`, `within` and `in_buffer`.
+
+    A pair that is at most `sure_share` of the radius apart passes without an exact test.
+    """
 
     radius: float
     radius_sql: str
     buffered: bool = False
     sure_share: float = 1.0
 
-    def sure(self, left: Layer, right: Layer) -> str:
-        """SQL that is true for the pairs whose bounds prove that they pass."""
-        reach = f"{number(self.sure_share)} * {self.radius_sql}"
-        return f"({circle_gap('r_in', left, right)} <= {reach})"
-
-    def unsure(self, left: Layer, right: Layer) -> str:
-        """SQL that is true for the pairs whose bounds leave the answer open."""
-        possible = f"{circle_gap('r_out', left, right)} <= {self.radius_sql}"
-        return f"(NOT {self.sure(left, right)} AND {possible} AND {boxes_within(self.radius_sql)})"
-
-    def exact(self, left: Layer, right: Layer, operands: Sequence[Column]) -> Column:
-        """The test itself, on two shapes or on a shape and a point."""
-        radius, has_point = F.expr(self.radius_sql), left.points or right.points
-        if self.buffered:
-            return (touches_point_buffer if has_point else touches_buffer)(*operands, radius)
-        if has_point:
-            return distance_to_point(*operands) <= radius
-        if self.radius == 0:
-            return shapes_touch(*operands)
-        return shape_distance(*operands, radius).isNotNull()
-
 
 def within(radius: float, per_row: str | None = None) -> Predicate:
     """True distance of at most `radius`, or at most the SQL `per_row`, which never exceeds it."""
@@ -89,13 +73,34 @@ def _only_if(needed: str, columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"if({needed}, {name}, NULL)") for name in columns]
 
 
-def pair_passes(left: Layer, right: Layer, predicate: Predicate) -> Column:
-    """Whether each pair of a grid join of the two layers passes the predicate; never null."""
-    passes = F.expr(predicate.sure(left, right))
-    if predicate.buffered or not (left.points and right.points):
-        operands = _only_if(predicate.unsure(left, right), _operands(left, right))
-        passes = passes | predicate.exact(left, right, operands)
-    return passes.eqNullSafe(True)
+def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
+    """Adds to a grid join of two layers a column for each predicate: whether the pair passes it."""
+    inner, outer = (circle_gap(circle, left, right, "_gap") for circle in ("r_in", "r_out"))
+    sure = {name: f"{inner} <= {number(t.sure_share)} * {t.radius_sql}" for name, t in tests.items()}
+    pairs = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap")
+    if left.points and right.points and not any(test.buffered for test in tests.values()):
+        return pairs.selectExpr("* EXCEPT (_gap)", *(f"({sure[n]}) <=> true AS {n}" for n in tests))
+
+    # The bounds' verdict is null where they leave the answer open; only then are shapes copied.
+    possible = {n: f"{outer} <= {t.radius_sql} AND {boxes_within(t.radius)}" for n, t in tests.items()}
+    bounded = (f"CASE WHEN {sure[n]} THEN true WHEN {possible[n]} THEN NULL ELSE false END AS _{n}" for n in tests)
+    undecided = " OR ".join(f"_{name} IS NULL" for name in tests)
+    operands = {f"_{name}": f"if({undecided}, {name}, NULL) AS _{name}" for name in _operands(left, right)}
+    pairs = pairs.selectExpr("*", *bounded).selectExpr("*", *operands.values())
+    given = " AND ".join(f"{name} IS NOT NULL" for name in operands)
+
+    def verdict(name: str, test: Predicate) -> Column:
+        radius = F.expr(f"if(_{name} IS NULL AND {given}, {test.radius_sql}, NULL)")
+        if not (left.points or right.points):
+            exact = (touches_buffer if test.buffered else shapes_within)(*operands, radius)
+        elif test.buffered:
+            exact = touches_point_buffer(*operands, radius)
+        else:
+            exact = distance_to_point(*operands) <= radius
+        return F.coalesce(f"_{name}", exact).alias(name)
+
+    working = ", ".join(["_gap", *operands, *(f"_{name}" for name in tests)])
+    return pairs.select(F.expr(f"* EXCEPT ({working})"), *(verdict(*item) for item in tests.items()))
 
 
 def pair_distance(left: Layer, right: Layer, radius: float) -> Column:
@@ -127,7 +132,9 @@ def spatial_join(
         raise ValueError(f"Unknown join type {how!r}")
     left = left if how == "inner" else left.materialized()
     pairs = grid_join(left, right, predicate.radius, limit=predicate.radius_sql, **options)
-    matched = pairs.where(pair_passes(left, right, predicate)).drop("other_shape", *CELL_KEYS)
+    tested = with_tests(pairs, left, right, passes=predicate)
+    tested = tested.select("*", computed_once("matches", F.col("passes")))
+    matched = tested.where("matches").drop("passes", "matches", *_PAIR_ONLY)
     if how == "inner":
         return matched
     matched = matched.drop(*(name for name in left.rows.columns if name not in key))
@@ -139,7 +146,7 @@ def distance_join(left: Layer, right: Layer, radius: float, **options: Any) -> D
     """The pairs that are at most `radius` apart, with their distance as `dist`."""
     pairs = grid_join(left, right, radius, **options)
     measured = pairs.select("*", computed_once("dist", pair_distance(left, right, radius)))
-    return measured.where(f"dist <= {number(radius)}").drop("other_shape", *CELL_KEYS)
+    return measured.where(f"dist <= {number(radius)}").drop(*_PAIR_ONLY)
 
 
 def overlap_join(left: Layer, right: Layer, **options: Any) -> DataFrame:
@@ -151,7 +158,7 @@ def overlap_join(left: Layer, right: Layer, **options: Any) -> DataFrame:
     exact = shared_area(*_only_if(f"NOT {enclosed}", ["shape", "other_shape"]))
     common = F.coalesce(F.expr(f"if({enclosed}, area, NULL)"), exact)
     pairs = grid_join(left, right, **options).select("*", computed_once("common", common))
-    return pairs.drop("other_shape", *CELL_KEYS)
+    return pairs.drop(*_PAIR_ONLY)
 
 
 def totals_nearby(
@@ -166,40 +173,19 @@ def totals_nearby(
 ) -> DataFrame:
     """For each left feature, sums over the right features that pass a predicate.
 
-    Pairs that their bounds settle are added up where they are found, without leaving the JVM.
+    Pairs are added up in the task that finds them, so they are never shuffled.
 
     Args:
         sums: For each output column, the SQL value to add up and the predicate to pass.
             Nulls are skipped, and a sum over nothing is null.
-        keep: Left columns to carry along, which must include any that a radius depends on.
+        keep: Left columns to carry along.
         key: Columns that identify a left feature.
         outer: Whether features with nothing nearby must appear too.
     """
-    tests = list(dict.fromkeys(predicate for _, predicate in sums.values()))
-    limit = f"greatest(0D, {', '.join(test.radius_sql for test in tests)})"
-    radius = max(test.radius for test in tests)
-    pairs = grid_join(left, right, radius, on=on, outer=outer, limit=limit, clustered=True)
-
-    unsure = [test.unsure(left, right) for test in tests]
-    operands = {f"_{name}": name for name in _operands(left, right)}
-    pairs = pairs.selectExpr("*", *(f"{sql} AS _unsure{n}" for n, sql in enumerate(unsure)))
-    open_pair = " OR ".join(f"_unsure{n}" for n in range(len(tests)))
-    pairs = pairs.selectExpr(
-        "*", *(f"if({open_pair}, {name}, NULL) AS {masked}" for masked, name in operands.items())
-    )
-    partial_sums = [f"any(_unsure{n}) AS _unsure{n}" for n in range(len(tests))]
-    final_sums = []
-    for name, (value, test) in sums.items():
-        n = tests.index(test)
-        partial_sums.append(f"sum(if({test.sure(left, right)}, {value}, NULL)) AS _sure_{name}")
-        partial_sums.append(f"sum(if(_unsure{n}, {value}, NULL)) AS _open_{name}")
-        sure, passed = f"sum(_sure_{name})", f"sum(if(_passes{n}, _open_{name}, NULL))"
-        final_sums.append(f"coalesce({sure} + {passed}, {sure}, {passed}) AS {name}")
-
-    in_place = [name for name in (*key, *on, *CELL_KEYS) if name in pairs.columns]
-    folded = per_feature(pairs, [*dict.fromkeys(in_place), *operands], keep, *partial_sums)
-    verdicts = {
-        f"_passes{n}": test.exact(left, right, _only_if(f"_unsure{n}", list(operands)))
-        for n, test in enumerate(tests)
-    }
-    return per_feature(folded.withColumns(verdicts), key, keep, *final_sums)
+    names = {test: f"passes_{name}" for name, (_, test) in sums.items()}
+    limit = f"greatest(0D, {', '.join(test.radius_sql for test in names)})"
+    radius = max(test.radius for test in names)
+    pairs = grid_join(left, right, radius, on=on, outer=outer, limit=limit)
+    tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
+    totals = (f"sum(if({names[test]}, {value}, NULL)) AS {name}" for name, (value, test) in sums.items())
+    return per_feature(tested, key, keep, *totals)

@@ -13,7 +13,7 @@ from plotscout.operators.grid import grid_join
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.ordering import running
 from plotscout.operators.selection import BEST_FIRST, BEST_SITE, mark_permitted, score_sql
-from plotscout.operators.spatial import TOUCHES, in_buffer, pair_passes, spatial_join, totals_nearby
+from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, with_tests
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import materialize
 from plotscout.sources.layers import read_selection, read_sites, read_table
@@ -117,9 +117,9 @@ def exclusion_radius_sweep(
     selection = read_selection(spark, source, replace(rules, **mildest, distance_cap=search))
     zones, services = selection.open_zones, selection.services.merge_copies()
 
-    hits = {f"hit_{r}": pair_passes(services, zones, in_buffer(r)) for r in zone_radii}
+    hits = {f"hit_{r}": in_buffer(r) for r in zone_radii}
     closing = "CASE " + " ".join(f"WHEN hit_{r} THEN {r}" for r in zone_radii) + " END"
-    pairs = grid_join(services, zones, zone_radii[-1]).withColumns(hits)
+    pairs = with_tests(grid_join(services, zones, zone_radii[-1]), services, zones, **hits)
     closed = summarize(pairs, ["other_gid AS gid"], f"min({closing}) AS closed_at")
     counts = (f"count_if(closed_at IS NULL OR closed_at > {r}) AS open_{r}" for r in zone_radii)
     zones = zones.with_rows(zones.rows.join(closed, "gid", "left")).merge_copies(*counts).materialized()

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotscout.functions.crs import national_crs
 from plotscout.functions.sql import coords_box, vertex_count
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.selection import RESULT_TABLE, Selection
+from plotscout.plans.normalize import normalize
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, current, load_layers, rejected, validate
-from plotscout.sources.layers import LAYERS, read_table
+from plotscout.sources.layers import LAYERS, read_selection, read_table
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefiles import ShapefileScan, attribute, lay_out, read_shapefile
 
@@ -112,15 +114,19 @@ def from_files(
     layers: str,
     output: str,
     rules: SitingRules = DEFAULT_RULES,
+    default_srid: int | None = None,
 ) -> DataFrame:
-    """The whole program for one town, from four .shp paths into the namespaces `layers` and `output`.
+    """The whole program for one town, from the paths of its four .shp files.
 
-    A faulty file fails the run before any table is touched. Returns the stored result.
+    The layers are stored in the plane in the namespace `layers`, and the result, which is
+    returned, in `output`. A faulty file or a wrong kind of geometry fails the run before any
+    table is touched.
     """
     paths, inputs = (parcels, zones, blocks, services), Namespace(spark, layers)
-    files = concurrently(spark, *(partial(read_shapefile, spark, path) for path in paths))
-    tables = concurrently(spark, *(partial(inputs.replace, *named) for named in zip(LAYERS, files)))
-    return Namespace(spark, output).replace(RESULT_TABLE, Selection.of(*tables, rules).result())
+    files = concurrently(spark, *(partial(read_shapefile, spark, path, default_srid) for path in paths))
+    normalize(files, inputs, national_crs, strict=True)
+    result = read_selection(spark, layers, rules).result()
+    return Namespace(spark, output).replace(RESULT_TABLE, result)
 
 
 def site_selection_from_files(

@@ -20,8 +20,7 @@ from plotscout.operators.selection import populated
 from plotscout.operators.spatial import in_buffer, spatial_join, totals_nearby
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import materialize_with
-from plotscout.sources.layers import read_layers, read_sites, read_table
-from plotscout.sources.namespace import Namespace
+from plotscout.sources.layers import for_layer_copies, read_layers, read_sites, read_table
 
 # Land uses that get a feature of their own; the rarer ones share one.
 COMMON_LAND_USES = 12
@@ -103,7 +102,7 @@ def impute_block_population(spark: SparkSession, source: str, output: str | None
     filled = read_table(spark, source, "blocks").join(gaps, "gid", "left").withColumns(
         {"total_pers": F.coalesce("total_pers", "filled_pers"), "is_estimated": F.isnotnull("filled_pers")}
     )
-    Namespace.for_output(spark, output).replace("blocks", filled.drop("filled_pers"))
+    for_layer_copies(spark, source, output).replace("blocks", filled.drop("filled_pers"))
     return estimates
 
 

@@ -91,7 +91,7 @@ def score_vector_tiles(
     sites = selection.parcels.with_rows(selection.candidates(shapes=True)).spread()
     sites = sites.withColumn("shape", uncrossed("shape"))
     store = Namespace.for_output(spark, output)
-    folder = f"{store.path}/vector_tile_files/{uuid.uuid4().hex}"
+    folder = f"{store.uri()}/vector_tile_files/{uuid.uuid4().hex}"
     files = write_vector_tiles(sites, folder, range(min_zoom, max_zoom + 1), "sites")
     return store.replace("vector_tiles", files.withColumn("folder", F.lit(folder))).drop("folder")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,58 +14,55 @@ from plotscout.functions.sql import BOX, OUTLINE, coords_box, vertex_count
 from plotscout.operators.frames import stack
 from plotscout.operators.layer import project
 from plotscout.runtime import concurrently, materialize_with
-from plotscout.sources.layers import LAYERS, each_layer, holds_points, read_table
+from plotscout.sources.layers import LAYERS, each_layer, for_layer_copies, holds_points, read_tables
 from plotscout.sources.namespace import Namespace
 
 QUARANTINE_TABLE = "layer_quarantine"
 _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
+_FINDINGS = ("_srid", "_n_polygons", "_n_vertices", "fault", *OUTLINE)
 
 
-def _normalize(
-    spark: SparkSession, source: str, target: Namespace, lookup: CrsLookup, strict: bool
+def _in_plane(rows: DataFrame, layer: str, lookup: CrsLookup, strict: bool) -> DataFrame:
+    """A layer's rows with the `_FINDINGS`; only the unusable ones keep their stored geometry."""
+    projected = project(rows, holds_points(layer), lookup).selectExpr(
+        "* EXCEPT (geometry)",
+        "geometry.srid AS _srid",
+        "array_size(geometry.coords) AS _n_polygons",
+        f"{vertex_count('geometry.coords')} AS _n_vertices",
+        "if(fault IS NULL, NULL, geometry) AS geometry",
+    )
+    fatal = "min(if(fault IN ('wrong_kind', 'unknown_srid'), struct(gid, fault), NULL))"
+    projected, found = materialize_with(projected, fatal=fatal)
+    if strict and found["fatal"]:
+        raise ValueError(f"Layer {layer} has a feature that cannot be used: {found['fatal']}")
+    return projected
+
+
+def normalize(
+    tables: Sequence[DataFrame], target: Namespace, lookup: CrsLookup, strict: bool
 ) -> DataFrame:
-    """Stores the layers' usable rows in the plane and the others in quarantine, and lists both.
+    """Stores the four layers' usable rows in the plane and the others in quarantine; lists both.
 
     With `strict`, a wrong kind or unknown srid raises ValueError before anything is written.
     """
-    if target.path == Namespace(spark, source).path:
-        raise ValueError("Normalized layers need a namespace other than that of their inputs")
-
-    def convert(layer: str) -> DataFrame:
-        rows = project(read_table(spark, source, layer), holds_points(layer), lookup).selectExpr(
-            "* EXCEPT (geometry)",
-            "geometry.srid AS _srid",
-            "array_size(geometry.coords) AS _n_polygons",
-            f"{vertex_count('geometry.coords')} AS _n_vertices",
-            "if(fault IS NULL, NULL, geometry) AS geometry",
-        )
-        fatal = "min(if(fault IN ('wrong_kind', 'unknown_srid'), struct(gid, fault), NULL))"
-        rows, found = materialize_with(rows, fatal=f"to_json({fatal})")
-        if strict and found["fatal"]:
-            raise ValueError(f"Layer {layer} has a feature that cannot be used: {found['fatal']}")
-        return rows
+    jobs = (partial(_in_plane, *named, lookup, strict) for named in zip(tables, LAYERS))
+    projected = dict(zip(LAYERS, concurrently(target.spark, *jobs)))
 
-    converted = dict(zip(LAYERS, concurrently(spark, *(partial(convert, name) for name in LAYERS))))
-    working = ["_srid", "_n_polygons", "_n_vertices", "fault", *OUTLINE]
+    def of_all_layers(*columns: str) -> DataFrame:
+        return stack(rows.selectExpr(f"{name!r} AS layer", "gid", *columns) for name, rows in projected.items())
 
     def store(layer: str) -> None:
-        rows = converted[layer].where("fault IS NULL")
+        rows = projected[layer].where("fault IS NULL")
         rows = rows.withColumn("geometry", to_geometry("shape", holds_points(layer)))
-        target.replace(layer, rows.drop(*working))
+        target.replace(layer, rows.drop(*_FINDINGS))
 
-    def quarantine() -> None:
-        attributes = f"to_json(struct(* EXCEPT (geometry, {', '.join(working)}))) AS attributes"
-        faulty = stack(
-            rows.selectExpr(f"{layer!r} AS layer", "gid", "fault", attributes, "geometry")
-            for layer, rows in converted.items()
-        )
-        target.replace(QUARANTINE_TABLE, faulty.where("fault IS NOT NULL"))
+    attributes = f"to_json(struct(* EXCEPT (geometry, {', '.join(_FINDINGS)}))) AS attributes"
+    faulty = of_all_layers("fault", attributes, "geometry").where("fault IS NOT NULL")
+    quarantine = partial(target.replace, QUARANTINE_TABLE, faulty)
+    concurrently(target.spark, quarantine, *(partial(store, name) for name in LAYERS))
 
-    concurrently(spark, quarantine, *(partial(store, name) for name in LAYERS))
-    report = stack(
-        rows.selectExpr(f"{layer!r} AS layer", "gid", *working) for layer, rows in converted.items()
-    )
-    return report.withColumn("perimeter", shape_perimeter("shape")).selectExpr(
+    report = of_all_layers(*_FINDINGS).withColumn("perimeter", shape_perimeter("shape"))
+    return report.selectExpr(
         "layer",
         "gid",
         "_srid AS source_srid",
@@ -81,8 +79,8 @@ def layers_normalize(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used."""
-    target = Namespace.for_output(spark, output)
-    return _normalize(spark, source, target, wgs84_crs, strict).drop("source_srid")
+    tables, target = read_tables(spark, source, *LAYERS), for_layer_copies(spark, source, output)
+    return normalize(tables, target, wgs84_crs, strict).drop("source_srid")
 
 
 def reproject_any_crs(
@@ -96,7 +94,8 @@ def reproject_any_crs(
 
     Pass a `lookup` of your own to register further systems, such as a town's local grid.
     """
-    report = _normalize(spark, source, Namespace.for_output(spark, output), lookup, strict)
+    tables, target = read_tables(spark, source, *LAYERS), for_layer_copies(spark, source, output)
+    report = normalize(tables, target, lookup, strict)
     return report.select("layer", "gid", "source_srid", "status", "n_vertices", *BOX)
 
 

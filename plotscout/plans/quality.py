@@ -18,8 +18,7 @@ from plotscout.functions.sql import BOX, vertex_count, wkt
 from plotscout.operators.frames import summarize
 from plotscout.operators.layer import project
 from plotscout.runtime import materialize
-from plotscout.sources.layers import POLYGON_LAYERS, each_layer, holds_points
-from plotscout.sources.namespace import Namespace
+from plotscout.sources.layers import POLYGON_LAYERS, each_layer, for_layer_copies, holds_points
 
 _SRID = f"coalesce(geometry.srid, {PLANE_SRID})"
 _UNCLOSED_RING = "(array_size(ring) >= 3 AND get(ring, 0) != try_element_at(ring, -1))"
@@ -97,7 +96,7 @@ def repair(rows: DataFrame) -> DataFrame:
 
 def geometry_repair(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores the polygon layers with their broken shapes repaired, and lists the repairs."""
-    target = Namespace.for_output(spark, output)
+    target = for_layer_copies(spark, source, output)
 
     def repairs(rows: DataFrame, layer: str) -> DataFrame:
         stored = target.replace(layer, repair(rows)).where("was_unclosed OR was_crossed")

@@ -21,9 +21,8 @@ def best_sites(
     """The highest-scoring parcels, with the details needed to visit them."""
     best = top_k(read_sites(spark, source, rules, "town_id", "score"), count, BEST_FIRST)
     details = read_table(spark, source, "parcels").select("gid", "roll", "address")
-    return details.join(F.broadcast(best), "gid").select(
-        "place", "gid", "town_id", "roll", "address", "score"
-    )
+    listed = details.join(F.broadcast(best), "gid").orderBy("place").limit(count)
+    return listed.select("place", "gid", "town_id", "roll", "address", "score")
 
 
 def best_sites_per_town(

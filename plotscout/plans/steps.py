@@ -7,8 +7,9 @@ that those counts stand for, repeated rows included, and end in the same scores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plotscout.functions.sql import BOX, vertex_count
+from plotscout.functions.sql import BOX, computed_once, vertex_count
 from plotscout.functions.text import mentions
 from plotscout.operators.frames import summarize
 from plotscout.operators.grid import grid_join
@@ -19,8 +20,8 @@ from plotscout.operators.spatial import (
     TOUCHES,
     distance_join,
     in_buffer,
-    pair_passes,
     spatial_join,
+    with_tests,
     within,
 )
 from plotscout.rules import DEFAULT_RULES, SitingRules
@@ -165,8 +166,9 @@ def result_sink(
 def pair_intersects(spark: SparkSession, source: str, gap: float = 50.0) -> DataFrame:
     """Parcels and zones at most `gap` apart, and whether they touch; this shows near misses."""
     parcels, zones = read_layers(spark, source, parcels=[], zones=[])
-    tests = {"near": pair_passes(parcels, zones, within(gap)), "intersects": pair_passes(parcels, zones, TOUCHES)}
-    pairs = grid_join(parcels, zones, gap).withColumns(tests).where("near")
+    pairs = grid_join(parcels, zones, gap)
+    pairs = with_tests(pairs, parcels, zones, near=within(gap), intersects=TOUCHES)
+    pairs = pairs.select("*", computed_once("wanted", F.col("near"))).where("wanted")
     return pairs.selectExpr("gid AS parcel_gid", "other_gid AS zone_gid", "intersects")
 
 

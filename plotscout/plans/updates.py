@@ -16,8 +16,8 @@ from plotscout.operators.ordering import running
 from plotscout.operators.selection import RESULT_TABLE, Selection, mark_open, result_rows, score_sql
 from plotscout.operators.spatial import spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently, materialize
-from plotscout.sources.layers import read_layer, read_tables, read_zones
+from plotscout.runtime import concurrently, materialize, materialize_with
+from plotscout.sources.layers import for_layer_copies, read_layer, read_tables, read_zones
 from plotscout.sources.namespace import Namespace
 
 _STATES = ("old", "new")
@@ -27,7 +27,7 @@ _MONTHS_PER_MASK = 32
 def parcels_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merges the land registry's upserts and deletes into a stored copy of the parcel layer."""
     parcels, changes = read_tables(spark, source, "parcels", PARCEL_FEED.table)
-    store = Namespace.for_output(spark, output)
+    store = for_layer_copies(spark, source, output)
     start_copy(store, "parcels", parcels)
     merge_into_layer(store, "parcels", PARCEL_FEED, changes)
     return with_centre(store.read("parcels")).select(
@@ -106,6 +106,13 @@ def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules)
     return sites.where("old IS NOT NULL OR new IS NOT NULL").select("gid", "shape", *_STATES)
 
 
+def _differing_gids(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The gids whose rows are not the same, and equally many, in two tables."""
+    signed = (rows.selectExpr("gid", "xxhash64(*) AS digest", f"{sign} AS sign") for rows, sign in ((one, 1), (other, -1)))
+    balances = summarize(stack(signed), ["gid", "digest"], "sum(sign) AS balance")
+    return balances.where("balance != 0").select("gid").distinct()
+
+
 def site_scores_refresh(
     spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -119,12 +126,12 @@ def site_scores_refresh(
     def stored_form(rows: DataFrame, state: str) -> DataFrame:
         return result_rows(rows.where(f"{state} IS NOT NULL").select("gid", "shape", f"{state}.*"))
 
-    if store.exists(RESULT_TABLE):
-        store.replace(RESULT_TABLE, stored_form(sites, "new"))
-    else:
+    if not store.exists(RESULT_TABLE):
         store.replace(RESULT_TABLE, stored_form(sites, "old"))
-        differing = sites.where("NOT old <=> new")
-        store.patch(RESULT_TABLE, differing.select("gid"), stored_form(differing, "new"))
+    outdated = _differing_gids(store.read(RESULT_TABLE), stored_form(sites, "new"))
+    outdated, counts = materialize_with(outdated, n="count(*)")
+    if counts["n"]:
+        store.patch(RESULT_TABLE, outdated, stored_form(sites.join(outdated, "gid"), "new"))
 
     scores = summarize(sites, ["gid"], "max(old.score) AS old_score", "max(new.score) AS new_score")
     outcome = (

@@ -8,30 +8,34 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER_LOCK = threading.Lock()
 
 
+@cache
+def _checkpoint_folder(context: SparkContext, configured: str | None) -> str:
+    if configured:
+        context.setCheckpointDir(configured)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="plotscout-"))
+    return context.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
     with _FOLDER_LOCK:
-        folder = context.getCheckpointDir()
-        if folder is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if configured is None and not context.master.startswith("local"):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plotscout-"))
-            folder = context.getCheckpointDir()
-    return folder
+        return _checkpoint_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -14,9 +14,13 @@ RECOMMENDED_SETTINGS = {
     # The same joins recur within and across jobs; keep their generated code, already compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Inferring filters from long geometric conditions takes seconds and finds none of use.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Noting the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
+    # Most rows of a batch need no exact test, so batches can be long; Spark also caps their bytes.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
     # Let Python workers reuse the memory of NumPy temporaries instead of mapping it anew.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),

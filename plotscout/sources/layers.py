@@ -22,6 +22,14 @@ def holds_points(table: str) -> bool:
     return table not in POLYGON_LAYERS
 
 
+def for_layer_copies(spark: SparkSession, source: str, output: str | None) -> Namespace:
+    """The namespace for altered copies of layers, which would hide their originals in `source`."""
+    target = Namespace.for_output(spark, output)
+    if output and target.uri() == Namespace(spark, source).uri():
+        raise ValueError("Altered layers need a namespace other than that of their inputs")
+    return target
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the namespace at `source`."""
     return Namespace(spark, source).read(name)

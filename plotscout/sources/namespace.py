@@ -1,9 +1,9 @@
 """Namespaces: folders of named Parquet tables that change all at once or not at all.
 
 A plain Parquet overwrite deletes the old table before the new one exists. Here every write
-goes to a folder of its own, and a small numbered marker file then makes it current. A failed
-run leaves the earlier table intact, readers never see half a write, and nothing is deleted.
-Each table must have one writer at a time.
+goes to a folder of its own, and a small numbered marker file then lists the folders that make
+up the table. A failed run leaves the earlier table intact, readers never see half a write, and
+nothing is deleted. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,15 +12,25 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plotscout.operators.frames import matching
+from plotscout.operators.frames import matching, stack
 from plotscout.runtime import fresh_folder, materialize_with
 
-# Reading a table costs a join per patch, so it is rewritten whole after this many.
-MOST_PATCHES = 6
+# Reading a table costs a join per patch, so patches are folded together beyond this many.
+MOST_PATCHES = 4
+
+
+class _Part(NamedTuple):
+    """One write: the table's base, or a patch that replaces earlier rows by `key`."""
+
+    folder: str
+    kind: str
+    schema: dict
+    key: list[str]
 
 
 class Namespace:
@@ -40,44 +50,53 @@ class Namespace:
 
     def exists(self, name: str) -> bool:
         """Whether a write of this table has been completed."""
-        return bool(self._commits(name))
+        return self._exists(self._marker(name, 1))
 
     def location(self, name: str) -> str:
-        """The folder or file that holds the table's last complete write."""
-        commits = self._commits(name)
-        return self._folder(name, commits[0]) if commits else self._foreign_location(name)
+        """The folder that holds the table's base, such as the files of an export."""
+        return self.folders_in_use(name)[0]
+
+    def folders_in_use(self, name: str) -> list[str]:
+        """The table's current folders. A retention job may remove its other subfolders."""
+        return [f"{self.path}/{part.folder}" for part in self._parts(name)]
+
+    def uri(self) -> str:
+        """The namespace's path with its file system spelled out, for use inside tasks."""
+        files, location = self._hadoop(self.path)
+        return files.makeQualified(location).toString()
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not affect the result."""
-        commits = self._commits(name)
-        if not commits:
-            return self.spark.read.parquet(self._foreign_location(name))
-        return self._assemble(name, commits)
+        if parts := self._parts(name):
+            return reduce(self._patched, parts[1:], self._load(parts[0]))
+        plain = f"{self.path}/{name}"
+        return self.spark.read.parquet(f"{plain}.parquet" if self._exists(f"{plain}.parquet") else plain)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), kind: str = "parquet"
     ) -> DataFrame:
         """Replaces a table and returns it as read back; `kind` is a Spark file format."""
-        return self._load(name, self._commit(name, rows, partition_by, kind, key=[]))
+        base = self._write(name, rows, partition_by, kind=kind)
+        self._publish(name, [base])
+        return self._load(base)
 
     def patch(
         self, name: str, keys: DataFrame, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Deletes the stored rows that match `keys` and inserts `rows`, which all must match.
 
-        Only the change is written, and repeating a patch has no further effect.
+        Only the change is written, and repeating a patch has no further effect. All patches of
+        a table must use the same key columns.
         """
-        commits = self._commits(name)
-        if not commits:
+        parts = self._parts(name)
+        if not parts:
             self.replace(name, rows, partition_by)
-        elif len(commits) > MOST_PATCHES:
-            kept = matching(self._assemble(name, commits), keys, "left_anti")
-            self.replace(name, kept.unionByName(rows, allowMissingColumns=True), partition_by)
-        else:
-            change = rows.selectExpr("*", "false AS _is_key").unionByName(
-                keys.selectExpr("*", "true AS _is_key"), allowMissingColumns=True
-            )
-            self._commit(name, change, partition_by, "parquet", keys.columns)
+            return
+        change = stack([rows.selectExpr("*", "false AS _is_key"), keys.selectExpr("*", "true AS _is_key")])
+        parts.append(self._write(name, change, partition_by, keys.columns))
+        if len(parts) > 1 + MOST_PATCHES:
+            parts = self._folded(name, parts, partition_by)
+        self._publish(name, parts)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Inserts rows in place of the stored ones with the same key."""
@@ -88,80 +107,82 @@ class Namespace:
         if counts["n"]:
             self.patch(name, rows.select(*key), rows)
 
-    def folders_in_use(self, name: str) -> list[str]:
-        """The table's current folders. A retention job may remove its other subfolders."""
-        return [self._folder(name, commit) for commit in self._commits(name)]
-
-    def _hadoop(self, path: str):
-        """A Hadoop file system and a path on it."""
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
-    def _foreign_location(self, name: str) -> str:
-        files, location = self._hadoop(f"{self.path}/{name}.parquet")
-        return f"{self.path}/{name}.parquet" if files.exists(location) else f"{self.path}/{name}"
-
-    def _folder(self, name: str, commit: dict) -> str:
-        return f"{self.path}/{name}/{commit['folder']}"
-
-    def _marker(self, name: str, number: int):
-        return self._hadoop(f"{self.path}/{name}/_commit-{number:08d}.json")
+    def _load(self, part: _Part) -> DataFrame:
+        schema = StructType.fromJson(part.schema)
+        rows = self.spark.read.format(part.kind).schema(schema).load(f"{self.path}/{part.folder}")
+        return rows.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
+
+    def _patched(self, rows: DataFrame, patch: _Part) -> DataFrame:
+        change = self._load(patch)
+        kept = matching(rows, change.where("_is_key").select(patch.key), "left_anti")
+        return stack([kept, change.where("NOT _is_key").drop("_is_key")])
+
+    def _folded(self, name: str, parts: list[_Part], partition_by: Sequence[str]) -> list[_Part]:
+        """Folds the patches into one, or into the base once they have outgrown it."""
+        base, *patches = parts
+        if sum(map(self._size, patches)) > self._size(base):
+            return [self._write(name, reduce(self._patched, patches, self._load(base)), partition_by)]
+        first_rows = self._load(patches[0]).where("NOT _is_key").drop("_is_key")
+        rows = reduce(self._patched, patches[1:], first_rows).selectExpr("*", "false AS _is_key")
+        key = patches[0].key
+        keys = stack(self._load(patch).where("_is_key").select(*key, "_is_key") for patch in patches)
+        return [base, self._write(name, stack([rows, keys.distinct()]), partition_by, key)]
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        key: Sequence[str] = (),
+        kind: str = "parquet",
+    ) -> _Part:
+        part = _Part(f"{name}/{uuid.uuid4().hex}", kind, rows.schema.jsonValue(), list(key))
+        rows.write.format(kind).partitionBy(*partition_by).save(f"{self.path}/{part.folder}")
+        return part
+
+    def _publish(self, name: str, parts: list[_Part]) -> None:
+        """Makes the parts current, by renaming a finished marker into place."""
+        files, draft = self._hadoop(f"{self.path}/{parts[-1].folder}/_marker.json")
+        stream = files.create(draft, False)
+        try:
+            stream.write(json.dumps([part._asdict() for part in parts]).encode())
+        finally:
+            stream.close()
+        _, marker = self._hadoop(self._marker(name, self._version(name) + 1))
+        if not files.rename(draft, marker):
+            raise OSError(f"Could not publish {self.path}/{name}")
+
+    def _parts(self, name: str) -> list[_Part]:
+        version = self._version(name)
+        if not version:
+            return []
+        files, marker = self._hadoop(self._marker(name, version))
+        stream = files.open(marker)
+        try:
+            return [_Part(**part) for part in json.loads(bytes(stream.readAllBytes()))]
+        finally:
+            stream.close()
 
-    def _last_number(self, name: str) -> int:
+    def _version(self, name: str) -> int:
         """Markers are numbered from 1 without gaps, so a doubling search finds the last."""
         last, step = 0, 1
         while step:
-            files, marker = self._marker(name, last + step)
-            last, step = (last + step, step * 2) if files.exists(marker) else (last, step // 2)
+            found = self._exists(self._marker(name, last + step))
+            last, step = (last + step, step * 2) if found else (last, step // 2)
         return last
 
-    def _commits(self, name: str) -> list[dict]:
-        """The table's last complete write and the patches since, oldest first."""
-        commits = []
-        for number in range(self._last_number(name), 0, -1):
-            files, marker = self._marker(name, number)
-            stream = files.open(marker)
-            try:
-                commits.insert(0, json.loads(bytes(stream.readAllBytes())))
-            finally:
-                stream.close()
-            if not commits[0]["key"]:
-                break
-        return commits
-
-    def _commit(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], kind: str, key: list[str]
-    ) -> dict:
-        number = self._last_number(name) + 1
-        commit = {
-            "folder": f"{number:08d}-{uuid.uuid4().hex[:12]}",
-            "kind": kind,
-            "key": key,
-            "schema": rows.schema.jsonValue(),
-        }
-        rows.write.format(kind).partitionBy(*partition_by).save(self._folder(name, commit))
-        files, draft = self._hadoop(f"{self._folder(name, commit)}/_commit.json")
-        stream = files.create(draft, False)
-        try:
-            stream.write(json.dumps(commit).encode())
-        finally:
-            stream.close()
-        _, marker = self._marker(name, number)
-        if files.exists(marker) or not files.rename(draft, marker):
-            raise RuntimeError(f"Another job wrote {self.path}/{name} at the same time")
-        return commit
-
-    def _load(self, name: str, commit: dict) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.spark.read.format(commit["kind"]).schema(schema)
-        columns = (f"`{column.replace('`', '``')}`" for column in schema.names)
-        return reader.load(self._folder(name, commit)).selectExpr(*columns)
-
-    def _assemble(self, name: str, commits: list[dict]) -> DataFrame:
-        def patched(rows: DataFrame, commit: dict) -> DataFrame:
-            change = self._load(name, commit)
-            kept = matching(rows, change.where("_is_key").select(commit["key"]), "left_anti")
-            added = change.where("NOT _is_key").drop("_is_key")
-            return kept.unionByName(added, allowMissingColumns=True)
-
-        return reduce(patched, commits[1:], self._load(name, commits[0]))
+    def _marker(self, name: str, version: int) -> str:
+        return f"{self.path}/{name}/_version-{version:08d}.json"
+
+    def _size(self, part: _Part) -> int:
+        files, location = self._hadoop(f"{self.path}/{part.folder}")
+        return files.getContentSummary(location).getLength()
+
+    def _exists(self, path: str) -> bool:
+        files, location = self._hadoop(path)
+        return files.exists(location)
+
+    def _hadoop(self, path: str) -> tuple:
+        """A Hadoop file system and a path on it."""
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -16,6 +16,7 @@ from plotscout.functions.kernels.shapes import make_rings, nested
 # Constants of the shapefile and dBASE formats.
 FILE_CODE, HEADER_BYTES, INDEX_ENTRY_BYTES, RECORD_HEADER_BYTES = 9994, 100, 8, 8
 NULL_SHAPE, POINT, POLYGON = 0, 1, 5
+POINT_TYPES, POLYGON_TYPES = (POINT, 11, 21), (POLYGON, 15, 25)  # plain, with heights, with measures
 DBF_BLOCK_BYTES, DBF_FIELDS_END, DELETED, LIVE = 32, 0x0D, ord("*"), ord(" ")
 DEFAULT_ENCODING = "ISO-8859-1"
 LOGICAL_VALUES = {"T": "true", "Y": "true", "F": "false", "N": "false", "?": None}
@@ -135,9 +136,9 @@ class Shapefile:
         is_polygon, vertices, lengths, rows = np.zeros(len(records), bool), [], [], []
         for row, record in enumerate(records):
             (shape_type,) = struct.unpack_from("<i", record)
-            if shape_type == POINT:
+            if shape_type in POINT_TYPES:
                 at, bounds = 4, (0, 1)
-            elif shape_type == POLYGON:
+            elif shape_type in POLYGON_TYPES:
                 n_rings, n_vertices = struct.unpack_from("<II", record, 36)
                 at, is_polygon[row] = 44 + 4 * n_rings, True
                 bounds = (*struct.unpack_from(f"<{n_rings}I", record, 44), n_vertices)

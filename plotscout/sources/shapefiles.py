@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID
+from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID, national_srid
 from plotscout.functions.geometry import COORDS
 from plotscout.operators.frames import summarize
 from plotscout.runtime import fresh_folder, materialize, materialize_with
 from plotscout.sources.files import SharedFiles
-from plotscout.sources.shapefile_format import DECODING_ERRORS, Shapefile
+from plotscout.sources.namespace import Namespace
+from plotscout.sources.shapefile_format import DECODING_ERRORS, POINT_TYPES, POLYGON_TYPES, Shapefile
 
 RANGE_BYTES_SETTING = "spark.plotscout.shapefileRangeBytes"
 DEFAULT_RANGE_BYTES = 8 << 20
@@ -61,7 +62,8 @@ def lay_out(sets: DataFrame, folder: str | None = None) -> DataFrame:
     Files are named by their path's last letters and a digest, so no path can leave the folder.
     """
     folder = folder or fresh_folder(sets.sparkSession, "shapefiles")
-    stem = r"regexp_replace(right(path, 40), r'[^\p{L}\p{N} _-]', '_') || '-' || sha2(path, 256)"
+    name = r"regexp_replace(right(path, 40), r'[^\p{L}\p{N} _-]', '_')"
+    stem = f"left(sha2(path, 256), 2) || '/' || {name} || '-' || sha2(path, 256)"
     located = sets.withColumn("location", F.concat(F.lit(f"{folder}/"), F.expr(stem)))
     kept = located.drop(*BINARY_FILES, *TEXT_FILES).schema
 
@@ -255,17 +257,25 @@ def attribute_columns(types: Mapping[str, str], taken: Sequence[str]) -> list[Co
     return columns
 
 
-def read_shapefile(spark: SparkSession, path: str, srid: int | None = None) -> DataFrame:
+def read_shapefile(spark: SparkSession, path: str, default_srid: int | None = None) -> DataFrame:
     """One shapefile as `gid`, typed attributes and `geometry`; a faulty one raises ValueError.
 
-    `srid` names the file's coordinate system, for when its prj file is absent or unknown.
+    The prj file may name any system of `national_crs`. If it names another, or is absent,
+    `default_srid` applies. Without either, the file is taken to be in the plane.
     """
-    sets = spark.range(1).select(F.lit(path).alias("path"), F.lit(path.removesuffix(".shp")).alias("location"))
+    location = Namespace(spark, path).uri().removesuffix(".shp")
+    sets = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(location).alias("location"))
     scan = ShapefileScan.of(sets)
     summary = materialize(scan.summary())
-    fault = summary.first()["fault"]
-    if fault and not (srid and fault["status"] == "unknown_crs"):
-        raise ValueError(f"Cannot read {path}: {fault['status']} ({fault['detail']})")
-    features = scan.features(summary.selectExpr("path", f"{srid or 'srid'} AS srid"))
+    header = summary.first()
+    status, detail = header.fault or (None, None)
+    srid = header.srid if header.prj is not None else default_srid or PLANE_SRID
+    if status == "unknown_crs":
+        srid = national_srid(detail) or default_srid
+    if not srid or status not in (None, "unknown_crs"):
+        raise ValueError(f"Cannot read {path}: {status} ({detail})")
+    if header.shape_type not in POINT_TYPES + POLYGON_TYPES:
+        raise ValueError(f"Cannot read {path}: it holds neither points nor polygons")
+    features = scan.features(summary.selectExpr("path", f"{srid:d} AS srid"))
     columns = attribute_columns(field_types(summary), ["gid", "geometry"])
     return features.select("gid", *columns, "geometry")

@@ -16,14 +16,14 @@ from plotscout.functions.kernels.shapes import Rings, expand, offsets, run_start
 from plotscout.functions.kernels.thinning import clip
 from plotscout.functions.sql import computed_once, number
 from plotscout.operators.frames import summarize
-from plotscout.runtime import materialize
+from plotscout.runtime import materialize_with
 from plotscout.sources.files import SharedFiles
 
 HALF_WORLD = math.pi * EARTH_RADIUS
 TILE = ["zoom", "tile_x", "tile_y"]
 # Tile units across a tile, and how far outlines run past its edges so that no seam shows.
 EXTENT, OVERLAP = 4096, 64
-FEATURES_PER_SHEET = 50_000
+FEATURES_PER_SHEET, FEATURES_PER_TASK = 50_000, 1_000_000
 
 # Geometry commands and the polygon type of the vector tile format.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
@@ -117,7 +117,7 @@ def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -
     ]:
         pieces = pieces.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     pieces = pieces.select(*TILE, "gid", "score", computed_once("commands", tile_geometry("shape", *TILE)))
-    pieces = materialize(pieces.where("commands IS NOT NULL"))
+    pieces, counts = materialize_with(pieces.where("commands IS NOT NULL"), n="count(*)")
     crowded = summarize(pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets").where("sheets > 1")
     pieces = pieces.join(crowded, TILE, "left").selectExpr("*", "int(pmod(xxhash64(gid), coalesce(sheets, 1))) AS sheet")
 
@@ -131,4 +131,5 @@ def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -
         return pa.table(dict(zip(key.column_names, key.columns)) | found)
 
     schema = "zoom int, tile_x bigint, tile_y bigint, sheet int, file string, n_features bigint, n_bytes bigint"
-    return pieces.groupBy(*TILE, "sheet").applyInArrow(write, schema)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, counts["n"] // FEATURES_PER_TASK)
+    return pieces.repartition(tasks, *TILE, "sheet").groupBy(*TILE, "sheet").applyInArrow(write, schema)

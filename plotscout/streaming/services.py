@@ -13,7 +13,7 @@ from plotscout.operators.layer import Layer, usable, with_centre
 from plotscout.operators.spatial import in_buffer, spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently
-from plotscout.sources.layers import read_selection, read_table
+from plotscout.sources.layers import for_layer_copies, read_selection, read_table
 from plotscout.sources.namespace import Namespace
 from plotscout.streaming.runner import read_stream, run_stream
 
@@ -28,7 +28,7 @@ def stream_service_registry(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keeps a stored copy of the service layer current, however late its changes arrive."""
-    store, table = Namespace.for_output(spark, output), "services"
+    store, table = for_layer_copies(spark, source, output), "services"
     start_copy(store, table, read_table(spark, source, table))
     run_stream(_changes(spark, source), store, table, partial(merge_into_layer, store, table, SERVICE_FEED), every)
     return with_centre(store.read(table), points=True).select("gid", "town_id", "brand", "x", "y", "last_change_id")

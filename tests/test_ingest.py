@@ -120,7 +120,7 @@ def test_files_are_laid_out_inside_their_folder(spark, tmp_path):
     paths = ["../../up", "/root", "a/b", "a_b", "x" * 400]
     source = tables.write_tables(tmp_path / "in", shapefiles=[delivery(p, "zones", [ZONE]) for p in paths])
     lay_out(read_table(spark, source, "shapefiles"), str(tmp_path / "deep" / "files"))
-    assert [file.parent.name for file in tmp_path.rglob("*.shp")] == ["files"] * len(paths)
+    assert [file.parents[1].name for file in tmp_path.rglob("*.shp")] == ["files"] * len(paths)
 
 
 def test_holes_go_to_the_shell_around_them(spark, tmp_path):
@@ -128,7 +128,7 @@ def test_holes_go_to_the_shell_around_them(spark, tmp_path):
     far = [(x + 50, y) for x, y in far]
     record = {"geometry": polygon_record([pond, land[::-1], far[::-1], island[::-1], lake])}
     path = write_files(tmp_path, delivery("", "zones", [record]) | {"prj": '"Local"'})
-    (row,) = rows_of(read_shapefile(spark, path, srid=3857))
+    (row,) = rows_of(read_shapefile(spark, path, default_srid=3857))
     assert Shape.read(row.geometry).polygons == [[land[::-1], lake], [far[::-1]], [island[::-1], pond]]
     with pytest.raises(ValueError, match="unknown_crs"):
         read_shapefile(spark, path)

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from plotscout.operators.grid import grid_join
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import nearest_point
+from plotscout.operators.skew import hot_keys, salted
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, within
 from plotscout.sources.layers import read_selection, read_table
 from tests import plain_geometry as plain
@@ -105,9 +105,11 @@ def test_nearest_point_breaks_ties_by_gid(either_spark, layers, radius):
         assert_same_rows(nearest_point(left, points, radius, ["gid"]).collect(), expected)
 
 
-def test_a_crowded_cell_is_split_on_both_sides(large_spark):
-    crowd, _ = make_layer(large_spark, [tables.box(100, 100, 110, 110)] * 200)
-    slices = grid_join(crowd, crowd).groupBy("cell", "salt").count().collect()
+def test_a_hot_key_is_split_on_both_sides(large_spark):
+    crowd = large_spark.range(200).selectExpr("id", "7 AS cell")
+    hot = hot_keys(crowd, crowd, ["cell"], 400)
+    left, right = (salted(crowd, hot, ["cell"], is_left) for is_left in (True, False))
+    slices = left.join(right, ["cell", "salt"]).groupBy("salt").count().collect()
     assert sum(row["count"] for row in slices) == 200 * 200
     assert max(row["count"] for row in slices) < 200 * 200 / 25
 

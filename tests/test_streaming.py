@@ -67,10 +67,10 @@ STREAMS = [
 
 def in_instalments(spark, job, feed, rows, folder: Path, monkeypatch):
     """Feeds the rows in two parts. The second run is stopped after its first write, and resumed."""
-    source, output, commit = str(folder), str(folder / "out"), Namespace._commit
+    source, output, publish = str(folder), str(folder / "out"), Namespace._publish
 
-    def commit_then_stop(*arguments, **options):
-        commit(*arguments, **options)
+    def publish_then_stop(*arguments, **options):
+        publish(*arguments, **options)
         raise InterruptedError
 
     (folder / feed).mkdir()
@@ -78,7 +78,7 @@ def in_instalments(spark, job, feed, rows, folder: Path, monkeypatch):
     job(spark, source, output)
     pq.write_table(rows[: len(rows) // 2], folder / feed / "2.parquet")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Namespace, "_commit", commit_then_stop)
+        patched.setattr(Namespace, "_publish", publish_then_stop)
         job(spark, source, output)
     return rows_of(job(spark, source, output))
 
