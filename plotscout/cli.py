@@ -51,11 +51,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             group = parser.add_argument_group("siting rules")
             for rule in fields(SitingRules):
                 flag, default = f"--{rule.name.replace('_', '-')}", rule.default
-                group.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+                group.add_argument(
+                    flag, type=type(default), default=default, help=f"default: {default}"
+                )
         elif kind in _OPTION_TYPES:
             required = parameter.default is parameter.empty
             flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, required=required, **_OPTION_TYPES[kind])
+            parser.add_argument(
+                flag, default=parameter.default, required=required, **_OPTION_TYPES[kind]
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,7 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.split("\n")[0].replace("%", "%%"), description=about)
+        command = commands.add_parser(
+            name, help=about.split("\n")[0].replace("%", "%%"), description=about
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows as Parquet")
@@ -75,7 +81,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     settings = vars(build_parser().parse_args(arguments))
     job, folder = settings.pop("job"), settings.pop("save")
     if "rules" in inspect.signature(job).parameters:
-        settings["rules"] = SitingRules(**{rule.name: settings.pop(rule.name) for rule in fields(SitingRules)})
+        settings["rules"] = SitingRules(
+            **{rule.name: settings.pop(rule.name) for rule in fields(SitingRules)}
+        )
     rows = job(spark or build_session(), **settings)
     if folder:
         rows.write.parquet(folder)

@@ -123,7 +123,9 @@ UTM_SERIES = (
 # National grids of France, New Zealand and Great Britain.
 LAMBERT_93 = Crs("lambert_conic", MODERN, (3.0, 46.5), (700_000.0, 6_600_000.0), 1.0, (49.0, 44.0))
 NZTM = Crs("transverse_mercator", MODERN, (173.0, 0.0), (1_600_000.0, 10_000_000.0), 0.9996)
-BRITISH_GRID = Crs("transverse_mercator", OSGB36, (-2.0, 49.0), (400_000.0, -100_000.0), 0.9996012717)
+BRITISH_GRID = Crs(
+    "transverse_mercator", OSGB36, (-2.0, 49.0), (400_000.0, -100_000.0), 0.9996012717
+)
 
 
 def _national_systems() -> Iterator[tuple[int, str, Crs]]:
@@ -144,7 +146,9 @@ def _national_systems() -> Iterator[tuple[int, str, Crs]]:
 
 def national_crs(srid: int) -> Crs | None:
     """The WGS 84 family, plus regional and older national systems."""
-    return wgs84_crs(srid) or next((crs for code, _, crs in _national_systems() if code == srid), None)
+    return wgs84_crs(srid) or next(
+        (crs for code, _, crs in _national_systems() if code == srid), None
+    )
 
 
 def national_srid(name: str) -> int | None:

@@ -113,7 +113,9 @@ def to_geometry(shape: Column | str, points: bool = False) -> Column:
     )
 
 
-def _where_given(kernel: Callable[..., np.ndarray], absent: float, *columns: pa.Array) -> np.ndarray:
+def _where_given(
+    kernel: Callable[..., np.ndarray], absent: float, *columns: pa.Array
+) -> np.ndarray:
     """Runs a kernel on the rows without nulls, shapes unpacked; the other rows get `absent`."""
     given = reduce(pc.and_, (column.is_valid() for column in columns))
     present = (column.filter(given) for column in columns)

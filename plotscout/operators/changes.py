@@ -24,7 +24,9 @@ class Feed:
 
     @property
     def schema(self) -> str:
-        envelope = "change_id bigint, gid bigint, op string, changed_at timestamp, received_at timestamp"
+        envelope = (
+            "change_id bigint, gid bigint, op string, changed_at timestamp, received_at timestamp"
+        )
         return ", ".join([envelope, *(f"{name} {kind}" for name, kind in self.values.items())])
 
     @property
@@ -52,7 +54,12 @@ PARCEL_FEED = Feed(
     "parcel_changes",
     ops=("upsert", "delete"),
     removal="delete",
-    values={"town_id": "bigint", "land_use": "string", "appraisal": "bigint", "geometry": GEOMETRY_TYPE},
+    values={
+        "town_id": "bigint",
+        "land_use": "string",
+        "appraisal": "bigint",
+        "geometry": GEOMETRY_TYPE,
+    },
 )
 SERVICE_FEED = Feed(
     "service_changes",

@@ -29,7 +29,9 @@ def _spots(points: Layer, radius: float, min_points: int) -> Layer:
     rows = spots.rows.selectExpr("*", *(f"floor({a}min / {side}) AS square_{a}" for a in "xy"))
     rows = rows.join(summarize(rows, _SQUARE, "sum(copies) AS in_square"), _SQUARE)
     sparse = spots.with_rows(rows.where(f"in_square < {min_points:d}"))
-    counts = summarize(spatial_join(sparse, spots, within(radius)), ["gid"], "sum(other_copies) AS n")
+    counts = summarize(
+        spatial_join(sparse, spots, within(radius)), ["gid"], "sum(other_copies) AS n"
+    )
     rows = rows.join(counts, "gid", "left")
     return Layer.of(rows.selectExpr("*", f"coalesce(n, in_square) >= {min_points:d} AS core"))
 
@@ -46,7 +48,9 @@ def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
     """`cluster_id` for each core spot's `gid`."""
     reach = number(radius)
     tips = [
-        f"{end}_by(struct(xmin AS x, ymin AS y), {axis}min)" for end in ("min", "max") for axis in "xy"
+        f"{end}_by(struct(xmin AS x, ymin AS y), {axis}min)"
+        for end in ("min", "max")
+        for axis in "xy"
     ]
     squares = summarize(cores, _SQUARE, "min(gid) AS a", f"array({', '.join(tips)}) AS tips")
     squares = materialize(squares)
@@ -54,8 +58,12 @@ def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
     shifted = shifted.selectExpr(
         "square_x + dx AS square_x", "square_y + dy AS square_y", "a AS b", "tips AS other_tips"
     )
-    tips_meet = f"exists(tips, p -> exists(other_tips, q -> {length('p.x - q.x', 'p.y - q.y')} <= {reach}))"
-    pairs = squares.join(shifted, _SQUARE).selectExpr("a", "b", "tips", "other_tips", f"{tips_meet} AS sure")
+    tips_meet = (
+        f"exists(tips, p -> exists(other_tips, q -> {length('p.x - q.x', 'p.y - q.y')} <= {reach}))"
+    )
+    pairs = squares.join(shifted, _SQUARE).selectExpr(
+        "a", "b", "tips", "other_tips", f"{tips_meet} AS sure"
+    )
 
     # Where the outermost points do not link two squares, the points that face each other might.
     members = cores.join(squares, _SQUARE).selectExpr("a", "xmin", "ymin")
@@ -64,7 +72,9 @@ def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
     far_side = doubtful.join(members.withColumnRenamed("a", "b"), "b")
     far_side = far_side.where(f"{_gap_to_box('tips')} <= {reach}")
     facing = near_side.join(far_side.selectExpr("a", "b", "xmin AS x", "ymin AS y"), ["a", "b"])
-    linked = facing.where(f"{length('xmin - x', 'ymin - y')} <= {reach}").select("a", "b").distinct()
+    linked = (
+        facing.where(f"{length('xmin - x', 'ymin - y')} <= {reach}").select("a", "b").distinct()
+    )
 
     clusters = connected_components(pairs.where("sure").select("a", "b").union(linked))
     named = squares.join(clusters.selectExpr("node AS a", "component AS cluster_id"), "a")
@@ -89,6 +99,6 @@ def density_clusters(points: Layer, radius: float, min_points: int) -> DataFrame
     roles = points.rows.join(anchors.join(clusters, "nearest_gid", "left"), ["xmin", "ymin"])
     return roles.selectExpr(
         "gid",
-        "CASE WHEN core THEN 'core' WHEN cluster_id IS NULL THEN 'isolated' ELSE 'border' END AS role",
+        "if(core, 'core', if(cluster_id IS NULL, 'isolated', 'border')) AS role",
         "cluster_id",
     )

@@ -17,7 +17,11 @@ DEFAULT_RUN_BYTES = 4 << 20
 
 # Sort keys that keep neighbours together: ever finer squares, then the shape itself.
 _SPATIAL_ORDER = [
-    *(f"floor({axis} / {1 << bits})" for bits in (21, 18, 15, 12, 9) for axis in (CENTRE_X, CENTRE_Y)),
+    *(
+        f"floor({axis} / {1 << bits})"
+        for bits in (21, 18, 15, 12, 9)
+        for axis in (CENTRE_X, CENTRE_Y)
+    ),
     "xxhash64(shape)",
 ]
 
@@ -56,6 +60,8 @@ def dissolve(layer: Layer, key: str) -> Layer:
             break
         contacts = spatial_join(merged, merged, on=[key]).where("run != other_run")
         pending = Layer.of(merged.rows.join(contacts.select(key, "gid"), [key, "gid"], "left_semi"))
-        finished.append(merged.rows.join(pending.rows.select(key, "gid"), [key, "gid"], "left_anti"))
+        finished.append(
+            merged.rows.join(pending.rows.select(key, "gid"), [key, "gid"], "left_anti")
+        )
         run_bytes *= 2
     return (Layer.of(stack([merged.rows, *finished])) if finished else merged).select(key)

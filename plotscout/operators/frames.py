@@ -35,7 +35,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Joins on `keys`, with null as a key value like any other."""
     renamed = {name: f"_key_{name}" for name in keys}
     condition = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())

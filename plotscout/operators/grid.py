@@ -136,7 +136,9 @@ class _Grid:
         reach = f"({number(self.radius)} + _overhang)"
         for axis in "xy":
             low, high = f"({axis}min - {reach}) / _cell", f"({axis}max + {reach}) / _cell"
-            rows = rows.selectExpr("*", f"explode(sequence(floor({low}), floor({high}))) AS _{axis}")
+            rows = rows.selectExpr(
+                "*", f"explode(sequence(floor({low}), floor({high}))) AS _{axis}"
+            )
         return rows.selectExpr(
             "* EXCEPT (_own, _level, _cell, _overhang, _has_partners, _x, _y)",
             f"{_cell_key('_x', '_y')} AS cell",

@@ -35,7 +35,9 @@ def usable(rows: DataFrame, *columns: str, points: bool = False) -> DataFrame:
 
 def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
     """Adds `x` and `y`, the middle of a stored geometry's box in the plane; null if unusable."""
-    return project(rows, points).selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y").drop("fault", *OUTLINE)
+    return project(rows, points).selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y").drop(
+        "fault", *OUTLINE
+    )
 
 
 def _row_bytes(schema: StructType) -> str:

@@ -35,7 +35,9 @@ def _first_choice(sites: pa.Table, homes: pa.Table, count: int) -> pa.Table:
         before = cost
         for slot in range(len(chosen)):
             others = chosen[:slot] + chosen[slot + 1 :]
-            costs = (np.minimum(trips, np.vstack([today, trips[others]]).min(axis=0)) * people).sum(1)
+            costs = (
+                (np.minimum(trips, np.vstack([today, trips[others]]).min(axis=0)) * people).sum(1)
+            )
             costs[others] = np.inf
             chosen[slot], cost = int(costs.argmin()), costs.min()
         if cost >= before:
@@ -52,20 +54,26 @@ def _starting_plans(sites: Layer, homes: Layer, count: int) -> DataFrame:
     some_homes = top_k(homes.rows, SAMPLE_SIZE, ["xxhash64(xmin, ymin)"], by=["town_id"])
     towns = some_sites.groupBy("town_id").cogroup(some_homes.groupBy("town_id"))
     picks = towns.applyInArrow(choose, "town_id bigint, gid bigint, xmin double, ymin double")
-    return summarize(picks, ["town_id"], "sort_array(collect_list(struct(gid, xmin, ymin))) AS chosen")
+    return summarize(
+        picks, ["town_id"], "sort_array(collect_list(struct(gid, xmin, ymin))) AS chosen"
+    )
 
 
-def _good_exchanges(places: Layer, homes: Layer, plans: DataFrame, count: int, cap: float, slack: float) -> DataFrame:
+def _good_exchanges(
+    places: Layer, homes: Layer, plans: DataFrame, count: int, cap: float, slack: float
+) -> DataFrame:
     """The places that, if `slack` nearer to everyone, would be worth exchanging a site for."""
     trip = f"greatest({CENTRE_GAP} - {number(slack)}, 0D)"
     limit = f"other_longest_trip + {number(slack)}"
     pairs = grid_join(places, homes, cap + slack, on=["town_id"], limit=limit)
-    saved = (f"sum(other_total_pers * greatest(other_without_{n} - {trip}, 0D)) AS saved_{n}" for n in range(count))
+    saved = (
+        f"sum(other_total_pers * greatest(other_without_{n} - {trip}, 0D)) AS saved_{n}"
+        for n in range(count)
+    )
     options = ", ".join(f"(without_{n} - saved_{n} AS cost, {n} AS slot)" for n in range(count))
     judged = summarize(pairs, places.rows.columns, *saved).join(plans, "town_id")
-    return judged.selectExpr(*places.rows.columns, "cost", f"array_min(array({options})) AS best").where(
-        f"best.cost < {number(WORTH_EXCHANGING)} * cost - 1e-6"
-    )
+    judged = judged.selectExpr(*places.rows.columns, "cost", f"array_min(array({options})) AS best")
+    return judged.where(f"best.cost < {number(WORTH_EXCHANGING)} * cost - 1e-6")
 
 
 def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFrame:
@@ -77,8 +85,12 @@ def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFra
         cap: No `dist` is greater.
     """
     slots = range(count)
-    to_site = [length(f"xmin - get(chosen, {n}).xmin", f"ymin - get(chosen, {n}).ymin") for n in slots]
-    without = [f"least({', '.join(['dist', 'dist', *to_site[:n], *to_site[n + 1 :]])})" for n in slots]
+    to_site = [
+        length(f"xmin - get(chosen, {n}).xmin", f"ymin - get(chosen, {n}).ymin") for n in slots
+    ]
+    without = [
+        f"least({', '.join(['dist', 'dist', *to_site[:n], *to_site[n + 1 :]])})" for n in slots
+    ]
     middle = {axis: f"(floor({axis}min / {_SQUARE}D) + 0.5D) * {_SQUARE}D" for axis in "xy"}
     squared = sites.rows.selectExpr("*", f"{middle['x']} AS x", f"{middle['y']} AS y")
 
@@ -100,8 +112,12 @@ def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFra
             *(f"sum(total_pers * without_{n}) AS without_{n}" for n in slots),
         )
         open_sites = squared.join(plans, "town_id", "left_semi")
-        middles = open_sites.selectExpr("town_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
-        promising = _good_exchanges(sites.with_rows(middles.distinct()), trips, costs, count, cap, _SLACK)
+        middles = open_sites.selectExpr(
+            "town_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax"
+        )
+        promising = _good_exchanges(
+            sites.with_rows(middles.distinct()), trips, costs, count, cap, _SLACK
+        )
         promising = promising.selectExpr("town_id", "xmin AS x", "ymin AS y")
         hopefuls = sites.with_rows(squared.join(promising, ["town_id", "x", "y"], "left_semi"))
         hopefuls = hopefuls.merge_copies("min(gid) AS gid", by=["town_id"])
@@ -113,9 +129,12 @@ def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFra
         outcome, counts = materialize_with(
             plans.join(costs, "town_id", "left").join(moves, "town_id", "left"), moves="count(move)"
         )
-        finished.append(outcome.where("move IS NULL").select("town_id", "chosen", "cost_before", "cost"))
+        finished.append(
+            outcome.where("move IS NULL").select("town_id", "chosen", "cost_before", "cost")
+        )
         if not counts["moves"]:
             return stack(finished).fillna(0.0, ["cost_before", "cost"])
         plans = outcome.where("move IS NOT NULL").selectExpr(
-            "town_id", "transform(chosen, (site, n) -> if(n = move.slot, move.site, site)) AS chosen"
+            "town_id",
+            "transform(chosen, (site, n) -> if(n = move.slot, move.site, site)) AS chosen",
         )

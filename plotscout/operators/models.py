@@ -19,7 +19,9 @@ SETTLED_SHARE = 0.005
 _RESTARTS, _SKETCH_STEPS, _SKETCH_RESOLUTION = 8, 100, 24
 
 
-def cross_fit(rows: DataFrame, estimator: Estimator, output: Column, unit: str, default: float) -> DataFrame:
+def cross_fit(
+    rows: DataFrame, estimator: Estimator, output: Column, unit: str, default: float
+) -> DataFrame:
     """Adds `estimate`, from a model that was trained without the row's own `label`.
 
     Rows are dealt into folds, and each fold is predicted from the labelled rows of the others.
@@ -36,7 +38,9 @@ def cross_fit(rows: DataFrame, estimator: Estimator, output: Column, unit: str,
         for fold in range(FOLDS)
         for end in ("min", "max")
     }
-    rows, seen = materialize_with(rows.selectExpr("*", f"pmod(xxhash64({unit}), {FOLDS}) AS fold"), **ranges)
+    rows, seen = materialize_with(
+        rows.selectExpr("*", f"pmod(xxhash64({unit}), {FOLDS}) AS fold"), **ranges
+    )
 
     def predict(fold: int) -> DataFrame:
         held_out, low, high = rows.where(f"fold = {fold}"), seen[f"min_{fold}"], seen[f"max_{fold}"]
@@ -46,7 +50,9 @@ def cross_fit(rows: DataFrame, estimator: Estimator, output: Column, unit: str,
         estimate = F.least(F.greatest(output, F.lit(float(low))), F.lit(float(high)))
         return model.transform(held_out).select(*rows.columns, estimate.alias("estimate"))
 
-    return stack(concurrently(rows.sparkSession, *(partial(predict, fold) for fold in range(FOLDS))))
+    return stack(
+        concurrently(rows.sparkSession, *(partial(predict, fold) for fold in range(FOLDS)))
+    )
 
 
 def _starting_means(points: DataFrame, k: int) -> list[tuple[float, float]]:
@@ -68,7 +74,9 @@ def _starting_means(points: DataFrame, k: int) -> list[tuple[float, float]]:
             means = np.vstack([means, spots[random.choice(len(spots), p=pull / pull.sum())]])
         for _ in range(_SKETCH_STEPS):
             members = np.eye(k)[gaps(means).argmin(axis=1)].T * weights
-            before, means = means, members @ spots / np.maximum(members.sum(axis=1, keepdims=True), 1)
+            before, means = means, members @ spots / np.maximum(
+                members.sum(axis=1, keepdims=True), 1
+            )
             if (before == means).all():
                 break
         return weights @ gaps(means).min(axis=1), means.tolist()
@@ -78,8 +86,11 @@ def _starting_means(points: DataFrame, k: int) -> list[tuple[float, float]]:
 
 def _nearest_mean(means: list) -> tuple[str, str]:
     """SQL for the index of a row's nearest mean, and for its squared distance from it."""
-    gaps = ", ".join(f"pow(u - {number(u)}, 2) + pow(v - {number(v)}, 2)" for u, v in means or [(0, 0)])
-    return f"int(array_position(array({gaps}), array_min(array({gaps}))) - 1)", f"array_min(array({gaps}))"
+    gaps = ", ".join(
+        f"pow(u - {number(u)}, 2) + pow(v - {number(v)}, 2)" for u, v in means or [(0, 0)]
+    )
+    least = f"array_min(array({gaps}))"
+    return f"int(array_position(array({gaps}), {least}) - 1)", least
 
 
 def k_means(points: DataFrame, k: int) -> DataFrame:

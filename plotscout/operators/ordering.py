@@ -54,7 +54,9 @@ def running(
             way: _window(groups, [*lead, *(f"{key} {way}" for key in keys)])
             for way in ("ASC", "DESC")
         }
-        return [f"{fn}({name}) OVER ({windows[way]} {frame}) AS {name}" for name, fn, _, way in scans]
+        return [
+            f"{fn}({name}) OVER ({windows[way]} {frame}) AS {name}" for name, fn, _, way in scans
+        ]
 
     slices = materialize(
         rows.repartitionByRange(*map(F.expr, [*by, *order])).selectExpr(

@@ -185,7 +185,13 @@ class Selection:
         measured = with_nearest_distance(self.zoned(), self.services, reach, on)
         return measured.where(f"dist IS NULL OR dist > {self.rules.sql('parcel_radius')}")
 
-    def catchments(self, parcels: Layer, shapes: bool = False, outer: bool = False, key: Sequence[str] = ("gid",)) -> DataFrame:
+    def catchments(
+        self,
+        parcels: Layer,
+        shapes: bool = False,
+        outer: bool = False,
+        key: Sequence[str] = ("gid",),
+    ) -> DataFrame:
         """The given parcels with `n_blocks`, the blocks they touch, and their catchment's `pop`.
 
         Either is null where there is nothing to count. Parcels far from all blocks appear only

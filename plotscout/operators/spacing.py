@@ -42,13 +42,17 @@ def _decide_tile(tile: pa.Table, spacing: float, span: int, margin: int) -> pa.T
             kept[point] = True
             low, high = np.searchsorted(sorted_x, x[point] + np.array([-1.01, 1.01]) * spacing)
             near = by_x[low:high]
-            cleared[near] |= np.sqrt((x[near] - x[point]) ** 2 + (y[near] - y[point]) ** 2) <= spacing
+            cleared[near] |= (
+                np.sqrt((x[near] - x[point]) ** 2 + (y[near] - y[point]) ** 2) <= spacing
+            )
         elif not cleared[point] or hides_more[point]:
             in_doubt[max(i - reach, 0) : i + reach + 1, max(j - reach, 0) : j + reach + 1] = True
 
     own = (np.minimum(column, row) >= margin) & (np.maximum(column, row) < margin + span)
     verdicts = tile.drop_columns(["tile_x", "tile_y", "column", "row", "hides_more"])
-    return verdicts.append_column("kept", pa.array(kept)).filter(own & (kept | ~cleared | hides_more))
+    return verdicts.append_column("kept", pa.array(kept)).filter(
+        own & (kept | ~cleared | hides_more)
+    )
 
 
 def spaced(
@@ -73,7 +77,9 @@ def spaced(
 
     chosen = []
     while True:
-        rows = waiting.rows.selectExpr("*", *(f"floor({a}min / {side}) AS square_{a}" for a in "xy"))
+        rows = waiting.rows.selectExpr(
+            "*", *(f"floor({a}min / {side}) AS square_{a}" for a in "xy")
+        )
         rows = top_k(rows, per_square, order, by=["square_x", "square_y"])
         for axis in "xy":
             first, last = (f"floor((square_{axis} {sign} {margin}) / {span})" for sign in "-+")
@@ -94,4 +100,6 @@ def spaced(
         if not counts["undecided"]:
             return stack(chosen)
         kept = waiting.with_rows(chosen[-1])
-        waiting = Layer.of(spatial_join(waiting, kept, within(spacing), "left_anti").select(columns))
+        waiting = Layer.of(
+            spatial_join(waiting, kept, within(spacing), "left_anti").select(columns)
+        )

@@ -76,16 +76,25 @@ def _only_if(needed: str, columns: Sequence[str]) -> list[Column]:
 def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
     """Adds to a grid join of two layers a column for each predicate: whether the pair passes it."""
     inner, outer = (circle_gap(circle, left, right, "_gap") for circle in ("r_in", "r_out"))
-    sure = {name: f"{inner} <= {number(t.sure_share)} * {t.radius_sql}" for name, t in tests.items()}
+    sure = {
+        name: f"{inner} <= {number(t.sure_share)} * {t.radius_sql}" for name, t in tests.items()
+    }
     pairs = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap")
     if left.points and right.points and not any(test.buffered for test in tests.values()):
         return pairs.selectExpr("* EXCEPT (_gap)", *(f"({sure[n]}) <=> true AS {n}" for n in tests))
 
     # The bounds' verdict is null where they leave the answer open; only then are shapes copied.
-    possible = {n: f"{outer} <= {t.radius_sql} AND {boxes_within(t.radius)}" for n, t in tests.items()}
-    bounded = (f"CASE WHEN {sure[n]} THEN true WHEN {possible[n]} THEN NULL ELSE false END AS _{n}" for n in tests)
+    possible = {
+        n: f"{outer} <= {t.radius_sql} AND {boxes_within(t.radius)}" for n, t in tests.items()
+    }
+    bounded = (
+        f"CASE WHEN {sure[n]} THEN true WHEN {possible[n]} THEN NULL ELSE false END AS _{n}"
+        for n in tests
+    )
     undecided = " OR ".join(f"_{name} IS NULL" for name in tests)
-    operands = {f"_{name}": f"if({undecided}, {name}, NULL) AS _{name}" for name in _operands(left, right)}
+    operands = {
+        f"_{name}": f"if({undecided}, {name}, NULL) AS _{name}" for name in _operands(left, right)
+    }
     pairs = pairs.selectExpr("*", *bounded).selectExpr("*", *operands.values())
     given = " AND ".join(f"{name} IS NOT NULL" for name in operands)
 
@@ -100,7 +109,9 @@ def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate)
         return F.coalesce(f"_{name}", exact).alias(name)
 
     working = ", ".join(["_gap", *operands, *(f"_{name}" for name in tests)])
-    return pairs.select(F.expr(f"* EXCEPT ({working})"), *(verdict(*item) for item in tests.items()))
+    return pairs.select(
+        F.expr(f"* EXCEPT ({working})"), *(verdict(*item) for item in tests.items())
+    )
 
 
 def pair_distance(left: Layer, right: Layer, radius: float) -> Column:
@@ -187,5 +198,7 @@ def totals_nearby(
     radius = max(test.radius for test in names)
     pairs = grid_join(left, right, radius, on=on, outer=outer, limit=limit)
     tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
-    totals = (f"sum(if({names[test]}, {value}, NULL)) AS {name}" for name, (value, test) in sums.items())
+    totals = (
+        f"sum(if({names[test]}, {value}, NULL)) AS {name}" for name, (value, test) in sums.items()
+    )
     return per_feature(tested, key, keep, *totals)

@@ -66,7 +66,12 @@ def buffer_layer(
         "geometry": to_geometry("buffer"),
     }
     rows = buffers.withColumns(measures).selectExpr(
-        "layer", "gid", "area", "box.xmax - box.xmin AS width", "box.ymax - box.ymin AS height", "geometry"
+        "layer",
+        "gid",
+        "area",
+        "box.xmax - box.xmin AS width",
+        "box.ymax - box.ymin AS height",
+        "geometry",
     )
     return Namespace.for_output(spark, output).replace("buffers", rows).drop("geometry")
 
@@ -96,12 +101,15 @@ def parcel_dominant_zone(spark: SparkSession, source: str) -> DataFrame:
     )
     counts = f"{rounded('share')} >= {rounded(number(SMALLEST_SHARE))}"
     choice = f"struct(-{rounded('share')} AS rank, other_gid, other_zona, share)"
-    return summarize(
+    chosen = summarize(
         shares,
         ["gid"],
         f"sum(if({counts}, other_copies, 0)) AS n_zones",
         f"min(if({counts}, {choice}, NULL)) AS best",
-    ).selectExpr("gid", "n_zones", "best.other_gid AS zone_gid", "best.other_zona AS zona", "best.share")
+    )
+    return chosen.selectExpr(
+        "gid", "n_zones", "best.other_gid AS zone_gid", "best.other_zona AS zona", "best.share"
+    )
 
 
 def zone_population(spark: SparkSession, source: str) -> DataFrame:
@@ -119,14 +127,18 @@ def zone_population(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def zone_free_area(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def zone_free_area(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """How much of each permitted zone lies outside all service buffers.
 
     This is the land that is lost by closing zones as a whole.
     """
     zones, services = concurrently(
         spark,
-        lambda: _sound(mark_permitted(read_table(spark, source, "zones"), rules).where("permitted")),
+        lambda: _sound(
+            mark_permitted(read_table(spark, source, "zones"), rules).where("permitted")
+        ),
         lambda: read_layer(spark, source, "services"),
     )
     hits = spatial_join(services.merge_copies(), zones.select("gid"), in_buffer(rules.zone_radius))
@@ -191,6 +203,10 @@ def area_weighted_catchment(
 
     enclosed = f"{CENTRE_GAP} + other_r_out - r_in <= {number(SURE_REACH * radius)}"
     operands = (F.expr(f"if(NOT {enclosed}, {name}, NULL)") for name in ("buffer", "other_shape"))
-    pairs = grid_join(sites, blocks, radius, outer=True).withColumn("common", shared_area(*operands))
+    pairs = grid_join(sites, blocks, radius, outer=True).withColumn(
+        "common", shared_area(*operands)
+    )
     share = f"if({enclosed}, 1D, common / other_area)"
-    return summarize(pairs, ["gid", "pop"], f"coalesce(sum(other_total_pers * {share}), 0D) AS weighted_pop")
+    return summarize(
+        pairs, ["gid", "pop"], f"coalesce(sum(other_total_pers * {share}), 0D) AS weighted_pop"
+    )

@@ -31,7 +31,9 @@ OUTCOMES = (
 )
 
 
-def selection_funnel(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def selection_funnel(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Rows, and distinct codes or parcels, left after each step; step 1 only reprojects.
 
     The steps are: 2 codes that mention the keyword, 3 their zones, 4 those clear of services,
@@ -41,17 +43,23 @@ def selection_funnel(spark: SparkSession, source: str, rules: SitingRules = DEFA
     code = f"`{rules.zone_column}` AS zona"
     codes = zones.where(mentions(rules.use_column, rules.keyword)).selectExpr(code).distinct()
 
-    closed = selection.zones.rows.where("permitted AND NOT open").selectExpr("gid", "true AS closed")
+    closed = selection.zones.rows.where("permitted AND NOT open").selectExpr(
+        "gid", "true AS closed"
+    )
     permitted = mark_permitted(zones, rules).where("permitted").join(closed, "gid", "left")
     by_code = summarize(permitted, [code], "count(*) AS n3", "count_if(closed IS NULL) AS n4")
 
     zoned = with_nearest_distance(selection.zoned(), selection.services, rules.parcel_radius)
     touched = {"n_blocks": ("other_copies", TOUCHES)}
-    parcels = totals_nearby(zoned, selection.blocks.merge_copies(), touched, keep=["n_zones", "dist"])
+    parcels = totals_nearby(
+        zoned, selection.blocks.merge_copies(), touched, keep=["n_zones", "dist"]
+    )
     parcels = parcels.selectExpr("n_zones AS n5", "if(dist IS NULL, n_zones, 0) AS n6", "n_blocks")
 
     def steps(rows: DataFrame, counts: dict[int, str]) -> DataFrame:
-        totals = (f"({step}, coalesce(sum({n}), 0), count_if({n} > 0))" for step, n in counts.items())
+        totals = (
+            f"({step}, coalesce(sum({n}), 0), count_if({n} > 0))" for step, n in counts.items()
+        )
         return rows.selectExpr(f"array({', '.join(totals)}) AS steps")
 
     parts = [
@@ -70,7 +78,9 @@ def parcel_exclusion_reasons(
     zones = selection.zones.merge_copies("max(2 + int(permitted) + int(open)) AS cleared")
     pairs = spatial_join(selection.parcels, zones)
     zoned = selection.parcels.regroup(pairs, "max(other_cleared) AS cleared").materialized()
-    checked = with_nearest_distance(zoned.where("cleared = 4"), selection.services, rules.parcel_radius)
+    checked = with_nearest_distance(
+        zoned.where("cleared = 4"), selection.services, rules.parcel_radius
+    )
     counted = selection.catchments(checked.where("dist IS NULL"), outer=True)
     progress = stack(
         [
@@ -122,7 +132,9 @@ def exclusion_radius_sweep(
     pairs = with_tests(grid_join(services, zones, zone_radii[-1]), services, zones, **hits)
     closed = summarize(pairs, ["other_gid AS gid"], f"min({closing}) AS closed_at")
     counts = (f"count_if(closed_at IS NULL OR closed_at > {r}) AS open_{r}" for r in zone_radii)
-    zones = zones.with_rows(zones.rows.join(closed, "gid", "left")).merge_copies(*counts).materialized()
+    zones = (
+        zones.with_rows(zones.rows.join(closed, "gid", "left")).merge_copies(*counts).materialized()
+    )
 
     counts = (f"sum(other_open_{r}) AS open_{r}" for r in zone_radii)
     zoned = selection.parcels.regroup(spatial_join(selection.parcels, zones), *counts)
@@ -145,7 +157,9 @@ def exclusion_radius_sweep(
     )
 
 
-def zone_score_summary(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def zone_score_summary(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """For each open zone, how many candidates touch it and how good they are."""
     selection = read_selection(spark, source, rules)
     sites = selection.parcels.with_rows(selection.candidates(shapes=True))
@@ -159,5 +173,10 @@ def zone_score_summary(spark: SparkSession, source: str, rules: SitingRules = DE
         f"{BEST_SITE}.gid AS best_gid",
     )
     return selection.open_zones.rows.join(by_zone, "gid", "left").selectExpr(
-        "gid AS zone_gid", "zona", "coalesce(n_sites, 0) AS n_sites", "mean_score", "max_score", "best_gid"
+        "gid AS zone_gid",
+        "zona",
+        "coalesce(n_sites, 0) AS n_sites",
+        "mean_score",
+        "max_score",
+        "best_gid",
     )

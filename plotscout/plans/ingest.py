@@ -42,7 +42,13 @@ def delivery_validation(spark: SparkSession, source: str, output: str | None = N
     Namespace.for_output(spark, output).replace(QUARANTINE_TABLE, rejected(validated))
     chosen = current(validated).selectExpr("path", "true AS chosen")
     return validated.join(chosen, "path", "left").selectExpr(
-        "path", "town_id", "layer", "status", "srid", "n_records", "chosen IS NOT NULL AS is_current"
+        "path",
+        "town_id",
+        "layer",
+        "status",
+        "srid",
+        "n_records",
+        "chosen IS NOT NULL AS is_current",
     )
 
 
@@ -66,7 +72,9 @@ def shapefile_scan(spark: SparkSession, source: str) -> DataFrame:
 def assign_gid(spark: SparkSession, source: str) -> DataFrame:
     """The number that each live record of a sound delivery gets, with its first vertex."""
     vertex = "get(flatten(flatten(geometry.coords)), 0)"
-    return _sound_features(spark, source).selectExpr("path", "gid", f"{vertex}.x AS x", f"{vertex}.y AS y")
+    return _sound_features(spark, source).selectExpr(
+        "path", "gid", f"{vertex}.x AS x", f"{vertex}.y AS y"
+    )
 
 
 def layer_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -123,7 +131,9 @@ def from_files(
     table is touched.
     """
     paths, inputs = (parcels, zones, blocks, services), Namespace(spark, layers)
-    files = concurrently(spark, *(partial(read_shapefile, spark, path, default_srid) for path in paths))
+    files = concurrently(
+        spark, *(partial(read_shapefile, spark, path, default_srid) for path in paths)
+    )
     normalize(files, inputs, national_crs, strict=True)
     result = read_selection(spark, layers, rules).result()
     return Namespace(spark, output).replace(RESULT_TABLE, result)

@@ -29,19 +29,26 @@ NEGATIONS = r"(?U)\b(no|ni|sin|salvo|except\w*|exclu[iy]\w*|proh[ií]b\w*)\b"
 GRAM_LETTERS, TEXT_FEATURES = 6, 1 << 14
 
 
-def fit_score_weights(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def fit_score_weights(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Least-squares weights of distance and population that explain existing services' sales.
 
     The fit is closed-form in the covariances. If it is not unique, its results are null.
     """
     services, blocks = read_layers(
-        spark, source, services=["monthly_sales AS sales", "string(NULL) AS brand"], blocks=[rules.population]
+        spark,
+        source,
+        services=["monthly_sales AS sales", "string(NULL) AS brand"],
+        blocks=[rules.population],
     )
     selling = services.where("abs(sales) < double('Infinity')")
     catchment = {"pop": ("other_total_pers", in_buffer(rules.catchment_radius))}
     shops = totals_nearby(selling, populated(blocks), catchment, keep=["sales"], outer=False)
     shops = shops.where("pop IS NOT NULL").join(nearest_rivals(services, 1), "gid", "left")
-    samples = shops.selectExpr(f"least(dist, {rules.sql('distance_cap')}) AS d", "double(pop) AS p", "sales AS s")
+    samples = shops.selectExpr(
+        f"least(dist, {rules.sql('distance_cap')}) AS d", "double(pop) AS p", "sales AS s"
+    )
     moments = samples.selectExpr(
         "count(*) AS n_train",
         f"{rounded('min(d)')} < {rounded('max(d)')} AND min(p) < max(p) AS inputs_vary",
@@ -71,19 +78,30 @@ def _parcel_counts(parcels: Layer, outlines: Layer) -> DataFrame:
     lots = parcels.centres("use")
     lots = lots.with_rows(lots.rows.withColumn("kind", kind)).merge_copies(by=["kind"])
     counts = (f"count_if(kind = {n}) AS lots_{n}" for n in range(len(common) + 1))
-    return summarize(spatial_join(lots, outlines), ["other_outline AS outline"], "sum(copies - 1) AS flats", *counts)
+    return summarize(
+        spatial_join(lots, outlines),
+        ["other_outline AS outline"],
+        "sum(copies - 1) AS flats",
+        *counts,
+    )
 
 
-def impute_block_population(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def impute_block_population(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Estimates block populations from the parcels on them, and stores the layer with gaps filled.
 
     Without this, every site amid blocks of unknown population scores 0.
     """
-    parcels, blocks = read_layers(spark, source, parcels=["lower(trim(land_use)) AS use"], blocks=["total_pers"])
+    parcels, blocks = read_layers(
+        spark, source, parcels=["lower(trim(land_use)) AS use"], blocks=["total_pers"]
+    )
     outlines = blocks.merge_copies("min(gid) AS outline")
     counts = _parcel_counts(parcels, outlines)
     features = counts.columns[1:]
-    rows = blocks.rows.join(outlines.rows.select("shape", "outline"), "shape").withColumn("area", shape_area("shape"))
+    rows = blocks.rows.join(outlines.rows.select("shape", "outline"), "shape").withColumn(
+        "area", shape_area("shape")
+    )
     rows = rows.join(counts, "outline", "left").fillna(0, features).selectExpr(
         "gid",
         "outline",
@@ -96,11 +114,17 @@ def impute_block_population(spark: SparkSession, source: str, output: str | None
     rows = VectorAssembler(inputCols=["side", *features], outputCol="features").transform(rows)
     model = LinearRegression(solver="normal", weightCol="weight", regParam=0.01)
     estimates = cross_fit(rows, model, F.col("prediction"), "outline", default=0.0).selectExpr(
-        "gid", "total_pers", "estimate AS predicted", "coalesce(total_pers, bigint(round(estimate))) AS filled_pers"
+        "gid",
+        "total_pers",
+        "estimate AS predicted",
+        "coalesce(total_pers, bigint(round(estimate))) AS filled_pers",
     )
     gaps = estimates.where("total_pers IS NULL").select("gid", "filled_pers")
     filled = read_table(spark, source, "blocks").join(gaps, "gid", "left").withColumns(
-        {"total_pers": F.coalesce("total_pers", "filled_pers"), "is_estimated": F.isnotnull("filled_pers")}
+        {
+            "total_pers": F.coalesce("total_pers", "filled_pers"),
+            "is_estimated": F.isnotnull("filled_pers"),
+        }
     )
     for_layer_copies(spark, source, output).replace("blocks", filled.drop("filled_pers"))
     return estimates
@@ -119,14 +143,18 @@ def with_grams(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def permitted_use_classifier(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def permitted_use_classifier(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Learns from labelled use texts whether shops are really allowed, for every text.
 
     This catches the prohibitions and synonyms that the keyword rule misreads.
     """
     zones = read_table(spark, source, "zones").where(f"`{rules.use_column}` != ''")
     zones = zones.withColumn("keyword_match", mentions(rules.use_column, rules.keyword))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=TEXT_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="grams", outputCol="features", numFeatures=TEXT_FEATURES, binary=True
+    )
     shown = ["gid", "keyword_match", "allows_shops"]
     rows = hashing.transform(with_grams(zones, rules.use_column)).selectExpr(
         *shown, "features", "if(allows_shops IN (0, 1), double(allows_shops), NULL) AS label"

@@ -28,10 +28,14 @@ def result_export_geojson(
 ) -> DataFrame:
     """Exports the scored parcels as GeoJSON, a folder per town, and describes what was written."""
     sites = read_selection(spark, source, rules, parcel_columns=["town_id"]).candidates(shapes=True)
-    sites = sites.selectExpr("gid", "score AS puntuacion_final", "shape", "coalesce(string(town_id), 'none') AS town")
+    sites = sites.selectExpr(
+        "gid", "score AS puntuacion_final", "shape", "coalesce(string(town_id), 'none') AS town"
+    )
     store = Namespace.for_output(spark, output)
     features = write_geojson(store, "sites_geojson", sites, ["gid", "puntuacion_final"], "town")
-    east, north = (f"transform(flatten(flatten(geometry.coordinates)), p -> p[{axis}])" for axis in (0, 1))
+    east, north = (
+        f"transform(flatten(flatten(geometry.coordinates)), p -> p[{axis}])" for axis in (0, 1)
+    )
     return features.selectExpr(
         "properties.*",
         "array_size(geometry.coordinates) AS n_polygons",
@@ -100,9 +104,17 @@ def score_classes(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES, classes: int = 5
 ) -> DataFrame:
     """Sorts each town's sites into classes of about equal size; tied sites share a class."""
-    sites = materialize(read_sites(spark, source, rules, "town_id", "score", f"{rounded('score')} AS rank"))
+    sites = materialize(
+        read_sites(spark, source, rules, "town_id", "score", f"{rounded('score')} AS rank")
+    )
     levels = summarize(sites, ["town_id", "rank"], "count(*) AS n")
-    levels = running(levels, ["rank"], ["town_id"], before={"n_lower": ("sum", "n")}, after={"n_higher": ("sum", "n")})
+    levels = running(
+        levels,
+        ["rank"],
+        ["town_id"],
+        before={"n_lower": ("sum", "n")},
+        after={"n_higher": ("sum", "n")},
+    )
     return attach(sites, levels.fillna(0, ["n_lower", "n_higher"]), ["town_id", "rank"]).selectExpr(
         "gid",
         "town_id",
@@ -131,11 +143,17 @@ def approx_score_quantiles(
 
 
 def simplify_zones(spark: SparkSession, source: str, tolerance: float = 5.0) -> DataFrame:
-    """Zone outlines with every vertex dropped that can go without moving them beyond the tolerance."""
-    zones = usable(read_table(spark, source, "zones"), "gid", f"{vertex_count('geometry.coords')} AS n_vertices")
+    """Zone outlines with as many vertices dropped as the tolerance allows."""
+    zones = usable(
+        read_table(spark, source, "zones"),
+        "gid",
+        f"{vertex_count('geometry.coords')} AS n_vertices",
+    )
     clear_of_rounding = F.lit(tolerance * (1 - 1e-5))
     thinned = zones.withColumn("coords", shape_coords(simplified("shape", clear_of_rounding)))
-    return thinned.selectExpr("gid", "n_vertices", f"{vertex_count('coords')} AS n_kept", f"{wkt('coords')} AS wkt")
+    return thinned.selectExpr(
+        "gid", "n_vertices", f"{vertex_count('coords')} AS n_kept", f"{wkt('coords')} AS wkt"
+    )
 
 
 def population_density_surface(
@@ -149,7 +167,9 @@ def population_density_surface(
         first, last = (f"floor(({axis} {sign} {reach}) / {side})" for sign in "-+")
         cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
     dx, dy = (f"(((cell_{axis} + 0.5D) * {side} - {axis}) / {reach})" for axis in "xy")
-    cells = cells.selectExpr("*", f"1 - {dx} * {dx} - {dy} * {dy} AS nearness").where("nearness > 0")
+    cells = cells.selectExpr("*", f"1 - {dx} * {dx} - {dy} * {dy} AS nearness").where(
+        "nearness > 0"
+    )
     peak = number(3 / (math.pi * bandwidth**2) * 1e6)
     density = f"sum(total_pers * {peak} * nearness * nearness) AS density"
     return summarize(cells, ["cell_x", "cell_y"], density).where("density >= 1")

@@ -60,7 +60,9 @@ def service_market_population(
     blocks, services = read_layers(spark, source, blocks=[rules.population], services=[])
     markets = nearest_point(blocks, services, rules.distance_cap, ["gid", "total_pers"])
     in_reach = spatial_join(blocks, services.merge_copies("min(gid) AS gid"), within(reach))
-    choices = summarize(in_reach, ["gid", "total_pers"], "sum(other_copies) AS n", "min(other_gid) AS one")
+    choices = summarize(
+        in_reach, ["gid", "total_pers"], "sum(other_copies) AS n", "min(other_gid) AS one"
+    )
     parts = [
         services.rows.selectExpr("gid", "0L AS n_blocks", "0L AS pop", "0L AS sole_pop"),
         markets.selectExpr("nearest_gid AS gid", "1L AS n_blocks", "total_pers AS pop"),
@@ -124,7 +126,10 @@ def block_accessibility(spark: SparkSession, source: str, reach: float = REACH)
     demand = summarize(customers, ["other_gid AS gid"], "sum(total_pers) AS demand")
     sums = {
         "n_services": ("other_copies", within(reach)),
-        "per_thousand": ("if(other_demand > 0, other_copies * 1000D / other_demand, 0D)", within(reach)),
+        "per_thousand": (
+            "if(other_demand > 0, other_copies * 1000D / other_demand, 0D)",
+            within(reach),
+        ),
     }
     spots = spots.with_rows(spots.rows.join(demand, "gid"))
     return totals_nearby(blocks, spots, sums, keep=["total_pers"]).fillna(0, list(sums))
@@ -137,4 +142,6 @@ def approx_brand_reach(spark: SparkSession, source: str, reach: float = REACH) -
     pairs = spatial_join(parcels, services.merge_copies(by=["brand"]), within(reach))
     estimate = f"hll_sketch_estimate(hll_sketch_agg(gid, {SKETCH_BITS})) AS n_parcels"
     outlets = summarize(services.rows, ["brand"], "count(*) AS n_services")
-    return outlets.join(summarize(pairs, ["other_brand AS brand"], estimate), "brand", "left").fillna(0)
+    return outlets.join(
+        summarize(pairs, ["other_brand AS brand"], estimate), "brand", "left"
+    ).fillna(0)

@@ -49,7 +49,10 @@ def normalize(
     projected = dict(zip(LAYERS, concurrently(target.spark, *jobs)))
 
     def of_all_layers(*columns: str) -> DataFrame:
-        return stack(rows.selectExpr(f"{name!r} AS layer", "gid", *columns) for name, rows in projected.items())
+        return stack(
+            rows.selectExpr(f"{name!r} AS layer", "gid", *columns)
+            for name, rows in projected.items()
+        )
 
     def store(layer: str) -> None:
         rows = projected[layer].where("fault IS NULL")
@@ -125,7 +128,10 @@ def default_crs(spark: SparkSession, source: str, srid: int = PLANE_SRID) -> Dat
 
 def enforce_kind(rows: DataFrame, points: bool, strict: bool = True) -> DataFrame:
     """Requires Points or MultiPolygons, promoting Polygons; other kinds fail or become null."""
-    kind, accepted = ("Point", ["Point"]) if points else ("MultiPolygon", ["Polygon", "MultiPolygon"])
+    kind, accepted = ("Point", ["Point"]) if points else (
+        "MultiPolygon",
+        ["Polygon", "MultiPolygon"],
+    )
     geometry = F.col("geometry")
     checked = F.when(geometry["kind"].isin(accepted), geometry.withField("kind", F.lit(kind)))
     if strict:
@@ -139,7 +145,9 @@ def enforce_geometry_type(spark: SparkSession, source: str, strict: bool = False
 
     def enforced(rows: DataFrame, layer: str) -> DataFrame:
         rows = rows.selectExpr("*", "geometry.kind AS stored_kind")
-        return enforce_kind(rows, holds_points(layer), strict).select("gid", "stored_kind", "geometry.kind")
+        return enforce_kind(rows, holds_points(layer), strict).select(
+            "gid", "stored_kind", "geometry.kind"
+        )
 
     return each_layer(spark, source, enforced)
 

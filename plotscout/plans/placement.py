@@ -29,7 +29,9 @@ def _may_reach(site: Row, radius: str) -> str:
     return f"({gap} - r_out <= {radius})"
 
 
-def _after_openings(links: DataFrame, zones: DataFrame, opened: list[Row], rules: SitingRules) -> DataFrame:
+def _after_openings(
+    links: DataFrame, zones: DataFrame, opened: list[Row], rules: SitingRules
+) -> DataFrame:
     """The pairs of a candidate and an open zone that the new services leave, with a new `dist`."""
     radius = F.lit(rules.zone_radius)
     hits = (touches_point_buffer("shape", F.lit(site.x), F.lit(site.y), radius) for site in opened)
@@ -38,10 +40,17 @@ def _after_openings(links: DataFrame, zones: DataFrame, opened: list[Row], rules
 
     reach = f"greatest(dist, {rules.sql('parcel_radius')})"
     shapes = (F.expr(f"if({_may_reach(site, reach)}, shape, NULL)") for site in opened)
-    gaps = (distance_to_point(shape, F.lit(site.x), F.lit(site.y)) for shape, site in zip(shapes, opened))
-    left = links.where(~F.col("gid").isin([site.gid for site in opened])).join(closed, "zone_gid", "left_anti")
+    gaps = (
+        distance_to_point(shape, F.lit(site.x), F.lit(site.y))
+        for shape, site in zip(shapes, opened)
+    )
+    left = links.where(~F.col("gid").isin([site.gid for site in opened])).join(
+        closed, "zone_gid", "left_anti"
+    )
     left = left.select("*", computed_once("gap", F.least(F.lit(float("inf")), *gaps)))
-    return left.where(f"gap > {rules.sql('parcel_radius')}").withColumn("dist", F.least("dist", "gap"))
+    return left.where(f"gap > {rules.sql('parcel_radius')}").withColumn(
+        "dist", F.least("dist", "gap")
+    )
 
 
 def sequential_site_rollout(
@@ -54,14 +63,23 @@ def sequential_site_rollout(
     """
     selection = read_selection(spark, source, rules)
     zones = selection.open_zones.merge_copies("min(gid) AS gid").materialized()
-    sites = selection.parcels.with_rows(selection.candidates(shapes=True)).select("gid", "dist", "pop")
-    links = materialize(spatial_join(sites, zones).selectExpr(*sites.rows.columns, "other_gid AS zone_gid"))
+    sites = selection.parcels.with_rows(selection.candidates(shapes=True)).select(
+        "gid", "dist", "pop"
+    )
+    links = materialize(
+        spatial_join(sites, zones).selectExpr(*sites.rows.columns, "other_gid AS zone_gid")
+    )
 
     opened: list[Row] = []
     while len(opened) < openings:
         left = _after_openings(links, zones.rows, opened, rules) if opened else links
         scored = left.selectExpr(
-            "gid", "dist", "pop", f"{score_sql(rules)} AS score", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y"
+            "gid",
+            "dist",
+            "pop",
+            f"{score_sql(rules)} AS score",
+            f"{CENTRE_X} AS x",
+            f"{CENTRE_Y} AS y",
         )
         best = scored.orderBy(*map(F.expr, BEST_FIRST)).first()
         if best is None:
@@ -86,7 +104,9 @@ def max_coverage_sites(
     sites = selection.parcels.with_rows(selection.candidates(shapes=True))
     sites = sites.merge_copies("min(gid) AS gid", by=["town_id"])
     pairs = spatial_join(sites, homes, within(reach), on=["town_id"])
-    pairs = scratch_table(pairs.selectExpr("town_id", "gid", "other_gid AS block", "other_people AS people"))
+    pairs = scratch_table(
+        pairs.selectExpr("town_id", "gid", "other_gid AS block", "other_people AS people")
+    )
 
     picks: list[DataFrame] = []
     for turn in range(1, openings + 1):
@@ -96,7 +116,9 @@ def max_coverage_sites(
             left = pairs.join(covered, "block", "left_anti")
         gains = summarize(left, ["town_id", "gid"], "sum(people) AS gain").where("gain > 0")
         best = top_k(gains, 1, ["-gain", "gid"], by=["town_id"])
-        best, found = materialize_with(best.selectExpr("town_id", f"{turn} AS round_no", "gid", "gain"), n="count(*)")
+        best, found = materialize_with(
+            best.selectExpr("town_id", f"{turn} AS round_no", "gid", "gain"), n="count(*)"
+        )
         picks.append(best)
         if not found["n"]:
             break
@@ -111,9 +133,17 @@ def p_median_sites(
     homes = selection.blocks.where("total_pers > 0 AND town_id IS NOT NULL")
     homes = homes.centres("gid", "town_id", "total_pers")
     homes = with_nearest_distance(homes, selection.services, rules.distance_cap)
-    homes = homes.select("town_id", "total_pers", f"least(dist, {rules.sql('distance_cap')}) AS dist")
+    homes = homes.select(
+        "town_id", "total_pers", f"least(dist, {rules.sql('distance_cap')}) AS dist"
+    )
     sites = selection.candidate_centres("town_id").where("town_id IS NOT NULL")
-    sites, homes = concurrently(spark, sites.materialized, populated(homes, ["town_id", "dist"]).materialized)
+    sites, homes = concurrently(
+        spark, sites.materialized, populated(homes, ["town_id", "dist"]).materialized
+    )
     return place_medians(sites, homes, openings, rules.distance_cap).selectExpr(
-        "town_id", "size(chosen) AS n_sites", "cost_before", "cost AS cost_after", "sort_array(chosen.gid) AS site_gids"
+        "town_id",
+        "size(chosen) AS n_sites",
+        "cost_before",
+        "cost AS cost_after",
+        "sort_array(chosen.gid) AS site_gids",
     )

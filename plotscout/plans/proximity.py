@@ -36,7 +36,9 @@ def parcel_block_pairs(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def parcel_service_pairs(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def parcel_service_pairs(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every parcel and existing service that are too close together, with their distance."""
     parcels, services = read_layers(spark, source, parcels=[], services=[])
     pairs = distance_join(parcels, services, rules.parcel_radius)
@@ -62,7 +64,9 @@ def nearest_service_distance(
     )
 
 
-def catchment_population(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def catchment_population(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The census blocks that touch each parcel's buffer, and their population counted in full."""
     parcels, blocks = read_layers(spark, source, parcels=[], blocks=[rules.population])
     buffer = in_buffer(rules.catchment_radius)

@@ -87,7 +87,9 @@ def repair(rows: DataFrame) -> DataFrame:
     closed = F.col("geometry").withField("coords", F.expr(coords))
     shaped = rows.withColumn("_shape", to_plane(closed, points=False)["shape"])
     unclosed = f"_shape IS NOT NULL AND exists(flatten(geometry.coords), ring -> {_UNCLOSED_RING})"
-    flagged = shaped.withColumns({"was_unclosed": F.expr(unclosed), "was_crossed": is_crossed("_shape")})
+    flagged = shaped.withColumns(
+        {"was_unclosed": F.expr(unclosed), "was_crossed": is_crossed("_shape")}
+    )
     broken = F.expr("was_unclosed OR was_crossed")
     mended = to_geometry(valid_polygons(F.when(broken, F.col("_shape"))))
     geometry = F.when(broken, mended).otherwise(F.col("geometry"))
@@ -119,12 +121,20 @@ def duplicate_features(spark: SparkSession, source: str) -> DataFrame:
         return (
             project(rows, holds_points(layer))
             .where("fault IS NULL")
-            .selectExpr("gid", f"{_SRID} AS srid", "sort_array(flatten(flatten(geometry.coords))) AS vertices")
+            .selectExpr(
+                "gid",
+                f"{_SRID} AS srid",
+                "sort_array(flatten(flatten(geometry.coords))) AS vertices",
+            )
             .selectExpr("gid", "srid", f"{distinct} AS vertices")
-            .selectExpr("gid", "srid", "xxhash64(1, vertices) AS high", "xxhash64(2, vertices) AS low")
+            .selectExpr(
+                "gid", "srid", "xxhash64(1, vertices) AS high", "xxhash64(2, vertices) AS low"
+            )
         )
 
     features = materialize(each_layer(spark, source, fingerprinted))
     key = ["layer", "srid", "high", "low"]
     groups = summarize(features, key, "min(gid) AS first_gid", "count(*) AS n_copies")
-    return features.join(groups.where("n_copies > 1"), key).select("layer", "gid", "first_gid", "n_copies")
+    return features.join(groups.where("n_copies > 1"), key).select(
+        "layer", "gid", "first_gid", "n_copies"
+    )

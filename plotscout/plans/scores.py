@@ -93,7 +93,9 @@ def _read_profiles(spark: SparkSession, source: str) -> tuple[Profiles, DataFram
     if len(rows) > MOST_PROFILES:
         raise ValueError(f"One run takes at most {MOST_PROFILES} profiles")
     settings = ("keyword", *RADII, *WEIGHTS)
-    rules = {row["profile_id"]: SitingRules(**{name: row[name] for name in settings}) for row in rows}
+    rules = {
+        row["profile_id"]: SitingRules(**{name: row[name] for name in settings}) for row in rows
+    }
     return Profiles(rules), F.broadcast(table.select("profile_id", "service_type"))
 
 
@@ -102,11 +104,15 @@ def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:
     admitted = [F.when(mentions("uperm", one.keyword), key) for key, one in profiles.rules.items()]
     codes = zones.select("zona", F.explode(F.array(*admitted).cast("array<bigint>")).alias("id"))
     codes = summarize(codes.where("id IS NOT NULL"), ["zona"], "collect_set(id) AS ids")
-    rows = usable(zones.join(codes, "zona"), "gid", "true AS permitted", "explode(ids) AS profile_id")
+    rows = usable(
+        zones.join(codes, "zona"), "gid", "true AS permitted", "explode(ids) AS profile_id"
+    )
     return Layer.of(rows)
 
 
-def site_scores_by_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def site_scores_by_profile(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Sites several kinds of service in one pass, each by its own keyword, rivals and radii."""
     profiles, service_types = _read_profiles(spark, source)
 

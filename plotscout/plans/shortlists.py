@@ -60,14 +60,18 @@ def normalized_site_scores(
         f"({name} - min_{name}) / (max_{name} - min_{name})) AS {name}_norm"
         for name in measures
     )
-    score = f"{rules.sql('distance_weight')} * dist_norm + {rules.sql('population_weight')} * pop_norm"
+    score = (
+        f"{rules.sql('distance_weight')} * dist_norm + {rules.sql('population_weight')} * pop_norm"
+    )
     ranged = attach(sites, summarize(sites, ["town_id"], *extremes), ["town_id"])
     return ranged.selectExpr("gid", "town_id", *scaled).selectExpr("*", f"{score} AS score")
 
 
 def pareto_sites(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
     """Each town's sites that no other beats on both distance and population."""
-    sites = read_sites(spark, source, rules, "town_id", "dist", "pop", f"-{rounded('dist')} AS rank")
+    sites = read_sites(
+        spark, source, rules, "town_id", "dist", "pop", f"-{rounded('dist')} AS rank"
+    )
     sites = materialize(sites.where("pop IS NOT NULL"))
     steps = summarize(sites, ["town_id", "rank"], "max(pop) AS pop")
     steps = running(steps, ["rank"], ["town_id"], before={"farther_pop": ("max", "pop")})

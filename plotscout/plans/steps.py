@@ -37,83 +37,117 @@ from plotscout.sources.layers import (
 from plotscout.sources.namespace import Namespace
 
 
-def permitted_use_filter(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def permitted_use_filter(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The zones whose own use text mentions the keyword."""
     zones = read_table(spark, source, "zones").where(mentions(rules.use_column, rules.keyword))
     return zones.select("gid", rules.zone_column, rules.use_column)
 
 
-def distinct_zone_codes(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def distinct_zone_codes(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The codes of those zones, null included."""
     return permitted_use_filter(spark, source, rules).select(rules.zone_column).distinct()
 
 
-def zone_code_semi_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def zone_code_semi_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """All zones with one of those codes, whatever their own text; a null code matches none."""
     codes = distinct_zone_codes(spark, source, rules)
     zones = read_table(spark, source, "zones").join(codes, rules.zone_column, "left_semi")
     return zones.select("gid", rules.zone_column, rules.use_column)
 
 
-def buffer_anti_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def buffer_anti_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The open zones: the usable ones among those that touch no service's buffer."""
     zones, services = concurrently(
-        spark, lambda: read_zones(spark, source, rules), lambda: read_layer(spark, source, "services")
+        spark,
+        lambda: read_zones(spark, source, rules),
+        lambda: read_layer(spark, source, "services"),
     )
     return mark_open(zones, services, rules).rows.where("open").select("gid", "zona", *BOX)
 
 
-def intersects_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def intersects_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each parcel, once for every open zone that it touches."""
     selection = read_selection(spark, source, rules)
-    return spatial_join(selection.parcels, selection.open_zones).selectExpr("gid", "other_gid AS zone_gid")
+    return spatial_join(selection.parcels, selection.open_zones).selectExpr(
+        "gid", "other_gid AS zone_gid"
+    )
 
 
-def zoned_service_pairs(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def zoned_service_pairs(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The parcels in open zones that have a service close by, with that service."""
     selection = read_selection(spark, source, rules)
     pairs = distance_join(selection.zoned(), selection.services, rules.parcel_radius)
     return pairs.selectExpr("gid", "other_gid AS service_gid", "dist")
 
 
-def proximity_anti_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
-    """The pairs of a parcel and an open zone, less every one whose parcel has a service close by."""
+def proximity_anti_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The pairs of a parcel and an open zone, less those with a service close to the parcel."""
     selection = read_selection(spark, source, rules)
     pairs = spatial_join(selection.parcels, selection.open_zones)
     pairs = Layer.of(pairs.selectExpr(*selection.parcels.rows.columns, "other_gid AS zone_gid"))
-    clear = spatial_join(pairs, selection.services.merge_copies(), within(rules.parcel_radius), "left_anti")
+    clear = spatial_join(
+        pairs, selection.services.merge_copies(), within(rules.parcel_radius), "left_anti"
+    )
     return clear.select("gid", "zone_gid")
 
 
 def _parcel_block_rows(selection: Selection, eligible: Layer) -> DataFrame:
-    pairs = spatial_join(eligible, selection.blocks).selectExpr("*", "explode(sequence(1, n_zones))")
-    return pairs.selectExpr("gid AS predio_id", "other_gid AS manzana_id", "other_total_pers AS poblacion", *BOX)
+    pairs = spatial_join(eligible, selection.blocks).selectExpr(
+        "*", "explode(sequence(1, n_zones))"
+    )
+    return pairs.selectExpr(
+        "gid AS predio_id", "other_gid AS manzana_id", "other_total_pers AS poblacion", *BOX
+    )
 
 
-def block_attribute_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def block_attribute_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Those pairs, once for every census block that the parcel touches, with its population."""
     selection = read_selection(spark, source, rules)
     return _parcel_block_rows(selection, selection.eligible())
 
 
-def block_attributes(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def block_attributes(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The columns of the blocks that the step above attaches, under the names it gives them."""
     return read_table(spark, source, "blocks").selectExpr(
         "gid AS manzana_id", f"`{rules.population_column}` AS poblacion"
     )
 
 
-def left_distance_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def left_distance_join(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each candidate with every service within the distance cap, or with null if there is none."""
     selection = read_selection(spark, source, rules)
-    pairs = spatial_join(selection.candidate_shapes(), selection.services, within(rules.distance_cap), "left")
+    pairs = spatial_join(
+        selection.candidate_shapes(), selection.services, within(rules.distance_cap), "left"
+    )
     return pairs.selectExpr("gid", "other_gid AS service_gid")
 
 
 def buffer_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
     """Each candidate with every block that touches its buffer."""
     selection = read_selection(spark, source, rules)
-    pairs = spatial_join(selection.candidate_shapes(), selection.blocks, in_buffer(rules.catchment_radius))
+    pairs = spatial_join(
+        selection.candidate_shapes(), selection.blocks, in_buffer(rules.catchment_radius)
+    )
     return pairs.selectExpr("gid", "other_gid AS block_gid", "other_total_pers AS total_pers")
 
 
@@ -121,9 +155,8 @@ def _metrics(selection: Selection, eligible: Layer) -> DataFrame:
     reach = selection.rules.distance_cap
     measured = with_nearest_distance(eligible.select("gid", "n_zones"), selection.services, reach)
     sites = selection.catchments(measured).where("n_blocks > 0")
-    return sites.selectExpr("gid", "dist AS raw_dist", "n_zones * n_blocks * pop AS pop").selectExpr(
-        "gid", "raw_dist", f"coalesce(raw_dist, {selection.rules.sql('distance_cap')}) AS dist", "pop"
-    )
+    capped = f"coalesce(dist, {selection.rules.sql('distance_cap')}) AS dist"
+    return sites.selectExpr("gid", "dist AS raw_dist", capped, "n_zones * n_blocks * pop AS pop")
 
 
 def site_metrics(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
@@ -131,22 +164,32 @@ def site_metrics(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_
     return read_sites(spark, source, rules, "dist", "k * pop AS pop")
 
 
-def weighted_score(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def weighted_score(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each candidate's weighted sum of the two; still null where the population is unknown."""
     return read_sites(spark, source, rules, "if(pop IS NULL, NULL, score) AS puntuacion_final")
 
 
-def null_defaults(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def null_defaults(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Where defaults stand in: the cap for no service in range, and 0 for no known population."""
     selection = read_selection(spark, source, rules)
-    return _metrics(selection, selection.eligible()).selectExpr("*", f"{score_sql(rules)} AS puntuacion_final")
+    return _metrics(selection, selection.eligible()).selectExpr(
+        "*", f"{score_sql(rules)} AS puntuacion_final"
+    )
 
 
-def score_join_back(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def score_join_back(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every row of `block_attribute_join` with its parcel's score."""
     selection = read_selection(spark, source, rules)
     eligible = selection.eligible().materialized()
-    scores = _metrics(selection, eligible).selectExpr("gid AS predio_id", f"{score_sql(rules)} AS puntuacion_final")
+    scores = _metrics(selection, eligible).selectExpr(
+        "gid AS predio_id", f"{score_sql(rules)} AS puntuacion_final"
+    )
     return _parcel_block_rows(selection, eligible).drop(*BOX).join(scores, "predio_id", "left")
 
 
@@ -172,15 +215,22 @@ def pair_intersects(spark: SparkSession, source: str, gap: float = 50.0) -> Data
     return pairs.selectExpr("gid AS parcel_gid", "other_gid AS zone_gid", "intersects")
 
 
-def pair_within_distance(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
-    """Parcels and services within the zone radius, and whether they are within the parcel radius."""
+def pair_within_distance(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Parcels and services within the zone radius, and whether they are too close."""
     parcels, services = read_layers(spark, source, parcels=[], services=[])
-    return distance_join(parcels, services, rules.widest("zone_radius", "parcel_radius")).selectExpr(
-        "gid AS parcel_gid", "other_gid AS service_gid", f"dist <= {rules.sql('parcel_radius')} AS is_within"
+    pairs = distance_join(parcels, services, rules.widest("zone_radius", "parcel_radius"))
+    return pairs.selectExpr(
+        "gid AS parcel_gid",
+        "other_gid AS service_gid",
+        f"dist <= {rules.sql('parcel_radius')} AS is_within",
     )
 
 
-def pair_distance(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def pair_distance(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Blocks and zones within the catchment radius, with the shortest distance between them."""
     blocks, zones = read_layers(spark, source, blocks=[], zones=[])
     pairs = distance_join(blocks, zones, rules.catchment_radius)

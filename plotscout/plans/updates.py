@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.sql import utc_date
-from plotscout.operators.changes import PARCEL_FEED, SERVICE_FEED, Feed, merge_into_layer, start_copy
+from plotscout.operators.changes import (
+    PARCEL_FEED,
+    SERVICE_FEED,
+    Feed,
+    merge_into_layer,
+    start_copy,
+)
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable, with_centre
 from plotscout.operators.nearest import with_nearest_distance
@@ -38,9 +44,17 @@ def parcels_merge(spark: SparkSession, source: str, output: str | None = None) -
 def service_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores every version of every service, with the period in which it was valid."""
     services, changes = read_tables(spark, source, "services", SERVICE_FEED.table)
-    entries = with_centre(stack([services.select("gid", "brand", "geometry"), SERVICE_FEED.valid(changes)]), True)
+    entries = with_centre(
+        stack([services.select("gid", "brand", "geometry"), SERVICE_FEED.valid(changes)]), True
+    )
     entries = entries.selectExpr(
-        "gid", "changed_at", "change_id", "brand", "x", "y", f"NOT op <=> {SERVICE_FEED.removal!r} AS is_version"
+        "gid",
+        "changed_at",
+        "change_id",
+        "brand",
+        "x",
+        "y",
+        f"NOT op <=> {SERVICE_FEED.removal!r} AS is_version",
     )
     ordered = running(
         entries.distinct(),
@@ -50,7 +64,13 @@ def service_history(spark: SparkSession, source: str, output: str | None = None)
         after={"valid_to": ("min", "changed_at")},
     )
     history = ordered.where("is_version").selectExpr(
-        "gid", "int(coalesce(earlier, 0) + 1) AS version_no", "changed_at AS valid_from", "valid_to", "brand", "x", "y"
+        "gid",
+        "int(coalesce(earlier, 0) + 1) AS version_no",
+        "changed_at AS valid_from",
+        "valid_to",
+        "brand",
+        "x",
+        "y",
     )
     return Namespace.for_output(spark, output).replace("service_history", history)
 
@@ -62,9 +82,15 @@ def _both_states(spark: SparkSession, source: str, table: str, feed: Feed) -> La
     """
     rows, changes = read_tables(spark, source, table, feed.table)
     changed = feed.valid(changes).selectExpr("gid", "true AS changed").distinct()
-    before = rows.join(changed, "gid", "left").selectExpr("gid", "geometry", "true AS in_old", "changed IS NULL AS in_new")
-    after = feed.surviving(feed.last(changes)).selectExpr("gid", "geometry", "false AS in_old", "true AS in_new")
-    return Layer.of(usable(stack([before, after]), "gid", "in_old", "in_new", points=table == "services"))
+    before = rows.join(changed, "gid", "left").selectExpr(
+        "gid", "geometry", "true AS in_old", "changed IS NULL AS in_new"
+    )
+    after = feed.surviving(feed.last(changes)).selectExpr(
+        "gid", "geometry", "false AS in_old", "true AS in_new"
+    )
+    return Layer.of(
+        usable(stack([before, after]), "gid", "in_old", "in_new", points=table == "services")
+    )
 
 
 def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules) -> DataFrame:
@@ -77,7 +103,9 @@ def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules)
             lambda: _both_states(spark, source, "services", SERVICE_FEED),
         )
         judged = stack(
-            mark_open(zones, services.where(f"in_{state}"), rules).rows.selectExpr("*", f"{state!r} AS state")
+            mark_open(zones, services.where(f"in_{state}"), rules).rows.selectExpr(
+                "*", f"{state!r} AS state"
+            )
             for state in _STATES
         )
         counts = (f"count_if(state = {state!r}) AS open_{state}" for state in _STATES)
@@ -97,18 +125,25 @@ def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules)
         zoned = with_nearest_distance(zoned, services.where(f"in_{state}"), reach, key=version)
         zoned = replace(zoned, rows=zoned.rows.withColumnRenamed("dist", f"dist_{state}"))
 
-    sites = Selection(parcels, zones, blocks, services, rules).catchments(zoned, shapes=True, key=version)
+    sites = Selection(parcels, zones, blocks, services, rules).catchments(
+        zoned, shapes=True, key=version
+    )
     for state in _STATES:
         k, dist = f"zones_{state} * n_blocks", f"dist_{state}"
         chosen = f"in_{state} AND {k} > 0 AND coalesce({dist} > {rules.sql('parcel_radius')}, true)"
         score = score_sql(rules, f"{k} * pop", f"least({dist}, {rules.sql('distance_cap')})")
-        sites = sites.selectExpr("*", f"if({chosen}, ({k} AS k, {score} AS score), NULL) AS {state}")
+        sites = sites.selectExpr(
+            "*", f"if({chosen}, ({k} AS k, {score} AS score), NULL) AS {state}"
+        )
     return sites.where("old IS NOT NULL OR new IS NOT NULL").select("gid", "shape", *_STATES)
 
 
 def _differing_gids(one: DataFrame, other: DataFrame) -> DataFrame:
     """The gids whose rows are not the same, and equally many, in two tables."""
-    signed = (rows.selectExpr("gid", "xxhash64(*) AS digest", f"{sign} AS sign") for rows, sign in ((one, 1), (other, -1)))
+    signed = (
+        rows.selectExpr("gid", "xxhash64(*) AS digest", f"{sign} AS sign")
+        for rows, sign in ((one, 1), (other, -1))
+    )
     balances = summarize(stack(signed), ["gid", "digest"], "sum(sign) AS balance")
     return balances.where("balance != 0").select("gid").distinct()
 
@@ -143,13 +178,24 @@ def site_scores_refresh(
 
 def _positions_by_month(services: DataFrame, changes: DataFrame, first: int, last: int) -> Layer:
     """Where services stood at the ends of months, as bit masks: `months` counts from `period`."""
-    entries = stack([services.selectExpr("gid", "geometry", f"{first - 1} AS month"), SERVICE_FEED.last(changes, "month")])
+    entries = stack(
+        [
+            services.selectExpr("gid", "geometry", f"{first - 1} AS month"),
+            SERVICE_FEED.last(changes, "month"),
+        ]
+    )
     until = f"lead(month, 1, {last + 1}) OVER (PARTITION BY gid ORDER BY month)"
-    stays = entries.selectExpr("*", f"greatest(month, {first}) - {first} AS since", f"{until} - {first} AS until")
+    stays = entries.selectExpr(
+        "*", f"greatest(month, {first}) - {first} AS since", f"{until} - {first} AS until"
+    )
     stays = stays.where(f"since < until AND NOT op <=> {SERVICE_FEED.removal!r}")
     size = _MONTHS_PER_MASK
-    stays = stays.selectExpr("*", f"explode(sequence(since - since % {size}, until - 1, {size})) AS period")
-    mask = f"shiftleft(1L, least(until - period, {size})) - shiftleft(1L, greatest(since - period, 0))"
+    stays = stays.selectExpr(
+        "*", f"explode(sequence(since - since % {size}, until - 1, {size})) AS period"
+    )
+    mask = (
+        f"shiftleft(1L, least(until - period, {size})) - shiftleft(1L, greatest(since - period, 0))"
+    )
     positions = Layer.of(usable(stays, "period", f"{mask} AS months", points=True))
     return positions.merge_copies("bit_or(months) AS months", by=["period"])
 
@@ -165,20 +211,28 @@ def coverage_by_month(spark: SparkSession, source: str, reach: float = 500.0) ->
         lambda: read_tables(spark, source, "services", SERVICE_FEED.table),
     )
     day = utc_date("changed_at")
-    changes = SERVICE_FEED.valid(changes).withColumn("month", F.expr(f"year({day}) * 12 + month({day}) - 1"))
+    changes = SERVICE_FEED.valid(changes).withColumn(
+        "month", F.expr(f"year({day}) * 12 + month({day}) - 1")
+    )
     first, last = changes.selectExpr("min(month)", "max(month)").first()
     if first is None:
         blocks, first, last = blocks.where("false"), 0, 0
 
     pairs = spatial_join(blocks, _positions_by_month(services, changes, first, last), within(reach))
-    served = summarize(pairs, ["gid", "town_id", "people", "other_period"], "bit_or(other_months) AS months")
+    served = summarize(
+        pairs, ["gid", "town_id", "people", "other_period"], "bit_or(other_months) AS months"
+    )
     served = served.selectExpr("*", f"explode(sequence(0, {_MONTHS_PER_MASK - 1})) AS bit")
     towns = summarize(blocks.rows, ["town_id"], "sum(people) AS pop")
     parts = [
-        towns.selectExpr("town_id", f"explode(sequence({first}, {last})) AS month", "pop", "0L AS covered_pop"),
+        towns.selectExpr(
+            "town_id", f"explode(sequence({first}, {last})) AS month", "pop", "0L AS covered_pop"
+        ),
         served.where("getbit(months, bit) = 1").selectExpr(
             "town_id", f"{first} + other_period + bit AS month", "people AS covered_pop"
         ),
     ]
     month_start = "make_date(int(month DIV 12), month % 12 + 1, 1) AS month_start"
-    return summarize(stack(parts), [month_start, "town_id"], "sum(pop) AS pop", "sum(covered_pop) AS covered_pop")
+    return summarize(
+        stack(parts), [month_start, "town_id"], "sum(pop) AS pop", "sum(covered_pop) AS covered_pop"
+    )

@@ -14,12 +14,16 @@ from plotscout.runtime import concurrently
 from plotscout.sources.layers import read_layer, read_table, read_tables, read_zones
 
 
-def _without_blocks(spark: SparkSession, source: str, rules: SitingRules, *columns: str) -> Selection:
+def _without_blocks(
+    spark: SparkSession, source: str, rules: SitingRules, *columns: str
+) -> Selection:
     parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
     return Selection.of(parcels, zones, None, services, rules, parcel_columns=columns)
 
 
-def permitted_zone_codes(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def permitted_zone_codes(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The zone codes whose use text mentions the keyword, and how many zones each admits."""
     zones = read_table(spark, source, "zones")
     return summarize(
@@ -34,8 +38,12 @@ def permitted_zone_codes(spark: SparkSession, source: str, rules: SitingRules =
 def permitted_use_terms(spark: SparkSession, source: str) -> DataFrame:
     """Every word of the use texts, and how many zones it would admit as the keyword."""
     zones = read_table(spark, source, "zones")
-    texts = summarize(zones, ["zona", "uperm"], "count(*) AS n").withColumn("text", composed("uperm"))
-    found = texts.selectExpr("zona", "n", f"explode(array_distinct({words('lower(text)')})) AS word")
+    texts = summarize(zones, ["zona", "uperm"], "count(*) AS n").withColumn(
+        "text", composed("uperm")
+    )
+    found = texts.selectExpr(
+        "zona", "n", f"explode(array_distinct({words('lower(text)')})) AS word"
+    )
     by_code = summarize(found, ["word", "zona"], "sum(n) AS n")
     sizes = summarize(zones, ["zona"], "count(*) AS code_size")
     return summarize(
@@ -50,14 +58,16 @@ def permitted_use_terms(spark: SparkSession, source: str) -> DataFrame:
 def zones_without_services(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The permitted zones that touch no service's buffer; one without a usable shape touches none."""
+    """The permitted zones that touch no service's buffer; an unusable shape touches none."""
     zones, services, table = concurrently(
         spark,
         lambda: read_zones(spark, source, rules).where("permitted"),
         lambda: read_layer(spark, source, "services"),
         lambda: mark_permitted(read_table(spark, source, "zones"), rules).where("permitted"),
     )
-    clear = table.join(near_services(zones, services, in_buffer(rules.zone_radius)), "gid", "left_anti")
+    clear = table.join(
+        near_services(zones, services, in_buffer(rules.zone_radius)), "gid", "left_anti"
+    )
     return clear.join(zones.rows.selectExpr("gid", "true AS usable"), "gid", "left").selectExpr(
         "gid",
         "town_id",
@@ -67,13 +77,19 @@ def zones_without_services(
     )
 
 
-def service_zoning_check(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def service_zoning_check(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Tests the keyword rule against reality: does each existing service stand where it may?"""
     zones, services = concurrently(
-        spark, lambda: read_zones(spark, source, rules), lambda: read_layer(spark, source, "services")
+        spark,
+        lambda: read_zones(spark, source, rules),
+        lambda: read_layer(spark, source, "services"),
     )
     sums = {"n_zones": ("other_copies", TOUCHES), "n_permitted": ("other_n_permitted", TOUCHES)}
-    counted = totals_nearby(services, zones.merge_copies("count_if(permitted) AS n_permitted"), sums)
+    counted = totals_nearby(
+        services, zones.merge_copies("count_if(permitted) AS n_permitted"), sums
+    )
     return counted.fillna(0).selectExpr(
         "*",
         "CASE WHEN n_permitted > 0 THEN 'permitted' WHEN n_zones = 0 THEN 'unzoned' "
@@ -81,14 +97,18 @@ def service_zoning_check(spark: SparkSession, source: str, rules: SitingRules =
     )
 
 
-def eligible_parcels(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def eligible_parcels(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """The parcels in open zones with no service close by, with their attributes."""
     columns = ["town_id", "roll", "land_use", "appraisal"]
     eligible = _without_blocks(spark, source, rules, *columns).eligible()
     return eligible.rows.select("gid", *columns, "n_zones")
 
 
-def parcel_assemblies(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
+def parcel_assemblies(
+    spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
     """Groups adjoining eligible parcels into sites that could be built on together.
 
     Flats share an outline, so outlines are linked, not parcels.

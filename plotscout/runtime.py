@@ -57,7 +57,9 @@ def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[st
     """
     observed = rows.observe("totals", *(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
     stored = materialize(observed)
-    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("totals").json())
+    return stored, json.loads(
+        observed._jdf.queryExecution().observedMetrics().apply("totals").json()
+    )
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Starts a session, or returns the running one; `settings` override the recommended ones."""
-    builder = SparkSession.builder.appName("plotscout").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("plotscout").config(
+        map={**RECOMMENDED_SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -61,7 +61,9 @@ def current(validated: DataFrame) -> DataFrame:
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The faulty deliveries, as rows of the quarantine table."""
-    return validated.where("status != 'ok'").select("path", *SLOT, "delivered_at", "status", "detail")
+    return validated.where("status != 'ok'").select(
+        "path", *SLOT, "delivered_at", "status", "detail"
+    )
 
 
 def load_layers(deliveries: DataFrame, inputs: Namespace) -> tuple[DataFrame, list[DataFrame]]:

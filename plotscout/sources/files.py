@@ -17,7 +17,9 @@ class SharedFiles:
         self._roots: dict[tuple[str, str], tuple[FileSystem, str]] = {}
 
     def _resolve(self, path: str) -> tuple[FileSystem, str]:
-        scheme, host, rest = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+        scheme, host, rest = re.fullmatch(
+            r"(?:(\w+):(?://([^/]*))?)?(.*)", path, re.DOTALL
+        ).groups()
         if scheme in (None, "file"):
             return LocalFileSystem(), rest
         if (scheme, host) not in self._roots:

@@ -18,7 +18,8 @@ def write_geojson(
     Geometries follow RFC 7946: WGS 84 degrees, shells counterclockwise and holes clockwise.
     Returns the features as read back; `store.location(name)` is where the files are.
     """
-    positions = "transform(degrees, polygon -> transform(polygon, ring -> transform(ring, v -> array(v.x, v.y))))"
+    ring = "transform(ring, vertex -> array(vertex.x, vertex.y))"
+    positions = f"transform(degrees, polygon -> transform(polygon, ring -> {ring}))"
     features = (
         rows.hint("rebalance", folder_by)
         .withColumn("degrees", shape_degrees("shape"))

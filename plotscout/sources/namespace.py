@@ -70,7 +70,9 @@ class Namespace:
         if parts := self._parts(name):
             return reduce(self._patched, parts[1:], self._load(parts[0]))
         plain = f"{self.path}/{name}"
-        return self.spark.read.parquet(f"{plain}.parquet" if self._exists(f"{plain}.parquet") else plain)
+        return self.spark.read.parquet(
+            f"{plain}.parquet" if self._exists(f"{plain}.parquet") else plain
+        )
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), kind: str = "parquet"
@@ -92,7 +94,9 @@ class Namespace:
         if not parts:
             self.replace(name, rows, partition_by)
             return
-        change = stack([rows.selectExpr("*", "false AS _is_key"), keys.selectExpr("*", "true AS _is_key")])
+        change = stack(
+            [rows.selectExpr("*", "false AS _is_key"), keys.selectExpr("*", "true AS _is_key")]
+        )
         parts.append(self._write(name, change, partition_by, keys.columns))
         if len(parts) > 1 + MOST_PATCHES:
             parts = self._folded(name, parts, partition_by)
@@ -121,11 +125,15 @@ class Namespace:
         """Folds the patches into one, or into the base once they have outgrown it."""
         base, *patches = parts
         if sum(map(self._size, patches)) > self._size(base):
-            return [self._write(name, reduce(self._patched, patches, self._load(base)), partition_by)]
+            return [
+                self._write(name, reduce(self._patched, patches, self._load(base)), partition_by)
+            ]
         first_rows = self._load(patches[0]).where("NOT _is_key").drop("_is_key")
         rows = reduce(self._patched, patches[1:], first_rows).selectExpr("*", "false AS _is_key")
         key = patches[0].key
-        keys = stack(self._load(patch).where("_is_key").select(*key, "_is_key") for patch in patches)
+        keys = stack(
+            self._load(patch).where("_is_key").select(*key, "_is_key") for patch in patches
+        )
         return [base, self._write(name, stack([rows, keys.distinct()]), partition_by, key)]
 
     def _write(

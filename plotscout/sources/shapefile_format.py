@@ -16,7 +16,7 @@ from plotscout.functions.kernels.shapes import make_rings, nested
 # Constants of the shapefile and dBASE formats.
 FILE_CODE, HEADER_BYTES, INDEX_ENTRY_BYTES, RECORD_HEADER_BYTES = 9994, 100, 8, 8
 NULL_SHAPE, POINT, POLYGON = 0, 1, 5
-POINT_TYPES, POLYGON_TYPES = (POINT, 11, 21), (POLYGON, 15, 25)  # plain, with heights, with measures
+POINT_TYPES, POLYGON_TYPES = (POINT, 11, 21), (POLYGON, 15, 25)  # plain, Z and M
 DBF_BLOCK_BYTES, DBF_FIELDS_END, DELETED, LIVE = 32, 0x0D, ord("*"), ord(" ")
 DEFAULT_ENCODING = "ISO-8859-1"
 LOGICAL_VALUES = {"T": "true", "Y": "true", "F": "false", "N": "false", "?": None}
@@ -109,7 +109,9 @@ class Shapefile:
             raise ValueError("dbf has a record that is neither live nor deleted")
         live = np.flatnonzero(flags == LIVE)
         values = [
-            field.parse(block[at + field.start : at + field.start + field.width].decode(self.encoding))
+            field.parse(
+                block[at + field.start : at + field.start + field.width].decode(self.encoding)
+            )
             for at in (live * self.row_bytes).tolist()
             for field in self.fields
         ]
@@ -154,7 +156,9 @@ class Shapefile:
             rows += [row] * len(sizes)
 
         x, y = np.frombuffer(b"".join(vertices), "<f8").reshape(-1, 2).T
-        rings = make_rings(x, y, np.array(lengths, np.int64), np.array(rows, np.int64), len(records))
+        rings = make_rings(
+            x, y, np.array(lengths, np.int64), np.array(rows, np.int64), len(records)
+        )
         with np.errstate(all="ignore"):
             clockwise = rings.signed_areas() < 0
             coords = nested(nest(rings, clockwise))

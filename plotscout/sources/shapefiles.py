@@ -26,7 +26,12 @@ from plotscout.operators.frames import summarize
 from plotscout.runtime import fresh_folder, materialize, materialize_with
 from plotscout.sources.files import SharedFiles
 from plotscout.sources.namespace import Namespace
-from plotscout.sources.shapefile_format import DECODING_ERRORS, POINT_TYPES, POLYGON_TYPES, Shapefile
+from plotscout.sources.shapefile_format import (
+    DECODING_ERRORS,
+    POINT_TYPES,
+    POLYGON_TYPES,
+    Shapefile,
+)
 
 RANGE_BYTES_SETTING = "spark.plotscout.shapefileRangeBytes"
 DEFAULT_RANGE_BYTES = 8 << 20
@@ -111,7 +116,9 @@ def _check_ranges(row: dict, parts: dict, range_bytes: int, decode: bool) -> Ite
     try:
         shapefile = _open(parts)
         found["fields"] = [(field.name, field.sql_type) for field in shapefile.fields]
-        found.update({name: getattr(shapefile, name) for name in ("shape_type", "n_shapes", "n_rows")})
+        found.update(
+            {name: getattr(shapefile, name) for name in ("shape_type", "n_shapes", "n_rows")}
+        )
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
         record_bytes = (shapefile.shp.size() + shapefile.dbf.size()) // count + 1
         step = range_bytes // record_bytes + 1
@@ -151,8 +158,12 @@ def _decode(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterat
                 for span in row["ranges"]:
                     live, attributes = shapefile.attributes(span["first"], span["stop"])
                     shapes = shapefile.shapes(span["first"], span["stop"])
-                    columns = {name: batch[name].take(np.full(len(live), index)) for name in carried}
-                    columns.update(gid=span["first_gid"] + np.arange(len(live)), attributes=attributes)
+                    columns = {
+                        name: batch[name].take(np.full(len(live), index)) for name in carried
+                    }
+                    columns.update(
+                        gid=span["first_gid"] + np.arange(len(live)), attributes=attributes
+                    )
                     columns.update({name: values.take(live) for name, values in shapes.items()})
                     yield pa.record_batch(columns)
 
@@ -189,7 +200,9 @@ class ShapefileScan:
         `fault` is null, or a struct of a `status` and its `detail` if the set cannot be read.
         """
         headers = (f"first({name}, true) AS {name}" for name in _HEADER_COLUMNS)
-        found = summarize(self.ranges, ["path"], *headers, "min(error) AS error", "sum(n_live) AS n_records")
+        found = summarize(
+            self.ranges, ["path"], *headers, "min(error) AS error", "sum(n_live) AS n_records"
+        )
         fault = f"""CASE
             WHEN missing IS NOT NULL THEN ('missing_file' AS status, missing AS detail)
             WHEN error IS NOT NULL THEN ('corrupt' AS status, error AS detail)
@@ -209,16 +222,22 @@ class ShapefileScan:
         first_gid = "sum(n_live) OVER (PARTITION BY path ORDER BY first) - n_live"
         spans = self.ranges.selectExpr("path", "first", "stop", f"{first_gid} AS first_gid")
         if "location" in self.sets.columns:
-            spans = spans.selectExpr("path", "first", "array(struct(first, stop, first_gid)) AS ranges")
+            spans = spans.selectExpr(
+                "path", "first", "array(struct(first, stop, first_gid)) AS ranges"
+            )
             work = spans.join(wanted, "path").join(self.sets.select("path", "location"), "path")
             work = work.repartition(_tasks(wanted.sparkSession, self.n_bytes), "path", "first")
         else:
-            spans = summarize(spans, ["path"], "collect_list(struct(first, stop, first_gid)) AS ranges")
+            spans = summarize(
+                spans, ["path"], "collect_list(struct(first, stop, first_gid)) AS ranges"
+            )
             contents = self.sets.select("path", *BINARY_FILES, *TEXT_FILES)
             work = contents.join(spans.join(wanted, "path"), "path")
         schema = StructType(wanted.schema.fields + StructType.fromDDL(_RECORDS).fields)
         records = work.mapInArrow(partial(_decode, carried=wanted.columns), schema)
-        return records.selectExpr("* EXCEPT (kind, srid, coords)", "struct(kind, srid, coords) AS geometry")
+        return records.selectExpr(
+            "* EXCEPT (kind, srid, coords)", "struct(kind, srid, coords) AS geometry"
+        )
 
 
 def attribute(name: str, sql_type: str = "string") -> Column:
@@ -264,7 +283,9 @@ def read_shapefile(spark: SparkSession, path: str, default_srid: int | None = No
     `default_srid` applies. Without either, the file is taken to be in the plane.
     """
     location = Namespace(spark, path).uri().removesuffix(".shp")
-    sets = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(location).alias("location"))
+    sets = spark.range(0, 1, 1, 1).select(
+        F.lit(path).alias("path"), F.lit(location).alias("location")
+    )
     scan = ShapefileScan.of(sets)
     summary = materialize(scan.summary())
     header = summary.first()

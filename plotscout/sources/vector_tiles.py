@@ -24,6 +24,10 @@ TILE = ["zoom", "tile_x", "tile_y"]
 # Tile units across a tile, and how far outlines run past its edges so that no seam shows.
 EXTENT, OVERLAP = 4096, 64
 FEATURES_PER_SHEET, FEATURES_PER_TASK = 50_000, 1_000_000
+_LISTING = (
+    "zoom int, tile_x bigint, tile_y bigint, sheet int, "
+    "file string, n_features bigint, n_bytes bigint"
+)
 
 # Geometry commands and the polygon type of the vector tile format.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
@@ -68,11 +72,15 @@ def tile_geometry(shape: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Arr
     for axis, values in enumerate((rings.x, rings.y)):
         values = values[rings.starts[ring] + position].astype(np.int64)
         steps = np.where(run_starts(rings.row[ring]), values, values - np.roll(values, 1))
-        words[starts[ring] + 1 + 2 * position + (position > 0) + axis] = (steps << 1) ^ (steps >> 63)
+        words[starts[ring] + 1 + 2 * position + (position > 0) + axis] = (
+            (steps << 1) ^ (steps >> 63)
+        )
 
     sizes = 1 + sum(words >= 1 << bits for bits in (7, 14, 21, 28))
     word, place = expand(sizes)
-    data = (words[word] >> 7 * place & 0x7F | (place < sizes[word] - 1) * 0x80).astype(np.uint8).tobytes()
+    data = (
+        words[word] >> 7 * place & 0x7F | (place < sizes[word] - 1) * 0x80
+    ).astype(np.uint8).tobytes()
     bounds = offsets(sizes)[starts][offsets(np.bincount(rings.row, minlength=len(shape)))].tolist()
     return pa.array([data[a:b] or None for a, b in zip(bounds, bounds[1:])], pa.binary())
 
@@ -96,16 +104,25 @@ def _encode_tile(layer: str, features: pa.Table) -> bytes:
     """A tile with one layer of polygons, each with its gid as id and a `score` property."""
     values: dict[float, int] = {}
     parts = [_field(15, 2), _field(1, layer.encode())]
-    for gid, score, commands in zip(*(features[name].to_pylist() for name in ("gid", "score", "commands"))):
+    for gid, score, commands in zip(
+        *(features[name].to_pylist() for name in ("gid", "score", "commands"))
+    ):
         tags = b"\0" + _varint(values.setdefault(score, len(values)))
-        parts.append(_field(2, _field(1, gid % 2**64) + _field(2, tags) + _field(3, _POLYGON) + _field(4, commands)))
+        parts.append(
+            _field(
+                2,
+                _field(
+                    1, gid % 2**64
+                ) + _field(2, tags) + _field(3, _POLYGON) + _field(4, commands),
+            )
+        )
     parts.append(_field(3, b"score"))
     parts += [_field(4, struct.pack("<Bd", 3 << 3 | 1, score)) for score in values]
     return _field(3, b"".join([*parts, _field(5, EXTENT)]))
 
 
 def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -> DataFrame:
-    """Writes uncrossed shapes with a `gid` and `score` as `folder/zoom/x/y.mvt`, and lists the files.
+    """Writes uncrossed shapes with a `gid` and `score` as `folder/zoom/x/y.mvt`; lists the files.
 
     A tile too crowded for one task continues in the sheets `y-1.mvt`, `y-2.mvt` and so on.
     Appended to one another, they form a valid tile with a layer per sheet.
@@ -116,20 +133,29 @@ def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -
         ("tile_y", tile_row("ymax", "zoom"), tile_row("ymin", "zoom")),
     ]:
         pieces = pieces.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    pieces = pieces.select(*TILE, "gid", "score", computed_once("commands", tile_geometry("shape", *TILE)))
+    pieces = pieces.select(
+        *TILE, "gid", "score", computed_once("commands", tile_geometry("shape", *TILE))
+    )
     pieces, counts = materialize_with(pieces.where("commands IS NOT NULL"), n="count(*)")
-    crowded = summarize(pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets").where("sheets > 1")
-    pieces = pieces.join(crowded, TILE, "left").selectExpr("*", "int(pmod(xxhash64(gid), coalesce(sheets, 1))) AS sheet")
+    crowded = summarize(
+        pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets"
+    ).where("sheets > 1")
+    pieces = pieces.join(crowded, TILE, "left").selectExpr(
+        "*", "int(pmod(xxhash64(gid), coalesce(sheets, 1))) AS sheet"
+    )
 
     def write(features: pa.Table) -> pa.Table:
         key = features.select([*TILE, "sheet"]).slice(0, 1)
         zoom, column, row, sheet = key.to_pylist()[0].values()
         suffix = f"-{sheet}" if sheet else ""
-        name, data = f"{zoom}/{column}/{row}{suffix}.mvt", _encode_tile(layer + suffix, features.sort_by("gid"))
+        name, data = f"{zoom}/{column}/{row}{suffix}.mvt", _encode_tile(
+            layer + suffix, features.sort_by("gid")
+        )
         SharedFiles().write(f"{folder}/{name}", data)
         found = {"file": [name], "n_features": [len(features)], "n_bytes": [len(data)]}
         return pa.table(dict(zip(key.column_names, key.columns)) | found)
 
-    schema = "zoom int, tile_x bigint, tile_y bigint, sheet int, file string, n_features bigint, n_bytes bigint"
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, counts["n"] // FEATURES_PER_TASK)
-    return pieces.repartition(tasks, *TILE, "sheet").groupBy(*TILE, "sheet").applyInArrow(write, schema)
+    return pieces.repartition(tasks, *TILE, "sheet").groupBy(*TILE, "sheet").applyInArrow(
+        write, _LISTING
+    )

@@ -28,7 +28,9 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
     def load() -> None:
         store.upsert(DELIVERIES_TABLE, validated, ["path"])
         winners = current(store.read(DELIVERIES_TABLE)).select("path")
-        fresh = materialize(validated.join(winners, "path", "left_semi").select("path", "srid", *SLOT))
+        fresh = materialize(
+            validated.join(winners, "path", "left_semi").select("path", "srid", *SLOT)
+        )
         features = scan.features(fresh).select(
             *SLOT,
             "gid",
@@ -47,15 +49,20 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
 def stream_layer_deliveries(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keeps each town's stored layers at its newest sound delivery, and reports where each stands."""
+    """Keeps each town's stored layers at its newest sound delivery, and lists their state."""
     store = Namespace.for_output(spark, output)
     stream = read_stream(spark, source, "shapefiles", DELIVERY_SCHEMA)
     run_stream(stream, store, FEATURES_TABLE, partial(apply_deliveries, store), every)
 
     seen = store.read(DELIVERIES_TABLE)
-    counts = summarize(seen, SLOT, "count(*) AS n_deliveries", "count_if(status != 'ok') AS n_rejected")
+    counts = summarize(
+        seen, SLOT, "count(*) AS n_deliveries", "count_if(status != 'ok') AS n_rejected"
+    )
     stored = summarize(store.read(FEATURES_TABLE), SLOT, "count(*) AS n")
     state = counts.join(current(seen), SLOT, "left").join(stored, SLOT, "left")
     return state.selectExpr(
-        *counts.columns, "path", "delivered_at", "if(path IS NULL, NULL, coalesce(n, 0)) AS n_features"
+        *counts.columns,
+        "path",
+        "delivered_at",
+        "if(path IS NULL, NULL, coalesce(n, 0)) AS n_features",
     )

@@ -28,7 +28,9 @@ def stream_parcel_scoring(
     The other three layers are prepared once, when the stream starts.
     """
     store, table = Namespace.for_output(spark, output), "parcel_scores"
-    surroundings = Selection.of(None, *read_tables(spark, source, "zones", "blocks", "services"), rules)
+    surroundings = Selection.of(
+        None, *read_tables(spark, source, "zones", "blocks", "services"), rules
+    )
 
     def score(upserts: DataFrame) -> DataFrame:
         sites = replace(surroundings, parcels=Layer.of(usable(upserts, "gid"))).candidates()
@@ -37,5 +39,11 @@ def stream_parcel_scoring(
         )
 
     changes = read_stream(spark, source, PARCEL_FEED.table, PARCEL_FEED.schema)
-    run_stream(changes, store, table, partial(merge_changes, store, table, PARCEL_FEED, to_rows=score), every)
+    run_stream(
+        changes,
+        store,
+        table,
+        partial(merge_changes, store, table, PARCEL_FEED, to_rows=score),
+        every,
+    )
     return store.read(table)

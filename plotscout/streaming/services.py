@@ -17,7 +17,7 @@ from plotscout.sources.layers import for_layer_copies, read_selection, read_tabl
 from plotscout.sources.namespace import Namespace
 from plotscout.streaming.runner import read_stream, run_stream
 
-LATE_AFTER_HOURS = 24
+LATE_AFTER_MICROS = 24 * 3600 * 10**6
 
 
 def _changes(spark: SparkSession, source: str) -> DataFrame:
@@ -30,8 +30,16 @@ def stream_service_registry(
     """Keeps a stored copy of the service layer current, however late its changes arrive."""
     store, table = for_layer_copies(spark, source, output), "services"
     start_copy(store, table, read_table(spark, source, table))
-    run_stream(_changes(spark, source), store, table, partial(merge_into_layer, store, table, SERVICE_FEED), every)
-    return with_centre(store.read(table), points=True).select("gid", "town_id", "brand", "x", "y", "last_change_id")
+    run_stream(
+        _changes(spark, source),
+        store,
+        table,
+        partial(merge_into_layer, store, table, SERVICE_FEED),
+        every,
+    )
+    return with_centre(store.read(table), points=True).select(
+        "gid", "town_id", "brand", "x", "y", "last_change_id"
+    )
 
 
 def stream_opening_alerts(
@@ -77,14 +85,17 @@ def stream_service_activity(
     No row is ever too late to count, so there is no watermark and the state holds every change
     id. On a large feed, run with Spark's RocksDB state store.
     """
-    store, table, key = Namespace.for_output(spark, output), "service_activity", ["week_start", "town_id"]
+    store, table, key = Namespace.for_output(spark, output), "service_activity", [
+        "week_start",
+        "town_id",
+    ]
     day = utc_date("changed_at")
     changes = SERVICE_FEED.valid(_changes(spark, source)).selectExpr(
         "change_id",
         f"date_sub({day}, weekday({day})) AS week_start",
         "town_id",
         "op",
-        f"unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3600 * 10**6} AS late",
+        f"unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_MICROS} AS late",
     )
     counts = summarize(
         changes.dropDuplicates(["change_id"]),

@@ -71,14 +71,18 @@ def fault(geometry: dict | None, point: bool) -> str | None:
     if srid not in (3857, 4326, *range(32601, 32661), *range(32701, 32761)):
         return "unknown_srid"
     rings = [ring for polygon in geometry["coords"] for ring in polygon or [None]]
-    values = [value for ring in rings for v in ring or [None] for value in (v or {0: None}).values()]
+    values = [
+        value for ring in rings for v in ring or [None] for value in (v or {0: None}).values()
+    ]
     if any(value is None or not math.isfinite(value) for value in values):
         return "malformed"
     if len(values) > 2 if point else any(len(ring) < 4 or ring[0] != ring[-1] for ring in rings):
         return "malformed"
     middle = (0, 0) if srid < 32000 else (500000, 1e7 if srid > 32700 else 0)
     limits = {4326: (180, 85), 3857: (20037509, 20037509)}.get(srid, (500000, 9400000))
-    return "out_of_range" if (np.abs(np.subtract(vertices(geometry), middle)) > limits).any() else None
+    return (
+        "out_of_range" if (np.abs(np.subtract(vertices(geometry), middle)) > limits).any() else None
+    )
 
 
 class Shape:
@@ -115,7 +119,11 @@ class Shape:
         def ring(points: list) -> str:
             return "(" + ", ".join(f"{x!r} {y!r}" for x, y in points) + ")"
 
-        return "MULTIPOLYGON (" + ", ".join(f"({', '.join(map(ring, p))})" for p in self.polygons) + ")"
+        return (
+            "MULTIPOLYGON ("
+            + ", ".join(f"({', '.join(map(ring, p))})" for p in self.polygons)
+            + ")"
+        )
 
     @cached_property
     def edges(self) -> np.ndarray:

@@ -129,7 +129,9 @@ class Run:
         self.parcels, self.blocks, self.services = map(Features, (parcels, blocks, services))
         self.permitted, self.rules = Features(permitted(zones, rules.keyword)), rules
         self.open_zones = Features(
-            zone for zone in self.permitted if not self.services.buffering(zone.shape, rules.zone_radius)
+            zone
+            for zone in self.permitted
+            if not self.services.buffering(zone.shape, rules.zone_radius)
         )
 
     def score(self, dist: float, pop: int | None, k: int = 1) -> float:
@@ -138,7 +140,9 @@ class Run:
         return self.rules.distance_weight * dist + self.rules.population_weight * k * pop
 
     def dist(self, shape: Shape) -> float:
-        return min(self.services.nearest(shape, self.rules.distance_cap)[0], self.rules.distance_cap)
+        return min(
+            self.services.nearest(shape, self.rules.distance_cap)[0], self.rules.distance_cap
+        )
 
     def pop(self, shape: Shape) -> int | None:
         return known_total(self.blocks.in_buffer_of(shape, self.rules.catchment_radius))
@@ -150,14 +154,18 @@ class Run:
 
     @cached_property
     def eligible(self) -> list:
-        return [p for p in self.zoned if not self.services.within(p.shape, self.rules.parcel_radius)]
+        return [
+            p for p in self.zoned if not self.services.within(p.shape, self.rules.parcel_radius)
+        ]
 
     @cached_property
     def sites(self) -> list:
         sites = []
         for parcel in self.eligible:
             if blocks := self.blocks.within(parcel.shape):
-                site = SimpleNamespace(**vars(parcel), blocks=blocks, k=len(parcel.zones) * len(blocks))
+                site = SimpleNamespace(
+                    **vars(parcel), blocks=blocks, k=len(parcel.zones) * len(blocks)
+                )
                 site.dist, site.pop = self.dist(parcel.shape), self.pop(parcel.shape)
                 site.score = self.score(site.dist, site.pop, site.k)
                 site.score_once = self.score(site.dist, site.pop)
@@ -175,7 +183,9 @@ class World:
     def table(self, name: str) -> list:
         rows = pq.read_table(self.folder / f"{name}.parquet").to_pylist()
         point = name in POINT_TABLES
-        return [SimpleNamespace(**row, shape=Shape.read(row.get("geometry"), point)) for row in rows]
+        return [
+            SimpleNamespace(**row, shape=Shape.read(row.get("geometry"), point)) for row in rows
+        ]
 
     @cache
     def layer(self, name: str) -> Features:

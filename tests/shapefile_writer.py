@@ -33,16 +33,24 @@ def polygon_record(rings: list) -> bytes:
 def _shape_record(shape: dict | bytes | None) -> bytes:
     if not isinstance(shape, dict):
         return shape or struct.pack("<i", 0)
-    polygons = [[[(v["x"], v["y"]) for v in ring] for ring in polygon] for polygon in shape["coords"]]
+    polygons = [
+        [[(v["x"], v["y"]) for v in ring] for ring in polygon] for polygon in shape["coords"]
+    ]
     if shape["kind"] == "Point":
         return struct.pack("<i2d", 1, *polygons[0][0][0])
     return polygon_record(
-        [r[::-1] if (ring_area(r) > 0) == (n == 0) else r for p in polygons for n, r in enumerate(p)]
+        [
+            r[::-1] if (ring_area(r) > 0) == (n == 0) else r
+            for p in polygons
+            for n, r in enumerate(p)
+        ]
     )
 
 
 def _main_file(body: bytes, shape_type: int) -> bytes:
-    header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, shape_type)
+    header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack(
+        "<2i64x", 1000, shape_type
+    )
     return header + body
 
 

@@ -80,7 +80,9 @@ def numbered(rows: list[dict], name: str = "gid") -> list[dict]:
     return [{name: number, **row} for number, row in enumerate(rows)]
 
 
-def star(rng: random.Random, x: float, y: float, radius: float, corners: int, dent: float = 0.4) -> list:
+def star(
+    rng: random.Random, x: float, y: float, radius: float, corners: int, dent: float = 0.4
+) -> list:
     """An uneven closed ring around a point, running either way."""
     turn = rng.choice((1, -1)) * 2 * math.pi / corners
     spokes = (
@@ -158,7 +160,9 @@ def faulty_geometries(x: float, y: float) -> list[dict | None]:
     good = box(x, y, x + 40, y + 30)
     ring = good["coords"][0][0]
     bad_rings = [ring[:-1], ring[:2], ring[:2] + ring[:1], [], None, ring[:2] + [None] + ring[2:]]
-    bad_rings += [ring[:2] + [{"x": value, "y": y}] + ring[2:] for value in (None, math.nan, math.inf)]
+    bad_rings += [
+        ring[:2] + [{"x": value, "y": y}] + ring[2:] for value in (None, math.nan, math.inf)
+    ]
     return [
         None,
         *(good | {"coords": coords} for coords in (None, [], [None], [[]])),
@@ -182,7 +186,9 @@ _USES += ["educación, equipamiento comercial", "Se prohíbe comercio", "50 m2"
 _BRANDS = ["Alfa", "ALFA ", "alfa", "Ñandú", " ñandú", "Beta", "", None]
 
 
-def _scatter(rng: random.Random, count: int, radius: float | None, towns: list = TOWNS) -> list[dict]:
+def _scatter(
+    rng: random.Random, count: int, radius: float | None, towns: list = TOWNS
+) -> list[dict]:
     rows = []
     for town, (x, y), half, srid in rng.choices(towns, k=count):
         x, y = round(x + rng.uniform(-half, half), 2), round(y + rng.uniform(-half, half), 2)
@@ -233,16 +239,25 @@ def odd_country(seed: int = 7) -> dict[str, list[dict]]:
 
     def zone() -> dict:
         code = rng.choice([*(f"Z{n}" for n in range(16)), "z1", "Z1 ", "", None])
-        return {"zona": code, "uperm": rng.choice(_USES), "allows_shops": rng.choice([0, 1, 7, None])}
+        return {
+            "zona": code,
+            "uperm": rng.choice(_USES),
+            "allows_shops": rng.choice([0, 1, 7, None]),
+        }
 
     def block() -> dict:
         return {"total_pers": rng.choices([rng.randint(1, 300), 0, -5, None], (16, 1, 1, 2))[0]}
 
     def service() -> dict:
-        return {**shop(), "monthly_sales": rng.choices([rng.uniform(1e3, 9e3), math.nan, None], (8, 1, 1))[0]}
+        return {
+            **shop(),
+            "monthly_sales": rng.choices([rng.uniform(1e3, 9e3), math.nan, None], (8, 1, 1))[0],
+        }
 
     faulty = faulty_geometries(x, y)
-    bow_tie = geometry([[[(x + 2000, y), (x + 2060, y + 40), (x + 2060, y), (x + 2000, y + 40), (x + 2000, y)]]])
+    bow_tie = geometry(
+        [[[(x + 2000, y), (x + 2060, y + 40), (x + 2060, y), (x + 2000, y + 40), (x + 2000, y)]]]
+    )
     belt = geometry([[star(rng, x, y, 2600, 150, 0.05), star(rng, x, y, 1800, 90, 0.05)]])
     strips = [box(x - 1200, y + 150 * n, x + 1500, y + 150 * n + 8) for n in range(-3, 3)]
     sliver = geometry([[[(0, 700), (-3e5, 9e5), (-3e5, 9e5 + 50), (0, 700)]]])
@@ -252,12 +267,20 @@ def odd_country(seed: int = 7) -> dict[str, list[dict]]:
     crowd += [point(-800, 800)] * 5 + [point(-600, 800), point(-399, 800)]
 
     tables = {
-        "parcels": layer(_scatter(rng, 330, 35), [*faulty, bow_tie, *strips, sliver, *terrace], parcel),
+        "parcels": layer(
+            _scatter(rng, 330, 35), [*faulty, bow_tie, *strips, sliver, *terrace], parcel
+        ),
         "zones": layer(_scatter(rng, 60, 330), [*faulty, bow_tie], zone),
         "blocks": layer(_scatter(rng, 190, 190), [*faulty, bow_tie], block),
-        "services": layer(_scatter(rng, 5, None, TOWNS[:3]), [*faulty[:2], *faulty[5:8], faulty[-1], *crowd], service),
+        "services": layer(
+            _scatter(rng, 5, None, TOWNS[:3]),
+            [*faulty[:2], *faulty[5:8], faulty[-1], *crowd],
+            service,
+        ),
         "other_services": layer(
-            _scatter(rng, 12, None), faulty[:1], lambda: {"service_type": rng.choice(["a", "b", "B", None])}
+            _scatter(rng, 12, None),
+            faulty[:1],
+            lambda: {"service_type": rng.choice(["a", "b", "B", None])},
         ),
     }
     tables["zones"] += [
@@ -272,7 +295,10 @@ def odd_country(seed: int = 7) -> dict[str, list[dict]]:
         ("a", "nowhere", (500, 200, 5000, 250, 0.1, 0.9)),
     ]
     tables["siting_profiles"] = numbered(
-        [{"service_type": t, "keyword": k, **dict(zip(PROFILE_SETTINGS, s))} for t, k, s in profiles],
+        [
+            {"service_type": t, "keyword": k, **dict(zip(PROFILE_SETTINGS, s))}
+            for t, k, s in profiles
+        ],
         "profile_id",
     )
     broken = [{"town_id": None, "geometry": shape} for shape in faulty[:3]]
@@ -280,6 +306,10 @@ def odd_country(seed: int = 7) -> dict[str, list[dict]]:
         rng, _scatter(rng, 90, 35) + broken, range(0, 460, 4), ["upsert"] * 3 + ["delete"], lot
     )
     tables["service_changes"] = _feed(
-        rng, _scatter(rng, 50, None) + broken, range(0, 44, 3), ["open", "open", "update", "close"], shop
+        rng,
+        _scatter(rng, 50, None) + broken,
+        range(0, 44, 3),
+        ["open", "open", "update", "close"],
+        shop,
     )
     return tables

@@ -20,7 +20,11 @@ def uncrossed(rows):
 
 @pytest.mark.job(run=areas.buffer_layer)
 def test_buffers_equal_the_union_of_their_pieces(result, world):
-    features = {(name, row.gid): row.shape for name in ("services", "parcels") for row in uncrossed(world.table(name))}
+    features = {
+        (name, row.gid): row.shape
+        for name in ("services", "parcels")
+        for row in uncrossed(world.table(name))
+    }
     assert sorted(row[:2] for row in result) == sorted(features)
     for row in sorted(result)[:: len(result) // 60]:
         pieces = buffer_pieces(features[row.layer, row.gid], 500)
@@ -32,7 +36,12 @@ def test_buffers_equal_the_union_of_their_pieces(result, world):
 def test_zone_overlaps(result, world):
     zones = uncrossed(world.table("zones"))
     overlaps = [
-        (a.gid, b.gid, region_area([a.shape, b.shape], all), a.zona is not None and a.zona == b.zona)
+        (
+            a.gid,
+            b.gid,
+            region_area([a.shape, b.shape], all),
+            a.zona is not None and a.zona == b.zona,
+        )
         for a in zones
         for b in zones.within(a.shape)
         if a.gid < b.gid
@@ -45,8 +54,13 @@ def test_dominant_zone(result, world):
     expected = []
     for parcel in world.layer("parcels"):
         zones = world.layer("zones").within(parcel.shape) if parcel.shape.area else []
-        shares = [(z.gid, z.zona, region_area([parcel.shape, z.shape], all) / parcel.shape.area) for z in zones]
-        shares = sorted((s for s in shares if round(s[2], 4) >= 0.01), key=lambda s: (-round(s[2], 4), s[0]))
+        shares = [
+            (z.gid, z.zona, region_area([parcel.shape, z.shape], all) / parcel.shape.area)
+            for z in zones
+        ]
+        shares = sorted(
+            (s for s in shares if round(s[2], 4) >= 0.01), key=lambda s: (-round(s[2], 4), s[0])
+        )
         expected.append((parcel.gid, len(shares), *(shares[0] if shares else [None] * 3)))
     assert_same_rows(result, expected, 1e-6)
 
@@ -102,8 +116,19 @@ def test_area_weighted_catchment(result, world):
 
 
 def test_stored_shapes_are_valid_polygons_in_the_plane(spark, tmp_path):
-    frame = [tables.box(*corners) for corners in [(0, 0, 3, 1), (0, 2, 3, 3), (0, 1, 1, 2), (2, 0, 3, 3)]]
-    hook = [(0, 0), (3000, 0), (3000, 3000), (0, 3000), (0, 900), (50, 900), (50, 2950), (2950, 2950)]
+    frame = [
+        tables.box(*corners) for corners in [(0, 0, 3, 1), (0, 2, 3, 3), (0, 1, 1, 2), (2, 0, 3, 3)]
+    ]
+    hook = [
+        (0, 0),
+        (3000, 0),
+        (3000, 3000),
+        (0, 3000),
+        (0, 900),
+        (50, 900),
+        (50, 2950),
+        (2950, 2950),
+    ]
     hook += [(2950, 50), (0, 50), (0, 0)]
     source = tables.write_tables(
         tmp_path / "in",

@@ -9,7 +9,9 @@ from plotscout.cli import jobs, main
 
 def test_help_needs_no_spark_session():
     command = [sys.executable, "-m", "plotscout", "site-scores", "--help"]
-    shown = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True)
+    shown = subprocess.run(
+        command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True
+    )
     assert "--zone-radius" in shown.stdout and "--output" in shown.stdout
 
 
@@ -18,6 +20,18 @@ def test_every_job_says_what_it_does():
 
 
 def test_options_reach_the_job(spark, town, tmp_path):
-    main(["best-sites", town, "--count", "2", "--population-weight", "0", "--save", str(tmp_path / "best")], spark)
+    main(
+        [
+            "best-sites",
+            town,
+            "--count",
+            "2",
+            "--population-weight",
+            "0",
+            "--save",
+            str(tmp_path / "best"),
+        ],
+        spark,
+    )
     saved = spark.read.parquet(str(tmp_path / "best")).select("place", "gid", "score")
     assert sorted(saved.collect()) == [(1, 5, 2000), (2, 10, 2000)]

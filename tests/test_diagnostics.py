@@ -24,7 +24,9 @@ def test_selection_funnel(result, world):
         [parcel.gid for parcel in run.eligible for _ in parcel.zones],
         *[[site.gid for site in run.sites for _ in range(site.k)]] * 2,
     ]
-    assert_same_rows(result, [(n, len(rows), len(set(rows) - {None})) for n, rows in enumerate(steps, 2)])
+    assert_same_rows(
+        result, [(n, len(rows), len(set(rows) - {None})) for n, rows in enumerate(steps, 2)]
+    )
 
 
 @pytest.mark.job(run=diagnostics.parcel_exclusion_reasons)
@@ -41,7 +43,9 @@ def test_exclusion_reasons(result, world):
     }
 
     def outcome(parcel):
-        return next((name for name, clears in hurdles.items() if not clears(parcel.shape)), "scored")
+        return next(
+            (name for name, clears in hurdles.items() if not clears(parcel.shape)), "scored"
+        )
 
     assert_same_rows(result, [(p.gid, p.town_id, outcome(p)) for p in world.table("parcels")])
 

@@ -27,20 +27,26 @@ triangles = st.lists(corner, min_size=3, max_size=3).map(lambda ring: Shape([[ri
 
 
 def rings_of(*shapes):
-    stored = pa.array([shape and tables.geometry(shape.polygons) for shape in shapes], tables.GEOMETRY)
+    stored = pa.array(
+        [shape and tables.geometry(shape.polygons) for shape in shapes], tables.GEOMETRY
+    )
     return unpack(pack(read_geometry(stored, False, crs.wgs84_crs)[1]))
 
 
 def shapes_of(rings):
     return [
-        coords and Shape([[[(v["x"], v["y"]) for v in ring] for ring in polygon] for polygon in coords])
+        coords and Shape(
+            [[[(v["x"], v["y"]) for v in ring] for ring in polygon] for polygon in coords]
+        )
         for coords in nested(rings).to_pylist()
     ]
 
 
 def moved(shape, scale=0.1, east=-7_961_000.07, north=-3_886_000.03):
     """The shape at real coordinates, where lines that meet in theory miss by rounding."""
-    return Shape([[[(x * scale + east, y * scale + north) for x, y in r] for r in p] for p in shape.polygons])
+    return Shape(
+        [[[(x * scale + east, y * scale + north) for x, y in r] for r in p] for p in shape.polygons]
+    )
 
 
 @pytest.mark.parametrize(
@@ -95,7 +101,9 @@ def test_untying_keeps_the_inside_and_gives_valid_polygons(spark, shape, far_out
 def test_union_covers_its_parts_with_valid_polygons(spark, parts, far_out):
     parts = [moved(part) if far_out else part for part in parts]
     merged = overlay.union(rings_of(*parts, *parts[:1]), np.array([len(parts), 0, 1]))
-    assert relate.area(merged) == pytest.approx([region_area(parts, any), 0, parts[0].area], abs=1e-5)
+    assert relate.area(merged) == pytest.approx(
+        [region_area(parts, any), 0, parts[0].area], abs=1e-5
+    )
     assert all(is_valid(spark, shape.wkt) for shape in shapes_of(merged) if shape)
 
 
@@ -107,7 +115,12 @@ def test_common_area(a, b):
 
 
 def test_a_point_buffer_is_a_polygon_with_corners_on_the_axes():
-    boxes = [(500, -10, 600, 10), (-10, -600, 10, -500), (497, 49, 600, 150), (500.000001, -10, 600, 10)]
+    boxes = [
+        (500, -10, 600, 10),
+        (-10, -600, 10, -500),
+        (497, 49, 600, 150),
+        (500.000001, -10, 600, 10),
+    ]
     others = rings_of(*(Shape([[tables.rectangle(*corners)]]) for corners in boxes))
     found = buffers.point_buffer_touches(np.zeros(4), np.zeros(4), np.full(4, 500.0), others)
     assert found.tolist() == [True, True, False, False]
@@ -127,14 +140,21 @@ def test_buffers_of_random_shapes(spark, radius):
     shapes = [Shape(tables.blob(rng, -7e6, 4e6, 60)) for _ in range(20)]
     shapes.append(Shape([[tables.star(rng, 0, 0, 300, 30)]]))
     shapes = [shape for shape in shapes if not shape.crossings]
-    for shape, buffer in zip(shapes, shapes_of(buffers.around_shapes(rings_of(*shapes), np.full(len(shapes), radius)))):
+    for shape, buffer in zip(
+        shapes, shapes_of(buffers.around_shapes(rings_of(*shapes), np.full(len(shapes), radius)))
+    ):
         assert is_valid(spark, buffer.wkt)
         assert buffer.area == pytest.approx(region_area(plain.buffer_pieces(shape, radius), any))
 
         middles = (buffer.edges[:, :2] + buffer.edges[:, 2:]) / 2
         specks = [Shape([[tables.star(rng, 0, 0, 10, 3)]]) for _ in middles]
-        specks = [moved(s, radius / 2e4, *(m + rng.uniform(-0.003, 0.003) * radius)) for s, m in zip(specks, middles)]
-        found = buffers.buffer_touches(rings_of(*[shape] * len(specks)), np.full(len(specks), radius), rings_of(*specks))
+        specks = [
+            moved(s, radius / 2e4, *(m + rng.uniform(-0.003, 0.003) * radius))
+            for s, m in zip(specks, middles)
+        ]
+        found = buffers.buffer_touches(
+            rings_of(*[shape] * len(specks)), np.full(len(specks), radius), rings_of(*specks)
+        )
         assert found.tolist() == [plain.distance(speck, buffer) == 0 for speck in specks]
 
 
@@ -148,7 +168,9 @@ def test_buffers_of_shapes_without_area():
 def test_trimming_changes_nothing_inside_the_window():
     rng = random.Random(1)
     belt = Shape([[tables.star(rng, 0, 0, 1000, 200, 0.2), tables.star(rng, 0, 0, 500, 100, 0.2)]])
-    windows = [(x, y, x + 200, y + 200) for x in range(-1200, 1100, 230) for y in range(-1200, 1100, 460)]
+    windows = [
+        (x, y, x + 200, y + 200) for x in range(-1200, 1100, 230) for y in range(-1200, 1100, 460)
+    ]
     trimmed = shapes_of(thinning.trim(rings_of(*[belt] * len(windows)), np.array(windows, float).T))
     for window, local in zip(windows, trimmed):
         shapes = [Shape([[tables.rectangle(*window)]]), belt, *filter(None, [local])]
@@ -167,16 +189,31 @@ def test_projection_is_right_to_a_millionth(srid):
 
 def test_published_projection_examples():
     def in_degrees(x, y, system):
-        return np.ravel(projection.to_degrees(*projection.to_plane(np.array([x]), np.array([y]), system)))
+        return np.ravel(
+            projection.to_degrees(*projection.to_plane(np.array([x]), np.array([y]), system))
+        )
 
     # Worked examples from the Ordnance Survey's coordinate guide and from EPSG Guidance Note 7-2.
     grid = crs.national_crs(27700)
     on_own_datum = grid._replace(datum=crs.Datum(*crs.OSGB36[:2]))
-    assert in_degrees(651409.903, 313177.270, on_own_datum) == pytest.approx((1.71792158, 52.65757031), abs=2e-8)
-    assert in_degrees(651409.903, 313177.270, grid) == pytest.approx((1.716052, 52.657979), abs=2e-6)
+    assert in_degrees(651409.903, 313177.270, on_own_datum) == pytest.approx(
+        (1.71792158, 52.65757031), abs=2e-8
+    )
+    assert in_degrees(651409.903, 313177.270, grid) == pytest.approx(
+        (1.716052, 52.657979), abs=2e-6
+    )
     foot = 1200 / 3937
-    texas = crs.Crs("lambert_conic", crs.Datum(*crs.NAD27[:2]), (-99, 27 + 50 / 60), (2e6 * foot, 0), 1, (28 + 23 / 60, 30 + 17 / 60))
-    assert in_degrees(2963503.91 * foot, 254759.80 * foot, texas) == pytest.approx((-96, 28.5), abs=1e-7)
+    texas = crs.Crs(
+        "lambert_conic",
+        crs.Datum(*crs.NAD27[:2]),
+        (-99, 27 + 50 / 60),
+        (2e6 * foot, 0),
+        1,
+        (28 + 23 / 60, 30 + 17 / 60),
+    )
+    assert in_degrees(2963503.91 * foot, 254759.80 * foot, texas) == pytest.approx(
+        (-96, 28.5), abs=1e-7
+    )
 
 
 @pytest.mark.parametrize("points", [False, True])

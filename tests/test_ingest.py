@@ -38,13 +38,18 @@ def damaged_deliveries():
             {"shp": shp[:144] + b"\xff\xff\xff\x7f" + shp[148:]},
             {"shx": shx[:100] + b"\x7f" + shx[101:]},
         ],
-        "count_mismatch": [{"dbf": dbf_file([ZONE] * n, FIELDS["zones"]), "prj": ""} for n in (2, 30)],
+        "count_mismatch": [
+            {"dbf": dbf_file([ZONE] * n, FIELDS["zones"]), "prj": ""} for n in (2, 30)
+        ],
         "unknown_crs": [{"prj": 'LOCAL_CS["Town_Grid"]'}, {"prj": '"WGS_1984_UTM_Zone_61S"'}],
         "wrong_type": [{"layer": "services"}],
         "missing_field": [{"dbf": dbf.replace(b"UPERM", b"uperm")}, {"layer": "blocks"}],
     }
     return [
-        good | change | {"path": f"{status}/{number}", "delivered_at": tables.NEW_YEAR.replace(2030)}
+        good | change | {
+            "path": f"{status}/{number}",
+            "delivered_at": tables.NEW_YEAR.replace(2030),
+        }
         for status, changes in damage.items()
         for number, change in enumerate(changes)
     ]
@@ -56,7 +61,9 @@ def town_deliveries(town_id, srid=3857, cpg="UTF-8"):
         return row | {"geometry": tables.geometry(shape.polygons, srid, row["geometry"]["kind"])}
 
     return [
-        delivery(f"{town_id}/{layer}", layer, [converted(layer, r) for r in rows], town_id, 5, srid, cpg)
+        delivery(
+            f"{town_id}/{layer}", layer, [converted(layer, r) for r in rows], town_id, 5, srid, cpg
+        )
         for layer, rows in tables.hand_built_town().items()
     ]
 
@@ -81,7 +88,9 @@ def test_validation_names_the_first_fault_and_the_current_delivery(either_spark,
     result = ingest.delivery_validation(either_spark, source, store.path).drop("town_id", "layer")
     expected = [("z", "ok", 3857, 1, False), ("a/z", "ok", 32719, 1, False)]
     expected += [("a/ñ", "ok", 32605, 0, True), ("b", "ok", 4326, 9, True)]
-    faulty = [(row["path"], row["path"].split("/")[0], None, None, False) for row in damaged_deliveries()]
+    faulty = [
+        (row["path"], row["path"].split("/")[0], None, None, False) for row in damaged_deliveries()
+    ]
     assert_same_rows(result.collect(), expected + faulty)
 
     details = dict(store.read(QUARANTINE_TABLE).select("path", "detail").collect())
@@ -90,7 +99,9 @@ def test_validation_names_the_first_fault_and_the_current_delivery(either_spark,
 
 
 def test_scan_types_values_and_numbers_records_however_files_are_divided(either_spark, tmp_path):
-    lots = [{"AVALUO": n, "deleted": n % 7 == 0, "geometry": box(n, 0, n + 1, 2)} for n in range(60)]
+    lots = [
+        {"AVALUO": n, "deleted": n % 7 == 0, "geometry": box(n, 0, n + 1, 2)} for n in range(60)
+    ]
     donuts = [[rectangle(0, 0, 9, 9), rectangle(1, 1, 2, 2)], [rectangle(20, 0, 21, 1)]]
     odd = [
         {"DESTINO": "  Área  Verde ", "EXENTO": "T", "geometry": tables.geometry(donuts)},
@@ -106,10 +117,43 @@ def test_scan_types_values_and_numbers_records_however_files_are_divided(either_
     source = tables.write_tables(tmp_path, shapefiles=deliveries)
     live = list(enumerate(n for n in range(60) if n % 7))
     expected = [
-        *(("large", gid, "Polygon", 1, 0, n, 0, n + 1, 2, None, n, None, None, None) for gid, n in live),
-        ("../versión 2", 0, "MultiPolygon", 2, 1, 0, 0, 21, 9, "Área  Verde", None, True, None, None),
+        *(
+            ("large", gid, "Polygon", 1, 0, n, 0, n + 1, 2, None, n, None, None, None)
+            for gid, n in live
+        ),
+        (
+            "../versión 2",
+            0,
+            "MultiPolygon",
+            2,
+            1,
+            0,
+            0,
+            21,
+            9,
+            "Área  Verde",
+            None,
+            True,
+            None,
+            None,
+        ),
         ("../versión 2", 1, *[None] * 8, -5, None, None, None),
-        ("/shops", 0, "Point", 0, 0, -71.5, -33, -71.5, -33, None, None, None, "Ñandú", date(2024, 2, 29)),
+        (
+            "/shops",
+            0,
+            "Point",
+            0,
+            0,
+            -71.5,
+            -33,
+            -71.5,
+            -33,
+            None,
+            None,
+            None,
+            "Ñandú",
+            date(2024, 2, 29),
+        ),
     ]
     assert_same_rows(ingest.shapefile_scan(either_spark, source).collect(), expected)
     numbered = ingest.assign_gid(either_spark, source).where("path = 'large'")
@@ -118,7 +162,9 @@ def test_scan_types_values_and_numbers_records_however_files_are_divided(either_
 
 def test_files_are_laid_out_inside_their_folder(spark, tmp_path):
     paths = ["../../up", "/root", "a/b", "a_b", "x" * 400]
-    source = tables.write_tables(tmp_path / "in", shapefiles=[delivery(p, "zones", [ZONE]) for p in paths])
+    source = tables.write_tables(
+        tmp_path / "in", shapefiles=[delivery(p, "zones", [ZONE]) for p in paths]
+    )
     lay_out(read_table(spark, source, "shapefiles"), str(tmp_path / "deep" / "files"))
     assert [file.parents[1].name for file in tmp_path.rglob("*.shp")] == ["files"] * len(paths)
 
@@ -129,7 +175,11 @@ def test_holes_go_to_the_shell_around_them(spark, tmp_path):
     record = {"geometry": polygon_record([pond, land[::-1], far[::-1], island[::-1], lake])}
     path = write_files(tmp_path, delivery("", "zones", [record]) | {"prj": '"Local"'})
     (row,) = rows_of(read_shapefile(spark, path, default_srid=3857))
-    assert Shape.read(row.geometry).polygons == [[land[::-1], lake], [far[::-1]], [island[::-1], pond]]
+    assert Shape.read(row.geometry).polygons == [
+        [land[::-1], lake],
+        [far[::-1]],
+        [island[::-1], pond],
+    ]
     with pytest.raises(ValueError, match="unknown_crs"):
         read_shapefile(spark, path)
 
@@ -152,7 +202,11 @@ def test_loading_twice_replaces_typed_tables(spark, tmp_path):
     ]
     for _ in range(2):
         assert_same_rows(ingest.layer_load(spark, source, store.path).collect(), expected)
-    assert store.read("blocks").dtypes[1:4] == [("gid", "bigint"), ("TOTAL_PERS", "double"), ("gid_", "string")]
+    assert store.read("blocks").dtypes[1:4] == [
+        ("gid", "bigint"),
+        ("TOTAL_PERS", "double"),
+        ("gid_", "string"),
+    ]
 
 
 def test_the_whole_program_scores_each_complete_town_alone(spark, tmp_path):
@@ -164,7 +218,9 @@ def test_the_whole_program_scores_each_complete_town_alone(spark, tmp_path):
         *damaged_deliveries(),
     ]
     source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
-    result = ingest.site_selection_from_files(spark, source, str(tmp_path / "out"), str(tmp_path / "layers"))
+    result = ingest.site_selection_from_files(
+        spark, source, str(tmp_path / "out"), str(tmp_path / "layers")
+    )
     unrivalled = [(0, 2060), (1, 2780), *[(2, 3440)] * 4, (5, 2024), (6, 0), (7, 0), (10, 2000)]
     expected = [(1, *row) for row in tables.HAND_BUILT_SCORES] + [(3, *row) for row in unrivalled]
     assert_same_rows(result.select("town_id", "gid", "puntuacion_final").collect(), expected)
@@ -172,7 +228,13 @@ def test_the_whole_program_scores_each_complete_town_alone(spark, tmp_path):
 
 
 def test_the_command_line_runs_one_town_and_a_failure_keeps_its_result(spark, tmp_path):
-    arguments = ["from-files", "--layers", str(tmp_path / "layers"), "--output", str(tmp_path / "out")]
+    arguments = [
+        "from-files",
+        "--layers",
+        str(tmp_path / "layers"),
+        "--output",
+        str(tmp_path / "out"),
+    ]
     for row in town_deliveries(1):
         arguments += [f"--{row['layer']}", write_files(tmp_path, row)]
     main(arguments, spark)
@@ -186,4 +248,6 @@ def test_sample_deliveries_load_as_many_records_as_validation_counts(spark, data
     source = str(data_dir / "sf0.01")
     counted = ingest.delivery_validation(spark, source).where("is_current AND n_records > 0")
     loaded = ingest.layer_load(spark, source).groupBy("town_id", "layer", "srid").count()
-    assert_same_rows(loaded.collect(), counted.select("town_id", "layer", "srid", "n_records").collect())
+    assert_same_rows(
+        loaded.collect(), counted.select("town_id", "layer", "srid", "n_records").collect()
+    )

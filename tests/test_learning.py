@@ -16,7 +16,11 @@ from tests.checks import assert_same_rows
 def test_fitted_weights_equal_least_squares(result, world):
     services, samples = world.layer("services"), []
     for shop in services:
-        gaps = (math.dist(shop.shape.centre, other.shape.centre) for other in services if other is not shop)
+        gaps = (
+            math.dist(shop.shape.centre, other.shape.centre)
+            for other in services
+            if other is not shop
+        )
         sample = 1, min([5000, *gaps]), world.run.pop(shop.shape), shop.monthly_sales
         if None not in sample and math.isfinite(shop.monthly_sales):
             samples.append(sample)
@@ -37,37 +41,57 @@ def test_weights_are_null_when_the_fit_is_not_unique(spark, tmp_path):
 
 @pytest.mark.job(run=learning.impute_block_population)
 def test_every_usable_block_gets_a_population(result, world):
-    assert_same_rows([row[:2] for row in result], [(b.gid, b.total_pers) for b in world.layer("blocks")])
+    assert_same_rows(
+        [row[:2] for row in result], [(b.gid, b.total_pers) for b in world.layer("blocks")]
+    )
     for _, known, predicted, filled in result:
         assert 0 <= predicted < math.inf
         assert filled == (math.floor(predicted + 0.5) if known is None else known)
 
 
 def test_held_out_populations_beat_the_median(spark, data_dir, tmp_path):
-    rows = learning.impute_block_population(spark, str(data_dir / "sf0.01"), str(tmp_path)).collect()
+    rows = learning.impute_block_population(
+        spark, str(data_dir / "sf0.01"), str(tmp_path)
+    ).collect()
     known, predicted = np.array([row[1:3] for row in rows if row.total_pers is not None]).T
     assert np.abs(known - predicted).mean() < 0.5 * np.abs(known - np.median(known)).mean()
 
-    estimated = Namespace(spark, tmp_path).read("blocks").where("is_estimated").select("gid", "total_pers")
-    assert_same_rows(estimated.collect(), [(r.gid, r.filled_pers) for r in rows if r.total_pers is None])
+    estimated = Namespace(spark, tmp_path).read("blocks").where("is_estimated").select(
+        "gid", "total_pers"
+    )
+    assert_same_rows(
+        estimated.collect(), [(r.gid, r.filled_pers) for r in rows if r.total_pers is None]
+    )
 
 
 @pytest.mark.job(run=learning.permitted_use_classifier)
 def test_every_text_is_classified(result, world):
     zones = [zone for zone in world.table("zones") if zone.uperm]
-    assert_same_rows([r[:3] for r in result], [(z.gid, "comercio" in z.uperm.lower(), z.allows_shops) for z in zones])
-    assert all(0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in result)
+    assert_same_rows(
+        [r[:3] for r in result],
+        [(z.gid, "comercio" in z.uperm.lower(), z.allows_shops) for z in zones],
+    )
+    assert all(
+        0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in result
+    )
 
 
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.88), ("sf0.1", 0.96)])
 def test_held_out_texts_are_classified_well(spark, data_dir, scale, accuracy):
-    labelled = learning.permitted_use_classifier(spark, str(data_dir / scale)).where("allows_shops IN (0, 1)")
+    labelled = learning.permitted_use_classifier(spark, str(data_dir / scale)).where(
+        "allows_shops IN (0, 1)"
+    )
     assert labelled.selectExpr("avg(int(predicted = allows_shops))").first()[0] >= accuracy
 
 
 def test_classifier_ignores_case_spacing_and_unicode_form(spark):
-    texts = ["Se prohíbe comercio, vivienda", unicodedata.normalize("NFD", " SE  PROHÍBE COMERCIO ,  VIVIENDA")]
-    rows = learning.with_grams(spark.createDataFrame([(text,) for text in texts], "uperm string"), "uperm")
+    texts = [
+        "Se prohíbe comercio, vivienda",
+        unicodedata.normalize("NFD", " SE  PROHÍBE COMERCIO ,  VIVIENDA"),
+    ]
+    rows = learning.with_grams(
+        spark.createDataFrame([(text,) for text in texts], "uperm string"), "uperm"
+    )
     plain, shouted = (row.grams for row in rows.collect())
     assert plain == shouted and {"!comerc", "vivien"} <= set(plain)
 
@@ -76,7 +100,9 @@ def test_classifier_ignores_case_spacing_and_unicode_form(spark):
 def test_segments_are_a_settled_k_means_grouping(result, world):
     sites = [site for site in world.run.sites if site.pop is not None]
     assert_same_rows([row[:3] for row in result], [(s.gid, s.dist, s.pop) for s in sites])
-    points, segment = np.array(sorted(result))[:, 1:3], np.array([row.segment for row in sorted(result)])
+    points, segment = np.array(sorted(result))[:, 1:3], np.array(
+        [row.segment for row in sorted(result)]
+    )
     assert list(dict.fromkeys(segment)) == [1, 2, 3, 4, 5]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[segment == number].mean(axis=0) for number in range(1, 6)])

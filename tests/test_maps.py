@@ -34,8 +34,14 @@ def test_geojson_files_hold_every_site_once(spark, source, world, tmp_path):
     assert_same_rows(result, expected, 1e-7)
 
     files = Path(Namespace(spark, tmp_path).location("sites_geojson")).glob("town=*/*.json")
-    lines = [(file.parent.name, json.loads(line)) for file in files for line in file.read_text().splitlines()]
-    folders = [(f"town={'none' if s.town_id is None else s.town_id}", s.gid) for s in world.run.sites]
+    lines = [
+        (file.parent.name, json.loads(line))
+        for file in files
+        for line in file.read_text().splitlines()
+    ]
+    folders = [
+        (f"town={'none' if s.town_id is None else s.town_id}", s.gid) for s in world.run.sites
+    ]
     assert_same_rows([(folder, feature["properties"]["gid"]) for folder, feature in lines], folders)
     for _, feature in lines:
         assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "MultiPolygon")
@@ -51,7 +57,9 @@ def test_score_map_tiles(result, world):
         return zoom, *(math.floor(offset / (2 * HALF) * 2**zoom) for offset in (x + HALF, HALF - y))
 
     expected = []
-    for key, found in grouped(product(world.run.sites, range(8, 17)), lambda pair: tile(*pair)).items():
+    for key, found in grouped(
+        product(world.run.sites, range(8, 17)), lambda pair: tile(*pair)
+    ).items():
         sites = best_first(site for site, _ in found)
         scores = [site.score for site in sites]
         expected.append((*key, len(sites), mean(scores), max(scores), sites[0].gid))
@@ -94,12 +102,19 @@ def test_vector_tiles_decode_to_the_sites(spark, source, world, tmp_path, monkey
     sites, drawn = {site.gid: site for site in world.run.sites}, Counter()
     for row in listing:
         (layer,) = map(message, message(Path(row.folder, row.file).read_bytes())[3])
-        assert (layer[15], layer[3], layer[5], len(layer[2])) == ([2], [b"score"], [4096], row.n_features)
+        assert (layer[15], layer[3], layer[5], len(layer[2])) == (
+            [2],
+            [b"score"],
+            [4096],
+            row.n_features,
+        )
         for feature in map(message, layer[2]):
             site, rings = sites[feature[1][0]], drawn_rings(feature[4][0])
             value = message(layer[4][varint(iter(feature[2][0][1:]))])
             assert struct.unpack("<d", value[3][0]) == pytest.approx((site.score,))
-            assert ring_area(rings[0]) > 0 and np.abs(Shape([rings]).points - 2048).max() <= 2048 + 64
+            assert (
+                ring_area(rings[0]) > 0 and np.abs(Shape([rings]).points - 2048).max() <= 2048 + 64
+            )
             shown = region_area([Shape([rings]), Shape([[rectangle(0, 0, 4096, 4096)]])], all)
             drawn[site.gid, row.zoom] += shown * (2 * HALF / 2**row.zoom / 4096) ** 2
     assert any(row.sheet for row in listing)
@@ -124,10 +139,14 @@ def test_quantiles_stand_at_the_right_rank(result, world):
     groups = {("town", town): sites for town, sites in by_town(world.run.sites).items()}
     groups["all", None] = world.run.sites
     percents = (10, 25, 50, 75, 90, 99)
-    assert_same_rows([r[:4] for r in result], [(*key, p, len(groups[key])) for key in groups for p in percents])
+    assert_same_rows(
+        [r[:4] for r in result], [(*key, p, len(groups[key])) for key in groups for p in percents]
+    )
     for row in result:
         scores = sorted(site.score for site in groups[row[:2]])
-        first, last = bisect_left(scores, row.score - 1e-6) + 1, bisect_right(scores, row.score + 1e-6)
+        first, last = bisect_left(scores, row.score - 1e-6) + 1, bisect_right(
+            scores, row.score + 1e-6
+        )
         slack = 0.01 * row.n_sites + 1
         assert first <= last and first - slack <= row.pct / 100 * row.n_sites <= last + slack
 
@@ -135,7 +154,9 @@ def test_quantiles_stand_at_the_right_rank(result, world):
 @pytest.mark.job(run=maps.simplify_zones)
 def test_simplified_zones_are_close_and_fully_thinned(result, world):
     def error(ring, start, end):
-        return edge_gaps(np.array([(*ring[start], *ring[end])]), np.array(ring[start : end + 1])).max()
+        return edge_gaps(
+            np.array([(*ring[start], *ring[end])]), np.array(ring[start : end + 1])
+        ).max()
 
     zones = {zone.gid: zone.shape for zone in world.layer("zones")}
     assert sorted(row.gid for row in result) == sorted(zones)
@@ -155,9 +176,13 @@ def test_simplified_zones_are_close_and_fully_thinned(result, world):
 def test_density_surface(result, world):
     cells = Counter()
     for block in world.layer("blocks"):
-        around = (range(int(value // 250) - 4, int(value // 250) + 5) for value in block.shape.centre)
+        around = (
+            range(int(value // 250) - 4, int(value // 250) + 5) for value in block.shape.centre
+        )
         for cell in product(*around):
             gap = math.dist(block.shape.centre, [(index + 0.5) * 250 for index in cell])
             if gap < 750 and (block.total_pers or 0) > 0:
-                cells[cell] += block.total_pers * 3e6 / (math.pi * 750**2) * (1 - (gap / 750) ** 2) ** 2
+                cells[cell] += (
+                    block.total_pers * 3e6 / (math.pi * 750**2) * (1 - (gap / 750) ** 2) ** 2
+                )
     assert_same_rows(result, [(*cell, density) for cell, density in cells.items() if density >= 1])

@@ -42,19 +42,29 @@ def test_service_clusters(result, world):
 def test_service_markets(result, world):
     blocks, services = world.layer("blocks"), world.layer("services")
     market = grouped(blocks, lambda block: id(services.nearest(block.shape, 5000)[1]))
-    choices = grouped(blocks, lambda block: tuple(s.gid for s in services.within(block.shape, 1000)))
-    expected = [(s.gid, len(market[id(s)]), people(market[id(s)]), people(choices[(s.gid,)])) for s in services]
+    choices = grouped(
+        blocks, lambda block: tuple(s.gid for s in services.within(block.shape, 1000))
+    )
+    expected = [
+        (s.gid, len(market[id(s)]), people(market[id(s)]), people(choices[(s.gid,)]))
+        for s in services
+    ]
     assert_same_rows(result, expected)
 
 
 @pytest.mark.job(run=markets.new_site_capture)
 def test_new_site_capture(result, world):
     blocks, expected = world.layer("blocks"), []
-    today = {b.gid: world.layer("services").nearest(Shape.point(*b.shape.centre), 2000)[0] for b in blocks}
+    today = {
+        b.gid: world.layer("services").nearest(Shape.point(*b.shape.centre), 2000)[0]
+        for b in blocks
+    }
     for site in world.run.sites:
         in_reach = [b for b in blocks.near(site.shape, 1000) if centre_gap(b, site) <= 1000]
         won = [b for b in in_reach if round(centre_gap(b, site), 4) < round(today[b.gid], 4)]
-        expected.append((site.gid, len(won), people(won), people(b for b in won if today[b.gid] > 1000)))
+        expected.append(
+            (site.gid, len(won), people(won), people(b for b in won if today[b.gid] > 1000))
+        )
     assert_same_rows(result, expected)
 
 
@@ -79,7 +89,12 @@ def test_block_accessibility(result, world):
     for block, services in links:
         demand.update({service.gid: block.total_pers or 0 for service in services})
     expected = [
-        (b.gid, b.total_pers, len(services), sum(1000 / demand[s.gid] for s in services if demand[s.gid] > 0))
+        (
+            b.gid,
+            b.total_pers,
+            len(services),
+            sum(1000 / demand[s.gid] for s in services if demand[s.gid] > 0),
+        )
         for b, services in links
     ]
     assert_same_rows(result, expected, 1e-9)
@@ -87,8 +102,16 @@ def test_block_accessibility(result, world):
 
 @pytest.mark.job(run=markets.approx_brand_reach)
 def test_brand_reach_is_close(result, world):
-    brands = grouped(world.layer("services"), lambda s: (s.brand or "").strip(" ").lower() or "(independent)")
-    assert_same_rows([row[:2] for row in result], [(name, len(shops)) for name, shops in brands.items()])
+    brands = grouped(
+        world.layer("services"), lambda s: (s.brand or "").strip(" ").lower() or "(independent)"
+    )
+    assert_same_rows(
+        [row[:2] for row in result], [(name, len(shops)) for name, shops in brands.items()]
+    )
     for row in result:
-        reached = {p.gid for shop in brands[row.brand] for p in world.layer("parcels").within(shop.shape, 1000)}
+        reached = {
+            p.gid
+            for shop in brands[row.brand]
+            for p in world.layer("parcels").within(shop.shape, 1000)
+        }
         assert row.n_parcels == pytest.approx(len(reached), rel=0.02)

@@ -46,7 +46,10 @@ def test_reproject_layer(result, world):
 
 @pytest.mark.job(run=normalize.layer_scan)
 def test_layer_scan(result, world):
-    expected = [(layer, r.gid, r.town_id, stored(r, "kind"), stored(r, "srid")) for layer, r in features(world)]
+    expected = [
+        (layer, r.gid, r.town_id, stored(r, "kind"), stored(r, "srid"))
+        for layer, r in features(world)
+    ]
     assert_same_rows([row[:5] for row in result], expected)
 
 
@@ -57,7 +60,12 @@ def test_labelling_moves_no_coordinate(result, world):
     for layer, row in features(world):
         if row.shape:
             points, srid = np.array(vertices(row.geometry)), stored(row, "srid")
-            assert labelled[layer, row.gid] == (srid or 3857, srid is None, *points.min(0), *points.max(0))
+            assert labelled[layer, row.gid] == (
+                srid or 3857,
+                srid is None,
+                *points.min(0),
+                *points.max(0),
+            )
 
 
 @pytest.mark.job(run=normalize.enforce_geometry_type)
@@ -68,7 +76,9 @@ def test_polygons_are_promoted_and_other_kinds_rejected(result, world):
         return "MultiPolygon" if kind in ("Polygon", "MultiPolygon") else None
 
     kinds = [(layer, row.gid, stored(row, "kind")) for layer, row in features(world)]
-    assert_same_rows(result, [(layer, gid, kind, enforced(layer, kind)) for layer, gid, kind in kinds])
+    assert_same_rows(
+        result, [(layer, gid, kind, enforced(layer, kind)) for layer, gid, kind in kinds]
+    )
 
 
 def test_normalizing_the_output_again_changes_nothing(spark, source, world, tmp_path):
@@ -79,11 +89,15 @@ def test_normalizing_the_output_again_changes_nothing(spark, source, world, tmp_
         assert set(first.read(layer).columns) == set(Namespace(spark, source).read(layer).columns)
         assert_same_rows(rows_of(first.read(layer)), rows_of(second.read(layer)), tolerance=0)
     quarantined = first.read(normalize.QUARANTINE_TABLE).select("layer", "gid", "fault")
-    assert_same_rows(quarantined.collect(), [normalized(*f)[:3] for f in features(world) if not f[1].shape])
+    assert_same_rows(
+        quarantined.collect(), [normalized(*f)[:3] for f in features(world) if not f[1].shape]
+    )
 
 
 def test_strict_runs_fail_and_write_nothing(spark, tmp_path):
-    source = tables.write_tables(tmp_path / "in", services=[{"gid": 4, "geometry": tables.box(0, 0, 1, 1)}])
+    source = tables.write_tables(
+        tmp_path / "in", services=[{"gid": 4, "geometry": tables.box(0, 0, 1, 1)}]
+    )
     with pytest.raises(ValueError, match="services.*wrong_kind"):
         normalize.layers_normalize(spark, source, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
@@ -95,12 +109,26 @@ def test_strict_runs_fail_and_write_nothing(spark, tmp_path):
 
 def test_national_and_own_coordinate_systems(spark, tmp_path):
     def lookup(srid):
-        return Crs("transverse_mercator", WGS84, (-71.5, -33.0)) if srid == 990001 else national_crs(srid)
-
-    spots = [(700_000, 6_600_000, 2154), (500_000, 10_000_000, 31979), (0, 0, 990001), (0, 0, 990002)]
+        return (
+            Crs("transverse_mercator", WGS84, (-71.5, -33.0))
+            if srid == 990001
+            else national_crs(srid)
+        )
+
+    spots = [
+        (700_000, 6_600_000, 2154),
+        (500_000, 10_000_000, 31979),
+        (0, 0, 990001),
+        (0, 0, 990002),
+    ]
     services = [{"geometry": tables.point(x, y) | {"srid": srid}} for x, y, srid in spots]
     source = tables.write_tables(tmp_path, services=tables.numbered(services))
-    report = normalize.reproject_any_crs(spark, source, lookup=lookup).select("gid", "status", "xmin", "ymin")
+    report = normalize.reproject_any_crs(spark, source, lookup=lookup).select(
+        "gid", "status", "xmin", "ymin"
+    )
     origins = [to_plane(*degrees, 4326) for degrees in ((3, 46.5), (-69, 0), (-71.5, -33))]
-    expected = [*((n, "ok", *origin) for n, origin in enumerate(origins)), (3, "unknown_srid", None, None)]
+    expected = [
+        *((n, "ok", *origin) for n, origin in enumerate(origins)),
+        (3, "unknown_srid", None, None),
+    ]
     assert_same_rows(report.collect(), expected, 1e-6)

@@ -25,7 +25,9 @@ from tests.test_spatial_join import make_layer, plan_of
 def clumps(seed, count, spreads):
     """Points in clumps of very different density; a third stand on one spot."""
     rng = random.Random(seed)
-    spots = [(round(rng.gauss(0, s)), round(rng.gauss(s, s))) for s in rng.choices(spreads, k=count)]
+    spots = [
+        (round(rng.gauss(0, s)), round(rng.gauss(s, s))) for s in rng.choices(spreads, k=count)
+    ]
     return [tables.point(*spot) for spot in spots + spots[:1] * (count // 2)]
 
 
@@ -33,7 +35,9 @@ def test_running_totals_cross_slices(large_spark):
     groups = {None: range(5), "large": range(300), "single": range(1)}
     rows = [(key, n, n * 7 % 31) for key, numbers in groups.items() for n in numbers]
     frame = large_spark.createDataFrame(rows, "key string, n int, value int")
-    totals = running(frame, ["n"], ["key"], before={"total": ("sum", "value")}, after={"top": ("max", "value")})
+    totals = running(
+        frame, ["n"], ["key"], before={"total": ("sum", "value")}, after={"top": ("max", "value")}
+    )
     expected = []
     for key, numbers in groups.items():
         values = [n * 7 % 31 for n in numbers]
@@ -73,13 +77,17 @@ def test_spacing_equals_going_through_the_points_in_order(spark, tiles):
     for row in sorted(rows, key=lambda row: (row.rank, row.gid)):
         if all(math.dist(row.shape.centre, other.shape.centre) > 500 for other in kept):
             kept.append(row)
-    assert_same_rows(spaced(layer, 500, **tiles).select("gid").collect(), [(row.gid,) for row in kept])
+    assert_same_rows(
+        spaced(layer, 500, **tiles).select("gid").collect(), [(row.gid,) for row in kept]
+    )
 
 
 @pytest.mark.parametrize("brands", [["a"] * 30 + ["b", None], ["a", "b", "c", "d", None], ["a"]])
 def test_nearest_rivals_at_any_distance(large_spark, brands):
     points = clumps(7, 200, [2, 300, 2e6])
-    layer, rows = make_layer(large_spark, points, brand=random.Random(8).choices(brands, k=len(points)))
+    layer, rows = make_layer(
+        large_spark, points, brand=random.Random(8).choices(brands, k=len(points))
+    )
     assert_same_rows(nearest_rivals(layer, 3).collect(), plain_model.nearest_rivals(rows, 3))
 
 
@@ -88,8 +96,12 @@ def test_density_clusters(either_spark):
     group = [(60, 130), (130, 60), (0, 60), (60, 0), (125, 125)]
     facing = [(x + 40_000, y) for x, y in group] + [(40_390 - x, 390 - y) for x, y in group[4:]]
     facing += [(40_397 - x, 397 - y) for x, y in group[:4]]
-    layer, rows = make_layer(either_spark, clumps(9, 500, [60, 1200, 1500]) + [tables.point(*s) for s in facing])
-    assert_same_rows(density_clusters(layer, 200, 4).collect(), plain_model.density_clusters(rows, 200, 4))
+    layer, rows = make_layer(
+        either_spark, clumps(9, 500, [60, 1200, 1500]) + [tables.point(*s) for s in facing]
+    )
+    assert_same_rows(
+        density_clusters(layer, 200, 4).collect(), plain_model.density_clusters(rows, 200, 4)
+    )
 
 
 def test_medians_recover_from_a_poor_start(spark, monkeypatch):
@@ -100,16 +112,26 @@ def test_medians_recover_from_a_poor_start(spark, monkeypatch):
     (plan,) = medians.place_medians(sites, homes, 3, 5000).collect()
 
     centres = np.array([row.shape.centre for row in site_rows])
-    trips = np.minimum(np.linalg.norm(centres[:, None] - centres, axis=2), 5000) * np.arange(1, len(spots) + 1)
+    trips = np.minimum(np.linalg.norm(centres[:, None] - centres, axis=2), 5000) * np.arange(
+        1, len(spots) + 1
+    )
     chosen = {site.gid for site in plan.chosen}
     assert plan.cost == pytest.approx(trips[list(chosen)].min(axis=0).sum())
     for old in chosen:
-        assert np.minimum(trips, trips[list(chosen - {old})].min(axis=0)).sum(axis=1).min() >= 0.99 * plan.cost
+        assert (
+            np.minimum(trips, trips[list(chosen - {old})].min(axis=0)).sum(axis=1).min()
+            >= 0.99 * plan.cost
+        )
 
 
-@pytest.mark.parametrize(("values", "groups"), [([], 0), ([3, 3], 1), ([0, 1e-9, 2e-9, 0], 3), ([n * 1e-6 for n in range(9)] + [5], 5)])
+@pytest.mark.parametrize(
+    ("values", "groups"),
+    [([], 0), ([3, 3], 1), ([0, 1e-9, 2e-9, 0], 3), ([n * 1e-6 for n in range(9)] + [5], 5)],
+)
 def test_k_means_fills_as_many_groups_as_the_points_allow(spark, values, groups):
-    points = spark.createDataFrame([(n, float(u)) for n, u in enumerate(values)], "gid bigint, u double")
+    points = spark.createDataFrame(
+        [(n, float(u)) for n, u in enumerate(values)], "gid bigint, u double"
+    )
     rows = k_means(points.withColumn("v", F.lit(0.0)).coalesce(1), 5).orderBy("gid").collect()
     assert list(dict.fromkeys(row.segment for row in rows)) == list(range(1, groups + 1))
     assert len({(row.u, row.segment) for row in rows}) == len(set(values))

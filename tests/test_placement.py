@@ -13,7 +13,11 @@ from tests.plain_model import Features, Run, best_first, by_town, people
 
 def named_towns(world):
     blocks = by_town(world.layer("blocks"))
-    return [(town, sites, blocks[town]) for town, sites in by_town(world.run.sites).items() if town is not None]
+    return [
+        (town, sites, blocks[town])
+        for town, sites in by_town(world.run.sites).items()
+        if town is not None
+    ]
 
 
 @pytest.mark.job(run=placement.sequential_site_rollout)
@@ -39,7 +43,9 @@ def test_max_coverage(result, world):
             if people(reach[best]) > 0:
                 expected.append((town, turn, best, people(reach[best])))
                 covered = {block.gid for block in reach[best]}
-                reach = {gid: [b for b in near if b.gid not in covered] for gid, near in reach.items()}
+                reach = {
+                    gid: [b for b in near if b.gid not in covered] for gid, near in reach.items()
+                }
     assert_same_rows(result, expected)
 
 
@@ -59,6 +65,8 @@ def test_no_exchange_of_a_median_gains_a_percent(result, world):
 
         assert plan.site_gids == sorted(set(plan.site_gids))
         assert plan.n_sites == len(plan.site_gids) == min(3, len(sites))
-        assert (plan.cost_before, plan.cost_after) == pytest.approx((cost([]), cost(plan.site_gids)))
+        assert (plan.cost_before, plan.cost_after) == pytest.approx(
+            (cost([]), cost(plan.site_gids))
+        )
         exchanges = ({*plan.site_gids} - {old} | {new} for old in plan.site_gids for new in trips)
         assert min(map(cost, exchanges)) >= 0.99 * plan.cost_after

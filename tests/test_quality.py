@@ -20,7 +20,9 @@ def test_layer_profile(result, world):
         for town, rows in by_town(table).items():
             usable = Features(rows)
             srids = [row.geometry["srid"] for row in usable]
-            counts = len(rows), len(usable), srids.count(None), len({srid or 3857 for srid in srids})
+            counts = len(rows), len(usable), srids.count(None), len(
+                {srid or 3857 for srid in srids}
+            )
             extent = [None] * 5
             if usable:
                 most = max(len(row.shape.points) for row in usable)
@@ -36,7 +38,9 @@ def test_geometry_audit(result, world):
         for row in world.layer(layer):
             stored = Shape.read(row.geometry | {"srid": 3857})
             repeats = sum(a == b for ring in stored.rings for a, b in zip(ring, ring[1:]))
-            degrees = row.geometry["srid"] is None and bool((np.abs(stored.points) <= (180, 90)).all())
+            degrees = row.geometry["srid"] is None and bool(
+                (np.abs(stored.points) <= (180, 90)).all()
+            )
             if stored.crossings or repeats or degrees:
                 expected.append((layer, row.gid, stored.crossings, repeats, degrees))
     assert_same_rows(result, expected)
@@ -50,7 +54,9 @@ def test_repaired_shapes_are_valid_and_cover_the_same_points(result, world, spar
     broken = {}
     for layer in POLYGON_LAYERS:
         for row in world.table(layer):
-            coords = [[closed(r) for r in p or []] for p in (row.geometry or {}).get("coords") or []]
+            coords = [
+                [closed(r) for r in p or []] for p in (row.geometry or {}).get("coords") or []
+            ]
             shape = row.shape or Shape.read((row.geometry or {}) | {"coords": coords})
             if shape and (not row.shape or shape.crossings):
                 broken[layer, row.gid, not row.shape, shape.crossings > 0] = shape
@@ -87,7 +93,9 @@ def test_duplicates_ignore_vertex_order_and_repeats(spark, tmp_path):
         tables.box(0, 0, 4, 3.000000001),
     ]
     source = tables.write_tables(tmp_path, zones=tables.numbered([{"geometry": s} for s in shapes]))
-    assert sorted(quality.duplicate_features(spark, source).collect()) == [("zones", n, 0, 3) for n in range(3)]
+    assert sorted(quality.duplicate_features(spark, source).collect()) == [
+        ("zones", n, 0, 3) for n in range(3)
+    ]
 
 
 def test_repair_stores_other_rows_unchanged(spark, tmp_path):
@@ -95,7 +103,9 @@ def test_repair_stores_other_rows_unchanged(spark, tmp_path):
     shapes = [bow_tie, tables.box(0, 0, 9, 9, 4326), None, bow_tie | {"srid": 1}]
     parcels = tables.numbered([{"geometry": shape, "roll": "1-1"} for shape in shapes])
     store = Namespace(spark, tmp_path / "out")
-    quality.geometry_repair(spark, tables.write_tables(tmp_path / "in", parcels=parcels), store.path)
+    quality.geometry_repair(
+        spark, tables.write_tables(tmp_path / "in", parcels=parcels), store.path
+    )
     mended, *others = rows_of(store.read("parcels").orderBy("gid"))
     assert [(row.geometry, row.roll) for row in others] == [(shape, "1-1") for shape in shapes[1:]]
     assert [len(ring) for ring in Shape.read(mended.geometry).rings] == [4, 4]

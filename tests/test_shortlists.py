@@ -50,7 +50,9 @@ def test_normalized_scores(result, world):
     expected = [
         (site.gid, site.town_id, dist, pop, 0.4 * dist + 0.6 * pop)
         for sites in with_population(world)
-        for site, dist, pop in zip(sites, scaled([s.dist for s in sites]), scaled([s.pop for s in sites]))
+        for site, dist, pop in zip(
+            sites, scaled([s.dist for s in sites]), scaled([s.pop for s in sites])
+        )
     ]
     assert_same_rows(result, expected, 1e-6)
 

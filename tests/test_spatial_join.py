@@ -20,9 +20,20 @@ from tests.plain_model import Features
 def make_layer(spark, geometries, **columns):
     """The same features as a Layer and as plain rows."""
     points = geometries[0]["kind"] == "Point"
-    table = pa.table({"gid": range(len(geometries)), **columns, "geometry": pa.array(geometries, tables.GEOMETRY)})
-    rows = [SimpleNamespace(**row, shape=plain.Shape.read(row["geometry"], points)) for row in table.to_pylist()]
-    return Layer.of(usable(spark.createDataFrame(table), "gid", *columns, points=points)), Features(rows)
+    table = pa.table(
+        {
+            "gid": range(len(geometries)),
+            **columns,
+            "geometry": pa.array(geometries, tables.GEOMETRY),
+        }
+    )
+    rows = [
+        SimpleNamespace(**row, shape=plain.Shape.read(row["geometry"], points))
+        for row in table.to_pylist()
+    ]
+    return Layer.of(
+        usable(spark.createDataFrame(table), "gid", *columns, points=points)
+    ), Features(rows)
 
 
 def mixed_sizes(seed, count):
@@ -90,7 +101,11 @@ def test_totals_equal_sums_over_pairs(layers):
     (lots, lot_rows), (areas, area_rows) = layers["lots"], layers["areas"]
     sums = {"touched": ("1", TOUCHES), "reached": ("other_gid", in_buffer(500))}
     expected = [
-        (lot.gid, len(area_rows.within(lot.shape)), sum(a.gid for a in area_rows.in_buffer_of(lot.shape, 500)))
+        (
+            lot.gid,
+            len(area_rows.within(lot.shape)),
+            sum(a.gid for a in area_rows.in_buffer_of(lot.shape, 500)),
+        )
         for lot in lot_rows
     ]
     assert_same_rows(totals_nearby(lots, areas, sums).fillna(0).collect(), expected)

@@ -13,7 +13,11 @@ def mentioning(world):
 
 
 def gaps(left, right, radius):
-    return [(a.gid, b.gid, distance(b.shape, a.shape)) for a in left for b in right.within(a.shape, radius)]
+    return [
+        (a.gid, b.gid, distance(b.shape, a.shape))
+        for a in left
+        for b in right.within(a.shape, radius)
+    ]
 
 
 def summed_pop(site):
@@ -35,21 +39,29 @@ def default_rows(world):
 EXPECTED = {
     steps.permitted_use_filter: lambda w: [(z.gid, z.zona, z.uperm) for z in mentioning(w)],
     steps.distinct_zone_codes: lambda w: {(z.zona,) for z in mentioning(w)},
-    steps.zone_code_semi_join: lambda w: [(z.gid, z.zona, z.uperm) for z in permitted(w.table("zones"))],
+    steps.zone_code_semi_join: lambda w: [
+        (z.gid, z.zona, z.uperm) for z in permitted(w.table("zones"))
+    ],
     steps.buffer_anti_join: lambda w: [(z.gid, z.zona, *z.shape.box) for z in w.run.open_zones],
     steps.intersects_join: lambda w: [(p.gid, z.gid) for p in w.run.zoned for z in p.zones],
     steps.zoned_service_pairs: lambda w: gaps(w.run.zoned, w.layer("services"), 200),
     steps.proximity_anti_join: lambda w: [(p.gid, z.gid) for p in w.run.eligible for z in p.zones],
     steps.block_attribute_join: lambda w: [
-        (s.gid, b.gid, b.total_pers, *s.shape.box) for s in w.run.sites for b in s.blocks * len(s.zones)
+        (s.gid, b.gid, b.total_pers, *s.shape.box)
+        for s in w.run.sites
+        for b in s.blocks * len(s.zones)
     ],
     steps.block_attributes: lambda w: [(b.gid, b.total_pers) for b in w.table("blocks")],
     steps.left_distance_join: left_distance_rows,
     steps.buffer_join: lambda w: [
-        (s.gid, b.gid, b.total_pers) for s in w.run.sites for b in w.run.blocks.in_buffer_of(s.shape, 500)
+        (s.gid, b.gid, b.total_pers)
+        for s in w.run.sites
+        for b in w.run.blocks.in_buffer_of(s.shape, 500)
     ],
     steps.site_metrics: lambda w: [(s.gid, s.dist, summed_pop(s)) for s in w.run.sites],
-    steps.weighted_score: lambda w: [(s.gid, None if s.pop is None else s.score) for s in w.run.sites],
+    steps.weighted_score: lambda w: [
+        (s.gid, None if s.pop is None else s.score) for s in w.run.sites
+    ],
     steps.null_defaults: default_rows,
     steps.score_join_back: lambda w: [
         (s.gid, b.gid, b.total_pers, s.score) for s in w.run.sites for b in s.blocks * len(s.zones)
@@ -69,7 +81,10 @@ EXPECTED = {
 
 @pytest.mark.parametrize(
     "expected",
-    [pytest.param(rows, marks=pytest.mark.job(run=job), id=job.__name__) for job, rows in EXPECTED.items()],
+    [
+        pytest.param(rows, marks=pytest.mark.job(run=job), id=job.__name__)
+        for job, rows in EXPECTED.items()
+    ],
 )
 def test_step(result, world, expected):
     assert_same_rows(result, expected(world))

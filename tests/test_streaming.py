@@ -30,7 +30,9 @@ def registry(world):
 def alerts(world):
     sites, rows = Features(world.run.sites), []
     for change in Features(c for c in world.changes("service_changes") if c.op == "open"):
-        counts = len(world.run.open_zones.in_buffer_of(change.shape, 500)), len(sites.within(change.shape, 200))
+        counts = len(world.run.open_zones.in_buffer_of(change.shape, 500)), len(
+            sites.within(change.shape, 200)
+        )
         if any(counts):
             rows.append((change.change_id, change.gid, change.changed_at, *counts))
     return rows
@@ -53,7 +55,9 @@ def activity(world):
 def parcel_scores(world):
     last = {change.gid: change for change in world.changes("parcel_changes")}
     upserts = [change for change in last.values() if change.op == "upsert"]
-    sites = {s.gid: (True, s.k, s.score) for s in Run(**world.layers() | {"parcels": upserts}).sites}
+    sites = {
+        s.gid: (True, s.k, s.score) for s in Run(**world.layers() | {"parcels": upserts}).sites
+    }
     return [(c.gid, c.change_id, *sites.get(c.gid, (False, None, None))) for c in upserts]
 
 
@@ -91,7 +95,9 @@ def test_in_one_go(result, world, expected):
 
 
 @pytest.mark.parametrize(("job", "feed", "expected"), STREAMS)
-def test_resuming_neither_loses_nor_doubles(spark, world, tmp_path, monkeypatch, job, feed, expected):
+def test_resuming_neither_loses_nor_doubles(
+    spark, world, tmp_path, monkeypatch, job, feed, expected
+):
     for layer in world.layers():
         (tmp_path / f"{layer}.parquet").symlink_to(world.folder / f"{layer}.parquet")
     rows = pq.read_table(world.folder / f"{feed}.parquet")
@@ -102,19 +108,40 @@ def test_only_a_newer_sound_delivery_replaces_a_layer(spark, tmp_path, monkeypat
     def zones(path, count, town_id, day):
         return delivery(path, "zones", [{"ZONA": path}] * count, town_id, day)
 
-    first = [zones("newest", 3, 1, 5), zones("outdated", 4, 2, 0), zones("emptied", 2, 3, 0), zones("tie a", 1, 4, 0)]
+    first = [
+        zones("newest", 3, 1, 5),
+        zones("outdated", 4, 2, 0),
+        zones("emptied", 2, 3, 0),
+        zones("tie a", 1, 4, 0),
+    ]
     first += [zones("broken", 1, 5, 0) | {"dbf": None}]
-    second = [zones("late", 9, 1, 4), zones("update", 2, 2, 1), zones("empty", 0, 3, 1), zones("tie b", 2, 4, 0)]
+    second = [
+        zones("late", 9, 1, 4),
+        zones("update", 2, 2, 1),
+        zones("empty", 0, 3, 1),
+        zones("tie b", 2, 4, 0),
+    ]
     second += [zones("newer but broken", 1, 1, 9) | {"shx": b""}]
     tables.write_table(tmp_path / "all.parquet", "shapefiles", second + first)
     rows = pq.read_table(tmp_path / "all.parquet")
 
-    result = in_instalments(spark, stream_layer_deliveries, "shapefiles", rows, tmp_path, monkeypatch)
-    expected = [(1, 3, 1, "newest", 3), (2, 2, 0, "update", 2), (3, 2, 0, "empty", 0), (4, 2, 0, "tie b", 2)]
+    result = in_instalments(
+        spark, stream_layer_deliveries, "shapefiles", rows, tmp_path, monkeypatch
+    )
+    expected = [
+        (1, 3, 1, "newest", 3),
+        (2, 2, 0, "update", 2),
+        (3, 2, 0, "empty", 0),
+        (4, 2, 0, "tie b", 2),
+    ]
     actual = [(r.town_id, r.n_deliveries, r.n_rejected, r.path, r.n_features) for r in result]
     assert_same_rows(actual, [*expected, (5, 1, 1, None, None)])
     store = Namespace(spark, tmp_path / "out")
-    assert {row.zona for row in store.read(FEATURES_TABLE).collect()} == {"newest", "update", "tie b"}
+    assert {row.zona for row in store.read(FEATURES_TABLE).collect()} == {
+        "newest",
+        "update",
+        "tie b",
+    }
     assert store.read(QUARANTINE_TABLE).count() == 2
 
 

@@ -15,7 +15,15 @@ from tests.plain_model import Features, Run, by_town, grouped, people, position
 def merged_parcels(world):
     rolls = {parcel.gid: parcel.roll for parcel in world.table("parcels")}
     return [
-        (p.gid, p.town_id, rolls.get(p.gid), p.land_use, p.appraisal, *position(p), vars(p).get("change_id"))
+        (
+            p.gid,
+            p.town_id,
+            rolls.get(p.gid),
+            p.land_use,
+            p.appraisal,
+            *position(p),
+            vars(p).get("change_id"),
+        )
         for p in world.updated("parcels", world.changes("parcel_changes"))
     ]
 
@@ -28,7 +36,9 @@ def test_parcels_merge(result, world):
 @pytest.mark.job(run=updates.service_history)
 def test_service_history(result, world):
     expected = []
-    for gid, entries in grouped([*world.table("services"), *world.changes("service_changes")], lambda e: e.gid).items():
+    for gid, entries in grouped(
+        [*world.table("services"), *world.changes("service_changes")], lambda e: e.gid
+    ).items():
         times = [vars(entry).get("changed_at") for entry in entries] + [None]
         versions = [v for v in zip(entries, times, times[1:]) if vars(v[0]).get("op") != "close"]
         for number, (entry, start, end) in enumerate(versions, 1):
@@ -38,8 +48,13 @@ def test_service_history(result, world):
 
 @pytest.mark.job(run=updates.site_scores_refresh)
 def test_refresh_equals_a_full_run_on_the_updated_layers(result, world):
-    updated = {f"{name}s": world.updated(f"{name}s", world.changes(f"{name}_changes")) for name in ("parcel", "service")}
-    old, new = ({s.gid: s.score for s in run.sites} for run in (world.run, Run(**world.layers() | updated)))
+    updated = {
+        f"{name}s": world.updated(f"{name}s", world.changes(f"{name}_changes"))
+        for name in ("parcel", "service")
+    }
+    old, new = (
+        {s.gid: s.score for s in run.sites} for run in (world.run, Run(**world.layers() | updated))
+    )
 
     def outcome(gid):
         if gid in old and gid in new:
@@ -65,7 +80,12 @@ def test_coverage_by_month(result, world):
 
 def test_coverage_over_many_years(spark, tmp_path):
     changes = [
-        {"gid": 1, "op": op, "changed_at": tables.NEW_YEAR.replace(year), "geometry": tables.point(0, 510)}
+        {
+            "gid": 1,
+            "op": op,
+            "changed_at": tables.NEW_YEAR.replace(year),
+            "geometry": tables.point(0, 510),
+        }
         for op, year in (("open", 2020), ("close", 2026), ("open", 2027))
     ]
     source = tables.write_tables(
@@ -77,7 +97,9 @@ def test_coverage_over_many_years(spark, tmp_path):
     assert [row.covered_pop for row in rows] == [7] * 72 + [0] * 12 + [7]
 
 
-def test_a_merge_that_stopped_halfway_is_finished_by_the_next(spark, source, world, tmp_path, monkeypatch):
+def test_a_merge_that_stopped_halfway_is_finished_by_the_next(
+    spark, source, world, tmp_path, monkeypatch
+):
     patch = Namespace.patch
 
     def stop_before_the_ledger(self, name, *arguments):
@@ -89,16 +111,22 @@ def test_a_merge_that_stopped_halfway_is_finished_by_the_next(spark, source, wor
         patched.setattr(Namespace, "patch", stop_before_the_ledger)
         updates.parcels_merge(spark, source, str(tmp_path))
     for _ in range(2):
-        assert_same_rows(rows_of(updates.parcels_merge(spark, source, str(tmp_path))), merged_parcels(world))
+        assert_same_rows(
+            rows_of(updates.parcels_merge(spark, source, str(tmp_path))), merged_parcels(world)
+        )
 
-    invalid = {c.change_id for c in world.table("parcel_changes")} - {c.change_id for c in world.changes("parcel_changes")}
+    invalid = {c.change_id for c in world.table("parcel_changes")} - {
+        c.change_id for c in world.changes("parcel_changes")
+    }
     quarantined = Namespace(spark, tmp_path).read("parcel_changes_quarantine").collect()
     assert sorted(row.change_id for row in quarantined) == sorted(invalid)
 
 
 def test_refresh_updates_the_stored_result_and_can_be_repeated(spark, tmp_path):
     def feed(*changes):
-        rows = [dict(zip(("gid", "op", "geometry"), c), changed_at=tables.NEW_YEAR) for c in changes]
+        rows = [
+            dict(zip(("gid", "op", "geometry"), c), changed_at=tables.NEW_YEAR) for c in changes
+        ]
         return tables.numbered(rows, "change_id")
 
     source = tables.write_tables(
@@ -111,5 +139,7 @@ def test_refresh_updates_the_stored_result_and_can_be_repeated(spark, tmp_path):
     expected = [*[(2, 2020, 2232)] * 4, (5, 9150, 2024), (7, -201, 0), (10, 9960, 2000)]
     for _ in range(2):
         updates.site_scores_refresh(spark, source, store.path)
-        stored = store.read(RESULT_TABLE).selectExpr("gid", "geometry.coords[0][0][1].x", "puntuacion_final")
+        stored = store.read(RESULT_TABLE).selectExpr(
+            "gid", "geometry.coords[0][0][1].x", "puntuacion_final"
+        )
         assert_same_rows(stored.collect(), expected)
