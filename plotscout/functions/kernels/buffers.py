@@ -1,7 +1,8 @@
 """Polygonal buffers.
 
 A point's buffer is a regular 32-gon. A polygon's buffer is the shape, a strip outside each
-edge, and at each convex corner a fan of chords that joins the two strips.
+edge, and at each convex corner a fan of chords that joins the two strips. A shape that
+crosses itself has no single outside; its buffer reaches between `SURE_REACH` and all of the radius.
 """
 
 from __future__ import annotations

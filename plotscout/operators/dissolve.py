@@ -11,9 +11,7 @@ from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import running
 from plotscout.operators.spatial import spatial_join
-
-RUN_BYTES_SETTING = "spark.plotscout.dissolveBytes"
-DEFAULT_RUN_BYTES = 4 << 20
+from plotscout.settings import DISSOLVE_BYTES
 
 # Sort keys that keep neighbours together: ever finer squares, then the shape itself.
 _SPATIAL_ORDER = [
@@ -26,13 +24,9 @@ _SPATIAL_ORDER = [
 ]
 
 
-def _run_bytes(layer: Layer) -> int:
-    return int(layer.rows.sparkSession.conf.get(RUN_BYTES_SETTING, str(DEFAULT_RUN_BYTES)))
-
-
 def runs(layer: Layer, key: str, run_bytes: int | None = None) -> DataFrame:
     """Each key's `shapes` in spatial order, cut into arrays of bounded size numbered as `run`."""
-    run_bytes = run_bytes or _run_bytes(layer)
+    run_bytes = run_bytes or DISSOLVE_BYTES.get(layer.rows.sparkSession)
     rows = layer.select(key).rows
     if layer.n_bytes <= run_bytes:
         rows = rows.selectExpr("*", "0L AS run")
@@ -49,7 +43,8 @@ def dissolve(layer: Layer, key: str) -> Layer:
     After a pass, only the polygons that touch one from another run need merging again. Runs
     double in size with each pass, and so grow only as far as connected land demands.
     """
-    run_bytes, pending, finished = _run_bytes(layer), layer.merge_copies(by=[key]), []
+    run_bytes = DISSOLVE_BYTES.get(layer.rows.sparkSession)
+    pending, finished = layer.merge_copies(by=[key]), []
     while True:
         polygons = runs(pending, key, run_bytes).select(
             key, "run", F.posexplode(union_polygons("shapes")).alias("position", "shape")

@@ -21,28 +21,24 @@ from plotscout.functions.geometry import trimmed
 from plotscout.functions.sql import BOUNDS, CENTRE_X, CENTRE_Y, computed_once, length, number
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
-
-BROADCAST_BYTES_SETTING = "spark.plotscout.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+from plotscout.settings import BROADCAST_BYTES
 
 # Distance between the centres of the two boxes of a pair.
 CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
 
 # As powers of two: each level's cells are 8 times wider than the last, a left feature is at most
-# a quarter of a cell wide, and a right feature at most 16 cells.
-_LEVEL_STEP, _LEFT_SPAN, _RIGHT_SPAN = 3, -2, 4
+# a quarter of a cell wide, and a right feature may span from 16 to 128 cells.
+_LEVEL_STEP, _LEFT_SPAN, _RIGHT_SPANS = 3, -2, range(4, 8)
 _ROUNDING_SLACK = 0.01
 _KEY_BYTES = 32
 _TRIM_ABOVE_BYTES = 1024
+_LEVEL_COLUMNS = "_level, _cell, _overhang, _has_partners"
 
 
-def boxes_within(radius: float | str) -> str:
+def boxes_within(radius: float) -> str:
     """SQL that tells whether the two boxes of a pair are within a radius along both axes."""
-    return " AND ".join(
-        f"{one}{axis}min - {two}{axis}max <= {number(radius)}"
-        for axis in "xy"
-        for one, two in (("", "other_"), ("other_", ""))
-    )
+    gaps = ["xmin - other_xmax", "other_xmin - xmax", "ymin - other_ymax", "other_ymin - ymax"]
+    return " AND ".join(f"{gap} <= {number(radius)}" for gap in gaps)
 
 
 def circle_gap(circle: str, left: Layer, right: Layer, centre_gap: str = CENTRE_GAP) -> str:
@@ -57,17 +53,29 @@ def circle_gap(circle: str, left: Layer, right: Layer, centre_gap: str = CENTRE_
 
 def _cell_key(column: str, row: str) -> str:
     """Level, column and row in one long: 5, 29 and 29 bits."""
-    return f"shiftleft(shiftleft(bigint(_level), 29) + {column}, 29) + {row}"
+    return f"shiftleft(shiftleft(bigint(_level), 29) + {column}, 29) + {row} AS cell"
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """Cell sizes and levels for joining two layers, from their measured feature sizes."""
+    """Cell sizes and levels for joining two layers, from their measured feature sizes.
+
+    The finest cells are 2^`finest` wide, and a right feature spans at most 2^`right_span` cells.
+    """
 
     left: Layer
     right: Layer
     radius: float
     finest: int
+    right_span: int
+
+    @classmethod
+    def fitted(cls, left: Layer, right: Layer, radius: float, cell_size: float | None) -> _Grid:
+        """The grid that copies the least: a wider span spares the left layer its coarser levels."""
+        cell_size = cell_size or 1.5 * radius + 2 * (left.typical_size + right.typical_size)
+        finest = max(0, math.floor(math.log2(cell_size)))
+        grids = (cls(left, right, radius, finest, span) for span in _RIGHT_SPANS)
+        return min(grids, key=lambda grid: grid.cover_bytes + grid.homes_each * left.n_bytes)
 
     def cell(self, level: int) -> float:
         return 2.0 ** (self.finest + _LEVEL_STEP * level)
@@ -75,24 +83,37 @@ class _Grid:
     def level(self, size: int, span: int) -> int:
         return max(0, math.ceil((size - span - self.finest) / _LEVEL_STEP))
 
-    def levels(self, layer: Layer, span: int) -> set[int]:
-        return {self.level(size, span) for size in layer.bytes_by_size} or {0}
-
     def overhang(self, level: int) -> float:
         """How far a left feature can stick out of its cell."""
         sizes = [size for size in self.left.bytes_by_size if self.level(size, _LEFT_SPAN) <= level]
         return 2.0 ** max(sizes, default=0) / 2 + _ROUNDING_SLACK
 
+    @property
+    def left_levels(self) -> set[int]:
+        return {self.level(size, _LEFT_SPAN) for size in self.left.bytes_by_size} or {0}
+
+    @property
+    def right_levels(self) -> set[int]:
+        return {self.level(size, self.right_span) for size in self.right.bytes_by_size} or {0}
+
+    @property
+    def homes_each(self) -> int:
+        """The most cells that a left feature is filed under."""
+        return len(self.right_levels | {0})
+
+    @property
     def cover_bytes(self) -> float:
         """Upper bound on the size of the right layer once it is copied to its cells."""
         total = 0.0
         for size, n_bytes in self.right.bytes_by_size.items():
-            own = self.level(size, _RIGHT_SPAN)
-            for level in {max(own, level) for level in self.levels(self.left, _LEFT_SPAN)} | {own}:
+            own = self.level(size, self.right_span)
+            for level in {own, *(max(own, level) for level in self.left_levels)}:
                 width = 2.0**size + 2 * (self.radius + self.overhang(level))
                 total += n_bytes * (math.ceil(width / self.cell(level)) + 1) ** 2
-        return total * max(len(self.right.rows.columns) + 2, self.right.width) / self.right.width
+        columns = len(self.right.rows.columns) + _KEY_BYTES // 8
+        return total * max(columns / self.right.width, 1)
 
+    @property
     def worth_trimming(self) -> bool:
         """Whether some right shape may be both detailed and wider than what a cell sees of it."""
         widest = 2.0 ** max(self.right.bytes_by_size, default=0)
@@ -101,11 +122,10 @@ class _Grid:
 
     def _at_levels(self, rows: DataFrame, span: int, partner_levels: set[int]) -> DataFrame:
         """Each feature at its own level, and at the coarser ones that the other layer uses."""
-        used = self.levels(self.left, _LEFT_SPAN) | self.levels(self.right, _RIGHT_SPAN)
         levels = ", ".join(
             f"({level}, {number(self.cell(level))}, {number(self.overhang(level))}, "
             f"{level in partner_levels})"
-            for level in sorted(used)
+            for level in sorted(self.left_levels | self.right_levels)
         )
         # Bounds are never null. Saying so keeps the join's generated code small enough to compile.
         bounds = [name for name in BOUNDS if name in rows.columns]
@@ -115,15 +135,14 @@ class _Grid:
             f"coalesce({CENTRE_X}, 0D) AS centre_x",
             f"coalesce({CENTRE_Y}, 0D) AS centre_y",
             f"greatest(ceil(({SIZE_CLASS} - {span + self.finest}) / {_LEVEL_STEP}), 0) AS _own",
-            f"inline(array({levels})) AS (_level, _cell, _overhang, _has_partners)",
+            f"inline(array({levels})) AS ({_LEVEL_COLUMNS})",
         ).where("_level = _own OR (_level > _own AND _has_partners)")
 
     def homes(self, rows: DataFrame) -> DataFrame:
         """Left features keyed by the cell of their centre."""
-        key = _cell_key(f"floor({CENTRE_X} / _cell)", f"floor({CENTRE_Y} / _cell)")
-        return self._at_levels(rows, _LEFT_SPAN, self.levels(self.right, _RIGHT_SPAN)).selectExpr(
-            "* EXCEPT (_own, _level, _cell, _overhang, _has_partners)",
-            f"{key} AS cell",
+        return self._at_levels(rows, _LEFT_SPAN, self.right_levels).selectExpr(
+            f"* EXCEPT (_own, {_LEVEL_COLUMNS})",
+            _cell_key("floor(centre_x / _cell)", "floor(centre_y / _cell)"),
             "_level <=> _own AS at_own_level",
         )
 
@@ -132,20 +151,20 @@ class _Grid:
 
         Those left features lie in the square given by `mid_x`, `mid_y` and `half`.
         """
-        rows = self._at_levels(self.right.rows, _RIGHT_SPAN, self.levels(self.left, _LEFT_SPAN))
         reach = f"({number(self.radius)} + _overhang)"
-        for axis in "xy":
-            low, high = f"({axis}min - {reach}) / _cell", f"({axis}max + {reach}) / _cell"
-            rows = rows.selectExpr(
-                "*", f"explode(sequence(floor({low}), floor({high}))) AS _{axis}"
+        columns = f"sequence(floor((xmin - {reach}) / _cell), floor((xmax + {reach}) / _cell))"
+        rows = f"sequence(floor((ymin - {reach}) / _cell), floor((ymax + {reach}) / _cell))"
+        return (
+            self._at_levels(self.right.rows, self.right_span, self.left_levels)
+            .selectExpr("*", f"explode({columns}) AS _x", f"explode({rows}) AS _y")
+            .selectExpr(
+                f"* EXCEPT (_own, {_LEVEL_COLUMNS}, _x, _y)",
+                _cell_key("_x", "_y"),
+                "_level <=> _own AS at_own_level",
+                "(_x + 0.5D) * _cell AS mid_x",
+                "(_y + 0.5D) * _cell AS mid_y",
+                "_cell / 2 + _overhang AS half",
             )
-        return rows.selectExpr(
-            "* EXCEPT (_own, _level, _cell, _overhang, _has_partners, _x, _y)",
-            f"{_cell_key('_x', '_y')} AS cell",
-            "_level <=> _own AS at_own_level",
-            "(_x + 0.5D) * _cell AS mid_x",
-            "(_y + 0.5D) * _cell AS mid_y",
-            "_cell / 2 + _overhang AS half",
         )
 
 
@@ -186,30 +205,30 @@ def grid_join(
     """
     if not 0 <= radius < math.inf:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
-    setting = left.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    cell_size = cell_size or 1.5 * radius + 2 * (left.typical_size + right.typical_size)
-    grid = _Grid(left, right, radius, max(0, math.floor(math.log2(cell_size))))
-    if grid.cover_bytes() > int(setting):
-        grid = _Grid(left.materialized(), right.materialized(), radius, grid.finest)
-    small_right = grid.cover_bytes() <= int(setting)
-    most_homes = grid.left.count * (len(grid.levels(grid.right, _RIGHT_SPAN)) + 1)
+    budget = BROADCAST_BYTES.get(left.rows.sparkSession)
+    grid = _Grid.fitted(left, right, radius, cell_size)
+    if grid.cover_bytes > budget:
+        grid = _Grid.fitted(left.materialized(), right.materialized(), radius, cell_size)
+
+    def refined(covers: DataFrame) -> DataFrame:
+        covers = prune(covers) if prune else covers
+        return _trim(covers, radius) if grid.worth_trimming else covers
 
     keys = ["cell", *on]
-    homes = grid.homes(grid.left.spread() if small_right else grid.left.rows)
-    covers = grid.covers()
-    if not small_right:
-        if most_homes * _KEY_BYTES <= int(setting):
+    if grid.cover_bytes <= budget:
+        homes, covers, strategy = (
+            grid.homes(grid.left.spread()), refined(grid.covers()), "broadcast"
+        )
+    else:
+        homes, covers, strategy = grid.homes(grid.left.rows), grid.covers(), "merge"
+        most_homes = grid.left.count * grid.homes_each
+        if most_homes * _KEY_BYTES <= budget:  # a small batch against a large layer
             covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
-        hot = hot_keys(homes, covers, keys, most_homes + grid.cover_bytes() / _KEY_BYTES)
-    if prune:
-        covers = prune(covers)
-    if grid.worth_trimming():
-        covers = _trim(covers, radius)
-    if not small_right:
-        homes, covers = salted(homes, hot, keys, True), salted(covers, hot, keys, False)
+        hot = hot_keys(homes, covers, keys, most_homes + grid.cover_bytes / _KEY_BYTES)
+        homes = salted(homes, hot, keys, is_left=True)
+        covers = salted(refined(covers), hot, keys, is_left=False)
         keys.append("salt")
 
-    covers = covers.toDF(*(f"other_{name}" for name in covers.columns))
     condition = [
         *(f"{key} = other_{key}" for key in keys),
         boxes_within(radius),
@@ -217,10 +236,7 @@ def grid_join(
         "(at_own_level OR other_at_own_level)",
         where,
     ]
-    pairs = homes.join(
-        covers.hint("broadcast" if small_right else "merge"),
-        F.expr(" AND ".join(condition)),
-        "left" if outer else "inner",
-    )
+    covers = covers.toDF(*(f"other_{name}" for name in covers.columns)).hint(strategy)
+    pairs = homes.join(covers, F.expr(" AND ".join(condition)), "left" if outer else "inner")
     spent = ("cell", "salt", "at_own_level", "mid_x", "mid_y", "half")
     return pairs.drop(*spent, *(f"other_{name}" for name in spent))

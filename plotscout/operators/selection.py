@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import to_geometry
-from plotscout.functions.sql import OUTLINE, rounded
+from plotscout.functions.sql import rounded
 from plotscout.functions.text import mentions
 from plotscout.operators.frames import require_columns
 from plotscout.operators.layer import Layer, usable
@@ -224,8 +224,8 @@ class Selection:
         )
 
     def candidate_shapes(self, *columns: str) -> Layer:
-        """The candidates as a stored layer, with `gid` and the given columns."""
-        return Layer.of(self.candidates(shapes=True).selectExpr("gid", *columns, *OUTLINE))
+        """The candidates as a layer, with `gid` and the given columns."""
+        return self.parcels.with_rows(self.candidates(shapes=True)).select("gid", *columns)
 
     def candidate_centres(self, *columns: str) -> Layer:
         """The candidates' centres as a layer of points, with `gid` and the given columns."""

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.operators.frames import summarize
+from plotscout.settings import HOT_KEY_ROWS
 
-HOT_KEY_ROWS_SETTING = "spark.plotscout.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
 MOST_HOT_KEYS = 200_000
 
 
 def _slice_rows(rows: DataFrame, most_rows: float) -> int:
-    setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-    return max(int(setting), int(most_rows / MOST_HOT_KEYS) + 1)
+    return max(HOT_KEY_ROWS.get(rows.sparkSession), int(most_rows / MOST_HOT_KEYS) + 1)
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], most_rows: float) -> DataFrame:

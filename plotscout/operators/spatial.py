@@ -54,7 +54,7 @@ def in_buffer(radius: float, per_row: str | None = None) -> Predicate:
 
 def roughly_within(near: float, far: float) -> Predicate:
     """Passes all pairs within `near` and none beyond `far`, so bounds settle nearly all."""
-    return within(near)._replace(sure_share=far / near)
+    return within(near)._replace(sure_share=far / near if near else 1.0)
 
 
 TOUCHES = within(0)
@@ -73,44 +73,51 @@ def _only_if(needed: str, columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"if({needed}, {name}, NULL)") for name in columns]
 
 
+def _verdict_of_bounds(test: Predicate, left: Layer, right: Layer) -> str:
+    """SQL that is true or false where a pair's bounds settle the test, and null where not."""
+    at_most, at_least = (circle_gap(circle, left, right, "_gap") for circle in ("r_in", "r_out"))
+    return f"""CASE
+        WHEN {at_most} <= {number(test.sure_share)} * {test.radius_sql} THEN true
+        WHEN {at_least} <= {test.radius_sql} AND {boxes_within(test.radius)} THEN NULL
+        ELSE false
+    END"""
+
+
+def _exact_test(test: Predicate, operands: Sequence[str], radius: Column) -> Column:
+    if len(operands) == 2:
+        return (touches_buffer if test.buffered else shapes_within)(*operands, radius)
+    if test.buffered:
+        return touches_point_buffer(*operands, radius)
+    return distance_to_point(*operands) <= radius
+
+
 def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
     """Adds to a grid join of two layers a column for each predicate: whether the pair passes it."""
-    inner, outer = (circle_gap(circle, left, right, "_gap") for circle in ("r_in", "r_out"))
-    sure = {
-        name: f"{inner} <= {number(t.sure_share)} * {t.radius_sql}" for name, t in tests.items()
-    }
-    pairs = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap")
+    pairs = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap").selectExpr(
+        "* EXCEPT (_gap)",
+        *(f"{_verdict_of_bounds(test, left, right)} AS {name}" for name, test in tests.items()),
+    )
     if left.points and right.points and not any(test.buffered for test in tests.values()):
-        return pairs.selectExpr("* EXCEPT (_gap)", *(f"({sure[n]}) <=> true AS {n}" for n in tests))
-
-    # The bounds' verdict is null where they leave the answer open; only then are shapes copied.
-    possible = {
-        n: f"{outer} <= {t.radius_sql} AND {boxes_within(t.radius)}" for n, t in tests.items()
-    }
-    bounded = (
-        f"CASE WHEN {sure[n]} THEN true WHEN {possible[n]} THEN NULL ELSE false END AS _{n}"
-        for n in tests
+        return pairs
+
+    # Shapes are copied out of the join only for the pairs that are still open.
+    is_open = " OR ".join(f"{name} IS NULL" for name in tests)
+    operands = [f"_{name}" for name in _operands(left, right)]
+    pairs = pairs.selectExpr(
+        "*", *(f"if({is_open}, {name[1:]}, NULL) AS {name}" for name in operands)
     )
-    undecided = " OR ".join(f"_{name} IS NULL" for name in tests)
-    operands = {
-        f"_{name}": f"if({undecided}, {name}, NULL) AS _{name}" for name in _operands(left, right)
-    }
-    pairs = pairs.selectExpr("*", *bounded).selectExpr("*", *operands.values())
     given = " AND ".join(f"{name} IS NOT NULL" for name in operands)
+    verdicts = {}
+    for name, test in tests.items():
+        radius = F.expr(f"if({name} IS NULL AND {given}, {test.radius_sql}, NULL)")
+        verdicts[name] = F.coalesce(name, _exact_test(test, operands, radius))
+    return pairs.withColumns(verdicts).drop(*operands)
+
 
-    def verdict(name: str, test: Predicate) -> Column:
-        radius = F.expr(f"if(_{name} IS NULL AND {given}, {test.radius_sql}, NULL)")
-        if not (left.points or right.points):
-            exact = (touches_buffer if test.buffered else shapes_within)(*operands, radius)
-        elif test.buffered:
-            exact = touches_point_buffer(*operands, radius)
-        else:
-            exact = distance_to_point(*operands) <= radius
-        return F.coalesce(f"_{name}", exact).alias(name)
-
-    working = ", ".join(["_gap", *operands, *(f"_{name}" for name in tests)])
-    return pairs.select(
-        F.expr(f"* EXCEPT ({working})"), *(verdict(*item) for item in tests.items())
+def passing(tested: DataFrame, name: str) -> DataFrame:
+    """The pairs that pass one of `with_tests`; a plain filter would run the test a second time."""
+    return (
+        tested.select("*", computed_once("_keep", F.expr(name))).where("_keep").drop("_keep", name)
     )
 
 
@@ -143,9 +150,7 @@ def spatial_join(
         raise ValueError(f"Unknown join type {how!r}")
     left = left if how == "inner" else left.materialized()
     pairs = grid_join(left, right, predicate.radius, limit=predicate.radius_sql, **options)
-    tested = with_tests(pairs, left, right, passes=predicate)
-    tested = tested.select("*", computed_once("matches", F.col("passes")))
-    matched = tested.where("matches").drop("passes", "matches", *_PAIR_ONLY)
+    matched = passing(with_tests(pairs, left, right, passes=predicate), "passes").drop(*_PAIR_ONLY)
     if how == "inner":
         return matched
     matched = matched.drop(*(name for name in left.rows.columns if name not in key))

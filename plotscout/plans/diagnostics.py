@@ -162,7 +162,7 @@ def zone_score_summary(
 ) -> DataFrame:
     """For each open zone, how many candidates touch it and how good they are."""
     selection = read_selection(spark, source, rules)
-    sites = selection.parcels.with_rows(selection.candidates(shapes=True))
+    sites = selection.candidate_shapes("score")
     outlines = sites.merge_copies("min(gid) AS gid", by=["score"])
     by_zone = summarize(
         spatial_join(outlines, selection.open_zones.select("gid")),

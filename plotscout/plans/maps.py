@@ -92,7 +92,7 @@ def score_vector_tiles(
     The stored list also names that `folder`, and is replaced only once all tiles are written.
     """
     selection = read_selection(spark, source, rules)
-    sites = selection.parcels.with_rows(selection.candidates(shapes=True)).spread()
+    sites = selection.candidate_shapes("score").spread()
     sites = sites.withColumn("shape", uncrossed("shape"))
     store = Namespace.for_output(spark, output)
     folder = f"{store.uri()}/vector_tile_files/{uuid.uuid4().hex}"

@@ -63,9 +63,7 @@ def sequential_site_rollout(
     """
     selection = read_selection(spark, source, rules)
     zones = selection.open_zones.merge_copies("min(gid) AS gid").materialized()
-    sites = selection.parcels.with_rows(selection.candidates(shapes=True)).select(
-        "gid", "dist", "pop"
-    )
+    sites = selection.candidate_shapes("dist", "pop")
     links = materialize(
         spatial_join(sites, zones).selectExpr(*sites.rows.columns, "other_gid AS zone_gid")
     )
@@ -101,7 +99,7 @@ def max_coverage_sites(
     inhabited = selection.blocks.where("total_pers != 0")
     unserved = with_nearest_distance(inhabited, selection.services, reach).where("dist IS NULL")
     homes = unserved.merge_copies("sum(total_pers) AS people", "min(gid) AS gid", by=["town_id"])
-    sites = selection.parcels.with_rows(selection.candidates(shapes=True))
+    sites = selection.candidate_shapes("town_id")
     sites = sites.merge_copies("min(gid) AS gid", by=["town_id"])
     pairs = spatial_join(sites, homes, within(reach), on=["town_id"])
     pairs = scratch_table(

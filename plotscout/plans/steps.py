@@ -7,9 +7,8 @@ that those counts stand for, repeated rows included, and end in the same scores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plotscout.functions.sql import BOX, computed_once, vertex_count
+from plotscout.functions.sql import BOX, vertex_count
 from plotscout.functions.text import mentions
 from plotscout.operators.frames import summarize
 from plotscout.operators.grid import grid_join
@@ -20,6 +19,7 @@ from plotscout.operators.spatial import (
     TOUCHES,
     distance_join,
     in_buffer,
+    passing,
     spatial_join,
     with_tests,
     within,
@@ -211,8 +211,9 @@ def pair_intersects(spark: SparkSession, source: str, gap: float = 50.0) -> Data
     parcels, zones = read_layers(spark, source, parcels=[], zones=[])
     pairs = grid_join(parcels, zones, gap)
     pairs = with_tests(pairs, parcels, zones, near=within(gap), intersects=TOUCHES)
-    pairs = pairs.select("*", computed_once("wanted", F.col("near"))).where("wanted")
-    return pairs.selectExpr("gid AS parcel_gid", "other_gid AS zone_gid", "intersects")
+    return passing(pairs, "near").selectExpr(
+        "gid AS parcel_gid", "other_gid AS zone_gid", "intersects"
+    )
 
 
 def pair_within_distance(

@@ -24,6 +24,7 @@ from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID, national_srid
 from plotscout.functions.geometry import COORDS
 from plotscout.operators.frames import summarize
 from plotscout.runtime import fresh_folder, materialize, materialize_with
+from plotscout.settings import SHAPEFILE_RANGE_BYTES
 from plotscout.sources.files import SharedFiles
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import (
@@ -33,9 +34,7 @@ from plotscout.sources.shapefile_format import (
     Shapefile,
 )
 
-RANGE_BYTES_SETTING = "spark.plotscout.shapefileRangeBytes"
-DEFAULT_RANGE_BYTES = 8 << 20
-RANGES_PER_TASK = 8
+BYTES_PER_TASK = 64 << 20
 MOST_FIELDS = 2_000
 
 BINARY_FILES, TEXT_FILES = ("shp", "shx", "dbf"), ("prj", "cpg")
@@ -134,7 +133,7 @@ def _check_ranges(row: dict, parts: dict, range_bytes: int, decode: bool) -> Ite
 
 
 def _check(sets: DataFrame, decode: bool) -> DataFrame:
-    setting = int(sets.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    range_bytes = SHAPEFILE_RANGE_BYTES.get(sets.sparkSession)
     schema = StructType.fromDDL(_CHECKED)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +142,7 @@ def _check(sets: DataFrame, decode: bool) -> DataFrame:
             ranges = []
             for row in batch.to_pylist():
                 with _contents(row, files) as parts:
-                    ranges += _check_ranges(row, parts, setting, decode)
+                    ranges += _check_ranges(row, parts, range_bytes, decode)
             yield pa.RecordBatch.from_pylist(ranges, to_arrow_schema(schema))
 
     return sets.mapInArrow(check, schema)
@@ -170,7 +169,7 @@ def _decode(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterat
 
 def _tasks(spark: SparkSession, n_bytes: int | None) -> int:
     """Spark cannot see the size of the files behind a row, so it is told how many tasks to use."""
-    wanted = (n_bytes or 0) // (DEFAULT_RANGE_BYTES * RANGES_PER_TASK)
+    wanted = (n_bytes or 0) // BYTES_PER_TASK
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 

@@ -55,7 +55,7 @@ def stream_opening_alerts(
     zones, sites = concurrently(
         spark,
         selection.open_zones.merge_copies().materialized,
-        selection.parcels.with_rows(selection.candidates(shapes=True)).merge_copies().materialized,
+        selection.candidate_shapes().merge_copies().materialized,
     )
 
     def alert(batch: DataFrame) -> None:

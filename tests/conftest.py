@@ -8,19 +8,24 @@ from pathlib import Path
 
 import pytest
 
-from plotscout.operators.grid import BROADCAST_BYTES_SETTING
-from plotscout.operators.skew import HOT_KEY_ROWS_SETTING
+from plotscout import settings
 from plotscout.session import build_session
 from tests import tables
 from tests.checks import rows_of
 from tests.plain_model import World
 
+LOCAL = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+}
 # Settings under which small tables take the paths meant for large ones.
 AS_IF_LARGE = {
-    BROADCAST_BYTES_SETTING: "0",
-    HOT_KEY_ROWS_SETTING: "20",
-    "spark.plotscout.dissolveBytes": "600",
-    "spark.plotscout.shapefileRangeBytes": "400",
+    settings.BROADCAST_BYTES.name: "0",
+    settings.HOT_KEY_ROWS.name: "20",
+    settings.DISSOLVE_BYTES.name: "600",
+    settings.SHAPEFILE_RANGE_BYTES.name: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
@@ -35,8 +40,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    session = build_session("local[*]", LOCAL)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

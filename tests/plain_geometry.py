@@ -192,8 +192,6 @@ def buffer_pieces(shape: Shape, r: float) -> list[Shape]:
         for polygon in shape.polygons
         for number, ring in enumerate(polygon)
     ]
-    if shape.crossings:  # the outside changes sides along a crossed ring
-        rings += [ring[::-1] for ring in rings]
     pieces = []
     for ring in rings:
         corners = [complex(*a) for a, b in zip(ring, ring[1:]) if a != b]
@@ -213,6 +211,8 @@ def in_buffer(shape: Shape, around: Shape, r: float) -> bool:
         return True
     if not 0.98 * r < (gap := distance(shape, around)) <= r:
         return gap <= r
+    if around.crossings and gap <= 0.989 * r:  # its strips may face inward, but this much is sure
+        return True
     close = [p for p in buffer_pieces(around, r) if box_gaps(np.array([p.box]), shape.box)[0] == 0]
     return any(distance.__wrapped__(piece, shape) == 0 for piece in close)
 
