@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from plotscout.functions.sql import length, number
+from plotscout.functions.sql import BOX, length, number
 from plotscout.operators.components import connected_components
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer
-from plotscout.operators.nearest import nearest_point
+from plotscout.operators.nearest import nearest_pairs, nearest_point
 from plotscout.operators.spatial import spatial_join, within
 from plotscout.runtime import concurrently, materialize
 
@@ -20,65 +20,58 @@ _SQUARES_PER_RADIUS = 1.5
 _SQUARE = ["square_x", "square_y"]
 # Each pair of squares that can hold neighbours, seen from one of the two, and a square itself.
 _STEPS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) >= (0, 0)]
+# A square's westernmost, southernmost, easternmost and northernmost points.
+_TIPS = """array(
+    min_by(struct(xmin AS x, ymin AS y), xmin), min_by(struct(xmin AS x, ymin AS y), ymin),
+    max_by(struct(xmin AS x, ymin AS y), xmin), max_by(struct(xmin AS x, ymin AS y), ymin)
+)"""
 
 
 def _spots(points: Layer, radius: float, min_points: int) -> Layer:
     """The distinct positions, each with its lowest gid, its square and whether it is `core`."""
     side = number(radius / _SQUARES_PER_RADIUS)
     spots = points.merge_copies("min(gid) AS gid")
-    rows = spots.rows.selectExpr("*", *(f"floor({a}min / {side}) AS square_{a}" for a in "xy"))
+    rows = spots.rows.selectExpr(
+        "*", f"floor(xmin / {side}) AS square_x", f"floor(ymin / {side}) AS square_y"
+    )
     rows = rows.join(summarize(rows, _SQUARE, "sum(copies) AS in_square"), _SQUARE)
     sparse = spots.with_rows(rows.where(f"in_square < {min_points:d}"))
-    counts = summarize(
-        spatial_join(sparse, spots, within(radius)), ["gid"], "sum(other_copies) AS n"
-    )
-    rows = rows.join(counts, "gid", "left")
+    neighbours = spatial_join(sparse, spots, within(radius))
+    rows = rows.join(summarize(neighbours, ["gid"], "sum(other_copies) AS n"), "gid", "left")
     return Layer.of(rows.selectExpr("*", f"coalesce(n, in_square) >= {min_points:d} AS core"))
 
 
-def _gap_to_box(tips: str) -> str:
-    """Distance from a point to the box spanned by a square's west, south, east and north tips."""
-    return length(
-        f"greatest({tips}[0].x - xmin, xmin - {tips}[2].x, 0D)",
-        f"greatest({tips}[1].y - ymin, ymin - {tips}[3].y, 0D)",
-    )
-
-
-def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
-    """`cluster_id` for each core spot's `gid`."""
+def _links(cores: Layer, squares: DataFrame, radius: float) -> DataFrame:
+    """The pairs `a` and `b` of squares that hold cores within `radius` of each other."""
     reach = number(radius)
-    tips = [
-        f"{end}_by(struct(xmin AS x, ymin AS y), {axis}min)"
-        for end in ("min", "max")
-        for axis in "xy"
-    ]
-    squares = summarize(cores, _SQUARE, "min(gid) AS a", f"array({', '.join(tips)}) AS tips")
-    squares = materialize(squares)
     shifted = squares.selectExpr("*", f"inline(array({', '.join(map(str, _STEPS))})) AS (dx, dy)")
     shifted = shifted.selectExpr(
-        "square_x + dx AS square_x", "square_y + dy AS square_y", "a AS b", "tips AS other_tips"
-    )
-    tips_meet = (
-        f"exists(tips, p -> exists(other_tips, q -> {length('p.x - q.x', 'p.y - q.y')} <= {reach}))"
+        "square_x + dx AS square_x", "square_y + dy AS square_y", "a AS b", "tips AS b_tips"
     )
+    close = f"{length('p.x - q.x', 'p.y - q.y')} <= {reach}"
     pairs = squares.join(shifted, _SQUARE).selectExpr(
-        "a", "b", "tips", "other_tips", f"{tips_meet} AS sure"
+        "a", "b", "b_tips", f"exists(tips, p -> exists(b_tips, q -> {close})) AS tips_meet"
     )
 
-    # Where the outermost points do not link two squares, the points that face each other might.
-    members = cores.join(squares, _SQUARE).selectExpr("a", "xmin", "ymin")
-    doubtful = pairs.where("NOT sure")
-    near_side = doubtful.join(members, "a").where(f"{_gap_to_box('other_tips')} <= {reach}")
-    far_side = doubtful.join(members.withColumnRenamed("a", "b"), "b")
-    far_side = far_side.where(f"{_gap_to_box('tips')} <= {reach}")
-    facing = near_side.join(far_side.selectExpr("a", "b", "xmin AS x", "ymin AS y"), ["a", "b"])
-    linked = (
-        facing.where(f"{length('xmin - x', 'ymin - y')} <= {reach}").select("a", "b").distinct()
+    # Where the tips do not link two squares, the cores that face the other square still might.
+    members = cores.rows.join(squares, _SQUARE)
+    gap_to_box = length(
+        "greatest(b_tips[0].x - xmin, xmin - b_tips[2].x, 0D)",
+        "greatest(b_tips[1].y - ymin, ymin - b_tips[3].y, 0D)",
     )
+    facing = pairs.where("NOT tips_meet").join(members, "a").where(f"{gap_to_box} <= {reach}")
+    targets = cores.with_rows(members.selectExpr("a AS b", *BOX))
+    gaps = nearest_pairs(Layer.of(facing.select("a", "b", *BOX)), targets, radius, on=["b"])
+    linked = [pairs.where("tips_meet"), gaps.where("dist IS NOT NULL")]
+    return stack(found.select("a", "b") for found in linked).distinct()
 
-    clusters = connected_components(pairs.where("sure").select("a", "b").union(linked))
+
+def _core_clusters(cores: Layer, radius: float) -> DataFrame:
+    """Each core spot's gid as `nearest_gid`, with its `cluster_id`."""
+    squares = materialize(summarize(cores.rows, _SQUARE, "min(gid) AS a", f"{_TIPS} AS tips"))
+    clusters = connected_components(_links(cores, squares, radius))
     named = squares.join(clusters.selectExpr("node AS a", "component AS cluster_id"), "a")
-    return cores.join(named, _SQUARE).select("gid", "cluster_id")
+    return cores.rows.join(named, _SQUARE).selectExpr("gid AS nearest_gid", "cluster_id")
 
 
 def density_clusters(points: Layer, radius: float, min_points: int) -> DataFrame:
@@ -90,15 +83,13 @@ def density_clusters(points: Layer, radius: float, min_points: int) -> DataFrame
     """
     spots = _spots(points, radius, min_points)
     cores, others = spots.where("core"), spots.where("NOT core")
+    spot = ["xmin", "ymin"]
     clusters, attached = concurrently(
         points.rows.sparkSession,
-        lambda: _core_clusters(cores.rows, radius).withColumnRenamed("gid", "nearest_gid"),
-        lambda: materialize(nearest_point(others, cores, radius, ["xmin", "ymin", "core"])),
-    )
-    anchors = stack([cores.rows.selectExpr("xmin", "ymin", "core", "gid AS nearest_gid"), attached])
-    roles = points.rows.join(anchors.join(clusters, "nearest_gid", "left"), ["xmin", "ymin"])
-    return roles.selectExpr(
-        "gid",
-        "if(core, 'core', if(cluster_id IS NULL, 'isolated', 'border')) AS role",
-        "cluster_id",
+        lambda: _core_clusters(cores, radius),
+        lambda: materialize(nearest_point(others, cores, radius, [*spot, "core"])),
     )
+    anchors = stack([cores.rows.selectExpr(*spot, "core", "gid AS nearest_gid"), attached])
+    role = "if(core, 'core', if(cluster_id IS NULL, 'isolated', 'border')) AS role"
+    labelled = points.rows.join(anchors.join(clusters, "nearest_gid", "left"), spot)
+    return labelled.selectExpr("gid", role, "cluster_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import shape_bounds, union_polygons
 from plotscout.functions.sql import CENTRE_X, CENTRE_Y, fields_of
-from plotscout.operators.frames import stack, summarize
+from plotscout.operators.frames import matching, stack, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import running
 from plotscout.operators.spatial import spatial_join
@@ -53,10 +53,8 @@ def dissolve(layer: Layer, key: str) -> Layer:
         merged = Layer.of(polygons.select("*", fields_of(shape_bounds("shape"))))
         if pending.n_bytes <= run_bytes:
             break
-        contacts = spatial_join(merged, merged, on=[key]).where("run != other_run")
-        pending = Layer.of(merged.rows.join(contacts.select(key, "gid"), [key, "gid"], "left_semi"))
-        finished.append(
-            merged.rows.join(pending.rows.select(key, "gid"), [key, "gid"], "left_anti")
-        )
+        contacts = spatial_join(merged, merged, on=[key], where="run != other_run")
+        pending = Layer.of(matching(merged.rows, contacts.select(key, "gid")))
+        finished.append(matching(merged.rows, pending.rows.select(key, "gid"), "left_anti"))
         run_bytes *= 2
     return (Layer.of(stack([merged.rows, *finished])) if finished else merged).select(key)

@@ -6,6 +6,8 @@ residents then make the best exchange of one site, until none lowers the cost by
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,15 +37,13 @@ def _first_choice(sites: pa.Table, homes: pa.Table, count: int) -> pa.Table:
         before = cost
         for slot in range(len(chosen)):
             others = chosen[:slot] + chosen[slot + 1 :]
-            costs = (
-                (np.minimum(trips, np.vstack([today, trips[others]]).min(axis=0)) * people).sum(1)
-            )
+            without = np.vstack([today, trips[others]]).min(axis=0)
+            costs = (np.minimum(trips, without) * people).sum(axis=1)
             costs[others] = np.inf
             chosen[slot], cost = int(costs.argmin()), costs.min()
         if cost >= before:
             break
-    picked = sites.take(pa.array(chosen, pa.int64()))
-    return picked.select(["town_id", "gid", "xmin", "ymin"])
+    return sites.take(pa.array(chosen, pa.int64())).select(["town_id", "gid", "xmin", "ymin"])
 
 
 def _starting_plans(sites: Layer, homes: Layer, count: int) -> DataFrame:
@@ -54,26 +54,79 @@ def _starting_plans(sites: Layer, homes: Layer, count: int) -> DataFrame:
     some_homes = top_k(homes.rows, SAMPLE_SIZE, ["xxhash64(xmin, ymin)"], by=["town_id"])
     towns = some_sites.groupBy("town_id").cogroup(some_homes.groupBy("town_id"))
     picks = towns.applyInArrow(choose, "town_id bigint, gid bigint, xmin double, ymin double")
-    return summarize(
-        picks, ["town_id"], "sort_array(collect_list(struct(gid, xmin, ymin))) AS chosen"
-    )
-
-
-def _good_exchanges(
-    places: Layer, homes: Layer, plans: DataFrame, count: int, cap: float, slack: float
-) -> DataFrame:
-    """The places that, if `slack` nearer to everyone, would be worth exchanging a site for."""
-    trip = f"greatest({CENTRE_GAP} - {number(slack)}, 0D)"
-    limit = f"other_longest_trip + {number(slack)}"
-    pairs = grid_join(places, homes, cap + slack, on=["town_id"], limit=limit)
-    saved = (
-        f"sum(other_total_pers * greatest(other_without_{n} - {trip}, 0D)) AS saved_{n}"
-        for n in range(count)
-    )
-    options = ", ".join(f"(without_{n} - saved_{n} AS cost, {n} AS slot)" for n in range(count))
-    judged = summarize(pairs, places.rows.columns, *saved).join(plans, "town_id")
-    judged = judged.selectExpr(*places.rows.columns, "cost", f"array_min(array({options})) AS best")
-    return judged.where(f"best.cost < {number(WORTH_EXCHANGING)} * cost - 1e-6")
+    chosen = "sort_array(collect_list(struct(gid, xmin, ymin))) AS chosen"
+    return summarize(picks, ["town_id"], chosen)
+
+
+@dataclass(frozen=True)
+class _Appraisal:
+    """Every resident's trip under the towns' current plans, and without each site in turn."""
+
+    trips: Layer
+    slots: range
+    cap: float
+
+    @classmethod
+    def of(cls, plans: DataFrame, homes: Layer, count: int, cap: float) -> _Appraisal:
+        slots = range(count)
+        to_site = [
+            length(f"xmin - get(chosen, {n}).xmin", f"ymin - get(chosen, {n}).ymin") for n in slots
+        ]
+
+        def trip(skipped: int | None = None) -> str:
+            usable = (to_site[n] if n != skipped else "NULL" for n in slots)
+            return f"least(dist, {', '.join(usable)})"
+
+        trips = homes.rows.join(plans, "town_id").selectExpr(
+            *homes.rows.columns,
+            f"{trip()} AS trip",
+            *(f"{trip(n)} AS without_{n}" for n in slots),
+            f"greatest(0D, {', '.join(map(trip, slots))}) AS longest_trip",
+        )
+        return cls(Layer.of(trips), slots, cap)
+
+    def costs(self) -> DataFrame:
+        return summarize(
+            self.trips.rows,
+            ["town_id"],
+            "sum(total_pers * dist) AS cost_before",
+            "sum(total_pers * trip) AS cost",
+            *(f"sum(total_pers * without_{n}) AS without_{n}" for n in self.slots),
+        )
+
+    def worthwhile(self, places: Layer, slack: float = 0.0) -> DataFrame:
+        """The places worth exchanging a site for, were they `slack` nearer to everyone.
+
+        `best` holds the `slot` to exchange and the town's `cost` after that.
+        """
+        limit = f"other_longest_trip + {number(slack)}"
+        pairs = grid_join(places, self.trips, self.cap + slack, on=["town_id"], limit=limit)
+        trip = f"greatest({CENTRE_GAP} - {number(slack)}, 0D)"
+        savings = (
+            f"sum(other_total_pers * greatest(other_without_{n} - {trip}, 0D)) AS saved_{n}"
+            for n in self.slots
+        )
+        options = ", ".join(f"(without_{n} - saved_{n} AS cost, {n} AS slot)" for n in self.slots)
+        return (
+            summarize(pairs, places.rows.columns, *savings)
+            .join(self.costs(), "town_id")
+            .selectExpr("*", f"array_min(array({options})) AS best")
+            .where(f"best.cost < {number(WORTH_EXCHANGING)} * cost - 1e-6")
+        )
+
+    def best_moves(self, sites: Layer) -> DataFrame:
+        """The best worthwhile exchange of each town that has one, as `move`."""
+        x, y = (f"(floor({axis} / {_SQUARE}D) + 0.5D) * {_SQUARE}D" for axis in ("xmin", "ymin"))
+        squared = sites.rows.selectExpr("*", f"{x} AS x", f"{y} AS y")
+        middles = squared.selectExpr("town_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
+        squares = self.worthwhile(sites.with_rows(middles.distinct()), _SLACK)
+        squares = squares.selectExpr("town_id", "xmin AS x", "ymin AS y")
+        hopefuls = sites.with_rows(squared.join(squares, squares.columns, "left_semi"))
+        return summarize(
+            self.worthwhile(hopefuls.merge_copies("min(gid) AS gid", by=["town_id"])),
+            ["town_id"],
+            "min(struct(best.cost, struct(gid, xmin, ymin) AS site, best.slot)) AS move",
+        )
 
 
 def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFrame:
@@ -84,57 +137,17 @@ def place_medians(sites: Layer, homes: Layer, count: int, cap: float) -> DataFra
         homes: Stored points with `town_id`, `total_pers` and `dist`, today's trip to a service.
         cap: No `dist` is greater.
     """
-    slots = range(count)
-    to_site = [
-        length(f"xmin - get(chosen, {n}).xmin", f"ymin - get(chosen, {n}).ymin") for n in slots
-    ]
-    without = [
-        f"least({', '.join(['dist', 'dist', *to_site[:n], *to_site[n + 1 :]])})" for n in slots
-    ]
-    middle = {axis: f"(floor({axis}min / {_SQUARE}D) + 0.5D) * {_SQUARE}D" for axis in "xy"}
-    squared = sites.rows.selectExpr("*", f"{middle['x']} AS x", f"{middle['y']} AS y")
-
+    exchanged = "transform(chosen, (site, n) -> if(n = move.slot, move.site, site)) AS chosen"
     plans, finished = materialize(_starting_plans(sites, homes, count)), []
     while True:
-        trips = Layer.of(
-            homes.rows.join(plans, "town_id").selectExpr(
-                *homes.rows.columns,
-                f"least(dist, {', '.join(to_site)}) AS trip",
-                f"greatest(0D, {', '.join(without)}) AS longest_trip",
-                *(f"{without[n]} AS without_{n}" for n in slots),
-            )
-        )
-        costs = summarize(
-            trips.rows,
-            ["town_id"],
-            "sum(total_pers * dist) AS cost_before",
-            "sum(total_pers * trip) AS cost",
-            *(f"sum(total_pers * without_{n}) AS without_{n}" for n in slots),
-        )
-        open_sites = squared.join(plans, "town_id", "left_semi")
-        middles = open_sites.selectExpr(
-            "town_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax"
-        )
-        promising = _good_exchanges(
-            sites.with_rows(middles.distinct()), trips, costs, count, cap, _SLACK
-        )
-        promising = promising.selectExpr("town_id", "xmin AS x", "ymin AS y")
-        hopefuls = sites.with_rows(squared.join(promising, ["town_id", "x", "y"], "left_semi"))
-        hopefuls = hopefuls.merge_copies("min(gid) AS gid", by=["town_id"])
-        moves = summarize(
-            _good_exchanges(hopefuls, trips, costs, count, cap, 0.0),
-            ["town_id"],
-            "min(struct(best.cost, struct(gid, xmin, ymin) AS site, best.slot)) AS move",
-        )
-        outcome, counts = materialize_with(
-            plans.join(costs, "town_id", "left").join(moves, "town_id", "left"), moves="count(move)"
-        )
-        finished.append(
-            outcome.where("move IS NULL").select("town_id", "chosen", "cost_before", "cost")
+        appraisal = _Appraisal.of(plans, homes, count, cap)
+        moves = appraisal.best_moves(
+            sites.with_rows(sites.rows.join(plans, "town_id", "left_semi"))
         )
+        outcome = plans.join(appraisal.costs(), "town_id", "left").join(moves, "town_id", "left")
+        outcome, counts = materialize_with(outcome, moves="count(move)")
+        finished.append(outcome.where("move IS NULL"))
         if not counts["moves"]:
-            return stack(finished).fillna(0.0, ["cost_before", "cost"])
-        plans = outcome.where("move IS NOT NULL").selectExpr(
-            "town_id",
-            "transform(chosen, (site, n) -> if(n = move.slot, move.site, site)) AS chosen",
-        )
+            costs = ["cost_before", "cost"]
+            return stack(finished).select("town_id", "chosen", *costs).fillna(0.0, costs)
+        plans = outcome.where("move IS NOT NULL").selectExpr("town_id", exchanged)

@@ -19,6 +19,7 @@ from plotscout.runtime import materialize
 _SIDES = [4**power for power in range(14)]
 _CORNER = -(2.0**25)
 _SQUARE = ["side", "square_x", "square_y"]
+_STAND = ["x", "y", "brand"]
 # A search reaches a little past a square's diagonal, and so covers at most 4 by 4 squares.
 _REACH, _SQUARES_SEARCHED = 1.42, 16
 _INDEPENDENT = "''"
@@ -33,6 +34,27 @@ def _in_pyramid(points: DataFrame) -> DataFrame:
     return levels.selectExpr("*", f"{_index('x')} AS square_x", f"{_index('y')} AS square_y")
 
 
+def _squares_to_search(
+    stands: DataFrame, brands: DataFrame, wanted: int, most_rows: int
+) -> DataFrame:
+    """For each spot and brand, the squares that are sure to hold its `wanted` nearest rivals."""
+    squares = summarize(brands, _SQUARE, "sum(n) AS total", "max(struct(n, rival_brand)) AS top")
+    fewest_rivals = f"""CASE brand
+        WHEN {_INDEPENDENT} THEN total
+        WHEN top.rival_brand THEN total - top.n
+        ELSE greatest(top.n, total - top.n)
+    END"""
+    around = balanced_join(_in_pyramid(stands), squares, _SQUARE, most_rows)
+    enough = around.where(f"{fewest_rivals} >= {wanted} OR side = {_SIDES[-1]}")
+
+    def indices(axis: str) -> str:
+        first, last = (_index(f"{axis} {sign} {_REACH}D * side") for sign in "-+")
+        return f"explode(sequence({first}, {last})) AS square_{axis}"
+
+    smallest = summarize(enough, _STAND, "min(side) AS side")
+    return smallest.selectExpr("*", indices("x"), indices("y"))
+
+
 def nearest_rivals(points: Layer, k: int) -> DataFrame:
     """For each point's `gid`: `place`, `rival_gid` and `dist` of its k nearest rivals.
 
@@ -42,36 +64,26 @@ def nearest_rivals(points: Layer, k: int) -> DataFrame:
     shops = points.rows.selectExpr(
         "gid", "xmin AS x", "ymin AS y", f"coalesce(brand, {_INDEPENDENT}) AS brand"
     )
-    stand = ["x", "y", "brand"]
     wanted = k + 1  # an independent finds itself too
     most_rows = points.count * (len(_SIDES) + _SQUARES_SEARCHED)
 
     # Of the points on one spot, only the lowest few gids of two brands can ever be chosen.
-    targets = top_k(shops, wanted, ["gid"], by=stand).drop("place")
+    targets = top_k(shops, wanted, ["gid"], by=_STAND).drop("place")
     targets = top_k(targets, 2 * wanted, ["gid"], by=["x", "y"]).drop("place")
     filed = _in_pyramid(materialize(targets)).selectExpr(
         *_SQUARE, "brand AS rival_brand", "gid AS rival_gid", "x AS rival_x", "y AS rival_y"
     )
     brands = materialize(summarize(filed, [*_SQUARE, "rival_brand"], "count(*) AS n"))
-    squares = summarize(brands, _SQUARE, "sum(n) AS total", "max(struct(n, rival_brand)) AS top")
-
-    fewest_rivals = (
-        f"CASE brand WHEN {_INDEPENDENT} THEN total WHEN top.rival_brand THEN total - top.n "
-        "ELSE greatest(top.n, total - top.n) END"
-    )
-    around = balanced_join(_in_pyramid(shops.select(stand).distinct()), squares, _SQUARE, most_rows)
-    enough = around.where(f"{fewest_rivals} >= {wanted} OR side = {_SIDES[-1]}")
-    searches = summarize(enough, stand, "min(side) AS side")
-    for axis in "xy":
-        first, last = (_index(f"{axis} {sign} {_REACH}D * side") for sign in "-+")
-        searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS square_{axis}")
 
-    searches = balanced_join(searches, brands, _SQUARE, most_rows)
-    searches = searches.where(f"brand = {_INDEPENDENT} OR brand != rival_brand")
-    found = searches.join(filed.hint("merge"), [*_SQUARE, "rival_brand"]).selectExpr(
-        *stand, "rival_gid", f"{length('x - rival_x', 'y - rival_y')} AS dist"
+    # Going by brand first, a search never lists the shops of its own chain.
+    searches = _squares_to_search(shops.select(_STAND).distinct(), brands, wanted, most_rows)
+    found = (
+        balanced_join(searches, brands, _SQUARE, most_rows)
+        .where(f"brand = {_INDEPENDENT} OR brand != rival_brand")
+        .join(filed.hint("merge"), [*_SQUARE, "rival_brand"])
+        .selectExpr(*_STAND, "rival_gid", f"{length('x - rival_x', 'y - rival_y')} AS dist")
     )
     order = [rounded("dist"), "rival_gid"]
-    closest = shops.join(top_k(found, wanted, order, by=stand), stand).where("gid != rival_gid")
-    ranked = top_k(closest.drop("place"), k, order, by=["gid"])
-    return ranked.selectExpr("gid", "place", "rival_gid", "dist")
+    closest = top_k(found, wanted, order, by=_STAND).drop("place")
+    ranked = top_k(shops.join(closest, _STAND).where("gid != rival_gid"), k, order, by=["gid"])
+    return ranked.select("gid", "place", "rival_gid", "dist")

@@ -23,6 +23,25 @@ SQUARES_PER_SPACING, CONFLICT_SQUARES = 1.5, 2
 TILE_SQUARES, MARGIN_SQUARES = 48, 12
 # A pass looks at this many of each square's best points; the others wait for a later pass.
 POINTS_PER_SQUARE = 512
+_ORDER = ["rank", "gid"]
+
+
+def _tiled(points: DataFrame, spacing: float, span: int, margin: int, per_square: int) -> DataFrame:
+    """Each square's best points, in every tile that sees them, with their square in that tile."""
+    side = number(spacing / SQUARES_PER_SPACING)
+    squared = points.selectExpr("*", f"floor(xmin / {side}) AS i", f"floor(ymin / {side}) AS j")
+
+    def tiles(index: str) -> str:
+        first, last = (f"floor(({index} {sign} {margin}) / {span})" for sign in "-+")
+        return f"explode(sequence({first}, {last}))"
+
+    best = top_k(squared, per_square, _ORDER, by=["i", "j"])
+    return best.selectExpr("*", f"{tiles('i')} AS tile_x", f"{tiles('j')} AS tile_y").selectExpr(
+        "* EXCEPT (i, j, place)",
+        f"i - tile_x * {span} + {margin} AS column",
+        f"j - tile_y * {span} + {margin} AS row",
+        f"place = {per_square} AS hides_more",
+    )
 
 
 def _decide_tile(tile: pa.Table, spacing: float, span: int, margin: int) -> pa.Table:
@@ -42,17 +61,15 @@ def _decide_tile(tile: pa.Table, spacing: float, span: int, margin: int) -> pa.T
             kept[point] = True
             low, high = np.searchsorted(sorted_x, x[point] + np.array([-1.01, 1.01]) * spacing)
             near = by_x[low:high]
-            cleared[near] |= (
-                np.sqrt((x[near] - x[point]) ** 2 + (y[near] - y[point]) ** 2) <= spacing
-            )
+            dx, dy = x[near] - x[point], y[near] - y[point]
+            cleared[near] |= np.sqrt(dx * dx + dy * dy) <= spacing
         elif not cleared[point] or hides_more[point]:
             in_doubt[max(i - reach, 0) : i + reach + 1, max(j - reach, 0) : j + reach + 1] = True
 
     own = (np.minimum(column, row) >= margin) & (np.maximum(column, row) < margin + span)
     verdicts = tile.drop_columns(["tile_x", "tile_y", "column", "row", "hides_more"])
-    return verdicts.append_column("kept", pa.array(kept)).filter(
-        own & (kept | ~cleared | hides_more)
-    )
+    verdicts = verdicts.append_column("kept", pa.array(kept))
+    return verdicts.filter(own & (kept | ~cleared | hides_more))
 
 
 def spaced(
@@ -68,8 +85,7 @@ def spaced(
     """
     if spacing <= 0 or margin < CONFLICT_SQUARES:
         raise ValueError(f"spacing must be positive and margin at least {CONFLICT_SQUARES}")
-    side, order = number(spacing / SQUARES_PER_SPACING), ["rank", "gid"]
-    waiting = Layer.of(top_k(points.rows, 1, order, by=["xmin", "ymin"]).drop("place"))
+    waiting = Layer.of(top_k(points.rows, 1, _ORDER, by=["xmin", "ymin"]).drop("place"))
     columns, schema = waiting.rows.columns, waiting.rows.selectExpr("*", "true AS kept").schema
 
     def decide(tile: pa.Table) -> pa.Table:
@@ -77,21 +93,7 @@ def spaced(
 
     chosen = []
     while True:
-        rows = waiting.rows.selectExpr(
-            "*", *(f"floor({a}min / {side}) AS square_{a}" for a in "xy")
-        )
-        rows = top_k(rows, per_square, order, by=["square_x", "square_y"])
-        for axis in "xy":
-            first, last = (f"floor((square_{axis} {sign} {margin}) / {span})" for sign in "-+")
-            rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-        tiles = rows.selectExpr(
-            *columns,
-            "tile_x",
-            "tile_y",
-            f"square_x - tile_x * {span} + {margin} AS column",
-            f"square_y - tile_y * {span} + {margin} AS row",
-            f"place = {per_square} AS hides_more",
-        )
+        tiles = _tiled(waiting.rows, spacing, span, margin, per_square)
         verdicts, counts = materialize_with(
             tiles.groupBy("tile_x", "tile_y").applyInArrow(decide, schema.toNullable()),
             undecided="count_if(NOT kept)",
@@ -100,6 +102,5 @@ def spaced(
         if not counts["undecided"]:
             return stack(chosen)
         kept = waiting.with_rows(chosen[-1])
-        waiting = Layer.of(
-            spatial_join(waiting, kept, within(spacing), "left_anti").select(columns)
-        )
+        clear = spatial_join(waiting, kept, within(spacing), "left_anti")
+        waiting = Layer.of(clear.select(columns))

@@ -29,9 +29,10 @@ from plotscout.runtime import concurrently
 from plotscout.sources.layers import read_layer, read_layers, read_selection, read_table
 from plotscout.sources.namespace import Namespace
 
-# Areas below the first are rounding noise; those below the second are slivers along borders.
-NO_AREA, SLIVER_AREA = 1e-6, 100.0
-SMALLEST_SHARE = 0.01
+# Smaller areas, and smaller shares of a parcel, are slivers along borders.
+SLIVER_AREA, SMALLEST_SHARE = 100.0, 0.01
+# Whether a shape's area is more than what rounding its coordinates could give a line.
+_HAS_AREA = "area > 1e-14 * r_out * (abs(xmin) + abs(ymin) + r_out)"
 
 
 def _sound(rows: DataFrame, *columns: str) -> Layer:
@@ -97,7 +98,7 @@ def parcel_dominant_zone(spark: SparkSession, source: str) -> DataFrame:
     )
     outlines = zones.merge_copies("min(gid) AS gid", "min_by(zona, gid) AS zona")
     shares = overlap_join(parcels, outlines, outer=True).selectExpr(
-        "*", f"if(area > {number(NO_AREA)}, common / area, NULL) AS share"
+        "*", f"if({_HAS_AREA}, common / area, NULL) AS share"
     )
     counts = f"{rounded('share')} >= {rounded(number(SMALLEST_SHARE))}"
     choice = f"struct(-{rounded('share')} AS rank, other_gid, other_zona, share)"
@@ -119,7 +120,7 @@ def zone_population(spark: SparkSession, source: str) -> DataFrame:
         lambda: _sound(read_table(spark, source, "zones")),
         lambda: _sound(read_table(spark, source, "blocks").where("total_pers != 0"), "total_pers"),
     )
-    blocks = populated(blocks.where(f"area > {number(NO_AREA)}"), ["area"])
+    blocks = populated(blocks.where(_HAS_AREA), ["area"])
     pairs = overlap_join(blocks, zones.select("gid"))
     shares = summarize(pairs, ["other_gid AS gid"], "sum(total_pers * common / area) AS pop")
     return zones.rows.join(shares, "gid", "left").selectExpr(
@@ -197,7 +198,7 @@ def area_weighted_catchment(
         lambda: read_selection(spark, source, rules).candidate_shapes("pop"),
         lambda: _sound(inhabited, rules.population),
     )
-    blocks = populated(blocks.where(f"area > {number(NO_AREA)}"), ["area"])
+    blocks = populated(blocks.where(_HAS_AREA), ["area"])
     buffer = shape_buffer(uncrossed("shape"), F.lit(radius))
     sites = sites.with_column("buffer", buffer)
 

@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from plotscout.functions.text import mentions
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.grid import grid_join
+from plotscout.operators.layer import Layer
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.ordering import running
-from plotscout.operators.selection import BEST_FIRST, BEST_SITE, mark_permitted, score_sql
+from plotscout.operators.selection import (
+    BEST_FIRST,
+    BEST_SITE,
+    Selection,
+    mark_permitted,
+    score_sql,
+)
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, with_tests
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import materialize
@@ -43,9 +50,7 @@ def selection_funnel(
     code = f"`{rules.zone_column}` AS zona"
     codes = zones.where(mentions(rules.use_column, rules.keyword)).selectExpr(code).distinct()
 
-    closed = selection.zones.rows.where("permitted AND NOT open").selectExpr(
-        "gid", "true AS closed"
-    )
+    closed = selection.zones.rows.where("NOT open").selectExpr("gid", "true AS closed")
     permitted = mark_permitted(zones, rules).where("permitted").join(closed, "gid", "left")
     by_code = summarize(permitted, [code], "count(*) AS n3", "count_if(closed IS NULL) AS n4")
 
@@ -110,6 +115,17 @@ def score_inflation_audit(
     )
 
 
+def _open_at_each_radius(selection: Selection, radii: Sequence[int]) -> Layer:
+    """The open zones' outlines, with how many copies stay open at radius r as `open_r`."""
+    zones, services = selection.open_zones, selection.services.merge_copies()
+    tests = {f"hit_{r}": in_buffer(r) for r in radii}
+    pairs = with_tests(grid_join(services, zones, max(radii)), services, zones, **tests)
+    hits = summarize(pairs, ["other_gid AS gid"], *(f"any({name}) AS {name}" for name in tests))
+    counts = (f"count_if(NOT hit_{r} <=> true) AS open_{r}" for r in radii)
+    judged = zones.with_rows(zones.rows.join(hits, "gid", "left"))
+    return judged.merge_copies(*counts).materialized()
+
+
 def exclusion_radius_sweep(
     spark: SparkSession,
     source: str,
@@ -125,23 +141,17 @@ def exclusion_radius_sweep(
     cap, search = rules.sql("distance_cap"), max(rules.distance_cap, parcel_radii[-1] + 1)
     mildest = {"zone_radius": zone_radii[0], "parcel_radius": parcel_radii[0]}
     selection = read_selection(spark, source, replace(rules, **mildest, distance_cap=search))
-    zones, services = selection.open_zones, selection.services.merge_copies()
-
-    hits = {f"hit_{r}": in_buffer(r) for r in zone_radii}
-    closing = "CASE " + " ".join(f"WHEN hit_{r} THEN {r}" for r in zone_radii) + " END"
-    pairs = with_tests(grid_join(services, zones, zone_radii[-1]), services, zones, **hits)
-    closed = summarize(pairs, ["other_gid AS gid"], f"min({closing}) AS closed_at")
-    counts = (f"count_if(closed_at IS NULL OR closed_at > {r}) AS open_{r}" for r in zone_radii)
-    zones = (
-        zones.with_rows(zones.rows.join(closed, "gid", "left")).merge_copies(*counts).materialized()
-    )
-
+    zones = _open_at_each_radius(selection, zone_radii)
     counts = (f"sum(other_open_{r}) AS open_{r}" for r in zone_radii)
     zoned = selection.parcels.regroup(spatial_join(selection.parcels, zones), *counts)
     sites = selection.catchments(selection.away_from_services(zoned)).where("n_blocks > 0")
 
-    runs = ", ".join(f"({z}, {p}, open_{z} + 0)" for z in zone_radii for p in parcel_radii)
-    each_run = f"inline(array({runs})) AS (zone_radius, parcel_radius, n_open_zones)"
+    runs = (
+        f"({z} AS zone_radius, {p} AS parcel_radius, open_{z} AS n_open_zones)"
+        for z in zone_radii
+        for p in parcel_radii
+    )
+    each_run = f"inline(array({', '.join(runs)}))"
     kept = sites.selectExpr("*", each_run).where("n_open_zones > 0 AND dist > parcel_radius")
     score = score_sql(rules, "n_open_zones * n_blocks * pop", f"least(dist, {cap})")
     kept = kept.selectExpr("*", f"{score} AS score")

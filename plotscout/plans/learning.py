@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import shape_area
 from plotscout.functions.sql import number, rounded
 from plotscout.functions.text import composed, mentions, words
+from plotscout.operators.cross_fit import cross_fit
 from plotscout.operators.frames import summarize
+from plotscout.operators.k_means import k_means
 from plotscout.operators.layer import Layer
-from plotscout.operators.models import cross_fit, k_means
 from plotscout.operators.rivals import nearest_rivals
 from plotscout.operators.selection import populated
 from plotscout.operators.spatial import in_buffer, spatial_join, totals_nearby
@@ -26,7 +27,8 @@ from plotscout.sources.layers import for_layer_copies, read_layers, read_sites,
 COMMON_LAND_USES = 12
 # Words with which a clause of a Spanish zoning text forbids what it names.
 NEGATIONS = r"(?U)\b(no|ni|sin|salvo|except\w*|exclu[iy]\w*|proh[ií]b\w*)\b"
-GRAM_LETTERS, TEXT_FEATURES = 6, 1 << 14
+# Texts are cut into runs of this many letters, which are hashed into this many features.
+GRAM_LETTERS, BUCKETS = 6, 1 << 14
 
 
 def fit_score_weights(
@@ -46,9 +48,9 @@ def fit_score_weights(
     catchment = {"pop": ("other_total_pers", in_buffer(rules.catchment_radius))}
     shops = totals_nearby(selling, populated(blocks), catchment, keep=["sales"], outer=False)
     shops = shops.where("pop IS NOT NULL").join(nearest_rivals(services, 1), "gid", "left")
-    samples = shops.selectExpr(
-        f"least(dist, {rules.sql('distance_cap')}) AS d", "double(pop) AS p", "sales AS s"
-    )
+    # d, p and s stand for distance, population and sales; two of the letters for a covariance.
+    capped = f"least(dist, {rules.sql('distance_cap')})"
+    samples = shops.selectExpr(f"{capped} AS d", "double(pop) AS p", "sales AS s")
     moments = samples.selectExpr(
         "count(*) AS n_train",
         f"{rounded('min(d)')} < {rounded('max(d)')} AND min(p) < max(p) AS inputs_vary",
@@ -86,6 +88,28 @@ def _parcel_counts(parcels: Layer, outlines: Layer) -> DataFrame:
     )
 
 
+def _block_samples(parcels: Layer, blocks: Layer) -> DataFrame:
+    """Each block with the `features`, `label` and `weight` to learn from."""
+    outlines = blocks.merge_copies("min(gid) AS outline")
+    counts = _parcel_counts(parcels, outlines)
+    counted = counts.columns[1:]
+    rows = (
+        blocks.rows.join(outlines.rows.select("shape", "outline"), "shape")
+        .withColumn("side", F.sqrt(F.abs(shape_area("shape"))))
+        .join(counts, "outline", "left")
+        .fillna(0, counted)
+    )
+    assembler = VectorAssembler(inputCols=["side", *counted], outputCol="features")
+    return assembler.transform(rows).selectExpr(
+        "gid",
+        "outline",
+        "total_pers",
+        "features",
+        "if(total_pers >= 0, double(total_pers), NULL) AS label",
+        f"1 / (1 + {' + '.join(counted)}) AS weight",  # the spread of a count grows with it
+    )
+
+
 def impute_block_population(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -96,22 +120,7 @@ def impute_block_population(
     parcels, blocks = read_layers(
         spark, source, parcels=["lower(trim(land_use)) AS use"], blocks=["total_pers"]
     )
-    outlines = blocks.merge_copies("min(gid) AS outline")
-    counts = _parcel_counts(parcels, outlines)
-    features = counts.columns[1:]
-    rows = blocks.rows.join(outlines.rows.select("shape", "outline"), "shape").withColumn(
-        "area", shape_area("shape")
-    )
-    rows = rows.join(counts, "outline", "left").fillna(0, features).selectExpr(
-        "gid",
-        "outline",
-        "total_pers",
-        "if(total_pers >= 0, double(total_pers), NULL) AS label",
-        f"1 / (1 + {' + '.join(features)}) AS weight",  # the spread of a count grows with it
-        "sqrt(abs(area)) AS side",
-        *features,
-    )
-    rows = VectorAssembler(inputCols=["side", *features], outputCol="features").transform(rows)
+    rows = _block_samples(parcels, blocks)
     model = LinearRegression(solver="normal", weightCol="weight", regParam=0.01)
     estimates = cross_fit(rows, model, F.col("prediction"), "outline", default=0.0).selectExpr(
         "gid",
@@ -152,9 +161,7 @@ def permitted_use_classifier(
     """
     zones = read_table(spark, source, "zones").where(f"`{rules.use_column}` != ''")
     zones = zones.withColumn("keyword_match", mentions(rules.use_column, rules.keyword))
-    hashing = HashingTF(
-        inputCol="grams", outputCol="features", numFeatures=TEXT_FEATURES, binary=True
-    )
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
     shown = ["gid", "keyword_match", "allows_shops"]
     rows = hashing.transform(with_grams(zones, rules.use_column)).selectExpr(
         *shown, "features", "if(allows_shops IN (0, 1), double(allows_shops), NULL) AS label"

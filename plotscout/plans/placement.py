@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import distance_to_point, touches_point_buffer
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, computed_once, length, number
+from plotscout.functions.sql import CENTRE_X, CENTRE_Y, computed_once, length, number, rounded
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.medians import place_medians
 from plotscout.operators.nearest import with_nearest_distance
@@ -17,39 +17,29 @@ from plotscout.operators.ordering import top_k
 from plotscout.operators.selection import BEST_FIRST, populated, score_sql
 from plotscout.operators.spatial import spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently, materialize, materialize_with, scratch_table
+from plotscout.runtime import concurrently, materialize_with, scratch_table
 from plotscout.sources.layers import read_selection
 
 _TOWN_COLUMNS = {"parcel_columns": ["town_id"], "block_columns": ["town_id"]}
-
-
-def _may_reach(site: Row, radius: str) -> str:
-    """SQL that is false for the features that are surely farther than `radius` from a site."""
-    gap = length(f"{CENTRE_X} - {number(site.x)}", f"{CENTRE_Y} - {number(site.y)}")
-    return f"({gap} - r_out <= {radius})"
-
-
-def _after_openings(
-    links: DataFrame, zones: DataFrame, opened: list[Row], rules: SitingRules
-) -> DataFrame:
-    """The pairs of a candidate and an open zone that the new services leave, with a new `dist`."""
-    radius = F.lit(rules.zone_radius)
-    hits = (touches_point_buffer("shape", F.lit(site.x), F.lit(site.y), radius) for site in opened)
-    near = zones.where(" OR ".join(_may_reach(site, rules.sql("zone_radius")) for site in opened))
-    closed = near.where(reduce(or_, hits)).selectExpr("gid AS zone_gid")
-
-    reach = f"greatest(dist, {rules.sql('parcel_radius')})"
-    shapes = (F.expr(f"if({_may_reach(site, reach)}, shape, NULL)") for site in opened)
-    gaps = (
-        distance_to_point(shape, F.lit(site.x), F.lit(site.y))
-        for shape, site in zip(shapes, opened)
-    )
-    left = links.where(~F.col("gid").isin([site.gid for site in opened])).join(
-        closed, "zone_gid", "left_anti"
-    )
-    left = left.select("*", computed_once("gap", F.least(F.lit(float("inf")), *gaps)))
-    return left.where(f"gap > {rules.sql('parcel_radius')}").withColumn(
-        "dist", F.least("dist", "gap")
+# A rollout looks at this share of the candidates, the best, for as long as they hold the winner.
+_CONTENDING_SHARE = 0.1
+_OPENING = pa.schema(
+    {"round_no": "int32", "gid": "int64", "dist": "double", "pop": "int64", "score": "double"}
+)
+
+
+def _after_opening(links: DataFrame, site: dict, zones: DataFrame, rules: SitingRules) -> DataFrame:
+    """The pairs of a candidate and an open zone that a new service leaves, scored anew."""
+    x, y = F.lit(site["x"]), F.lit(site["y"])
+    to_centre = length(f"{CENTRE_X} - {number(site['x'])}", f"{CENTRE_Y} - {number(site['y'])}")
+    near = zones.where(f"{to_centre} - r_out <= {rules.sql('zone_radius')}")
+    closed = near.where(touches_point_buffer("shape", x, y, F.lit(rules.zone_radius)))
+    return (
+        links.join(closed.selectExpr("gid AS zone_gid"), "zone_gid", "left_anti")
+        .select("*", computed_once("gap", distance_to_point("shape", x, y)))
+        .where(f"gid != {site['gid']:d} AND gap > {rules.sql('parcel_radius')}")
+        .selectExpr("* EXCEPT (dist, gap, score)", "least(dist, gap) AS dist")
+        .selectExpr("*", f"{score_sql(rules)} AS score")
     )
 
 
@@ -58,33 +48,32 @@ def sequential_site_rollout(
 ) -> DataFrame:
     """Opens the best site, treats it as an existing service, and chooses again.
 
-    A new service can only close zones and shorten distances, so the selection runs once and
-    each turn rescans its candidates.
+    A new service can only close zones and shorten distances. So the selection runs once, and
+    the lesser candidates need no second look until the best ones have fallen to their level.
     """
     selection = read_selection(spark, source, rules)
     zones = selection.open_zones.merge_copies("min(gid) AS gid").materialized()
-    sites = selection.candidate_shapes("dist", "pop")
-    links = materialize(
-        spatial_join(sites, zones).selectExpr(*sites.rows.columns, "other_gid AS zone_gid")
+    sites = selection.candidate_shapes("dist", "pop", "score_once AS score")
+    links = spatial_join(sites, zones).selectExpr(*sites.rows.columns, "other_gid AS zone_gid")
+    links, scores = materialize_with(
+        links, cut=f"percentile_approx(score, {1 - _CONTENDING_SHARE})"
     )
-
-    opened: list[Row] = []
-    while len(opened) < openings:
-        left = _after_openings(links, zones.rows, opened, rules) if opened else links
-        scored = left.selectExpr(
-            "gid",
-            "dist",
-            "pop",
-            f"{score_sql(rules)} AS score",
-            f"{CENTRE_X} AS x",
-            f"{CENTRE_Y} AS y",
-        )
-        best = scored.orderBy(*map(F.expr, BEST_FIRST)).first()
-        if best is None:
-            break
-        opened.append(best)
-    schema = links.selectExpr("0 AS round_no", "gid", "dist", "pop", "0D AS score").schema
-    return spark.createDataFrame([(n, *site[:4]) for n, site in enumerate(opened, 1)], schema)
+    open_site = partial(_after_opening, zones=zones.rows, rules=rules)
+    site = f"struct({', '.join(BEST_FIRST)}, dist, pop, score, {CENTRE_X} AS x, {CENTRE_Y} AS y)"
+
+    scores_only_fall = rules.distance_weight >= 0
+    above_cut = f"{rounded('score')} > {rounded(number(scores['cut'] or 0))}"
+    opened: list[dict] = []
+    for contending in [above_cut, "true"] if scores_only_fall else ["true"]:
+        left, applied = links, 0
+        while len(opened) < openings:
+            left = reduce(open_site, opened[applied:], left.where(contending)).where(contending)
+            left, found = materialize_with(left, best=f"min({site})")
+            if not found["best"]:
+                break
+            applied = len(opened)
+            opened.append({"round_no": applied + 1, **found["best"]})
+    return spark.createDataFrame(pa.Table.from_pylist(opened, _OPENING))
 
 
 def max_coverage_sites(
@@ -99,8 +88,7 @@ def max_coverage_sites(
     inhabited = selection.blocks.where("total_pers != 0")
     unserved = with_nearest_distance(inhabited, selection.services, reach).where("dist IS NULL")
     homes = unserved.merge_copies("sum(total_pers) AS people", "min(gid) AS gid", by=["town_id"])
-    sites = selection.candidate_shapes("town_id")
-    sites = sites.merge_copies("min(gid) AS gid", by=["town_id"])
+    sites = selection.candidate_shapes("town_id").merge_copies("min(gid) AS gid", by=["town_id"])
     pairs = spatial_join(sites, homes, within(reach), on=["town_id"])
     pairs = scratch_table(
         pairs.selectExpr("town_id", "gid", "other_gid AS block", "other_people AS people")

@@ -44,17 +44,10 @@ def parcels_merge(spark: SparkSession, source: str, output: str | None = None) -
 def service_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores every version of every service, with the period in which it was valid."""
     services, changes = read_tables(spark, source, "services", SERVICE_FEED.table)
-    entries = with_centre(
-        stack([services.select("gid", "brand", "geometry"), SERVICE_FEED.valid(changes)]), True
-    )
-    entries = entries.selectExpr(
-        "gid",
-        "changed_at",
-        "change_id",
-        "brand",
-        "x",
-        "y",
-        f"NOT op <=> {SERVICE_FEED.removal!r} AS is_version",
+    entries = stack([services.select("gid", "brand", "geometry"), SERVICE_FEED.valid(changes)])
+    is_version = f"NOT op <=> {SERVICE_FEED.removal!r} AS is_version"
+    entries = with_centre(entries, points=True).selectExpr(
+        "gid", "changed_at", "change_id", "brand", "x", "y", is_version
     )
     ordered = running(
         entries.distinct(),
@@ -93,28 +86,31 @@ def _both_states(spark: SparkSession, source: str, table: str, feed: Feed) -> La
     )
 
 
-def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules) -> DataFrame:
-    """Each parcel version's `shape`, and its k and score in each state where it is a candidate."""
+def _zoning_in_both_states(
+    spark: SparkSession, source: str, rules: SitingRules
+) -> tuple[Layer, Layer]:
+    """The zone outlines with how many copies are `open_old` and `open_new`, and the services."""
+    zones, services = concurrently(
+        spark,
+        lambda: read_zones(spark, source, rules).where("permitted"),
+        lambda: _both_states(spark, source, "services", SERVICE_FEED),
+    )
+
+    def open_zones(state: str) -> DataFrame:
+        marked = mark_open(zones, services.where(f"in_{state}"), rules)
+        return marked.rows.where("open").selectExpr("*", f"{state!r} AS state")
+
+    counts = (f"count_if(state = {state!r}) AS open_{state}" for state in _STATES)
+    outlines = zones.with_rows(stack(map(open_zones, _STATES))).merge_copies(*counts)
+    return outlines.materialized(), services
 
-    def zoning() -> tuple[Layer, Layer]:
-        zones, services = concurrently(
-            spark,
-            lambda: read_zones(spark, source, rules).where("permitted"),
-            lambda: _both_states(spark, source, "services", SERVICE_FEED),
-        )
-        judged = stack(
-            mark_open(zones, services.where(f"in_{state}"), rules).rows.selectExpr(
-                "*", f"{state!r} AS state"
-            )
-            for state in _STATES
-        )
-        counts = (f"count_if(state = {state!r}) AS open_{state}" for state in _STATES)
-        return zones.with_rows(judged.where("open")).merge_copies(*counts).materialized(), services
 
+def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules) -> DataFrame:
+    """Each parcel version's `shape`, and its k and score in each state where it is a candidate."""
     parcels, (zones, services), blocks = concurrently(
         spark,
         lambda: _both_states(spark, source, "parcels", PARCEL_FEED),
-        zoning,
+        lambda: _zoning_in_both_states(spark, source, rules),
         lambda: read_layer(spark, source, "blocks", rules.population),
     )
     version = ["gid", "in_old"]
@@ -125,9 +121,8 @@ def _scores_in_both_states(spark: SparkSession, source: str, rules: SitingRules)
         zoned = with_nearest_distance(zoned, services.where(f"in_{state}"), reach, key=version)
         zoned = replace(zoned, rows=zoned.rows.withColumnRenamed("dist", f"dist_{state}"))
 
-    sites = Selection(parcels, zones, blocks, services, rules).catchments(
-        zoned, shapes=True, key=version
-    )
+    selection = Selection(parcels, zones, blocks, services, rules)
+    sites = selection.catchments(zoned, shapes=True, key=version)
     for state in _STATES:
         k, dist = f"zones_{state} * n_blocks", f"dist_{state}"
         chosen = f"in_{state} AND {k} > 0 AND coalesce({dist} > {rules.sql('parcel_radius')}, true)"
@@ -178,25 +173,19 @@ def site_scores_refresh(
 
 def _positions_by_month(services: DataFrame, changes: DataFrame, first: int, last: int) -> Layer:
     """Where services stood at the ends of months, as bit masks: `months` counts from `period`."""
-    entries = stack(
-        [
-            services.selectExpr("gid", "geometry", f"{first - 1} AS month"),
-            SERVICE_FEED.last(changes, "month"),
-        ]
-    )
-    until = f"lead(month, 1, {last + 1}) OVER (PARTITION BY gid ORDER BY month)"
-    stays = entries.selectExpr(
-        "*", f"greatest(month, {first}) - {first} AS since", f"{until} - {first} AS until"
-    )
-    stays = stays.where(f"since < until AND NOT op <=> {SERVICE_FEED.removal!r}")
+    initial = services.selectExpr("gid", "geometry", f"{first - 1} AS month")
+    next_month = f"lead(month, 1, {last + 1}) OVER (PARTITION BY gid ORDER BY month)"
     size = _MONTHS_PER_MASK
-    stays = stays.selectExpr(
-        "*", f"explode(sequence(since - since % {size}, until - 1, {size})) AS period"
-    )
-    mask = (
-        f"shiftleft(1L, least(until - period, {size})) - shiftleft(1L, greatest(since - period, 0))"
-    )
-    positions = Layer.of(usable(stays, "period", f"{mask} AS months", points=True))
+    stays = (
+        stack([initial, SERVICE_FEED.last(changes, "month")])
+        .withColumn("since", F.expr(f"greatest(month - {first}, 0)"))
+        .withColumn("until", F.expr(f"{next_month} - {first}"))
+        .where(f"since < until AND NOT op <=> {SERVICE_FEED.removal!r}")
+        .selectExpr("*", f"explode(sequence(since - since % {size}, until - 1, {size})) AS period")
+    )
+    low_bit, high_bit = "greatest(since - period, 0)", f"least(until - period, {size})"
+    months = f"shiftleft(1L, {high_bit}) - shiftleft(1L, {low_bit}) AS months"
+    positions = Layer.of(usable(stays, "period", months, points=True))
     return positions.merge_copies("bit_or(months) AS months", by=["period"])
 
 

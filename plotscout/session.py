@@ -19,7 +19,9 @@ RECOMMENDED_SETTINGS = {
     # Noting the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
-    # Most rows of a batch need no exact test, so batches can be long; Spark also caps their bytes.
+    # A row of geometry is much work for its size, so even small partitions deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most rows of a batch need no exact test, so batches can be long. Spark caps their bytes.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
     # Let Python workers reuse the memory of NumPy temporaries instead of mapping it anew.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),

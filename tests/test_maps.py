@@ -101,7 +101,8 @@ def test_vector_tiles_decode_to_the_sites(spark, source, world, tmp_path, monkey
     listing = Namespace(spark, tmp_path).read("vector_tiles").collect()
     sites, drawn = {site.gid: site for site in world.run.sites}, Counter()
     for row in listing:
-        (layer,) = map(message, message(Path(row.folder, row.file).read_bytes())[3])
+        data = Path(row.folder.removeprefix("file:"), row.file).read_bytes()
+        (layer,) = map(message, message(data)[3])
         assert (layer[15], layer[3], layer[5], len(layer[2])) == (
             [2],
             [b"score"],

@@ -13,7 +13,7 @@ from plotscout.operators import medians
 from plotscout.operators.clusters import density_clusters
 from plotscout.operators.components import connected_components
 from plotscout.operators.dissolve import dissolve
-from plotscout.operators.models import k_means
+from plotscout.operators.k_means import k_means
 from plotscout.operators.ordering import running, top_k
 from plotscout.operators.rivals import nearest_rivals
 from plotscout.operators.spacing import spaced
