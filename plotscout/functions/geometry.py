@@ -191,7 +191,7 @@ def shape_bounds(shape: pa.Array) -> pa.Array:
 @F.arrow_udf(DOUBLE)
 def shared_area(a: pa.Array, b: pa.Array) -> pa.Array:
     """Area common to two shapes that do not cross themselves."""
-    return _measure(common_area(unpack(a), unpack(b)), a)
+    return pa.array(_where_given(common_area, np.nan, a, b), from_pandas=True)
 
 
 @F.arrow_udf(LongType())

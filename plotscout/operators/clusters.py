@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from plotscout.functions.sql import BOX, length, number
 from plotscout.operators.components import connected_components
-from plotscout.operators.frames import stack, summarize
+from plotscout.operators.frames import attach, stack, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.nearest import nearest_pairs, nearest_point
 from plotscout.operators.spatial import spatial_join, within
@@ -34,7 +34,7 @@ def _spots(points: Layer, radius: float, min_points: int) -> Layer:
     rows = spots.rows.selectExpr(
         "*", f"floor(xmin / {side}) AS square_x", f"floor(ymin / {side}) AS square_y"
     )
-    rows = rows.join(summarize(rows, _SQUARE, "sum(copies) AS in_square"), _SQUARE)
+    rows = attach(rows, summarize(rows, _SQUARE, "sum(copies) AS in_square"), _SQUARE)
     sparse = spots.with_rows(rows.where(f"in_square < {min_points:d}"))
     neighbours = spatial_join(sparse, spots, within(radius))
     rows = rows.join(summarize(neighbours, ["gid"], "sum(other_copies) AS n"), "gid", "left")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import materialize, materialize_with
 
 _BATCHES_IN_MEMORY = 200
@@ -66,8 +66,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     leaders = passes.pop()
     for earlier in reversed(passes):
         later = leaders.selectExpr("node AS leader", "leader AS final")
-        leaders = earlier.join(later, "leader", "left")
+        leaders = attach(earlier, later, ["leader"], "left")
         leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
     leaders = materialize(leaders)
     names = summarize(leaders, ["leader"], "min(node) AS component")
-    return leaders.join(names, "leader").drop("leader")
+    return attach(leaders, names, ["leader"]).drop("leader")

@@ -38,7 +38,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Joins on `keys`, with null as a key value like any other."""
+    """Joins per-key values to rows, with null as a key value like any other.
+
+    Use this to join an aggregate back to its own rows. A plain join would reuse the aggregate's
+    partitioning, and Spark cannot split a skewed partition of such a join; it can split this one.
+    """
     renamed = {name: f"_key_{name}" for name in keys}
     condition = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plotscout.functions.sql import length, rounded
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import top_k
 from plotscout.operators.skew import balanced_join
@@ -85,5 +85,5 @@ def nearest_rivals(points: Layer, k: int) -> DataFrame:
     )
     order = [rounded("dist"), "rival_gid"]
     closest = top_k(found, wanted, order, by=_STAND).drop("place")
-    ranked = top_k(shops.join(closest, _STAND).where("gid != rival_gid"), k, order, by=["gid"])
+    ranked = top_k(attach(shops, closest, _STAND).where("gid != rival_gid"), k, order, by=["gid"])
     return ranked.select("gid", "place", "rival_gid", "dist")

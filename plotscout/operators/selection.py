@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import to_geometry
 from plotscout.functions.sql import rounded
 from plotscout.functions.text import mentions
-from plotscout.operators.frames import require_columns
+from plotscout.operators.frames import attach, require_columns
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.spatial import TOUCHES, Predicate, in_buffer, spatial_join, totals_nearby
@@ -52,10 +52,9 @@ def mark_permitted(
     """
     require_columns(zones, "zones", rules.zone_column, rules.use_column)
     keys = [*scope, rules.zone_column]
-    codes = zones.where(mentions(rules.use_column, rules.keyword)).select(keys).distinct()
-    return zones.join(codes.selectExpr("*", "true AS listed"), keys, "left").selectExpr(
-        "* EXCEPT (listed)", "listed IS NOT NULL AS permitted"
-    )
+    codes = zones.where(mentions(rules.use_column, rules.keyword)).select(keys).dropna().distinct()
+    marked = attach(zones, codes.selectExpr("*", "true AS listed"), keys, "left")
+    return marked.selectExpr("* EXCEPT (listed)", "listed IS NOT NULL AS permitted")
 
 
 def zone_layer(

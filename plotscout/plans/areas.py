@@ -43,7 +43,8 @@ def _sound(rows: DataFrame, *columns: str) -> Layer:
 
 def _untied(rows: DataFrame, *columns: str) -> Layer:
     """A table's usable shapes with their `area`, the crossed ones read by the even-odd rule."""
-    shapes = usable(rows, "gid", *columns).withColumn("shape", uncrossed("shape"))
+    untied = computed_once("shape", uncrossed("shape"))
+    shapes = usable(rows, "gid", *columns).select(F.expr("* EXCEPT (shape)"), untied)
     return Layer.of(shapes.withColumn("area", shape_area("shape")))
 
 
@@ -135,12 +136,9 @@ def zone_free_area(
 
     This is the land that is lost by closing zones as a whole.
     """
+    permitted = mark_permitted(read_table(spark, source, "zones"), rules).where("permitted")
     zones, services = concurrently(
-        spark,
-        lambda: _sound(
-            mark_permitted(read_table(spark, source, "zones"), rules).where("permitted")
-        ),
-        lambda: read_layer(spark, source, "services"),
+        spark, lambda: _sound(permitted), lambda: read_layer(spark, source, "services")
     )
     hits = spatial_join(services.merge_copies(), zones.select("gid"), in_buffer(rules.zone_radius))
     buffer = point_buffer("xmin", "ymin", F.lit(rules.zone_radius))
@@ -170,7 +168,8 @@ def zone_dissolve(spark: SparkSession, source: str, output: str | None = None) -
     A code whose shape is too large for one row is stored in several, numbered by `part`.
     """
     zones = _sound(read_table(spark, source, "zones").where("zona IS NOT NULL"), "zona")
-    parts = runs(dissolve(zones, "zona"), "zona").withColumn("shape", together("shapes"))
+    parts = runs(dissolve(zones, "zona"), "zona")
+    parts = parts.select("zona", "run", computed_once("shape", together("shapes")))
     measures = {"area": shape_area("shape"), "geometry": to_geometry("shape")}
     rows = parts.withColumns(measures).selectExpr("zona", "run AS part", "area", "geometry")
     stored = Namespace.for_output(spark, output).replace("zones_by_code", rows)
@@ -199,15 +198,14 @@ def area_weighted_catchment(
         lambda: _sound(inhabited, rules.population),
     )
     blocks = populated(blocks.where(_HAS_AREA), ["area"])
-    buffer = shape_buffer(uncrossed("shape"), F.lit(radius))
-    sites = sites.with_column("buffer", buffer)
+    sites = sites.with_column("buffer", shape_buffer(uncrossed("shape"), F.lit(radius)))
 
     enclosed = f"{CENTRE_GAP} + other_r_out - r_in <= {number(SURE_REACH * radius)}"
     operands = (F.expr(f"if(NOT {enclosed}, {name}, NULL)") for name in ("buffer", "other_shape"))
-    pairs = grid_join(sites, blocks, radius, outer=True).withColumn(
-        "common", shared_area(*operands)
-    )
-    share = f"if({enclosed}, 1D, common / other_area)"
+    pairs = grid_join(sites, blocks, radius, outer=True)
+    residents = f"other_total_pers * if({enclosed}, 1D, common / other_area)"
     return summarize(
-        pairs, ["gid", "pop"], f"coalesce(sum(other_total_pers * {share}), 0D) AS weighted_pop"
+        pairs.withColumn("common", shared_area(*operands)),
+        ["gid", "pop"],
+        f"coalesce(sum({residents}), 0D) AS weighted_pop",
     )

@@ -17,7 +17,7 @@ from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, current, load_layers, rejected, validate
 from plotscout.sources.layers import LAYERS, read_selection, read_table
 from plotscout.sources.namespace import Namespace
-from plotscout.sources.shapefiles import ShapefileScan, attribute, lay_out, read_shapefile
+from plotscout.sources.shapefiles import ShapefileScan, attribute, read_shapefile
 
 
 def _whole_people(column: str) -> str:
@@ -25,20 +25,18 @@ def _whole_people(column: str) -> str:
     return f"try_cast(try_cast(`{column}` AS DECIMAL(38, 0)) AS BIGINT)"
 
 
-def _delivered_files(spark: SparkSession, source: str) -> DataFrame:
-    """The table of deliveries, written out as files if it holds their contents itself."""
-    deliveries = read_table(spark, source, "shapefiles")
-    return deliveries if "location" in deliveries.columns else lay_out(deliveries)
+def _deliveries(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "shapefiles")
 
 
 def _sound_features(spark: SparkSession, source: str) -> DataFrame:
-    scan = ShapefileScan.of(_delivered_files(spark, source))
+    scan = ShapefileScan.of(_deliveries(spark, source))
     return scan.features(validate(scan).where("status = 'ok'").select("path", "srid"))
 
 
 def delivery_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Checks every delivery, quarantines the faulty ones and marks each town's current layers."""
-    validated = materialize(validate(ShapefileScan.of(read_table(spark, source, "shapefiles"))))
+    validated = materialize(validate(ShapefileScan.of(_deliveries(spark, source))))
     Namespace.for_output(spark, output).replace(QUARANTINE_TABLE, rejected(validated))
     chosen = current(validated).selectExpr("path", "true AS chosen")
     return validated.join(chosen, "path", "left").selectExpr(
@@ -79,7 +77,7 @@ def assign_gid(spark: SparkSession, source: str) -> DataFrame:
 
 def layer_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Loads each town's current shapefiles into the four layer tables and lists what was stored."""
-    _, tables = load_layers(_delivered_files(spark, source), Namespace.for_output(spark, output))
+    _, tables = load_layers(_deliveries(spark, source), Namespace.for_output(spark, output))
     shown = {
         "zones": ["string(ZONA) AS zona", "string(UPERM) AS uperm"],
         "blocks": [f"{_whole_people('TOTAL_PERS')} AS total_pers"],
@@ -148,5 +146,5 @@ def site_selection_from_files(
 ) -> DataFrame:
     """Runs the whole program on the deliveries, into the namespaces `layers` and `output`."""
     inputs, results = Namespace.for_output(spark, layers), Namespace.for_output(spark, output)
-    stored = select_sites_from_deliveries(_delivered_files(spark, source), inputs, results, rules)
+    stored = select_sites_from_deliveries(_deliveries(spark, source), inputs, results, rules)
     return stored.selectExpr("town_id", "gid", *coords_box("geometry.coords"), "puntuacion_final")

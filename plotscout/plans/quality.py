@@ -15,7 +15,7 @@ from plotscout.functions.geometry import (
     valid_polygons,
 )
 from plotscout.functions.sql import BOX, vertex_count, wkt
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.layer import project
 from plotscout.runtime import materialize
 from plotscout.sources.layers import POLYGON_LAYERS, each_layer, for_layer_copies, holds_points
@@ -135,6 +135,5 @@ def duplicate_features(spark: SparkSession, source: str) -> DataFrame:
     features = materialize(each_layer(spark, source, fingerprinted))
     key = ["layer", "srid", "high", "low"]
     groups = summarize(features, key, "min(gid) AS first_gid", "count(*) AS n_copies")
-    return features.join(groups.where("n_copies > 1"), key).select(
-        "layer", "gid", "first_gid", "n_copies"
-    )
+    copies = attach(features, groups.where("n_copies > 1"), key)
+    return copies.select("layer", "gid", "first_gid", "n_copies")

@@ -11,7 +11,7 @@ from plotscout.functions.crs import EARTH_RADIUS
 from plotscout.functions.geometry import to_geometry
 from plotscout.functions.sql import CENTRE_Y, coords_box, number
 from plotscout.functions.text import mentions
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.selection import (
@@ -103,11 +103,9 @@ def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:
     """Each usable zone, once for every profile whose keyword permits its code."""
     admitted = [F.when(mentions("uperm", one.keyword), key) for key, one in profiles.rules.items()]
     codes = zones.select("zona", F.explode(F.array(*admitted).cast("array<bigint>")).alias("id"))
-    codes = summarize(codes.where("id IS NOT NULL"), ["zona"], "collect_set(id) AS ids")
-    rows = usable(
-        zones.join(codes, "zona"), "gid", "true AS permitted", "explode(ids) AS profile_id"
-    )
-    return Layer.of(rows)
+    codes = summarize(codes.dropna(), ["zona"], "collect_set(id) AS ids")
+    permitted = attach(zones, codes, ["zona"])
+    return Layer.of(usable(permitted, "gid", "true AS permitted", "explode(ids) AS profile_id"))
 
 
 def site_scores_by_profile(

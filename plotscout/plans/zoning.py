@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.functions.text import composed, mentions, words
 from plotscout.operators.components import connected_components
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.selection import Selection, mark_permitted, near_services
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby
 from plotscout.rules import DEFAULT_RULES, SitingRules
@@ -115,10 +115,10 @@ def parcel_assemblies(
     """
     parcels = _without_blocks(spark, source, rules).eligible().select("gid").materialized()
     outlines = parcels.merge_copies("min(gid) AS gid").materialized()
-    contacts = spatial_join(outlines, outlines.select("gid")).where("gid < other_gid")
+    contacts = spatial_join(outlines, outlines.select("gid"), where="gid < other_gid")
     groups = connected_components(contacts.selectExpr("gid AS a", "other_gid AS b"))
     labelled = outlines.rows.join(groups.withColumnRenamed("node", "gid"), "gid", "left")
     labelled = labelled.selectExpr("shape", "copies", "coalesce(component, gid) AS assembly_id")
     sizes = summarize(labelled, ["assembly_id"], "sum(copies) AS n_parcels")
-    members = parcels.rows.join(labelled.join(sizes, "assembly_id"), "shape")
+    members = parcels.rows.join(attach(labelled, sizes, ["assembly_id"]), "shape")
     return members.select("gid", "assembly_id", "n_parcels")

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Noting the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
+    # Split a skewed join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row of geometry is much work for its size, so even small partitions deserve a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most rows of a batch need no exact test, so batches can be long. Spark caps their bytes.

@@ -1,9 +1,10 @@
 """Shapefiles as a distributed source.
 
-A table of sets has a unique `path` per row, and either the sets' contents (`shp`, `shx`, `dbf`,
-`prj`, `cpg`) or the `location` of their files without extension. Files are read in ranges of
-records, so a large one is shared among tasks. A first pass checks every range and counts its
-live records; those counts number the features the same way however a file is divided.
+A table of sets has a unique `path` per row, and the `location` of its files without extension.
+Sets whose contents are held in the table (`shp`, `shx`, `dbf`, `prj`, `cpg`) are first written
+out as files. Files are read in ranges of records, so a large one is shared among tasks. Every
+range is first checked and its live records counted; those counts number the features the same
+way however a file is divided.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from plotscout.sources.shapefile_format import (
     Shapefile,
 )
 
-BYTES_PER_TASK = 64 << 20
+BYTES_PER_TASK, SETS_PER_TASK = 64 << 20, 256
 MOST_FIELDS = 2_000
 
 BINARY_FILES, TEXT_FILES = ("shp", "shx", "dbf"), ("prj", "cpg")
@@ -50,9 +51,9 @@ END"""
 
 _HEADER_COLUMNS = ("missing", "shape_type", "n_shapes", "n_rows", "fields", "prj")
 _CHECKED = (
-    "path string, first bigint, stop bigint, n_bytes bigint, n_live bigint, error string, "
-    "missing string, shape_type int, n_shapes bigint, n_rows bigint, fields map<string,string>, "
-    "prj string"
+    "path string, location string, first bigint, stop bigint, n_bytes bigint, n_live bigint, "
+    "error string, missing string, shape_type int, n_shapes bigint, n_rows bigint, "
+    "fields map<string,string>, prj string"
 )
 _RECORDS = (
     f"gid bigint, attributes map<string,string>, kind string, coords {COORDS.simpleString()}, "
@@ -61,7 +62,7 @@ _RECORDS = (
 
 
 def lay_out(sets: DataFrame, folder: str | None = None) -> DataFrame:
-    """Writes sets held in a table as files in a new folder, and gives each its `location`.
+    """Writes sets held in a table as files, by default in a new folder; adds their `location`.
 
     Files are named by their path's last letters and a digest, so no path can leave the folder.
     """
@@ -85,92 +86,82 @@ def lay_out(sets: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def _contents(row: dict, files: SharedFiles) -> Iterator[dict]:
-    """A set's binary files opened and its text files read; None for those it lacks."""
+def _contents(location: str, files: SharedFiles) -> Iterator[dict]:
+    """A set's binary files opened and its text files read, by extension."""
     with ExitStack() as opened:
         parts = {}
         for name in (*BINARY_FILES, *TEXT_FILES):
-            if "location" not in row:
-                is_bytes = isinstance(row[name], bytes)
-                parts[name] = pa.BufferReader(row[name]) if is_bytes else row[name]
-            elif (file := files.open(f"{row['location']}.{name}")) is None:
-                parts[name] = None
-            else:
+            if (file := files.open(f"{location}.{name}")) is not None:
                 opened.enter_context(file)
                 parts[name] = file.read().decode(errors="replace") if name in TEXT_FILES else file
         yield parts
 
 
 def _open(parts: dict) -> Shapefile:
-    return Shapefile(parts["shp"], parts["shx"], parts["dbf"], parts["cpg"])
+    return Shapefile(parts["shp"], parts["shx"], parts["dbf"], parts.get("cpg"))
 
 
-def _check_ranges(row: dict, parts: dict, range_bytes: int, decode: bool) -> Iterator[dict]:
-    """Describes the row's range of records, or else every range of its set."""
-    missing = ", ".join(name for name in BINARY_FILES if parts[name] is None)
-    found = {"path": row["path"], "prj": parts["prj"], "first": 0, "missing": missing or None}
-    if missing:
-        yield found
-        return
+def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
+    """Decodes the range of records that starts at `first`, and describes it or its damage."""
+    if missing := [name for name in BINARY_FILES if name not in parts]:
+        return {"missing": ", ".join(missing)}
     try:
         shapefile = _open(parts)
-        found["fields"] = [(field.name, field.sql_type) for field in shapefile.fields]
-        found.update(
-            {name: getattr(shapefile, name) for name in ("shape_type", "n_shapes", "n_rows")}
-        )
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
         record_bytes = (shapefile.shp.size() + shapefile.dbf.size()) // count + 1
-        step = range_bytes // record_bytes + 1
-        for first in [row["first"]] if "first" in row else range(0, count, step):
-            stop = min(first + step, count)
-            found.update(first=first, stop=stop, n_bytes=(stop - first) * record_bytes)
-            if decode:
-                shapefile.shapes(first, stop)
-                found["n_live"] = len(shapefile.attributes(first, stop)[0])
-            yield dict(found)
+        stop = min(first + range_bytes // record_bytes + 1, count)
+        shapefile.shapes(first, stop)
+        live, _ = shapefile.attributes(first, stop)
     except DECODING_ERRORS as error:
-        yield {**found, "error": str(error)}
-
-
-def _check(sets: DataFrame, decode: bool) -> DataFrame:
-    range_bytes = SHAPEFILE_RANGE_BYTES.get(sets.sparkSession)
+        return {"error": str(error)}
+    return {
+        "stop": stop,
+        "n_bytes": (stop - first) * record_bytes,
+        "n_live": len(live),
+        "shape_type": shapefile.shape_type,
+        "n_shapes": shapefile.n_shapes,
+        "n_rows": shapefile.n_rows,
+        "fields": [(field.name, field.sql_type) for field in shapefile.fields],
+        "prj": parts.get("prj"),
+    }
+
+
+def _checked(ranges: DataFrame, tasks: int) -> DataFrame:
+    """Checks the range that each row names by `path`, `location` and `first`."""
+    range_bytes = SHAPEFILE_RANGE_BYTES.get(ranges.sparkSession)
     schema = StructType.fromDDL(_CHECKED)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = SharedFiles()
         for batch in batches:
-            ranges = []
-            for row in batch.to_pylist():
-                with _contents(row, files) as parts:
-                    ranges += _check_ranges(row, parts, range_bytes, decode)
-            yield pa.RecordBatch.from_pylist(ranges, to_arrow_schema(schema))
+            rows = batch.to_pylist()
+            for row in rows:
+                with _contents(row["location"], files) as parts:
+                    row.update(_check_range(parts, row["first"], range_bytes))
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    return sets.mapInArrow(check, schema)
+    return _shared_out(ranges, tasks).mapInArrow(check, schema)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
     files = SharedFiles()
     for batch in batches:
         for index, row in enumerate(batch.to_pylist()):
-            with _contents(row, files) as parts:
+            with _contents(row["location"], files) as parts:
                 shapefile = _open(parts)
-                for span in row["ranges"]:
-                    live, attributes = shapefile.attributes(span["first"], span["stop"])
-                    shapes = shapefile.shapes(span["first"], span["stop"])
-                    columns = {
-                        name: batch[name].take(np.full(len(live), index)) for name in carried
-                    }
-                    columns.update(
-                        gid=span["first_gid"] + np.arange(len(live)), attributes=attributes
-                    )
-                    columns.update({name: values.take(live) for name, values in shapes.items()})
-                    yield pa.record_batch(columns)
-
-
-def _tasks(spark: SparkSession, n_bytes: int | None) -> int:
+                live, attributes = shapefile.attributes(row["first"], row["stop"])
+                shapes = shapefile.shapes(row["first"], row["stop"])
+            yield pa.record_batch(
+                {name: batch[name].take(np.full(len(live), index)) for name in carried}
+                | {"gid": row["first_gid"] + np.arange(len(live)), "attributes": attributes}
+                | {name: values.take(live) for name, values in shapes.items()}
+            )
+
+
+def _shared_out(ranges: DataFrame, tasks: int) -> DataFrame:
     """Spark cannot see the size of the files behind a row, so it is told how many tasks to use."""
-    wanted = (n_bytes or 0) // BYTES_PER_TASK
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(max(tasks, cores), "path", "first")
 
 
 @dataclass(frozen=True)
@@ -179,19 +170,25 @@ class ShapefileScan:
 
     sets: DataFrame
     ranges: DataFrame
-    n_bytes: int | None
+    tasks: int
 
     @classmethod
     def of(cls, sets: DataFrame) -> ShapefileScan:
-        if "location" in sets.columns:
-            work = sets.select("path", "location")
-            plan, size = materialize_with(_check(work, decode=False), n_bytes="sum(n_bytes)")
-            work = plan.select("path", "first").join(work, "path")
-            work = work.repartition(_tasks(sets.sparkSession, size["n_bytes"]), "path", "first")
-        else:
-            work = sets.select("path", *BINARY_FILES, *TEXT_FILES)
-        ranges, size = materialize_with(_check(work, decode=True), n_bytes="sum(n_bytes)")
-        return cls(sets, ranges, size["n_bytes"])
+        """Checks each set's first range, which tells how many follow, and then those."""
+        sets = sets if "location" in sets.columns else lay_out(sets)
+        starts = sets.selectExpr("path", "location", "0L AS first")
+        count = "greatest(n_shapes, n_rows)"
+        ranges, found = materialize_with(
+            _checked(starts, sets.count() // SETS_PER_TASK),
+            n_bytes=f"coalesce(sum(n_bytes * {count} DIV stop), 0)",
+            unfinished=f"count_if(stop < {count})",
+        )
+        tasks = found["n_bytes"] // BYTES_PER_TASK
+        if found["unfinished"]:
+            later = f"explode(sequence(stop, {count} - 1, stop)) AS first"
+            starts = ranges.where(f"stop < {count}").selectExpr("path", "location", later)
+            ranges = ranges.union(materialize(_checked(starts, tasks)))
+        return cls(sets, ranges, tasks)
 
     def summary(self) -> DataFrame:
         """One row per set: its own columns, header values, `srid`, `n_records` and `fault`.
@@ -210,7 +207,7 @@ class ShapefileScan:
             WHEN srid IS NULL THEN ('unknown_crs' AS status, {_CRS_NAME} AS detail)
         END"""
         found = found.selectExpr("*", f"{_SRID} AS srid").selectExpr("*", f"{fault} AS fault")
-        return self.sets.drop(*BINARY_FILES, *TEXT_FILES).join(found, "path")
+        return self.sets.join(found, "path")
 
     def features(self, wanted: DataFrame) -> DataFrame:
         """The live records of the sound sets in `wanted`, which has their `path` and `srid`.
@@ -219,19 +216,10 @@ class ShapefileScan:
         as a map of text, `geometry` in the file's own coordinates, `n_shells` and `n_holes`.
         """
         first_gid = "sum(n_live) OVER (PARTITION BY path ORDER BY first) - n_live"
-        spans = self.ranges.selectExpr("path", "first", "stop", f"{first_gid} AS first_gid")
-        if "location" in self.sets.columns:
-            spans = spans.selectExpr(
-                "path", "first", "array(struct(first, stop, first_gid)) AS ranges"
-            )
-            work = spans.join(wanted, "path").join(self.sets.select("path", "location"), "path")
-            work = work.repartition(_tasks(wanted.sparkSession, self.n_bytes), "path", "first")
-        else:
-            spans = summarize(
-                spans, ["path"], "collect_list(struct(first, stop, first_gid)) AS ranges"
-            )
-            contents = self.sets.select("path", *BINARY_FILES, *TEXT_FILES)
-            work = contents.join(spans.join(wanted, "path"), "path")
+        ranges = self.ranges.selectExpr(
+            "path", "location", "first", "stop", f"{first_gid} AS first_gid"
+        )
+        work = _shared_out(ranges.join(wanted, "path"), self.tasks)
         schema = StructType(wanted.schema.fields + StructType.fromDDL(_RECORDS).fields)
         records = work.mapInArrow(partial(_decode, carried=wanted.columns), schema)
         return records.selectExpr(

@@ -15,7 +15,7 @@ from plotscout.functions.crs import EARTH_RADIUS
 from plotscout.functions.kernels.shapes import Rings, expand, offsets, run_starts, unpack
 from plotscout.functions.kernels.thinning import clip
 from plotscout.functions.sql import computed_once, number
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import materialize_with
 from plotscout.sources.files import SharedFiles
 
@@ -29,8 +29,12 @@ _LISTING = (
     "file string, n_features bigint, n_bytes bigint"
 )
 
-# Geometry commands and the polygon type of the vector tile format.
+# Numbers of the vector tile format: geometry commands, the polygon type, and message fields.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
+_TILE_LAYER, _VALUE_DOUBLE = 3, 3
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT = 1, 2, 3, 4, 5
+_LAYER_VERSION = 15
+_FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
 
 
 def tile_column(x: str, zoom: str) -> str:
@@ -59,29 +63,38 @@ def _in_tile_units(rings: Rings, zoom: np.ndarray, column: np.ndarray, row: np.n
     return rings._replace(row=polygon_rows[rings.row])
 
 
-@F.arrow_udf(BinaryType())
-def tile_geometry(shape: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Array) -> pa.Array:
-    """The encoded drawing commands for a shape's part in a tile; null if nothing of it shows."""
-    rings = _in_tile_units(unpack(shape), zoom.to_numpy(), column.to_numpy(), row.to_numpy())
+def _drawing_commands(rings: Rings) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that draw the rings, and where those of each ring start.
+
+    A ring is a move to its first corner, a line through the others, and a close. Each corner is
+    a zigzag-coded step from the one before it in the same shape.
+    """
     corners = rings.lengths() - 1
     ring, position = expand(corners)
     starts = offsets(2 * corners + 3)
-    words = np.empty(starts[-1], np.int64)
-    words[starts[:-1]], words[starts[1:] - 1] = _MOVE_TO | 1 << 3, _CLOSE_PATH | 1 << 3
-    words[starts[:-1] + 3] = _LINE_TO | (corners - 1) << 3
+    numbers = np.empty(starts[-1], np.int64)
+    numbers[starts[:-1]] = _MOVE_TO + 8
+    numbers[starts[:-1] + 3] = _LINE_TO + 8 * (corners - 1)
+    numbers[starts[1:] - 1] = _CLOSE_PATH + 8
+    slot = starts[ring] + 1 + 2 * position + (position > 0)
     for axis, values in enumerate((rings.x, rings.y)):
         values = values[rings.starts[ring] + position].astype(np.int64)
         steps = np.where(run_starts(rings.row[ring]), values, values - np.roll(values, 1))
-        words[starts[ring] + 1 + 2 * position + (position > 0) + axis] = (
-            (steps << 1) ^ (steps >> 63)
-        )
+        numbers[slot + axis] = (steps << 1) ^ (steps >> 63)
+    return numbers, starts
+
 
-    sizes = 1 + sum(words >= 1 << bits for bits in (7, 14, 21, 28))
-    word, place = expand(sizes)
-    data = (
-        words[word] >> 7 * place & 0x7F | (place < sizes[word] - 1) * 0x80
-    ).astype(np.uint8).tobytes()
-    bounds = offsets(sizes)[starts][offsets(np.bincount(rings.row, minlength=len(shape)))].tolist()
+@F.arrow_udf(BinaryType())
+def tile_geometry(shape: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Array) -> pa.Array:
+    """The drawing commands, as varints, for a shape's part in a tile; null if none of it shows."""
+    rings = _in_tile_units(unpack(shape), zoom.to_numpy(), column.to_numpy(), row.to_numpy())
+    numbers, ring_starts = _drawing_commands(rings)
+    sizes = 1 + sum(numbers >= 128**power for power in range(1, 5))
+    which, place = expand(sizes)
+    digits = (numbers[which] >> (7 * place)) % 128 + 128 * (place < sizes[which] - 1)
+    data = digits.astype(np.uint8).tobytes()
+    first_rings = offsets(np.bincount(rings.row, minlength=len(shape)))
+    bounds = offsets(sizes)[ring_starts[first_rings]].tolist()
     return pa.array([data[a:b] or None for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
@@ -93,32 +106,42 @@ def _varint(value: int) -> bytes:
     return bytes((*data, value))
 
 
-def _field(number: int, value: int | bytes) -> bytes:
-    """A protocol buffer field that holds an unsigned integer or bytes."""
+def _field(tag: int, value: int | float | bytes) -> bytes:
+    """A protocol buffer field that holds an unsigned integer, a double or bytes."""
     if isinstance(value, int):
-        return bytes([number << 3]) + _varint(value)
-    return bytes([number << 3 | 2]) + _varint(len(value)) + value
+        return bytes([8 * tag]) + _varint(value)
+    if isinstance(value, float):
+        return struct.pack("<Bd", 8 * tag + 1, value)
+    return bytes([8 * tag + 2]) + _varint(len(value)) + value
 
 
-def _encode_tile(layer: str, features: pa.Table) -> bytes:
+def _encode_tile(name: str, features: pa.Table) -> bytes:
     """A tile with one layer of polygons, each with its gid as id and a `score` property."""
-    values: dict[float, int] = {}
-    parts = [_field(15, 2), _field(1, layer.encode())]
-    for gid, score, commands in zip(
-        *(features[name].to_pylist() for name in ("gid", "score", "commands"))
-    ):
-        tags = b"\0" + _varint(values.setdefault(score, len(values)))
-        parts.append(
-            _field(
-                2,
-                _field(
-                    1, gid % 2**64
-                ) + _field(2, tags) + _field(3, _POLYGON) + _field(4, commands),
-            )
+    scores: dict[float, int] = {}
+    layer = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode())]
+    for row in features.select(["gid", "score", "commands"]).to_pylist():
+        feature = (
+            _field(_FEATURE_ID, row["gid"] % 2**64),
+            _field(_FEATURE_TAGS, b"\0" + _varint(scores.setdefault(row["score"], len(scores)))),
+            _field(_FEATURE_TYPE, _POLYGON),
+            _field(_FEATURE_GEOMETRY, row["commands"]),
         )
-    parts.append(_field(3, b"score"))
-    parts += [_field(4, struct.pack("<Bd", 3 << 3 | 1, score)) for score in values]
-    return _field(3, b"".join([*parts, _field(5, EXTENT)]))
+        layer.append(_field(_LAYER_FEATURE, b"".join(feature)))
+    layer += [_field(_LAYER_KEY, b"score"), _field(_LAYER_EXTENT, EXTENT)]
+    layer += [_field(_LAYER_VALUE, _field(_VALUE_DOUBLE, score)) for score in scores]
+    return _field(_TILE_LAYER, b"".join(layer))
+
+
+def _cut_into_tiles(rows: DataFrame, zooms: range) -> DataFrame:
+    """One row for each shape and tile that it shows in, with its drawing `commands` there."""
+    columns = f"sequence({tile_column('xmin', 'zoom')}, {tile_column('xmax', 'zoom')})"
+    lines = f"sequence({tile_row('ymax', 'zoom')}, {tile_row('ymin', 'zoom')})"
+    return (
+        rows.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
+        .selectExpr("*", f"explode({columns}) AS tile_x", f"explode({lines}) AS tile_y")
+        .select(*TILE, "gid", "score", computed_once("commands", tile_geometry("shape", *TILE)))
+        .where("commands IS NOT NULL")
+    )
 
 
 def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -> DataFrame:
@@ -127,35 +150,22 @@ def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -
     A tile too crowded for one task continues in the sheets `y-1.mvt`, `y-2.mvt` and so on.
     Appended to one another, they form a valid tile with a layer per sheet.
     """
-    pieces = rows.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
-    for name, first, last in [
-        ("tile_x", tile_column("xmin", "zoom"), tile_column("xmax", "zoom")),
-        ("tile_y", tile_row("ymax", "zoom"), tile_row("ymin", "zoom")),
-    ]:
-        pieces = pieces.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    pieces = pieces.select(
-        *TILE, "gid", "score", computed_once("commands", tile_geometry("shape", *TILE))
-    )
-    pieces, counts = materialize_with(pieces.where("commands IS NOT NULL"), n="count(*)")
-    crowded = summarize(
-        pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets"
-    ).where("sheets > 1")
-    pieces = pieces.join(crowded, TILE, "left").selectExpr(
+    pieces, counts = materialize_with(_cut_into_tiles(rows, zooms), n="count(*)")
+    sheets = summarize(pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets")
+    pieces = attach(pieces, sheets.where("sheets > 1"), TILE, "left").selectExpr(
         "*", "int(pmod(xxhash64(gid), coalesce(sheets, 1))) AS sheet"
     )
+    key = [*TILE, "sheet"]
 
     def write(features: pa.Table) -> pa.Table:
-        key = features.select([*TILE, "sheet"]).slice(0, 1)
-        zoom, column, row, sheet = key.to_pylist()[0].values()
+        listing = {name: features[name][:1] for name in key}
+        zoom, column, row, sheet = (value[0].as_py() for value in listing.values())
         suffix = f"-{sheet}" if sheet else ""
-        name, data = f"{zoom}/{column}/{row}{suffix}.mvt", _encode_tile(
-            layer + suffix, features.sort_by("gid")
-        )
-        SharedFiles().write(f"{folder}/{name}", data)
-        found = {"file": [name], "n_features": [len(features)], "n_bytes": [len(data)]}
-        return pa.table(dict(zip(key.column_names, key.columns)) | found)
+        file = f"{zoom}/{column}/{row}{suffix}.mvt"
+        data = _encode_tile(layer + suffix, features.sort_by("gid"))
+        SharedFiles().write(f"{folder}/{file}", data)
+        listing.update(file=[file], n_features=[len(features)], n_bytes=[len(data)])
+        return pa.table(listing)
 
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, counts["n"] // FEATURES_PER_TASK)
-    return pieces.repartition(tasks, *TILE, "sheet").groupBy(*TILE, "sheet").applyInArrow(
-        write, _LISTING
-    )
+    return pieces.repartition(tasks, *key).groupBy(key).applyInArrow(write, _LISTING)

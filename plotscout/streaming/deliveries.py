@@ -10,19 +10,19 @@ from plotscout.operators.frames import summarize
 from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, SLOT, current, rejected, validate
 from plotscout.sources.namespace import Namespace
-from plotscout.sources.shapefiles import ShapefileScan, attribute
+from plotscout.sources.shapefiles import ShapefileScan, attribute, lay_out
 from plotscout.streaming.runner import read_stream, run_stream
 
 DELIVERY_SCHEMA = (
     "path string, town_id bigint, layer string, delivered_at timestamp, "
     "shp binary, shx binary, dbf binary, prj string, cpg string"
 )
-DELIVERIES_TABLE, FEATURES_TABLE = "deliveries", "features"
+DELIVERIES_TABLE, FEATURES_TABLE, FILES_FOLDER = "deliveries", "features", "delivered_files"
 
 
 def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
-    """Records a batch of deliveries, and loads those that are now their town's current layers."""
-    scan = ShapefileScan.of(batch)
+    """Files a batch of deliveries, and loads those that are now their town's current layers."""
+    scan = ShapefileScan.of(lay_out(batch, f"{store.uri()}/{FILES_FOLDER}"))
     validated = materialize(validate(scan).drop("fields"))
 
     def load() -> None:

@@ -13,6 +13,7 @@ from plotscout.operators import medians
 from plotscout.operators.clusters import density_clusters
 from plotscout.operators.components import connected_components
 from plotscout.operators.dissolve import dissolve
+from plotscout.operators.frames import attach
 from plotscout.operators.k_means import k_means
 from plotscout.operators.ordering import running, top_k
 from plotscout.operators.rivals import nearest_rivals
@@ -52,6 +53,17 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
     assert sorted(best.collect()) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
 
 
+def test_joining_an_aggregate_back_splits_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 9 = 0, id, NULL) AS key")
+    sized = attach(rows, rows.groupBy("key").count(), ["key"])
+    assert max(row["count"] for row in sized.collect()) == 88_888
+    assert "skew=true" in plan_of(sized)
+
+
 def test_components_of_long_chains_and_stars(large_spark):
     chain = random.Random(5).sample(range(-1000, 1000), 2000)
     links = [*zip(chain, chain[1:]), *((2**62, n) for n in range(5000, 6000)), (7000, 7000)]
