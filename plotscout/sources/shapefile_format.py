@@ -11,10 +11,18 @@ import numpy as np
 import pyarrow as pa
 
 from plotscout.functions.kernels.overlay import nest
-from plotscout.functions.kernels.shapes import make_rings, nested
+from plotscout.functions.kernels.shapes import (
+    VERTEX_BYTES,
+    Rings,
+    expand,
+    make_rings,
+    nested,
+    offsets,
+)
 
 # Constants of the shapefile and dBASE formats.
 FILE_CODE, HEADER_BYTES, INDEX_ENTRY_BYTES, RECORD_HEADER_BYTES = 9994, 100, 8, 8
+POINT_AT, RING_COUNT_AT, VERTEX_COUNT_AT, RING_STARTS_AT = 4, 36, 40, 44
 NULL_SHAPE, POINT, POLYGON = 0, 1, 5
 POINT_TYPES, POLYGON_TYPES = (POINT, 11, 21), (POLYGON, 15, 25)  # plain, Z and M
 DBF_BLOCK_BYTES, DBF_FIELDS_END, DELETED, LIVE = 32, 0x0D, ord("*"), ord(" ")
@@ -41,9 +49,16 @@ class Field(NamedTuple):
             return "double" if self.decimals else "bigint" if self.width < 19 else "decimal(38,0)"
         return {"L": "boolean", "D": "date"}.get(self.kind, "string")
 
+    def values(self, records: np.ndarray, encoding: str) -> list[str | None]:
+        """The field's value in each row of bytes; a repeated value is parsed only once."""
+        cells = np.ascontiguousarray(records[:, self.start : self.start + self.width])
+        texts = cells.view(f"S{self.width}").ravel().tolist() if self.width else [b""] * len(cells)
+        parsed = {text: self.parse(text.decode(encoding)) for text in set(texts)}
+        return [parsed[text] for text in texts]
+
     def parse(self, text: str) -> str | None:
         """A value as text that Spark can cast to the field's type; None if it is blank."""
-        text = text.rstrip("\0").strip(" ")
+        text = text.strip(" ")
         if not text or self.kind not in "NFLD":
             return text or None
         if self.kind == "L":
@@ -63,6 +78,17 @@ def _read(file: pa.NativeFile, start: int, count: int, name: str) -> bytes:
     return file.read_at(count, start)
 
 
+def _numbers(block: bytes, at: np.ndarray, dtype: str) -> np.ndarray:
+    """The numbers that start at any byte positions, aligned or not."""
+    count = max(len(block) - np.dtype(dtype).itemsize + 1, 0)
+    return np.ndarray(count, dtype, block, strides=1)[at]
+
+
+def _require(sound: np.ndarray, first: int, complaint: str) -> None:
+    if not sound.all():
+        raise ValueError(f"record {first + sound.argmin()} {complaint}")
+
+
 def _main_header(file: pa.NativeFile, name: str) -> bytes:
     header = _read(file, 0, HEADER_BYTES, name)
     code, words = struct.unpack_from(">i20xI", header)
@@ -104,69 +130,67 @@ class Shapefile:
         count = max(min(stop, self.n_rows) - first, 0)
         start = self.rows_start + min(first, self.n_rows) * self.row_bytes
         block = _read(self.dbf, start, count * self.row_bytes, "dbf")
-        flags = np.frombuffer(block, np.uint8)[:: self.row_bytes]
-        if not np.isin(flags, (LIVE, DELETED)).all():
-            raise ValueError("dbf has a record that is neither live nor deleted")
-        live = np.flatnonzero(flags == LIVE)
-        values = [
-            field.parse(
-                block[at + field.start : at + field.start + field.width].decode(self.encoding)
-            )
-            for at in (live * self.row_bytes).tolist()
-            for field in self.fields
-        ]
+        records = np.frombuffer(block, np.uint8).reshape(count, self.row_bytes)
+        is_live = records[:, 0] == LIVE
+        _require(is_live | (records[:, 0] == DELETED), first, "is neither live nor deleted")
+        live = np.flatnonzero(is_live)
+        values = np.empty((len(live), len(self.fields)), object)
+        for column, field in enumerate(self.fields):
+            values[:, column] = field.values(records[live], self.encoding)
         names = pa.array([field.name for field in self.fields] * len(live), pa.string())
         starts = np.arange(len(live) + 1) * len(self.fields)
-        return live, pa.MapArray.from_arrays(starts, names, pa.array(values, pa.string()))
+        return live, pa.MapArray.from_arrays(starts, names, pa.array(values.ravel(), pa.string()))
 
-    def _records(self, first: int, stop: int) -> list[memoryview]:
-        count = min(stop, self.n_shapes) - first
-        if count <= 0:
-            return []
-        at = HEADER_BYTES + first * INDEX_ENTRY_BYTES
+    def _records(self, first: int, stop: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The bytes that hold the range's shapes, and where each shape starts and stops."""
+        count = max(min(stop, self.n_shapes) - first, 0)
+        at = HEADER_BYTES + min(first, self.n_shapes) * INDEX_ENTRY_BYTES
         index = np.frombuffer(_read(self.shx, at, count * INDEX_ENTRY_BYTES, "shx"), ">u4")
-        starts = 2 * index[0::2].astype(np.int64) + RECORD_HEADER_BYTES
-        stops, low = starts + 2 * index[1::2].astype(np.int64), int(starts.min())
-        if low < HEADER_BYTES + RECORD_HEADER_BYTES:
-            raise ValueError("shx points into the shp header")
-        block = memoryview(_read(self.shp, low, int(stops.max()) - low, "shp"))
-        return [block[a:b] for a, b in zip((starts - low).tolist(), (stops - low).tolist())]
+        positions, lengths = 2 * index.astype(np.int64).reshape(-1, 2).T
+        _require(positions >= HEADER_BYTES, first, "lies in the shp header")
+        starts = positions + RECORD_HEADER_BYTES
+        low, high = (int(starts.min()), int((starts + lengths).max())) if count else (0, 0)
+        return _read(self.shp, low, high - low, "shp"), starts - low, starts + lengths - low
+
+    def rings(self, first: int, stop: int) -> tuple[Rings, np.ndarray]:
+        """The rings of the range, a point being a ring of one vertex, and which are polygons."""
+        block, starts, stops = self._records(first, stop)
+        shape_type = _numbers(block, starts, "<i4")
+        is_point, is_polygon = np.isin(shape_type, POINT_TYPES), np.isin(shape_type, POLYGON_TYPES)
+        is_other = (shape_type == NULL_SHAPE) | (shape_type == self.shape_type)
+        _require(is_point | is_polygon | is_other, first, "has an unknown shape type")
+
+        n_rings, n_vertices = is_point.astype(np.int64), is_point.astype(np.int64)
+        n_rings[is_polygon] = _numbers(block, starts[is_polygon] + RING_COUNT_AT, "<u4")
+        n_vertices[is_polygon] = _numbers(block, starts[is_polygon] + VERTEX_COUNT_AT, "<u4")
+        vertices_at = starts + np.where(is_polygon, RING_STARTS_AT + 4 * n_rings, POINT_AT)
+        _require(vertices_at + VERTEX_BYTES * n_vertices <= stops, first, "is cut short")
+        _require((n_rings > 0) == (n_vertices > 0), first, "has inconsistent rings")
+
+        row, position = expand(n_rings)
+        listed, ring_start = is_polygon[row], np.zeros(len(row), np.int64)
+        at = starts[row] + RING_STARTS_AT + 4 * position
+        ring_start[listed] = _numbers(block, at[listed], "<u4")
+        lengths = np.diff(offsets(n_vertices)[row] + ring_start, append=n_vertices.sum())
+        broken = row[(lengths < 1) | ((position == 0) != (ring_start == 0))]
+        _require(np.bincount(broken) == 0, first, "has inconsistent rings")
+
+        record, vertex = expand(n_vertices)
+        at = vertices_at[record] + VERTEX_BYTES * vertex
+        x, y = _numbers(block, at, "<f8"), _numbers(block, at + 8, "<f8")
+        return make_rings(x, y, lengths, row, len(starts)), is_polygon
 
     def shapes(self, first: int, stop: int) -> dict[str, pa.Array]:
         """`kind`, `coords`, `n_shells` and `n_holes` of the range; all null for a null shape."""
-        records = self._records(first, stop)
-        is_polygon, vertices, lengths, rows = np.zeros(len(records), bool), [], [], []
-        for row, record in enumerate(records):
-            (shape_type,) = struct.unpack_from("<i", record)
-            if shape_type in POINT_TYPES:
-                at, bounds = 4, (0, 1)
-            elif shape_type in POLYGON_TYPES:
-                n_rings, n_vertices = struct.unpack_from("<II", record, 36)
-                at, is_polygon[row] = 44 + 4 * n_rings, True
-                bounds = (*struct.unpack_from(f"<{n_rings}I", record, 44), n_vertices)
-            elif shape_type in (NULL_SHAPE, self.shape_type):
-                continue
-            else:
-                raise ValueError(f"record {first + row} has shape type {shape_type}")
-            sizes = [b - a for a, b in zip(bounds, bounds[1:])]
-            if bounds[0] or min(sizes, default=1) < 1 or len(record) < at + 16 * bounds[-1]:
-                raise ValueError(f"record {first + row} has inconsistent rings")
-            vertices.append(record[at : at + 16 * bounds[-1]])
-            lengths += sizes
-            rows += [row] * len(sizes)
-
-        x, y = np.frombuffer(b"".join(vertices), "<f8").reshape(-1, 2).T
-        rings = make_rings(
-            x, y, np.array(lengths, np.int64), np.array(rows, np.int64), len(records)
-        )
+        rings, is_polygon = self.rings(first, stop)
         with np.errstate(all="ignore"):
             clockwise = rings.signed_areas() < 0
-            coords = nested(nest(rings, clockwise))
+            coords = nested(rings if clockwise.all() else nest(rings, clockwise))
         n_rings = np.bincount(rings.row, minlength=rings.size)
         n_shells = np.bincount(rings.row[clockwise], minlength=rings.size)
-        kind = np.where(is_polygon, np.where(n_shells > 1, "MultiPolygon", "Polygon"), "Point")
+        kind = pa.array(is_polygon.astype(np.int8) + (n_shells > 1), mask=n_rings == 0)
         return {
-            "kind": pa.array(kind, pa.string(), mask=n_rings == 0),
+            "kind": pa.array(["Point", "Polygon", "MultiPolygon"]).take(kind),
             "coords": coords,
             "n_shells": pa.array(n_shells, pa.int32(), mask=n_rings == 0),
             "n_holes": pa.array((n_rings - n_shells) * is_polygon, pa.int32(), mask=n_rings == 0),

@@ -110,7 +110,7 @@ def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
         record_bytes = (shapefile.shp.size() + shapefile.dbf.size()) // count + 1
         stop = min(first + range_bytes // record_bytes + 1, count)
-        shapefile.shapes(first, stop)
+        shapefile.rings(first, stop)
         live, _ = shapefile.attributes(first, stop)
     except DECODING_ERRORS as error:
         return {"error": str(error)}

@@ -38,6 +38,10 @@ def pytest_addoption(parser):
     parser.addoption("--as-if-large", action="store_true", help="check the jobs without broadcasts")
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: test.get_closest_marker("job") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", LOCAL)
@@ -80,13 +84,18 @@ def town(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("town"), **tables.hand_built_town())
 
 
-@pytest.fixture(scope="module")
-def job_runs(request, spark, large_spark, source):
-    """Runs the jobs that a module's tests are marked with, a few at a time."""
-    session = large_spark if request.config.getoption("--as-if-large") else spark
-    tests = [test for test in request.session.items if test.module is request.module]
-    jobs = dict.fromkeys(mark.kwargs["run"] for test in tests for mark in test.iter_markers("job"))
-    with ThreadPoolExecutor(4) as pool:
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request):
+    """Runs the jobs that tests are marked with, a few at a time, while other tests go ahead."""
+    marks = [mark for test in request.session.items for mark in test.iter_markers("job")]
+    if not marks:
+        yield {}
+        return
+    large = request.config.getoption("--as-if-large")
+    session = request.getfixturevalue("large_spark" if large else "spark")
+    source = request.getfixturevalue("source")
+    with ThreadPoolExecutor(3) as pool:
+        jobs = dict.fromkeys(mark.kwargs["run"] for mark in marks)
         yield {job: pool.submit(lambda run: rows_of(run(session, source)), job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 

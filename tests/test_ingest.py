@@ -1,7 +1,9 @@
 """Reading, validating and loading shapefiles, and the whole program from files."""
 
+import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from plotscout.cli import main
@@ -10,6 +12,7 @@ from plotscout.plans import ingest
 from plotscout.sources.deliveries import QUARANTINE_TABLE
 from plotscout.sources.layers import read_table
 from plotscout.sources.namespace import Namespace
+from plotscout.sources.shapefile_format import DECODING_ERRORS, Shapefile
 from plotscout.sources.shapefiles import lay_out, read_shapefile
 from tests import tables
 from tests.checks import assert_same_rows, rows_of
@@ -160,6 +163,40 @@ def test_scan_types_values_and_numbers_records_however_files_are_divided(either_
     assert_same_rows(numbered.collect(), [("large", gid, n, 0) for gid, n in live])
 
 
+def test_random_damage_is_reported_and_never_crashes_the_decoder():
+    rng = random.Random(3)
+    records = [
+        {
+            "DESTINO": "año",
+            "AVALUO": 7,
+            "EXENTO": "T",
+            "geometry": tables.geometry(tables.blob(rng, 0, 0, 9)),
+        }
+        for _ in range(8)
+    ]
+    row, outcomes = delivery("", "parcels", records), set()
+    for _ in range(3000):
+        files = [bytearray(row[name]) for name in ("shp", "shx", "dbf")]
+        for file in rng.choices(files, k=2):
+            file[rng.randrange(len(file))] = rng.choice([0, 1, 5, 127, 255])
+        try:
+            shapefile = Shapefile(*(pa.BufferReader(bytes(file)) for file in files), "UTF-8")
+            shapefile.attributes(0, 8)
+            shapefile.rings(0, 8)
+        except DECODING_ERRORS:
+            outcomes.add("rejected")
+        else:
+            shapefile.shapes(0, 8)["coords"].validate(full=True)
+            outcomes.add("read")
+    assert outcomes == {"rejected", "read"}
+
+
+def test_a_prj_file_may_name_a_national_system(spark, tmp_path):
+    row = delivery("", "services", [{"geometry": point(1, 2)}])
+    path = write_files(tmp_path, row | {"prj": 'PROJCS["PSAD_1956_UTM_Zone_19S"]'})
+    assert read_shapefile(spark, path).first().geometry.srid == 24879
+
+
 def test_files_are_laid_out_inside_their_folder(spark, tmp_path):
     paths = ["../../up", "/root", "a/b", "a_b", "x" * 400]
     source = tables.write_tables(

@@ -73,9 +73,10 @@ def in_instalments(spark, job, feed, rows, folder: Path, monkeypatch):
     """Feeds the rows in two parts. The second run is stopped after its first write, and resumed."""
     source, output, publish = str(folder), str(folder / "out"), Namespace._publish
 
-    def publish_then_stop(*arguments, **options):
-        publish(*arguments, **options)
-        raise InterruptedError
+    def publish_then_stop(store, *arguments):
+        publish(store, *arguments)
+        if store.path == output:
+            raise InterruptedError
 
     (folder / feed).mkdir()
     pq.write_table(rows[len(rows) // 2 :], folder / feed / "1.parquet")

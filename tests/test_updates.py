@@ -103,7 +103,7 @@ def test_a_merge_that_stopped_halfway_is_finished_by_the_next(
     patch = Namespace.patch
 
     def stop_before_the_ledger(self, name, *arguments):
-        if name == "parcels_applied":
+        if (self.path, name) == (str(tmp_path), "parcels_applied"):
             raise InterruptedError
         patch(self, name, *arguments)
 
