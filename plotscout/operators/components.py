@@ -28,17 +28,22 @@ def _scrambled(nodes: np.ndarray, seed: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * _GOLDEN_RATIO_64
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Links the nodes `a` to the nodes `b`. `root` names the lowest node of each one's group."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((higher := root[root]) != root).any():
+            root = higher
+    return root
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     while held := list(islice(batches, _BATCHES_IN_MEMORY)):
         ends = np.array([column.to_numpy() for column in pa.Table.from_batches(held).columns])
         _, first, index = np.unique(_scrambled(ends, seed), return_index=True, return_inverse=True)
         nodes, (a, b) = ends.ravel()[first], index.reshape(ends.shape)
-        root = np.arange(len(nodes))
-        while (apart := root[a] != root[b]).any():
-            a, b = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while ((higher := root[root]) != root).any():
-                root = higher
+        root = merge_roots(np.arange(len(nodes)), a, b)
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 

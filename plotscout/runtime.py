@@ -6,8 +6,9 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -62,13 +64,49 @@ def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[st
     )
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet: slower to start, but faster for very many narrow rows."""
-    folder = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+def scratch_table(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
+    """Like `materialize`, as Parquet: slower to start, but faster for very many narrow rows.
+
+    `folder` must not exist yet; `options` go to the writer.
+    """
+    folder = folder or fresh_folder(rows.sparkSession, "table")
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that Spark would use for a path, and the path on it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh shared folder that is removed afterwards, for large intermediate tables."""
+    folder = fresh_folder(spark, "temporary")
+    try:
+        yield folder
+    finally:
+        files, location = hadoop_path(spark, folder)
+        files.delete(location, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Changes a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Has Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Runs independent Spark jobs side by side and returns their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
