@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotscout.llm.arrays import lists
 from plotscout.llm.documents import id_and_text, labelled_sample, sample_by_id
 from plotscout.llm.ftrl import Ftrl, LinearModel, Sparse, train
 from plotscout.llm.text import row_slices
@@ -43,8 +44,7 @@ def fit_toxicity_model(
     """Learns to score toxicity from `labels` (`doc_id`, and `label`: 1 for toxic), however few.
 
     1. Labelled documents add learned lexicons to the built-in lexicon and pattern voters.
-    2. All documents are voted on. The label model is fitted to the counts of their vote patterns,
-       whose number is bounded by the voters, not by the corpus.
+    2. All documents are voted on, and the label model is fitted to their patterns of votes.
     3. Its posteriors label a sample of documents for a linear classifier on words and votes.
 
     Steps 1 and 3 each use at most `sample_rows` ids, chosen by hash. Null ids and labels give no
@@ -55,20 +55,19 @@ def fit_toxicity_model(
         labelled = scratch_table(labelled_sample(docs, labels, sample_rows), folder)
         voters = Voters.including(learn_lexicons(labelled))
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<tinyint>")
     def votes_on(texts: pa.Array) -> pa.Array:
-        return pa.array(_votes(voters, texts))
+        votes = _votes(voters, texts)
+        return lists(votes.ravel(), np.arange(len(texts) + 1) * votes.shape[1])
 
     known = summarize(labels, ["doc_id"], "round(avg(double(label))) AS label")
     voted = id_and_text(docs).select("doc_id", votes_on("text").alias("votes"))
-    patterns = voted.join(known, "doc_id", "left").groupBy("votes", "label").count().toArrow()
-    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    votes, given, counts = (column.to_numpy() for column in patterns.columns)
-    label_model = fit_label_model(voters.as_matrix(votes), counts, given)
+    patterns = voted.join(known, "doc_id", "left").groupBy("votes", "label").count()
+    label_model = fit_label_model(patterns, len(voters.names))
 
     @F.arrow_udf("double")
     def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.as_matrix(_votes(voters, texts))))
+        return pa.array(label_model.posterior(_votes(voters, texts)))
 
     sample = sample_by_id(docs, docs.select("doc_id").distinct(), sample_rows)
     examples = sample.select("text", posterior("text").alias("label"))
@@ -76,7 +75,7 @@ def fit_toxicity_model(
 
 
 def _votes(voters: Voters, texts: pa.Array) -> np.ndarray:
-    votes = np.zeros(len(texts), np.int64)
+    votes = np.zeros((len(texts), len(voters.names)), np.int8)
     for part in row_slices(texts):
         votes[part] = voters.vote(texts[part], Terms.of(texts[part]))
     return votes
@@ -85,4 +84,4 @@ def _votes(voters: Voters, texts: pa.Array) -> np.ndarray:
 def _features(voters: Voters, texts: pa.Array) -> Sparse:
     terms = Terms.of(texts)
     words = Sparse.counting(terms.texts, terms.hashes[0][terms.words]).unit_rows()
-    return words.beside(Sparse.named(voters.as_matrix(voters.vote(texts, terms))))
+    return words.beside(Sparse.named(voters.vote(texts, terms)))

@@ -8,13 +8,22 @@ and probabilities are fitted by expectation maximisation; known labels stay fixe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from plotscout.llm.arrays import sigmoid
+from plotscout.llm.arrays import lists, sigmoid
+from plotscout.runtime import scratch_table
 
-_ITERATIONS = 50
+# Fitting ends once no accuracy moves by more than the tolerance.
+_MOST_ITERATIONS, _TOLERANCE = 40, 0.002
+# Each task returns one table of a size that depends only on the number of voters.
+_TASK_PATTERNS, _MOST_TASKS = 200_000, 500
 # Made-up observations by label (clean, toxic) and vote (silent, fires). They keep estimates off
 # zero, and say of a voter never seen to fire that it would hardly do so on a clean text.
 _PRIOR_VOTES = np.array([[1.0, 0.01], [0.5, 0.5]])
@@ -35,24 +44,39 @@ class LabelModel(NamedTuple):
         return sigmoid(total + np.log(self.prior / (1 - self.prior)))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fits the model to rows of `votes` that occur `counts` times; unknown `labels` are NaN."""
-    toxic = np.where(votes.any(axis=1), 0.9, 0.01)
-    for _ in range(_ITERATIONS):
-        toxic = np.where(np.isnan(labels), toxic, labels)
-        model = _maximise(votes, counts * np.array([1 - toxic, toxic]))
-        toxic = model.posterior(votes)
+def fit_label_model(patterns: DataFrame, voters: int) -> LabelModel:
+    """Fits the model to distinct rows of `votes` (an array), `label` (or null) and `count`."""
+    patterns = scratch_table(patterns)
+    patterns = patterns.coalesce(min(patterns.count() // _TASK_PATTERNS + 1, _MOST_TASKS))
+    model = None
+    for _ in range(_MOST_ITERATIONS):
+        sums = patterns.mapInArrow(partial(_expect, model, voters), "weights array<double>")
+        by_task = pc.list_flatten(sums.toArrow()["weights"]).to_numpy()
+        before, model = model, _maximise(by_task.reshape(-1, 2, voters, 2, voters, 2).sum(axis=0))
+        if before and np.abs(model.accuracies - before.accuracies).max() < _TOLERANCE:
+            break
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    voters = votes.shape[1]
-    outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * voters).astype(float)
-    # together[label, i, a, j, b] is the weight of the texts on which i votes a and j votes b.
-    together = (outcomes.T * weights[:, None] @ outcomes).reshape(2, voters, 2, voters, 2)
-    alone = (weights @ outcomes).reshape(2, voters, 2)
-    totals = weights.sum(axis=1) + 1
-
+def _expect(
+    model: LabelModel | None, voters: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """At [label, i, a, j, b], the expected number of texts on which i votes a and j votes b."""
+    together = np.zeros((2, 2 * voters, 2 * voters))
+    for batch in batches:
+        votes = batch["votes"].flatten().to_numpy().reshape(-1, voters)
+        known = batch["label"].to_numpy(zero_copy_only=False)
+        guess = model.posterior(votes) if model else np.where(votes.sum(axis=1) > 1, 0.9, 0.01)
+        toxic = np.where(np.isnan(known), guess, known)
+        weights = batch["count"].to_numpy() * np.array([1 - toxic, toxic])
+        outcomes = np.stack([1.0 - votes, votes], axis=2).reshape(-1, 2 * voters)
+        together += outcomes.T * weights[:, None] @ outcomes
+    yield pa.record_batch({"weights": lists(together.ravel(), [0, together.size])})
+
+
+def _maximise(together: np.ndarray) -> LabelModel:
+    alone = together[..., 0, :].sum(axis=-1)
+    totals = alone[:, 0].sum(axis=-1) + 1
     expected = alone[:, :, :, None, None] * (alone / totals[:, None, None])[:, None, None]
     lift = np.divide(together, expected, out=np.ones_like(together), where=together * expected > 0)
     information = (together * np.log(lift)).sum(axis=(0, 2, 4)) / totals.sum()

@@ -1,4 +1,7 @@
-"""Learns lexicons from labelled documents, for the languages and slang that no list covers."""
+"""Learns lexicons from labelled documents, for the languages and slang that no list covers.
+
+A *use* of a term is one distinct word in one text that has the term.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +17,11 @@ from plotscout.llm.text import sliced
 from plotscout.llm.toxicity.voters import TERM_LENGTHS, Terms
 from plotscout.operators.frames import summarize
 
-# A term qualifies if it is in this many toxic texts, and this share of its texts are toxic.
-LEAST_SUPPORT = 3
-LEAST_PRECISION = 0.9
+# A term qualifies if this share of its uses is in toxic texts, and the log-likelihood ratio
+# against that being chance reaches this value.
+LEAST_TOXIC_SHARE, LEAST_EVIDENCE = 0.6, 12.0
+# A toxic text counts as explained by this many uses, and a term must explain as many anew.
+EXPLAINING_USES = 4
 
 _MOST_CANDIDATES = 5000
 _BAGS = 4
@@ -31,50 +36,47 @@ def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
     to stand beside the abusive ones.
     """
     texts = sample.selectExpr("text", "label >= 0.5 AS is_toxic")
-    counts = texts.mapInArrow(_count_terms, "term long, length long, toxic long, texts long")
-    candidates = (
-        summarize(counts, ["term", "length"], "sum(toxic) AS toxic", "sum(texts) AS texts")
-        .where(f"toxic >= greatest({LEAST_SUPPORT}, {LEAST_PRECISION} * texts)")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(_MOST_CANDIDATES)
-        .toArrow()
-        .sort_by("term")
-    )
+    candidates = _candidates(texts).toArrow().sort_by("term")
     if not len(candidates):
         return {}
-    terms, lengths = candidates["term"].to_numpy(), candidates["length"].to_numpy()
-    clean = candidates["texts"].to_numpy() - candidates["toxic"].to_numpy()
-    toxic = texts.where("is_toxic").selectExpr("text", "xxhash64(text) AS key")
-    found = toxic.mapInArrow(partial(_find_terms, terms), "key long, term long").distinct().toArrow()
-    keys, text = np.unique_inverse(found["key"].to_numpy())
-    term = found["term"].to_numpy()
-
-    uses = {f"learned_length_{length}": lengths[term] == length for length in TERM_LENGTHS}
-    uses["learned_any_length"] = np.ones(len(term), bool)
-    uses |= {f"learned_bag_{bag}": keys[text] % _BAGS != bag for bag in range(_BAGS)}
-    return {name: terms[_cover(text[used], term[used], clean)] for name, used in uses.items()}
-
-
-def _term_pairs(terms: Terms, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of one length, and every pair of a text and such a term in it."""
-    distinct, of_word = np.unique_inverse(terms.hashes[row])
-    pairs, _ = np.unique_counts(terms.texts << 32 | of_word[terms.words])
-    return distinct, pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms, lengths, clean = (column.to_numpy() for column in candidates.columns)
+    toxic = texts.where("is_toxic").distinct().selectExpr("text", "xxhash64(text) AS key")
+    found = toxic.mapInArrow(partial(_find_terms, terms), "key long, term long")
+    found = found.groupBy("key", "term").count().toArrow()
+    key, term, uses = (column.to_numpy() for column in found.columns)
+    _, text = np.unique_inverse(key)
+
+    parts = {f"learned_length_{length}": lengths[term] == length for length in TERM_LENGTHS}
+    parts["learned_any_length"] = np.ones(len(term), bool)
+    parts |= {f"learned_bag_{bag}": key % _BAGS != bag for bag in range(_BAGS)}
+    return {name: terms[_cover(text[at], term[at], uses[at], clean)] for name, at in parts.items()}
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The `term`, `length` and `clean` uses of the terms that best set toxic texts apart."""
+    (usual,) = texts.selectExpr("(count_if(is_toxic) + 1D) / (count(*) + 2)").first()
+    counts = texts.mapInArrow(_count_uses, "term long, length int, toxic int, clean int")
+    totals = summarize(counts, ["term", "length"], "sum(toxic) AS toxic", "sum(clean) AS clean")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = toxic * F.log(share / usual) + against
+    qualified = totals.where((share >= max(LEAST_TOXIC_SHARE, usual)) & (evidence >= LEAST_EVIDENCE))
+    best = qualified.orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES)
+    return best.select("term", "length", "clean")
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _COUNT_BYTES):
-        terms, is_toxic = Terms.of(batch["text"]), batch["is_toxic"].to_numpy(zero_copy_only=False)
-        for row, length in enumerate(TERM_LENGTHS):
-            distinct, text, term = _term_pairs(terms, row)
-            count = partial(np.bincount, minlength=len(distinct))
+        terms = Terms.of(batch["text"])
+        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[terms.texts]
+        count = partial(np.bincount, minlength=terms.hashes.shape[1])
+        by_word = {"toxic": count(terms.words[is_toxic]), "clean": count(terms.words[~is_toxic])}
+        for hashes, length in zip(terms.hashes, TERM_LENGTHS):
+            distinct, term = np.unique_inverse(hashes)
             yield pa.record_batch(
-                {
-                    "term": distinct,
-                    "length": np.full(len(distinct), length),
-                    "toxic": count(term[is_toxic[text]]),
-                    "texts": count(term),
-                }
+                {"term": distinct, "length": np.full(len(distinct), length, np.int32)}
+                | {name: np.bincount(term, uses).astype(np.int32) for name, uses in by_word.items()}
             )
 
 
@@ -88,11 +90,14 @@ def _find_terms(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"key": keys, "term": places[terms.words[hits]]})
 
 
-def _cover(text: np.ndarray, term: np.ndarray, clean: np.ndarray) -> list[int]:
-    """Keeps picking the term that explains the most further toxic texts, net of its clean ones."""
-    chosen = []
-    while (gains := np.bincount(term, minlength=len(clean)) - clean).max() >= LEAST_SUPPORT:
+def _cover(text: np.ndarray, term: np.ndarray, uses: np.ndarray, clean: np.ndarray) -> list[int]:
+    """Keeps picking the term that explains the most, net of its uses in clean texts."""
+    chosen, unexplained = [], np.full(text.max(initial=0) + 1, EXPLAINING_USES)
+    while True:
+        explains = np.minimum(uses, unexplained[text])
+        gains = np.bincount(term, explains, len(clean)) - clean
+        gains[chosen] = 0
+        if gains.max() < EXPLAINING_USES:
+            return chosen
         chosen.append(int(gains.argmax()))
-        unexplained = ~np.isin(text, text[term == chosen[-1]])
-        text, term = text[unexplained], term[unexplained]
-    return chosen
+        unexplained[text[term == chosen[-1]]] -= explains[term == chosen[-1]]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plotscout.llm.arrays import flat_bytes, owners, run_bounds
+from plotscout.llm.arrays import flat_bytes, owners
 from plotscout.llm.text import BARE_WORDS, hash_ranges, split
 
 # Common abusive words by theme, in English, Spanish, French and German.
@@ -32,14 +32,17 @@ PATTERNS = {
 }
 # A term is a whole word (0) or its first so many bytes, which stand for all its inflections.
 TERM_LENGTHS = (0, 4, 5, 6, 7, 8)
+# A lexicon votes once per strength: the least different words, and their least share of the text.
+STRENGTHS = {"once": (1, 0.0), "often": (2, 0.004), "densely": (1, 0.012)}
 
 
 class Terms(NamedTuple):
     """The terms of several texts, hashed once per distinct word."""
 
     hashes: np.ndarray  # a row for each of TERM_LENGTHS, a column for each distinct word
-    texts: np.ndarray  # with `words`: every pair of a text and a distinct word in it
+    texts: np.ndarray  # with `words` and `counts`: how often each text has each of its words
     words: np.ndarray
+    counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
@@ -51,15 +54,14 @@ class Terms(NamedTuple):
             hash_ranges(data, starts, np.minimum(sizes, length) if length else sizes) + length
             for length in TERM_LENGTHS
         ]
-        pairs = np.sort(owners(words.counts) << 32 | encoded.indices.to_numpy())
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        return cls(np.array(hashes).view(np.int64), pairs >> 32, pairs & 0xFFFFFFFF)
+        pairs, counts = np.unique_counts(owners(words.counts) << 32 | encoded.indices.to_numpy())
+        return cls(np.array(hashes).view(np.int64), pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
 class Voters(NamedTuple):
-    """Lexicons and `PATTERNS`. A text's votes are the bits of a long, in the order of `names`."""
+    """Up to 63 lexicons, each at all `STRENGTHS`, and the `PATTERNS`."""
 
-    names: tuple[str, ...]
+    lexicons: tuple[str, ...]
     terms: np.ndarray  # ascending hashes
     lexicons_of: np.ndarray  # for each term, the bits of the lexicons that hold it
 
@@ -71,22 +73,35 @@ class Voters(NamedTuple):
         terms, places = np.unique_inverse(np.concatenate(list(lexicons.values())))
         lexicons_of = np.zeros(len(terms), np.int64)
         np.bitwise_or.at(lexicons_of, places, 1 << owners([*map(len, lexicons.values())]))
-        return cls((*lexicons, *PATTERNS), terms, lexicons_of)
+        return cls(tuple(lexicons), terms, lexicons_of)
+
+    @property
+    def names(self) -> list[str]:
+        return [*(f"{name}_{how}" for how in STRENGTHS for name in self.lexicons), *PATTERNS]
 
     def vote(self, texts: pa.Array, terms: Terms) -> np.ndarray:
+        """A row of zeros and ones for each text, in the order of `names`."""
+        return np.hstack([*self._by_lexicon(len(texts), terms), _by_pattern(texts)]).astype(np.int8)
+
+    def _by_lexicon(self, size: int, terms: Terms) -> list[np.ndarray]:
         places = np.searchsorted(self.terms, terms.hashes) % len(self.terms)
-        by_word = np.bitwise_or.reduce(self.lexicons_of[places] * (self.terms[places] == terms.hashes))
-        votes, hits = np.zeros(len(texts), np.int64), np.flatnonzero(by_word[terms.words])
-        np.bitwise_or.at(votes, terms.texts[hits], by_word[terms.words[hits]])
-
-        suspects = np.flatnonzero(_matches(texts, "|".join(PATTERNS.values())))
-        for name, pattern in PATTERNS.items():
-            votes[suspects[_matches(texts.take(suspects), pattern)]] |= 1 << self.names.index(name)
-        return votes
-
-    def as_matrix(self, votes: np.ndarray) -> np.ndarray:
-        """A row of zeros and ones for each text."""
-        return votes[:, None] >> np.arange(len(self.names)) & 1
+        listed = np.where(self.terms[places] == terms.hashes, self.lexicons_of[places], 0)
+        holders = np.bitwise_or.reduce(listed)[terms.words]
+        hits = np.flatnonzero(holders)
+        held = holders[hits, None] >> np.arange(len(self.lexicons)) & 1
+        different, uses = np.zeros((2, size, len(self.lexicons)), np.int64)
+        np.add.at(different, terms.texts[hits], held)
+        np.add.at(uses, terms.texts[hits], held * terms.counts[hits, None])
+        lengths = np.bincount(terms.texts, terms.counts, size)[:, None]
+        return [(different >= n) & (uses >= share * lengths) for n, share in STRENGTHS.values()]
+
+
+def _by_pattern(texts: pa.Array) -> np.ndarray:
+    votes = np.zeros((len(texts), len(PATTERNS)), bool)
+    suspects = np.flatnonzero(_matches(texts, "|".join(PATTERNS.values())))
+    for column, pattern in enumerate(PATTERNS.values()):
+        votes[suspects, column] = _matches(texts.take(suspects), pattern)
+    return votes
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
