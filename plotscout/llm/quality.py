@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import string
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plotscout.llm.arrays import owners
+from plotscout.llm.arrays import mix, owners, ranges
 from plotscout.llm.documents import labelled_sample
 from plotscout.llm.ftrl import Ftrl, LinearModel, Sparse, train
-from plotscout.llm.text import WORDS_AND_MARKS, PhraseHasher, split
+from plotscout.llm.text import WORDS_AND_MARKS, PhraseHasher, Words, split
 
 # Rows of unit length hide how long and how repetitive a text is, so these steps are features too.
 _LENGTH_STEPS = 2 ** np.arange(8)
 _VARIETY_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5])
+# Capitals, digits, and all other letters are one kind each. Every mark is its own.
+_CHARACTER_KINDS = bytes.maketrans(
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode()
+    + bytes(range(128, 256)),
+    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
+)
 
 
 def fit_quality_model(
@@ -36,15 +43,28 @@ def fit_quality_model(
 
 
 def ngram_features(texts: pa.Array, longest: int) -> Sparse:
-    """Hashed n-grams of words and punctuation runs, with their case, in rows of unit length."""
-    words = split(texts, WORDS_AND_MARKS)
-    hasher = PhraseHasher(words.hashes())
-    windows = {n: words.windows(n) for n in range(1, longest + 1)}
-    rows = np.concatenate([owners(counts) for _, counts in windows.values()])
-    hashes = np.concatenate([hasher(firsts, n) for n, (firsts, _) in windows.items()])
-    ngrams = Sparse.counting(rows, hashes)
+    """Hashed n-grams of words and punctuation runs, and of word shapes, each of unit length."""
+    tokens, words = split(texts, WORDS_AND_MARKS), split(texts)
+    ngrams = _ngrams(tokens, tokens.hashes(), longest, parity=0)
+    shapes = _ngrams(words, _shapes(words), longest, parity=1)
 
-    per_text = partial(np.bincount, minlength=len(texts))
-    variety = (per_text(ngrams.rows) + 1) / (per_text(rows) + 1)
+    per_text = partial(np.bincount, ngrams.rows, minlength=len(texts))
+    variety = (per_text() + 1) / (per_text(ngrams.values) + 1)
     steps = np.hstack([words.counts[:, None] < _LENGTH_STEPS, variety[:, None] < _VARIETY_STEPS])
-    return ngrams.unit_rows().beside(Sparse.named(steps))
+    return ngrams.unit_rows().beside(shapes.unit_rows()).beside(Sparse.named(steps))
+
+
+def _shapes(words: Words) -> np.ndarray:
+    """How each word starts and ends and whether it echoes the last; this carries to new words."""
+    kinds, hashes = np.frombuffer(words.data.translate(_CHARACTER_KINDS), np.uint8), words.hashes()
+    echoes = (hashes == np.roll(hashes, 1)) & (ranges(0, words.counts) > 0)
+    first, last = kinds[words.starts].astype(np.int64), kinds[words.ends - 1].astype(np.int64)
+    return mix(first << 16 | last << 8 | 2 | echoes)
+
+
+def _ngrams(words: Words, hashes: np.ndarray, longest: int, parity: int) -> Sparse:
+    """Counts of the n-grams, in the even or the odd columns."""
+    hasher, windows = PhraseHasher(hashes), {n: words.windows(n) for n in range(1, longest + 1)}
+    rows = np.concatenate([owners(counts) for _, counts in windows.values()])
+    ngrams = np.concatenate([hasher(firsts, n) for n, (firsts, _) in windows.items()])
+    return Sparse.counting(rows, ngrams << 1 | parity)
