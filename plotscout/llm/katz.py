@@ -105,7 +105,8 @@ class Summary(NamedTuple):
     def probability(self, words: np.ndarray, found: tuple[np.ndarray, ...]) -> np.ndarray:
         """P(word | history), from the count and the history's (Z, a) at each order above 1."""
         if not found:
-            freed = self.tokens - _discounted(self.counts, self.discounts[0]) @ np.diff(self.first_ids)
+            discounted = _discounted(self.counts, self.discounts[0])
+            freed = (self.counts - discounted) @ np.diff(self.first_ids)
             spare = float(freed <= 0)
             kept = _discounted(self.count_of(words), self.discounts[0])
             return np.where(words > 0, kept, freed + spare) / (self.tokens + spare)
@@ -147,8 +148,8 @@ class KatzModel:
                 blocks = model._with_ids(hashed, scratch)
             for _ in range(1, order):
                 model = model._with_next_order(blocks)
-        summary = {name: [np.array(part).tolist()] for name, part in model.summary._asdict().items()}
-        spark.createDataFrame(pa.table(summary)).write.parquet(f"{folder}/summary")
+        summary = pa.table([[np.array(part).tolist()] for part in model.summary], Summary._fields)
+        spark.createDataFrame(summary).write.parquet(f"{folder}/summary")
         return model
 
     @classmethod
@@ -218,7 +219,8 @@ class KatzModel:
             windows = _windows(block, n)
             return windows, np.ones((1, windows.shape[1]))
 
-        grams = _store(sum_by_key(blocks, occurrences, lower.route_grams), f"{self.folder}/grams{n}")
+        grams = sum_by_key(blocks, occurrences, lower.route_grams)
+        grams = _store(grams, f"{self.folder}/grams{n}")
         discounts = good_turing_discounts(*_count_of_counts(_shard_histograms(grams)))
 
         def shares(shard: Rows, *found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

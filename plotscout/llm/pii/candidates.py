@@ -8,8 +8,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
-# RE2 syntax. A text without a match has no span at all.
-WORTH_SCANNING = r"(?i)[0-9@]|[\[({ ](?:at|dot)[\])}]| dot |::|(?:pass(?:wor)?d|pwd|secret|token|key)\W{0,3}[:=]"
+_SECRET_NAME = "(?:pass(?:wor)?d|pwd|secret|token|key)"
+# RE2 syntax. Texts without a match, which are most, are not searched any further.
+WORTH_SCANNING = rf"(?i)[0-9@]|[\[({{](?:at|dot)[\])}}]| dot |::|{_SECRET_NAME}\W{{0,3}}[:=]"
 
 
 class Span(NamedTuple):
@@ -39,7 +40,7 @@ _LOOSE = [
     ("ip", r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))"),
     ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})\b"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    ("secret", r"""(?i)(?:pass(?:wor)?d|pwd|secret|token|key)["']? ?[:=] ?["']?([^\s"',;]{6,})"""),
+    ("secret", rf"""(?i){_SECRET_NAME}["']? ?[:=] ?["']?([^\s"',;]{{6,}})"""),
     ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])([A-Za-z0-9_-]{20,})"),
 ]
 _LOOSE_PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in _LOOSE]

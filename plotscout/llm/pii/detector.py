@@ -144,8 +144,8 @@ def _select(text: str, accepted: list[tuple[float, Span]]) -> list[Finding]:
     certain, taken = np.zeros((2, len(text)), bool)
     for finding in findings:
         certain[finding.start : finding.end] = True
-    ranked = sorted((-chance, start - end, start, end, kind) for chance, (kind, start, end) in accepted)
-    for *_, start, end, kind in ranked:
+    ranked = sorted((-chance, span.start - span.end, span.start, span) for chance, span in accepted)
+    for *_, (kind, start, end) in ranked:
         if not taken[start:end].any() and not certain[start:end].all():
             taken[start:end] = True
             findings.append(Finding(kind, start, end, False))

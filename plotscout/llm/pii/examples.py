@@ -29,13 +29,16 @@ _FORMATS = {
     "iban": "DE00#{18}|ES00 #### #### #### #### ####|FR00 #### #### #### #### #### ###|AT00#{16}",
     "secret": "H{16}|H{24}|H{32}|H{40}|X{12}|X{28}|W####!",
 }
-_LOOK_ALIKES = (
-    "Y-0N-1#|1#.0N.Y|0N/2#/Y|Y-Y|Y Y Y Y|Y-0N-1# 1#:3#:4#|1#:2#:3#|N.###.###|N ### ### ###|N###.####"
-    "|#.#{9}|978-#-###-#####-#|978#{10}|1#{9}|1#{12}|#{7}|#{8}|N#{8}|9#{15}|#.#.#.#.#.#|###.9##.#.##"
-    "|## ## ### # ## ### ## ##|#### #### #### #### #### #### ####|N## N## N## N## N## N##|#####-####"
-    "|H{8}-H{4}-H{4}-H{4}-H{12}|H{32}|H{40}|W_W_W_Y_W_W|W-W-W-W-##-W|W at W.W|W@#.#.#|W @ ##.##"
-    "|AB##U{12}|ace::add|key: W|token: WW|version #.#.#.#|section #.#.##.#|order N##-N##-####"
-)
+_LOOK_ALIKES = {
+    "dates": "Y-0N-1#|1#.0N.Y|0N/2#/Y|Y-Y|Y Y Y Y|Y-0N-1# 1#:3#:4#|1#:2#:3#",
+    "amounts": "N.###.###|N ### ### ###|N###.####|#.#{9}",
+    "serial numbers": "978-#-###-#####-#|978#{10}|1#{9}|1#{12}|#{7}|#{8}|N#{8}|9#{15}",
+    "dotted numbers": "#.#.#.#.#.#|###.9##.#.##",
+    "tables": "## ## ### # ## ### ## ##|#### #### #### #### #### #### ####|N## N## N## N## N## N##",
+    "identifiers": "#####-####|H{8}-H{4}-H{4}-H{4}-H{12}|H{32}|H{40}|W_W_W_Y_W_W|W-W-W-W-##-W",
+    "code": "W at W.W|W@#.#.#|W @ ##.##|AB##U{12}|ace::add|key: W|token: WW",
+    "references": "version #.#.#.#|section #.#.##.#|order N##-N##-####",
+}
 _ALPHABETS = {
     "#": string.digits,
     "N": "23456789",
@@ -64,7 +67,7 @@ def example(dice: Random) -> tuple[str, list[Span]]:
         text += "".join(f"{_word(dice)} " for _ in range(dice.choice([0, 0, 1, 3, 5])))
         if dice.random() < 0.5:
             cue = f"{dice.choice(HARMLESS_CUES.split())} " if dice.random() < 0.3 else ""
-            text += cue + _fill(dice, _LOOK_ALIKES)
+            text += cue + _fill(dice, "|".join(_LOOK_ALIKES.values()))
         else:
             kind = dice.choice(KINDS)
             lead, value = _personal(dice, kind)

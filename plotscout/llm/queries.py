@@ -120,8 +120,8 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_table(spark, source, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, capacity=2048)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

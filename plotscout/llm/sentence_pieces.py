@@ -30,9 +30,7 @@ _BATCH_BYTES = 12 << 20
 _DECODE_ROWS = 256
 
 
-def encode(
-    docs: DataFrame, model_path: str, threads: int = 2, verify: bool = False
-) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, threads: int = 2, verify: bool = False) -> DataFrame:
     """Encodes every row's `text`, without start or end ids, and returns `doc_id` and `ids`.
 
     A null or empty text has no ids. Strings such as "<s>" are ordinary text. Rows are encoded one
@@ -69,8 +67,8 @@ def decode(encoded: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     skipped, and a run of byte pieces that is not UTF-8 becomes replacement characters.
     """
     model = ModelProto.FromString(Path(model_path).read_bytes())
-    printed = [number for number, piece in enumerate(model.pieces) if piece.type != _KIND.CONTROL]
-    shared = encoded.sparkSession.sparkContext.broadcast((build_tokenizer(model), np.array(printed)))
+    printed = np.flatnonzero([piece.type != _KIND.CONTROL for piece in model.pieces])
+    shared = encoded.sparkSession.sparkContext.broadcast((build_tokenizer(model), printed))
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:

@@ -61,8 +61,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     share = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     evidence = toxic * F.log(share / usual) + against
-    qualified = totals.where((share >= max(LEAST_TOXIC_SHARE, usual)) & (evidence >= LEAST_EVIDENCE))
-    best = qualified.orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES)
+    qualifies = (share >= max(LEAST_TOXIC_SHARE, usual)) & (evidence >= LEAST_EVIDENCE)
+    best = totals.where(qualifies).orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES)
     return best.select("term", "length", "clean")
 
 

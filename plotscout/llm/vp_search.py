@@ -151,7 +151,7 @@ class VantagePointTree:
     """The tree of one shard. It is searched by all queries of a block together."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_rows: int):
-        # Of equal vectors only the first k ids can be found, or one more if a query's is among them.
+        # Of equal vectors only the first k ids can be found, and one more for a query's own.
         _, kind = np.unique(vectors, axis=0, return_inverse=True)
         _, rows = np.unique(np.column_stack([kind, ids]), axis=0, return_index=True)
         rows = rows[_first_of_each(kind[rows], k + 1)]
