@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # The largest sample to train on. Its ids are broadcast, at 16 bytes each.
@@ -28,6 +28,12 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def deal(rows: DataFrame, key: Column | str, groups: int) -> GroupedData:
+    """Groups rows by a hash `key`, with a task for each group. Hashing again would stack some."""
+    numbered = rows.withColumn("_group", F.pmod(key, F.lit(groups)).cast("int"))
+    return numbered.repartitionById(groups, "_group").groupBy("_group")
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `ids`, with all their columns.
 

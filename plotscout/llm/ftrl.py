@@ -27,7 +27,7 @@ HASH_BITS = 18
 NAMED = 1 << HASH_BITS
 _DIMENSIONS = NAMED + 128
 _INTERCEPT = _DIMENSIONS - 1
-_TASK_EXAMPLES = 4000
+_TASK_EXAMPLES, _TASK_BYTES = 4000, 24 << 20
 
 
 class Sparse(NamedTuple):
@@ -121,10 +121,10 @@ def train(examples: DataFrame, featurize: Featurizer, settings: Ftrl) -> LinearM
     spark = examples.sparkSession
     with temporary_folder(spark) as folder:
         sample = scratch_table(examples.select("text", "label"), folder)
-        count = sample.count()
+        count, size = sample.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
         # Copies of a text become one example, so they neither outvote others nor crowd a task.
         distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
-        tasks = count // _TASK_EXAMPLES + 1
+        tasks = max(count // _TASK_EXAMPLES, size // _TASK_BYTES) + 1
         dealt = materialize(distinct.repartition(tasks, "text").sortWithinPartitions("text"))
     passes = int(np.clip(_TASK_EXAMPLES // (count + 1), 1, 20))
 

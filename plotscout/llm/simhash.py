@@ -18,11 +18,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from plotscout.llm.arrays import bounds_of, flat_bytes, mix, owners, ranges
-from plotscout.llm.documents import identified, keep_ids
+from plotscout.llm.documents import deal, identified, keep_ids
 from plotscout.llm.text import sliced, split
 from plotscout.operators.components import connected_components, merge_roots
 from plotscout.operators.frames import attach, summarize
@@ -142,7 +141,7 @@ def spanning_links(
     )
     tasks = (cells.count() + slice_copies * tile_rows) // _TASK_ROWS + 1
     return scratch_table(
-        tiles.groupBy(F.pmod("tile", F.lit(tasks))).applyInArrow(
+        deal(tiles, "tile", tasks).applyInArrow(
             lambda rows: _link_tiles(rows, max_distance, segment_bits), "a long, b long"
         )
     )
