@@ -61,3 +61,23 @@ def require_columns(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     if missing:
         raise ValueError(f"Table {table} has no column {', '.join(missing)}")
     return rows
+
+
+def with_optional(rows: DataFrame, **types: str) -> DataFrame:
+    """Adds those of the named columns that the rows lack, as nulls of the given types."""
+    present = {name.lower() for name in rows.columns}
+    absent = {name: kind for name, kind in types.items() if name not in present}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
+def require_unique(key: Sequence[str], **tables: DataFrame | None) -> None:
+    """Fails if two rows of one of the tables have the same key."""
+    keys = stack(
+        rows.selectExpr(f"{name!r} AS table", *key) for name, rows in tables.items() if rows
+    )
+    repeated = keys.groupBy(keys.columns).count().where("count > 1")
+    if found := repeated.selectExpr(f"min(struct(table, {', '.join(key)}))").first()[0]:
+        raise ValueError(
+            f"Table {found[0]} repeats {', '.join(key)} {found[1:]}. If gids restart in every town,"
+            " use a job that goes by town."
+        )

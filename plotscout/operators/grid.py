@@ -224,7 +224,7 @@ def grid_join(
         most_homes = grid.left.count * grid.homes_each
         if most_homes * _KEY_BYTES <= budget:  # a small batch against a large layer
             covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
-        hot = hot_keys(homes, covers, keys, most_homes + grid.cover_bytes / _KEY_BYTES)
+        hot = hot_keys(homes, covers, keys)
         homes = salted(homes, hot, keys, is_left=True)
         covers = salted(refined(covers), hot, keys, is_left=False)
         keys.append("salt")

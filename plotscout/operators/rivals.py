@@ -1,4 +1,4 @@
-"""The k nearest points of another brand, at any distance.
+"""The k nearest points of another brand, at any distance or within a reach.
 
 A pyramid of ever larger squares counts the points by brand. The smallest square around a point
 that holds enough rivals bounds its search, so dense and empty regions cost about the same.
@@ -6,10 +6,14 @@ that holds enough rivals bounds its search, so dense and empty regions cost abou
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plotscout.functions.sql import length, rounded
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import attach, matching, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import top_k
 from plotscout.operators.skew import balanced_join
@@ -21,7 +25,7 @@ _CORNER = -(2.0**25)
 _SQUARE = ["side", "square_x", "square_y"]
 _STAND = ["x", "y", "brand"]
 # A search reaches a little past a square's diagonal, and so covers at most 4 by 4 squares.
-_REACH, _SQUARES_SEARCHED = 1.42, 16
+_REACH = 1.42
 _INDEPENDENT = "''"
 
 
@@ -29,13 +33,13 @@ def _index(position: str) -> str:
     return f"floor(({position} - {_CORNER}D) / side)"
 
 
-def _in_pyramid(points: DataFrame) -> DataFrame:
-    levels = points.selectExpr("*", f"explode(array({', '.join(map(str, _SIDES))})) AS side")
+def _in_pyramid(points: DataFrame, sides: Sequence[int]) -> DataFrame:
+    levels = points.selectExpr("*", f"explode(array({', '.join(map(str, sides))})) AS side")
     return levels.selectExpr("*", f"{_index('x')} AS square_x", f"{_index('y')} AS square_y")
 
 
 def _squares_to_search(
-    stands: DataFrame, brands: DataFrame, wanted: int, most_rows: int
+    stands: DataFrame, brands: DataFrame, sides: Sequence[int], wanted: int, most_rows: int
 ) -> DataFrame:
     """For each spot and brand, the squares that are sure to hold its `wanted` nearest rivals."""
     squares = summarize(brands, _SQUARE, "sum(n) AS total", "max(struct(n, rival_brand)) AS top")
@@ -44,8 +48,8 @@ def _squares_to_search(
         WHEN top.rival_brand THEN total - top.n
         ELSE greatest(top.n, total - top.n)
     END"""
-    around = balanced_join(_in_pyramid(stands), squares, _SQUARE, most_rows)
-    enough = around.where(f"{fewest_rivals} >= {wanted} OR side = {_SIDES[-1]}")
+    around = balanced_join(_in_pyramid(stands, sides), squares, _SQUARE, most_rows)
+    enough = around.where(f"{fewest_rivals} >= {wanted} OR side = {sides[-1]}")
 
     def indices(axis: str) -> str:
         first, last = (_index(f"{axis} {sign} {_REACH}D * side") for sign in "-+")
@@ -55,33 +59,40 @@ def _squares_to_search(
     return smallest.selectExpr("*", indices("x"), indices("y"))
 
 
-def nearest_rivals(points: Layer, k: int) -> DataFrame:
+def nearest_rivals(points: Layer, k: int, reach: float = math.inf) -> DataFrame:
     """For each point's `gid`: `place`, `rival_gid` and `dist` of its k nearest rivals.
 
     Points are rivals unless they share a `brand`; one with a null brand is everyone's rival.
-    Ties go to the lower gid.
+    Ties go to the lower gid. The search ends at `reach`.
     """
     shops = points.rows.selectExpr(
         "gid", "xmin AS x", "ymin AS y", f"coalesce(brand, {_INDEPENDENT}) AS brand"
     )
     wanted = k + 1  # an independent finds itself too
-    most_rows = points.count * (len(_SIDES) + _SQUARES_SEARCHED)
+    sides = [side for side in _SIDES if side == 1 or _REACH * side / 4 < reach]
 
     # Of the points on one spot, only the lowest few gids of two brands can ever be chosen.
     targets = top_k(shops, wanted, ["gid"], by=_STAND).drop("place")
     targets = top_k(targets, 2 * wanted, ["gid"], by=["x", "y"]).drop("place")
-    filed = _in_pyramid(materialize(targets)).selectExpr(
+    filed = _in_pyramid(materialize(targets), sides).selectExpr(
         *_SQUARE, "brand AS rival_brand", "gid AS rival_gid", "x AS rival_x", "y AS rival_y"
     )
     brands = materialize(summarize(filed, [*_SQUARE, "rival_brand"], "count(*) AS n"))
 
     # Going by brand first, a search never lists the shops of its own chain.
-    searches = _squares_to_search(shops.select(_STAND).distinct(), brands, wanted, most_rows)
+    stands = shops.select(_STAND).distinct()
+    squares = _squares_to_search(stands, brands, sides, wanted, points.count)
+    searches = materialize(
+        balanced_join(squares, brands, _SQUARE, points.count).where(
+            f"brand = {_INDEPENDENT} OR brand != rival_brand"
+        )
+    )
+    keys = [*_SQUARE, "rival_brand"]
+    searched = matching(filed, searches.select(keys).distinct())
     found = (
-        balanced_join(searches, brands, _SQUARE, most_rows)
-        .where(f"brand = {_INDEPENDENT} OR brand != rival_brand")
-        .join(filed.hint("merge"), [*_SQUARE, "rival_brand"])
+        balanced_join(searches, searched, keys, points.count)
         .selectExpr(*_STAND, "rival_gid", f"{length('x - rival_x', 'y - rival_y')} AS dist")
+        .where(F.col("dist") <= reach)
     )
     order = [rounded("dist"), "rival_gid"]
     closest = top_k(found, wanted, order, by=_STAND).drop("place")

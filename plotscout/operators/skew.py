@@ -1,35 +1,43 @@
-"""An equi-join that splits keys which are frequent on either side."""
+"""An equi-join that splits keys with too many rows, or too many pairs, for one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.operators.frames import summarize
-from plotscout.settings import HOT_KEY_ROWS
+from plotscout.runtime import materialize_with
+from plotscout.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
 
-MOST_HOT_KEYS = 200_000
+_BROADCAST_BYTES = 32 << 20
 
 
-def _slice_rows(rows: DataFrame, most_rows: float) -> int:
-    return max(HOT_KEY_ROWS.get(rows.sparkSession), int(most_rows / MOST_HOT_KEYS) + 1)
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys to split, and the slices to cut each side into.
 
+    A slice has about `HOT_KEY_ROWS` rows at most, and two slices about `HOT_KEY_PAIRS` pairs.
+    """
+    rows, pairs = (setting.get(left.sparkSession) for setting in (HOT_KEY_ROWS, HOT_KEY_PAIRS))
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], most_rows: float) -> DataFrame:
-    """The keys with too many rows for one task, and the slices to cut each side into.
+    def slices(own: str, other: str) -> str:
+        size = f"least({rows}, greatest({math.isqrt(pairs)}, {pairs} / greatest({other}, 1)))"
+        return f"greatest(ceil({own} / {size}), 1)"
 
-    `most_rows` bounds the rows of both sides together. The slice size grows with it, so that
-    at most `MOST_HOT_KEYS` keys can be hot and the result is safe to broadcast.
-    """
-    slice_rows = _slice_rows(left, most_rows)
-    return summarize(
+    on_left, on_right = "count_if(is_left)", "count_if(NOT is_left)"
+    sizes = summarize(
         left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")),
         keys,
-        f"greatest(ceil(count_if(is_left) / {slice_rows}), 1) AS left_slices",
-        f"greatest(ceil(count_if(NOT is_left) / {slice_rows}), 1) AS right_slices",
-    ).where("left_slices > 1 OR right_slices > 1")
+        f"{slices(on_left, on_right)} AS left_slices",
+        f"{slices(on_right, on_left)} AS right_slices",
+    )
+    hot, measured = materialize_with(
+        sizes.where("left_slices > 1 OR right_slices > 1"),
+        n_bytes=f"coalesce(sum(64 + length(string(struct({', '.join(keys)})))), 0)",
+    )
+    return F.broadcast(hot) if measured["n_bytes"] <= _BROADCAST_BYTES else hot
 
 
 def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool) -> DataFrame:
@@ -40,7 +48,7 @@ def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool)
     which keeps retried tasks consistent.
     """
     own, other = ("left_slices", "right_slices") if is_left else ("right_slices", "left_slices")
-    sliced = rows.join(F.broadcast(hot), list(keys), "left").selectExpr(
+    sliced = rows.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (left_slices, right_slices)",
         f"if({own} > 1, pmod(xxhash64(*), {own}), 0) AS _mine",
         f"explode(sequence(0, coalesce({other}, 1) - 1)) AS _theirs",
@@ -52,9 +60,13 @@ def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool)
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], most_rows: float, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left equi-join in which no task takes a hot key whole; see `hot_keys`."""
-    if most_rows <= _slice_rows(left, most_rows):
+    """Inner or left equi-join in which no task takes a hot key whole; see `hot_keys`.
+
+    `most_rows` bounds the rows that one key can have on either side.
+    """
+    rows, pairs = (setting.get(left.sparkSession) for setting in (HOT_KEY_ROWS, HOT_KEY_PAIRS))
+    if most_rows <= min(rows, math.isqrt(pairs)):
         return left.join(right.hint("merge"), list(keys), how)
-    hot = hot_keys(left, right, keys, most_rows)
+    hot = hot_keys(left, right, keys)
     left, right = salted(left, hot, keys, True), salted(right, hot, keys, False)
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")

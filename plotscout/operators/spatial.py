@@ -8,6 +8,7 @@ get the prefix `other_`, and further options are those of `grid_join`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,12 @@ from plotscout.functions.geometry import (
     touches_point_buffer,
 )
 from plotscout.functions.kernels.buffers import SURE_REACH
-from plotscout.functions.sql import computed_once, number
-from plotscout.operators.frames import per_feature
+from plotscout.functions.sql import computed_once, length, number
+from plotscout.operators.frames import attach, stack, summarize
 from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
 
+_CELLS_PER_RADIUS = 8
 _PAIR_ONLY = ("other_shape", "centre_x", "centre_y", "other_centre_x", "other_centre_y")
 
 
@@ -93,10 +95,22 @@ def _exact_test(test: Predicate, operands: Sequence[str], radius: Column) -> Col
 
 def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
     """Adds to a grid join of two layers a column for each predicate: whether the pair passes it."""
-    pairs = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap").selectExpr(
+    return _with_exact_tests(_with_verdicts(pairs, left, right, tests), left, right, tests)
+
+
+def _with_verdicts(
+    pairs: DataFrame, left: Layer, right: Layer, tests: Mapping[str, Predicate]
+) -> DataFrame:
+    return pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap").selectExpr(
         "* EXCEPT (_gap)",
         *(f"{_verdict_of_bounds(test, left, right)} AS {name}" for name, test in tests.items()),
     )
+
+
+def _with_exact_tests(
+    pairs: DataFrame, left: Layer, right: Layer, tests: Mapping[str, Predicate]
+) -> DataFrame:
+    """Fills in the verdicts that the bounds left open."""
     if left.points and right.points and not any(test.buffered for test in tests.values()):
         return pairs
 
@@ -184,12 +198,14 @@ def totals_nearby(
     *,
     keep: Sequence[str] = (),
     key: Sequence[str] = ("gid",),
-    on: Sequence[str] = (),
     outer: bool = True,
+    **options: Any,
 ) -> DataFrame:
     """For each left feature, sums over the right features that pass a predicate.
 
-    Pairs are added up in the task that finds them, so they are never shuffled.
+    The join runs twice: the pairs that bounds settle are summed in the JVM, without their shapes,
+    and only the open ones are sent to Python. Both are added up in the task that finds them, so
+    pairs are never shuffled.
 
     Args:
         sums: For each output column, the SQL value to add up and the predicate to pass.
@@ -199,11 +215,48 @@ def totals_nearby(
         outer: Whether features with nothing nearby must appear too.
     """
     names = {test: f"passes_{name}" for name, (_, test) in sums.items()}
+    tests = {name: test for test, name in names.items()}
     limit = f"greatest(0D, {', '.join(test.radius_sql for test in names)})"
     radius = max(test.radius for test in names)
-    pairs = grid_join(left, right, radius, on=on, outer=outer, limit=limit)
-    tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
-    totals = (
-        f"sum(if({names[test]}, {value}, NULL)) AS {name}" for name, (value, test) in sums.items()
-    )
-    return per_feature(tested, key, keep, *totals)
+    left = replace(left.materialized(), dealt=left.dealt)
+    pairs = grid_join(left, right, radius, limit=limit, **options)
+    pairs = _with_verdicts(pairs, left, right, tests)
+
+    is_open = F.expr(" OR ".join(f"{name} IS NULL" for name in tests))
+    tested = _with_exact_tests(pairs.where(is_open), left, right, tests)
+    shares = [f"if({names[test]}, {value}, NULL) AS {name}" for name, (value, test) in sums.items()]
+    both = stack(part.selectExpr(*key, *shares) for part in (tested, pairs.where(~is_open)))
+    totals = summarize(both, key, *(f"sum({name}) AS {name}" for name in sums))
+    features = left.rows.select(*key, *(name for name in keep if name not in key))
+    return attach(features, totals, key, "left" if outer else "inner")
+
+
+def count_within(left: Layer, points: Layer, radii: Mapping[str, float]) -> DataFrame:
+    """For each left `gid`, a column per radius that counts the points within it.
+
+    Points that are within, or beyond, each radius for a whole cell are counted once for the cell.
+    One of them stands for all, and only those near a rim are paired with every left feature.
+    """
+
+    def pooled(covers: DataFrame) -> DataFrame:
+        dx, dy = "abs(xmin - mid_x)", "abs(ymin - mid_y)"
+        nearest = length(f"greatest({dx} - half, 0D)", f"greatest({dy} - half, 0D)")
+        farthest = length(f"{dx} + half", f"{dy} + half")
+        maybe, surely = (
+            " + ".join(f"int({gap} <= {number(radius)})" for radius in radii.values())
+            for gap in (nearest, farthest)
+        )
+        on_rim = (f"if({maybe} = {surely}, NULL, {name}) AS _{name}" for name in ("xmin", "ymin"))
+        others = [name for name in covers.columns if name not in ("cell", "copies")]
+        pools = summarize(
+            covers,
+            ["cell", f"{surely} AS _radii", *on_rim],
+            f"min(struct({', '.join(others)})) AS one",
+            "sum(copies) AS copies",
+        )
+        return pools.select("cell", "copies", "one.*")
+
+    sums = {name: ("other_copies", within(radius)) for name, radius in radii.items()}
+    cell_size = max(max(radii.values()) / _CELLS_PER_RADIUS, 4 * left.typical_size)
+    counts = totals_nearby(left, points.merge_copies(), sums, cell_size=cell_size, prune=pooled)
+    return counts.fillna(0)

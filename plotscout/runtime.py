@@ -80,6 +80,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same inside every task."""
+    files, location = hadoop_path(spark, path)
+    return files.makeQualified(location).toString()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A fresh shared folder that is removed afterwards, for large intermediate tables."""

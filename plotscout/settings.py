@@ -21,7 +21,13 @@ class Setting(NamedTuple):
 BROADCAST_BYTES = Setting("spark.plotscout.broadcastBytes", 128 << 20)
 # The rows of one join key beyond which they are split among tasks.
 HOT_KEY_ROWS = Setting("spark.plotscout.hotKeyRows", 50_000)
-# The shapes that are merged in one go, and stored in one row.
-DISSOLVE_BYTES = Setting("spark.plotscout.dissolveBytes", 4 << 20)
+# The pairs of one join key beyond which its rows are split among tasks.
+HOT_KEY_PAIRS = Setting("spark.plotscout.hotKeyPairs", 25_000_000)
+# The partitions of a new table that is changed by key. A change rewrites those that it touches.
+KEY_BUCKETS = Setting("spark.plotscout.keyBuckets", 16)
+# The part of a fixed layer that a stream reads for each place in a batch.
+REGION_BYTES = Setting("spark.plotscout.regionBytes", 32 << 20)
+# The shapes that are merged in one go.
+DISSOLVE_BYTES = Setting("spark.plotscout.dissolveBytes", 512 << 10)
 # The part of a shapefile that is decoded in one go.
 SHAPEFILE_RANGE_BYTES = Setting("spark.plotscout.shapefileRangeBytes", 8 << 20)

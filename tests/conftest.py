@@ -24,6 +24,7 @@ LOCAL = {
 AS_IF_LARGE = {
     settings.BROADCAST_BYTES.name: "0",
     settings.HOT_KEY_ROWS.name: "20",
+    settings.REGION_BYTES.name: "2000",
     settings.DISSOLVE_BYTES.name: "600",
     settings.SHAPEFILE_RANGE_BYTES.name: "400",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,11 +5,22 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from plotscout.operators import spatial
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import nearest_point
+from plotscout.operators.regions import RegionalLayer
 from plotscout.operators.skew import hot_keys, salted
-from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, within
+from plotscout.operators.spatial import (
+    TOUCHES,
+    count_within,
+    in_buffer,
+    spatial_join,
+    totals_nearby,
+    within,
+)
+from plotscout.settings import HOT_KEY_PAIRS
 from plotscout.sources.layers import read_selection, read_table
 from tests import plain_geometry as plain
 from tests import tables
@@ -122,13 +133,54 @@ def test_nearest_point_breaks_ties_by_gid(either_spark, layers, radius):
 
 def test_a_hot_key_is_split_on_both_sides(large_spark):
     crowd = large_spark.range(200).selectExpr("id", "7 AS cell")
-    hot = hot_keys(crowd, crowd, ["cell"], 400)
+    hot = hot_keys(crowd, crowd, ["cell"])
     left, right = (salted(crowd, hot, ["cell"], is_left) for is_left in (True, False))
     slices = left.join(right, ["cell", "salt"]).groupBy("salt").count().collect()
     assert sum(row["count"] for row in slices) == 200 * 200
     assert max(row["count"] for row in slices) < 200 * 200 / 25
 
 
+def test_a_cell_is_split_by_its_pairs_at_default_settings(spark):
+    crowd = spark.range(50_000).selectExpr("id", "7 AS cell")
+    hot = hot_keys(crowd, crowd, ["cell"])
+    left, right = (
+        dict(salted(crowd, hot, ["cell"], is_left).groupBy("salt").count().collect())
+        for is_left in (True, False)
+    )
+    pairs = [left[salt] * right[salt] for salt in left]
+    assert sum(pairs) == 50_000**2 and max(pairs) < 1.1 * HOT_KEY_PAIRS.default
+
+
+def test_only_open_pairs_reach_python(spark, monkeypatch):
+    @F.arrow_udf("boolean")
+    def refuse_settled(shape: pa.Array, other: pa.Array, radius: pa.Array) -> pa.Array:
+        if radius.null_count:
+            raise ValueError("a settled pair was sent to Python")
+        return radius.is_valid()
+
+    monkeypatch.setattr(spatial, "shapes_within", refuse_settled)
+    lots, _ = make_layer(spark, mixed_sizes(1, 60))
+    assert totals_nearby(lots, lots, {"near": ("1", within(500))}).collect()
+
+
+def test_counting_whole_cells_equals_counting_points(either_spark):
+    lots, lot_rows = make_layer(either_spark, mixed_sizes(5, 30))
+    points, point_rows = make_layer(either_spark, scattered_points(6, 400))
+    expected = [
+        (lot.gid, *(len(point_rows.within(lot.shape, radius)) for radius in (900, 3000)))
+        for lot in lot_rows
+    ]
+    assert_same_rows(count_within(lots, points, {"near": 900, "far": 3000}).collect(), expected)
+
+
+def test_a_batch_reads_only_the_regions_around_it(large_spark):
+    towns = [tables.box(n * 40_000, 0, n * 40_000 + 90, 90) for n in range(-200, 200)]
+    stored = RegionalLayer.of(make_layer(large_spark, [tables.box(0, 0, 9e5, 9e5), *towns])[0])
+    near = stored.near(make_layer(large_spark, [tables.point(30_000, 0)])[0], 10_000)
+    assert {0, 202} <= {row.gid for row in near.rows.collect()} and near.count < len(towns) / 4
+    assert stored.near(make_layer(large_spark, [tables.box(0, 0, 9e6, 1)])[0], 0).count == 401
+
+
 def test_the_selection_joins_on_keys_and_broadcasts_only_what_is_small(either_spark, spark, town):
     plan = plan_of(read_selection(either_spark, town).result())
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
