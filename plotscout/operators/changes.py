@@ -95,7 +95,8 @@ def merge_changes(
     latest = feed.last(changes)
     resumed = store.exists(ledger)
     if resumed:
-        applied = store.read(ledger).selectExpr("gid", "struct(changed_at, change_id) AS applied")
+        applied = store.read(ledger, near=feed.valid(changes))
+        applied = applied.selectExpr("gid", "struct(changed_at, change_id) AS applied")
         latest = latest.join(applied, "gid", "left")
         latest = latest.where("applied IS NULL OR struct(changed_at, change_id) > applied")
     latest, counts = materialize_with(latest.drop("applied"), n="count(*)")
@@ -108,14 +109,15 @@ def merge_changes(
 def start_copy(store: Namespace, table: str, layer: DataFrame) -> None:
     """Stores a copy of a layer for changes to be merged into, unless there already is one."""
     if not store.exists(table):
-        store.replace(table, layer.selectExpr("*", "bigint(NULL) AS last_change_id"))
+        rows = layer.selectExpr("*", "bigint(NULL) AS last_change_id")
+        store.patch(table, rows.select("gid"), rows)
 
 
 def merge_into_layer(store: Namespace, table: str, feed: Feed, changes: DataFrame) -> None:
     """Merges changes into a stored layer. Attributes that the feed lacks keep their values."""
-    unfed = store.read(table).drop(*feed.values, "last_change_id")
 
     def to_rows(surviving: DataFrame) -> DataFrame:
+        unfed = store.read(table, near=surviving).drop(*feed.values, "last_change_id")
         fed = surviving.selectExpr("gid", *feed.values, "change_id AS last_change_id")
         return fed.join(unfed.join(fed.select("gid"), "gid", "left_semi"), "gid", "left")
 

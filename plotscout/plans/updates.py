@@ -22,7 +22,7 @@ from plotscout.operators.ordering import running
 from plotscout.operators.selection import RESULT_TABLE, Selection, mark_open, result_rows, score_sql
 from plotscout.operators.spatial import spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently, materialize, materialize_with
+from plotscout.runtime import concurrently, materialize
 from plotscout.sources.layers import for_layer_copies, read_layer, read_tables, read_zones
 from plotscout.sources.namespace import Namespace
 
@@ -148,7 +148,7 @@ def site_scores_refresh(
 ) -> DataFrame:
     """Brings the stored result up to date with both feeds, and reports what happened to each site.
 
-    Only the sites that differ are rewritten, in one step that takes effect whole or not at all.
+    The table is replaced as a whole, so it is never a mix, and only if some site differs.
     """
     sites = materialize(_scores_in_both_states(spark, source, rules))
     store = Namespace.for_output(spark, output)
@@ -158,10 +158,8 @@ def site_scores_refresh(
 
     if not store.exists(RESULT_TABLE):
         store.replace(RESULT_TABLE, stored_form(sites, "old"))
-    outdated = _differing_gids(store.read(RESULT_TABLE), stored_form(sites, "new"))
-    outdated, counts = materialize_with(outdated, n="count(*)")
-    if counts["n"]:
-        store.patch(RESULT_TABLE, outdated, stored_form(sites.join(outdated, "gid"), "new"))
+    if not _differing_gids(store.read(RESULT_TABLE), stored_form(sites, "new")).isEmpty():
+        store.replace(RESULT_TABLE, stored_form(sites, "new"))
 
     scores = summarize(sites, ["gid"], "max(old.score) AS old_score", "max(new.score) AS new_score")
     outcome = (

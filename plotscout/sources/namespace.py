@@ -1,9 +1,9 @@
-"""Namespaces: folders of named Parquet tables that change all at once or not at all.
+"""Namespaces: folders of plain tables, each at `<namespace>/<name>` for any tool to read.
 
-A plain Parquet overwrite deletes the old table before the new one exists. Here every write
-goes to a folder of its own, and a small numbered marker file then lists the folders that make
-up the table. A failed run leaves the earlier table intact, readers never see half a write, and
-nothing is deleted. Each table must have one writer at a time.
+Spark's overwrite mode drops a table before it computes the new one. So new rows are first staged
+in full, and only then copied in: a run that fails leaves the earlier table as it was. Should the
+copy itself be cut short, `read` uses the staged rows and the next write finishes it. Only tables
+that were created here are ever overwritten, and each must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,26 +11,35 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plotscout.operators.frames import matching, stack
-from plotscout.runtime import fresh_folder, materialize_with
+from plotscout.runtime import fresh_folder, hadoop_path, materialize, qualified, scratch_table
+from plotscout.settings import KEY_BUCKETS
 
-# Reading a table costs a join per patch, so patches are folded together beyond this many.
-MOST_PATCHES = 4
+# The partition column of tables that are changed by key.
+BUCKET = "key_bucket"
 
 
-class _Part(NamedTuple):
-    """One write: the table's base, or a patch that replaces earlier rows by `key`."""
+class _Layout(NamedTuple):
+    """What the files of an empty or partitioned table cannot tell, and any unfinished copy."""
 
-    folder: str
-    kind: str
     schema: dict
-    key: list[str]
+    partition_by: Sequence[str] = ()
+    kind: str = "parquet"
+    key: Sequence[str] = ()
+    buckets: int = 0
+    staged: str | None = None
+    staged_partitions: Sequence[int] | None = None
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).alias(BUCKET)
 
 
 class Namespace:
@@ -50,147 +59,138 @@ class Namespace:
 
     def exists(self, name: str) -> bool:
         """Whether a write of this table has been completed."""
-        return self._exists(self._marker(name, 1))
+        return self._layout(name) is not None
 
     def location(self, name: str) -> str:
-        """The folder that holds the table's base, such as the files of an export."""
-        return self.folders_in_use(name)[0]
-
-    def folders_in_use(self, name: str) -> list[str]:
-        """The table's current folders. A retention job may remove its other subfolders."""
-        return [f"{self.path}/{part.folder}" for part in self._parts(name)]
+        return f"{self.path}/{name}"
 
     def uri(self) -> str:
         """The namespace's path with its file system spelled out, for use inside tasks."""
-        files, location = self._hadoop(self.path)
-        return files.makeQualified(location).toString()
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later writes do not affect the result."""
-        if parts := self._parts(name):
-            return reduce(self._patched, parts[1:], self._load(parts[0]))
-        plain = f"{self.path}/{name}"
-        return self.spark.read.parquet(
-            f"{plain}.parquet" if self._exists(f"{plain}.parquet") else plain
-        )
+        return qualified(self.spark, self.path)
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a table of that name, whoever wrote it."""
+        return any(self._exists(self.location(name) + suffix) for suffix in ("", ".parquet"))
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table; of one stored by key, only the buckets that the keys in `near` fall into."""
+        layout, plain = self._layout(name), self.location(name)
+        if layout is None:
+            suffixed = f"{plain}.parquet"
+            return self.spark.read.parquet(suffixed if self._exists(suffixed) else plain)
+        rows = self._load(name, layout)
+        if near is not None:
+            rows = rows.where(F.col(BUCKET).isin(_values(near, layout.bucket)))
+        return rows.drop(BUCKET)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), kind: str = "parquet"
     ) -> DataFrame:
         """Replaces a table and returns it as read back; `kind` is a Spark file format."""
-        base = self._write(name, rows, partition_by, kind=kind)
-        self._publish(name, [base])
-        return self._load(base)
+        self._write(name, rows, _Layout(rows.schema.jsonValue(), partition_by, kind))
+        return self.read(name)
 
-    def patch(
-        self, name: str, keys: DataFrame, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Sequence[int]
+    ) -> DataFrame:
+        """Replaces the given partitions of a table, and returns the whole table."""
+        self._write(name, rows, _Layout(rows.schema.jsonValue(), [column]), values)
+        return self.read(name)
+
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Deletes the stored rows that match `keys` and inserts `rows`, which all must match.
 
-        Only the change is written, and repeating a patch has no further effect. All patches of
-        a table must use the same key columns.
+        The first patch creates the table, partitioned by a hash of the key. Later ones read and
+        write only the buckets that they touch. Repeating a patch has no further effect.
         """
-        parts = self._parts(name)
-        if not parts:
-            self.replace(name, rows, partition_by)
+        layout, touched = self._layout(name), None
+        if layout is None:
+            layout = _Layout({}, [BUCKET], key=keys.columns, buckets=KEY_BUCKETS.get(self.spark))
+        elif layout.key != keys.columns:
+            raise ValueError(f"Table {name} is not stored by {', '.join(keys.columns)}")
+        elif touched := _values(keys, layout.bucket):
+            stored = self._load(name, layout).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            rows = stack([matching(stored, keys, "left_anti"), rows])
+        else:
             return
-        change = stack(
-            [rows.selectExpr("*", "false AS _is_key"), keys.selectExpr("*", "true AS _is_key")]
-        )
-        parts.append(self._write(name, change, partition_by, keys.columns))
-        if len(parts) > 1 + MOST_PATCHES:
-            parts = self._folded(name, parts, partition_by)
-        self._publish(name, parts)
+        rows = rows.select("*", layout.bucket).hint("rebalance", BUCKET)
+        self._write(name, rows, layout._replace(schema=rows.schema.jsonValue()), touched)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Inserts rows in place of the stored ones with the same key."""
-        if not self.exists(name):
-            self.replace(name, rows)
-            return
-        rows, counts = materialize_with(rows, n="count(*)")
-        if counts["n"]:
-            self.patch(name, rows.select(*key), rows)
-
-    def _load(self, part: _Part) -> DataFrame:
-        schema = StructType.fromJson(part.schema)
-        rows = self.spark.read.format(part.kind).schema(schema).load(f"{self.path}/{part.folder}")
-        return rows.selectExpr(*(f"`{column.replace('`', '``')}`" for column in schema.names))
-
-    def _patched(self, rows: DataFrame, patch: _Part) -> DataFrame:
-        change = self._load(patch)
-        kept = matching(rows, change.where("_is_key").select(patch.key), "left_anti")
-        return stack([kept, change.where("NOT _is_key").drop("_is_key")])
-
-    def _folded(self, name: str, parts: list[_Part], partition_by: Sequence[str]) -> list[_Part]:
-        """Folds the patches into one, or into the base once they have outgrown it."""
-        base, *patches = parts
-        if sum(map(self._size, patches)) > self._size(base):
-            return [
-                self._write(name, reduce(self._patched, patches, self._load(base)), partition_by)
-            ]
-        first_rows = self._load(patches[0]).where("NOT _is_key").drop("_is_key")
-        rows = reduce(self._patched, patches[1:], first_rows).selectExpr("*", "false AS _is_key")
-        key = patches[0].key
-        keys = stack(
-            self._load(patch).where("_is_key").select(*key, "_is_key") for patch in patches
-        )
-        return [base, self._write(name, stack([rows, keys.distinct()]), partition_by, key)]
+        rows = materialize(rows) if self.exists(name) else rows
+        self.patch(name, rows.select(*key), rows)
+
+    def _load(self, name: str, layout: _Layout) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
+        parts = [self._staged(layout)] if layout.staged else []
+        if not layout.staged or layout.staged_partitions is not None:
+            rows = self.spark.read.format(layout.kind).schema(schema).load(self.location(name))
+            if layout.staged:
+                rows = rows.where(~F.col(*layout.partition_by).isin(layout.staged_partitions))
+            parts.append(rows)
+        return stack(parts).selectExpr(*(f"`{n.replace('`', '``')}`" for n in schema.names))
+
+    def _staged(self, layout: _Layout) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.parquet(self.location(layout.staged))
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        key: Sequence[str] = (),
-        kind: str = "parquet",
-    ) -> _Part:
-        part = _Part(f"{name}/{uuid.uuid4().hex}", kind, rows.schema.jsonValue(), list(key))
-        rows.write.format(kind).partitionBy(*partition_by).save(f"{self.path}/{part.folder}")
-        return part
-
-    def _publish(self, name: str, parts: list[_Part]) -> None:
-        """Makes the parts current, by renaming a finished marker into place."""
-        files, draft = self._hadoop(f"{self.path}/{parts[-1].folder}/_marker.json")
-        stream = files.create(draft, False)
-        try:
-            stream.write(json.dumps([part._asdict() for part in parts]).encode())
-        finally:
-            stream.close()
-        _, marker = self._hadoop(self._marker(name, self._version(name) + 1))
-        if not files.rename(draft, marker):
-            raise OSError(f"Could not publish {self.path}/{name}")
-
-    def _parts(self, name: str) -> list[_Part]:
-        version = self._version(name)
-        if not version:
-            return []
-        files, marker = self._hadoop(self._marker(name, version))
-        stream = files.open(marker)
-        try:
-            return [_Part(**part) for part in json.loads(bytes(stream.readAllBytes()))]
-        finally:
-            stream.close()
-
-    def _version(self, name: str) -> int:
-        """Markers are numbered from 1 without gaps, so a doubling search finds the last."""
-        last, step = 0, 1
-        while step:
-            found = self._exists(self._marker(name, last + step))
-            last, step = (last + step, step * 2) if found else (last, step // 2)
-        return last
-
-    def _marker(self, name: str, version: int) -> str:
-        return f"{self.path}/{name}/_version-{version:08d}.json"
-
-    def _size(self, part: _Part) -> int:
-        files, location = self._hadoop(f"{self.path}/{part.folder}")
-        return files.getContentSummary(location).getLength()
+        self, name: str, rows: DataFrame, layout: _Layout, partitions: Sequence[int] | None = None
+    ) -> None:
+        earlier, folder = self._layout(name), self.location(name)
+        if earlier is None:
+            if self._exists(folder) and not self._exists(self._record(name)):
+                raise FileExistsError(f"{folder} was not created as a table of this namespace")
+            self._publish(name, None)
+            _overwrite(rows, folder, layout, "static")
+            self._publish(name, layout)
+            return
+        staged = f"_staging/{uuid.uuid4().hex}"
+        scratch_table(rows, self.location(staged))
+        if earlier.staged:
+            self._copy_in(name, earlier)
+        layout = layout._replace(staged=staged, staged_partitions=partitions)
+        self._publish(name, layout)
+        self._copy_in(name, layout)
+        files, own_folder = hadoop_path(self.spark, self.location(staged))
+        files.delete(own_folder, True)
+
+    def _copy_in(self, name: str, layout: _Layout) -> None:
+        rows, folder = self._staged(layout), self.location(name)
+        partitions = layout.staged_partitions
+        _overwrite(rows, folder, layout, "static" if partitions is None else "dynamic")
+        if partitions:  # a dynamic overwrite skips the partitions that get no rows
+            (column,) = layout.partition_by
+            for value in set(partitions) - set(_values(rows, F.col(column))):
+                rows.drop(column).limit(0).write.parquet(f"{folder}/{column}={value}", "overwrite")
+        self._publish(name, layout._replace(staged=None, staged_partitions=None))
+
+    def _publish(self, name: str, layout: _Layout | None) -> None:
+        files, record = hadoop_path(self.spark, self._record(name))
+        with closing(files.create(record, True)) as stream:
+            stream.write(json.dumps(layout and layout._asdict()).encode())
+
+    def _layout(self, name: str) -> _Layout | None:
+        files, record = hadoop_path(self.spark, self._record(name))
+        if not files.exists(record):
+            return None
+        with closing(files.open(record)) as stream:
+            fields = json.loads(bytes(stream.readAllBytes()))
+        return fields and _Layout(**fields)
+
+    def _record(self, name: str) -> str:
+        return f"{self.path}/_tables/{name}.json"
 
     def _exists(self, path: str) -> bool:
-        files, location = self._hadoop(path)
+        files, location = hadoop_path(self.spark, path)
         return files.exists(location)
 
-    def _hadoop(self, path: str) -> tuple:
-        """A Hadoop file system and a path on it."""
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+def _values(rows: DataFrame, partition: Column) -> list[int]:
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def _overwrite(rows: DataFrame, folder: str, layout: _Layout, partition_mode: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+    writer.format(layout.kind).partitionBy(*layout.partition_by).save(folder)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import matching, summarize
 from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, SLOT, current, rejected, validate
 from plotscout.sources.namespace import Namespace
@@ -26,8 +26,12 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
     validated = materialize(validate(scan).drop("fields"))
 
     def load() -> None:
-        store.upsert(DELIVERIES_TABLE, validated, ["path"])
-        winners = current(store.read(DELIVERIES_TABLE)).select("path")
+        seen, slots = validated, validated.select(SLOT)
+        if store.exists(DELIVERIES_TABLE):
+            earlier = matching(store.read(DELIVERIES_TABLE, near=slots), slots)
+            seen = materialize(seen.unionByName(earlier.join(validated, "path", "left_anti")))
+        store.patch(DELIVERIES_TABLE, slots, seen)
+        winners = current(seen).select("path")
         fresh = materialize(
             validated.join(winners, "path", "left_semi").select("path", "srid", *SLOT)
         )
@@ -40,7 +44,7 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
             "attributes",
             "geometry",
         )
-        store.patch(FEATURES_TABLE, fresh.select(SLOT), features, ["layer"])
+        store.patch(FEATURES_TABLE, fresh.select(SLOT), features)
 
     quarantine = partial(store.upsert, QUARANTINE_TABLE, rejected(validated), ["path"])
     concurrently(batch.sparkSession, load, quarantine)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.operators.changes import PARCEL_FEED, merge_changes
 from plotscout.operators.layer import Layer, usable
+from plotscout.operators.regions import RegionalLayer
 from plotscout.operators.selection import Selection
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.sources.layers import read_tables
@@ -25,15 +25,20 @@ def stream_parcel_scoring(
 ) -> DataFrame:
     """Keeps a stored verdict and score for the latest outline of every new or redrawn parcel.
 
-    The other three layers are prepared once, when the stream starts.
+    The other three layers are prepared and stored by region once, when the stream starts.
     """
     store, table = Namespace.for_output(spark, output), "parcel_scores"
-    surroundings = Selection.of(
-        None, *read_tables(spark, source, "zones", "blocks", "services"), rules
-    )
+    fixed = Selection.of(None, *read_tables(spark, source, "zones", "blocks", "services"), rules)
+    surroundings = [
+        (RegionalLayer.of(fixed.open_zones), 0.0),
+        (RegionalLayer.of(fixed.blocks), rules.catchment_radius),
+        (RegionalLayer.of(fixed.services), rules.widest("distance_cap", "parcel_radius")),
+    ]
 
     def score(upserts: DataFrame) -> DataFrame:
-        sites = replace(surroundings, parcels=Layer.of(usable(upserts, "gid"))).candidates()
+        parcels = Layer.of(usable(upserts, "gid"))
+        nearby = (layer.near(parcels, radius) for layer, radius in surroundings)
+        sites = Selection(parcels, *nearby, rules).candidates()
         return upserts.join(sites, "gid", "left").selectExpr(
             "gid", "change_id", "k IS NOT NULL AS is_candidate", "k", "score"
         )

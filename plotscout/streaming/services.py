@@ -10,14 +10,19 @@ from plotscout.functions.sql import utc_date
 from plotscout.operators.changes import SERVICE_FEED, merge_into_layer, start_copy
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable, with_centre
+from plotscout.operators.regions import RegionalLayer
 from plotscout.operators.spatial import in_buffer, spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently
+from plotscout.runtime import concurrently, session_setting
 from plotscout.sources.layers import for_layer_copies, read_selection, read_table
 from plotscout.sources.namespace import Namespace
 from plotscout.streaming.runner import read_stream, run_stream
 
 LATE_AFTER_MICROS = 24 * 3600 * 10**6
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def _changes(spark: SparkSession, source: str) -> DataFrame:
@@ -54,18 +59,23 @@ def stream_opening_alerts(
     selection = read_selection(spark, source, rules)
     zones, sites = concurrently(
         spark,
-        selection.open_zones.merge_copies().materialized,
-        selection.candidate_shapes().merge_copies().materialized,
+        lambda: RegionalLayer.of(selection.open_zones.merge_copies().materialized()),
+        lambda: RegionalLayer.of(selection.candidate_shapes().merge_copies().materialized()),
     )
 
     def alert(batch: DataFrame) -> None:
         change = ["change_id", "gid", "changed_at"]
         openings = SERVICE_FEED.valid(batch).where("op = 'open'")
         if store.exists(table):
-            openings = openings.join(store.read(table), "change_id", "left_anti")
+            openings = openings.join(store.read(table, near=openings), "change_id", "left_anti")
         points = Layer.of(usable(openings, *change, points=True).distinct())
-        closed = spatial_join(points, zones, in_buffer(rules.zone_radius))
-        excluded = spatial_join(points, sites, within(rules.parcel_radius))
+        closed, excluded = (
+            spatial_join(points, areas.near(points, test.radius), test)
+            for areas, test in [
+                (zones, in_buffer(rules.zone_radius)),
+                (sites, within(rules.parcel_radius)),
+            ]
+        )
         hits = [
             closed.selectExpr(*change, "other_copies AS zones", "0L AS sites"),
             excluded.selectExpr(*change, "0L AS zones", "other_copies AS sites"),
@@ -83,12 +93,10 @@ def stream_service_activity(
     """Keeps a stored count of openings, updates and closures per town and week.
 
     No row is ever too late to count, so there is no watermark and the state holds every change
-    id. On a large feed, run with Spark's RocksDB state store.
+    id. It is therefore kept in RocksDB, off the heap.
     """
-    store, table, key = Namespace.for_output(spark, output), "service_activity", [
-        "week_start",
-        "town_id",
-    ]
+    store, table = Namespace.for_output(spark, output), "service_activity"
+    key = ["week_start", "town_id"]
     day = utc_date("changed_at")
     changes = SERVICE_FEED.valid(_changes(spark, source)).selectExpr(
         "change_id",
@@ -105,5 +113,6 @@ def stream_service_activity(
         "count_if(op = 'close') AS n_closed",
         "count_if(late) AS n_late",
     )
-    run_stream(counts, store, table, partial(store.upsert, table, key=key), every)
+    with session_setting(spark, *STATE_ON_DISK):
+        run_stream(counts, store, table, partial(store.upsert, table, key=key), every)
     return store.read(table)
