@@ -13,15 +13,9 @@ from pyspark.sql.types import StringType
 BRAND_KEY = "nullif(lower(trim(brand)), '')"
 
 
-def mentions(text: Column | str, keyword: str) -> Column:
-    """Whether a text contains the keyword, in any case; `%` and `_` are ordinary characters.
-
-    A pattern that lists both cases of each letter spares making a lower-case copy of every text.
-    """
-    cases = ({letter, letter.upper()} for letter in keyword.lower())
-    classes = ("".join(rf"\x{{{ord(c):x}}}" for c in sorted(both) if len(c) == 1) for both in cases)
-    pattern = "".join(f"[{letters}]" for letters in classes)
-    return F.regexp_like(text, F.lit(pattern)).eqNullSafe(True)
+def mentions(text: Column | str, keyword: Column | str) -> Column:
+    """Whether a text contains the keyword, in any case; `%` and `_` are ordinary characters."""
+    return F.contains(F.lower(text), F.lower(F.lit(keyword))).eqNullSafe(True)
 
 
 @F.arrow_udf(StringType())

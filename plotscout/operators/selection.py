@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import to_geometry
 from plotscout.functions.sql import rounded
 from plotscout.functions.text import mentions
-from plotscout.operators.frames import attach, require_columns
+from plotscout.operators.frames import attach, require_columns, require_unique
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.spatial import TOUCHES, Predicate, in_buffer, spatial_join, totals_nearby
-from plotscout.rules import DEFAULT_RULES, Profiles, SitingRules
+from plotscout.rules import DEFAULT_RULES, RADII, Profiles, SitingRules
 from plotscout.runtime import concurrently
 
 RESULT_TABLE = "resultado_predios"
@@ -69,7 +69,8 @@ def near_services(
     areas: Layer, services: Layer, predicate: Predicate, on: Sequence[str] = ()
 ) -> DataFrame:
     """The `on` columns and `gid` of the zones or blocks for which some service passes the test."""
-    pairs = spatial_join(services.merge_copies(by=on), areas, predicate, on=on)
+    radii = [name for name in RADII if name in services.rows.columns]
+    pairs = spatial_join(services.merge_copies(by=[*on, *radii]), areas, predicate, on=on)
     return pairs.selectExpr(*on, "other_gid AS gid").distinct()
 
 
@@ -129,7 +130,10 @@ class Selection:
         parcel_columns: Sequence[str] = (),
         block_columns: Sequence[str] = (),
     ) -> Selection:
-        """Prepares tables with a `gid` and a stored `geometry`, keeping the given columns."""
+        """Prepares tables with a `gid` and a stored `geometry`, keeping the given columns.
+
+        A gid that is repeated within a scope raises ValueError.
+        """
         spark = zones.sparkSession
         require_columns(zones, "zones", rules.zone_column, rules.use_column)
         if blocks is not None:
@@ -148,11 +152,14 @@ class Selection:
             )
             return mark_open(areas, points, rules, scope).materialized(), points
 
-        lots, (areas, points), homes = concurrently(
+        lots, (areas, points), homes, _ = concurrently(
             spark,
             lambda: layer(parcels, *parcel_columns),
             zoning,
             lambda: layer(blocks, rules.population, *block_columns),
+            lambda: require_unique(
+                [*scope, "gid"], parcels=parcels, zones=zones, blocks=blocks, services=services
+            ),
         )
         return cls(lots, areas, homes, points, rules, scope)
 
@@ -165,9 +172,9 @@ class Selection:
         zones = self.open_zones.merge_copies(by=[*self.scope, *self.rules.keys])
         pairs = spatial_join(self.parcels, zones, on=self.scope)
         pairs = pairs.withColumnsRenamed({f"other_{key}": key for key in self.rules.keys})
-        key = ["gid", *self.rules.keys]
+        key = [*self.scope, "gid", *self.rules.keys]
         zoned = self.parcels.regroup(pairs, "sum(other_copies) AS n_zones", key=key)
-        return zoned.materialized() if self.rules.keys else zoned
+        return Layer.of(self.rules.with_settings(zoned.rows)) if self.rules.keys else zoned
 
     def away_from_services(self, parcels: Layer) -> Layer:
         """The given parcels that have no service close by, with the capped distance as `dist`."""
@@ -203,7 +210,7 @@ class Selection:
             populated(self.blocks, self.scope),
             {"n_blocks": ("other_copies", TOUCHES), "pop": ("other_total_pers", buffer)},
             keep=[name for name in parcels.rows.columns if shapes or name != "shape"],
-            key=[*key, *rules.keys],
+            key=[*self.scope, *key, *rules.keys],
             on=self.scope,
             outer=outer,
         )

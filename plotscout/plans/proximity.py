@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plotscout.operators.nearest import nearest_point
 from plotscout.operators.selection import populated
 from plotscout.operators.spatial import (
+    count_within,
     distance_join,
     in_buffer,
     roughly_within,
     spatial_join,
     totals_nearby,
-    within,
 )
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.sources.layers import read_layers
@@ -50,8 +50,7 @@ def services_in_reach(
 ) -> DataFrame:
     """How many services lie within each radius of every parcel."""
     parcels, services = read_layers(spark, source, parcels=[], services=[])
-    sums = {f"n_{radius:d}": ("other_copies", within(radius)) for radius in radii}
-    return totals_nearby(parcels, services.merge_copies(), sums).fillna(0)
+    return count_within(parcels, services, {f"n_{radius:d}": radius for radius in radii})
 
 
 def nearest_service_distance(

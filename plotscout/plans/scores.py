@@ -11,7 +11,7 @@ from plotscout.functions.crs import EARTH_RADIUS
 from plotscout.functions.geometry import to_geometry
 from plotscout.functions.sql import CENTRE_Y, coords_box, number
 from plotscout.functions.text import mentions
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.selection import (
@@ -23,7 +23,7 @@ from plotscout.operators.selection import (
     score_sql,
 )
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, within
-from plotscout.rules import DEFAULT_RULES, RADII, WEIGHTS, Profiles, SitingRules
+from plotscout.rules import DEFAULT_RULES, Profiles, SitingRules
 from plotscout.runtime import concurrently
 from plotscout.sources.layers import (
     LAYERS,
@@ -36,8 +36,6 @@ from plotscout.sources.layers import (
 )
 from plotscout.sources.namespace import Namespace
 
-MOST_PROFILES = 500
-
 
 def site_scores(
     spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
@@ -81,38 +79,30 @@ def site_scores_per_town(
     store, table = Namespace.for_output(spark, output), "sites_by_town"
     if towns is None:
         return store.replace(table, rows, ["town_id"])
-    keys = spark.createDataFrame([(town,) for town in towns], "town_id bigint")
-    store.patch(table, keys, rows, ["town_id"])
-    return store.read(table)
-
-
-def _read_profiles(spark: SparkSession, source: str) -> tuple[Profiles, DataFrame]:
-    """The rules in the table of profiles, and each profile's service type."""
-    table = read_table(spark, source, "siting_profiles")
-    rows = table.take(MOST_PROFILES + 1)
-    if len(rows) > MOST_PROFILES:
-        raise ValueError(f"One run takes at most {MOST_PROFILES} profiles")
-    settings = ("keyword", *RADII, *WEIGHTS)
-    rules = {
-        row["profile_id"]: SitingRules(**{name: row[name] for name in settings}) for row in rows
-    }
-    return Profiles(rules), F.broadcast(table.select("profile_id", "service_type"))
+    return store.replace_partitions(table, rows, "town_id", list(towns))
 
 
 def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:
-    """Each usable zone, once for every profile whose keyword permits its code."""
-    admitted = [F.when(mentions("uperm", one.keyword), key) for key, one in profiles.rules.items()]
-    codes = zones.select("zona", F.explode(F.array(*admitted).cast("array<bigint>")).alias("id"))
-    codes = summarize(codes.dropna(), ["zona"], "collect_set(id) AS ids")
-    permitted = attach(zones, codes, ["zona"])
-    return Layer.of(usable(permitted, "gid", "true AS permitted", "explode(ids) AS profile_id"))
+    """Each usable zone, once for every profile whose keyword permits its code.
+
+    A text meets only the keywords whose first three letters it holds.
+    """
+    letters = "i -> array(substr(text, i, 1), substr(text, i, 2), substr(text, i, 3))"
+    starts = f"array_distinct(flatten(transform(sequence(1, length(text) + 1), {letters})))"
+    texts = zones.selectExpr("zona", "lower(uperm) AS text").dropna().distinct()
+    keywords = profiles.table.selectExpr("*", "left(lower(keyword), 3) AS start")
+    tried = texts.selectExpr("*", f"explode({starts}) AS start").join(keywords, "start")
+    codes = tried.where(mentions("text", F.col("keyword"))).select("zona", "profile_id").distinct()
+    permitted = usable(zones, "gid", "zona", "true AS permitted").join(codes, "zona")
+    return Layer.of(permitted.drop("zona"))
 
 
 def site_scores_by_profile(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Sites several kinds of service in one pass, each by its own keyword, rivals and radii."""
-    profiles, service_types = _read_profiles(spark, source)
+    profiles = Profiles.of(read_table(spark, source, "siting_profiles"))
+    service_types = profiles.table.select("profile_id", "service_type", "zone_radius")
 
     def zoning() -> tuple[Layer, Layer]:
         zones, services = read_tables(spark, source, "zones", "other_services")
@@ -120,7 +110,7 @@ def site_scores_by_profile(
         areas, points = concurrently(
             spark,
             lambda: _zones_by_profile(zones, profiles),
-            lambda: Layer.of(usable(rivals, "profile_id", points=True)),
+            lambda: Layer.of(usable(rivals, "profile_id", "zone_radius", points=True)),
         )
         return mark_open(areas, points, profiles).materialized(), points
 
@@ -132,10 +122,15 @@ def site_scores_by_profile(
     return Namespace.for_output(spark, output).replace("sites_by_profile", rows, ["profile_id"])
 
 
-def _with_stretch(layer: Layer) -> tuple[Layer, float]:
-    """Adds `stretch`, the plane units in a ground metre at each feature; also its maximum."""
+def _latitude_bands(layer: Layer) -> list[tuple[Layer, float]]:
+    """Adds `stretch`, the plane units in a ground metre, and splits the layer where that doubles.
+
+    Each band comes with its largest stretch, so no feature widens the search in another band.
+    """
     rows = layer.rows.selectExpr("*", f"cosh({CENTRE_Y} / {number(EARTH_RADIUS)}) AS stretch")
-    return layer.with_rows(rows), rows.selectExpr("max(stretch)").first()[0] or 1.0
+    band = "floor(log2(stretch))"
+    bands = summarize(rows, [band], "max(stretch)").collect() or [(0, 1.0)]
+    return [(layer.with_rows(rows.where(f"{band} = {n}")), most) for n, most in bands]
 
 
 def site_scores_ground_metres(
@@ -147,32 +142,40 @@ def site_scores_ground_metres(
         return within(radius * most, f"{number(radius)} * {stretch}")
 
     def zoning() -> tuple[Layer, Layer]:
-        (zones, most), services = concurrently(
+        zones, services = concurrently(
             spark,
-            lambda: _with_stretch(read_zones(spark, source, rules).where("permitted")),
+            lambda: read_zones(spark, source, rules).where("permitted"),
             lambda: read_layer(spark, source, "services"),
         )
-        closed = near_services(zones, services, on_ground(rules.zone_radius, most, "other_stretch"))
+        closed = stack(
+            near_services(band, services, on_ground(rules.zone_radius, most, "other_stretch"))
+            for band, most in _latitude_bands(zones)
+        )
         clear = zones.rows.join(closed, "gid", "left_anti").selectExpr("*", "true AS open")
         return Layer.of(clear), services
 
-    (parcels, most), (zones, services), blocks = concurrently(
+    bands, (zones, services), blocks = concurrently(
         spark,
-        lambda: _with_stretch(read_layer(spark, source, "parcels")),
+        lambda: _latitude_bands(read_layer(spark, source, "parcels")),
         zoning,
         lambda: read_layer(spark, source, "blocks", rules.population),
     )
-    zoned = Selection(parcels, zones, blocks, services, rules).zoned()
-    reach = rules.widest("distance_cap", "parcel_radius") * most
-    eligible = with_nearest_distance(zoned, services, reach).where(
-        f"dist IS NULL OR dist / stretch > {rules.sql('parcel_radius')}"
-    )
-    sums = {
-        "n_blocks": ("other_copies", TOUCHES),
-        "pop": ("other_total_pers", on_ground(rules.catchment_radius, most)),
-    }
-    sites = totals_nearby(eligible, populated(blocks), sums, keep=["dist", "stretch"], outer=False)
-    sites = sites.where("n_blocks > 0").selectExpr(
+
+    def measured(parcels: Layer, most: float) -> DataFrame:
+        zoned = Selection(parcels, zones, blocks, services, rules).zoned()
+        reach = rules.widest("distance_cap", "parcel_radius") * most
+        eligible = with_nearest_distance(zoned, services, reach).where(
+            f"dist IS NULL OR dist / stretch > {rules.sql('parcel_radius')}"
+        )
+        sums = {
+            "n_blocks": ("other_copies", TOUCHES),
+            "pop": ("other_total_pers", on_ground(rules.catchment_radius, most)),
+        }
+        keep = ["dist", "stretch"]
+        return totals_nearby(eligible, populated(blocks), sums, keep=keep, outer=False)
+
+    sites = stack(measured(*band) for band in bands).where("n_blocks > 0")
+    sites = sites.selectExpr(
         "gid", f"least(dist / stretch, {rules.sql('distance_cap')}) AS dist_m", "pop"
     )
     return sites.selectExpr("*", f"{score_sql(rules, dist='dist_m')} AS score")

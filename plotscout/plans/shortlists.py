@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.sql import rounded
-from plotscout.operators.frames import attach, matching, summarize
+from plotscout.operators.frames import attach, matching, summarize, with_optional
 from plotscout.operators.ordering import running, top_k
 from plotscout.operators.selection import BEST_FIRST
 from plotscout.operators.spacing import spaced
@@ -18,9 +18,11 @@ from plotscout.sources.layers import read_selection, read_sites, read_table
 def best_sites(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES, count: int = 100
 ) -> DataFrame:
-    """The highest-scoring parcels, with the details needed to visit them."""
-    best = top_k(read_sites(spark, source, rules, "town_id", "score"), count, BEST_FIRST)
-    details = read_table(spark, source, "parcels").select("gid", "roll", "address")
+    """The highest-scoring parcels, with such details for a visit as their table has."""
+    best = top_k(read_sites(spark, source, rules, "score"), count, BEST_FIRST)
+    parcels = read_table(spark, source, "parcels")
+    details = with_optional(parcels, town_id="bigint", roll="string", address="string")
+    details = details.select("gid", "town_id", "roll", "address")
     listed = details.join(F.broadcast(best), "gid").orderBy("place").limit(count)
     return listed.select("place", "gid", "town_id", "roll", "address", "score")
 

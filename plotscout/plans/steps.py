@@ -33,6 +33,7 @@ from plotscout.sources.layers import (
     read_sites,
     read_table,
     read_zones,
+    read_zoning,
 )
 from plotscout.sources.namespace import Namespace
 
@@ -77,7 +78,7 @@ def intersects_join(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each parcel, once for every open zone that it touches."""
-    selection = read_selection(spark, source, rules)
+    selection = read_zoning(spark, source, rules)
     return spatial_join(selection.parcels, selection.open_zones).selectExpr(
         "gid", "other_gid AS zone_gid"
     )
@@ -87,7 +88,7 @@ def zoned_service_pairs(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The parcels in open zones that have a service close by, with that service."""
-    selection = read_selection(spark, source, rules)
+    selection = read_zoning(spark, source, rules)
     pairs = distance_join(selection.zoned(), selection.services, rules.parcel_radius)
     return pairs.selectExpr("gid", "other_gid AS service_gid", "dist")
 
@@ -96,7 +97,7 @@ def proximity_anti_join(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The pairs of a parcel and an open zone, less those with a service close to the parcel."""
-    selection = read_selection(spark, source, rules)
+    selection = read_zoning(spark, source, rules)
     pairs = spatial_join(selection.parcels, selection.open_zones)
     pairs = Layer.of(pairs.selectExpr(*selection.parcels.rows.columns, "other_gid AS zone_gid"))
     clear = spatial_join(
@@ -145,9 +146,10 @@ def left_distance_join(
 def buffer_join(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
     """Each candidate with every block that touches its buffer."""
     selection = read_selection(spark, source, rules)
-    pairs = spatial_join(
-        selection.candidate_shapes(), selection.blocks, in_buffer(rules.catchment_radius)
-    )
+    eligible = selection.eligible().select("gid")
+    sites = spatial_join(eligible, selection.blocks.merge_copies(), how="left_semi")
+    buffer = in_buffer(rules.catchment_radius)
+    pairs = spatial_join(eligible.with_rows(sites), selection.blocks, buffer)
     return pairs.selectExpr("gid", "other_gid AS block_gid", "other_total_pers AS total_pers")
 
 

@@ -7,7 +7,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark.sql import DataFrame
+
 from plotscout.functions.sql import number
+from plotscout.operators.frames import attach
 
 RADII = ("zone_radius", "parcel_radius", "distance_cap", "catchment_radius")
 WEIGHTS = ("distance_weight", "population_weight")
@@ -67,20 +70,32 @@ class SitingRules:
 
 @dataclass(frozen=True)
 class Profiles:
-    """Several sets of rules to apply in one run, each to the rows with its `profile_id`."""
+    """A table of rules to apply in one run, each to the rows with its `profile_id`.
+
+    Radii and weights travel with those rows as columns, so there may be any number of profiles.
+    """
 
-    rules: Mapping[int, SitingRules]
+    table: DataFrame
+    largest: Mapping[str, float]
 
     keys: ClassVar[tuple[str, ...]] = ("profile_id",)
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Profiles:
+        largest = table.selectExpr(*(f"coalesce(max({name}), 0D) AS {name}" for name in RADII))
+        return cls(table, largest.first().asDict())
+
+    def with_settings(self, rows: DataFrame) -> DataFrame:
+        """Adds the radii and weights of each row's profile."""
+        return attach(rows, self.table.select(*self.keys, *RADII, *WEIGHTS), self.keys)
+
     def sql(self, setting: str) -> str:
-        """A radius or weight as an SQL expression of `profile_id`."""
-        cases = [f"WHEN {key:d} THEN {rules.sql(setting)}" for key, rules in self.rules.items()]
-        return f"CASE profile_id {' '.join(cases)} END" if cases else number(0)
+        """A radius or weight as an SQL expression."""
+        return setting
 
     def widest(self, *radii: str) -> float:
         """The largest value that any of the named radii takes in any profile."""
-        return max((rules.widest(*radii) for rules in self.rules.values()), default=0.0)
+        return max(self.largest[name] for name in radii)
 
 
 DEFAULT_RULES = SitingRules()

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotscout.operators.frames import require_columns, stack
+from plotscout.operators.frames import require_columns, require_unique, stack
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.selection import Selection, zone_layer
 from plotscout.rules import DEFAULT_RULES, SitingRules
@@ -57,7 +57,8 @@ def each_layer(
 def read_layer(spark: SparkSession, source: str, name: str, *columns: str) -> Layer:
     """A table's usable features in the plane, with `gid` and the given columns or expressions."""
     rows = require_columns(read_table(spark, source, name), name, "gid", "geometry")
-    return Layer.of(usable(rows, "gid", *columns, points=holds_points(name)))
+    load = partial(Layer.of, usable(rows, "gid", *columns, points=holds_points(name)))
+    return concurrently(spark, load, partial(require_unique, ["gid"], **{name: rows}))[0]
 
 
 def read_layers(spark: SparkSession, source: str, **columns: Sequence[str]) -> list[Layer]:
@@ -78,6 +79,12 @@ def read_selection(
     return Selection.of(*read_tables(spark, source, *LAYERS), rules, **options)
 
 
+def read_zoning(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> Selection:
+    """The selection without its blocks, for the steps that come before population."""
+    parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
+    return Selection.of(parcels, zones, None, services, rules)
+
+
 def read_sites(spark: SparkSession, source: str, rules: SitingRules, *columns: str) -> DataFrame:
     """The candidates' `gid` and the given columns: `town_id`, or any of `Selection.candidates`."""
     own = [name for name in columns if name == "town_id"]
