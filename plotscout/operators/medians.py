@@ -1,7 +1,8 @@
 """Choosing a few sites per town together, so that residents travel little (p-median).
 
-Each town starts from the best choice for a bounded sample. Passes over all its sites and
-residents then make the best exchange of one site, until none lowers the cost by a percent.
+Each town starts from the best choice on a coarse grid, whose cells sum all its residents. Passes
+over all its sites and residents then make the best exchange of one site, until none lowers the
+cost by a percent.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plotscout.functions.sql import length, number
-from plotscout.operators.frames import stack, summarize
+from plotscout.operators.frames import attach, stack, summarize
 from plotscout.operators.grid import CENTRE_GAP, grid_join
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import top_k
 from plotscout.runtime import materialize, materialize_with
 
-SAMPLE_SIZE = 999
+# The cells across the grid that gives a town its start.
+START_CELLS = 31
 # An exchange is made if it brings the cost below this share of what it was.
 WORTH_EXCHANGING = 0.9905
 # Sites are first judged a square at a time. None is farther than _SLACK from its square's middle.
@@ -27,8 +30,8 @@ _SQUARE, _SLACK = 128.0, 91.0
 
 
 def _first_choice(sites: pa.Table, homes: pa.Table, count: int) -> pa.Table:
-    """Local search on one town's sample: refills each slot in turn until nothing improves."""
-    sites, homes = sites.sort_by("gid"), homes.sort_by("place")
+    """Local search on one town's cells: refills each slot in turn until nothing improves."""
+    sites, homes = sites.sort_by("gid"), homes.sort_by("cell")
     x, y = (sites[name].to_numpy()[:, None] - homes[name].to_numpy() for name in ("xmin", "ymin"))
     today, people = homes["dist"].to_numpy(), homes["total_pers"].to_numpy().astype(float)
     trips = np.minimum(np.sqrt(x * x + y * y), today)
@@ -46,13 +49,36 @@ def _first_choice(sites: pa.Table, homes: pa.Table, count: int) -> pa.Table:
     return sites.take(pa.array(chosen, pa.int64())).select(["town_id", "gid", "xmin", "ymin"])
 
 
+def _in_cells(points: DataFrame, *aggregates: str) -> DataFrame:
+    """Aggregates each town's points by the cells of a grid over their extent."""
+    extent = "greatest(max(xmin) - min(xmin), max(ymin) - min(ymin)) + 1"
+    corner = "min(xmin) AS west", "min(ymin) AS south"
+    grids = summarize(points, ["town_id"], *corner, f"({extent}) / {START_CELLS} AS side")
+    cell = f"floor((xmin - west) / side) * {START_CELLS} + floor((ymin - south) / side) AS cell"
+    return summarize(attach(points, grids, ["town_id"]), ["town_id", cell], *aggregates)
+
+
+def residents_by_cell(homes: Layer) -> DataFrame:
+    """All residents of each cell of the starting grid, at their mean place and trip."""
+    # Decimal sums do not depend on the order of the rows, so neither does the start.
+    means = (
+        f"double(sum(cast(total_pers * {name} AS DECIMAL(28, 3)))) / sum(total_pers) AS {name}"
+        for name in ("xmin", "ymin", "dist")
+    )
+    return _in_cells(homes.rows, "sum(total_pers) AS total_pers", *means)
+
+
 def _starting_plans(sites: Layer, homes: Layer, count: int) -> DataFrame:
     def choose(some_sites: pa.Table, some_homes: pa.Table) -> pa.Table:
         return _first_choice(some_sites, some_homes, count)
 
-    some_sites = top_k(sites.rows, SAMPLE_SIZE, ["xxhash64(gid)"], by=["town_id"])
-    some_homes = top_k(homes.rows, SAMPLE_SIZE, ["xxhash64(xmin, ymin)"], by=["town_id"])
-    towns = some_sites.groupBy("town_id").cogroup(some_homes.groupBy("town_id"))
+    firsts = _in_cells(sites.rows, "min(struct(gid, xmin, ymin)) AS site")
+    firsts = firsts.select("town_id", "site.*")
+    # The lowest gids make sure of enough choices where a town's sites fill too few cells.
+    lowest = top_k(sites.rows, count, ["gid"], by=["town_id"]).select(firsts.columns)
+    choices = firsts.union(lowest).distinct().toDF(*firsts.columns)
+    town = F.col("town_id")
+    towns = choices.groupBy(town).cogroup(residents_by_cell(homes).groupBy(town))
     picks = towns.applyInArrow(choose, "town_id bigint, gid bigint, xmin double, ymin double")
     chosen = "sort_array(collect_list(struct(gid, xmin, ymin))) AS chosen"
     return summarize(picks, ["town_id"], chosen)

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plotscout.functions.geometry import shape_area
 from plotscout.functions.sql import number, rounded
 from plotscout.functions.text import composed, mentions, words
 from plotscout.operators.cross_fit import cross_fit
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.k_means import k_means
 from plotscout.operators.layer import Layer
+from plotscout.operators.ordering import running
 from plotscout.operators.rivals import nearest_rivals
 from plotscout.operators.selection import populated
 from plotscout.operators.spatial import in_buffer, spatial_join, totals_nearby
@@ -23,8 +26,6 @@ from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import materialize_with
 from plotscout.sources.layers import for_layer_copies, read_layers, read_sites, read_table
 
-# Land uses that get a feature of their own; the rarer ones share one.
-COMMON_LAND_USES = 12
 # Words with which a clause of a Spanish zoning text forbids what it names.
 NEGATIONS = r"(?U)\b(no|ni|sin|salvo|except\w*|exclu[iy]\w*|proh[ií]b\w*)\b"
 # Texts are cut into runs of this many letters, which are hashed into this many features.
@@ -47,7 +48,8 @@ def fit_score_weights(
     selling = services.where("abs(sales) < double('Infinity')")
     catchment = {"pop": ("other_total_pers", in_buffer(rules.catchment_radius))}
     shops = totals_nearby(selling, populated(blocks), catchment, keep=["sales"], outer=False)
-    shops = shops.where("pop IS NOT NULL").join(nearest_rivals(services, 1), "gid", "left")
+    nearest = nearest_rivals(services, 1, reach=rules.distance_cap)
+    shops = shops.where("pop IS NOT NULL").join(nearest, "gid", "left")
     # d, p and s stand for distance, population and sales; two of the letters for a covariance.
     capped = f"least(dist, {rules.sql('distance_cap')})"
     samples = shops.selectExpr(f"{capped} AS d", "double(pop) AS p", "sales AS s")
@@ -72,41 +74,58 @@ def fit_score_weights(
     )
 
 
-def _parcel_counts(parcels: Layer, outlines: Layer) -> DataFrame:
-    """For each block outline, the lots centred on it by land use, and the flats stacked on them."""
-    by_use = parcels.rows.where("use IS NOT NULL").groupBy("use").count()
-    common = [row.use for row in by_use.orderBy(F.desc("count"), "use").take(COMMON_LAND_USES)]
-    kind = F.coalesce(F.array_position(F.lit(common).cast("array<string>"), F.col("use")), F.lit(0))
-    lots = parcels.centres("use")
-    lots = lots.with_rows(lots.rows.withColumn("kind", kind)).merge_copies(by=["kind"])
-    counts = (f"count_if(kind = {n}) AS lots_{n}" for n in range(len(common) + 1))
-    return summarize(
-        spatial_join(lots, outlines),
-        ["other_outline AS outline"],
-        "sum(copies - 1) AS flats",
-        *counts,
+def _parcel_counts(parcels: Layer, outlines: Layer) -> tuple[DataFrame, int]:
+    """For each block outline, the lots centred on it by land use, and the flats stacked on them.
+
+    Land uses, null among them, are numbered from 0. The second result tells how many there are.
+    """
+    uses = running(parcels.rows.select("use").distinct(), ["use"], before={"kind": ("sum", "1")})
+    uses, found = materialize_with(uses.fillna(0, "kind"), n="count(*)")
+    lots = spatial_join(parcels.centres("use").merge_copies(by=["use"]), outlines)
+    by_use = summarize(
+        lots, ["other_outline AS outline", "use"], "count(*) AS n", "sum(copies - 1) AS flats"
+    )
+    counts = summarize(
+        attach(by_use, uses, ["use"]),
+        ["outline"],
+        "sum(flats) AS flats",
+        "sum(n) AS lots",
+        "sort_array(collect_list(struct(kind, double(n) AS n))) AS kinds",
     )
+    return counts, found["n"]
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """An MLlib vector from SQL arrays, by way of its JSON form, which needs no Python worker."""
+    fields = f"0 AS type, {size:d} AS size, {indices} AS indices, {values} AS values"
+    text = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _block_samples(parcels: Layer, blocks: Layer) -> DataFrame:
     """Each block with the `features`, `label` and `weight` to learn from."""
     outlines = blocks.merge_copies("min(gid) AS outline")
-    counts = _parcel_counts(parcels, outlines)
-    counted = counts.columns[1:]
+    counts, n_uses = _parcel_counts(parcels, outlines)
+    digest = "sha2(shape, 256) AS digest"
+    names = outlines.rows.selectExpr(digest, "outline")
     rows = (
-        blocks.rows.join(outlines.rows.select("shape", "outline"), "shape")
+        attach(blocks.rows.selectExpr("*", digest), names, ["digest"])
         .withColumn("side", F.sqrt(F.abs(shape_area("shape"))))
-        .join(counts, "outline", "left")
-        .fillna(0, counted)
+        .transform(attach, counts, ["outline"], "left")
+        .fillna(0, ["flats", "lots"])
+    )
+    features = _sparse_vector(
+        n_uses + 2,
+        f"coalesce(kinds.kind, array()) || array({n_uses}, {n_uses + 1})",
+        "coalesce(kinds.n, array()) || array(side, flats)",
     )
-    assembler = VectorAssembler(inputCols=["side", *counted], outputCol="features")
-    return assembler.transform(rows).selectExpr(
+    return rows.withColumn("features", features).selectExpr(
         "gid",
         "outline",
         "total_pers",
         "features",
         "if(total_pers >= 0, double(total_pers), NULL) AS label",
-        f"1 / (1 + {' + '.join(counted)}) AS weight",  # the spread of a count grows with it
+        "1 / (1 + flats + lots) AS weight",  # the spread of a count grows with it
     )
 
 
@@ -121,7 +140,7 @@ def impute_block_population(
         spark, source, parcels=["lower(trim(land_use)) AS use"], blocks=["total_pers"]
     )
     rows = _block_samples(parcels, blocks)
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=0.01)
+    model = LinearRegression(weightCol="weight", regParam=0.01)
     estimates = cross_fit(rows, model, F.col("prediction"), "outline", default=0.0).selectExpr(
         "gid",
         "total_pers",

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.functions.text import composed, mentions, words
-from plotscout.operators.components import connected_components
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.contacts import touching_groups
+from plotscout.operators.frames import attach, summarize, with_optional
 from plotscout.operators.selection import Selection, mark_permitted, near_services
-from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby
+from plotscout.operators.spatial import TOUCHES, in_buffer, totals_nearby
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently
-from plotscout.sources.layers import read_layer, read_table, read_tables, read_zones
-
-
-def _without_blocks(
-    spark: SparkSession, source: str, rules: SitingRules, *columns: str
-) -> Selection:
-    parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
-    return Selection.of(parcels, zones, None, services, rules, parcel_columns=columns)
+from plotscout.runtime import concurrently, materialize
+from plotscout.sources.layers import read_layer, read_table, read_tables, read_zones, read_zoning
 
 
 def permitted_zone_codes(
@@ -101,24 +94,18 @@ def eligible_parcels(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The parcels in open zones with no service close by, with their attributes."""
-    columns = ["town_id", "roll", "land_use", "appraisal"]
-    eligible = _without_blocks(spark, source, rules, *columns).eligible()
-    return eligible.rows.select("gid", *columns, "n_zones")
+    details = {"town_id": "bigint", "roll": "string", "land_use": "string", "appraisal": "bigint"}
+    parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
+    parcels = with_optional(parcels, **details)
+    selection = Selection.of(parcels, zones, None, services, rules, parcel_columns=[*details])
+    return selection.eligible().rows.select("gid", *details, "n_zones")
 
 
 def parcel_assemblies(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Groups adjoining eligible parcels into sites that could be built on together.
-
-    Flats share an outline, so outlines are linked, not parcels.
-    """
-    parcels = _without_blocks(spark, source, rules).eligible().select("gid").materialized()
-    outlines = parcels.merge_copies("min(gid) AS gid").materialized()
-    contacts = spatial_join(outlines, outlines.select("gid"), where="gid < other_gid")
-    groups = connected_components(contacts.selectExpr("gid AS a", "other_gid AS b"))
-    labelled = outlines.rows.join(groups.withColumnRenamed("node", "gid"), "gid", "left")
-    labelled = labelled.selectExpr("shape", "copies", "coalesce(component, gid) AS assembly_id")
-    sizes = summarize(labelled, ["assembly_id"], "sum(copies) AS n_parcels")
-    members = parcels.rows.join(attach(labelled, sizes, ["assembly_id"]), "shape")
-    return members.select("gid", "assembly_id", "n_parcels")
+    """Groups adjoining eligible parcels into sites that could be built on together."""
+    parcels = read_zoning(spark, source, rules).eligible().select("gid").materialized()
+    members = materialize(touching_groups(parcels).toDF("gid", "assembly_id"))
+    sizes = summarize(members, ["assembly_id"], "count(*) AS n_parcels")
+    return attach(members, sizes, ["assembly_id"])

@@ -64,6 +64,19 @@ def test_held_out_populations_beat_the_median(spark, data_dir, tmp_path):
     )
 
 
+def test_rare_land_uses_are_told_apart(spark, tmp_path):
+    uses = [f"common {n % 14}" for n in range(280)] + ["tower", "shed"] * 12
+    boxes = [tables.box(100 * n, 0, 100 * n + 50, 50) for n in range(len(uses))]
+    rows = [
+        {"land_use": use, "total_pers": 900 if use == "tower" else 5, "geometry": box}
+        for use, box in zip(uses, boxes)
+    ]
+    rows = tables.numbered(rows)
+    source = tables.write_tables(tmp_path, parcels=rows, blocks=rows)
+    for row in learning.impute_block_population(spark, source).collect():
+        assert row.predicted == pytest.approx(row.total_pers, abs=5)
+
+
 @pytest.mark.job(run=learning.permitted_use_classifier)
 def test_every_text_is_classified(result, world):
     zones = [zone for zone in world.table("zones") if zone.uperm]
