@@ -1,156 +1,74 @@
-"""Coordinate systems, by EPSG code.
+"""Coordinate systems.
 
-Analyses accept the WGS 84 family (`wgs84_crs`). Layers on other datums are converted first,
-with `national_crs` or a lookup of the caller's own.
+Analyses accept the WGS 84 family. Any other system is a row of a registry table, which has `srid`,
+the `name` that prj files use, and the fields of `Crs`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 from typing import NamedTuple
 
 PLANE_SRID = 3857
 DEGREES_SRID = 4326
 EARTH_RADIUS = 6378137.0
 PLANE_LIMIT = 20_037_509.0
-
-
-class Datum(NamedTuple):
-    """An ellipsoid and its Helmert shift to WGS 84 (position vector convention)."""
-
-    semi_major: float
-    inverse_flattening: float
-    translation: tuple[float, float, float] = (0.0, 0.0, 0.0)
-    rotation_seconds: tuple[float, float, float] = (0.0, 0.0, 0.0)
-    scale_ppm: float = 0.0
-
-
-# Semi-major axis and inverse flattening of the ellipsoids in use.
-GRS_1980 = (6378137.0, 298.257222101)
-INTERNATIONAL_1924 = (6378388.0, 297.0)
-
-# Datums with their published mean shifts, which are good to some metres.
-WGS84 = Datum(6378137.0, 298.257223563)
-MODERN = Datum(*GRS_1980)
-PSAD56 = Datum(*INTERNATIONAL_1924, (-288.0, 175.0, -376.0))
-SAD69 = Datum(6378160.0, 298.25, (-57.0, 1.0, -41.0))
-ED50 = Datum(*INTERNATIONAL_1924, (-87.0, -98.0, -121.0))
-NAD27 = Datum(6378206.4, 294.978698214, (-8.0, 160.0, 176.0))
-CAMPO_INCHAUSPE = Datum(*INTERNATIONAL_1924, (-148.0, 136.0, 90.0))
-OSGB36 = Datum(6377563.396, 299.3249646, (446.448, -125.157, 542.06), (0.15, 0.247, 0.842), -20.489)
+REGISTRY_TABLE = "coordinate_systems"
 
 
 class Crs(NamedTuple):
-    """A coordinate system.
+    """A coordinate system, by the parameters of EPSG Guidance Note 7-2. Angles are degrees.
 
-    `method` is plane, degrees, transverse_mercator or lambert_conic. Coordinates farther than
-    `limits` from the false origin are out of range.
+    `method` is plane, geographic, or a key of `projection.INVERSES`. Coordinates, false origin and
+    the range `xmin` to `ymax` are in units of `unit_metres`. The shift to WGS 84 is a position
+    vector transformation in metres, arc-seconds and parts per million.
     """
 
     method: str
-    datum: Datum = WGS84
-    origin: tuple[float, float] = (0.0, 0.0)
-    false_origin: tuple[float, float] = (0.0, 0.0)
-    scale: float = 1.0
-    parallels: tuple[float, float] = (0.0, 0.0)
-    limits: tuple[float, float] = (3_000_000.0, 9_400_000.0)
-
-
-CrsLookup = Callable[[int], Crs | None]
-
-
-def degrees(datum: Datum) -> Crs:
-    """Longitude and latitude on a datum."""
-    return Crs("degrees", datum, limits=(180.0, 85.0))
-
-
-def utm(datum: Datum, zone: int, south: bool) -> Crs:
-    """A Universal Transverse Mercator zone on a datum."""
-    return Crs(
-        "transverse_mercator",
-        datum,
-        origin=(6.0 * zone - 183.0, 0.0),
-        false_origin=(500_000.0, 10_000_000.0 if south else 0.0),
-        scale=0.9996,
-        limits=(500_000.0, 9_400_000.0),
-    )
+    semi_major: float = EARTH_RADIUS
+    inverse_flattening: float = 298.257223563
+    lat_0: float = 0.0
+    lon_0: float = 0.0
+    lat_1: float = 0.0
+    lat_2: float = 0.0
+    scale_factor: float = 1.0
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+    unit_metres: float = 1.0
+    dx: float = 0.0
+    dy: float = 0.0
+    dz: float = 0.0
+    rx: float = 0.0
+    ry: float = 0.0
+    rz: float = 0.0
+    ppm: float = 0.0
+    xmin: float = -math.inf
+    ymin: float = -math.inf
+    xmax: float = math.inf
+    ymax: float = math.inf
+
+    def reaching(self, east: float, north: float) -> Crs:
+        """The same system, with a range of so much either way from its false origin."""
+        x, y = self.false_easting, self.false_northing
+        return self._replace(xmin=x - east, xmax=x + east, ymin=y - north, ymax=y + north)
+
+
+WGS84 = Crs("geographic").reaching(180.0, 85.0)
 
 
 def wgs84_crs(srid: int) -> Crs | None:
     """Web Mercator, WGS 84 degrees and the WGS 84 UTM zones."""
     if srid == PLANE_SRID:
-        return Crs("plane", limits=(PLANE_LIMIT, PLANE_LIMIT))
+        return Crs("plane").reaching(PLANE_LIMIT, PLANE_LIMIT)
     if srid == DEGREES_SRID:
-        return degrees(WGS84)
+        return WGS84
     series, zone = divmod(srid, 100)
-    if series in (326, 327) and 1 <= zone <= 60:
-        return utm(WGS84, zone, south=series == 327)
-    return None
-
-
-# Longitude and latitude on each datum: EPSG code, name in prj files, datum. The modern datums
-# agree with WGS 84 to a metre or two and are not shifted.
-GEOGRAPHIC_SYSTEMS = (
-    (4221, "GCS_Campo_Inchauspe", CAMPO_INCHAUSPE),
-    (4230, "GCS_European_1950", ED50),
-    (4248, "GCS_Provisional_S_American_1956", PSAD56),
-    (4258, "GCS_ETRS_1989", MODERN),
-    (4267, "GCS_North_American_1927", NAD27),
-    (4269, "GCS_North_American_1983", MODERN),
-    (4277, "GCS_OSGB_1936", OSGB36),
-    (4283, "GCS_GDA_1994", MODERN),
-    (4618, "GCS_South_American_1969", SAD69),
-    (4674, "GCS_SIRGAS_2000", MODERN),
-    (5360, "GCS_SIRGAS-Chile", MODERN),
-)
-
-# UTM zones with consecutive EPSG codes: first code, name in prj files, datum, zones, southern.
-UTM_SERIES = (
-    (5361, "SIRGAS-Chile_UTM_Zone_{}S", MODERN, (19, 18), True),
-    (23028, "ED_1950_UTM_Zone_{}N", ED50, range(28, 39), False),
-    (24817, "PSAD_1956_UTM_Zone_{}N", PSAD56, range(17, 22), False),
-    (24877, "PSAD_1956_UTM_Zone_{}S", PSAD56, range(17, 23), True),
-    (25828, "ETRS_1989_UTM_Zone_{}N", MODERN, range(28, 38), False),
-    (26701, "NAD_1927_UTM_Zone_{}N", NAD27, range(1, 23), False),
-    (26901, "NAD_1983_UTM_Zone_{}N", MODERN, range(1, 24), False),
-    (28348, "GDA_1994_MGA_Zone_{}", MODERN, range(48, 59), True),
-    (29168, "SAD_1969_UTM_Zone_{}N", SAD69, range(18, 23), False),
-    (29187, "SAD_1969_UTM_Zone_{}S", SAD69, range(17, 26), True),
-    (31965, "SIRGAS_2000_UTM_Zone_{}N", MODERN, range(11, 23), False),
-    (31977, "SIRGAS_2000_UTM_Zone_{}S", MODERN, range(17, 26), True),
-)
-
-# National grids of France, New Zealand and Great Britain.
-LAMBERT_93 = Crs("lambert_conic", MODERN, (3.0, 46.5), (700_000.0, 6_600_000.0), 1.0, (49.0, 44.0))
-NZTM = Crs("transverse_mercator", MODERN, (173.0, 0.0), (1_600_000.0, 10_000_000.0), 0.9996)
-BRITISH_GRID = Crs(
-    "transverse_mercator", OSGB36, (-2.0, 49.0), (400_000.0, -100_000.0), 0.9996012717
-)
-
-
-def _national_systems() -> Iterator[tuple[int, str, Crs]]:
-    """The EPSG code, name in prj files and description of every system beyond WGS 84."""
-    for srid, name, datum in GEOGRAPHIC_SYSTEMS:
-        yield srid, name, degrees(datum)
-    for first, name, datum, zones, south in UTM_SERIES:
-        for srid, zone in enumerate(zones, first):
-            yield srid, name.format(zone), utm(datum, zone, south)
-    for strip in range(1, 8):
-        origin, false_origin = (3.0 * strip - 75, -90.0), (strip * 1e6 + 5e5, 0.0)
-        system = Crs("transverse_mercator", CAMPO_INCHAUSPE, origin, false_origin)
-        yield 22190 + strip, f"Argentina_Zone_{strip}", system
-    yield 2154, "RGF_1993_Lambert_93", LAMBERT_93
-    yield 2193, "NZGD_2000_New_Zealand_Transverse_Mercator", NZTM
-    yield 27700, "British_National_Grid", BRITISH_GRID
-
-
-def national_crs(srid: int) -> Crs | None:
-    """The WGS 84 family, plus regional and older national systems."""
-    return wgs84_crs(srid) or next(
-        (crs for code, _, crs in _national_systems() if code == srid), None
-    )
-
-
-def national_srid(name: str) -> int | None:
-    """The EPSG code of a regional or national system, from its name in a prj file."""
-    return next((code for code, known, _ in _national_systems() if known == name), None)
+    if series not in (326, 327) or not 1 <= zone <= 60:
+        return None
+    return Crs(
+        "transverse_mercator",
+        lon_0=6.0 * zone - 183.0,
+        scale_factor=0.9996,
+        false_easting=500_000.0,
+        false_northing=10_000_000.0 if series == 327 else 0.0,
+    ).reaching(500_000.0, 9_400_000.0)

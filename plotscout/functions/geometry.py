@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from plotscout.functions.crs import PLANE_SRID, CrsLookup, wgs84_crs
+from plotscout.functions.crs import PLANE_SRID
 from plotscout.functions.kernels.buffers import (
     around_points,
     around_shapes,
@@ -34,7 +34,7 @@ from plotscout.functions.kernels.buffers import (
     point_buffer_touches,
 )
 from plotscout.functions.kernels.intake import read_geometry, stored_rings
-from plotscout.functions.kernels.overlay import even_odd, union
+from plotscout.functions.kernels.overlay import even_odd, stitch, union
 from plotscout.functions.kernels.projection import to_degrees
 from plotscout.functions.kernels.relate import (
     area,
@@ -47,7 +47,7 @@ from plotscout.functions.kernels.relate import (
     within,
 )
 from plotscout.functions.kernels.shapes import Rings, combine, nested, offsets, pack, unpack
-from plotscout.functions.kernels.thinning import simplify, trim
+from plotscout.functions.kernels.thinning import clip, simplify, trim
 from plotscout.functions.sql import BOUNDS
 
 BOOLEAN, DOUBLE, SHAPE = BooleanType(), DoubleType(), BinaryType()
@@ -71,23 +71,24 @@ def _bounds(rings: Rings) -> list[pa.Array]:
 
 
 @cache
-def _plane_reader(points: bool, lookup: CrsLookup):
+def _plane_reader(points: bool):
     @F.arrow_udf(_PROJECTED)
-    def project_geometry(geometry: pa.Array) -> pa.Array:
-        fault, rings = read_geometry(geometry, points, lookup)
+    def project_geometry(*columns: pa.Array) -> pa.Array:
+        fault, rings = read_geometry(columns[0], points, *columns[1:])
         fields = [fault, *_bounds(rings), pack(rings)]
         return pa.StructArray.from_arrays(fields, ["fault", *BOUNDS, "shape"])
 
     return project_geometry
 
 
-def to_plane(geometry: Column | str, points: bool, lookup: CrsLookup = wgs84_crs) -> Column:
+def to_plane(geometry: Column | str, points: bool, system: str | None = None) -> Column:
     """A stored geometry in the plane, as a struct of `fault`, the `BOUNDS` and `shape`.
 
     `points` says whether a Point or a (Multi)Polygon is required. A null srid means the plane.
-    For an unusable geometry `fault` names what is wrong and the other fields are null.
+    For an unusable geometry `fault` names what is wrong and the other fields are null. The
+    column named by `system` describes any srid outside the WGS 84 family, as a struct of `Crs`.
     """
-    return _plane_reader(points, lookup)(geometry)
+    return _plane_reader(points)(geometry, *([system] if system else []))
 
 
 @F.arrow_udf(COORDS)
@@ -222,9 +223,20 @@ def uncrossed(shape: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(SHAPE)
-def together(shapes: pa.Array) -> pa.Array:
-    """An array of shapes that do not overlap, as one shape."""
-    return pc.binary_join(shapes.cast(pa.list_(pa.binary())), b"")
+def stitched(shapes: pa.Array) -> pa.Array:
+    """An array of shapes that do not overlap as one shape, without the borders between them."""
+    return pack(stitch(unpack(pc.binary_join(shapes.cast(pa.list_(pa.binary())), b""))))
+
+
+@F.arrow_udf(SHAPE)
+def clipped(shape: pa.Array, side: pa.Array, column: pa.Array, row: pa.Array) -> pa.Array:
+    """A shape's part in a grid cell, or null; edges may double back along the cell's border."""
+    rings, side, column, row = unpack(shape), _floats(side), _floats(column), _floats(row)
+    of = np.repeat(rings.row, rings.lengths())
+    in_cells = rings._replace(x=rings.x / side[of] - column[of], y=rings.y / side[of] - row[of])
+    part = clip(in_cells, 0, 1)
+    of = np.repeat(part.row, part.lengths())
+    return pack(part._replace(x=(part.x + column[of]) * side[of], y=(part.y + row[of]) * side[of]))
 
 
 @F.arrow_udf(ArrayType(SHAPE))

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plotscout.functions.crs import PLANE_LIMIT, PLANE_SRID, CrsLookup
-from plotscout.functions.kernels.projection import to_plane
+from plotscout.functions.crs import PLANE_LIMIT, PLANE_SRID, Crs, wgs84_crs
+from plotscout.functions.kernels.projection import METHODS, to_plane
 from plotscout.functions.kernels.shapes import Rings, expand, make_rings, with_roles
 
 # What can make a geometry unusable. The first that applies names it.
@@ -47,8 +47,13 @@ def _ill_formed(rings: Rings, points: bool) -> np.ndarray:
     return np.bincount(rings.row[unclosed | (rings.lengths() < 4)], minlength=rings.size) > 0
 
 
-def read_geometry(geometry: pa.Array, points: bool, lookup: CrsLookup) -> tuple[pa.Array, Rings]:
-    """Each row's fault, null if it is usable, and the usable shapes in the plane."""
+def read_geometry(
+    geometry: pa.Array, points: bool, systems: pa.Array | None = None
+) -> tuple[pa.Array, Rings]:
+    """Each row's fault, null if it is usable, and the usable shapes in the plane.
+
+    `systems` holds the `Crs` of the rows whose srid is a registered one.
+    """
     kind, srid, coords = (pc.struct_field(geometry, name) for name in ("kind", "srid", "coords"))
     kinds = pa.array(["Point"] if points else ["Polygon", "MultiPolygon"], kind.type)
     wrong_kind = ~pc.is_in(kind, kinds).to_numpy(zero_copy_only=False)
@@ -58,15 +63,15 @@ def read_geometry(geometry: pa.Array, points: bool, lookup: CrsLookup) -> tuple[
 
     unknown, out_of_range = np.zeros((2, len(srid)), bool)
     vertex_row = np.repeat(rings.row, rings.lengths())
-    for code in np.unique(srid):
-        crs = lookup(int(code))
-        if crs is None:
+    for code, first in zip(*np.unique(srid, return_index=True)):
+        registered = None if systems is None else systems[first].as_py()
+        crs = Crs(**registered) if registered else wgs84_crs(int(code))
+        if crs is None or crs.method not in METHODS:
             unknown |= srid == code
             continue
         vertex = np.flatnonzero((srid == code)[vertex_row])
         x, y = rings.x[vertex], rings.y[vertex]
-        fits = np.abs(x - crs.false_origin[0]) <= crs.limits[0]
-        fits &= np.abs(y - crs.false_origin[1]) <= crs.limits[1]
+        fits = (crs.xmin <= x) & (x <= crs.xmax) & (crs.ymin <= y) & (y <= crs.ymax)
         with np.errstate(all="ignore"):
             x, y = to_plane(x, y, crs)
         rings.x[vertex], rings.y[vertex] = x, y

@@ -167,19 +167,33 @@ def nest(rings: Rings, shell: np.ndarray) -> Rings:
     return with_roles(rings, shell).take(np.lexsort((~shell, parent)))
 
 
-def _outline(rings: Rings, inside: Callable[[np.ndarray], np.ndarray]) -> Rings:
-    """Valid polygons around the points whose winding number passes `inside`."""
+def _snapped(rings: Rings) -> Edges:
     x, y = np.rint(rings.x * GRID_STEPS_PER_UNIT), np.rint(rings.y * GRID_STEPS_PER_UNIT)
-    edges = _planar(rings._replace(x=x, y=y).edges())
-    winding = _winding_on_right(edges)
-    left, right = inside(winding + edges.side), inside(winding)
+    return _planar(rings._replace(x=x, y=y).edges())
+
+
+def _polygons(edges: Edges, left: np.ndarray, right: np.ndarray, size: int) -> Rings:
+    """Polygons from the snapped edges that have the inside on just one side."""
     start, end = np.array(edges[0:2]), np.array(edges[2:4])
     turned = Edges(*np.where(left, start, end), *np.where(left, end, start), *edges[4:])
-    linked = _link(turned.take(left != right), rings.size)
+    linked = _link(turned.take(left != right), size)
     polygons = nest(linked, linked.signed_areas() > 0)
     return polygons._replace(x=polygons.x / GRID_STEPS_PER_UNIT, y=polygons.y / GRID_STEPS_PER_UNIT)
 
 
+def _outline(rings: Rings, inside: Callable[[np.ndarray], np.ndarray]) -> Rings:
+    """Valid polygons around the points whose winding number passes `inside`."""
+    edges = _snapped(rings)
+    winding = _winding_on_right(edges)
+    return _polygons(edges, inside(winding + edges.side), inside(winding), rings.size)
+
+
+def stitch(rings: Rings) -> Rings:
+    """Joins polygons that do not overlap. A shared border runs both ways, and so cancels."""
+    edges = _snapped(rings)
+    return _polygons(edges, edges.side > 0, edges.side < 0, rings.size)
+
+
 def even_odd(rings: Rings) -> Rings:
     """Valid polygons that cover each shape's inside by the even-odd rule."""
     return _outline(rings, lambda winding: winding % 2 == 1)

@@ -28,6 +28,12 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets(counts)[run]
 
 
+def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An array's bytes, cut at the given byte positions."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Flags the elements at which any of the keys changes."""
     flags = np.ones(len(keys[0]), bool)

@@ -7,21 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotscout.functions.crs import national_crs
-from plotscout.functions.sql import coords_box, vertex_count
-from plotscout.operators.frames import stack, summarize
-from plotscout.operators.selection import RESULT_TABLE, Selection
+from plotscout.functions.crs import EARTH_RADIUS, REGISTRY_TABLE
+from plotscout.functions.geometry import to_geometry
+from plotscout.functions.sql import CENTRE_X, CENTRE_Y, coords_box, number, vertex_count
+from plotscout.operators.frames import stack, summarize, with_optional
+from plotscout.operators.ordering import running
+from plotscout.operators.selection import BEST_FIRST, RESULT_TABLE, Selection
 from plotscout.plans.normalize import normalize
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently, materialize
-from plotscout.sources.deliveries import QUARANTINE_TABLE, current, load_layers, rejected, validate
+from plotscout.runtime import concurrently, materialize, temporary_folder
+from plotscout.sources.deliveries import (
+    LOADED_TABLE,
+    QUARANTINE_TABLE,
+    current,
+    load_layers,
+    rejected,
+    validate,
+)
+from plotscout.sources.folders import find_sets, write_tree
 from plotscout.sources.layers import LAYERS, read_selection, read_table
 from plotscout.sources.namespace import Namespace
-from plotscout.sources.shapefiles import ShapefileScan, attribute, read_shapefile
+from plotscout.sources.shapefile_format import FIELD_TYPES
+from plotscout.sources.shapefiles import ShapefileScan, attribute, read_shapefile, unused_name
 
 
-def _whole_people(column: str) -> str:
-    """SQL for a population field as a whole number, halves rounded up."""
+def _whole_number(column: str) -> str:
+    """SQL for a field as a whole number, halves rounded up."""
     return f"try_cast(try_cast(`{column}` AS DECIMAL(38, 0)) AS BIGINT)"
 
 
@@ -77,10 +88,10 @@ def assign_gid(spark: SparkSession, source: str) -> DataFrame:
 
 def layer_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Loads each town's current shapefiles into the four layer tables and lists what was stored."""
-    _, tables = load_layers(_deliveries(spark, source), Namespace.for_output(spark, output))
+    tables = load_layers(_deliveries(spark, source), Namespace.for_output(spark, output))
     shown = {
         "zones": ["string(ZONA) AS zona", "string(UPERM) AS uperm"],
-        "blocks": [f"{_whole_people('TOTAL_PERS')} AS total_pers"],
+        "blocks": [f"{_whole_number('TOTAL_PERS')} AS total_pers"],
     }
     return stack(
         table.selectExpr(
@@ -95,6 +106,16 @@ def layer_load(spark: SparkSession, source: str, output: str | None = None) -> D
     )
 
 
+def _town_selection(inputs: Namespace, rules: SitingRules) -> Selection:
+    """Each town's selection on loaded layers; a town that lacks any layer is left out."""
+    parcels, zones, blocks, services, loaded = map(inputs.read, (*LAYERS, LOADED_TABLE))
+    complete = summarize(loaded, ["town_id"], "count(*) AS n").where(f"n = {len(LAYERS)}")
+    zones = zones.join(complete, "town_id", "left_semi")
+    people = rules.population_column
+    blocks = blocks.withColumn(people, F.expr(_whole_number(people)))
+    return Selection.of(parcels, zones, blocks, services, rules, scope=["town_id"])
+
+
 def select_sites_from_deliveries(
     deliveries: DataFrame, inputs: Namespace, results: Namespace, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -102,13 +123,8 @@ def select_sites_from_deliveries(
 
     Towns that lack a sound delivery of any layer are left out. Returns the stored result.
     """
-    chosen, (parcels, zones, blocks, services) = load_layers(deliveries, inputs)
-    complete = summarize(chosen, ["town_id"], "count(*) AS n").where(f"n = {len(LAYERS)}")
-    zones = zones.join(complete, "town_id", "left_semi")
-    people = rules.population_column
-    blocks = blocks.withColumn(people, F.expr(_whole_people(people)))
-    selection = Selection.of(parcels, zones, blocks, services, rules, scope=["town_id"])
-    return results.replace(RESULT_TABLE, selection.result())
+    load_layers(deliveries, inputs)
+    return results.replace(RESULT_TABLE, _town_selection(inputs, rules).result())
 
 
 def from_files(
@@ -121,18 +137,20 @@ def from_files(
     output: str,
     rules: SitingRules = DEFAULT_RULES,
     default_srid: int | None = None,
+    registry: str | None = None,
 ) -> DataFrame:
     """The whole program for one town, from the paths of its four .shp files.
 
     The layers are stored in the plane in the namespace `layers`, and the result, which is
     returned, in `output`. A faulty file or a wrong kind of geometry fails the run before any
-    table is touched.
+    table is touched. `registry` is the path of a table of further coordinate systems.
     """
     paths, inputs = (parcels, zones, blocks, services), Namespace(spark, layers)
+    systems = spark.read.parquet(registry) if registry else None
     files = concurrently(
-        spark, *(partial(read_shapefile, spark, path, default_srid) for path in paths)
+        spark, *(partial(read_shapefile, spark, path, default_srid, systems) for path in paths)
     )
-    normalize(files, inputs, national_crs, strict=True)
+    normalize(files, inputs, systems, strict=True)
     result = read_selection(spark, layers, rules).result()
     return Namespace(spark, output).replace(RESULT_TABLE, result)
 
@@ -148,3 +166,105 @@ def site_selection_from_files(
     inputs, results = Namespace.for_output(spark, layers), Namespace.for_output(spark, output)
     stored = select_sites_from_deliveries(_deliveries(spark, source), inputs, results, rules)
     return stored.selectExpr("town_id", "gid", *coords_box("geometry.coords"), "puntuacion_final")
+
+
+def rank_loaded_sites(
+    spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Stores each town's candidates by rank, from the layers that `layer-load` put in `source`.
+
+    The table keeps each parcel's geometry in the plane and all its attributes.
+    """
+    inputs, key = Namespace(spark, source), ["town_id", "gid"]
+    sites = materialize(_town_selection(inputs, rules).candidates(shapes=True))
+    ranked = running(sites, BEST_FIRST, ["town_id"], before={"better": ("sum", "1")})
+    ranked = ranked.withColumn("geometry", to_geometry("shape")).selectExpr(
+        *key,
+        "coalesce(better, 0) + 1 AS place",
+        "score",
+        f"degrees({CENTRE_X} / {number(EARTH_RADIUS)}) AS lon",
+        f"degrees(atan(sinh({CENTRE_Y} / {number(EARTH_RADIUS)}))) AS lat",
+        "geometry",
+    )
+    parcels, used = inputs.read("parcels").drop("geometry"), set(ranked.columns) - set(key)
+    attributes = parcels.toDF(*(unused_name(name, used) for name in parcels.columns))
+    return Namespace.for_output(spark, output).replace("site_ranking", ranked.join(attributes, key))
+
+
+def site_ranking_from_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    layers: str | None = None,
+    rules: SitingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Loads the deliveries into `layers`, and ranks each town's sites with their main details."""
+    inputs = Namespace.for_output(spark, layers)
+    load_layers(_deliveries(spark, source), inputs)
+    details = {"rol": "string", "destino": "string", "avaluo": "bigint", "exento": "boolean"}
+    ranking = with_optional(rank_loaded_sites(spark, inputs.path, output, rules), **details)
+    ranking = ranking.withColumn("avaluo", F.expr(_whole_number("avaluo")))
+    shown = (F.col(name).try_cast(kind).alias(name) for name, kind in details.items())
+    return ranking.select("town_id", "gid", "place", "score", *shown, "lon", "lat")
+
+
+def import_folder(
+    spark: SparkSession, folder: str, output: str | None = None, registry: str | None = None
+) -> DataFrame:
+    """Imports every shapefile below a folder into one table, and quarantines the faulty sets.
+
+    `registry` is the path of a table of further coordinate systems. Returns each set's `stem` and
+    `status`, and each of its records with its texts.
+    """
+    systems = spark.read.parquet(registry) if registry else None
+    return _import_sets(find_sets(spark, folder), Namespace.for_output(spark, output), systems)
+
+
+def shapefile_folder_import(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Lays the table `survey_files` out as a folder tree and runs `import-folder` on it."""
+    store, registry = Namespace.for_output(spark, output), read_table(spark, source, REGISTRY_TABLE)
+    with temporary_folder(spark) as folder:
+        write_tree(read_table(spark, source, "survey_files"), folder)
+        return _import_sets(find_sets(spark, folder), store, registry)
+
+
+def _import_sets(sets: DataFrame, store: Namespace, registry: DataFrame | None) -> DataFrame:
+    """Sets differ too much in their fields for a column each, so records keep them as maps.
+
+    `attributes` holds each value as a typed variant, and `fields` the declared types.
+    """
+    scan = ShapefileScan.of(sets)
+    summary = materialize(scan.summary(registry))
+    records = scan.features(summary.where("fault IS NULL").select("path", "srid", "fields"))
+    typed = " ".join(
+        f"WHEN {kind!r} THEN cast(try_cast(text AS {kind}) AS VARIANT)" for kind in FIELD_TYPES
+    )
+    values = f"transform_values(attributes, (name, text) -> CASE fields[name] {typed} END)"
+    records = records.selectExpr(
+        "path AS stem", "gid", f"{values} AS attributes", "fields", "geometry"
+    )
+    faulty = summary.where("fault IS NOT NULL").selectExpr("path AS stem", "fault.*")
+    stored, _ = concurrently(
+        store.spark,
+        lambda: store.replace("imported_records", records),
+        lambda: store.replace("import_quarantine", faulty),
+    )
+    is_text = "name -> fields[name] = 'string' AND attributes[name] IS NOT NULL"
+    listed = stored.selectExpr(
+        "stem",
+        "gid",
+        f"coalesce({vertex_count('geometry.coords')}, 0) AS n_vertices",
+        f"transform(sort_array(filter(map_keys(fields), {is_text})),"
+        " name -> name || '=' || string(attributes[name])) AS texts",
+    )
+    headers = summary.selectExpr(
+        "path AS stem",
+        "coalesce(fault.status, 'ok') AS status",
+        "if(fault IS NULL, srid, NULL) AS srid",
+        "if(fault IS NULL, size(fields), NULL) AS n_fields",
+    )
+    return headers.join(listed, "stem", "left").select(
+        "stem", "gid", "status", "srid", "n_fields", "n_vertices", "texts"
+    )

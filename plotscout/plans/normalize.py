@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotscout.functions.crs import PLANE_SRID, CrsLookup, national_crs, wgs84_crs
+from plotscout.functions.crs import PLANE_SRID, REGISTRY_TABLE
 from plotscout.functions.geometry import shape_perimeter, to_geometry
 from plotscout.functions.sql import BOX, OUTLINE, coords_box, vertex_count
 from plotscout.operators.frames import stack
@@ -17,14 +17,14 @@ from plotscout.runtime import concurrently, materialize_with
 from plotscout.sources.layers import LAYERS, each_layer, for_layer_copies, holds_points, read_tables
 from plotscout.sources.namespace import Namespace
 
-QUARANTINE_TABLE = "layer_quarantine"
+QUARANTINE_TABLE, SURVEY_TABLE = "layer_quarantine", "survey_features"
 _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
 _FINDINGS = ("_srid", "_n_polygons", "_n_vertices", "fault", *OUTLINE)
 
 
-def _in_plane(rows: DataFrame, layer: str, lookup: CrsLookup, strict: bool) -> DataFrame:
+def _in_plane(rows: DataFrame, layer: str, registry: DataFrame | None, strict: bool) -> DataFrame:
     """A layer's rows with the `_FINDINGS`; only the unusable ones keep their stored geometry."""
-    projected = project(rows, holds_points(layer), lookup).selectExpr(
+    projected = project(rows, holds_points(layer), registry).selectExpr(
         "* EXCEPT (geometry)",
         "geometry.srid AS _srid",
         "array_size(geometry.coords) AS _n_polygons",
@@ -39,14 +39,18 @@ def _in_plane(rows: DataFrame, layer: str, lookup: CrsLookup, strict: bool) -> D
 
 
 def normalize(
-    tables: Sequence[DataFrame], target: Namespace, lookup: CrsLookup, strict: bool
+    tables: Iterable[DataFrame],
+    target: Namespace,
+    registry: DataFrame | None = None,
+    strict: bool = False,
+    names: Sequence[str] = LAYERS,
 ) -> DataFrame:
-    """Stores the four layers' usable rows in the plane and the others in quarantine; lists both.
+    """Stores the layers' usable rows in the plane and the others in quarantine; lists both.
 
     With `strict`, a wrong kind or unknown srid raises ValueError before anything is written.
     """
-    jobs = (partial(_in_plane, *named, lookup, strict) for named in zip(tables, LAYERS))
-    projected = dict(zip(LAYERS, concurrently(target.spark, *jobs)))
+    jobs = (partial(_in_plane, *named, registry, strict) for named in zip(tables, names))
+    projected = dict(zip(names, concurrently(target.spark, *jobs)))
 
     def of_all_layers(*columns: str) -> DataFrame:
         return stack(
@@ -62,7 +66,7 @@ def normalize(
     attributes = f"to_json(struct(* EXCEPT (geometry, {', '.join(_FINDINGS)}))) AS attributes"
     faulty = of_all_layers("fault", attributes, "geometry").where("fault IS NOT NULL")
     quarantine = partial(target.replace, QUARANTINE_TABLE, faulty)
-    concurrently(target.spark, quarantine, *(partial(store, name) for name in LAYERS))
+    concurrently(target.spark, quarantine, *(partial(store, name) for name in names))
 
     report = of_all_layers(*_FINDINGS).withColumn("perimeter", shape_perimeter("shape"))
     return report.selectExpr(
@@ -83,23 +87,26 @@ def layers_normalize(
 ) -> DataFrame:
     """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used."""
     tables, target = read_tables(spark, source, *LAYERS), for_layer_copies(spark, source, output)
-    return normalize(tables, target, wgs84_crs, strict).drop("source_srid")
+    return normalize(tables, target, strict=strict).drop("source_srid")
 
 
-def reproject_any_crs(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    strict: bool = False,
-    lookup: CrsLookup = national_crs,
-) -> DataFrame:
-    """Like `layers_normalize`, for layers on national grids and older datums too.
+def reproject_any_crs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stores features of any system in the table `coordinate_systems` in EPSG:3857, and lists them.
 
-    Pass a `lookup` of your own to register further systems, such as a town's local grid.
+    Besides the four layers it takes `survey_features`, if present, which holds features of all
+    layers from abroad. Those are stored as four layers too, in a namespace of that name.
     """
-    tables, target = read_tables(spark, source, *LAYERS), for_layer_copies(spark, source, output)
-    report = normalize(tables, target, lookup, strict)
-    return report.select("layer", "gid", "source_srid", "status", "n_vertices", *BOX)
+    inputs, target = Namespace(spark, source), for_layer_copies(spark, source, output)
+    registry = inputs.read(REGISTRY_TABLE)
+    jobs = {"layers": partial(normalize, read_tables(spark, source, *LAYERS), target, registry)}
+    if inputs.holds(SURVEY_TABLE):
+        survey, own = inputs.read(SURVEY_TABLE), Namespace(spark, target.location(SURVEY_TABLE))
+        layers = {name: survey.where(f"layer = {name!r}").drop("layer") for name in LAYERS}
+        layers["unassigned"] = survey.where(f"layer IS NULL OR layer NOT IN {LAYERS}")
+        jobs[SURVEY_TABLE] = partial(normalize, layers.values(), own, registry, names=[*layers])
+    reports = zip(jobs, concurrently(spark, *jobs.values()))
+    columns = ["layer", "gid", "source_srid", "status", "n_vertices", *BOX]
+    return stack(report.selectExpr(f"{name!r} AS origin", *columns) for name, report in reports)
 
 
 def layer_scan(spark: SparkSession, source: str) -> DataFrame:

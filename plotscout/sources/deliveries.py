@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from plotscout.operators.ordering import top_k
-from plotscout.runtime import concurrently, materialize
+from plotscout.runtime import concurrently, materialize, temporary_folder
 from plotscout.sources.layers import LAYERS
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import POINT, POLYGON
-from plotscout.sources.shapefiles import ShapefileScan, attribute_columns, field_types
+from plotscout.sources.shapefiles import ShapefileScan, attribute_columns, field_types, lay_out
 
-QUARANTINE_TABLE = "delivery_quarantine"
+QUARANTINE_TABLE, LOADED_TABLE = "delivery_quarantine", "loaded_deliveries"
 SLOT = ["town_id", "layer"]
 
 # The fields that the selection needs, spelled as in the files, with their usual types.
@@ -66,13 +66,18 @@ def rejected(validated: DataFrame) -> DataFrame:
     )
 
 
-def load_layers(deliveries: DataFrame, inputs: Namespace) -> tuple[DataFrame, list[DataFrame]]:
-    """Replaces the four layer tables with the current deliveries and quarantines faulty ones.
+def load_layers(deliveries: DataFrame, inputs: Namespace) -> list[DataFrame]:
+    """Replaces the four layer tables with the current deliveries, and returns them as stored.
 
-    Each table has `town_id`, `gid`, every field of its files with its type, and `geometry`.
-    Returns the current deliveries and the stored tables.
+    Each has `town_id`, `gid`, every field of its files with its type, and `geometry`. Two further
+    tables list the deliveries that were loaded, empty ones included, and the faulty ones.
     """
-    scan = ShapefileScan.of(deliveries)
+    with temporary_folder(deliveries.sparkSession) as folder:
+        located = deliveries if "location" in deliveries.columns else lay_out(deliveries, folder)
+        return _load_scanned(ShapefileScan.of(located), inputs)
+
+
+def _load_scanned(scan: ShapefileScan, inputs: Namespace) -> list[DataFrame]:
     validated = materialize(validate(scan))
     chosen = materialize(current(validated))
 
@@ -83,9 +88,9 @@ def load_layers(deliveries: DataFrame, inputs: Namespace) -> tuple[DataFrame, li
         features = scan.features(own.select("path", "srid", "town_id"))
         return inputs.replace(layer, features.select("town_id", "gid", *columns, "geometry"))
 
-    _, *tables = concurrently(
-        deliveries.sparkSession,
-        lambda: inputs.replace(QUARANTINE_TABLE, rejected(validated)),
+    return concurrently(
+        inputs.spark,
         *(partial(load, layer) for layer in LAYERS),
-    )
-    return chosen, tables
+        lambda: inputs.replace(QUARANTINE_TABLE, rejected(validated)),
+        lambda: inputs.replace(LOADED_TABLE, chosen.select("path", *SLOT, "delivered_at")),
+    )[: len(LAYERS)]

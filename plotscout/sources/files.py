@@ -5,13 +5,14 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
 
 class SharedFiles:
-    """Opens paths as Spark spells them, keeping one connection per file system."""
+    """Opens paths as `runtime.qualified` spells them, keeping one connection per file system."""
 
     def __init__(self) -> None:
         self._roots: dict[tuple[str, str], tuple[FileSystem, str]] = {}
@@ -36,11 +37,17 @@ class SharedFiles:
         except FileNotFoundError:
             return None
 
-    def write(self, path: str, data: bytes) -> None:
+    def entries(self, folder: str) -> list[tuple[str, bool]]:
+        """The name of each entry of a folder, and whether it is a folder too."""
+        files, name = self._resolve(folder)
+        entries = files.get_file_info(FileSelector(name))
+        return [(entry.base_name, entry.type == FileType.Directory) for entry in entries]
+
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Writes a whole file, so that a lost or repeated task never leaves half of one."""
         files, name = self._resolve(path)
         files.create_dir(posixpath.dirname(name))
         draft = f"{posixpath.dirname(name)}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(data)
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(chunks)
         files.move(draft, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import datetime
 import re
 import struct
@@ -18,6 +19,7 @@ from plotscout.functions.kernels.shapes import (
     make_rings,
     nested,
     offsets,
+    pack,
 )
 
 # Constants of the shapefile and dBASE formats.
@@ -30,10 +32,25 @@ DEFAULT_ENCODING = "ISO-8859-1"
 LOGICAL_VALUES = {"T": "true", "Y": "true", "F": "false", "N": "false", "?": None}
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
+# Every type that `Field.sql_type` gives.
+FIELD_TYPES = ("string", "bigint", "decimal(38,0)", "double", "boolean", "date")
 # What decoding damaged bytes raises. Errors of the file system are not among them.
 DECODING_ERRORS = (ValueError, LookupError, struct.error)
 
 
+def encoding_of(cpg: str | None) -> str | None:
+    """The codec that a cpg file names, in any of the usual spellings; None if it names none."""
+    name = re.sub(r"[\s_-]", "", (DEFAULT_ENCODING if cpg is None else cpg).lower())
+    if name in ("utf8", "65001"):
+        return "utf-8"
+    if not (match := re.fullmatch(r"(?:iso)?8859(\d+)|(?:ansi|windows|oem|cp)?(\d+)", name)):
+        return None
+    try:
+        return codecs.lookup(f"iso8859-{match[1]}" if match[1] else f"cp{match[2]}").name
+    except LookupError:
+        return None
+
+
 class Field(NamedTuple):
     """A dBASE field and where it lies in a record."""
 
@@ -101,10 +118,10 @@ class Shapefile:
     """The headers of a set's three binary files. Damage raises one of `DECODING_ERRORS`."""
 
     def __init__(
-        self, shp: pa.NativeFile, shx: pa.NativeFile, dbf: pa.NativeFile, encoding: str | None
+        self, shp: pa.NativeFile, shx: pa.NativeFile, dbf: pa.NativeFile, encoding: str
     ) -> None:
         self.shp, self.shx, self.dbf = shp, shx, dbf
-        self.encoding = (encoding or "").strip() or DEFAULT_ENCODING
+        self.encoding = encoding
         (self.shape_type,) = struct.unpack_from("<i", _main_header(shp, "shp"), 32)
         _main_header(shx, "shx")
         self.n_shapes = (shx.size() - HEADER_BYTES) // INDEX_ENTRY_BYTES
@@ -180,10 +197,14 @@ class Shapefile:
         x, y = _numbers(block, at, "<f8"), _numbers(block, at + 8, "<f8")
         return make_rings(x, y, lengths, row, len(starts)), is_polygon
 
-    def shapes(self, first: int, stop: int) -> dict[str, pa.Array]:
-        """`kind`, `coords`, `n_shells` and `n_holes` of the range; all null for a null shape."""
+    def shapes(self, first: int, stop: int, packed: bool = False) -> dict[str, pa.Array]:
+        """`kind`, `coords`, `n_shells`, `n_holes` and, if asked, the packed `rings` of the range.
+
+        All are null for a null shape.
+        """
         rings, is_polygon = self.rings(first, stop)
         with np.errstate(all="ignore"):
+            without_negative_zeros = rings._replace(x=rings.x + 0.0, y=rings.y + 0.0)
             clockwise = rings.signed_areas() < 0
             coords = nested(rings if clockwise.all() else nest(rings, clockwise))
         n_rings = np.bincount(rings.row, minlength=rings.size)
@@ -194,4 +215,5 @@ class Shapefile:
             "coords": coords,
             "n_shells": pa.array(n_shells, pa.int32(), mask=n_rings == 0),
             "n_holes": pa.array((n_rings - n_shells) * is_polygon, pa.int32(), mask=n_rings == 0),
+            "rings": pack(without_negative_zeros) if packed else pa.nulls(rings.size, pa.binary()),
         }

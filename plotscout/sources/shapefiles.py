@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID, national_srid
+from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID
 from plotscout.functions.geometry import COORDS
 from plotscout.operators.frames import summarize
-from plotscout.runtime import fresh_folder, materialize, materialize_with
+from plotscout.runtime import fresh_folder, materialize, materialize_with, qualified
 from plotscout.settings import SHAPEFILE_RANGE_BYTES
 from plotscout.sources.files import SharedFiles
-from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import (
     DECODING_ERRORS,
     POINT_TYPES,
     POLYGON_TYPES,
     Shapefile,
+    encoding_of,
 )
 
 BYTES_PER_TASK, SETS_PER_TASK = 64 << 20, 256
-MOST_FIELDS = 2_000
 
 BINARY_FILES, TEXT_FILES = ("shp", "shx", "dbf"), ("prj", "cpg")
 
@@ -49,15 +49,15 @@ _SRID = f"""CASE
         if(endswith({_CRS_NAME}, 'N'), 32600, 32700) + int(regexp_extract(prj, 'Zone_([0-9]+)'))
 END"""
 
-_HEADER_COLUMNS = ("missing", "shape_type", "n_shapes", "n_rows", "fields", "prj")
+_HEADER_COLUMNS = ("missing", "bad_cpg", "shape_type", "n_shapes", "n_rows", "fields", "prj")
 _CHECKED = (
     "path string, location string, first bigint, stop bigint, n_bytes bigint, n_live bigint, "
     "error string, missing string, shape_type int, n_shapes bigint, n_rows bigint, "
-    "fields map<string,string>, prj string"
+    "fields map<string,string>, prj string, bad_cpg string"
 )
 _RECORDS = (
     f"gid bigint, attributes map<string,string>, kind string, coords {COORDS.simpleString()}, "
-    "n_shells int, n_holes int"
+    "n_shells int, n_holes int, rings binary"
 )
 
 
@@ -79,32 +79,41 @@ def lay_out(sets: DataFrame, folder: str | None = None) -> DataFrame:
                 for name in (*BINARY_FILES, *TEXT_FILES):
                     if row[name] is not None:
                         data = row[name].encode() if name in TEXT_FILES else row[name]
-                        files.write(f"{row['location']}.{name}", data)
+                        files.write(f"{row['location']}.{name}", [data])
             yield batch.select(kept.names)
 
     return materialize(located.mapInArrow(write, kept))
 
 
+def _spellings(extension: str) -> list[str]:
+    """An extension in every mix of cases, the usual ones first."""
+    mixes = map("".join, product(*zip(extension, extension.upper())))
+    return list(dict.fromkeys([extension, extension.upper(), *mixes]))
+
+
 @contextmanager
 def _contents(location: str, files: SharedFiles) -> Iterator[dict]:
     """A set's binary files opened and its text files read, by extension."""
     with ExitStack() as opened:
         parts = {}
         for name in (*BINARY_FILES, *TEXT_FILES):
-            if (file := files.open(f"{location}.{name}")) is not None:
+            tries = (files.open(f"{location}.{spelling}") for spelling in _spellings(name))
+            if (file := next(filter(None, tries), None)) is not None:
                 opened.enter_context(file)
                 parts[name] = file.read().decode(errors="replace") if name in TEXT_FILES else file
         yield parts
 
 
 def _open(parts: dict) -> Shapefile:
-    return Shapefile(parts["shp"], parts["shx"], parts["dbf"], parts.get("cpg"))
+    return Shapefile(parts["shp"], parts["shx"], parts["dbf"], encoding_of(parts.get("cpg")))
 
 
 def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
     """Decodes the range of records that starts at `first`, and describes it or its damage."""
     if missing := [name for name in BINARY_FILES if name not in parts]:
         return {"missing": ", ".join(missing)}
+    if not encoding_of(parts.get("cpg")):
+        return {"bad_cpg": parts["cpg"]}
     try:
         shapefile = _open(parts)
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
@@ -143,14 +152,16 @@ def _checked(ranges: DataFrame, tasks: int) -> DataFrame:
     return _shared_out(ranges, tasks).mapInArrow(check, schema)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], carried: Sequence[str], rings: bool
+) -> Iterator[pa.RecordBatch]:
     files = SharedFiles()
     for batch in batches:
         for index, row in enumerate(batch.to_pylist()):
             with _contents(row["location"], files) as parts:
                 shapefile = _open(parts)
                 live, attributes = shapefile.attributes(row["first"], row["stop"])
-                shapes = shapefile.shapes(row["first"], row["stop"])
+                shapes = shapefile.shapes(row["first"], row["stop"], rings)
             yield pa.record_batch(
                 {name: batch[name].take(np.full(len(live), index)) for name in carried}
                 | {"gid": row["first_gid"] + np.arange(len(live)), "attributes": attributes}
@@ -158,6 +169,14 @@ def _decode(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterat
             )
 
 
+def _on_file_system(sets: DataFrame) -> Column:
+    """`location` as Spark would read it; in a task, a bare path would mean the task's own disk."""
+    root, home = (qualified(sets.sparkSession, path).rstrip("/") for path in "/.")
+    location = F.col("location")
+    start = F.when(location.rlike(r"^\w+:/"), "").when(location.startswith("/"), root)
+    return F.concat(start.otherwise(f"{home}/"), location).alias("location")
+
+
 def _shared_out(ranges: DataFrame, tasks: int) -> DataFrame:
     """Spark cannot see the size of the files behind a row, so it is told how many tasks to use."""
     cores = ranges.sparkSession.sparkContext.defaultParallelism
@@ -176,7 +195,7 @@ class ShapefileScan:
     def of(cls, sets: DataFrame) -> ShapefileScan:
         """Checks each set's first range, which tells how many follow, and then those."""
         sets = sets if "location" in sets.columns else lay_out(sets)
-        starts = sets.selectExpr("path", "location", "0L AS first")
+        starts = sets.select("path", _on_file_system(sets), F.expr("0L AS first"))
         count = "greatest(n_shapes, n_rows)"
         ranges, found = materialize_with(
             _checked(starts, sets.count() // SETS_PER_TASK),
@@ -190,30 +209,37 @@ class ShapefileScan:
             ranges = ranges.union(materialize(_checked(starts, tasks)))
         return cls(sets, ranges, tasks)
 
-    def summary(self) -> DataFrame:
+    def summary(self, registry: DataFrame | None = None) -> DataFrame:
         """One row per set: its own columns, header values, `srid`, `n_records` and `fault`.
 
         `fault` is null, or a struct of a `status` and its `detail` if the set cannot be read.
+        The prj file may name a system of the WGS 84 family or of the `registry`.
         """
         headers = (f"first({name}, true) AS {name}" for name in _HEADER_COLUMNS)
         found = summarize(
             self.ranges, ["path"], *headers, "min(error) AS error", "sum(n_live) AS n_records"
         )
-        fault = f"""CASE
+        fault = """CASE
             WHEN missing IS NOT NULL THEN ('missing_file' AS status, missing AS detail)
+            WHEN bad_cpg IS NOT NULL THEN ('unknown_encoding' AS status, bad_cpg AS detail)
             WHEN error IS NOT NULL THEN ('corrupt' AS status, error AS detail)
             WHEN n_shapes != n_rows THEN
                 ('count_mismatch' AS status, n_shapes || ' shapes, ' || n_rows || ' rows' AS detail)
-            WHEN srid IS NULL THEN ('unknown_crs' AS status, {_CRS_NAME} AS detail)
+            WHEN srid IS NULL THEN ('unknown_crs' AS status, crs_name AS detail)
         END"""
-        found = found.selectExpr("*", f"{_SRID} AS srid").selectExpr("*", f"{fault} AS fault")
-        return self.sets.join(found, "path")
-
-    def features(self, wanted: DataFrame) -> DataFrame:
+        found = found.selectExpr("*", f"{_SRID} AS srid", f"{_CRS_NAME} AS crs_name")
+        if registry is not None:
+            codes = registry.selectExpr("name AS crs_name", "int(srid) AS code")
+            found = found.join(codes, "crs_name", "left")
+            found = found.selectExpr("* EXCEPT (srid, code)", "coalesce(srid, code) AS srid")
+        return self.sets.join(found.selectExpr("*", f"{fault} AS fault"), "path")
+
+    def features(self, wanted: DataFrame, rings: bool = False) -> DataFrame:
         """The live records of the sound sets in `wanted`, which has their `path` and `srid`.
 
         Each row has the columns of `wanted`, `gid` counting from 0 in file order, `attributes`
         as a map of text, `geometry` in the file's own coordinates, `n_shells` and `n_holes`.
+        `rings` is null unless asked for; it then packs the rings in the order of the file.
         """
         first_gid = "sum(n_live) OVER (PARTITION BY path ORDER BY first) - n_live"
         ranges = self.ranges.selectExpr(
@@ -221,7 +247,7 @@ class ShapefileScan:
         )
         work = _shared_out(ranges.join(wanted, "path"), self.tasks)
         schema = StructType(wanted.schema.fields + StructType.fromDDL(_RECORDS).fields)
-        records = work.mapInArrow(partial(_decode, carried=wanted.columns), schema)
+        records = work.mapInArrow(partial(_decode, carried=wanted.columns, rings=rings), schema)
         return records.selectExpr(
             "* EXCEPT (kind, srid, coords)", "struct(kind, srid, coords) AS geometry"
         )
@@ -238,9 +264,7 @@ def attribute(name: str, sql_type: str = "string") -> Column:
 def field_types(sets: DataFrame) -> dict[str, str]:
     """For each field in the summaries of some sets, a type that suits all the sets that have it."""
     declared = sets.selectExpr("explode(fields) AS (name, type)")
-    found = summarize(declared, ["name"], "collect_set(type) AS types").take(MOST_FIELDS + 1)
-    if len(found) > MOST_FIELDS:
-        raise ValueError(f"The shapefiles have over {MOST_FIELDS} different fields")
+    found = summarize(declared, ["name"], "collect_set(type) AS types").collect()
     numbers = ["bigint", "decimal(38,0)", "double"]
 
     def widest(types: list[str]) -> str:
@@ -251,35 +275,42 @@ def field_types(sets: DataFrame) -> dict[str, str]:
     return {name: widest(types) for name, types in found}
 
 
+def unused_name(name: str, used: set[str]) -> str:
+    """Adds underscores to a name until its lower case is not among the `used`, which it joins."""
+    while name.lower() in used:
+        name += "_"
+    used.add(name.lower())
+    return name
+
+
 def attribute_columns(types: Mapping[str, str], taken: Sequence[str]) -> list[Column]:
-    """A typed column per field. A name already in use, in any case, gets underscores added."""
-    used, columns = {name.lower() for name in taken}, []
-    for name, sql_type in sorted(types.items()):
-        alias = name
-        while alias.lower() in used:
-            alias += "_"
-        used.add(alias.lower())
-        columns.append(attribute(name, sql_type).alias(alias))
-    return columns
-
-
-def read_shapefile(spark: SparkSession, path: str, default_srid: int | None = None) -> DataFrame:
+    """A typed column per field, under an `unused_name`."""
+    used = {name.lower() for name in taken}
+    return [attribute(name, types[name]).alias(unused_name(name, used)) for name in sorted(types)]
+
+
+def read_shapefile(
+    spark: SparkSession,
+    path: str,
+    default_srid: int | None = None,
+    registry: DataFrame | None = None,
+) -> DataFrame:
     """One shapefile as `gid`, typed attributes and `geometry`; a faulty one raises ValueError.
 
-    The prj file may name any system of `national_crs`. If it names another, or is absent,
+    The prj file may name any system of the `registry` too. If it names another, or is absent,
     `default_srid` applies. Without either, the file is taken to be in the plane.
     """
-    location = Namespace(spark, path).uri().removesuffix(".shp")
+    location = path[:-4] if path.lower().endswith(".shp") else path
     sets = spark.range(0, 1, 1, 1).select(
         F.lit(path).alias("path"), F.lit(location).alias("location")
     )
     scan = ShapefileScan.of(sets)
-    summary = materialize(scan.summary())
+    summary = materialize(scan.summary(registry))
     header = summary.first()
     status, detail = header.fault or (None, None)
     srid = header.srid if header.prj is not None else default_srid or PLANE_SRID
     if status == "unknown_crs":
-        srid = national_srid(detail) or default_srid
+        srid = default_srid
     if not srid or status not in (None, "unknown_crs"):
         raise ValueError(f"Cannot read {path}: {status} ({detail})")
     if header.shape_type not in POINT_TYPES + POLYGON_TYPES:

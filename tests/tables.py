@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from plotscout.functions.crs import Crs
 from tests.plain_geometry import from_plane
 
 VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
@@ -41,6 +42,9 @@ SCHEMAS = {
     "shapefiles": {"path": TEXT, "town_id": LONG, "layer": TEXT, "delivered_at": TIME}
     | dict.fromkeys(("shp", "shx", "dbf"), pa.binary())
     | dict.fromkeys(("prj", "cpg"), TEXT),
+    "survey_files": {"path": TEXT, "content": pa.binary()},
+    "coordinate_systems": dict.fromkeys(Crs._fields, REAL)
+    | {"srid": LONG, "name": TEXT, "method": TEXT},
 }
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 

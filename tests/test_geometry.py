@@ -30,7 +30,7 @@ def rings_of(*shapes):
     stored = pa.array(
         [shape and tables.geometry(shape.polygons) for shape in shapes], tables.GEOMETRY
     )
-    return unpack(pack(read_geometry(stored, False, crs.wgs84_crs)[1]))
+    return unpack(pack(read_geometry(stored, False)[1]))
 
 
 def shapes_of(rings):
@@ -187,37 +187,57 @@ def test_projection_is_right_to_a_millionth(srid):
     assert np.abs(projection.to_plane(*stored.T, crs.wgs84_crs(srid)) - plane.T).max() < 1e-6
 
 
-def test_published_projection_examples():
-    def in_degrees(x, y, system):
-        return np.ravel(
-            projection.to_degrees(*projection.to_plane(np.array([x]), np.array([y]), system))
-        )
+AIRY, BESSEL = (6377563.396, 299.3249646), (6377397.155, 299.1528128)
+CLARKE, GRS_1980 = (6378206.4, 294.978698214), (6378137, 298.257222101)
+BRITISH_GRID = crs.Crs("transverse_mercator", *AIRY, 49, -2, 0, 0, 0.9996012717, 4e5, -1e5)
+TEXAS = 27 + 50 / 60, -99, 28 + 23 / 60, 30 + 17 / 60, 1, 2e6, 0, 1200 / 3937
+DUTCH = 52.15616055555555, 5.38763888888889, 0, 0, 0.9999079, 155_000, 463_000
 
-    # Worked examples from the Ordnance Survey's coordinate guide and from EPSG Guidance Note 7-2.
-    grid = crs.national_crs(27700)
-    on_own_datum = grid._replace(datum=crs.Datum(*crs.OSGB36[:2]))
-    assert in_degrees(651409.903, 313177.270, on_own_datum) == pytest.approx(
-        (1.71792158, 52.65757031), abs=2e-8
-    )
-    assert in_degrees(651409.903, 313177.270, grid) == pytest.approx(
-        (1.716052, 52.657979), abs=2e-6
-    )
-    foot = 1200 / 3937
-    texas = crs.Crs(
-        "lambert_conic",
-        crs.Datum(*crs.NAD27[:2]),
-        (-99, 27 + 50 / 60),
-        (2e6 * foot, 0),
-        1,
-        (28 + 23 / 60, 30 + 17 / 60),
-    )
-    assert in_degrees(2963503.91 * foot, 254759.80 * foot, texas) == pytest.approx(
-        (-96, 28.5), abs=1e-7
-    )
+
+# Worked examples from the Ordnance Survey's coordinate guide, EPSG Guidance Note 7-2 and Snyder's
+# "Map Projections: A Working Manual".
+@pytest.mark.parametrize(
+    ("system", "stored", "degrees", "tolerance"),
+    [
+        (BRITISH_GRID, (651409.903, 313177.270), (1.71792158, 52.65757031), 2e-8),
+        (crs.Crs("lambert_conic", *CLARKE, *TEXAS), (2963503.91, 254759.80), (-96, 28.5), 1e-7),
+        (
+            crs.Crs("oblique_stereographic", *BESSEL, *DUTCH),
+            (196105.283, 557057.739),
+            (6, 53),
+            1e-7,
+        ),
+        (crs.Crs("albers", *CLARKE, 23, -96, 29.5, 45.5), (1885472.7, 1535925), (-75, 35), 1e-6),
+        (crs.Crs("albers", *CLARKE, -23, 0, -29.5, -45.5), (1885472.7, -1535925), (21, -35), 1e-6),
+        (
+            crs.Crs("mercator", *BESSEL, 0, 110, 0, 0, 0.997, 3.9e6, 9e5),
+            (5009726.58, 569150.82),
+            (120, -3),
+            1e-7,
+        ),
+        (
+            crs.Crs("lambert_azimuthal", *GRS_1980, 52, 10, 0, 0, 1, 4_321_000, 3_210_000),
+            (3962799.45, 2999718.85),
+            (5, 50),
+            1e-7,
+        ),
+    ],
+)
+def test_published_projection_examples(monkeypatch, system, stored, degrees, tolerance):
+    monkeypatch.setattr(projection, "_to_wgs84", lambda *on_own_datum: on_own_datum[:2])
+    plane = projection.to_plane(*np.array([stored]).T, system)
+    assert np.ravel(projection.to_degrees(*plane)) == pytest.approx(degrees, abs=tolerance)
+
+
+def test_a_published_datum_shift():
+    shift = {"dx": 446.448, "dy": -125.157, "dz": 542.06, "rx": 0.15, "ry": 0.247, "rz": 0.842}
+    system = BRITISH_GRID._replace(**shift, ppm=-20.489)
+    plane = projection.to_plane(np.array([651409.903]), np.array([313177.270]), system)
+    assert np.ravel(projection.to_degrees(*plane)) == pytest.approx((1.716052, 52.657979), abs=2e-6)
 
 
 @pytest.mark.parametrize("points", [False, True])
 def test_faults_are_named(points):
     stored = [*tables.faulty_geometries(-7e6, 4e6), tables.point(1, 2), tables.box(0, 0, 1, 1)]
-    faults, _ = read_geometry(pa.array([None, *stored], tables.GEOMETRY)[1:], points, crs.wgs84_crs)
+    faults, _ = read_geometry(pa.array([None, *stored], tables.GEOMETRY)[1:], points)
     assert faults.to_pylist() == [plain.fault(geometry, points) for geometry in stored]

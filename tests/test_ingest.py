@@ -1,22 +1,28 @@
 """Reading, validating and loading shapefiles, and the whole program from files."""
 
 import random
+import struct
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from plotscout.cli import main
 from plotscout.operators.selection import RESULT_TABLE
 from plotscout.plans import ingest
+from plotscout.plans.differences import delivery_diff
+from plotscout.plans.scores import site_scores_per_town
 from plotscout.sources.deliveries import QUARANTINE_TABLE
-from plotscout.sources.layers import read_table
+from plotscout.sources.layers import LAYERS, read_table
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import DECODING_ERRORS, Shapefile
 from plotscout.sources.shapefiles import lay_out, read_shapefile
 from tests import tables
 from tests.checks import assert_same_rows, rows_of
-from tests.plain_geometry import Shape
+from tests.plain_geometry import Shape, from_plane
+from tests.plain_model import Run, by_town
 from tests.shapefile_writer import FIELDS, dbf_file, delivery, polygon_record
 from tests.tables import box, point, rectangle
 
@@ -191,10 +197,96 @@ def test_random_damage_is_reported_and_never_crashes_the_decoder():
     assert outcomes == {"rejected", "read"}
 
 
-def test_a_prj_file_may_name_a_national_system(spark, tmp_path):
-    row = delivery("", "services", [{"geometry": point(1, 2)}])
-    path = write_files(tmp_path, row | {"prj": 'PROJCS["PSAD_1956_UTM_Zone_19S"]'})
-    assert read_shapefile(spark, path).first().geometry.srid == 24879
+def test_a_file_in_upper_case_with_a_registered_system(spark, tmp_path):
+    row = delivery("", "services", [{"NOMBRE": "Ñandú", "geometry": point(1, 2)}], cpg=None)
+    row |= {"prj": b'PROJCS["Town_Grid"]', "cpg": b"88591"}
+    for extension in ("SHP", "SHX", "DBF", "Prj", "cpG"):
+        (tmp_path / f"shops.{extension}").write_bytes(row[extension.lower()])
+    registry = spark.sql("SELECT 990001L AS srid, 'Town_Grid' AS name")
+    shop = read_shapefile(spark, str(tmp_path / "shops.SHP"), registry=registry).first()
+    assert (shop.geometry.srid, shop.NOMBRE) == (990001, "Ñandú")
+
+
+def test_a_folder_tree_is_imported_as_offices_leave_it(spark, tmp_path):
+    def files(stem, records, encoding="UTF-8", **changes):
+        row = delivery("", "services", records, cpg=encoding) | changes
+        contents = ((name, row[name.lower()]) for name in ("shp", "SHX", "Dbf", "prj", "CPG"))
+        return [{"path": f"{stem}.{name}", "content": c} for name, c in contents if c is not None]
+
+    shop = {"NOMBRE": " Café €", "APERTURA": "20240229", "geometry": point(1, 2)}
+    tree = [
+        *files("año 1/v2.1/_shops", [shop, {"deleted": True}, {}], "cp1252", cpg="ANSI 1252\n"),
+        *files("top", [shop], cpg="65001", prj='PROJCS["Town_Grid"]'),
+        *files("a/empty", []),
+        *files("a/missing_file", [shop], shx=None, cpg="System"),
+        *files("a/unknown_encoding", [shop], cpg="System", shp=b""),
+        *files("a/corrupt", [shop], shp=b""),
+        {"path": "top.shp.xml", "content": b"<stray/>"},
+    ]
+    registry = [{"srid": 990001, "name": "Town_Grid"}]
+    source = tables.write_tables(tmp_path / "in", survey_files=tree, coordinate_systems=registry)
+    faults = ("missing_file", "unknown_encoding", "corrupt")
+    expected = [
+        ("año 1/v2.1/_shops", 0, "ok", 3857, 2, 1, ["NOMBRE=Café €"]),
+        ("año 1/v2.1/_shops", 1, "ok", 3857, 2, 0, []),
+        ("top", 0, "ok", 990001, 2, 1, ["NOMBRE=Café €"]),
+        ("a/empty", None, "ok", 3857, 2, None, None),
+        *((f"a/{fault}", None, fault, *[None] * 4) for fault in faults),
+    ]
+    store = Namespace(spark, tmp_path / "out")
+    for _ in range(2):
+        result = ingest.shapefile_folder_import(spark, source, store.path)
+        assert_same_rows(result.collect(), expected)
+    types = store.read("imported_records").selectExpr("schema_of_variant(attributes.APERTURA)")
+    assert_same_rows(types.collect(), [("DATE",), ("DATE",), (None,)])
+    assert store.read("import_quarantine").count() == len(faults)
+
+
+def test_a_layer_may_have_thousands_of_fields(spark, tmp_path):
+    deliveries = []
+    for town in range(3):
+        fields = [(f"F{town}_{n}", "C", 1, 0) for n in range(667)]
+        record = {name: "x" for name, *_ in fields}
+        deliveries.append(delivery(f"town {town}", "parcels", [record], town, fields=fields))
+    source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
+    assert ingest.layer_load(spark, source, str(tmp_path / "out")).count() == 3
+    stored = pq.read_table(tmp_path / "out" / "parcels")
+    assert sum(column.null_count == 2 for column in stored.columns) == 2001
+
+
+def test_towns_with_identical_files_get_identical_rankings(spark, tmp_path):
+    deliveries = [*town_deliveries(1), *town_deliveries(2), *town_deliveries(3)[1:]]
+    source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
+    ranked = [(2, 2040, 2000, 25), (5, 2024, 9125, 25), (10, 2000, 9925, 25), (1, 1260, 1225, 25)]
+    expected = [
+        (town, gid, place, score, *[None] * 4, *from_plane(x, y, 4326))
+        for town in (1, 2)
+        for place, (gid, score, x, y) in enumerate([*ranked, (7, 0, -450.5, -25)], 1)
+    ]
+    assert_same_rows(ingest.site_ranking_from_files(spark, source).collect(), expected, 1e-9)
+
+
+def test_deliveries_are_compared_by_content(either_spark, tmp_path):
+    def lot(x, value=1, **fields):
+        return {"AVALUO": value, "geometry": box(x, 0, x + 5, 5), **fields}
+
+    wide = [("AVALUO", "N", 15, 2), ("DESTINO", "C", 30, 0), ("EXTRA", "C", 3, 0)]
+    first = [lot(0, DESTINO="año"), *[lot(10)] * 3, lot(20), lot(30), {"AVALUO": 1}]
+    second = [{}, lot(40), lot(20, 2), lot(10, "1.00"), lot(10, EXTRA="new"), lot(0, DESTINO="año")]
+    deleted = lot(30, deleted=True)
+    deliveries = [
+        delivery("first", "parcels", first),
+        delivery("faulty", "parcels", first, day=1) | {"shx": None},
+        delivery("second", "parcels", [*second, deleted], day=2, cpg=None, fields=wide),
+        delivery("third", "parcels", second, day=2, srid=32719, fields=wide),
+        delivery("other town", "parcels", first, town_id=2),
+    ]
+    source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
+    store = Namespace(either_spark, tmp_path / "out")
+    result = delivery_diff(either_spark, source, store.path).drop("town_id", "layer")
+    expected = [("second", "first", 2, 3, 1, 2), ("third", "second", 1, 0, 5, 5)]
+    assert_same_rows(result.collect(), expected)
+    assert store.read("delivery_changes").where("path = 'second'").count() == 2 * 3 + 1 + 2
 
 
 def test_files_are_laid_out_inside_their_folder(spark, tmp_path):
@@ -280,11 +372,32 @@ def test_the_command_line_runs_one_town_and_a_failure_keeps_its_result(spark, tm
     stored = Namespace(spark, tmp_path / "out").read(RESULT_TABLE)
     assert sorted(stored.drop("geometry").collect()) == tables.HAND_BUILT_SCORES
 
+    main(["best-sites", str(tmp_path / "layers"), "--save", str(tmp_path / "best")], spark)
+    assert pq.read_table(tmp_path / "best")["gid"].to_pylist() == [2, 5, 10, 1, 7]
+
+
+def test_sample_deliveries_load_whole_and_can_be_analysed(spark, data_dir, tmp_path):
+    def live_records(dbf):
+        count, start, width = struct.unpack_from("<4xIHH", dbf)
+        return dbf[start : start + count * width : width].count(b" ")
 
-def test_sample_deliveries_load_as_many_records_as_validation_counts(spark, data_dir):
     source = str(data_dir / "sf0.01")
-    counted = ingest.delivery_validation(spark, source).where("is_current AND n_records > 0")
-    loaded = ingest.layer_load(spark, source).groupBy("town_id", "layer", "srid").count()
-    assert_same_rows(
-        loaded.collect(), counted.select("town_id", "layer", "srid", "n_records").collect()
-    )
+    chosen = ingest.delivery_validation(spark, source).where("is_current").select("path")
+    files = read_table(spark, source, "shapefiles").join(chosen, "path").collect()
+    counts = [(row.town_id, row.layer, live_records(row.dbf)) for row in files]
+    loaded = ingest.layer_load(spark, source, str(tmp_path)).groupBy("town_id", "layer").count()
+    assert_same_rows(loaded.collect(), [row for row in counts if row[2]])
+
+    layers = [
+        by_town(
+            SimpleNamespace(
+                **{name.lower(): value for name, value in row.items()},
+                shape=Shape.read(row["geometry"], layer == "services"),
+            )
+            for row in pq.read_table(tmp_path / layer).to_pylist()
+        )
+        for layer in LAYERS
+    ]
+    runs = [Run(*(rows[town] for rows in layers)) for town in layers[0]]
+    expected = [(s.gid, s.town_id, s.k, s.dist, s.pop, s.score) for run in runs for s in run.sites]
+    assert_same_rows(site_scores_per_town(spark, str(tmp_path)).collect(), expected)

@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from plotscout.functions.crs import WGS84, Crs, national_crs
+from plotscout.functions.crs import Crs
 from plotscout.plans import normalize
 from plotscout.sources.namespace import Namespace
 from tests import tables
 from tests.checks import assert_same_rows, rows_of
 from tests.plain_geometry import fault, to_plane, vertices
+from tests.plain_model import by_town
 
 
 def features(world):
@@ -46,11 +48,17 @@ def test_reproject_layer(result, world):
 
 @pytest.mark.job(run=normalize.layer_scan)
 def test_layer_scan(result, world):
+    def n_vertices(row):
+        polygons = stored(row, "coords")
+        if polygons is None or any(rings is None or None in rings for rings in polygons):
+            return None
+        return sum(len(ring) for rings in polygons for ring in rings)
+
     expected = [
-        (layer, r.gid, r.town_id, stored(r, "kind"), stored(r, "srid"))
+        (layer, r.gid, r.town_id, stored(r, "kind"), stored(r, "srid"), n_vertices(r))
         for layer, r in features(world)
     ]
-    assert_same_rows([row[:5] for row in result], expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.job(run=normalize.default_crs)
@@ -107,28 +115,33 @@ def test_strict_runs_fail_and_write_nothing(spark, tmp_path):
         normalize.layers_normalize(spark, source, source)
 
 
-def test_national_and_own_coordinate_systems(spark, tmp_path):
-    def lookup(srid):
-        return (
-            Crs("transverse_mercator", WGS84, (-71.5, -33.0))
-            if srid == 990001
-            else national_crs(srid)
-        )
-
-    spots = [
-        (700_000, 6_600_000, 2154),
-        (500_000, 10_000_000, 31979),
-        (0, 0, 990001),
-        (0, 0, 990002),
-    ]
+def test_layers_are_joined_to_their_registered_systems(spark, tmp_path):
+    systems = {
+        2154: Crs("lambert_conic", lat_0=46.5, lon_0=3, lat_1=49, lat_2=44, false_easting=7e5),
+        990001: Crs("transverse_mercator", lat_0=-33, lon_0=-71.5).reaching(900, 900),
+    }
+    spots = [(700_000, 0, 2154), (500_000, 0, 32619), (0, 0, 990001)]
+    spots += [(901, 0, 990001), (0, 0, 990002)]
     services = [{"geometry": tables.point(x, y) | {"srid": srid}} for x, y, srid in spots]
-    source = tables.write_tables(tmp_path, services=tables.numbered(services))
-    report = normalize.reproject_any_crs(spark, source, lookup=lookup).select(
-        "gid", "status", "xmin", "ymin"
+    source = tables.write_tables(
+        tmp_path,
+        services=tables.numbered(services),
+        coordinate_systems=[{"srid": srid, **crs._asdict()} for srid, crs in systems.items()],
     )
+    report = normalize.reproject_any_crs(spark, source).select("gid", "status", "xmin", "ymin")
     origins = [to_plane(*degrees, 4326) for degrees in ((3, 46.5), (-69, 0), (-71.5, -33))]
-    expected = [
-        *((n, "ok", *origin) for n, origin in enumerate(origins)),
-        (3, "unknown_srid", None, None),
-    ]
+    expected = [(n, "ok", *origin) for n, origin in enumerate(origins)]
+    expected += [(3, "out_of_range", None, None), (4, "unknown_srid", None, None)]
     assert_same_rows(report.collect(), expected, 1e-6)
+
+
+def test_a_surveyed_town_lands_in_one_place_whatever_its_systems(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    survey = Namespace(spark, source).read(normalize.SURVEY_TABLE).select("gid", "town_id")
+    report = normalize.reproject_any_crs(spark, source).where("origin != 'layers'")
+    assert report.count() == survey.count()
+    placed = report.where("status = 'ok' AND source_srid > 0").join(survey.dropna(), "gid")
+    by_system = placed.groupBy("town_id", "source_srid").agg(F.median("xmin"), F.median("ymin"))
+    towns = by_town(by_system.collect()).values()
+    assert max(map(len, towns)) > 1
+    assert all(math.dist(row[2:], rows[0][2:]) < 10_000 for rows in towns for row in rows)
