@@ -1,18 +1,26 @@
-"""Merging all shapes that share a key, a bounded run of neighbours at a time."""
+"""Merging all shapes that share a key, without ever merging a large region in one go.
+
+Shapes are merged in runs of bounded size. A grid cell that fits in one run is finished; what the
+others hold is clipped to smaller cells and merged again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotscout.functions.geometry import shape_bounds, union_polygons
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, fields_of
-from plotscout.operators.frames import matching, stack, summarize
+from plotscout.functions.geometry import clipped, shape_bounds, union_polygons
+from plotscout.functions.sql import CENTRE_X, CENTRE_Y, computed_once, fields_of, number
+from plotscout.operators.frames import attach, matching, stack, summarize
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import running
-from plotscout.operators.spatial import spatial_join
 from plotscout.settings import DISSOLVE_BYTES
 
+CELL = ["side", "cell_x", "cell_y"]
+# Cells end at this size, since edges that meet in one point can never be parted.
+_SMALLEST_SIDE = 2.0**-6
 # Sort keys that keep neighbours together: ever finer squares, then the shape itself.
 _SPATIAL_ORDER = [
     *(
@@ -24,37 +32,55 @@ _SPATIAL_ORDER = [
 ]
 
 
-def runs(layer: Layer, key: str, run_bytes: int | None = None) -> DataFrame:
-    """Each key's `shapes` in spatial order, cut into arrays of bounded size numbered as `run`."""
-    run_bytes = run_bytes or DISSOLVE_BYTES.get(layer.rows.sparkSession)
-    rows = layer.select(key).rows
+def runs(layer: Layer, keys: Sequence[str]) -> DataFrame:
+    """Each key's distinct `shapes` in spatial order, in bounded arrays numbered as `run`."""
+    run_bytes = DISSOLVE_BYTES.get(layer.rows.sparkSession)
+    rows = layer.merge_copies(by=keys).rows
     if layer.n_bytes <= run_bytes:
         rows = rows.selectExpr("*", "0L AS run")
     else:
-        rows = running(rows, _SPATIAL_ORDER, [key], before={"used": ("sum", "length(shape)")})
+        rows = running(rows, _SPATIAL_ORDER, keys, before={"used": ("sum", "length(shape)")})
         rows = rows.selectExpr("*", f"coalesce(used, 0) DIV {run_bytes} AS run")
     ordered = f"sort_array(collect_list(struct({', '.join(_SPATIAL_ORDER)}, shape)))"
-    return summarize(rows, [key, "run"], f"{ordered}.shape AS shapes")
+    return summarize(rows, [*keys, "run"], f"{ordered}.shape AS shapes")
 
 
-def dissolve(layer: Layer, key: str) -> Layer:
-    """The separate polygons that each key's uncrossed shapes cover together, one per row.
+def dissolve(layer: Layer, keys: Sequence[str] = (), side: int | None = None) -> Layer:
+    """Polygons that cover what each key's uncrossed shapes cover, and do not overlap.
 
-    After a pass, only the polygons that touch one from another run need merging again. Runs
-    double in size with each pass, and so grow only as far as connected land demands.
+    A large region comes in several that meet along grid lines; `stitched` joins those. With a
+    power of two as `side`, no polygon reaches across a grid of that size.
     """
-    run_bytes = DISSOLVE_BYTES.get(layer.rows.sparkSession)
-    pending, finished = layer.merge_copies(by=[key]), []
+    cells, finished = [*keys, *CELL], []
+    if side:
+        pending = _cut(layer.rows.withColumn("side", F.lit(float(side))), keys)
+    else:
+        everywhere = ["double('inf') AS side", "0L AS cell_x", "0L AS cell_y"]
+        pending = layer.with_rows(layer.rows.selectExpr("*", *everywhere))
     while True:
-        polygons = runs(pending, key, run_bytes).select(
-            key, "run", F.posexplode(union_polygons("shapes")).alias("position", "shape")
-        )
-        polygons = polygons.selectExpr(key, "run", "shiftleft(run, 32) + position AS gid", "shape")
-        merged = Layer.of(polygons.select("*", fields_of(shape_bounds("shape"))))
-        if pending.n_bytes <= run_bytes:
-            break
-        contacts = spatial_join(merged, merged, on=[key], where="run != other_run")
-        pending = Layer.of(matching(merged.rows, contacts.select(key, "gid")))
-        finished.append(matching(merged.rows, pending.rows.select(key, "gid"), "left_anti"))
-        run_bytes *= 2
-    return (Layer.of(stack([merged.rows, *finished])) if finished else merged).select(key)
+        polygons = F.explode(union_polygons("shapes")).alias("shape")
+        merged = _measured(runs(pending, cells).select(*cells, "run", polygons))
+        if pending.n_bytes <= DISSOLVE_BYTES.get(layer.rows.sparkSession):
+            return (Layer.of(stack([merged.rows, *finished])) if finished else merged).select(*keys)
+        extent = "greatest(max(xmax) - min(xmin), max(ymax) - min(ymin))"
+        finer = f"least(pow(2, floor(log2({extent} / sqrt(max(run) + 1)))), side / 2)"
+        crowded = summarize(
+            merged.rows.where(f"side > {number(_SMALLEST_SIDE)}"),
+            cells,
+            f"if(min(run) < max(run), greatest({finer}, {number(_SMALLEST_SIDE)}), NULL) AS finer",
+        ).where("finer IS NOT NULL")
+        finished.append(matching(merged.rows, crowded.select(cells), "left_anti"))
+        pending = _cut(attach(merged.rows, crowded, cells).withColumn("side", F.col("finer")), keys)
+
+
+def _measured(rows: DataFrame) -> Layer:
+    return Layer.of(rows.select("*", fields_of(shape_bounds("shape"))))
+
+
+def _cut(rows: DataFrame, keys: Sequence[str]) -> Layer:
+    """Each shape's parts in the cells of its `side`."""
+    for axis in "xy":
+        indices = f"sequence(floor({axis}min / side), floor({axis}max / side))"
+        rows = rows.withColumn(f"cell_{axis}", F.explode(F.expr(indices)))
+    parts = rows.select(*keys, *CELL, computed_once("shape", clipped("shape", *CELL)))
+    return _measured(parts.where("shape IS NOT NULL"))

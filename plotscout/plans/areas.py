@@ -11,21 +11,23 @@ from plotscout.functions.geometry import (
     shape_area,
     shape_bounds,
     shape_buffer,
+    shape_perimeter,
     shared_area,
+    stitched,
     to_geometry,
-    together,
     uncrossed,
 )
 from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, fields_of, number, rounded
-from plotscout.operators.dissolve import dissolve, runs
+from plotscout.operators.dissolve import dissolve
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.grid import CENTRE_GAP, grid_join
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.selection import mark_permitted, populated
 from plotscout.operators.spatial import in_buffer, overlap_join, spatial_join
+from plotscout.operators.territories import territories
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently
+from plotscout.runtime import concurrently, materialize
 from plotscout.sources.layers import read_layer, read_layers, read_selection, read_table
 from plotscout.sources.namespace import Namespace
 
@@ -33,6 +35,7 @@ from plotscout.sources.namespace import Namespace
 SLIVER_AREA, SMALLEST_SHARE = 100.0, 0.01
 # Whether a shape's area is more than what rounding its coordinates could give a line.
 _HAS_AREA = "area > 1e-14 * r_out * (abs(xmin) + abs(ymin) + r_out)"
+_SIDES = ("box.xmax - box.xmin AS width", "box.ymax - box.ymin AS height")
 
 
 def _sound(rows: DataFrame, *columns: str) -> Layer:
@@ -67,14 +70,7 @@ def buffer_layer(
         "box": shape_bounds("buffer"),
         "geometry": to_geometry("buffer"),
     }
-    rows = buffers.withColumns(measures).selectExpr(
-        "layer",
-        "gid",
-        "area",
-        "box.xmax - box.xmin AS width",
-        "box.ymax - box.ymin AS height",
-        "geometry",
-    )
+    rows = buffers.withColumns(measures).selectExpr("layer", "gid", "area", *_SIDES, "geometry")
     return Namespace.for_output(spark, output).replace("buffers", rows).drop("geometry")
 
 
@@ -141,18 +137,20 @@ def zone_free_area(
         spark, lambda: _sound(permitted), lambda: read_layer(spark, source, "services")
     )
     hits = spatial_join(services.merge_copies(), zones.select("gid"), in_buffer(rules.zone_radius))
+    hits = materialize(hits.selectExpr("other_gid AS zone", "copies", "xmin", "ymin"))
     buffer = point_buffer("xmin", "ymin", F.lit(rules.zone_radius))
-    hits = hits.select(F.col("other_gid").alias("zone"), "copies", buffer.alias("shape"))
-    buffers = Layer.of(hits.select("*", fields_of(shape_bounds("shape"))))
+    buffers = hits.select("xmin", "ymin").distinct().select(computed_once("shape", buffer))
+    buffers = Layer.of(buffers.select("*", fields_of(shape_bounds("shape"))))
 
-    outlines = zones.rows.selectExpr("gid AS zone", "shape AS zone_shape")
-    covered = dissolve(buffers, "zone").rows.join(outlines, "zone")
+    # The covered land is the same for all zones, so it is merged once, in patches.
+    patches = dissolve(buffers, side=2 ** int(4 * rules.zone_radius).bit_length())
+    covered = overlap_join(patches.with_column("area", shape_area("shape")), zones.select("gid"))
     parts = [
         zones.rows.selectExpr("gid AS zone", "area", "0L AS copies", "0D AS lost"),
-        buffers.rows.select("zone", "copies"),
-        covered.select("zone", shared_area("shape", "zone_shape").alias("lost")),
+        hits.select("zone", "copies"),
+        covered.selectExpr("other_gid AS zone", "common AS lost"),
     ]
-    free = "sum(area) - sum(lost)"
+    free = "sum(area) - if(sum(copies) > 0, sum(lost), 0D)"
     return summarize(
         stack(parts),
         ["zone AS gid"],
@@ -165,15 +163,14 @@ def zone_free_area(
 def zone_dissolve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores each code's zones merged into one MultiPolygon without inner borders.
 
-    A code whose shape is too large for one row is stored in several, numbered by `part`.
+    Zones are merged cell by cell. Only the finished outline, the row to store, meets in one task.
     """
     zones = _sound(read_table(spark, source, "zones").where("zona IS NOT NULL"), "zona")
-    parts = runs(dissolve(zones, "zona"), "zona")
-    parts = parts.select("zona", "run", computed_once("shape", together("shapes")))
+    parts = summarize(dissolve(zones, ["zona"]).rows, ["zona"], "collect_list(shape) AS shapes")
+    outlines = parts.select("zona", computed_once("shape", stitched("shapes")))
     measures = {"area": shape_area("shape"), "geometry": to_geometry("shape")}
-    rows = parts.withColumns(measures).selectExpr("zona", "run AS part", "area", "geometry")
-    stored = Namespace.for_output(spark, output).replace("zones_by_code", rows)
-    merged = summarize(stored, ["zona"], "sum(area) AS area")
+    rows = outlines.withColumns(measures).drop("shape")
+    merged = Namespace.for_output(spark, output).replace("zones_by_code", rows)
     extents = summarize(
         zones.rows,
         ["zona"],
@@ -209,3 +206,22 @@ def area_weighted_catchment(
         ["gid", "pop"],
         f"coalesce(sum({residents}), 0D) AS weighted_pop",
     )
+
+
+def service_territories(
+    spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Stores the land that is nearest to each service, up to the distance cap, as polygons.
+
+    Services on one spot share a territory, under their lowest gid.
+    """
+    sites = read_layer(spark, source, "services").merge_copies("min(gid) AS gid")
+    measures = {
+        "area": shape_area("territory"),
+        "perimeter": shape_perimeter("territory"),
+        "box": shape_bounds("territory"),
+        "geometry": to_geometry("territory"),
+    }
+    rows = territories(sites, rules.distance_cap).withColumns(measures)
+    rows = rows.selectExpr("gid", "copies AS n_services", "area", "perimeter", *_SIDES, "geometry")
+    return Namespace.for_output(spark, output).replace("territories", rows).drop("geometry")

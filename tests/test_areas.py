@@ -1,5 +1,9 @@
 """The jobs that build shapes or share things out by area."""
 
+import math
+import random
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 
@@ -7,7 +11,7 @@ from plotscout.plans import areas
 from plotscout.sources.namespace import Namespace
 from tests import tables
 from tests.checks import assert_same_rows, is_valid, rows_of
-from tests.plain_geometry import Shape, buffer_pieces, edge_gaps, region_area
+from tests.plain_geometry import Shape, buffer_pieces, edge_gaps, region_area, ring_area
 from tests.plain_model import Features, grouped
 
 # Vertices are right to 1e-6 units, which on long borders adds up to about this much area.
@@ -143,3 +147,46 @@ def test_stored_shapes_are_valid_polygons_in_the_plane(spark, tmp_path):
         shape = Shape.read(row.geometry)
         assert row.geometry["srid"] == 3857 and [len(polygon) for polygon in shape.polygons] == [2]
         assert is_valid(spark, shape.wkt)
+
+
+def test_a_code_of_several_megabytes_is_stored_as_one_row(spark, tmp_path):
+    rng = random.Random(0)
+    rings = [tables.star(rng, 100 * (n % 60), 100 * (n // 60), 40, 95) for n in range(3000)]
+    zones = [{"zona": "A", "geometry": tables.geometry([[ring]])} for ring in rings]
+    store = Namespace(spark, tmp_path / "out")
+    source = tables.write_tables(tmp_path / "in", zones=tables.numbered(zones))
+    (row,) = areas.zone_dissolve(spark, source, store.path).collect()
+    assert 16 * sum(map(len, rings)) > 4 << 20
+    assert row.area == pytest.approx(sum(abs(ring_area(ring)) for ring in rings))
+    assert store.read("zones_by_code").selectExpr("size(geometry.coords)").collect() == [(3000,)]
+
+
+@pytest.mark.job(run=areas.service_territories)
+def test_territories_equal_buffers_cut_by_every_bisector(result, world):
+    sites, expected = grouped(world.layer("services"), lambda shop: shop.shape.centre), []
+    turns = (np.arange(32) + 0.5) * np.pi / 16
+    mirrored = 10_000 * np.cos(np.pi / 32) * np.column_stack([np.cos(turns), np.sin(turns)])
+    for spot, shops in sites.items():
+        near = [np.subtract(other, spot) for other in sites if 0 < math.dist(other, spot) < 10_001]
+        normals = np.array([*mirrored, *near])
+        limits = np.linalg.norm(normals, axis=1) / 2
+        normals /= 2 * limits[:, None]
+        pairs = np.array(list(combinations(range(len(normals)), 2)))
+        pairs = pairs[np.abs(np.linalg.det(normals[pairs])) > 1e-9]
+        corners = np.linalg.solve(normals[pairs], limits[pairs, None])[..., 0]
+        corners = corners[(corners @ normals.T <= limits + 1e-7).all(axis=1)]
+        ring = corners[np.argsort(np.arctan2(*corners.T))].tolist()
+        ring.append(ring[0])
+        measures = abs(ring_area(ring)), sum(map(math.dist, ring, ring[1:])), *np.ptp(ring, axis=0)
+        expected.append((min(shop.gid for shop in shops), len(shops), *measures))
+    assert_same_rows(result, expected, AREA_TOLERANCE)
+
+
+def test_territories_on_a_lattice_are_valid_squares(spark, tmp_path):
+    spots = product(range(-7_960_000, -7_959_950, 10), range(0, 50, 10))
+    services = tables.numbered([{"geometry": tables.point(*spot)} for spot in spots])
+    store = Namespace(spark, tmp_path / "out")
+    areas.service_territories(spark, tables.write_tables(tmp_path, services=services), store.path)
+    rows = rows_of(store.read("territories"))
+    assert sum(row.area == pytest.approx(100) for row in rows) == 9
+    assert all(is_valid(spark, Shape.read(row.geometry).wkt) for row in rows)

@@ -2,24 +2,27 @@
 
 import math
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plotscout.functions.geometry import shape_area
+from plotscout.functions.geometry import shape_area, stitched, to_geometry, union_polygons
+from plotscout.operators import dissolve as dissolving
 from plotscout.operators import medians
 from plotscout.operators.clusters import density_clusters
 from plotscout.operators.components import connected_components
-from plotscout.operators.dissolve import dissolve
+from plotscout.operators.contacts import pile_links, touching_groups
 from plotscout.operators.frames import attach
 from plotscout.operators.k_means import k_means
 from plotscout.operators.ordering import running, top_k
 from plotscout.operators.rivals import nearest_rivals
 from plotscout.operators.spacing import spaced
+from plotscout.settings import DISSOLVE_BYTES
 from tests import plain_model, tables
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, is_valid, rows_of
+from tests.plain_geometry import Shape
 from tests.test_spatial_join import make_layer, plan_of
 
 
@@ -72,12 +75,37 @@ def test_components_of_long_chains_and_stars(large_spark):
     assert_same_rows(found.collect(), [*expected, (7000, 7000)])
 
 
-def test_dissolving_in_many_small_runs(large_spark):
-    tiles = [(x, y) for x in range(7) for y in range(7) if (x, y) != (3, 3)] + [(50, 50), (60, 50)]
-    shapes = [tables.box(400 * x, 400 * y, 400 * x + 400, 400 * y + 400) for x, y in tiles * 2]
-    layer, _ = make_layer(large_spark, shapes, code=["A"] * len(shapes))
-    polygons = dissolve(layer, "code").rows.select(shape_area("shape") / 400**2)
-    assert sorted(polygons.collect()) == [(1,), (1,), (48,)]
+def test_a_large_region_is_merged_in_bounded_runs_and_stitched_whole(spark, monkeypatch):
+    def measured_runs(layer, keys):
+        rows = runs(layer, keys)
+        sizes = rows.selectExpr("aggregate(shapes, 0, (total, shape) -> total + length(shape))")
+        merged_at_once.extend(size for (size,) in sizes.collect())
+        return rows
+
+    session, merged_at_once, runs = spark.newSession(), [], dissolving.runs
+    session.conf.set(DISSOLVE_BYTES.name, 3000)
+    monkeypatch.setattr(dissolving, "runs", measured_runs)
+    rng, spots = random.Random(1), product(range(-7_960_000, -7_955_000, 400), range(0, 5000, 400))
+    shapes = [tables.geometry([[tables.star(rng, x, y, 290, 14, 0.2)]]) for x, y in spots]
+    layer, _ = make_layer(session, shapes * 2, code=["A"] * 2 * len(shapes))
+
+    parts = dissolving.dissolve(layer, ["code"]).rows.agg(F.collect_list("shape").alias("shapes"))
+    at_once = layer.rows.agg(union_polygons(F.collect_list("shape")).alias("shapes"))
+    merged, expected = (
+        rows_of(rows.select(shape_area(stitched("shapes")), to_geometry(stitched("shapes"))))[0]
+        for rows in (parts, at_once)
+    )
+    assert max(merged_at_once) < 2 * 3000 < layer.n_bytes / 10
+    assert merged[0] == pytest.approx(expected[0]) and is_valid(spark, Shape.read(merged[1]).wkt)
+    assert [*map(len, merged[1]["coords"])] == [*map(len, expected[1]["coords"])]
+
+
+def test_a_pile_of_overlapping_outlines_makes_linearly_many_links(spark):
+    pile = [tables.box(n / 100, n % 7, n / 100 + 50, 60) for n in range(4000)]
+    layer, _ = make_layer(spark, [*pile, tables.box(-9, 60, 0, 70), tables.box(200, 0, 210, 9)])
+    assert pile_links(layer).count() < 4 * len(pile)
+    sizes = touching_groups(layer).groupBy("group").count()
+    assert sorted(sizes.collect()) == [(0, 4001), (4001, 1)]
 
 
 @pytest.mark.parametrize("tiles", [{}, {"span": 6, "margin": 4, "per_square": 3}])
@@ -103,6 +131,13 @@ def test_nearest_rivals_at_any_distance(large_spark, brands):
     assert_same_rows(nearest_rivals(layer, 3).collect(), plain_model.nearest_rivals(rows, 3))
 
 
+def test_the_search_for_rivals_ends_at_its_reach(spark):
+    points = clumps(7, 200, [2, 3000, 2e6])
+    layer, rows = make_layer(spark, points, brand=["a", "b", None] * 100)
+    expected = [row for row in plain_model.nearest_rivals(rows, 2) if row[3] <= 900]
+    assert_same_rows(nearest_rivals(layer, 2, reach=900).collect(), expected)
+
+
 def test_density_clusters(either_spark):
     # The last two groups are linked only by points that are not the outermost of their squares.
     group = [(60, 130), (130, 60), (0, 60), (60, 0), (125, 125)]
@@ -116,8 +151,17 @@ def test_density_clusters(either_spark):
     )
 
 
+def test_the_start_of_the_medians_counts_every_resident(spark):
+    spots = clumps(11, 3000, [300, 1500])
+    homes, _ = make_layer(spark, spots, town_id=[1] * len(spots))
+    cells = medians.residents_by_cell(homes.select("town_id", "2 AS total_pers", "900D AS dist"))
+    rows = cells.collect()
+    assert sum(row.total_pers for row in rows) == 2 * len(spots)
+    assert len(rows) <= medians.START_CELLS**2
+
+
 def test_medians_recover_from_a_poor_start(spark, monkeypatch):
-    monkeypatch.setattr(medians, "SAMPLE_SIZE", 3)
+    monkeypatch.setattr(medians, "START_CELLS", 1)
     spots = clumps(10, 100, [300, 1500])
     sites, site_rows = make_layer(spark, spots, town_id=[1] * len(spots))
     homes = sites.select("town_id", "gid + 1 AS total_pers", "5000D AS dist")
