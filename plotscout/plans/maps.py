@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,17 +86,15 @@ def score_vector_tiles(
     min_zoom: int = 13,
     max_zoom: int = 15,
 ) -> DataFrame:
-    """Writes the scored parcels' outlines as vector tiles, in a new folder, and lists the files.
-
-    The stored list also names that `folder`, and is replaced only once all tiles are written.
-    """
+    """Writes the scored parcels' outlines as vector tiles, `tiles/zoom/x/y.mvt`, and lists them."""
     selection = read_selection(spark, source, rules)
     sites = selection.candidate_shapes("score").spread()
     sites = sites.withColumn("shape", uncrossed("shape"))
-    store = Namespace.for_output(spark, output)
-    folder = f"{store.uri()}/vector_tile_files/{uuid.uuid4().hex}"
-    files = write_vector_tiles(sites, folder, range(min_zoom, max_zoom + 1), "sites")
-    return store.replace("vector_tiles", files.withColumn("folder", F.lit(folder))).drop("folder")
+    store, table = Namespace.for_output(spark, output), "vector_tiles"
+    earlier = store.read(table) if store.exists(table) else None
+    zooms = range(min_zoom, max_zoom + 1)
+    files = write_vector_tiles(sites, f"{store.uri()}/tiles", zooms, "sites", earlier)
+    return store.replace(table, files)
 
 
 def score_classes(

@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 import math
-import struct
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from plotscout.functions.crs import EARTH_RADIUS
-from plotscout.functions.kernels.shapes import Rings, expand, offsets, run_starts, unpack
+from plotscout.functions.kernels.shapes import Rings, as_binary, expand, offsets, run_starts, unpack
 from plotscout.functions.kernels.thinning import clip
 from plotscout.functions.sql import computed_once, number
-from plotscout.operators.frames import attach, summarize
-from plotscout.runtime import materialize_with
+from plotscout.operators.frames import attach, stack, summarize
+from plotscout.operators.ordering import running
+from plotscout.runtime import materialize, materialize_with
 from plotscout.sources.files import SharedFiles
 
 HALF_WORLD = math.pi * EARTH_RADIUS
 TILE = ["zoom", "tile_x", "tile_y"]
 # Tile units across a tile, and how far outlines run past its edges so that no seam shows.
 EXTENT, OVERLAP = 4096, 64
-FEATURES_PER_SHEET, FEATURES_PER_TASK = 50_000, 1_000_000
-_LISTING = (
-    "zoom int, tile_x bigint, tile_y bigint, sheet int, "
-    "file string, n_features bigint, n_bytes bigint"
-)
+FEATURES_PER_TASK = 1_000_000
 
 # Numbers of the vector tile format: geometry commands, the polygon type, and message fields.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
@@ -89,47 +89,63 @@ def tile_geometry(shape: pa.Array, zoom: pa.Array, column: pa.Array, row: pa.Arr
     """The drawing commands, as varints, for a shape's part in a tile; null if none of it shows."""
     rings = _in_tile_units(unpack(shape), zoom.to_numpy(), column.to_numpy(), row.to_numpy())
     numbers, ring_starts = _drawing_commands(rings)
-    sizes = 1 + sum(numbers >= 128**power for power in range(1, 5))
-    which, place = expand(sizes)
-    digits = (numbers[which] >> (7 * place)) % 128 + 128 * (place < sizes[which] - 1)
-    data = digits.astype(np.uint8).tobytes()
     first_rings = offsets(np.bincount(rings.row, minlength=len(shape)))
-    bounds = offsets(sizes)[ring_starts[first_rings]].tolist()
-    return pa.array([data[a:b] or None for a, b in zip(bounds, bounds[1:])], pa.binary())
-
-
-def _varint(value: int) -> bytes:
-    data = bytearray()
-    while value > 0x7F:
-        data.append(value & 0x7F | 0x80)
-        value >>= 7
-    return bytes((*data, value))
-
-
-def _field(tag: int, value: int | float | bytes) -> bytes:
-    """A protocol buffer field that holds an unsigned integer, a double or bytes."""
-    if isinstance(value, int):
-        return bytes([8 * tag]) + _varint(value)
-    if isinstance(value, float):
-        return struct.pack("<Bd", 8 * tag + 1, value)
-    return bytes([8 * tag + 2]) + _varint(len(value)) + value
-
-
-def _encode_tile(name: str, features: pa.Table) -> bytes:
-    """A tile with one layer of polygons, each with its gid as id and a `score` property."""
-    scores: dict[float, int] = {}
-    layer = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode())]
-    for row in features.select(["gid", "score", "commands"]).to_pylist():
-        feature = (
-            _field(_FEATURE_ID, row["gid"] % 2**64),
-            _field(_FEATURE_TAGS, b"\0" + _varint(scores.setdefault(row["score"], len(scores)))),
-            _field(_FEATURE_TYPE, _POLYGON),
-            _field(_FEATURE_GEOMETRY, row["commands"]),
-        )
-        layer.append(_field(_LAYER_FEATURE, b"".join(feature)))
-    layer += [_field(_LAYER_KEY, b"score"), _field(_LAYER_EXTENT, EXTENT)]
-    layer += [_field(_LAYER_VALUE, _field(_VALUE_DOUBLE, score)) for score in scores]
-    return _field(_TILE_LAYER, b"".join(layer))
+    absent = pa.array(np.diff(first_rings) == 0)
+    by_shape = pa.ListArray.from_arrays(ring_starts[first_rings], _varints(numbers), mask=absent)
+    return pc.binary_join(by_shape, b"")
+
+
+def _varints(numbers: np.ndarray | pa.Array) -> pa.Array:
+    numbers = np.asarray(numbers).astype(np.uint64)
+    sizes = 1 + sum(numbers >= 128**power for power in range(1, 10))
+    which, place = expand(sizes)
+    digits = (numbers[which] >> (7 * place).astype(np.uint64)).astype(np.uint8) & 0x7F
+    digits[place < sizes[which] - 1] |= 0x80
+    return as_binary(digits, offsets(sizes))
+
+
+def _joined(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _integer_field(tag: int, values: np.ndarray | pa.Array) -> pa.Array:
+    return _joined(bytes([8 * tag]), _varints(values))
+
+
+def _bytes_field(tag: int, *parts: pa.Array | bytes) -> pa.Array:
+    content = _joined(*parts)
+    return _joined(bytes([8 * tag + 2]), _varints(pc.binary_length(content)), content)
+
+
+@F.arrow_udf(BinaryType())
+def _feature(gid: pa.Array, value_index: pa.Array, commands: pa.Array) -> pa.Array:
+    """A polygon with its gid as id, whose one property has the layer's value at an index."""
+    return _bytes_field(
+        _LAYER_FEATURE,
+        _integer_field(_FEATURE_ID, gid),
+        _bytes_field(_FEATURE_TAGS, b"\0", _varints(value_index)),
+        _integer_field(_FEATURE_TYPE, np.full(len(gid), _POLYGON)),
+        _bytes_field(_FEATURE_GEOMETRY, commands),
+    )
+
+
+@F.arrow_udf(BinaryType())
+def _value(score: pa.Array) -> pa.Array:
+    doubles = as_binary(score.to_numpy().astype("<f8"), 8 * np.arange(len(score) + 1))
+    return _bytes_field(_LAYER_VALUE, bytes([8 * _VALUE_DOUBLE + 1]), doubles)
+
+
+@F.arrow_udf(BinaryType())
+def _tile_start(layer: pa.Array, rest_bytes: pa.Array) -> pa.Array:
+    """The start of a tile with one layer, whose values and features take `rest_bytes`."""
+    fields = _joined(
+        _integer_field(_LAYER_VERSION, np.full(len(layer), 2)),
+        _bytes_field(_LAYER_NAME, layer.cast(pa.binary())),
+        _bytes_field(_LAYER_KEY, pa.repeat(b"score", len(layer))),
+        _integer_field(_LAYER_EXTENT, np.full(len(layer), EXTENT)),
+    )
+    size = pc.add(pc.binary_length(fields), rest_bytes)
+    return _joined(bytes([8 * _TILE_LAYER + 2]), _varints(size), fields)
 
 
 def _cut_into_tiles(rows: DataFrame, zooms: range) -> DataFrame:
@@ -144,28 +160,45 @@ def _cut_into_tiles(rows: DataFrame, zooms: range) -> DataFrame:
     )
 
 
-def write_vector_tiles(rows: DataFrame, folder: str, zooms: range, layer: str) -> DataFrame:
+def _chunks(pieces: DataFrame) -> DataFrame:
+    """The encoded `data` of every tile's values and features, with their order in the file."""
+    scores = pieces.select(*TILE, "score").distinct()
+    values = running(scores, ["score"], TILE, before={"index": ("sum", "1")}).fillna(0, "index")
+    features = attach(pieces, values, [*TILE, "score"]).withColumn(
+        "data", _feature("gid", "index", "commands")
+    )
+    values = values.withColumn("data", _value("score"))
+    return values.selectExpr(*TILE, "1 AS section", "index AS place", "data").union(
+        features.selectExpr(*TILE, "2", "gid", "data")
+    )
+
+
+def write_vector_tiles(
+    rows: DataFrame, folder: str, zooms: range, layer: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """Writes uncrossed shapes with a `gid` and `score` as `folder/zoom/x/y.mvt`; lists the files.
 
-    A tile too crowded for one task continues in the sheets `y-1.mvt`, `y-2.mvt` and so on.
-    Appended to one another, they form a valid tile with a layer per sheet.
+    Features are encoded wherever they are, and only their bytes stream through the task that
+    writes a tile, so a tile may hold any number. Tiles of an `earlier` list that now show nothing
+    become empty files, which are valid tiles.
     """
-    pieces, counts = materialize_with(_cut_into_tiles(rows, zooms), n="count(*)")
-    sheets = summarize(pieces, TILE, f"ceil(count(*) / {FEATURES_PER_SHEET}) AS sheets")
-    pieces = attach(pieces, sheets.where("sheets > 1"), TILE, "left").selectExpr(
-        "*", "int(pmod(xxhash64(gid), coalesce(sheets, 1))) AS sheet"
+    chunks, counts = materialize_with(
+        _chunks(materialize(_cut_into_tiles(rows, zooms))), n="count(*)"
     )
-    key = [*TILE, "sheet"]
-
-    def write(features: pa.Table) -> pa.Table:
-        listing = {name: features[name][:1] for name in key}
-        zoom, column, row, sheet = (value[0].as_py() for value in listing.values())
-        suffix = f"-{sheet}" if sheet else ""
-        file = f"{zoom}/{column}/{row}{suffix}.mvt"
-        data = _encode_tile(layer + suffix, features.sort_by("gid"))
-        SharedFiles().write(f"{folder}/{file}", data)
-        listing.update(file=[file], n_features=[len(features)], n_bytes=[len(data)])
-        return pa.table(listing)
+    tiles = summarize(chunks, TILE, "count_if(section = 2) n_features", "sum(length(data)) rest")
+    tiles = materialize(tiles.withColumn("data", _tile_start(F.lit(layer), "rest")))
+    parts = [chunks, tiles.selectExpr(*TILE, "0 AS section", "data")]
+    parts += [earlier.selectExpr(*TILE, "0 AS section", "X'' AS data")] if earlier else []
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = SharedFiles()
+        stream = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for file, own in groupby(stream, itemgetter(0)):
+            files.write(f"{folder}/{file}", map(itemgetter(1), own))
+            yield pa.record_batch({"file": [file]})
 
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, counts["n"] // FEATURES_PER_TASK)
-    return pieces.repartition(tasks, *key).groupBy(key).applyInArrow(write, _LISTING)
+    ordered = stack(parts).repartition(tasks, *TILE).sortWithinPartitions(*TILE, "section", "place")
+    file = f"concat_ws('/', {', '.join(TILE)}) || '.mvt' AS file"
+    ordered.selectExpr(file, "data").mapInArrow(write, "file string").count()
+    return tiles.selectExpr(*TILE, file, "n_features", "rest + length(data) AS n_bytes")

@@ -6,7 +6,6 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import product
-from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -18,12 +17,14 @@ from plotscout.sources.namespace import Namespace
 from tests.checks import assert_same_rows
 from tests.plain_geometry import R, Shape, edge_gaps, from_plane, region_area, ring_area
 from tests.plain_model import best_first, by_town, grouped
-from tests.tables import rectangle
+from tests.tables import box, rectangle
+from tests.test_spatial_join import make_layer
 
 HALF = math.pi * R
 
 
-def test_geojson_files_hold_every_site_once(spark, source, world, tmp_path):
+def test_a_second_geojson_export_holds_every_site_once(spark, source, town, world, tmp_path):
+    maps.result_export_geojson(spark, town, str(tmp_path))
     result = maps.result_export_geojson(spark, source, str(tmp_path)).collect()
     expected = [
         (s.gid, s.score, len(s.shape.polygons), len(s.shape.points))
@@ -33,7 +34,7 @@ def test_geojson_files_hold_every_site_once(spark, source, world, tmp_path):
     ]
     assert_same_rows(result, expected, 1e-7)
 
-    files = Path(Namespace(spark, tmp_path).location("sites_geojson")).glob("town=*/*.json")
+    files = tmp_path.rglob("part-*.json")
     lines = [
         (file.parent.name, json.loads(line))
         for file in files
@@ -95,13 +96,13 @@ def drawn_rings(data):
     return rings
 
 
-def test_vector_tiles_decode_to_the_sites(spark, source, world, tmp_path, monkeypatch):
-    monkeypatch.setattr(vector_tiles, "FEATURES_PER_SHEET", 20)
+def test_vector_tiles_decode_to_the_sites(spark, source, town, world, tmp_path):
+    maps.score_vector_tiles(spark, town, str(tmp_path))
     maps.score_vector_tiles(spark, source, str(tmp_path), min_zoom=14)
     listing = Namespace(spark, tmp_path).read("vector_tiles").collect()
     sites, drawn = {site.gid: site for site in world.run.sites}, Counter()
     for row in listing:
-        data = Path(row.folder.removeprefix("file:"), row.file).read_bytes()
+        data = (tmp_path / "tiles" / row.file).read_bytes()
         (layer,) = map(message, message(data)[3])
         assert (layer[15], layer[3], layer[5], len(layer[2])) == (
             [2],
@@ -118,12 +119,25 @@ def test_vector_tiles_decode_to_the_sites(spark, source, world, tmp_path, monkey
             )
             shown = region_area([Shape([rings]), Shape([[rectangle(0, 0, 4096, 4096)]])], all)
             drawn[site.gid, row.zoom] += shown * (2 * HALF / 2**row.zoom / 4096) ** 2
-    assert any(row.sheet for row in listing)
+    sizes = (file.stat().st_size for file in tmp_path.rglob("*.mvt"))
+    assert sorted(filter(None, sizes)) == sorted(row.n_bytes for row in listing)
     for site, zoom in product(sites.values(), (14, 15)):
         rounding = sum(math.dist(e[:2], e[2:]) for e in site.shape.edges) * HALF / 2**zoom / 4096
         assert drawn[site.gid, zoom] == pytest.approx(site.shape.area, abs=rounding)
 
 
+def test_a_crowded_tile_is_one_file_with_one_layer(spark, tmp_path):
+    lot, _ = make_layer(spark, [box(100, 100, 200, 200)])
+    flats = lot.rows.drop("gid").selectExpr("*", "explode(sequence(-1L, 59998L)) AS gid")
+    rows = flats.selectExpr("*", "gid % 20000 / 2 AS score")
+    vector_tiles.write_vector_tiles(rows, str(tmp_path), range(14, 15), "sites")
+    (file,) = tmp_path.rglob("*.mvt")
+    (layer,) = map(message, message(file.read_bytes())[3])
+    values = [struct.unpack("<d", message(value)[3][0])[0] for value in layer[4]]
+    scores = {f[1][0]: values[varint(iter(f[2][0][1:]))] for f in map(message, layer[2])}
+    assert scores == {gid: gid % 20_000 / 2 for gid in range(59_999)} | {2**64 - 1: -0.5}
+
+
 @pytest.mark.job(run=maps.score_classes)
 def test_score_classes(result, world):
     expected = []
