@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from plotscout import plans, streaming
 from plotscout.rules import SitingRules
 from plotscout.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How to parse an option, by the annotation of its parameter.
 _OPTION_TYPES = {
     "str": {},
@@ -25,13 +28,17 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take a session, by subcommand name."""
-    modules = (
+def jobs() -> Jobs:
+    """The jobs of `plans` and `streaming`."""
+    return jobs_of(
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of the modules that take a session, by subcommand name."""
     return {
         name.replace("_", "-"): function
         for module in modules
@@ -62,10 +69,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="plotscout", description="Site selection on Spark.")
+def build_parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="plotscout", description="Runs one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.split("\n")[0].replace("%", "%%"), description=about
@@ -76,9 +83,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Jobs | None = None,
+) -> None:
     """Runs one job and shows its first rows, or saves them all. Any failure is raised."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(offered or jobs()).parse_args(arguments))
     job, folder = settings.pop("job"), settings.pop("save")
     if "rules" in inspect.signature(job).parameters:
         settings["rules"] = SitingRules(
