@@ -28,6 +28,14 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def training_labels(
+    spark: SparkSession, folder: str, column: str, held_out: tuple[int, int]
+) -> DataFrame:
+    """`doc_id` and one column of the table `labels` as `label`, without the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def deal(rows: DataFrame, key: Column | str, groups: int) -> GroupedData:
     """Groups rows by a hash `key`, with a task for each group. Hashing again would stack some."""
     numbered = rows.withColumn("_group", F.pmod(key, F.lit(groups)).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.llm import sentence_pieces
-from plotscout.llm.documents import in_fold, read_table
+from plotscout.llm.documents import in_fold, read_table, training_labels
 from plotscout.llm.exact_dedup import exact_duplicates, without_whitespace
 from plotscout.llm.katz import KatzModel
 from plotscout.llm.packing import pack_documents
@@ -29,14 +29,6 @@ PACKING_TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 1
 SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def training_labels(
-    spark: SparkSession, source: str, column: str, held_out: tuple[int, int]
-) -> DataFrame:
-    """`doc_id` and one column of `labels` as `label`, without the held-out fold."""
-    labels = read_table(spark, source, "labels").where(~in_fold(*held_out))
-    return labels.select("doc_id", F.col(column).alias("label"))
-
-
 def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier documents."""
     cut = remove_repeated_passages(read_table(spark, source, "documents"), window=50)

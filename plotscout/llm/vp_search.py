@@ -125,8 +125,10 @@ def _search(
         .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*cell))
         .applyInArrow(search_shard, "factor double, query_id long, vec_id long, score double")
     )
-    by_query = found.repartition("factor", "query_id")
-    best = summarize(by_query, ["factor", "query_id", "vec_id"], "max(score) AS score")
+    # A filter on a rank lets Spark trim each query's finds within a task, before the shuffle.
+    rank = "dense_rank() OVER (PARTITION BY factor, query_id ORDER BY -score, vec_id) AS rank"
+    leading = found.selectExpr("*", rank).where(f"rank <= {k:d}")
+    best = summarize(leading, ["factor", "query_id", "vec_id"], "max(score) AS score")
     return top_k(best, k, ["-score", "vec_id"], by=["factor", "query_id"])
 
 
