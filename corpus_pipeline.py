@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotscout.llm.documents import read_table
+from plotscout.llm.documents import read_table, training_labels
 from plotscout.llm.exact_dedup import drop_exact_duplicates
 from plotscout.llm.packing import pack_documents
 from plotscout.llm.pii.detector import default_detector
-from plotscout.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, TOXICITY_FOLD, training_labels
+from plotscout.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, TOXICITY_FOLD
 from plotscout.llm.simhash import drop_near_duplicates
 from plotscout.llm.tokenizing import tokenizer_file
 from plotscout.llm.toxicity.classifier import fit_toxicity_model
