@@ -24,7 +24,7 @@ from plotscout.functions.geometry import (
 )
 from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, length, number
-from plotscout.operators.frames import attach, stack, summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
 
@@ -98,6 +98,16 @@ def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate)
     return _with_exact_tests(_with_verdicts(pairs, left, right, tests), left, right, tests)
 
 
+def _tested_apart(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
+    """Like `with_tests`, for joins over a radius, where bounds settle most pairs.
+
+    The join runs twice, so that those pairs stay in the JVM and only the open ones go to Python.
+    """
+    pairs = _with_verdicts(pairs, left, right, tests)
+    is_open = F.expr(" OR ".join(f"{name} IS NULL" for name in tests))
+    return _with_exact_tests(pairs.where(is_open), left, right, tests).union(pairs.where(~is_open))
+
+
 def _with_verdicts(
     pairs: DataFrame, left: Layer, right: Layer, tests: Mapping[str, Predicate]
 ) -> DataFrame:
@@ -164,7 +174,8 @@ def spatial_join(
         raise ValueError(f"Unknown join type {how!r}")
     left = left if how == "inner" else left.materialized()
     pairs = grid_join(left, right, predicate.radius, limit=predicate.radius_sql, **options)
-    matched = passing(with_tests(pairs, left, right, passes=predicate), "passes").drop(*_PAIR_ONLY)
+    test = _tested_apart if predicate.radius and left.stored else with_tests
+    matched = passing(test(pairs, left, right, passes=predicate), "passes").drop(*_PAIR_ONLY)
     if how == "inner":
         return matched
     matched = matched.drop(*(name for name in left.rows.columns if name not in key))
@@ -203,9 +214,7 @@ def totals_nearby(
 ) -> DataFrame:
     """For each left feature, sums over the right features that pass a predicate.
 
-    The join runs twice: the pairs that bounds settle are summed in the JVM, without their shapes,
-    and only the open ones are sent to Python. Both are added up in the task that finds them, so
-    pairs are never shuffled.
+    Pairs are added up in the task that finds them, so they are never shuffled.
 
     Args:
         sums: For each output column, the SQL value to add up and the predicate to pass.
@@ -220,13 +229,8 @@ def totals_nearby(
     radius = max(test.radius for test in names)
     left = replace(left.materialized(), dealt=left.dealt)
     pairs = grid_join(left, right, radius, limit=limit, **options)
-    pairs = _with_verdicts(pairs, left, right, tests)
-
-    is_open = F.expr(" OR ".join(f"{name} IS NULL" for name in tests))
-    tested = _with_exact_tests(pairs.where(is_open), left, right, tests)
-    shares = [f"if({names[test]}, {value}, NULL) AS {name}" for name, (value, test) in sums.items()]
-    both = stack(part.selectExpr(*key, *shares) for part in (tested, pairs.where(~is_open)))
-    totals = summarize(both, key, *(f"sum({name}) AS {name}" for name in sums))
+    added = (f"sum(if({names[test]}, {value}, NULL)) AS {n}" for n, (value, test) in sums.items())
+    totals = summarize(_tested_apart(pairs, left, right, **tests), key, *added)
     features = left.rows.select(*key, *(name for name in keep if name not in key))
     return attach(features, totals, key, "left" if outer else "inner")
 

@@ -39,7 +39,8 @@ class _Layout(NamedTuple):
 
     @property
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).alias(BUCKET)
+        as_text = (F.col(name).cast("string") for name in self.key)  # an int hashes like a long
+        return F.pmod(F.xxhash64(*as_text), F.lit(self.buckets)).alias(BUCKET)
 
 
 class Namespace:

@@ -36,7 +36,7 @@ AS_IF_LARGE = {
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the jobs on this folder of TEST_DATA_DIR, e.g. sf0.01")
-    parser.addoption("--as-if-large", action="store_true", help="check the jobs without broadcasts")
+    parser.addoption("--as-if-small", action="store_true", help="check the jobs with broadcasts")
 
 
 def pytest_collection_modifyitems(items):
@@ -92,8 +92,8 @@ def job_runs(request):
     if not marks:
         yield {}
         return
-    large = request.config.getoption("--as-if-large")
-    session = request.getfixturevalue("large_spark" if large else "spark")
+    small = request.config.getoption("--as-if-small")
+    session = request.getfixturevalue("spark" if small else "large_spark")
     source = request.getfixturevalue("source")
     with ThreadPoolExecutor(3) as pool:
         jobs = dict.fromkeys(mark.kwargs["run"] for mark in marks)
