@@ -14,7 +14,8 @@ from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import scratch_table
 from plotscout.settings import BROADCAST_BYTES
 
-_BROADCAST_BYTES_PER_ID = 32
+# What an id takes while its hash table is built and sent.
+_BROADCAST_BYTES_PER_ID = 128
 
 
 def without_whitespace(text: Column) -> Column:

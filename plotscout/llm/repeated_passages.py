@@ -30,6 +30,7 @@ from plotscout.llm.text import PhraseHasher, Words, sliced, split
 from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import scratch_table
 
+# A `version` tells apart the different texts of rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _STRETCH = ["anchor", "digest"]
 _STRETCHES = "doc_id long, version int, start int, size int, anchor long, digest long"
@@ -83,6 +84,7 @@ def remove_repeated_passages(
     )
     matches = (
         texts.join(wanted, _DOCUMENT)
+        .dropDuplicates(_DOCUMENT)
         .mapInArrow(_stretch_texts, _STRETCH_TEXTS)
         .groupBy(F.pmod("anchor", F.lit(shards)))
         .applyInArrow(lambda shard: _locate(shard, window), _MATCHES)

@@ -39,11 +39,13 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 30_000,
+    candidate_terms: int = 5000,
     settings: Ftrl = Ftrl(l1=0.2),
 ) -> ToxicityModel:
     """Learns to score toxicity from `labels` (`doc_id`, and `label`: 1 for toxic), however few.
 
-    1. Labelled documents add learned lexicons to the built-in lexicon and pattern voters.
+    1. Labelled documents add lexicons, chosen among their best `candidate_terms`, to the built-in
+       lexicon and pattern voters.
     2. All documents are voted on, and the label model is fitted to their patterns of votes.
     3. Its posteriors label a sample of documents for a linear classifier on words and votes.
 
@@ -53,7 +55,7 @@ def fit_toxicity_model(
     """
     with temporary_folder(docs.sparkSession) as folder:
         labelled = scratch_table(labelled_sample(docs, labels, sample_rows), folder)
-        voters = Voters.including(learn_lexicons(labelled))
+        voters = Voters.including(learn_lexicons(labelled, candidate_terms))
 
     @F.arrow_udf("array<tinyint>")
     def votes_on(texts: pa.Array) -> pa.Array:

@@ -23,20 +23,19 @@ LEAST_TOXIC_SHARE, LEAST_EVIDENCE = 0.6, 12.0
 # A toxic text counts as explained by this many uses, and a term must explain as many anew.
 EXPLAINING_USES = 4
 
-_MOST_CANDIDATES = 5000
 _BAGS = 4
 _COUNT_BYTES = 4 << 20
 
 
-def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
+def learn_lexicons(sample: DataFrame, candidate_terms: int) -> dict[str, np.ndarray]:
     """Lexicons from a bounded sample of `text` and `label`, as hashes of terms.
 
     There is one for each term length, and a few of any length from resampled documents. Each is a
     short list that explains the toxic texts, which leaves out the rare words that merely happen
-    to stand beside the abusive ones.
+    to stand beside the abusive ones. They are drawn from the best `candidate_terms`.
     """
     texts = sample.selectExpr("text", "label >= 0.5 AS is_toxic")
-    candidates = _candidates(texts).toArrow().sort_by("term")
+    candidates = _candidates(texts, candidate_terms).toArrow().sort_by("term")
     if not len(candidates):
         return {}
     terms, lengths, clean = (column.to_numpy() for column in candidates.columns)
@@ -52,7 +51,7 @@ def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
     return {name: terms[_cover(text[at], term[at], uses[at], clean)] for name, at in parts.items()}
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, count: int) -> DataFrame:
     """The `term`, `length` and `clean` uses of the terms that best set toxic texts apart."""
     (usual,) = texts.selectExpr("(count_if(is_toxic) + 1D) / (count(*) + 2)").first()
     counts = texts.mapInArrow(_count_uses, "term long, length int, toxic int, clean int")
@@ -62,7 +61,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     evidence = toxic * F.log(share / usual) + against
     qualifies = (share >= max(LEAST_TOXIC_SHARE, usual)) & (evidence >= LEAST_EVIDENCE)
-    best = totals.where(qualifies).orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES)
+    best = totals.where(qualifies).orderBy(evidence.desc(), "term").limit(count)
     return best.select("term", "length", "clean")
 
 
