@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from plotscout.llm.arrays import binaries, bounds_of, lists
-from plotscout.llm.documents import identified
-from plotscout.llm.tokenizing import cut_before_spaces, encode_parts, use_threads
+from plotscout.llm.documents import deal, identified
+from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, use_threads
 from plotscout.operators.frames import summarize
 
 _PIECES = (
@@ -69,11 +69,11 @@ def pack_documents(
     texts = identified(docs)
     (size,) = texts.select(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()
     groups = (size or 0) // group_bytes + 1
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    encoder = WordEncoder.shared(docs.sparkSession, Tokenizer.from_file(tokenizer_path))
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, lengths = _tokenize(tokenizer.value, group["text"].combine_chunks(), end_id)
+        ids, lengths = _tokenize(encoder(), group["text"].combine_chunks(), end_id)
         pieces = Piece(*np.array(sorted(balance(lengths.tolist(), capacity, cost))).T)
         return pa.table(
             {
@@ -87,8 +87,7 @@ def pack_documents(
             }
         )
 
-    dealt = texts.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-    return dealt.applyInArrow(pack_group, _PIECES)
+    return deal(texts, F.xxhash64("doc_id"), groups).applyInArrow(pack_group, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -101,8 +100,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _tokenize(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _tokenize(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     use_threads(1)
+    tokenizer = encoder.tokenizer
     splitter = tokenizer.pre_tokenizer
     goes_by_words = (
         isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -114,7 +114,7 @@ def _tokenize(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.nd
         )
     )
     parts = cut_before_spaces(texts) if goes_by_words else lists(texts, np.arange(len(texts) + 1))
-    encoded = encode_parts(tokenizer, parts)
+    encoded = encoder.encode(parts)
     bounds = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.values.to_numpy().view("<u4"), bounds[1:], end_id)
     return ids, np.diff(bounds) + 1

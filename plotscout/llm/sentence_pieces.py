@@ -22,7 +22,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from plotscout.llm.arrays import bounds_of, lists
 from plotscout.llm.documents import id_and_text
 from plotscout.llm.text import sliced
-from plotscout.llm.tokenizing import cut_before_spaces, encode_parts, use_threads
+from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, use_threads
 
 MARKER = "▁"
 _KIND = ModelProto.SentencePiece
@@ -45,16 +45,17 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2, verify: bool = Fa
     serialized = Path(model_path).read_bytes()
     model = ModelProto.FromString(serialized)
     by_words = _goes_by_words(model)
-    shared = docs.sparkSession.sparkContext.broadcast((build_tokenizer(model), serialized))
+    shared = WordEncoder.shared(docs.sparkSession, build_tokenizer(model))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(threads)
-        tokenizer, proto = shared.value
-        runtime = SentencePieceProcessor(model_proto=proto) if verify else None
+        encoder = shared()
+        runtime = SentencePieceProcessor(model_proto=serialized) if verify else None
         for batch in sliced(batches, _BATCH_BYTES):
-            ids = encode_parts(tokenizer, _parts(batch["text"], by_words))
+            ids = encoder.encode(_parts(batch["text"], by_words))
             for rows in sliced([batch.append_column("ids", ids)]):
-                yield (_verified(rows, tokenizer, runtime) if verify else rows).drop_columns("text")
+                checked = _verified(rows, encoder.tokenizer, runtime) if verify else rows
+                yield checked.drop_columns("text")
 
     checks = ", matches_runtime boolean, round_trips boolean" if verify else ""
     return id_and_text(docs).mapInArrow(encode_batches, f"doc_id long, ids array<int>{checks}")

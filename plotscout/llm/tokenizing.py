@@ -1,18 +1,24 @@
-"""Fast, exact use of a `tokenizers` model: each distinct word of a batch is encoded once."""
+"""Fast, exact use of a `tokenizers` model: a recurring word is encoded only once."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists
 
 _WORDS_PER_INPUT = 256
 _INPUTS_PER_CALL = 64
+# An encoder remembers the first words that it meets, which include all the frequent ones.
+_MEMORY_BYTES = 32 << 20
 # The lead bytes, in UTF-8, of all white space beyond ASCII and of the metaspace marker.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MARKER_END = "▁".encode()[-1]
@@ -46,11 +52,34 @@ def cut_before_spaces(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
     return lists(binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds))
 
 
-def encode_parts(tokenizer: Tokenizer, parts: pa.ListArray) -> pa.ListArray:
-    """The ids of each row's parts, end to end, as if every part were encoded on its own."""
-    encoded = parts.flatten().dictionary_encode()
-    ids = _encode_each(tokenizer, encoded.dictionary).take(encoded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+class WordEncoder(NamedTuple):
+    """A tokenizer, and the `words` and `ids` that it remembers from earlier batches."""
+
+    tokenizer: Tokenizer
+    memory: dict[str, pa.Array]
+
+    @classmethod
+    def shared(cls, spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], WordEncoder]:
+        """Gives tasks their worker's encoder, whose memory lasts from one task to the next."""
+        broadcast = spark.sparkContext.broadcast((tokenizer, {}))
+        return lambda: cls(*broadcast.value)
+
+    def encode(self, parts: pa.ListArray) -> pa.ListArray:
+        """The ids of each row's parts, end to end, as if every part were encoded on its own."""
+        encoded = parts.flatten().dictionary_encode()
+        ids = self._recall(encoded.dictionary).take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        known = self.memory.get("words", words[:0])
+        places = pc.index_in(words, known)
+        new = words.filter(places.is_null())
+        new_ids = _encode_each(self.tokenizer, new)
+        ids = pa.concat_arrays([self.memory.get("ids", new_ids[:0]), new_ids])
+        if known.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self.memory.update(words=pa.concat_arrays([known, new]), ids=ids)
+        appended = pa.array(np.arange(len(known), len(ids), dtype=np.int32))
+        return ids.take(pc.replace_with_mask(places, places.is_null(), appended))
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

@@ -11,13 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from plotscout.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
-from plotscout.llm.tokenizing import cut_before_spaces, encode_parts, tokenizer_file
+from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, tokenizer_file
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_ids
 from tests.plain_model import grouped
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
+ENCODER = WordEncoder(TOKENIZER, {})
 BITS = [" ", " ", "\n", " ", " ", "\x85", "\x1c", "a", "'s", "é", "7", "!", "<|endoftext|>"]
 
 
@@ -30,7 +31,7 @@ def assert_gapless(starts_and_lengths):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(BITS)).map("".join), max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(texts):
-    ids = encode_parts(TOKENIZER, cut_before_spaces(pa.array(texts, pa.string())))
+    ids = ENCODER.encode(cut_before_spaces(pa.array(texts, pa.string())))
     assert ids.to_pylist() == [TOKENIZER.encode(text).ids for text in texts]
 
 
