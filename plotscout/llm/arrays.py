@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
@@ -67,3 +69,10 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
 
 def sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+def release_memory() -> None:
+    """Hands freed memory back to the system. A reused worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from plotscout.llm.arrays import binaries, bounds_of, lists
+from plotscout.llm.arrays import binaries, bounds_of
 from plotscout.llm.documents import deal, identified
-from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, use_threads
+from plotscout.llm.text import row_slices
+from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, uncut, use_threads
 from plotscout.operators.frames import summarize
 
 _PIECES = (
@@ -24,6 +25,7 @@ _PIECES = (
 )
 # What a row adds to a group beyond its text, so that short texts make bounded groups too.
 _ROW_BYTES = 64
+_ENCODE_BYTES = 4 << 20
 
 
 class Piece(NamedTuple):
@@ -113,8 +115,9 @@ def _tokenize(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.nd
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
-    parts = cut_before_spaces(texts) if goes_by_words else lists(texts, np.arange(len(texts) + 1))
-    encoded = encoder.encode(parts)
+    cut = cut_before_spaces if goes_by_words else uncut
+    slices = row_slices(texts, _ENCODE_BYTES)
+    encoded = pa.concat_arrays([encoder.encode(cut(texts[rows])) for rows in slices])
     bounds = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.values.to_numpy().view("<u4"), bounds[1:], end_id)
     return ids, np.diff(bounds) + 1

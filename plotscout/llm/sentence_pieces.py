@@ -22,7 +22,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from plotscout.llm.arrays import bounds_of, lists
 from plotscout.llm.documents import id_and_text
 from plotscout.llm.text import sliced
-from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, use_threads
+from plotscout.llm.tokenizing import WordEncoder, cut_before_spaces, uncut, use_threads
 
 MARKER = "▁"
 _KIND = ModelProto.SentencePiece
@@ -165,7 +165,7 @@ def _goes_by_words(model: ModelProto) -> bool:
 
 def _parts(texts: pa.Array, by_words: bool) -> pa.ListArray:
     if not by_words:
-        return lists(texts, np.arange(len(texts) + 1))
+        return uncut(texts)
     # The dummy prefix restores the space before every word but a text's first.
     parts = cut_before_spaces(texts)
     is_first = np.zeros(len(parts.values) + 1, bool)

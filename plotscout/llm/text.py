@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists, mix, ranges
+from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists, mix, ranges, release_memory
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 # The text that a task works on at once. Temporary arrays take some twenty times as much.
@@ -30,7 +30,9 @@ def row_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> It
     """Cuts a column into even runs of whole rows, each of about `size` bytes at most."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     marks = np.linspace(0, bounds[-1], -(-bounds[-1] // size) + 1)
-    return (slice(*ends) for ends in pairwise(np.unique(np.searchsorted(bounds, marks))))
+    yield from (slice(*ends) for ends in pairwise(np.unique(np.searchsorted(bounds, marks))))
+    if bounds[-1] > size:
+        release_memory()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists
 _WORDS_PER_INPUT = 256
 _INPUTS_PER_CALL = 64
 # An encoder remembers the first words that it meets, which include all the frequent ones.
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 16 << 20
 # The lead bytes, in UTF-8, of all white space beyond ASCII and of the metaspace marker.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MARKER_END = "▁".encode()[-1]
@@ -52,6 +52,11 @@ def cut_before_spaces(texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
     return lists(binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds))
 
 
+def uncut(texts: pa.Array) -> pa.ListArray:
+    """Each text as its only part."""
+    return lists(texts, np.arange(len(texts) + 1))
+
+
 class WordEncoder(NamedTuple):
     """A tokenizer, and the `words` and `ids` that it remembers from earlier batches."""
 
@@ -72,14 +77,18 @@ class WordEncoder(NamedTuple):
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         known = self.memory.get("words", words[:0])
-        places = pc.index_in(words, known)
-        new = words.filter(places.is_null())
+        # The batch is the smaller side, so it is the one to build a hash table of.
+        places = pc.index_in(known, words)
+        recalled = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), recalled)
+        new = words.take(unknown)
         new_ids = _encode_each(self.tokenizer, new)
-        ids = pa.concat_arrays([self.memory.get("ids", new_ids[:0]), new_ids])
-        if known.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self.memory.update(words=pa.concat_arrays([known, new]), ids=ids)
-        appended = pa.array(np.arange(len(known), len(ids), dtype=np.int32))
-        return ids.take(pc.replace_with_mask(places, places.is_null(), appended))
+        known_ids = self.memory.get("ids", new_ids[:0])
+        ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+        if sum(part.nbytes for part in (known, known_ids, new, new_ids)) <= _MEMORY_BYTES:
+            self.memory["words"] = pa.concat_arrays([known, new])
+            self.memory["ids"] = pa.concat_arrays([known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([recalled, unknown])))
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
