@@ -7,6 +7,9 @@ without an id go at the first stage that compares documents, where repeated rows
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +23,47 @@ from plotscout.llm.tokenizing import tokenizer_file
 from plotscout.llm.toxicity.classifier import fit_toxicity_model
 from plotscout.runtime import scratch_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark's default batches suit short rows. Filled with whole documents, they swell an executor.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Applies `SMALL_BATCHES` where the session sets nothing else; they last for the write too."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in SMALL_BATCHES.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that are likelier toxic than not, learning from the folder's `labels`."""
     labels = training_labels(spark, sf_dir, "toxic", TOXICITY_FOLD)
     return fit_toxicity_model(docs, labels).drop_toxic(docs)
 
 
+@_in_small_batches
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keeps the longest, then the smallest id."""
     return drop_exact_duplicates(docs)
 
 
+@_in_small_batches
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked within 3 bits, keeps the smallest id."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks personal data, and brings `n_chars` up to date where the table has it."""
     redacted = default_detector(spark).redact(docs)
@@ -46,6 +73,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, in pieces placed in sequences of 2048, with a checksum."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, capacity=2048)
