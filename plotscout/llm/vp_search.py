@@ -74,7 +74,7 @@ def measure_recall(
     At most `sample_queries` queries are tried, chosen by hash. With nothing to find, it is 1.
     """
     sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample_queries)
-    found = _search(_usable(vectors), scratch_table(sample), k, [BRUTE_FORCE, *factors], layout)
+    found = _search(_usable(vectors), sample, k, [BRUTE_FORCE, *factors], layout)
     finders = summarize(found, ["query_id", "vec_id"], "collect_list(factor) AS factors")
     hits = finders.where(F.array_contains("factors", BRUTE_FORCE)).select(F.explode("factors"))
     counts = dict(hits.groupBy("col").count().collect())
@@ -100,6 +100,8 @@ def _search(
     vectors: DataFrame, queries: DataFrame, k: int, factors: Sequence[float], layout: Layout
 ) -> DataFrame:
     """Every block of queries meets every shard in one task; their best finds are merged."""
+    # Spark may prune needed columns from a cogroup whose two sides stem from one DataFrame.
+    queries = scratch_table(queries)
     shards = vectors.count() // layout.shard_rows + 1
     blocks = queries.count() // layout.block_rows + 1
 
