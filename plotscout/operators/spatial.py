@@ -24,7 +24,7 @@ from plotscout.functions.geometry import (
 )
 from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, length, number
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import attach, per_feature, summarize
 from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
 
@@ -78,9 +78,10 @@ def _only_if(needed: str, columns: Sequence[str]) -> list[Column]:
 def _verdict_of_bounds(test: Predicate, left: Layer, right: Layer) -> str:
     """SQL that is true or false where a pair's bounds settle the test, and null where not."""
     at_most, at_least = (circle_gap(circle, left, right, "_gap") for circle in ("r_in", "r_out"))
+    boxes_meet = "true" if test.radius else boxes_within(0)
     return f"""CASE
         WHEN {at_most} <= {number(test.sure_share)} * {test.radius_sql} THEN true
-        WHEN {at_least} <= {test.radius_sql} AND {boxes_within(test.radius)} THEN NULL
+        WHEN {at_least} <= {test.radius_sql} AND {boxes_meet} THEN NULL
         ELSE false
     END"""
 
@@ -95,7 +96,8 @@ def _exact_test(test: Predicate, operands: Sequence[str], radius: Column) -> Col
 
 def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
     """Adds to a grid join of two layers a column for each predicate: whether the pair passes it."""
-    return _with_exact_tests(_with_verdicts(pairs, left, right, tests), left, right, tests)
+    measured = pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap")
+    return _with_exact_tests(_with_verdicts(measured, left, right, tests), left, right, tests)
 
 
 def _tested_apart(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
@@ -103,15 +105,18 @@ def _tested_apart(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicat
 
     The join runs twice, so that those pairs stay in the JVM and only the open ones go to Python.
     """
-    pairs = _with_verdicts(pairs, left, right, tests)
+    # No filter moves below a column that depends on the task. In the join's condition this one
+    # would repeat the distance so often that the generated code is too long to be compiled.
+    measured = pairs.selectExpr("*", f"{CENTRE_GAP} + 0 * spark_partition_id() AS _gap")
+    pairs = _with_verdicts(measured, left, right, tests)
     is_open = F.expr(" OR ".join(f"{name} IS NULL" for name in tests))
     return _with_exact_tests(pairs.where(is_open), left, right, tests).union(pairs.where(~is_open))
 
 
 def _with_verdicts(
-    pairs: DataFrame, left: Layer, right: Layer, tests: Mapping[str, Predicate]
+    measured: DataFrame, left: Layer, right: Layer, tests: Mapping[str, Predicate]
 ) -> DataFrame:
-    return pairs.selectExpr("*", f"{CENTRE_GAP} AS _gap").selectExpr(
+    return measured.selectExpr(
         "* EXCEPT (_gap)",
         *(f"{_verdict_of_bounds(test, left, right)} AS {name}" for name, test in tests.items()),
     )
@@ -228,11 +233,13 @@ def totals_nearby(
     limit = f"greatest(0D, {', '.join(test.radius_sql for test in names)})"
     radius = max(test.radius for test in names)
     left = replace(left.materialized(), dealt=left.dealt)
-    pairs = grid_join(left, right, radius, limit=limit, **options)
+    pairs = grid_join(left, right, radius, outer=outer, limit=limit, **options)
+    tested = _tested_apart(pairs, left, right, **tests)
     added = (f"sum(if({names[test]}, {value}, NULL)) AS {n}" for n, (value, test) in sums.items())
-    totals = summarize(_tested_apart(pairs, left, right, **tests), key, *added)
+    if "shape" not in keep:
+        return per_feature(tested, key, keep, *added)
     features = left.rows.select(*key, *(name for name in keep if name not in key))
-    return attach(features, totals, key, "left" if outer else "inner")
+    return attach(features, summarize(tested, key, *added), key)
 
 
 def count_within(left: Layer, points: Layer, radii: Mapping[str, float]) -> DataFrame:
