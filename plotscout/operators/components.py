@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import summarize
+from plotscout.operators.skew import attach_salted
 from plotscout.runtime import materialize, materialize_with
 
 _BATCHES_IN_MEMORY = 200
@@ -71,8 +72,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     leaders = passes.pop()
     for earlier in reversed(passes):
         later = leaders.selectExpr("node AS leader", "leader AS final")
-        leaders = attach(earlier, later, ["leader"], "left")
+        leaders = attach_salted(earlier, later, ["leader"], by="node", how="left")
         leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
     leaders = materialize(leaders)
     names = summarize(leaders, ["leader"], "min(node) AS component")
-    return attach(leaders, names, ["leader"]).drop("leader")
+    return attach_salted(leaders, names, ["leader"], by="node").drop("leader")

@@ -1,4 +1,4 @@
-"""An equi-join that splits keys with too many rows, or too many pairs, for one task."""
+"""Equi-joins that split keys with too many rows, or too many pairs, for one task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotscout.operators.frames import summarize
+from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import materialize_with
 from plotscout.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
 
@@ -33,6 +33,16 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
         f"{slices(on_left, on_right)} AS left_slices",
         f"{slices(on_right, on_left)} AS right_slices",
     )
+    return _to_split(sizes, keys)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `hot_keys`, from each key's `count` of left rows, for a right side with few per key."""
+    slices = f"ceil(count / {HOT_KEY_ROWS.get(counts.sparkSession)}) AS left_slices"
+    return _to_split(counts.selectExpr(*keys, slices, "1L AS right_slices"), keys)
+
+
+def _to_split(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot, measured = materialize_with(
         sizes.where("left_slices > 1 OR right_slices > 1"),
         n_bytes=f"coalesce(sum(64 + length(string(struct({', '.join(keys)})))), 0)",
@@ -70,3 +80,17 @@ def balanced_join(
     hot = hot_keys(left, right, keys)
     left, right = salted(left, hot, keys, True), salted(right, hot, keys, False)
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `attach`, where one key may hold any share of the rows. `rows` is read twice.
+
+    Rows are salted by a hash of the column `by`, with a salt for each shuffle partition. A key's
+    values are copied only to the salts that its rows have, so a rare key costs no copies.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = attach(spread.select(*keys, "_salt").distinct(), lookup, keys)
+    return attach(spread, copies, [*keys, "_salt"], how).drop("_salt")

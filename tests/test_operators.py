@@ -18,8 +18,9 @@ from plotscout.operators.frames import attach
 from plotscout.operators.k_means import k_means
 from plotscout.operators.ordering import running, top_k
 from plotscout.operators.rivals import nearest_rivals
+from plotscout.operators.skew import attach_salted, counted_hot_keys, salted
 from plotscout.operators.spacing import spaced
-from plotscout.settings import DISSOLVE_BYTES
+from plotscout.settings import DISSOLVE_BYTES, HOT_KEY_ROWS
 from tests import plain_model, tables
 from tests.checks import assert_same_rows, is_valid, rows_of
 from tests.plain_geometry import Shape
@@ -67,6 +68,30 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
     assert "skew=true" in plan_of(sized)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salts_spread_a_hot_key_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 4000, 1, 2).selectExpr("id", "if(id % 2 = 0, id % 3000, NULL) AS key")
+    repeated = rows.groupBy("key").count().where("count > 1")
+    joined = attach_salted(rows, repeated, ["key"], by="id", how=how)
+    found = joined.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], attach(rows, repeated, ["key"], how).collect())
+    assert np.bincount([row[-1] for row in found if row.key is None]).max() < 1000
+
+
+def test_counted_keys_are_cut_into_bounded_slices(large_spark):
+    rows = large_spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    counts = rows.groupBy("key").count()
+    hot = counted_hot_keys(counts, ["key"])
+    left, right = salted(rows, hot, ["key"], True), salted(counts, hot, ["key"], False)
+    joined = left.join(right, ["key", "salt"]).collect()
+    assert sorted(row.id for row in joined) == list(range(900))
+    slices = np.bincount([row.salt >> 32 for row in joined if row.key == 0])
+    assert slices.max() < 2 * HOT_KEY_ROWS.get(large_spark)
+
+
 def test_components_of_long_chains_and_stars(large_spark):
     chain = random.Random(5).sample(range(-1000, 1000), 2000)
     links = [*zip(chain, chain[1:]), *((2**62, n) for n in range(5000, 6000)), (7000, 7000)]
