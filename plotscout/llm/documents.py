@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from plotscout.runtime import scratch_table
+
 # The largest sample to train on. Its ids are broadcast, at 16 bytes each.
 MOST_SAMPLE_ROWS = 2_000_000
 
@@ -42,6 +44,11 @@ def deal(rows: DataFrame, key: Column | str, groups: int) -> GroupedData:
     return numbered.repartitionById(groups, "_group").groupBy("_group")
 
 
+def stored_with_serials(rows: DataFrame) -> DataFrame:
+    """Stores rows with a `serial` that tells even equal ones apart. Once stored, it is stable."""
+    return scratch_table(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `ids`, with all their columns.
 

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotscout.llm.documents import identified, keep_ids
+from plotscout.llm.documents import identified, keep_ids, stored_with_serials
 from plotscout.llm.text import WHITESPACE
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import summarize
+from plotscout.operators.skew import attach_salted
 from plotscout.runtime import scratch_table
 from plotscout.settings import BROADCAST_BYTES
 
@@ -29,8 +30,9 @@ def exact_duplicates(
     """Groups texts that are equal but for ASCII white space, and picks the one that stays.
 
     A first scan notes each text's length and a hash of its start. Only documents that share both
-    with another are read again and hashed in full. Groups are only ever aggregated, so they may
-    be of any size. The row with the most characters stays, then the one with the smallest id.
+    with another are read again and hashed in full. Groups are aggregated, and joined back under
+    salts, so they may be of any size. The row with the most characters stays, then the one with the
+    smallest id.
 
     Null, empty and blank texts are equal. Rows without an id are left out. Rows that repeat an id
     each count and give a result, and just one row of a group is `kept`. Other columns are ignored.
@@ -45,7 +47,7 @@ def exact_duplicates(
     texts = identified(docs)
     content = without_whitespace(F.col("text")).cast("binary")
     carried = F.struct("doc_id", *(value.alias(name) for name, value in carry.items())).alias("row")
-    outlines = scratch_table(
+    outlines = stored_with_serials(
         texts.select(
             "doc_id",
             carried,
@@ -53,7 +55,7 @@ def exact_duplicates(
             F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("prefix"),
         )
     )
-    same_length = _in_company(outlines.drop("row"), ["length"])
+    same_length = scratch_table(_in_company(outlines.drop("row"), ["length"]))
     suspects = scratch_table(_in_company(same_length, ["length", "prefix"]).select("doc_id"))
     if suspects.count() * _BROADCAST_BYTES_PER_ID <= BROADCAST_BYTES.get(docs.sparkSession):
         suspects = F.broadcast(suspects)
@@ -64,7 +66,7 @@ def exact_duplicates(
     unique = outlines.join(suspects, "doc_id", "left_anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "row"
     )
-    decided = unique.unionByName(_choose(scratch_table(hashed)))
+    decided = unique.unionByName(_choose(stored_with_serials(hashed)))
     extras = (F.col("row")[name].alias(name) for name in carry)
     return decided.select("doc_id", "keep_id", "group_size", "kept", *extras)
 
@@ -77,21 +79,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _in_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their key with another."""
     groups = summarize(rows, keys, "count(*) AS size").where("size > 1")
-    return attach(rows, groups, keys, "left_semi")
+    return attach_salted(rows, groups, keys, by="serial", how="left_semi")
 
 
 def _choose(hashed: DataFrame) -> DataFrame:
     groups = summarize(
-        hashed,
-        ["digest"],
-        "min(struct(-chars, doc_id)).doc_id AS keep_id",
-        "count(*) AS group_size",
+        hashed, ["digest"], "min(struct(-chars, doc_id, serial)) AS best", "count(*) AS group_size"
     )
-    return attach(hashed, groups, ["digest"]).selectExpr(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        "doc_id = keep_id"
-        " AND row_number() OVER (PARTITION BY doc_id, digest ORDER BY chars DESC) = 1 AS kept",
-        "row",
+    return attach_salted(hashed, groups, ["digest"], by="serial").selectExpr(
+        "doc_id", "best.doc_id AS keep_id", "group_size", "serial = best.serial AS kept", "row"
     )

@@ -36,5 +36,12 @@ def test_dropping_keeps_all_columns_and_one_row_per_text(spark):
     assert sorted(texts) == sorted({"".join(words_of(text)) for _, text in ROWS})
 
 
+def test_one_of_many_identical_rows_is_kept(large_spark):
+    docs = documents(large_spark, [(7, "again")] * 500 + [(7, "again "), (8, "other")])
+    verdicts = exact_duplicates(docs).groupBy("doc_id", "keep_id", "group_size", "kept").count()
+    expected = [(7, 7, 501, True, 1), (7, 7, 501, False, 500), (8, 8, 1, True, 1)]
+    assert_same_rows(verdicts.collect(), expected)
+
+
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
