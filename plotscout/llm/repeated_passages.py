@@ -9,6 +9,8 @@ Neighbouring windows mostly share their anchor; such a run of windows is a *stre
 2. The others go to their shards. Equal stretches go once, so copies crowd no shard.
 3. A shard confirms which passages recur, compiles them and streams its stretches through them.
 4. The matches are handed to every occurrence of their stretch, and the texts are cut.
+
+Joins on anchors are salted, since one passage may stand in any share of the documents.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from plotscout.llm.arrays import binaries, flat_bytes, owners, ranges, run_bounds
 from plotscout.llm.documents import identified
 from plotscout.llm.text import PhraseHasher, Words, sliced, split
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import summarize
+from plotscout.operators.skew import counted_hot_keys, salted
 from plotscout.runtime import scratch_table
 
 # A `version` tells apart the different texts of rows that share an id.
@@ -69,7 +72,14 @@ def remove_repeated_passages(
         raise ValueError("A window needs at least one word")
     sizes = _Sizes(window, phrase=max(window // 3, 1))
     texts = identified(docs).withColumn("version", F.hash("text"))
-    occurrences = _shared_stretches(texts, sizes, shard_stretches)
+    everywhere = _all_stretches(texts, sizes, shard_stretches)
+    shared = _shared_anchors(everywhere)
+    with_salt = partial(salted, hot=counted_hot_keys(shared, ["anchor"]), keys=["anchor"])
+    occurrences = scratch_table(
+        with_salt(everywhere, is_left=True).join(
+            with_salt(shared, is_left=False), ["anchor", "salt"], "left_semi"
+        )
+    )
     distinct = scratch_table(
         summarize(
             occurrences,
@@ -89,16 +99,17 @@ def remove_repeated_passages(
         .groupBy(F.pmod("anchor", F.lit(shards)))
         .applyInArrow(lambda shard: _locate(shard, window), _MATCHES)
     )
+    located = occurrences.join(with_salt(matches, is_left=False), [*_STRETCH, "salt"])
     repeats = summarize(
-        occurrences.join(matches, _STRETCH).where("origin < doc_id"),
+        located.where("origin < doc_id"),
         _DOCUMENT,
         "collect_set(struct(start + offset AS start, length AS size)) AS spans",
     )
     return texts.join(repeats, _DOCUMENT, "left").mapInArrow(_cut_texts, _RESULT)
 
 
-def _shared_stretches(texts: DataFrame, sizes: _Sizes, most_variants: int) -> DataFrame:
-    """Every occurrence of a stretch whose anchor is in several documents.
+def _all_stretches(texts: DataFrame, sizes: _Sizes, most_variants: int) -> DataFrame:
+    """Every occurrence of every stretch.
 
     An anchor is crowded if it sits in over `most_variants` different stretches, as boilerplate
     does. Its windows are then anchored by their own hashes, which spreads them over all shards.
@@ -116,9 +127,15 @@ def _shared_stretches(texts: DataFrame, sizes: _Sizes, most_variants: int) -> Da
         .orderBy(F.desc("variants"), "anchor")
         .limit(_MOST_CROWDED_ANCHORS)
     )
-    everywhere = scratch_table(stretches(crowded.toArrow()["anchor"].to_numpy()))
-    anchors = summarize(everywhere, ["anchor"], "min(doc_id) < max(doc_id) AS is_shared")
-    return scratch_table(attach(everywhere, anchors.where("is_shared"), ["anchor"], "left_semi"))
+    return scratch_table(stretches(crowded.toArrow()["anchor"].to_numpy()))
+
+
+def _shared_anchors(stretches: DataFrame) -> DataFrame:
+    """Each `anchor` that is in several documents, with the `count` of its stretches."""
+    anchors = summarize(
+        stretches, ["anchor"], "count(*) AS count", "min(doc_id) < max(doc_id) AS is_shared"
+    )
+    return scratch_table(anchors.where("is_shared").drop("is_shared"))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -53,11 +53,16 @@ def test_texts_of_two_words_overlap_in_every_way(spark, window, shard_stretches)
 def test_boilerplate_in_every_document_crowds_no_anchor(spark):
     texts = [f"{prose(n, 45, 10**6)} {prose(0, 40)} {prose(-n, 45, 10**7)}" for n in range(1, 400)]
     docs = identified(documents(spark, list(enumerate(texts * 2)))).selectExpr("*", "0 AS version")
-    stretches = repeated_passages._shared_stretches(docs, repeated_passages._Sizes(50, 16), 16)
+    stretches = repeated_passages._all_stretches(docs, repeated_passages._Sizes(50, 16), 16)
     variants = stretches.select("anchor", "digest").distinct().groupBy("anchor").count()
     assert variants.selectExpr("max(count)").first()[0] < 150
 
 
+def test_a_passage_in_a_third_of_the_documents_is_found_under_every_salt(large_spark):
+    rows = [(n, f"{prose(n, 20)} {prose(-1, 70) * (n % 3 == 0)} end{n}") for n in range(2, 300)]
+    assert_as_brute_force(large_spark, rows, 50)
+
+
 def test_kept_text_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, " x\n\ny a  b\tc\nz\n")]
     result = remove_repeated_passages(documents(spark, rows), window=3)
