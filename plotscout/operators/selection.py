@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import to_geometry
 from plotscout.functions.sql import rounded
 from plotscout.functions.text import mentions
-from plotscout.operators.frames import attach, require_columns, require_unique
+from plotscout.operators.frames import attach, require_columns, require_unique, summarize
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
-from plotscout.operators.spatial import TOUCHES, Predicate, in_buffer, spatial_join, totals_nearby
+from plotscout.operators.spatial import (
+    TOUCHES,
+    Predicate,
+    distance_join,
+    in_buffer,
+    spatial_join,
+    totals_nearby,
+)
 from plotscout.rules import DEFAULT_RULES, RADII, Profiles, SitingRules
 from plotscout.runtime import concurrently
 
@@ -186,10 +193,18 @@ class Selection:
         return replace(clear, rows=clear.rows.withColumn("dist", capped))
 
     def eligible(self) -> Layer:
-        """The parcels in open zones with no service close by, with `n_zones`."""
-        on, reach = [*self.scope, *self.rules.keys], self.rules.widest("parcel_radius")
-        measured = with_nearest_distance(self.zoned(), self.services, reach, on)
-        return measured.where(f"dist IS NULL OR dist > {self.rules.sql('parcel_radius')}")
+        """The parcels in open zones with no service close by, with `n_zones`; not for profiles.
+
+        Both tests yield only keys, so no outline is grouped on.
+        """
+        scope, key = self.scope, [*self.scope, "gid"]
+        outlines = self.parcels.select(*key)
+        zones, services = (each.merge_copies(by=scope) for each in (self.open_zones, self.services))
+        touching = spatial_join(outlines, zones, on=scope)
+        close = distance_join(outlines, services, self.rules.parcel_radius, on=scope)
+        zoned = summarize(touching, key, "sum(other_copies) AS n_zones")
+        clear = attach(zoned, close.select(key).distinct(), key, "left_anti")
+        return self.parcels.with_rows(attach(self.parcels.rows, clear, key))
 
     def catchments(
         self,
