@@ -90,8 +90,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to `documents`, writing each result to the shared folder as Parquet."""
+    """Applies the stages to `documents`, writing each result to the shared folder as Parquet.
+
+    The session's batch sizes are afterwards as they were before.
+    """
+    unset = [name for name in SMALL_BATCHES if spark.conf.get(name, None) is None]
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    try:
+        for _, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir))
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
     return docs

@@ -38,7 +38,10 @@ def test_each_stage_removes_only_what_it_is_for(spark, tmp_path):
     assert TOKENIZER.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) == "mail [EMAIL] now"
 
 
-def test_an_empty_table(spark, tmp_path):
+def test_an_empty_table_and_the_settings_left_behind(spark, tmp_path):
     write_labels(tmp_path, [], [])
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    session, (unset, chosen) = spark.newSession(), corpus_pipeline.SMALL_BATCHES
+    session.conf.set(chosen, "99")
+    assert corpus_pipeline.run(session, str(tmp_path)).collect() == []
+    assert (session.conf.get(unset, None), session.conf.get(chosen)) == (None, "99")
