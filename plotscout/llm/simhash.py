@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from plotscout.llm.arrays import bounds_of, flat_bytes, mix, owners, ranges
-from plotscout.llm.documents import deal, identified, keep_ids
+from plotscout.llm.documents import deal, identified, keep_ids, stored_with_serials
 from plotscout.llm.text import sliced, split
 from plotscout.operators.components import connected_components, merge_roots
-from plotscout.operators.frames import attach, summarize
+from plotscout.operators.frames import summarize
+from plotscout.operators.skew import attach_salted, counted_hot_keys, salted
 from plotscout.runtime import scratch_table
 
 _SEED = 42
@@ -59,7 +60,7 @@ def near_duplicates(
     """
     if shingle_words < 1 or not 0 < segment_bits <= 32 or 64 % segment_bits:
         raise ValueError("A shingle needs a word, and segments must divide 64 bits evenly")
-    fingerprinted = scratch_table(
+    fingerprinted = stored_with_serials(
         identified(docs).mapInArrow(
             partial(_fingerprints, shingle_words=shingle_words), "doc_id long, fingerprint long"
         )
@@ -70,11 +71,11 @@ def near_duplicates(
         connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"
     )
     names = summarize(linked, ["component"], "min(first_id) AS component_id")
-    named = attach(linked, names, ["component"]).select("fingerprint", "component_id")
+    named = attach_salted(linked.drop("first_id"), names, ["component"], by="fingerprint")
     classes = distinct.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(component_id, first_id) AS component_id"
     )
-    return attach(fingerprinted, classes, ["fingerprint"])
+    return attach_salted(fingerprinted, classes, ["fingerprint"], by="serial").drop("serial")
 
 
 def drop_near_duplicates(
@@ -123,12 +124,14 @@ def spanning_links(
             partial(_cells, segment_bits=segment_bits, grids=grids), "cell long, fingerprint long"
         )
     )
-    sizes = summarize(cells, ["cell"], f"ceil(count(*) / {tile_rows:d}) AS slices")
+    sizes = cells.groupBy("cell").count().selectExpr("*", f"ceil(count / {tile_rows:d}) AS slices")
     crowded = scratch_table(sizes.where("slices > 1"))
     (slice_copies,) = crowded.selectExpr("coalesce(sum(slices * slices), 0)").first()
+    hot = counted_hot_keys(crowded, ["cell"])
     # A crowded cell is cut into slices, and every two slices meet in a tile.
     tiles = (
-        attach(cells, crowded, ["cell"], "left")
+        salted(cells, hot, ["cell"], is_left=True)
+        .join(salted(crowded, hot, ["cell"], is_left=False), ["cell", "salt"], "left")
         .selectExpr(
             "cell",
             "fingerprint",
