@@ -48,32 +48,43 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links between long nodes `a` and `b`: each `node` and its `component`.
+def component_leaders(links: DataFrame) -> DataFrame:
+    """For links between long nodes `a` and `b`: each `node` and its component's `leader`.
 
-    A component is named by its lowest node. Link a node to itself to include it on its own.
+    The leader is any one member, which spares a join where the caller has its own names for them.
     """
+    # However many links a node has, it gets just one root from each task that holds some.
+    by_root = "OVER (PARTITION BY node ORDER BY root)"
+    ranks = (f"first(root) {by_root} AS leader", f"row_number() {by_root} AS rank")
     passes = []
     while True:
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        local = materialize(
+        local = (
             both_ways.repartitionByRange("a", "b")
             .sortWithinPartitions("a")
             .mapInArrow(partial(_local_roots, seed=len(passes)), "node bigint, root bigint")
         )
-        passes.append(summarize(local, ["node"], "min(root) AS leader"))
-        clashes = local.join(passes[-1], "node").where("root != leader")
-        links, left = materialize_with(
-            clashes.selectExpr("root AS a", "leader AS b").distinct(), n="count(*)"
+        roots, found = materialize_with(
+            local.selectExpr("*", *ranks), clashes="count_if(root != leader)"
         )
-        if not left["n"]:
+        passes.append(roots.where("rank = 1").select("node", "leader"))
+        if not found["clashes"]:
             break
+        links = roots.where("root != leader").selectExpr("root AS a", "leader AS b").distinct()
 
     leaders = passes.pop()
     for earlier in reversed(passes):
         later = leaders.selectExpr("node AS leader", "leader AS final")
         leaders = attach_salted(earlier, later, ["leader"], by="node", how="left")
         leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
-    leaders = materialize(leaders)
+    return leaders
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between long nodes `a` and `b`: each `node` and its `component`.
+
+    A component is named by its lowest node. Link a node to itself to include it on its own.
+    """
+    leaders = materialize(component_leaders(links))
     names = summarize(leaders, ["leader"], "min(node) AS component")
     return attach_salted(leaders, names, ["leader"], by="node").drop("leader")
