@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from plotscout.llm.arrays import bounds_of, flat_bytes, mix, owners, ranges
 from plotscout.llm.documents import deal, identified, keep_ids, stored_with_serials
 from plotscout.llm.text import sliced, split
-from plotscout.operators.components import connected_components, merge_roots
+from plotscout.operators.components import component_leaders, merge_roots
 from plotscout.operators.frames import summarize
 from plotscout.operators.skew import attach_salted, counted_hot_keys, salted
 from plotscout.runtime import scratch_table
@@ -67,11 +67,10 @@ def near_duplicates(
     )
     distinct = scratch_table(summarize(fingerprinted, ["fingerprint"], "min(doc_id) AS first_id"))
     links = spanning_links(distinct, max_distance, segment_bits, grid_blocks, tile_rows)
-    linked = distinct.join(
-        connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"
-    )
-    names = summarize(linked, ["component"], "min(first_id) AS component_id")
-    named = attach_salted(linked.drop("first_id"), names, ["component"], by="fingerprint")
+    leaders = component_leaders(links).withColumnRenamed("node", "fingerprint")
+    linked = scratch_table(distinct.join(leaders, "fingerprint"))
+    names = summarize(linked, ["leader"], "min(first_id) AS component_id")
+    named = attach_salted(linked.drop("first_id"), names, ["leader"], by="fingerprint")
     classes = distinct.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(component_id, first_id) AS component_id"
     )
