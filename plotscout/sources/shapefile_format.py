@@ -66,10 +66,14 @@ class Field(NamedTuple):
             return "double" if self.decimals else "bigint" if self.width < 19 else "decimal(38,0)"
         return {"L": "boolean", "D": "date"}.get(self.kind, "string")
 
+    def cells(self, records: np.ndarray) -> list[bytes]:
+        """The field's part of each row of bytes."""
+        cells = np.ascontiguousarray(records[:, self.start : self.start + self.width])
+        return cells.view(f"S{self.width}").ravel().tolist() if self.width else [b""] * len(cells)
+
     def values(self, records: np.ndarray, encoding: str) -> list[str | None]:
         """The field's value in each row of bytes; a repeated value is parsed only once."""
-        cells = np.ascontiguousarray(records[:, self.start : self.start + self.width])
-        texts = cells.view(f"S{self.width}").ravel().tolist() if self.width else [b""] * len(cells)
+        texts = self.cells(records)
         parsed = {text: self.parse(text.decode(encoding)) for text in set(texts)}
         return [parsed[text] for text in texts]
 
@@ -114,6 +118,17 @@ def _main_header(file: pa.NativeFile, name: str) -> bytes:
     return header
 
 
+class _RingLayout(NamedTuple):
+    """Where each record's vertices lie in a block of bytes, and each ring's record and length."""
+
+    block: bytes
+    is_polygon: np.ndarray
+    vertices_at: np.ndarray
+    n_vertices: np.ndarray
+    row: np.ndarray
+    lengths: np.ndarray
+
+
 class Shapefile:
     """The headers of a set's three binary files. Damage raises one of `DECODING_ERRORS`."""
 
@@ -142,18 +157,34 @@ class Shapefile:
             raise ValueError("dbf fields do not fit its records")
         self.fields = list(fields.values())
 
-    def attributes(self, first: int, stop: int) -> tuple[np.ndarray, pa.Array]:
-        """The positions in the range of the records not deleted, and their values by field name."""
+    def check(self, first: int, stop: int) -> int:
+        """Counts the range's live records, and fails wherever decoding them would.
+
+        No vertex is decoded and no row of values is built.
+        """
+        self._ring_layout(first, stop)
+        live, records = self._live_rows(first, stop)
+        for field in self.fields:
+            for text in dict.fromkeys(field.cells(records)):
+                field.parse(text.decode(self.encoding))
+        return len(live)
+
+    def _live_rows(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in the range of the records not deleted, and their rows of bytes."""
         count = max(min(stop, self.n_rows) - first, 0)
         start = self.rows_start + min(first, self.n_rows) * self.row_bytes
         block = _read(self.dbf, start, count * self.row_bytes, "dbf")
         records = np.frombuffer(block, np.uint8).reshape(count, self.row_bytes)
         is_live = records[:, 0] == LIVE
         _require(is_live | (records[:, 0] == DELETED), first, "is neither live nor deleted")
-        live = np.flatnonzero(is_live)
+        return np.flatnonzero(is_live), records[is_live]
+
+    def attributes(self, first: int, stop: int) -> tuple[np.ndarray, pa.Array]:
+        """The positions in the range of the records not deleted, and their values by field name."""
+        live, records = self._live_rows(first, stop)
         values = np.empty((len(live), len(self.fields)), object)
         for column, field in enumerate(self.fields):
-            values[:, column] = field.values(records[live], self.encoding)
+            values[:, column] = field.values(records, self.encoding)
         names = pa.array([field.name for field in self.fields] * len(live), pa.string())
         starts = np.arange(len(live) + 1) * len(self.fields)
         return live, pa.MapArray.from_arrays(starts, names, pa.array(values.ravel(), pa.string()))
@@ -169,8 +200,7 @@ class Shapefile:
         low, high = (int(starts.min()), int((starts + lengths).max())) if count else (0, 0)
         return _read(self.shp, low, high - low, "shp"), starts - low, starts + lengths - low
 
-    def rings(self, first: int, stop: int) -> tuple[Rings, np.ndarray]:
-        """The rings of the range, a point being a ring of one vertex, and which are polygons."""
+    def _ring_layout(self, first: int, stop: int) -> _RingLayout:
         block, starts, stops = self._records(first, stop)
         shape_type = _numbers(block, starts, "<i4")
         is_point, is_polygon = np.isin(shape_type, POINT_TYPES), np.isin(shape_type, POLYGON_TYPES)
@@ -191,11 +221,15 @@ class Shapefile:
         lengths = np.diff(offsets(n_vertices)[row] + ring_start, append=n_vertices.sum())
         broken = row[(lengths < 1) | ((position == 0) != (ring_start == 0))]
         _require(np.bincount(broken) == 0, first, "has inconsistent rings")
+        return _RingLayout(block, is_polygon, vertices_at, n_vertices, row, lengths)
 
+    def rings(self, first: int, stop: int) -> tuple[Rings, np.ndarray]:
+        """The rings of the range, a point being a ring of one vertex, and which are polygons."""
+        block, is_polygon, vertices_at, n_vertices, row, lengths = self._ring_layout(first, stop)
         record, vertex = expand(n_vertices)
         at = vertices_at[record] + VERTEX_BYTES * vertex
         x, y = _numbers(block, at, "<f8"), _numbers(block, at + 8, "<f8")
-        return make_rings(x, y, lengths, row, len(starts)), is_polygon
+        return make_rings(x, y, lengths, row, len(is_polygon)), is_polygon
 
     def shapes(self, first: int, stop: int, packed: bool = False) -> dict[str, pa.Array]:
         """`kind`, `coords`, `n_shells`, `n_holes` and, if asked, the packed `rings` of the range.

@@ -109,7 +109,7 @@ def _open(parts: dict) -> Shapefile:
 
 
 def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
-    """Decodes the range of records that starts at `first`, and describes it or its damage."""
+    """Checks the range of records that starts at `first`, and describes it or its damage."""
     if missing := [name for name in BINARY_FILES if name not in parts]:
         return {"missing": ", ".join(missing)}
     if not encoding_of(parts.get("cpg")):
@@ -119,14 +119,13 @@ def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
         record_bytes = (shapefile.shp.size() + shapefile.dbf.size()) // count + 1
         stop = min(first + range_bytes // record_bytes + 1, count)
-        shapefile.rings(first, stop)
-        live, _ = shapefile.attributes(first, stop)
+        n_live = shapefile.check(first, stop)
     except DECODING_ERRORS as error:
         return {"error": str(error)}
     return {
         "stop": stop,
         "n_bytes": (stop - first) * record_bytes,
-        "n_live": len(live),
+        "n_live": n_live,
         "shape_type": shapefile.shape_type,
         "n_shapes": shapefile.n_shapes,
         "n_rows": shapefile.n_rows,

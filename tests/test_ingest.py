@@ -401,3 +401,27 @@ def test_sample_deliveries_load_whole_and_can_be_analysed(spark, data_dir, tmp_p
     runs = [Run(*(rows[town] for rows in layers)) for town in layers[0]]
     expected = [(s.gid, s.town_id, s.k, s.dist, s.pop, s.score) for run in runs for s in run.sites]
     assert_same_rows(site_scores_per_town(spark, str(tmp_path)).collect(), expected)
+
+
+def test_a_check_fails_exactly_where_decoding_does():
+    def outcome(read, files):
+        try:
+            return read(Shapefile(*map(pa.BufferReader, files), "UTF-8"))
+        except DECODING_ERRORS:
+            return "corrupt"
+
+    def decode(shapefile):
+        shapefile.shapes(0, 3)
+        return len(shapefile.attributes(0, 3)[0])
+
+    good, dice = delivery("", "zones", [ZONE, ZONE | {"deleted": True}, ZONE]), random.Random(3)
+    outcomes = set()
+    for _ in range(2000):
+        # Deliberate damage, made up for the test: one byte of one file is overwritten.
+        files = [bytearray(good[name]) for name in ("shp", "shx", "dbf")]
+        damaged = dice.choice(files)
+        damaged[dice.randrange(len(damaged))] = dice.randrange(256)
+        checked = outcome(lambda shapefile: shapefile.check(0, 3), files)
+        assert checked == outcome(decode, files)
+        outcomes.add(checked)
+    assert {2, "corrupt"} <= outcomes
