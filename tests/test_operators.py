@@ -12,7 +12,7 @@ from plotscout.functions.geometry import shape_area, stitched, to_geometry, unio
 from plotscout.operators import dissolve as dissolving
 from plotscout.operators import medians
 from plotscout.operators.clusters import density_clusters
-from plotscout.operators.components import connected_components
+from plotscout.operators.components import component_leaders, connected_components
 from plotscout.operators.contacts import pile_links, touching_groups
 from plotscout.operators.frames import attach
 from plotscout.operators.k_means import k_means
@@ -100,6 +100,17 @@ def test_components_of_long_chains_and_stars(large_spark):
     assert_same_rows(found.collect(), [*expected, (7000, 7000)])
 
 
+def test_repeated_links_over_many_tasks_give_each_node_one_leader(large_spark):
+    hub = [(0, n) for n in range(1, 300)]
+    ring = [(1000 + n, 1000 + (n + 1) % 40) for n in range(40)]
+    links = large_spark.createDataFrame((hub + ring) * 3, "a bigint, b bigint")
+    groups = plain_model.grouped(component_leaders(links).collect(), lambda row: row.leader)
+    members = {leader: sorted(row.node for row in rows) for leader, rows in groups.items()}
+    assert sorted(members.values()) == [list(range(300)), list(range(1000, 1040))]
+    assert all(leader in nodes for leader, nodes in members.items())
+    assert component_leaders(links.where("a < 0")).collect() == []
+
+
 def test_a_large_region_is_merged_in_bounded_runs_and_stitched_whole(spark, monkeypatch):
     def measured_runs(layer, keys):
         rows = runs(layer, keys)
