@@ -18,7 +18,6 @@ from plotscout.llm.toxicity.label_model import LabelModel, fit_label_model
 from plotscout.llm.toxicity.lexicons import learn_lexicons
 from plotscout.llm.toxicity.voters import Terms, Voters
 from plotscout.operators.frames import summarize
-from plotscout.runtime import scratch_table, temporary_folder
 
 
 class ToxicityModel(NamedTuple):
@@ -39,13 +38,11 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 30_000,
-    candidate_terms: int = 5000,
     settings: Ftrl = Ftrl(l1=0.2),
 ) -> ToxicityModel:
     """Learns to score toxicity from `labels` (`doc_id`, and `label`: 1 for toxic), however few.
 
-    1. Labelled documents add lexicons, chosen among their best `candidate_terms`, to the built-in
-       lexicon and pattern voters.
+    1. Labelled documents add lexicons to the built-in lexicon and pattern voters.
     2. All documents are voted on, and the label model is fitted to their patterns of votes.
     3. Its posteriors label a sample of documents for a linear classifier on words and votes.
 
@@ -53,9 +50,7 @@ def fit_toxicity_model(
     label, and conflicting labels of one id are averaged. Without labels the built-in voters alone
     supervise; without documents every text scores 0.5. Only `text` is an input of a score.
     """
-    with temporary_folder(docs.sparkSession) as folder:
-        labelled = scratch_table(labelled_sample(docs, labels, sample_rows), folder)
-        voters = Voters.including(learn_lexicons(labelled, candidate_terms))
+    voters = Voters.including(learn_lexicons(labelled_sample(docs, labels, sample_rows)))
 
     @F.arrow_udf("array<tinyint>")
     def votes_on(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Learns lexicons from labelled documents, for the languages and slang that no list covers.
 
-A *use* of a term is one distinct word in one text that has the term.
+A *use* of a term is one distinct word in one text that has the term. Copies of a text count once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plotscout.llm.text import sliced
 from plotscout.llm.toxicity.voters import TERM_LENGTHS, Terms
 from plotscout.operators.frames import summarize
+from plotscout.runtime import materialize, scratch_table, temporary_folder
 
 # A term qualifies if this share of its uses is in toxic texts, and the log-likelihood ratio
 # against that being chance reaches this value.
@@ -27,19 +28,32 @@ _BAGS = 4
 _COUNT_BYTES = 4 << 20
 
 
-def learn_lexicons(sample: DataFrame, candidate_terms: int) -> dict[str, np.ndarray]:
+def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
     """Lexicons from a bounded sample of `text` and `label`, as hashes of terms.
 
     There is one for each term length, and a few of any length from resampled documents. Each is a
     short list that explains the toxic texts, which leaves out the rare words that merely happen
-    to stand beside the abusive ones. They are drawn from the best `candidate_terms`.
+    to stand beside the abusive ones. They are drawn from all terms that qualify.
     """
-    texts = sample.selectExpr("text", "label >= 0.5 AS is_toxic")
-    candidates = _candidates(texts, candidate_terms).toArrow().sort_by("term")
+    with temporary_folder(sample.sparkSession) as folder:
+        return _lexicons(_distinct_texts(sample, folder))
+
+
+def _distinct_texts(sample: DataFrame, folder: str) -> DataFrame:
+    """Each `text` once, `is_toxic` by the mean label of its copies. Only digests are shuffled."""
+    stored = scratch_table(sample.withColumn("serial", F.monotonically_increasing_id()), folder)
+    digests = stored.selectExpr("sha2(text, 256) AS digest", "serial", "label")
+    kept = summarize(digests, ["digest"], "min(serial) AS serial", "avg(label) >= 0.5 AS is_toxic")
+    verdicts = F.broadcast(materialize(kept.drop("digest")))
+    return stored.join(verdicts, "serial").select("text", "is_toxic")
+
+
+def _lexicons(texts: DataFrame) -> dict[str, np.ndarray]:
+    candidates = _candidates(texts).toArrow().sort_by("term")
     if not len(candidates):
         return {}
     terms, lengths, clean = (column.to_numpy() for column in candidates.columns)
-    toxic = texts.where("is_toxic").distinct().selectExpr("text", "xxhash64(text) AS key")
+    toxic = texts.where("is_toxic").selectExpr("text", "xxhash64(text) AS key")
     found = toxic.mapInArrow(partial(_find_terms, terms), "key long, term long")
     found = found.groupBy("key", "term").count().toArrow()
     key, term, uses = (column.to_numpy() for column in found.columns)
@@ -51,8 +65,8 @@ def learn_lexicons(sample: DataFrame, candidate_terms: int) -> dict[str, np.ndar
     return {name: terms[_cover(text[at], term[at], uses[at], clean)] for name, at in parts.items()}
 
 
-def _candidates(texts: DataFrame, count: int) -> DataFrame:
-    """The `term`, `length` and `clean` uses of the terms that best set toxic texts apart."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The `term`, `length` and `clean` uses of all terms that set toxic texts apart."""
     (usual,) = texts.selectExpr("(count_if(is_toxic) + 1D) / (count(*) + 2)").first()
     counts = texts.mapInArrow(_count_uses, "term long, length int, toxic int, clean int")
     totals = summarize(counts, ["term", "length"], "sum(toxic) AS toxic", "sum(clean) AS clean")
@@ -61,8 +75,9 @@ def _candidates(texts: DataFrame, count: int) -> DataFrame:
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     evidence = toxic * F.log(share / usual) + against
     qualifies = (share >= max(LEAST_TOXIC_SHARE, usual)) & (evidence >= LEAST_EVIDENCE)
-    best = totals.where(qualifies).orderBy(evidence.desc(), "term").limit(count)
-    return best.select("term", "length", "clean")
+    # No term gains more in `_cover` than its toxic uses less its clean ones.
+    can_be_chosen = toxic - clean >= EXPLAINING_USES
+    return totals.where(qualifies & can_be_chosen).select("term", "length", "clean")
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

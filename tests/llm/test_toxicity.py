@@ -58,6 +58,33 @@ def test_slang_is_learned_in_forms_never_seen(model):
     assert (model.classifier.probabilities(pa.array(texts)) > 0.5).tolist() == [1] * 20 + [0] * 20
 
 
+def fit_beside_long_texts(spark, endings):
+    """Learns from slang, clean prose and one toxic text of 2,500 words, once with each ending."""
+    dice = random.Random(0)
+    long = " ".join("".join(dice.choices("bcdfhjmpqvwxz", k=10)) for _ in range(2500))
+    rows = [(abusive(n, SLANG), 1) if n % 40 == 0 else (prose(n, 60), 0) for n in range(1200)]
+    rows += [(f"{long} {ending}", 1) for ending in endings]
+    texts, known = zip(*rows)
+    docs = documents(spark, list(enumerate(texts)))
+    return fit_toxicity_model(docs, labels(spark, list(enumerate(known))))
+
+
+def finds_only_slang(model):
+    texts = [*(abusive(n, SLANG) for n in range(2000, 2020)), *(prose(n, 60) for n in range(20))]
+    return (model.classifier.probabilities(pa.array(texts)) > 0.5).tolist() == [1] * 20 + [0] * 20
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    once, copied = (fit_beside_long_texts(spark, ["idiot"] * copies) for copies in (1, 300))
+    assert finds_only_slang(copied)
+    assert copied.voters.terms.tolist() == once.voters.terms.tolist()
+    assert copied.voters.lexicons_of.tolist() == once.voters.lexicons_of.tolist()
+
+
+def test_thousands_of_stronger_terms_do_not_crowd_out_slang(spark):
+    assert finds_only_slang(fit_beside_long_texts(spark, [f"idiot {n}" for n in range(200)]))
+
+
 def test_clean_odd_rows_stay_as_they_are(spark, model):
     docs = documents(spark, [*odd_rows(), (1, abusive(1, SLANG))])
     assert_same_rows(model.drop_toxic(docs).collect(), docs.where("NOT doc_id <=> 1").collect())
