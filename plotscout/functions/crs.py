@@ -19,7 +19,7 @@ REGISTRY_TABLE = "coordinate_systems"
 class Crs(NamedTuple):
     """A coordinate system, by the parameters of EPSG Guidance Note 7-2. Angles are degrees.
 
-    `method` is plane, geographic, or a key of `projection.INVERSES`. Coordinates, false origin and
+    `method` is one of `reprojection.METHODS`. Coordinates, false origin and
     the range `xmin` to `ymax` are in units of `unit_metres`. The shift to WGS 84 is a position
     vector transformation in metres, arc-seconds and parts per million.
     """

@@ -81,14 +81,14 @@ def _plane_reader(points: bool):
     return project_geometry
 
 
-def to_plane(geometry: Column | str, points: bool, system: str | None = None) -> Column:
+def to_plane(geometry: Column | str, points: bool, placed: str | None = None) -> Column:
     """A stored geometry in the plane, as a struct of `fault`, the `BOUNDS` and `shape`.
 
     `points` says whether a Point or a (Multi)Polygon is required. A null srid means the plane.
     For an unusable geometry `fault` names what is wrong and the other fields are null. The
-    column named by `system` describes any srid outside the WGS 84 family, as a struct of `Crs`.
+    column named by `placed`, from `with_plane_vertices`, serves srids beyond the WGS 84 family.
     """
-    return _plane_reader(points)(geometry, *([system] if system else []))
+    return _plane_reader(points)(geometry, *([placed] if placed else []))
 
 
 @F.arrow_udf(COORDS)

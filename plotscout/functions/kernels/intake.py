@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plotscout.functions.crs import PLANE_LIMIT, PLANE_SRID, Crs, wgs84_crs
-from plotscout.functions.kernels.projection import METHODS, to_plane
+from plotscout.functions.crs import PLANE_LIMIT, PLANE_SRID, wgs84_crs
+from plotscout.functions.kernels.projection import to_plane
 from plotscout.functions.kernels.shapes import Rings, expand, make_rings, with_roles
 
 # What can make a geometry unusable. The first that applies names it.
@@ -48,28 +48,35 @@ def _ill_formed(rings: Rings, points: bool) -> np.ndarray:
 
 
 def read_geometry(
-    geometry: pa.Array, points: bool, systems: pa.Array | None = None
+    geometry: pa.Array, points: bool, placed: pa.Array | None = None
 ) -> tuple[pa.Array, Rings]:
     """Each row's fault, null if it is usable, and the usable shapes in the plane.
 
-    `systems` holds the `Crs` of the rows whose srid is a registered one.
+    `placed` holds the vertices of the rows that are already projected, and null for the others.
     """
     kind, srid, coords = (pc.struct_field(geometry, name) for name in ("kind", "srid", "coords"))
     kinds = pa.array(["Point"] if points else ["Polygon", "MultiPolygon"], kind.type)
     wrong_kind = ~pc.is_in(kind, kinds).to_numpy(zero_copy_only=False)
     srid = srid.fill_null(PLANE_SRID).to_numpy()
     rings, malformed = stored_rings(coords)
+    has_rings = ~malformed
     malformed |= _ill_formed(rings, points)
 
     unknown, out_of_range = np.zeros((2, len(srid)), bool)
     vertex_row = np.repeat(rings.row, rings.lengths())
-    for code, first in zip(*np.unique(srid, return_index=True)):
-        registered = None if systems is None else systems[first].as_py()
-        crs = Crs(**registered) if registered else wgs84_crs(int(code))
-        if crs is None or crs.method not in METHODS:
-            unknown |= srid == code
+    pending = np.ones(len(srid), bool)
+    if placed is not None:
+        pending = placed.is_null().to_numpy(zero_copy_only=False)
+        vertex, moved = np.flatnonzero(~pending[vertex_row]), placed.filter(has_rings).flatten()
+        x, y = (pc.struct_field(moved, axis).to_numpy(zero_copy_only=False) for axis in "xy")
+        rings.x[vertex], rings.y[vertex] = x, y
+        out_of_range[vertex_row[vertex[~(np.isfinite(x) & (np.abs(y) <= PLANE_LIMIT))]]] = True
+    for code in np.unique(srid[pending]):
+        crs, stored_in = wgs84_crs(int(code)), pending & (srid == code)
+        if crs is None:
+            unknown |= stored_in
             continue
-        vertex = np.flatnonzero((srid == code)[vertex_row])
+        vertex = np.flatnonzero(stored_in[vertex_row])
         x, y = rings.x[vertex], rings.y[vertex]
         fits = (crs.xmin <= x) & (x <= crs.xmax) & (crs.ymin <= y) & (y <= crs.ymax)
         with np.errstate(all="ignore"):

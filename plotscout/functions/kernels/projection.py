@@ -1,4 +1,4 @@
-"""Coordinates from any described system to the plane (EPSG:3857), and back to degrees.
+"""Coordinates from the WGS 84 family to the plane (EPSG:3857), and back to degrees.
 
 Latitudes are handled as isometric latitudes, which is what conformal projections work in.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from plotscout.functions.crs import EARTH_RADIUS, WGS84, Crs
+from plotscout.functions.crs import EARTH_RADIUS, Crs
 
 # Krüger's series for the inverse transverse Mercator projection, as coefficients of n to n^6
 # (Karney, "Transverse Mercator with an accuracy of a few nanometers", 2011).
@@ -21,7 +21,6 @@ KRUEGER_SERIES = (
 )
 # Each fixed-point step gains over two digits, so this many reach double precision.
 REFINEMENTS = 7
-_DATUM = ("semi_major", "inverse_flattening", "dx", "dy", "dz", "rx", "ry", "rz", "ppm")
 
 Pair = tuple[np.ndarray, np.ndarray]
 
@@ -42,28 +41,6 @@ def _geodetic(isometric: np.ndarray, crs: Crs) -> np.ndarray:
     return np.arctan(np.sinh(spherical))
 
 
-def _parallel_radius(latitude: np.ndarray, crs: Crs) -> np.ndarray:
-    return np.cos(latitude) / np.sqrt(1 - (_eccentricity(crs) * np.sin(latitude)) ** 2)
-
-
-def _zone_area(sine: np.ndarray, crs: Crs) -> np.ndarray:
-    """The q of equal-area projections: the area up to a parallel, in units of pi a²."""
-    e = _eccentricity(crs)
-    return (1 - e * e) * (sine / (1 - (e * sine) ** 2) + np.arctanh(e * sine) / e)
-
-
-def _from_zone_area(area: np.ndarray, crs: Crs) -> np.ndarray:
-    e2, sine = _eccentricity(crs) ** 2, area / 2
-    for _ in range(REFINEMENTS):
-        sine = sine + (area - _zone_area(sine, crs)) * (1 - e2 * sine**2) ** 2 / (2 - 2 * e2)
-    return _isometric(np.arcsin(sine), crs)
-
-
-def _from_mercator(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
-    radius = crs.scale_factor * crs.semi_major
-    return east / radius, north / radius
-
-
 def _from_transverse_mercator(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
     n = 1 / (2 * crs.inverse_flattening - 1)
     radius = crs.scale_factor * crs.semi_major / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
@@ -78,100 +55,18 @@ def _from_transverse_mercator(east: np.ndarray, north: np.ndarray, crs: Crs) ->
     return np.arctan2(across, np.cos(up)), np.arcsinh(np.sin(up) / np.hypot(across, np.cos(up)))
 
 
-def _from_lambert_conic(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
-    parallels = np.radians([crs.lat_1, crs.lat_2])
-    width = _parallel_radius(parallels, crs)
-    first, second = _isometric(parallels, crs)
-    tangent = first == second
-    cone = np.sin(parallels[0]) if tangent else np.log(width[0] / width[1]) / (second - first)
-    at_equator = crs.scale_factor * crs.semi_major * width[0] * np.exp(cone * first) / cone
-    at_origin = at_equator * np.exp(-cone * _isometric(np.radians(crs.lat_0), crs))
-    east, south = east / at_equator, (at_origin - north) / at_equator
-    return np.arctan2(east, south) / cone, -np.log(np.hypot(east, south)) / cone
-
-
-def _from_albers(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
-    parallels = np.radians([crs.lat_1, crs.lat_2, crs.lat_0])
-    squares, areas = _parallel_radius(parallels, crs) ** 2, _zone_area(np.sin(parallels), crs)
-    tangent = crs.lat_1 == crs.lat_2
-    cone = np.sin(parallels[0]) if tangent else (squares[0] - squares[1]) / (areas[1] - areas[0])
-    constant, scale = squares[0] + cone * areas[0], cone / crs.semi_major
-    east, south = east * scale, np.sqrt(constant - cone * areas[2]) - north * scale
-    area = (constant - east**2 - south**2) / cone
-    return np.arctan2(east, south) / cone, _from_zone_area(area, crs)
-
-
-def _around(centre_sine: float, east: np.ndarray, north: np.ndarray, up: np.ndarray) -> Pair:
-    """Longitude and sine of latitude of unit vectors, given in the frame of a point on a sphere."""
-    cosine = np.sqrt(1 - centre_sine**2)
-    return np.arctan2(east, up * cosine - north * centre_sine), up * centre_sine + north * cosine
-
-
-def _from_lambert_azimuthal(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
-    origin, to_pole = np.radians(crs.lat_0), _zone_area(1.0, crs)
-    radius, centre = np.sqrt(to_pole / 2), _zone_area(np.sin(origin), crs) / to_pole
-    ring = radius * np.sqrt(1 - centre**2)
-    stretch = _parallel_radius(origin, crs) / ring if ring else 1.0
-    x, y = np.array([east / stretch, north * stretch]) / (2 * radius * crs.semi_major)
-    level = 2 * np.sqrt(1 - x * x - y * y)
-    longitude, sine = _around(centre, x * level, y * level, 1 - 2 * (x * x + y * y))
-    return longitude, _from_zone_area(sine * to_pole, crs)
-
-
-def _from_oblique_stereographic(east: np.ndarray, north: np.ndarray, crs: Crs) -> Pair:
-    origin, e2 = np.radians(crs.lat_0), _eccentricity(crs) ** 2
-    radius = crs.semi_major * np.sqrt(1 - e2) / (1 - e2 * np.sin(origin) ** 2)
-    n = np.sqrt(1 + e2 * np.cos(origin) ** 4 / (1 - e2))
-    x, y = np.array([east, north]) / (2 * radius * crs.scale_factor)
-    level, centre = 2 / (1 + x * x + y * y), np.sin(origin) / n
-    longitude, sine = _around(centre, x * level, y * level, level - 1)
-    return longitude / n, _isometric(origin, crs) + (np.arctanh(sine) - np.arctanh(centre)) / n
-
-
-# From metres east and north of the origin to longitude from its meridian and isometric latitude.
-INVERSES = {
-    "mercator": _from_mercator,
-    "transverse_mercator": _from_transverse_mercator,
-    "lambert_conic": _from_lambert_conic,
-    "albers": _from_albers,
-    "lambert_azimuthal": _from_lambert_azimuthal,
-    "oblique_stereographic": _from_oblique_stereographic,
-}
-METHODS = ("plane", "geographic", *INVERSES)
-
-
-def _to_wgs84(longitude: np.ndarray, latitude: np.ndarray, crs: Crs) -> Pair:
-    """Applies a datum's Helmert shift in earth-centred coordinates."""
-    e2 = _eccentricity(crs) ** 2
-    normal = crs.semi_major / np.sqrt(1 - e2 * np.sin(latitude) ** 2)
-    normal = normal * (1 + crs.ppm / 1e6)
-    from_axis, z = normal * np.cos(latitude), normal * (1 - e2) * np.sin(latitude)
-    x, y = from_axis * np.cos(longitude), from_axis * np.sin(longitude)
-    position, turn = np.column_stack([x, y, z]), np.radians([crs.rx, crs.ry, crs.rz]) / 3600
-    x, y, z = (position + np.cross(turn, position) + [crs.dx, crs.dy, crs.dz]).T
-
-    e2 = _eccentricity(WGS84) ** 2
-    for _ in range(REFINEMENTS):
-        sin = np.sin(latitude)
-        lift = e2 * WGS84.semi_major * sin / np.sqrt(1 - e2 * sin**2)
-        latitude = np.arctan2(z + lift, np.hypot(x, y))
-    return np.arctan2(y, x), latitude
-
-
 def to_plane(x: np.ndarray, y: np.ndarray, crs: Crs) -> Pair:
-    """Plane coordinates of points given in `crs`."""
+    """Plane coordinates of points given in a system of `wgs84_crs`."""
     if crs.method == "plane":
         return x, y
     if crs.method == "geographic":
         longitude, latitude = np.radians(x), np.radians(y)
     else:
         east, north = crs.unit_metres * np.array([x - crs.false_easting, y - crs.false_northing])
-        longitude, isometric = INVERSES[crs.method](east, north, crs)
+        longitude, isometric = _from_transverse_mercator(east, north, crs)
         longitude = longitude + np.radians(crs.lon_0)
         longitude -= 2 * np.pi * np.rint(longitude / (2 * np.pi))
         latitude = _geodetic(isometric, crs)
-    if any(getattr(crs, name) != getattr(WGS84, name) for name in _DATUM):
-        longitude, latitude = _to_wgs84(longitude, latitude, crs)
     return EARTH_RADIUS * longitude, EARTH_RADIUS * np.arcsinh(np.tan(latitude))
 
 

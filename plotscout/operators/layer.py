@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from plotscout.functions.crs import Crs
 from plotscout.functions.geometry import to_plane
+from plotscout.functions.reprojection import with_plane_vertices
 from plotscout.functions.sql import BOX, CENTRE_X, CENTRE_Y, OUTLINE, computed_once, fields_of
 from plotscout.operators.frames import per_feature, summarize
 from plotscout.runtime import materialize_with
@@ -22,17 +22,15 @@ _FEWEST_ROWS_PER_TASK = 2_000
 _AMPLE_ROWS_PER_TASK = 200_000
 
 
-def project(rows: DataFrame, points: bool = False, registry: DataFrame | None = None) -> DataFrame:
+def project(rows: DataFrame, points: bool = False, systems: DataFrame | None = None) -> DataFrame:
     """Adds `fault`, the bounds and `shape` in the plane to rows with a stored `geometry`.
 
-    Each geometry is joined to its coordinate system in `registry`, if there is one.
+    Each geometry is joined to its coordinate system in `systems`, from `prepare_systems`, if given.
     """
-    if registry is None:
+    if systems is None:
         return rows.select("*", fields_of(to_plane("geometry", points)))
-    systems = registry.selectExpr("srid AS _code", f"struct({', '.join(Crs._fields)}) AS _system")
-    described = rows.join(systems, rows["geometry.srid"] == systems["_code"], "left")
-    projected = described.select("*", fields_of(to_plane("geometry", points, "_system")))
-    return projected.drop("_code", "_system")
+    placed = with_plane_vertices(rows, systems, "_placed")
+    return placed.select("*", fields_of(to_plane("geometry", points, "_placed"))).drop("_placed")
 
 
 def usable(rows: DataFrame, *columns: str, points: bool = False) -> DataFrame:

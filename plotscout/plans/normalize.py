@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plotscout.functions.crs import PLANE_SRID, REGISTRY_TABLE
 from plotscout.functions.geometry import shape_perimeter, to_geometry
+from plotscout.functions.reprojection import prepare_systems
 from plotscout.functions.sql import BOX, OUTLINE, coords_box, vertex_count
 from plotscout.operators.frames import stack
 from plotscout.operators.layer import project
@@ -22,9 +23,9 @@ _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
 _FINDINGS = ("_srid", "_n_polygons", "_n_vertices", "fault", *OUTLINE)
 
 
-def _in_plane(rows: DataFrame, layer: str, registry: DataFrame | None, strict: bool) -> DataFrame:
+def _in_plane(rows: DataFrame, layer: str, systems: DataFrame | None, strict: bool) -> DataFrame:
     """A layer's rows with the `_FINDINGS`; only the unusable ones keep their stored geometry."""
-    projected = project(rows, holds_points(layer), registry).selectExpr(
+    projected = project(rows, holds_points(layer), systems).selectExpr(
         "* EXCEPT (geometry)",
         "geometry.srid AS _srid",
         "array_size(geometry.coords) AS _n_polygons",
@@ -49,7 +50,8 @@ def normalize(
 
     With `strict`, a wrong kind or unknown srid raises ValueError before anything is written.
     """
-    jobs = (partial(_in_plane, *named, registry, strict) for named in zip(tables, names))
+    systems = None if registry is None else prepare_systems(registry)
+    jobs = (partial(_in_plane, *named, systems, strict) for named in zip(tables, names))
     projected = dict(zip(names, concurrently(target.spark, *jobs)))
 
     def of_all_layers(*columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plotscout.functions import crs
+from plotscout.functions import crs, reprojection
 from plotscout.functions.kernels import buffers, overlay, projection, relate, thinning
 from plotscout.functions.kernels.intake import read_geometry
 from plotscout.functions.kernels.shapes import nested, pack, unpack
@@ -194,6 +194,14 @@ TEXAS = 27 + 50 / 60, -99, 28 + 23 / 60, 30 + 17 / 60, 1, 2e6, 0, 1200 / 3937
 DUTCH = 52.15616055555555, 5.38763888888889, 0, 0, 0.9999079, 155_000, 463_000
 
 
+def reprojected(spark, system, x, y):
+    registry = spark.createDataFrame(pa.Table.from_pylist([{"srid": 1, **system._asdict()}]))
+    stored = pa.table({"geometry": pa.array([tables.point(x, y) | {"srid": 1}], tables.GEOMETRY)})
+    systems = reprojection.prepare_systems(registry)
+    placed = reprojection.with_plane_vertices(spark.createDataFrame(stored), systems, "plane")
+    return placed.collect()[0].plane[0][:2]
+
+
 # Worked examples from the Ordnance Survey's coordinate guide, EPSG Guidance Note 7-2 and Snyder's
 # "Map Projections: A Working Manual".
 @pytest.mark.parametrize(
@@ -223,16 +231,16 @@ DUTCH = 52.15616055555555, 5.38763888888889, 0, 0, 0.9999079, 155_000, 463_000
         ),
     ],
 )
-def test_published_projection_examples(monkeypatch, system, stored, degrees, tolerance):
-    monkeypatch.setattr(projection, "_to_wgs84", lambda *on_own_datum: on_own_datum[:2])
-    plane = projection.to_plane(*np.array([stored]).T, system)
+def test_published_projection_examples(spark, monkeypatch, system, stored, degrees, tolerance):
+    monkeypatch.setattr(reprojection, "_to_wgs84", lambda: [])
+    plane = reprojected(spark, system, *stored)
     assert np.ravel(projection.to_degrees(*plane)) == pytest.approx(degrees, abs=tolerance)
 
 
-def test_a_published_datum_shift():
+def test_a_published_datum_shift(spark):
     shift = {"dx": 446.448, "dy": -125.157, "dz": 542.06, "rx": 0.15, "ry": 0.247, "rz": 0.842}
     system = BRITISH_GRID._replace(**shift, ppm=-20.489)
-    plane = projection.to_plane(np.array([651409.903]), np.array([313177.270]), system)
+    plane = reprojected(spark, system, 651409.903, 313177.270)
     assert np.ravel(projection.to_degrees(*plane)) == pytest.approx((1.716052, 52.657979), abs=2e-6)
 
 
