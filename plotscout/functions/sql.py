@@ -19,6 +19,11 @@ def number(value: float | str) -> str:
     return value if isinstance(value, str) else f"{float(value)!r}D"
 
 
+def quoted(name: str) -> str:
+    """A column's name, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def rounded(value: str) -> str:
     """A sort key under which distances, shares and scores tie if they agree to four decimals."""
     return f"rint(({value}) * 10000D)"

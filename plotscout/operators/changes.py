@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import GEOMETRY_TYPE
+from plotscout.operators.merging import KeyedTable
 from plotscout.operators.ordering import top_k
 from plotscout.runtime import materialize_with
 from plotscout.sources.namespace import Namespace
@@ -72,15 +74,12 @@ SERVICE_FEED = Feed(
 def quarantine_changes(store: Namespace, feed: Feed, changes: DataFrame) -> None:
     """Adds the invalid changes, each once and with its fault, to the feed's quarantine table."""
     invalid = changes.selectExpr("*", f"{feed.fault} AS fault").where("fault IS NOT NULL")
-    store.upsert(f"{feed.table}_quarantine", invalid.dropDuplicates(["change_id"]), ["change_id"])
+    quarantine = KeyedTable(store, f"{feed.table}_quarantine", ["change_id"])
+    quarantine.upsert(invalid.dropDuplicates(["change_id"]))
 
 
 def merge_changes(
-    store: Namespace,
-    table: str,
-    feed: Feed,
-    changes: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame],
+    table: KeyedTable, feed: Feed, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Applies changes to a stored table with one row per gid, whatever order they come in.
 
@@ -91,35 +90,35 @@ def merge_changes(
     Args:
         to_rows: Makes the table's new rows from the surviving changes.
     """
-    ledger = f"{table}_applied"
+    ledger = KeyedTable(table.store, f"{table.name}_applied", ["gid"])
     latest = feed.last(changes)
-    resumed = store.exists(ledger)
+    resumed = ledger.exists()
     if resumed:
-        applied = store.read(ledger, near=feed.valid(changes))
+        applied = ledger.read(near=feed.valid(changes))
         applied = applied.selectExpr("gid", "struct(changed_at, change_id) AS applied")
         latest = latest.join(applied, "gid", "left")
         latest = latest.where("applied IS NULL OR struct(changed_at, change_id) > applied")
     latest, counts = materialize_with(latest.drop("applied"), n="count(*)")
     if counts["n"] or not resumed:
-        gids = latest.select("gid")
-        store.patch(table, gids, to_rows(feed.surviving(latest)))
-        store.patch(ledger, gids, latest.select("gid", "changed_at", "change_id"))
+        table.patch(latest, to_rows(feed.surviving(latest)))
+        ledger.patch(latest, latest.select("gid", "changed_at", "change_id"))
 
 
-def start_copy(store: Namespace, table: str, layer: DataFrame) -> None:
-    """Stores a copy of a layer for changes to be merged into, unless there already is one."""
-    if not store.exists(table):
-        rows = layer.selectExpr("*", "bigint(NULL) AS last_change_id")
-        store.patch(table, rows.select("gid"), rows)
+def layer_copy(store: Namespace, name: str, layer: DataFrame) -> KeyedTable:
+    """The stored copy of a layer that changes are merged into. The first call makes it."""
+    table = KeyedTable(store, name, ["gid"])
+    if not table.exists():
+        table.patch(layer, layer.withColumn("last_change_id", F.lit(None).cast("long")))
+    return table
 
 
-def merge_into_layer(store: Namespace, table: str, feed: Feed, changes: DataFrame) -> None:
+def merge_into_layer(table: KeyedTable, feed: Feed, changes: DataFrame) -> None:
     """Merges changes into a stored layer. Attributes that the feed lacks keep their values."""
 
     def to_rows(surviving: DataFrame) -> DataFrame:
-        unfed = store.read(table, near=surviving).drop(*feed.values, "last_change_id")
+        unfed = table.read(near=surviving).drop(*feed.values, "last_change_id")
         fed = surviving.selectExpr("gid", *feed.values, "change_id AS last_change_id")
         return fed.join(unfed.join(fed.select("gid"), "gid", "left_semi"), "gid", "left")
 
-    quarantine_changes(store, feed, changes)
-    merge_changes(store, table, feed, changes, to_rows)
+    quarantine_changes(table.store, feed, changes)
+    merge_changes(table, feed, changes, to_rows)

@@ -102,7 +102,7 @@ def reproject_any_crs(spark: SparkSession, source: str, output: str | None = Non
     registry = inputs.read(REGISTRY_TABLE)
     jobs = {"layers": partial(normalize, read_tables(spark, source, *LAYERS), target, registry)}
     if inputs.holds(SURVEY_TABLE):
-        survey, own = inputs.read(SURVEY_TABLE), Namespace(spark, target.location(SURVEY_TABLE))
+        survey, own = inputs.read(SURVEY_TABLE), target.child(SURVEY_TABLE)
         layers = {name: survey.where(f"layer = {name!r}").drop("layer") for name in LAYERS}
         layers["unassigned"] = survey.where(f"layer IS NULL OR layer NOT IN {LAYERS}")
         jobs[SURVEY_TABLE] = partial(normalize, layers.values(), own, registry, names=[*layers])

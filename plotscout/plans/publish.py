@@ -47,7 +47,7 @@ def spatial_tables_publish(
         namespace, table = name.split(".")
         encoded = rows.withColumn("geometry", (point_wkb if points else multi_polygon_wkb)("shape"))
         described = encoded.withMetadata("geometry", GEOMETRY_METADATA).drop("fault", *OUTLINE)
-        stored = Namespace(spark, top.location(namespace)).replace(table, described)
+        stored = top.child(namespace).replace(table, described)
         size, box = F.length("geometry").cast("long").alias("n_bytes"), wkb_box("geometry")
         return stored.select(F.lit(name).alias("table_name"), "gid", size, fields_of(box), *shown)
 

@@ -76,10 +76,8 @@ def site_scores_per_town(
     tables = [rows.where(wanted) for rows in read_tables(spark, source, *LAYERS)]
     sites = Selection.of(*tables, rules, scope=["town_id"]).candidates()
     rows = sites.select("gid", "town_id", "k", "dist", "pop", "score").hint("rebalance", "town_id")
-    store, table = Namespace.for_output(spark, output), "sites_by_town"
-    if towns is None:
-        return store.replace(table, rows, ["town_id"])
-    return store.replace_partitions(table, rows, "town_id", list(towns))
+    only = None if towns is None else [(town,) for town in towns]
+    return Namespace.for_output(spark, output).replace("sites_by_town", rows, ["town_id"], only=only)
 
 
 def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:

@@ -12,8 +12,8 @@ from plotscout.operators.changes import (
     PARCEL_FEED,
     SERVICE_FEED,
     Feed,
+    layer_copy,
     merge_into_layer,
-    start_copy,
 )
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable, with_centre
@@ -33,10 +33,9 @@ _MONTHS_PER_MASK = 32
 def parcels_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merges the land registry's upserts and deletes into a stored copy of the parcel layer."""
     parcels, changes = read_tables(spark, source, "parcels", PARCEL_FEED.table)
-    store = for_layer_copies(spark, source, output)
-    start_copy(store, "parcels", parcels)
-    merge_into_layer(store, "parcels", PARCEL_FEED, changes)
-    return with_centre(store.read("parcels")).select(
+    table = layer_copy(for_layer_copies(spark, source, output), "parcels", parcels)
+    merge_into_layer(table, PARCEL_FEED, changes)
+    return with_centre(table.read()).select(
         "gid", "town_id", "roll", "land_use", "appraisal", "x", "y", "last_change_id"
     )
 

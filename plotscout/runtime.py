@@ -80,6 +80,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, so that it means the same inside every task."""
     files, location = hadoop_path(spark, path)

@@ -23,8 +23,8 @@ BROADCAST_BYTES = Setting("spark.plotscout.broadcastBytes", 128 << 20)
 HOT_KEY_ROWS = Setting("spark.plotscout.hotKeyRows", 50_000)
 # The pairs of one join key beyond which its rows are split among tasks.
 HOT_KEY_PAIRS = Setting("spark.plotscout.hotKeyPairs", 25_000_000)
-# The partitions of a new table that is changed by key. A change rewrites those that it touches.
-KEY_BUCKETS = Setting("spark.plotscout.keyBuckets", 16)
+# The keys in one partition of a new table that is changed by key. A change rewrites its partition.
+KEY_RANGE = Setting("spark.plotscout.keyRange", 65_536)
 # The part of a fixed layer that a stream reads for each place in a batch.
 REGION_BYTES = Setting("spark.plotscout.regionBytes", 32 << 20)
 # The shapes that are merged in one go.

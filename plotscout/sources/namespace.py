@@ -1,46 +1,30 @@
-"""Namespaces: folders of plain tables, each at `<namespace>/<name>` for any tool to read.
+"""Namespaces: folders of plain tables, each at `<namespace>/table-name=<name>` for any tool to read.
 
-Spark's overwrite mode drops a table before it computes the new one. So new rows are first staged
-in full, and only then copied in: a run that fails leaves the earlier table as it was. Should the
-copy itself be cut short, `read` uses the staged rows and the next write finishes it. Only tables
-that were created here are ever overwritten, and each must have one writer at a time.
+A plain overwrite empties a table before it computes the new rows. So a table is written as one
+partition of its namespace, by a dynamic overwrite: Spark writes the rows once, to a hidden folder,
+and renames that into place after the last task has succeeded. A run that fails before then leaves
+the earlier table as it was. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Sequence
-from contextlib import closing
-from typing import NamedTuple
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plotscout.operators.frames import matching, stack
-from plotscout.runtime import fresh_folder, hadoop_path, materialize, qualified, scratch_table
-from plotscout.settings import KEY_BUCKETS
+from plotscout.functions.sql import quoted
+from plotscout.runtime import concurrently, fresh_folder, hadoop_path, path_exists, qualified
 
-# The partition column of tables that are changed by key.
-BUCKET = "key_bucket"
+# The partition column whose values are table names. No dBASE field can be called that.
+TABLE = "table-name"
 
-
-class _Layout(NamedTuple):
-    """What the files of an empty or partitioned table cannot tell, and any unfinished copy."""
-
-    schema: dict
-    partition_by: Sequence[str] = ()
-    kind: str = "parquet"
-    key: Sequence[str] = ()
-    buckets: int = 0
-    staged: str | None = None
-    staged_partitions: Sequence[int] | None = None
-
-    @property
-    def bucket(self) -> Column:
-        as_text = (F.col(name).cast("string") for name in self.key)  # an int hashes like a long
-        return F.pmod(F.xxhash64(*as_text), F.lit(self.buckets)).alias(BUCKET)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITES_AT_ONCE = 16
 
 
 class Namespace:
@@ -58,140 +42,93 @@ class Namespace:
         """The namespace at `path`, or a new one in the shared scratch folder."""
         return cls(spark, path or fresh_folder(spark, "results"))
 
-    def exists(self, name: str) -> bool:
-        """Whether a write of this table has been completed."""
-        return self._layout(name) is not None
-
-    def location(self, name: str) -> str:
-        return f"{self.path}/{name}"
+    def child(self, name: str) -> Namespace:
+        """The namespace in a folder of this one."""
+        return Namespace(self.spark, f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The namespace's path with its file system spelled out, for use inside tasks."""
         return qualified(self.spark, self.path)
 
+    def location(self, name: str, partition: Mapping[str, object] | None = None) -> str:
+        """The folder of a table, or of the partition with the given numbers or plain words."""
+        steps = {TABLE: name, **(partition or {})}
+        folders = (f"{key}={_NULL_PARTITION if v is None else v}" for key, v in steps.items())
+        return "/".join([self.path, *folders])
+
+    def exists(self, name: str) -> bool:
+        """Whether a table of that name has been written here."""
+        return path_exists(self.spark, self.location(name))
+
     def holds(self, name: str) -> bool:
         """Whether there is a table of that name, whoever wrote it."""
-        return any(self._exists(self.location(name) + suffix) for suffix in ("", ".parquet"))
-
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table; of one stored by key, only the buckets that the keys in `near` fall into."""
-        layout, plain = self._layout(name), self.location(name)
-        if layout is None:
-            suffixed = f"{plain}.parquet"
-            return self.spark.read.parquet(suffixed if self._exists(suffixed) else plain)
-        rows = self._load(name, layout)
-        if near is not None:
-            rows = rows.where(F.col(BUCKET).isin(_values(near, layout.bucket)))
-        return rows.drop(BUCKET)
+        return path_exists(self.spark, self._find(name))
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), kind: str = "parquet"
-    ) -> DataFrame:
-        """Replaces a table and returns it as read back; `kind` is a Spark file format."""
-        self._write(name, rows, _Layout(rows.schema.jsonValue(), partition_by, kind))
-        return self.read(name)
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._find(name))
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Sequence[int]
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        kind: str = "parquet",
+        only: Iterable[Sequence] | None = None,
+        options: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Replaces the given partitions of a table, and returns the whole table."""
-        self._write(name, rows, _Layout(rows.schema.jsonValue(), [column]), values)
-        return self.read(name)
-
-    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Deletes the stored rows that match `keys` and inserts `rows`, which all must match.
+        """Replaces a table, and returns all of it as read back.
 
-        The first patch creates the table, partitioned by a hash of the key. Later ones read and
-        write only the buckets that they touch. Repeating a patch has no further effect.
+        Args:
+            partition_by: Columns to make folders by. These are renamed into place one by one.
+            kind: A Spark file format.
+            only: Replace just the partitions with these values, in which all rows must lie.
+            options: Options of the writer.
         """
-        layout, touched = self._layout(name), None
-        if layout is None:
-            layout = _Layout({}, [BUCKET], key=keys.columns, buckets=KEY_BUCKETS.get(self.spark))
-        elif layout.key != keys.columns:
-            raise ValueError(f"Table {name} is not stored by {', '.join(keys.columns)}")
-        elif touched := _values(keys, layout.bucket):
-            stored = self._load(name, layout).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            rows = stack([matching(stored, keys, "left_anti"), rows])
-        else:
-            return
-        rows = rows.select("*", layout.bucket).hint("rebalance", BUCKET)
-        self._write(name, rows, layout._replace(schema=rows.schema.jsonValue()), touched)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Inserts rows in place of the stored ones with the same key."""
-        rows = materialize(rows) if self.exists(name) else rows
-        self.patch(name, rows.select(*key), rows)
-
-    def _load(self, name: str, layout: _Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema)
-        parts = [self._staged(layout)] if layout.staged else []
-        if not layout.staged or layout.staged_partitions is not None:
-            rows = self.spark.read.format(layout.kind).schema(schema).load(self.location(name))
-            if layout.staged:
-                rows = rows.where(~F.col(*layout.partition_by).isin(layout.staged_partitions))
-            parts.append(rows)
-        return stack(parts).selectExpr(*(f"`{n.replace('`', '``')}`" for n in schema.names))
-
-    def _staged(self, layout: _Layout) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
-        return reader.parquet(self.location(layout.staged))
-
-    def _write(
-        self, name: str, rows: DataFrame, layout: _Layout, partitions: Sequence[int] | None = None
-    ) -> None:
-        earlier, folder = self._layout(name), self.location(name)
-        if earlier is None:
-            if self._exists(folder) and not self._exists(self._record(name)):
-                raise FileExistsError(f"{folder} was not created as a table of this namespace")
-            self._publish(name, None)
-            _overwrite(rows, folder, layout, "static")
-            self._publish(name, layout)
-            return
-        staged = f"_staging/{uuid.uuid4().hex}"
-        scratch_table(rows, self.location(staged))
-        if earlier.staged:
-            self._copy_in(name, earlier)
-        layout = layout._replace(staged=staged, staged_partitions=partitions)
-        self._publish(name, layout)
-        self._copy_in(name, layout)
-        files, own_folder = hadoop_path(self.spark, self.location(staged))
-        files.delete(own_folder, True)
-
-    def _copy_in(self, name: str, layout: _Layout) -> None:
-        rows, folder = self._staged(layout), self.location(name)
-        partitions = layout.staged_partitions
-        _overwrite(rows, folder, layout, "static" if partitions is None else "dynamic")
-        if partitions:  # a dynamic overwrite skips the partitions that get no rows
-            (column,) = layout.partition_by
-            for value in set(partitions) - set(_values(rows, F.col(column))):
-                rows.drop(column).limit(0).write.parquet(f"{folder}/{column}={value}", "overwrite")
-        self._publish(name, layout._replace(staged=None, staged_partitions=None))
-
-    def _publish(self, name: str, layout: _Layout | None) -> None:
-        files, record = hadoop_path(self.spark, self._record(name))
-        with closing(files.create(record, True)) as stream:
-            stream.write(json.dumps(layout and layout._asdict()).encode())
-
-    def _layout(self, name: str) -> _Layout | None:
-        files, record = hadoop_path(self.spark, self._record(name))
-        if not files.exists(record):
-            return None
-        with closing(files.open(record)) as stream:
-            fields = json.loads(bytes(stream.readAllBytes()))
-        return fields and _Layout(**fields)
-
-    def _record(self, name: str) -> str:
-        return f"{self.path}/_tables/{name}.json"
-
-    def _exists(self, path: str) -> bool:
-        files, location = hadoop_path(self.spark, path)
-        return files.exists(location)
-
-
-def _values(rows: DataFrame, partition: Column) -> list[int]:
-    return [value for (value,) in rows.select(partition).distinct().collect()]
-
-
-def _overwrite(rows: DataFrame, folder: str, layout: _Layout, partition_mode: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-    writer.format(layout.kind).partitionBy(*layout.partition_by).save(folder)
+        if path_exists(self.spark, f"{self.path}/{name}"):
+            raise FileExistsError(f"{self.path}/{name} is another tool's table of that name")
+        if TABLE in map(str.lower, rows.columns):
+            raise ValueError(f"No column can be called {TABLE}")
+        if self.exists(name) and self.partition_columns(name) != list(partition_by):
+            raise ValueError(f"Table {name} is partitioned by {self.partition_columns(name)}")
+
+        table = self.location(name)
+        replaced = [table]
+        if only is not None:
+            replaced = [self.location(name, dict(zip(partition_by, values))) for values in only]
+        earlier = data_files(self.spark, replaced)
+        writer = rows.withColumn(TABLE, F.lit(name)).write.partitionBy(TABLE, *partition_by)
+        writer.save(self.path, kind, "overwrite", partitionOverwriteMode="dynamic", **options or {})
+
+        # A dynamic overwrite skips the folders that get no rows. Their new content is empty.
+        skipped = earlier and earlier & data_files(self.spark, replaced)
+        empty = set(map(posixpath.dirname, skipped))
+        if not self.exists(name):
+            empty = {self.location(name, dict.fromkeys(partition_by))}
+        nothing = rows.drop(*partition_by).limit(0)
+        for folders in batched(empty, _WRITES_AT_ONCE):
+            writes = (partial(nothing.write.save, folder, kind, "overwrite") for folder in folders)
+            concurrently(self.spark, *writes)
+        return self.spark.read.load(table, kind, rows.schema).select(*map(quoted, rows.columns))
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which a stored table is divided into folders."""
+        columns, folder = [], self.location(name)
+        while True:
+            files, pattern = hadoop_path(self.spark, f"{folder}/*=*")
+            if not (found := files.globStatus(pattern)):
+                return columns
+            folder = found[0].getPath().toString()
+            columns.append(posixpath.basename(folder).partition("=")[0])
+
+    def _find(self, name: str) -> str:
+        places = (self.location(name), f"{self.path}/{name}.parquet")
+        return next(filter(partial(path_exists, self.spark), places), f"{self.path}/{name}")
+
+
+def data_files(spark: SparkSession, folders: Iterable[str]) -> set[str]:
+    """The files that Spark would read below those of the folders that exist."""
+    present = [folder for folder in folders if path_exists(spark, folder)]
+    if not present:
+        return set()
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return set(map(unquote, listing.inputFiles()))

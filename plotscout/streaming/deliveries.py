@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.operators.frames import matching, summarize
+from plotscout.operators.merging import KeyedTable
 from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, SLOT, current, rejected, validate
 from plotscout.sources.namespace import Namespace
@@ -21,16 +22,20 @@ DELIVERIES_TABLE, FEATURES_TABLE, FILES_FOLDER = "deliveries", "features", "deli
 
 
 def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
-    """Files a batch of deliveries, and loads those that are now their town's current layers."""
+    """Files a batch of deliveries, and loads those that are now their town's current layers.
+
+    Features are partitioned by town and layer, so a delivery rewrites no other's.
+    """
     scan = ShapefileScan.of(lay_out(batch, f"{store.uri()}/{FILES_FOLDER}"))
     validated = materialize(validate(scan).drop("fields"))
 
     def load() -> None:
         seen, slots = validated, validated.select(SLOT)
-        if store.exists(DELIVERIES_TABLE):
-            earlier = matching(store.read(DELIVERIES_TABLE, near=slots), slots)
+        log = KeyedTable(store, DELIVERIES_TABLE, SLOT)
+        if log.exists():
+            earlier = matching(log.read(near=slots), slots)
             seen = materialize(seen.unionByName(earlier.join(validated, "path", "left_anti")))
-        store.patch(DELIVERIES_TABLE, slots, seen)
+        log.patch(slots, seen)
         winners = current(seen).select("path")
         fresh = materialize(
             validated.join(winners, "path", "left_semi").select("path", "srid", *SLOT)
@@ -44,10 +49,10 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
             "attributes",
             "geometry",
         )
-        store.patch(FEATURES_TABLE, fresh.select(SLOT), features)
+        store.replace(FEATURES_TABLE, features, SLOT, only=fresh.select(SLOT).collect())
 
-    quarantine = partial(store.upsert, QUARANTINE_TABLE, rejected(validated), ["path"])
-    concurrently(batch.sparkSession, load, quarantine)
+    quarantine = KeyedTable(store, QUARANTINE_TABLE, ["town_id", "path"])
+    concurrently(batch.sparkSession, load, partial(quarantine.upsert, rejected(validated)))
 
 
 def stream_layer_deliveries(
@@ -56,7 +61,7 @@ def stream_layer_deliveries(
     """Keeps each town's stored layers at its newest sound delivery, and lists their state."""
     store = Namespace.for_output(spark, output)
     stream = read_stream(spark, source, "shapefiles", DELIVERY_SCHEMA)
-    run_stream(stream, store, FEATURES_TABLE, partial(apply_deliveries, store), every)
+    run_stream(stream, store, FEATURES_TABLE, lambda batch, _: apply_deliveries(store, batch), every)
 
     seen = store.read(DELIVERIES_TABLE)
     counts = summarize(

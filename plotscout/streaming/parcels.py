@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.operators.changes import PARCEL_FEED, merge_changes
 from plotscout.operators.layer import Layer, usable
+from plotscout.operators.merging import KeyedTable
 from plotscout.operators.regions import RegionalLayer
 from plotscout.operators.selection import Selection
 from plotscout.rules import DEFAULT_RULES, SitingRules
@@ -27,7 +26,7 @@ def stream_parcel_scoring(
 
     The other three layers are prepared and stored by region once, when the stream starts.
     """
-    store, table = Namespace.for_output(spark, output), "parcel_scores"
+    table = KeyedTable(Namespace.for_output(spark, output), "parcel_scores", ["gid"])
     fixed = Selection.of(None, *read_tables(spark, source, "zones", "blocks", "services"), rules)
     surroundings = [
         (RegionalLayer.of(fixed.open_zones), 0.0),
@@ -43,12 +42,9 @@ def stream_parcel_scoring(
             "gid", "change_id", "k IS NOT NULL AS is_candidate", "k", "score"
         )
 
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_changes(table, PARCEL_FEED, batch, score)
+
     changes = read_stream(spark, source, PARCEL_FEED.table, PARCEL_FEED.schema)
-    run_stream(
-        changes,
-        store,
-        table,
-        partial(merge_changes, store, table, PARCEL_FEED, to_rows=score),
-        every,
-    )
-    return store.read(table)
+    run_stream(changes, table.store, table.name, merge, every)
+    return table.read()

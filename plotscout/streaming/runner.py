@@ -22,10 +22,10 @@ def run_stream(
     stream: DataFrame,
     store: Namespace,
     table: str,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
-    """Passes each batch to `apply`, resuming where the last run into this table stopped.
+    """Passes each batch and its id to `apply`, resuming where the last run into this table stopped.
 
     A batch that was interrupted is passed again, so `apply` must be safe to repeat. The call
     returns when the input is used up. With an interval such as "1 minute" as `every`, it keeps
@@ -35,10 +35,10 @@ def run_stream(
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.path}/_streams/{table}")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
     if not store.exists(table):  # nothing has arrived yet, so create the tables empty
-        apply(store.spark.createDataFrame([], stream.schema))
+        apply(store.spark.createDataFrame([], stream.schema), 0)

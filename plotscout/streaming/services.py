@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotscout.functions.sql import utc_date
-from plotscout.operators.changes import SERVICE_FEED, merge_into_layer, start_copy
+from plotscout.operators.changes import SERVICE_FEED, layer_copy, merge_into_layer
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable, with_centre
+from plotscout.operators.merging import KeyedTable
 from plotscout.operators.regions import RegionalLayer
 from plotscout.operators.spatial import in_buffer, spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
@@ -33,16 +33,14 @@ def stream_service_registry(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keeps a stored copy of the service layer current, however late its changes arrive."""
-    store, table = for_layer_copies(spark, source, output), "services"
-    start_copy(store, table, read_table(spark, source, table))
-    run_stream(
-        _changes(spark, source),
-        store,
-        table,
-        partial(merge_into_layer, store, table, SERVICE_FEED),
-        every,
-    )
-    return with_centre(store.read(table), points=True).select(
+    store = for_layer_copies(spark, source, output)
+    table = layer_copy(store, "services", read_table(spark, source, "services"))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_into_layer(table, SERVICE_FEED, batch)
+
+    run_stream(_changes(spark, source), store, table.name, merge, every)
+    return with_centre(table.read(), points=True).select(
         "gid", "town_id", "brand", "x", "y", "last_change_id"
     )
 
@@ -54,7 +52,10 @@ def stream_opening_alerts(
     rules: SitingRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> DataFrame:
-    """Stores one alert for each opening that would close an open zone or exclude a candidate."""
+    """Stores one alert for each opening that would close an open zone or exclude a candidate.
+
+    Alerts are only appended. Each batch writes a partition of its own, `batch_id`.
+    """
     store, table = Namespace.for_output(spark, output), "opening_alerts"
     selection = read_selection(spark, source, rules)
     zones, sites = concurrently(
@@ -63,11 +64,14 @@ def stream_opening_alerts(
         lambda: RegionalLayer.of(selection.candidate_shapes().merge_copies().materialized()),
     )
 
-    def alert(batch: DataFrame) -> None:
+    def alert(batch: DataFrame, batch_id: int) -> None:
         change = ["change_id", "gid", "changed_at"]
         openings = SERVICE_FEED.valid(batch).where("op = 'open'")
         if store.exists(table):
-            openings = openings.join(store.read(table, near=openings), "change_id", "left_anti")
+            span = openings.selectExpr("min(change_id)", "max(change_id)").first()
+            earlier = store.read(table).where(f"batch_id < {batch_id:d}")
+            raised = earlier.where(F.col("change_id").between(*span))
+            openings = openings.join(raised, "change_id", "left_anti")
         points = Layer.of(usable(openings, *change, points=True).distinct())
         closed, excluded = (
             spatial_join(points, areas.near(points, test.radius), test)
@@ -81,10 +85,11 @@ def stream_opening_alerts(
             excluded.selectExpr(*change, "0L AS zones", "other_copies AS sites"),
         ]
         alerts = summarize(stack(hits), change, "sum(zones) AS n_zones", "sum(sites) AS n_sites")
-        store.upsert(table, alerts, ["change_id"])
+        alerts = alerts.withColumn("batch_id", F.lit(batch_id))
+        store.replace(table, alerts, ["batch_id"], only=[(batch_id,)])
 
     run_stream(_changes(spark, source), store, table, alert, every)
-    return store.read(table)
+    return store.read(table).drop("batch_id")
 
 
 def stream_service_activity(
@@ -95,8 +100,8 @@ def stream_service_activity(
     No row is ever too late to count, so there is no watermark and the state holds every change
     id. It is therefore kept in RocksDB, off the heap.
     """
-    store, table = Namespace.for_output(spark, output), "service_activity"
     key = ["week_start", "town_id"]
+    table = KeyedTable(Namespace.for_output(spark, output), "service_activity", key, width=7)
     day = utc_date("changed_at")
     changes = SERVICE_FEED.valid(_changes(spark, source)).selectExpr(
         "change_id",
@@ -114,5 +119,5 @@ def stream_service_activity(
         "count_if(late) AS n_late",
     )
     with session_setting(spark, *STATE_ON_DISK):
-        run_stream(counts, store, table, partial(store.upsert, table, key=key), every)
-    return store.read(table)
+        run_stream(counts, table.store, table.name, lambda batch, _: table.upsert(batch), every)
+    return table.read()

@@ -40,3 +40,8 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
 def is_valid(spark: SparkSession, wkt: str) -> bool:
     """Whether a polygon is valid by the simple features rules, according to Spark's bundled JTS."""
     return getattr(spark._jvm, "org.locationtech.jts.io.WKTReader")().read(wkt).isValid()
+
+
+def failing(rows: DataFrame, condition: str = "spark_partition_id() >= 0") -> DataFrame:
+    """The same rows, but a task that meets one with this condition fails."""
+    return rows.where(f"if({condition}, raise_error('made to fail'), true)")

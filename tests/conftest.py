@@ -24,6 +24,7 @@ LOCAL = {
 AS_IF_LARGE = {
     settings.BROADCAST_BYTES.name: "0",
     settings.HOT_KEY_ROWS.name: "20",
+    settings.KEY_RANGE.name: "100",
     settings.REGION_BYTES.name: "2000",
     settings.DISSOLVE_BYTES.name: "600",
     settings.SHAPEFILE_RANGE_BYTES.name: "400",
@@ -44,8 +45,9 @@ def pytest_collection_modifyitems(items):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", LOCAL)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", LOCAL | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -250,7 +250,7 @@ def test_a_layer_may_have_thousands_of_fields(spark, tmp_path):
         deliveries.append(delivery(f"town {town}", "parcels", [record], town, fields=fields))
     source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
     assert ingest.layer_load(spark, source, str(tmp_path / "out")).count() == 3
-    stored = pq.read_table(tmp_path / "out" / "parcels")
+    stored = pq.read_table(Namespace(spark, tmp_path / "out").location("parcels"))
     assert sum(column.null_count == 2 for column in stored.columns) == 2001
 
 
@@ -394,7 +394,7 @@ def test_sample_deliveries_load_whole_and_can_be_analysed(spark, data_dir, tmp_p
                 **{name.lower(): value for name, value in row.items()},
                 shape=Shape.read(row["geometry"], layer == "services"),
             )
-            for row in pq.read_table(tmp_path / layer).to_pylist()
+            for row in pq.read_table(Namespace(spark, tmp_path).location(layer)).to_pylist()
         )
         for layer in LAYERS
     ]

@@ -33,9 +33,9 @@ def test_plain_readers_see_only_the_latest_tables(spark, town, tmp_path):
     for source in (town, tables.write_tables(tmp_path / "in", parcels=parcels)):
         spatial_tables_publish(spark, source, str(tmp_path / "out"))
 
-    stored = spark.read.parquet(f"{tmp_path}/out/datos/predios")
+    stored = spark.read.parquet(f"{tmp_path}/out/datos/table-name=predios")
     (row,) = stored.collect()
     parsed = getattr(spark._jvm, "org.locationtech.jts.io.WKBReader")().read(row.geometry)
     assert (row.roll, Shape.from_wkt(parsed.toText()).polygons) == ("1-1", rings)
     assert stored.schema["geometry"].metadata["crs"] == "EPSG:3857"
-    assert spark.read.parquet(f"{tmp_path}/out/resultados/resultado_predios").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/resultados/table-name=resultado_predios").isEmpty()

@@ -69,23 +69,30 @@ STREAMS = [
 ]
 
 
-def in_instalments(spark, job, feed, rows, folder: Path, monkeypatch):
-    """Feeds the rows in two parts. The second run is stopped after its first write, and resumed."""
-    source, output, publish = str(folder), str(folder / "out"), Namespace._publish
+def in_instalments(spark, job, feed, rows, folder: Path, monkeypatch, lasting: str | None = None):
+    """Feeds the rows in two parts. The second run is stopped after its first write, and resumed.
 
-    def publish_then_stop(store, *arguments):
-        publish(store, *arguments)
+    The files that the first run wrote to folders matching `lasting` must not be written again.
+    """
+    source, output, publish = str(folder), str(folder / "out"), Namespace.replace
+
+    def publish_then_stop(store, *arguments, **options):
+        stored = publish(store, *arguments, **options)
         if store.path == output:
             raise InterruptedError
+        return stored
 
     (folder / feed).mkdir()
     pq.write_table(rows[len(rows) // 2 :], folder / feed / "1.parquet")
     job(spark, source, output)
+    untouched = list(Path(output).rglob(f"{lasting}/*.parquet"))
     pq.write_table(rows[: len(rows) // 2], folder / feed / "2.parquet")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Namespace, "_publish", publish_then_stop)
+        patched.setattr(Namespace, "replace", publish_then_stop)
         job(spark, source, output)
-    return rows_of(job(spark, source, output))
+    result = rows_of(job(spark, source, output))
+    assert bool(untouched) == bool(lasting) and all(file.exists() for file in untouched)
+    return result
 
 
 @pytest.mark.parametrize(
@@ -102,7 +109,9 @@ def test_resuming_neither_loses_nor_doubles(
     for layer in world.layers():
         (tmp_path / f"{layer}.parquet").symlink_to(world.folder / f"{layer}.parquet")
     rows = pq.read_table(world.folder / f"{feed}.parquet")
-    assert_same_rows(in_instalments(spark, job, feed, rows, tmp_path, monkeypatch), expected(world))
+    appended = "batch_id=0" if job is stream_opening_alerts else None
+    result = in_instalments(spark, job, feed, rows, tmp_path, monkeypatch, appended)
+    assert_same_rows(result, expected(world))
 
 
 def test_only_a_newer_sound_delivery_replaces_a_layer(spark, tmp_path, monkeypatch):
@@ -127,7 +136,7 @@ def test_only_a_newer_sound_delivery_replaces_a_layer(spark, tmp_path, monkeypat
     rows = pq.read_table(tmp_path / "all.parquet")
 
     result = in_instalments(
-        spark, stream_layer_deliveries, "shapefiles", rows, tmp_path, monkeypatch
+        spark, stream_layer_deliveries, "shapefiles", rows, tmp_path, monkeypatch, "town_id=1/*"
     )
     expected = [
         (1, 3, 1, "newest", 3),

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from plotscout.operators.selection import RESULT_TABLE
+from plotscout.operators.merging import KeyedTable
 from plotscout.plans import updates
 from plotscout.sources.namespace import Namespace
 from tests import tables
@@ -100,15 +101,15 @@ def test_coverage_over_many_years(spark, tmp_path):
 def test_a_merge_that_stopped_halfway_is_finished_by_the_next(
     spark, source, world, tmp_path, monkeypatch
 ):
-    patch = Namespace.patch
+    patch = KeyedTable.patch
 
-    def stop_before_the_ledger(self, name, *arguments):
-        if (self.path, name) == (str(tmp_path), "parcels_applied"):
+    def stop_before_the_ledger(self, *arguments):
+        if (self.store.path, self.name) == (str(tmp_path), "parcels_applied"):
             raise InterruptedError
-        patch(self, name, *arguments)
+        patch(self, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Namespace, "patch", stop_before_the_ledger)
+        patched.setattr(KeyedTable, "patch", stop_before_the_ledger)
         updates.parcels_merge(spark, source, str(tmp_path))
     for _ in range(2):
         assert_same_rows(
