@@ -25,6 +25,7 @@ _OPTION_TYPES = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[float]": {"type": float, "nargs": "+"},
 }
 
 

@@ -7,10 +7,12 @@ the `name` that prj files use, and the fields of `Crs`.
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 PLANE_SRID = 3857
 DEGREES_SRID = 4326
+UNKNOWN_SRID = 0
 EARTH_RADIUS = 6378137.0
 PLANE_LIMIT = 20_037_509.0
 REGISTRY_TABLE = "coordinate_systems"
@@ -72,3 +74,17 @@ def wgs84_crs(srid: int) -> Crs | None:
         false_easting=500_000.0,
         false_northing=10_000_000.0 if series == 327 else 0.0,
     ).reaching(500_000.0, 9_400_000.0)
+
+
+def standard_srid(prj: str | None) -> int | None:
+    """The srid of the WGS 84 family that a prj file's first quoted name stands for, if any.
+
+    Without a file it is that of the plane.
+    """
+    if prj is None:
+        return PLANE_SRID
+    name = "".join(re.findall(r'"([^"]*)"', prj)[:1])
+    if zone := re.fullmatch(r"WGS_1984_UTM_Zone_(0?[1-9]|[1-5][0-9]|60)([NS])", name):
+        return (32600 if zone[2] == "N" else 32700) + int(zone[1])
+    named = {"WGS_1984_Web_Mercator_Auxiliary_Sphere": PLANE_SRID, "GCS_WGS_1984": DEGREES_SRID}
+    return named.get(name)

@@ -46,12 +46,21 @@ from plotscout.functions.kernels.relate import (
     self_crossings,
     within,
 )
-from plotscout.functions.kernels.shapes import Rings, combine, nested, offsets, pack, unpack
-from plotscout.functions.kernels.thinning import clip, simplify, trim
+from plotscout.functions.kernels.shapes import (
+    Rings,
+    combine,
+    make_rings,
+    nested,
+    offsets,
+    pack,
+    unpack,
+)
+from plotscout.functions.kernels.thinning import clip, clip_to, simplify, trim
 from plotscout.functions.sql import BOUNDS
 
 BOOLEAN, DOUBLE, SHAPE = BooleanType(), DoubleType(), BinaryType()
-COORDS = ArrayType(ArrayType(ArrayType(StructType().add("x", DOUBLE).add("y", DOUBLE))))
+_VERTEX = StructType().add("x", DOUBLE).add("y", DOUBLE)
+COORDS = ArrayType(ArrayType(ArrayType(_VERTEX)))
 GEOMETRY_TYPE = f"struct<kind:string,srid:int,coords:{COORDS.simpleString()}>"
 _BOUNDS = StructType([StructField(name, DOUBLE) for name in BOUNDS])
 _PROJECTED = StructType([StructField("fault", StringType()), *_BOUNDS, StructField("shape", SHAPE)])
@@ -183,6 +192,16 @@ def shape_perimeter(shape: pa.Array) -> pa.Array:
     return _measure(np.bincount(edges.row, directions(edges)[2], minlength=len(shape)), shape)
 
 
+@F.arrow_udf(_VERTEX)
+def mean_vertex(shape: pa.Array) -> pa.Array:
+    """The mean of a shape's vertices, closing and repeated ones included."""
+    rings = unpack(shape)
+    row = np.repeat(rings.row, rings.lengths())
+    counts = np.maximum(np.bincount(row, minlength=rings.size), 1)
+    means = (np.bincount(row, axis, rings.size) / counts for axis in (rings.x, rings.y))
+    return pa.StructArray.from_arrays([_measure(mean, shape) for mean in means], _VERTEX.names)
+
+
 @F.arrow_udf(_BOUNDS)
 def shape_bounds(shape: pa.Array) -> pa.Array:
     """A shape's `BOUNDS`."""
@@ -239,6 +258,22 @@ def clipped(shape: pa.Array, side: pa.Array, column: pa.Array, row: pa.Array) ->
     return pack(part._replace(x=(part.x + column[of]) * side[of], y=(part.y + row[of]) * side[of]))
 
 
+@F.arrow_udf(SHAPE)
+def clipped_to_box(*shape_and_box: pa.Array) -> pa.Array:
+    """A shape's part in a box, or null; edges may double back along the box's border."""
+    shape, *box = shape_and_box
+    return pack(clip_to(unpack(shape), list(map(_floats, box))))
+
+
+@F.arrow_udf(SHAPE)
+def box_shape(*box: pa.Array) -> pa.Array:
+    """The rectangle with the given xmin, ymin, xmax and ymax."""
+    west, south, east, north = map(_floats, box)
+    x = np.column_stack([west, east, east, west, west]).ravel()
+    y = np.column_stack([south, south, north, north, south]).ravel()
+    return pack(make_rings(x, y, np.full(len(west), 5), np.arange(len(west)), len(west)))
+
+
 @F.arrow_udf(ArrayType(SHAPE))
 def union_polygons(shapes: pa.Array) -> pa.Array:
     """The separate polygons that an array of shapes covers together."""

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plotscout.functions.crs import DEGREES_SRID, EARTH_RADIUS, WGS84, Crs, wgs84_crs
+from plotscout.functions.crs import DEGREES_SRID, EARTH_RADIUS, PLANE_SRID, WGS84, Crs, wgs84_crs
 from plotscout.functions.kernels.projection import KRUEGER_SERIES, REFINEMENTS
 from plotscout.functions.sql import length, number
 from plotscout.runtime import materialize
@@ -21,10 +22,37 @@ METHODS = ("plane", "geographic", MERCATOR, TRANSVERSE, CONIC, ALBERS, AZIMUTHAL
 _DATUM = ("semi_major", "inverse_flattening", "dx", "dy", "dz", "rx", "ry", "rz", "ppm")
 
 
-def prepare_systems(registry: DataFrame) -> DataFrame:
-    """Stores the systems of a registry and of the WGS 84 family, each with its constants."""
-    systems = _with_constants(_systems(registry))
-    return materialize(systems.selectExpr("srid AS _code", "struct(*) AS _s"))
+def prepare_systems(registry: DataFrame, standard: bool = True) -> DataFrame:
+    """Stores the systems of a registry, and if `standard` the WGS 84 family, with their constants."""
+    shifted = " OR ".join(f"{name} != {number(getattr(WGS84, name))}" for name in _DATUM)
+    systems = _systems(registry, standard).selectExpr("*", f"{shifted} AS shifted")
+    return materialize(with_system(systems, "_s").selectExpr("srid AS _code", "_s"))
+
+
+def with_system(rows: DataFrame, column: str) -> DataFrame:
+    """Adds a struct of all that the formulas need, from the fields of `Crs` and `shifted`."""
+    full = _with_constants(rows)
+    needed = [*Crs._fields, "shifted", *full.columns[len(rows.columns) :]]
+    return full.select(*rows.columns, F.struct(*needed).alias(column))
+
+
+def uses_any(rows: DataFrame, systems: DataFrame) -> bool:
+    """Whether some `geometry` is in one of the `systems` from `prepare_systems`."""
+    codes = rows.selectExpr("geometry.srid AS _code").distinct()
+    return codes.join(systems, "_code", "left_semi").count() > 0
+
+
+def with_plane_coords(rows: DataFrame, system: str) -> DataFrame:
+    """Moves each `geometry` to the plane from its row's system, a column from `with_system`.
+
+    That column is dropped. No shape is judged: each keeps its rings and vertices, sound or not.
+    """
+    rows = rows.withColumnRenamed(system, "_s").withColumn("_coords", F.col("geometry.coords"))
+    for step in [*_inverse(), *_to_wgs84(), _to_plane(), "named_struct('x', v.x, 'y', v.y)"]:
+        rings = f"transform(polygon, ring -> transform(ring, v -> {step}))"
+        rows = rows.withColumn("_coords", F.expr(f"transform(_coords, polygon -> {rings})"))
+    moved = F.expr(f"struct(geometry.kind, {PLANE_SRID} AS srid, _coords AS coords)")
+    return rows.withColumn("geometry", moved).drop("_s", "_coords")
 
 
 def with_plane_vertices(rows: DataFrame, systems: DataFrame, column: str) -> DataFrame:
@@ -42,14 +70,16 @@ def with_plane_vertices(rows: DataFrame, systems: DataFrame, column: str) -> Dat
     return rows.drop("_code", "_s")
 
 
-def _systems(registry: DataFrame) -> DataFrame:
-    """The registered systems of a known method, and the WGS 84 family."""
-    family = {srid: wgs84_crs(srid) for srid in (DEGREES_SRID, *range(32601, 32761))}
-    table = pa.Table.from_pylist([{"srid": n, **crs._asdict()} for n, crs in family.items() if crs])
-    standard = registry.sparkSession.createDataFrame(table).coalesce(1)
+def _systems(registry: DataFrame, standard: bool) -> DataFrame:
+    """The registered systems of a known method, and perhaps the WGS 84 family."""
     numbers = (f"double({name}) AS {name}" for name in Crs._fields[1:])
     known = registry.where(f"method IN {METHODS}").selectExpr("srid", "method", *numbers)
-    return known.unionByName(standard.join(registry.select("srid"), "srid", "left_anti"))
+    if not standard:
+        return known
+    family = {srid: wgs84_crs(srid) for srid in (DEGREES_SRID, *range(32601, 32761))}
+    table = pa.Table.from_pylist([{"srid": n, **crs._asdict()} for n, crs in family.items() if crs])
+    built_in = registry.sparkSession.createDataFrame(table).coalesce(1)
+    return known.unionByName(built_in.join(registry.select("srid"), "srid", "left_anti"))
 
 
 def _with_constants(systems: DataFrame) -> DataFrame:
@@ -57,7 +87,6 @@ def _with_constants(systems: DataFrame) -> DataFrame:
     ellipsoid = {
         "e": "try_divide(sqrt(2 * inverse_flattening - 1), inverse_flattening)",
         "n": "try_divide(1D, 2 * inverse_flattening - 1)",
-        "shifted": " OR ".join(f"{name} != {number(getattr(WGS84, name))}" for name in _DATUM),
     } | {f"phi_{i}": f"radians(lat_{i})" for i in range(3)}
     parallels = {"to_pole": _zone_area("1D", "e")}
     for i in range(3):
@@ -109,7 +138,12 @@ def _with_constants(systems: DataFrame) -> DataFrame:
 def _inverse() -> list[str]:
     """Steps from stored coordinates to longitude and latitude on their own datum, in radians."""
     fits = "v.x >= _s.xmin AND v.x <= _s.xmax AND v.y >= _s.ymin AND v.y <= _s.ymax"
-    direct = {"plane": _vertex("v.x", "v.y"), "geographic": _vertex("radians(v.x)", "radians(v.y)")}
+    east = "(v.x - _s.false_easting) * _s.unit_metres"
+    north = "(v.y - _s.false_northing) * _s.unit_metres"
+    direct = {
+        "plane": _vertex(f"{east} + {number(EARTH_RADIUS)} * radians(_s.lon_0)", north),
+        "geographic": _vertex(f"radians({east} + _s.lon_0)", f"radians({north})"),
+    }
     scaled = _vertex(
         "(v.x - _s.false_easting) * _s.x_scale",
         "(v.y - _s.false_northing) * _s.y_scale + _s.y_offset",

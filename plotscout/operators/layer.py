@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from plotscout.functions.geometry import to_plane
@@ -25,25 +26,39 @@ _AMPLE_ROWS_PER_TASK = 200_000
 def project(rows: DataFrame, points: bool = False, systems: DataFrame | None = None) -> DataFrame:
     """Adds `fault`, the bounds and `shape` in the plane to rows with a stored `geometry`.
 
-    Each geometry is joined to its coordinate system in `systems`, from `prepare_systems`, if given.
+    Columns of those names give way; `Projection` keeps them. Each geometry is joined to its
+    coordinate system in `systems`, from `prepare_systems`, if given.
     """
+    rows = rows.drop("fault", *OUTLINE)
     if systems is None:
         return rows.select("*", fields_of(to_plane("geometry", points)))
     placed = with_plane_vertices(rows, systems, "_placed")
     return placed.select("*", fields_of(to_plane("geometry", points, "_placed"))).drop("_placed")
 
 
+def is_projected(rows: DataFrame) -> bool:
+    """Whether `geometry` lies in the plane and holds its own bounds; see `sources.projected`."""
+    kinds = [field.dataType for field in rows.schema if field.name.lower() == "geometry"]
+    return any(isinstance(kind, StructType) and {*OUTLINE} <= {*kind.names} for kind in kinds)
+
+
 def usable(rows: DataFrame, *columns: str, points: bool = False) -> DataFrame:
-    """The given columns of the rows with a usable geometry, and that geometry in the plane."""
-    sound = project(rows, points).where("fault IS NULL")
-    return sound.selectExpr(*columns, *(BOX if points else OUTLINE))
+    """The given columns of the rows with a usable geometry, and that geometry in the plane.
+
+    No other column is looked at, so they may have any names. Stored bounds are taken as they are.
+    """
+    outline = BOX if points else OUTLINE
+    if is_projected(rows):
+        sound = rows.where(f"geometry.kind = '{'Point' if points else 'MultiPolygon'}'")
+        return sound.selectExpr(*columns, *(f"geometry.{name}" for name in outline))
+    sound = project(rows.selectExpr(*columns, "geometry"), points).where("fault IS NULL")
+    return sound.drop("geometry", "fault", *OUTLINE[len(outline) :])
 
 
 def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
-    """Adds `x` and `y`, the middle of a stored geometry's box in the plane; null if unusable."""
-    return project(rows, points).selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y").drop(
-        "fault", *OUTLINE
-    )
+    """Sets `x` and `y` to the middle of a stored geometry's box in the plane; null if unusable."""
+    centre = {"x": F.expr(CENTRE_X), "y": F.expr(CENTRE_Y)}
+    return project(rows, points).withColumns(centre).drop("fault", *OUTLINE)
 
 
 def _row_bytes(schema: StructType) -> str:
@@ -74,14 +89,21 @@ class Layer:
     dealt: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Layer:
-        """Materializes features and measures them in the same pass."""
+    def from_table(cls, table: DataFrame, *columns: str, points: bool = False) -> Layer:
+        """A table's `usable` features. Those of a projected table are read where they lie."""
+        return cls.of(usable(table, *columns, points=points), copy=not is_projected(table))
+
+    @classmethod
+    def of(cls, rows: DataFrame, copy: bool = True) -> Layer:
+        """Measures features and, in the same pass, materializes them unless they need no `copy`."""
         schema = rows.schema
         sized = rows.selectExpr("*", f"{SIZE_CLASS} AS _size", f"{_row_bytes(schema)} AS _bytes")
         by_size = ", ".join(f"sum(if(_size = {size}, _bytes, 0))" for size in SIZE_CLASSES)
-        sized, totals = materialize_with(
-            sized, n="count(*)", by_size=f"array({by_size})", largest="max(_bytes)"
-        )
+        measures = {"n": "count(*)", "by_size": f"array({by_size})", "largest": "max(_bytes)"}
+        if copy:
+            sized, totals = materialize_with(sized, **measures)
+        else:
+            totals = dict(zip(measures, sized.selectExpr(*measures.values()).first()))
         histogram = {size: n for size, n in zip(SIZE_CLASSES, totals["by_size"]) if n}
         rows = sized.drop("_size", "_bytes")
         return cls(rows, totals["n"], histogram, totals["largest"] or 0, len(schema))

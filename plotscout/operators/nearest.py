@@ -11,6 +11,7 @@ from plotscout.functions.sql import CENTRE_X, CENTRE_Y, length, number, rounded
 from plotscout.operators.frames import summarize
 from plotscout.operators.grid import grid_join
 from plotscout.operators.layer import Layer
+from plotscout.operators.ordering import top_k
 from plotscout.operators.spatial import pair_distance
 
 _CELLS_PER_RADIUS = 4
@@ -18,29 +19,38 @@ _CELLS_PER_RADIUS = 4
 _TIE_MARGIN = 0.001
 
 
-def _contenders(covers: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keeps, for each cell, only the points that are nearest to some part of it.
+def _contenders(covers: DataFrame, on: Sequence[str], leaders: Sequence[str]) -> DataFrame:
+    """Keeps, for each cell, only the points that are nearest, or next nearest, to some part of it.
 
-    The point closest to the cell's middle rules out any other whose bisector with it misses the
-    cell (the filtering test of Kanungo et al., IEEE TPAMI 24, 2002).
+    The one or two `leaders` are closest to the cell's middle. They rule out any point whose
+    bisectors with them miss the cell (the filtering test of Kanungo et al., IEEE TPAMI 24, 2002).
     """
-    keys = ["cell", *on]
+
+    def may_beat(leader: str) -> str:
+        advantage = f"2 * half * (abs(xmin - {leader}.xmin) + abs(ymin - {leader}.ymin))"
+        slack = f"{number(2 * _TIE_MARGIN)} * (gap + 2 * half)"
+        return f"gap * gap - {leader}.gap * {leader}.gap <= {advantage} + {slack}"
+
+    keys, order = ["cell", *on], ["gap", "xmin", "ymin"]
     covers = covers.selectExpr("*", f"{length('xmin - mid_x', 'ymin - mid_y')} AS gap")
-    leaders = summarize(covers, keys, "min(struct(gap, xmin, ymin)) AS leader")
-    advantage = "2 * half * (abs(xmin - leader.xmin) + abs(ymin - leader.ymin))"
-    slack = f"{number(2 * _TIE_MARGIN)} * (gap + 2 * half)"
-    return covers.join(leaders.hint("merge"), keys).where(
-        f"gap * gap - leader.gap * leader.gap <= {advantage} + {slack}"
+    leading = covers if len(leaders) == 1 else top_k(covers, 2, order, by=keys)
+    ends = (f"{end}(struct({', '.join(order)})) AS {n}" for end, n in zip(("min", "max"), leaders))
+    return covers.join(summarize(leading, keys, *ends).hint("merge"), keys).where(
+        " OR ".join(map(may_beat, leaders))
     )
 
 
-def nearest_pairs(left: Layer, points: Layer, radius: float, on: Sequence[str] = ()) -> DataFrame:
+def nearest_pairs(
+    left: Layer, points: Layer, radius: float, on: Sequence[str] = (), second: bool = False
+) -> DataFrame:
     """Rows for every left feature that include its nearest points within `radius`, with `dist`.
 
-    `dist` is null on the rows that have no point in range. Callers aggregate by left feature.
+    With `second` they include the second nearest too. `dist` is null on the rows that have no
+    point in range. Callers aggregate by left feature.
     """
-    to_leader = length(f"{CENTRE_X} - other_leader.xmin", f"{CENTRE_Y} - other_leader.ymin")
-    no_farther = to_leader if left.points else f"greatest({to_leader} - r_in, 0D)"
+    leaders = ["leader", "runner_up"] if second else ["leader"]
+    gaps = (length(f"{CENTRE_X} - other_{n}.xmin", f"{CENTRE_Y} - other_{n}.ymin") for n in leaders)
+    no_farther = f"greatest({', '.join(g if left.points else f'{g} - r_in' for g in gaps)}, 0D)"
     pairs = grid_join(
         left,
         points,
@@ -49,7 +59,7 @@ def nearest_pairs(left: Layer, points: Layer, radius: float, on: Sequence[str] =
         outer=True,
         limit=f"least({no_farther} + {number(_TIE_MARGIN)}, {number(radius)})",
         cell_size=max(radius / _CELLS_PER_RADIUS, 4 * left.typical_size),
-        prune=partial(_contenders, on=on),
+        prune=partial(_contenders, on=on, leaders=leaders),
     )
     return pairs.withColumn("dist", pair_distance(left, points, radius)).selectExpr(
         "* EXCEPT (dist)", f"if(dist <= {number(radius)}, dist, NULL) AS dist"
@@ -76,3 +86,20 @@ def nearest_point(left: Layer, points: Layer, radius: float, keep: Sequence[str]
     choice = f"struct({rounded('dist')} AS rank, other_gid, dist)"
     best = summarize(pairs, keep, f"min(if(dist IS NULL, NULL, {choice})) AS best")
     return best.selectExpr(*keep, "best.other_gid AS nearest_gid", "best.dist AS dist")
+
+
+def two_nearest(left: Layer, spots: Layer, radius: float) -> DataFrame:
+    """Each left `gid` with `nearest_gid`, its `dist`, and `next_dist`, which holds without it.
+
+    `spots` are distinct points with a `gid` and their `copies`; at a spot with several, the two
+    distances are equal. Whatever lies beyond `radius` is null.
+    """
+    pairs = nearest_pairs(left, spots, radius, second=True)
+    pairs = pairs.select("gid", "other_gid", "other_copies", "dist")
+    return summarize(
+        top_k(pairs, 2, ["dist NULLS LAST", "other_gid"], by=["gid"]),
+        ["gid"],
+        "min(other_gid) FILTER (WHERE place = 1 AND dist IS NOT NULL) AS nearest_gid",
+        "min(dist) AS dist",
+        "min(dist) FILTER (WHERE place = 2 OR other_copies > 1) AS next_dist",
+    )

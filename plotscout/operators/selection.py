@@ -53,15 +53,15 @@ def score_sql(rules: SitingRules | Profiles, people: str = "pop", dist: str = "d
 def mark_permitted(
     zones: DataFrame, rules: SitingRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Adds `permitted`: whether any zone with the same code and scope mentions the keyword.
+    """Sets `permitted`: whether any zone with the same code and scope mentions the keyword.
 
     Geometry plays no part, and a null code is never permitted.
     """
     require_columns(zones, "zones", rules.zone_column, rules.use_column)
     keys = [*scope, rules.zone_column]
     codes = zones.where(mentions(rules.use_column, rules.keyword)).select(keys).dropna().distinct()
-    marked = attach(zones, codes.selectExpr("*", "true AS listed"), keys, "left")
-    return marked.selectExpr("* EXCEPT (listed)", "listed IS NOT NULL AS permitted")
+    listed = codes.selectExpr("*", "true AS permitted")
+    return attach(zones.drop("permitted"), listed, keys, "left").fillna(False, "permitted")
 
 
 def zone_layer(
@@ -149,7 +149,7 @@ class Selection:
         def layer(rows: DataFrame | None, *columns: str, points: bool = False) -> Layer | None:
             if rows is None:
                 return None
-            return Layer.of(usable(rows, *scope, "gid", *columns, points=points))
+            return Layer.from_table(rows, *scope, "gid", *columns, points=points)
 
         def zoning() -> tuple[Layer, Layer]:
             areas, points = concurrently(

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.crs import EARTH_RADIUS, REGISTRY_TABLE
-from plotscout.functions.geometry import to_geometry
+from plotscout.functions.geometry import GEOMETRY_TYPE, to_geometry
+from plotscout.functions.reprojection import prepare_systems, with_plane_coords
 from plotscout.functions.sql import CENTRE_X, CENTRE_Y, coords_box, number, vertex_count
 from plotscout.operators.frames import stack, summarize, with_optional
 from plotscout.operators.ordering import running
-from plotscout.operators.selection import BEST_FIRST, RESULT_TABLE, Selection
+from plotscout.operators.selection import BEST_FIRST, Selection
 from plotscout.plans.normalize import normalize
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently, materialize, temporary_folder
+from plotscout.sources.catalog import LAYER_SCHEMA, RESULT_SCHEMA, declare
 from plotscout.sources.deliveries import (
     LOADED_TABLE,
     QUARANTINE_TABLE,
@@ -25,10 +27,25 @@ from plotscout.sources.deliveries import (
     validate,
 )
 from plotscout.sources.folders import find_sets, write_tree
-from plotscout.sources.layers import LAYERS, read_selection, read_table
+from plotscout.sources.layers import (
+    LAYERS,
+    project_tables,
+    read_selection,
+    read_table,
+    store_result,
+)
 from plotscout.sources.namespace import Namespace
-from plotscout.sources.shapefile_format import FIELD_TYPES
-from plotscout.sources.shapefiles import ShapefileScan, attribute, read_shapefile, unused_name
+from plotscout.sources.shapefile_format import FIELD_TYPES, unused_name
+from plotscout.sources.shapefiles import ShapefileScan, read_shapefile
+
+# The fields that a scan shows, spelled as in the files.
+_SCANNED_FIELDS = {
+    "DESTINO": "string",
+    "AVALUO": "bigint",
+    "EXENTO": "boolean",
+    "NOMBRE": "string",
+    "APERTURA": "date",
+}
 
 
 def _whole_number(column: str) -> str:
@@ -40,9 +57,11 @@ def _deliveries(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "shapefiles")
 
 
-def _sound_features(spark: SparkSession, source: str) -> DataFrame:
+def _sound_features(spark: SparkSession, source: str, **columns: str) -> DataFrame:
     scan = ShapefileScan.of(_deliveries(spark, source))
-    return scan.features(validate(scan).where("status = 'ok'").select("path", "srid"))
+    types = {"path": "string", "gid": "bigint", "geometry": GEOMETRY_TYPE} | columns
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return scan.read(validate(scan).where("status = 'ok'"), schema)
 
 
 def delivery_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -63,19 +82,10 @@ def delivery_validation(spark: SparkSession, source: str, output: str | None = N
 
 def shapefile_scan(spark: SparkSession, source: str) -> DataFrame:
     """Every live record of every sound delivery, superseded or not, in its own coordinates."""
-    return _sound_features(spark, source).select(
-        "path",
-        "gid",
-        "geometry.kind",
-        "n_shells",
-        "n_holes",
-        *map(F.expr, coords_box("geometry.coords")),
-        attribute("DESTINO").alias("destino"),
-        attribute("AVALUO", "bigint").alias("avaluo"),
-        attribute("EXENTO", "boolean").alias("exento"),
-        attribute("NOMBRE").alias("nombre"),
-        attribute("APERTURA", "date").alias("apertura"),
-    )
+    features = _sound_features(spark, source, n_shells="int", n_holes="int", **_SCANNED_FIELDS)
+    fields = (f"{name} AS {name.lower()}" for name in _SCANNED_FIELDS)
+    shape = ["geometry.kind", "n_shells", "n_holes", *coords_box("geometry.coords")]
+    return features.selectExpr("path", "gid", *shape, *fields)
 
 
 def assign_gid(spark: SparkSession, source: str) -> DataFrame:
@@ -86,9 +96,14 @@ def assign_gid(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def layer_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Loads each town's current shapefiles into the four layer tables and lists what was stored."""
-    tables = load_layers(_deliveries(spark, source), Namespace.for_output(spark, output))
+def layer_load(
+    spark: SparkSession, source: str, output: str | None = None, schema: str = LAYER_SCHEMA
+) -> DataFrame:
+    """Loads each town's current shapefiles into the four layer tables and lists what was stored.
+
+    SQL finds them in `schema`, as `predios`, `prc`, `manzanas_censales` and `servicios`.
+    """
+    tables = load_layers(_deliveries(spark, source), Namespace.for_output(spark, output), schema)
     shown = {
         "zones": ["string(ZONA) AS zona", "string(UPERM) AS uperm"],
         "blocks": [f"{_whole_number('TOTAL_PERS')} AS total_pers"],
@@ -117,14 +132,19 @@ def _town_selection(inputs: Namespace, rules: SitingRules) -> Selection:
 
 
 def select_sites_from_deliveries(
-    deliveries: DataFrame, inputs: Namespace, results: Namespace, rules: SitingRules = DEFAULT_RULES
+    deliveries: DataFrame,
+    inputs: Namespace,
+    results: Namespace,
+    rules: SitingRules = DEFAULT_RULES,
+    schema: str | None = None,
+    results_schema: str | None = None,
 ) -> DataFrame:
     """The whole program for many towns: loads their layers, then scores each town on its own.
 
     Towns that lack a sound delivery of any layer are left out. Returns the stored result.
     """
-    load_layers(deliveries, inputs)
-    return results.replace(RESULT_TABLE, _town_selection(inputs, rules).result())
+    load_layers(deliveries, inputs, schema)
+    return store_result(results, _town_selection(inputs, rules), results_schema)
 
 
 def from_files(
@@ -138,21 +158,27 @@ def from_files(
     rules: SitingRules = DEFAULT_RULES,
     default_srid: int | None = None,
     registry: str | None = None,
+    schema: str = LAYER_SCHEMA,
+    results_schema: str = RESULT_SCHEMA,
 ) -> DataFrame:
     """The whole program for one town, from the paths of its four .shp files.
 
     The layers are stored in the plane in the namespace `layers`, and the result, which is
     returned, in `output`. A faulty file or a wrong kind of geometry fails the run before any
-    table is touched. `registry` is the path of a table of further coordinate systems.
+    table is touched. Each file's coordinate system is read from its prj; `registry` is the path of
+    a table of further systems and their datum shifts. SQL finds the tables in the two schemas.
     """
     paths, inputs = (parcels, zones, blocks, services), Namespace(spark, layers)
     systems = spark.read.parquet(registry) if registry else None
     files = concurrently(
         spark, *(partial(read_shapefile, spark, path, default_srid, systems) for path in paths)
     )
-    normalize(files, inputs, systems, strict=True)
-    result = read_selection(spark, layers, rules).result()
-    return Namespace(spark, output).replace(RESULT_TABLE, result)
+    registered = prepare_systems(systems, standard=False) if systems else None
+    normalize(project_tables(dict(zip(LAYERS, files)), registered), inputs, strict=True)
+    for layer in LAYERS:
+        declare(inputs, layer, schema)
+    selection = read_selection(spark, layers, rules)
+    return store_result(Namespace(spark, output), selection, results_schema)
 
 
 def site_selection_from_files(
@@ -161,10 +187,17 @@ def site_selection_from_files(
     output: str | None = None,
     layers: str | None = None,
     rules: SitingRules = DEFAULT_RULES,
+    schema: str = LAYER_SCHEMA,
+    results_schema: str = RESULT_SCHEMA,
 ) -> DataFrame:
-    """Runs the whole program on the deliveries, into the namespaces `layers` and `output`."""
+    """Runs the whole program on the deliveries, into the namespaces `layers` and `output`.
+
+    SQL finds the layers in `schema`, and the result in `results_schema`.
+    """
     inputs, results = Namespace.for_output(spark, layers), Namespace.for_output(spark, output)
-    stored = select_sites_from_deliveries(_deliveries(spark, source), inputs, results, rules)
+    stored = select_sites_from_deliveries(
+        _deliveries(spark, source), inputs, results, rules, schema, results_schema
+    )
     return stored.selectExpr("town_id", "gid", *coords_box("geometry.coords"), "puntuacion_final")
 
 
@@ -230,27 +263,64 @@ def shapefile_folder_import(
         return _import_sets(find_sets(spark, folder), store, registry)
 
 
-def _import_sets(sets: DataFrame, store: Namespace, registry: DataFrame | None) -> DataFrame:
-    """Sets differ too much in their fields for a column each, so records keep them as maps.
+def reproject_folder(
+    spark: SparkSession, folder: str, output: str | None = None, registry: str | None = None
+) -> DataFrame:
+    """Stores every shapefile below a folder in EPSG:3857, by the system that its prj spells out.
+
+    No projected system needs registering: `registry`, the path of a table of coordinate systems,
+    only supplies the shifts of old datums. Faulty sets are quarantined. Returns each record's
+    `stem` and `gid`, its set's `projection`, and the count and box of its vertices in the plane.
+    """
+    systems = spark.read.parquet(registry) if registry else None
+    return _reproject_sets(find_sets(spark, folder), Namespace.for_output(spark, output), systems)
+
+
+def shapefile_prj_reproject(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Lays the table `survey_files` out as a folder tree and runs `reproject-folder` on it."""
+    store, registry = Namespace.for_output(spark, output), read_table(spark, source, REGISTRY_TABLE)
+    with temporary_folder(spark) as folder:
+        write_tree(read_table(spark, source, "survey_files"), folder)
+        return _reproject_sets(find_sets(spark, folder), store, registry)
+
 
+def _store_sets(
+    store: Namespace, records: DataFrame, table: str, summary: DataFrame, quarantine: str
+) -> DataFrame:
+    """Stores the sound sets' records and lists the faulty sets; returns the records as stored.
+
+    Sets differ too much in their fields for a column each, so records keep them as maps by name:
     `attributes` holds each value as a typed variant, and `fields` the declared types.
     """
-    scan = ShapefileScan.of(sets)
-    summary = materialize(scan.summary(registry))
-    records = scan.features(summary.where("fault IS NULL").select("path", "srid", "fields"))
     typed = " ".join(
         f"WHEN {kind!r} THEN cast(try_cast(text AS {kind}) AS VARIANT)" for kind in FIELD_TYPES
     )
     values = f"transform_values(attributes, (name, text) -> CASE fields[name] {typed} END)"
-    records = records.selectExpr(
-        "path AS stem", "gid", f"{values} AS attributes", "fields", "geometry"
-    )
+    others = "* EXCEPT (path, gid, attributes, n_shells, n_holes, rings)"
+    records = records.selectExpr("path AS stem", "gid", f"{values} AS attributes", others)
     faulty = summary.where("fault IS NOT NULL").selectExpr("path AS stem", "fault.*")
-    stored, _ = concurrently(
-        store.spark,
-        lambda: store.replace("imported_records", records),
-        lambda: store.replace("import_quarantine", faulty),
-    )
+    writes = partial(store.replace, table, records), partial(store.replace, quarantine, faulty)
+    return concurrently(store.spark, *writes)[0]
+
+
+def _reproject_sets(sets: DataFrame, store: Namespace, registry: DataFrame | None) -> DataFrame:
+    """A set's system travels with its ranges of records, so no record is joined or shuffled."""
+    scan = ShapefileScan.of(sets)
+    summary = materialize(scan.described(registry))
+    sound = summary.where("fault IS NULL").select("path", "srid", "fields", "projection", "system")
+    records = with_plane_coords(scan.features(sound), "system")
+    stored = _store_sets(store, records, "projected_records", summary, "projection_quarantine")
+    n_vertices = f"coalesce({vertex_count('geometry.coords')}, 0) AS n_vertices"
+    return stored.selectExpr("stem", "gid", "projection", n_vertices, *coords_box("geometry.coords"))
+
+
+def _import_sets(sets: DataFrame, store: Namespace, registry: DataFrame | None) -> DataFrame:
+    scan = ShapefileScan.of(sets)
+    summary = materialize(scan.summary(registry))
+    records = scan.features(summary.where("fault IS NULL").select("path", "srid", "fields"))
+    stored = _store_sets(store, records, "imported_records", summary, "import_quarantine")
     is_text = "name -> fields[name] = 'string' AND attributes[name] IS NOT NULL"
     listed = stored.selectExpr(
         "stem",

@@ -158,7 +158,7 @@ def population_density_surface(
 ) -> DataFrame:
     """Residents per million square units on a grid, smoothed with a quartic kernel."""
     blocks = read_table(spark, source, "blocks").where("total_pers > 0")
-    cells = usable(blocks, "total_pers", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y")
+    cells = usable(blocks, "total_pers").selectExpr("*", f"{CENTRE_X} AS x", f"{CENTRE_Y} AS y")
     side, reach = number(cell_size), number(bandwidth)
     for axis in "xy":
         first, last = (f"floor(({axis} {sign} {reach}) / {side})" for sign in "-+")

@@ -2,119 +2,123 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.crs import PLANE_SRID, REGISTRY_TABLE
-from plotscout.functions.geometry import shape_perimeter, to_geometry
+from plotscout.functions.geometry import mean_vertex, shape_perimeter
 from plotscout.functions.reprojection import prepare_systems
-from plotscout.functions.sql import BOX, OUTLINE, coords_box, vertex_count
+from plotscout.functions.sql import BOX, coords_box, fields_of, vertex_count
 from plotscout.operators.frames import stack
 from plotscout.operators.layer import project
-from plotscout.runtime import concurrently, materialize_with
-from plotscout.sources.layers import LAYERS, each_layer, for_layer_copies, holds_points, read_tables
+from plotscout.runtime import concurrently
+from plotscout.sources.layers import (
+    LAYERS,
+    each_layer,
+    for_layer_copies,
+    holds_points,
+    project_layers,
+    read_stored,
+    read_table,
+)
 from plotscout.sources.namespace import Namespace
+from plotscout.sources.projected import Projection, in_boxes
 
 QUARANTINE_TABLE, SURVEY_TABLE = "layer_quarantine", "survey_features"
 _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
-_FINDINGS = ("_srid", "_n_polygons", "_n_vertices", "fault", *OUTLINE)
+_STATUS = "coalesce(fault, 'ok') AS status"
 
 
-def _in_plane(rows: DataFrame, layer: str, systems: DataFrame | None, strict: bool) -> DataFrame:
-    """A layer's rows with the `_FINDINGS`; only the unusable ones keep their stored geometry."""
-    projected = project(rows, holds_points(layer), systems).selectExpr(
-        "* EXCEPT (geometry)",
-        "geometry.srid AS _srid",
-        "array_size(geometry.coords) AS _n_polygons",
-        f"{vertex_count('geometry.coords')} AS _n_vertices",
-        "if(fault IS NULL, NULL, geometry) AS geometry",
-    )
-    fatal = "min(if(fault IN ('wrong_kind', 'unknown_srid'), struct(gid, fault), NULL))"
-    projected, found = materialize_with(projected, fatal=fatal)
-    if strict and found["fatal"]:
-        raise ValueError(f"Layer {layer} has a feature that cannot be used: {found['fatal']}")
-    return projected
-
-
-def normalize(
-    tables: Iterable[DataFrame],
-    target: Namespace,
-    registry: DataFrame | None = None,
-    strict: bool = False,
-    names: Sequence[str] = LAYERS,
-) -> DataFrame:
-    """Stores the layers' usable rows in the plane and the others in quarantine; lists both.
+def normalize(layers: Mapping[str, Projection], target: Namespace, strict: bool = False) -> DataFrame:
+    """Stores the layers' usable rows as projected tables, and the others in quarantine.
 
     With `strict`, a wrong kind or unknown srid raises ValueError before anything is written.
+    Returns the rows of all projections under their `layer`, with the attributes as JSON.
     """
-    systems = None if registry is None else prepare_systems(registry)
-    jobs = (partial(_in_plane, *named, systems, strict) for named in zip(tables, names))
-    projected = dict(zip(names, concurrently(target.spark, *jobs)))
-
-    def of_all_layers(*columns: str) -> DataFrame:
-        return stack(
-            rows.selectExpr(f"{name!r} AS layer", "gid", *columns)
-            for name, rows in projected.items()
-        )
+    for name, layer in layers.items():
+        if strict and layer.misfit:
+            raise ValueError(f"Layer {name} has a feature that cannot be used: {layer.misfit}")
+    found = stack(
+        layer.rows.withColumns({"layer": F.lit(name), "attributes": F.to_json("attributes")})
+        for name, layer in layers.items()
+    )
+    faulty = found.where("fault IS NOT NULL")
+    faulty = faulty.select("layer", "gid", "fault", "attributes", "geometry")
+    concurrently(
+        target.spark,
+        partial(target.replace, QUARANTINE_TABLE, faulty),
+        *(partial(layer.usable().store, target, name) for name, layer in layers.items()),
+    )
+    return found
 
-    def store(layer: str) -> None:
-        rows = projected[layer].where("fault IS NULL")
-        rows = rows.withColumn("geometry", to_geometry("shape", holds_points(layer)))
-        target.replace(layer, rows.drop(*_FINDINGS))
 
-    attributes = f"to_json(struct(* EXCEPT (geometry, {', '.join(_FINDINGS)}))) AS attributes"
-    faulty = of_all_layers("fault", attributes, "geometry").where("fault IS NOT NULL")
-    quarantine = partial(target.replace, QUARANTINE_TABLE, faulty)
-    concurrently(target.spark, quarantine, *(partial(store, name) for name in names))
+def layers_normalize(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used.
 
-    report = of_all_layers(*_FINDINGS).withColumn("perimeter", shape_perimeter("shape"))
-    return report.selectExpr(
+    Jobs that take `output` as their source project nothing again, and can read it by box.
+    """
+    target = for_layer_copies(spark, source, output)
+    found = normalize(project_layers(spark, source), target, strict)
+    return found.withColumn("perimeter", shape_perimeter("shape")).selectExpr(
         "layer",
         "gid",
-        "_srid AS source_srid",
-        "coalesce(fault, 'ok') AS status",
-        "if(fault IS NULL, if(layer = 'services', 'Point', 'MultiPolygon'), NULL) AS kind",
-        "if(fault IS NULL, if(layer = 'services', 0, _n_polygons), NULL) AS n_polygons",
-        "if(fault IS NULL, _n_vertices, NULL) AS n_vertices",
+        _STATUS,
+        "kind",
+        "if(fault IS NULL, if(kind = 'Point', 0, n_polygons), NULL) AS n_polygons",
+        "if(fault IS NULL, n_vertices, NULL) AS n_vertices",
         *BOX,
         "perimeter",
     )
 
 
-def layers_normalize(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used."""
-    tables, target = read_tables(spark, source, *LAYERS), for_layer_copies(spark, source, output)
-    return normalize(tables, target, strict=strict).drop("source_srid")
-
-
 def reproject_any_crs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Stores features of any system in the table `coordinate_systems` in EPSG:3857, and lists them.
+    """Stores features of any system in the table `coordinate_systems` in EPSG:3857.
 
     Besides the four layers it takes `survey_features`, if present, which holds features of all
-    layers from abroad. Those are stored as four layers too, in a namespace of that name.
+    layers from abroad. Lists every row with its first fault, or else with the srid that it came
+    in and the count, box and mean of its vertices in the plane.
     """
     inputs, target = Namespace(spark, source), for_layer_copies(spark, source, output)
-    registry = inputs.read(REGISTRY_TABLE)
-    jobs = {"layers": partial(normalize, read_tables(spark, source, *LAYERS), target, registry)}
+    systems = None
+    if inputs.holds(REGISTRY_TABLE):
+        systems = prepare_systems(inputs.read(REGISTRY_TABLE), standard=False)
+    layers = project_layers(spark, source, systems)
     if inputs.holds(SURVEY_TABLE):
-        survey, own = inputs.read(SURVEY_TABLE), target.child(SURVEY_TABLE)
-        layers = {name: survey.where(f"layer = {name!r}").drop("layer") for name in LAYERS}
-        layers["unassigned"] = survey.where(f"layer IS NULL OR layer NOT IN {LAYERS}")
-        jobs[SURVEY_TABLE] = partial(normalize, layers.values(), own, registry, names=[*layers])
-    reports = zip(jobs, concurrently(spark, *jobs.values()))
-    columns = ["layer", "gid", "source_srid", "status", "n_vertices", *BOX]
-    return stack(report.selectExpr(f"{name!r} AS origin", *columns) for name, report in reports)
+        survey = read_table(spark, source, SURVEY_TABLE)
+        is_service = F.col("layer").eqNullSafe("services")
+        halves = (
+            partial(Projection.of, survey.where(is_service == points), points, systems)
+            for points in (False, True)
+        )
+        layers[SURVEY_TABLE] = Projection.union(*concurrently(spark, *halves))
+    return normalize(layers, target).select("*", fields_of(mean_vertex("shape"))).selectExpr(
+        "layer AS source",
+        "gid",
+        _STATUS,
+        f"if(fault IS NULL, coalesce(source_srid, {PLANE_SRID}), NULL) AS srid",
+        "if(fault IS NULL, n_vertices, NULL) AS n_vertices",
+        *BOX,
+        "x AS mean_x",
+        "y AS mean_y",
+    )
+
 
+def layer_scan(spark: SparkSession, source: str, box: Sequence[float] | None = None) -> DataFrame:
+    """Lists the features of a namespace's four layers as they are stored.
 
-def layer_scan(spark: SparkSession, source: str) -> DataFrame:
-    """Lists the features of a namespace's four layers as they are stored."""
+    Of layers that `layers-normalize` stored, `box` (xmin, ymin, xmax, ymax) lists only the features
+    whose own box meets it, and reads only the row groups around it.
+    """
     columns = ["gid", "town_id", "geometry.kind", "geometry.srid", _N_VERTICES]
-    return each_layer(spark, source, lambda rows, _: rows.selectExpr(*columns))
+    return stack(
+        (in_boxes(table, [box]) if box else table).selectExpr(f"{name!r} AS layer", *columns)
+        for name, table in zip(LAYERS, read_stored(spark, source, *LAYERS))
+    )
 
 
 def label_crs(rows: DataFrame, srid: int = PLANE_SRID) -> DataFrame:
@@ -127,7 +131,7 @@ def default_crs(spark: SparkSession, source: str, srid: int = PLANE_SRID) -> Dat
     """Each feature's coordinate system once the unlabelled ones are taken to be in `srid`."""
 
     def labelled(rows: DataFrame, _: str) -> DataFrame:
-        rows = rows.selectExpr("*", "geometry IS NOT NULL AND geometry.srid IS NULL AS assumed")
+        rows = rows.withColumn("assumed", F.expr("geometry IS NOT NULL AND geometry.srid IS NULL"))
         return label_crs(rows, srid).selectExpr(
             "gid", "geometry.srid", "assumed", *coords_box("geometry.coords")
         )
@@ -153,7 +157,7 @@ def enforce_geometry_type(spark: SparkSession, source: str, strict: bool = False
     """Each feature's stored kind and the kind it is given; null where its layer rejects it."""
 
     def enforced(rows: DataFrame, layer: str) -> DataFrame:
-        rows = rows.selectExpr("*", "geometry.kind AS stored_kind")
+        rows = rows.withColumn("stored_kind", F.col("geometry.kind"))
         return enforce_kind(rows, holds_points(layer), strict).select(
             "gid", "stored_kind", "geometry.kind"
         )

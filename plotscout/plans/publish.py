@@ -8,24 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.crs import PLANE_SRID
-from plotscout.functions.sql import BOX, OUTLINE, fields_of
+from plotscout.functions.sql import BOX, fields_of
 from plotscout.functions.wkb import multi_polygon_wkb, point_wkb, wkb_box
 from plotscout.operators.frames import stack, summarize
-from plotscout.operators.layer import project
 from plotscout.operators.selection import RESULT_TABLE, Selection
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently, materialize
-from plotscout.sources.layers import LAYERS, holds_points, read_tables
+from plotscout.sources.catalog import LAYER_SCHEMA, RESULT_SCHEMA, SQL_NAMES
+from plotscout.sources.layers import holds_points, project_layers
 from plotscout.sources.namespace import Namespace
 
 # The published name of each layer and of the result, as namespace and table.
-LAYER_NAMES = {
-    "parcels": "datos.predios",
-    "zones": "datos.prc",
-    "blocks": "datos.manzanas_censales",
-    "services": "datos.servicios",
-}
-RESULT_NAME = f"resultados.{RESULT_TABLE}"
+LAYER_NAMES = {layer: f"{LAYER_SCHEMA}.{name}" for layer, name in SQL_NAMES.items()}
+RESULT_NAME = f"{RESULT_SCHEMA}.{RESULT_TABLE}"
 GEOMETRY_METADATA = {"encoding": "WKB", "crs": f"EPSG:{PLANE_SRID}"}
 
 
@@ -34,27 +29,29 @@ def spatial_tables_publish(
 ) -> DataFrame:
     """Stores the four layers and the result as plain Parquet with well-known binary geometry.
 
-    Table `a.b` lies in `<output>/a/b`, and its geometry column names the coordinate system in its
-    metadata. An unusable geometry becomes null. Returns what each table holds for each gid.
+    Table `a.b` lies in `<output>/a/table-name=b`, and its geometry column names the coordinate
+    system in its metadata. An unusable geometry becomes null. No table is replaced until all five
+    are computed, and the result goes last. Returns what each table holds for each gid.
     """
-    tables, top = read_tables(spark, source, *LAYERS), Namespace.for_output(spark, output)
-    sites = materialize(Selection.of(*tables, rules).candidates(shapes=True))
-    result = sites.selectExpr(
-        "gid", "NULL AS geometry", "score AS puntuacion_final", "shape", "explode(sequence(1, k))"
-    ).drop("col")
-
-    def publish(name: str, rows: DataFrame, points: bool, *shown: str) -> DataFrame:
+    layers, top = project_layers(spark, source), Namespace.for_output(spark, output)
+    selection = Selection.of(*(layer.bounded() for layer in layers.values()), rules)
+    sites = materialize(selection.candidates(shapes=True))
+    result = sites.withColumn("geometry", multi_polygon_wkb("shape")).selectExpr(
+        "gid", "geometry", "score AS puntuacion_final", "explode(sequence(1, k)) AS copy"
+    )
+
+    def publish(name: str, rows: DataFrame, *shown: str) -> DataFrame:
         namespace, table = name.split(".")
-        encoded = rows.withColumn("geometry", (point_wkb if points else multi_polygon_wkb)("shape"))
-        described = encoded.withMetadata("geometry", GEOMETRY_METADATA).drop("fault", *OUTLINE)
+        described = rows.withMetadata("geometry", GEOMETRY_METADATA)
         stored = top.child(namespace).replace(table, described)
         size, box = F.length("geometry").cast("long").alias("n_bytes"), wkb_box("geometry")
         return stored.select(F.lit(name).alias("table_name"), "gid", size, fields_of(box), *shown)
 
-    jobs = [partial(publish, RESULT_NAME, result, False, "puntuacion_final")]
-    for layer, rows in zip(LAYERS, tables):
-        points = holds_points(layer)
-        jobs.append(partial(publish, LAYER_NAMES[layer], project(rows, points), points))
+    def publish_layer(name: str) -> DataFrame:
+        encode = point_wkb if holds_points(name) else multi_polygon_wkb
+        return publish(LAYER_NAMES[name], layers[name].table(encode("shape")))
+
+    listed = concurrently(spark, *(partial(publish_layer, name) for name in layers))
+    listed.append(publish(RESULT_NAME, result.drop("copy"), "puntuacion_final"))
     alike = (f"max({name}) AS {name}" for name in ("n_bytes", *BOX, "puntuacion_final"))
-    listed = stack(concurrently(spark, *jobs))
-    return summarize(listed, ["table_name", "gid"], "count(*) AS n_rows", *alike)
+    return summarize(stack(listed), ["table_name", "gid"], "count(*) AS n_rows", *alike)

@@ -14,14 +14,7 @@ from plotscout.functions.text import mentions
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
-from plotscout.operators.selection import (
-    RESULT_TABLE,
-    Selection,
-    mark_open,
-    near_services,
-    populated,
-    score_sql,
-)
+from plotscout.operators.selection import Selection, mark_open, near_services, populated, score_sql
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, totals_nearby, within
 from plotscout.rules import DEFAULT_RULES, Profiles, SitingRules
 from plotscout.runtime import concurrently
@@ -30,23 +23,29 @@ from plotscout.sources.layers import (
     read_layer,
     read_layers,
     read_selection,
+    read_stored,
     read_table,
     read_tables,
     read_zones,
+    store_result,
 )
 from plotscout.sources.namespace import Namespace
 
 
 def site_scores(
-    spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: SitingRules = DEFAULT_RULES,
+    results_schema: str | None = None,
 ) -> DataFrame:
     """Scores the candidate parcels, replaces the result table and returns it as stored.
 
     A parcel has one row for each open zone and block that it touches, k in all, and its score
-    counts the nearby population k times.
+    counts the nearby population k times. With `results_schema`, SQL finds the table there.
     """
-    result = read_selection(spark, source, rules).result()
-    stored = Namespace.for_output(spark, output).replace(RESULT_TABLE, result)
+    selection = read_selection(spark, source, rules)
+    stored = store_result(Namespace.for_output(spark, output), selection, results_schema)
     return stored.selectExpr("gid", *coords_box("geometry.coords"), "puntuacion_final")
 
 
@@ -73,7 +72,7 @@ def site_scores_per_town(
     With `towns`, only those are computed and only their stored rows are replaced.
     """
     wanted = F.col("town_id").isNotNull() if towns is None else F.col("town_id").isin(list(towns))
-    tables = [rows.where(wanted) for rows in read_tables(spark, source, *LAYERS)]
+    tables = [rows.where(wanted) for rows in read_stored(spark, source, *LAYERS)]
     sites = Selection.of(*tables, rules, scope=["town_id"]).candidates()
     rows = sites.select("gid", "town_id", "k", "dist", "pop", "score").hint("rebalance", "town_id")
     only = None if towns is None else [(town,) for town in towns]
@@ -104,7 +103,7 @@ def site_scores_by_profile(
 
     def zoning() -> tuple[Layer, Layer]:
         zones, services = read_tables(spark, source, "zones", "other_services")
-        rivals = services.join(service_types, "service_type")
+        rivals = services.select("service_type", "geometry").join(service_types, "service_type")
         areas, points = concurrently(
             spark,
             lambda: _zones_by_profile(zones, profiles),

@@ -14,7 +14,7 @@ from plotscout.operators.frames import summarize
 from plotscout.operators.grid import grid_join
 from plotscout.operators.layer import Layer
 from plotscout.operators.nearest import with_nearest_distance
-from plotscout.operators.selection import RESULT_TABLE, Selection, mark_open, score_sql
+from plotscout.operators.selection import Selection, mark_open, score_sql
 from plotscout.operators.spatial import (
     TOUCHES,
     distance_join,
@@ -26,6 +26,7 @@ from plotscout.operators.spatial import (
 )
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently
+from plotscout.sources.catalog import RESULT_SCHEMA
 from plotscout.sources.layers import (
     read_layer,
     read_layers,
@@ -34,6 +35,7 @@ from plotscout.sources.layers import (
     read_table,
     read_zones,
     read_zoning,
+    store_result,
 )
 from plotscout.sources.namespace import Namespace
 
@@ -196,12 +198,16 @@ def score_join_back(
 
 
 def result_sink(
-    spark: SparkSession, source: str, output: str | None = None, rules: SitingRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: SitingRules = DEFAULT_RULES,
+    results_schema: str = RESULT_SCHEMA,
 ) -> DataFrame:
-    """Replaces the result table, and tells what it then holds for each parcel."""
-    result = read_selection(spark, source, rules).result()
+    """Replaces the result table, for SQL too, and tells what it then holds for each parcel."""
+    selection = read_selection(spark, source, rules)
     return summarize(
-        Namespace.for_output(spark, output).replace(RESULT_TABLE, result),
+        store_result(Namespace.for_output(spark, output), selection, results_schema),
         ["gid", "geometry.kind AS kind", "geometry.srid AS srid", "puntuacion_final"],
         f"max({vertex_count('geometry.coords')}) AS n_vertices",
         "count(*) AS n_rows",

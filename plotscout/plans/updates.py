@@ -74,7 +74,7 @@ def _both_states(spark: SparkSession, source: str, table: str, feed: Feed) -> La
     """
     rows, changes = read_tables(spark, source, table, feed.table)
     changed = feed.valid(changes).selectExpr("gid", "true AS changed").distinct()
-    before = rows.join(changed, "gid", "left").selectExpr(
+    before = rows.select("gid", "geometry").join(changed, "gid", "left").selectExpr(
         "gid", "geometry", "true AS in_old", "changed IS NULL AS in_new"
     )
     after = feed.surviving(feed.last(changes)).selectExpr(

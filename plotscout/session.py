@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from plotscout.sources.shapefile_source import register_shapefile_source
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -38,4 +40,6 @@ def build_session(
     builder = SparkSession.builder.appName("plotscout").config(
         map={**RECOMMENDED_SETTINGS, **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    register_shapefile_source(spark)
+    return spark

@@ -25,6 +25,8 @@ HOT_KEY_ROWS = Setting("spark.plotscout.hotKeyRows", 50_000)
 HOT_KEY_PAIRS = Setting("spark.plotscout.hotKeyPairs", 25_000_000)
 # The keys in one partition of a new table that is changed by key. A change rewrites its partition.
 KEY_RANGE = Setting("spark.plotscout.keyRange", 65_536)
+# A row group of a projected layer: the least that a filter on the box reads of it.
+ROW_GROUP_BYTES = Setting("spark.plotscout.rowGroupBytes", 16 << 20)
 # The part of a fixed layer that a stream reads for each place in a batch.
 REGION_BYTES = Setting("spark.plotscout.regionBytes", 32 << 20)
 # The shapes that are merged in one go.

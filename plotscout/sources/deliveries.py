@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from plotscout.operators.ordering import top_k
 from plotscout.runtime import concurrently, materialize, temporary_folder
+from plotscout.sources.catalog import declare
 from plotscout.sources.layers import LAYERS
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import POINT, POLYGON
@@ -66,18 +67,21 @@ def rejected(validated: DataFrame) -> DataFrame:
     )
 
 
-def load_layers(deliveries: DataFrame, inputs: Namespace) -> list[DataFrame]:
+def load_layers(
+    deliveries: DataFrame, inputs: Namespace, schema: str | None = None
+) -> list[DataFrame]:
     """Replaces the four layer tables with the current deliveries, and returns them as stored.
 
     Each has `town_id`, `gid`, every field of its files with its type, and `geometry`. Two further
     tables list the deliveries that were loaded, empty ones included, and the faulty ones.
+    With a `schema`, SQL finds the layers there.
     """
     with temporary_folder(deliveries.sparkSession) as folder:
         located = deliveries if "location" in deliveries.columns else lay_out(deliveries, folder)
-        return _load_scanned(ShapefileScan.of(located), inputs)
+        return _load_scanned(ShapefileScan.of(located), inputs, schema)
 
 
-def _load_scanned(scan: ShapefileScan, inputs: Namespace) -> list[DataFrame]:
+def _load_scanned(scan: ShapefileScan, inputs: Namespace, schema: str | None) -> list[DataFrame]:
     validated = materialize(validate(scan))
     chosen = materialize(current(validated))
 
@@ -86,7 +90,9 @@ def _load_scanned(scan: ShapefileScan, inputs: Namespace) -> list[DataFrame]:
         types = REQUIRED_FIELDS.get(layer, {}) | field_types(own)
         columns = attribute_columns(types, ["town_id", "gid", "geometry"])
         features = scan.features(own.select("path", "srid", "town_id"))
-        return inputs.replace(layer, features.select("town_id", "gid", *columns, "geometry"))
+        stored = inputs.replace(layer, features.select("town_id", "gid", *columns, "geometry"))
+        declare(inputs, layer, schema, stored.schema)
+        return stored
 
     return concurrently(
         inputs.spark,

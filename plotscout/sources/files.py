@@ -37,6 +37,10 @@ class SharedFiles:
         except FileNotFoundError:
             return None
 
+    def is_folder(self, path: str) -> bool:
+        files, name = self._resolve(path)
+        return files.get_file_info(name).type == FileType.Directory
+
     def entries(self, folder: str) -> list[tuple[str, bool]]:
         """The name of each entry of a folder, and whether it is a folder too."""
         files, name = self._resolve(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plotscout.operators.frames import stack
 from plotscout.runtime import hadoop_path, materialize, materialize_with, qualified
 from plotscout.sources.files import SharedFiles
-from plotscout.sources.shapefiles import BINARY_FILES, TEXT_FILES
+from plotscout.sources.shapefile_sets import BINARY_FILES, TEXT_FILES
 
 _FOLDERS_PER_TASK = 1000
 _ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})

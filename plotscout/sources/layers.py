@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.operators.frames import require_columns, require_unique, stack
-from plotscout.operators.layer import Layer, usable
-from plotscout.operators.selection import Selection, zone_layer
+from plotscout.operators.layer import Layer
+from plotscout.operators.selection import RESULT_TABLE, Selection, zone_layer
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently
+from plotscout.sources.catalog import declare
 from plotscout.sources.namespace import Namespace
+from plotscout.sources.projected import Projection, without_bounds
 
 POLYGON_LAYERS = ("parcels", "zones", "blocks")
 LAYERS = (*POLYGON_LAYERS, "services")
@@ -31,8 +33,8 @@ def for_layer_copies(spark: SparkSession, source: str, output: str | None) -> Na
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table of the namespace at `source`."""
-    return Namespace(spark, source).read(name)
+    """One table of the namespace at `source`, with plain geometries."""
+    return without_bounds(Namespace(spark, source).read(name))
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -40,6 +42,27 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return concurrently(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
+def read_stored(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+    """Several tables as they are stored. Projected ones keep their bounds, for joins to reuse."""
+    return concurrently(spark, *(partial(Namespace(spark, source).read, name) for name in names))
+
+
+def project_tables(
+    tables: Mapping[str, DataFrame], systems: DataFrame | None = None
+) -> dict[str, Projection]:
+    """Takes tables, by layer name, into the plane side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    jobs = (partial(Projection.of, rows, holds_points(n), systems) for n, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *jobs)))
+
+
+def project_layers(
+    spark: SparkSession, source: str, systems: DataFrame | None = None
+) -> dict[str, Projection]:
+    """`project_tables` for the four layers of a namespace."""
+    return project_tables(dict(zip(LAYERS, read_tables(spark, source, *LAYERS))), systems)
+
+
 def each_layer(
     spark: SparkSession,
     source: str,
@@ -56,8 +79,8 @@ def each_layer(
 
 def read_layer(spark: SparkSession, source: str, name: str, *columns: str) -> Layer:
     """A table's usable features in the plane, with `gid` and the given columns or expressions."""
-    rows = require_columns(read_table(spark, source, name), name, "gid", "geometry")
-    load = partial(Layer.of, usable(rows, "gid", *columns, points=holds_points(name)))
+    rows = require_columns(Namespace(spark, source).read(name), name, "gid", "geometry")
+    load = partial(Layer.from_table, rows, "gid", *columns, points=holds_points(name))
     return concurrently(spark, load, partial(require_unique, ["gid"], **{name: rows}))[0]
 
 
@@ -69,19 +92,19 @@ def read_layers(spark: SparkSession, source: str, **columns: Sequence[str]) -> l
 
 def read_zones(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> Layer:
     """The usable zones with `gid`, `zona` and `permitted`."""
-    return zone_layer(read_table(spark, source, "zones"), rules)
+    return zone_layer(Namespace(spark, source).read("zones"), rules)
 
 
 def read_selection(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES, **options: Sequence[str]
 ) -> Selection:
     """The selection over a namespace's four layers; options are those of `Selection.of`."""
-    return Selection.of(*read_tables(spark, source, *LAYERS), rules, **options)
+    return Selection.of(*read_stored(spark, source, *LAYERS), rules, **options)
 
 
 def read_zoning(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> Selection:
     """The selection without its blocks, for the steps that come before population."""
-    parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
+    parcels, zones, services = read_stored(spark, source, "parcels", "zones", "services")
     return Selection.of(parcels, zones, None, services, rules)
 
 
@@ -90,3 +113,10 @@ def read_sites(spark: SparkSession, source: str, rules: SitingRules, *columns: s
     own = [name for name in columns if name == "town_id"]
     sites = read_selection(spark, source, rules, parcel_columns=own).candidates()
     return sites.selectExpr("gid", *columns)
+
+
+def store_result(results: Namespace, selection: Selection, schema: str | None = None) -> DataFrame:
+    """Replaces the result table and returns it as stored. With a `schema`, SQL finds it there."""
+    stored = results.replace(RESULT_TABLE, selection.result())
+    declare(results, RESULT_TABLE, schema, stored.schema)
+    return stored

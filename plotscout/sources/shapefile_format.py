@@ -6,6 +6,7 @@ import codecs
 import datetime
 import re
 import struct
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +52,22 @@ def encoding_of(cpg: str | None) -> str | None:
         return None
 
 
+def widest_type(types: Collection[str]) -> str:
+    """A type that holds the values of fields of all these types."""
+    numbers, distinct = ["bigint", "decimal(38,0)", "double"], set(types)
+    if distinct <= set(numbers):
+        return max(distinct, key=numbers.index)
+    return distinct.pop() if len(distinct) == 1 else "string"
+
+
+def unused_name(name: str, used: set[str]) -> str:
+    """Adds underscores to a name until its lower case is not among the `used`, which it joins."""
+    while name.lower() in used:
+        name += "_"
+    used.add(name.lower())
+    return name
+
+
 class Field(NamedTuple):
     """A dBASE field and where it lies in a record."""
 
@@ -156,6 +173,12 @@ class Shapefile:
         if used > self.row_bytes or self.rows_start < DBF_BLOCK_BYTES:
             raise ValueError("dbf fields do not fit its records")
         self.fields = list(fields.values())
+        self.record_bytes = (shp.size() + dbf.size()) // max(self.n_shapes, self.n_rows, 1) + 1
+
+    def ranges(self, first: int, stop: int, n_bytes: int) -> Iterator[tuple[int, int]]:
+        """Cuts a range of records into ones of about `n_bytes`, and of a record at least."""
+        step = n_bytes // self.record_bytes + 1
+        return ((start, min(start + step, stop)) for start in range(first, stop, step))
 
     def check(self, first: int, stop: int) -> int:
         """Counts the range's live records, and fails wherever decoding them would.
@@ -163,13 +186,13 @@ class Shapefile:
         No vertex is decoded and no row of values is built.
         """
         self._ring_layout(first, stop)
-        live, records = self._live_rows(first, stop)
+        live, records = self.live_rows(first, stop)
         for field in self.fields:
             for text in dict.fromkeys(field.cells(records)):
                 field.parse(text.decode(self.encoding))
         return len(live)
 
-    def _live_rows(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    def live_rows(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions in the range of the records not deleted, and their rows of bytes."""
         count = max(min(stop, self.n_rows) - first, 0)
         start = self.rows_start + min(first, self.n_rows) * self.row_bytes
@@ -181,7 +204,7 @@ class Shapefile:
 
     def attributes(self, first: int, stop: int) -> tuple[np.ndarray, pa.Array]:
         """The positions in the range of the records not deleted, and their values by field name."""
-        live, records = self._live_rows(first, stop)
+        live, records = self.live_rows(first, stop)
         values = np.empty((len(live), len(self.fields)), object)
         for column, field in enumerate(self.fields):
             values[:, column] = field.values(records, self.encoding)

@@ -10,10 +10,8 @@ way however a file is divided.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plotscout.functions.crs import DEGREES_SRID, PLANE_SRID
+from plotscout.functions.crs import PLANE_SRID, UNKNOWN_SRID, standard_srid
 from plotscout.functions.geometry import COORDS
-from plotscout.operators.frames import summarize
+from plotscout.functions.prj import described_systems
+from plotscout.functions.reprojection import with_plane_coords
+from plotscout.functions.sql import computed_once, quoted
+from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import fresh_folder, materialize, materialize_with, qualified
 from plotscout.settings import SHAPEFILE_RANGE_BYTES
 from plotscout.sources.files import SharedFiles
@@ -32,28 +33,27 @@ from plotscout.sources.shapefile_format import (
     DECODING_ERRORS,
     POINT_TYPES,
     POLYGON_TYPES,
-    Shapefile,
     encoding_of,
+    unused_name,
+    widest_type,
 )
+from plotscout.sources.shapefile_sets import (
+    BINARY_FILES,
+    TEXT_FILES,
+    missing_files,
+    open_set,
+    set_contents,
+)
+from plotscout.sources.shapefile_source import RecordRange, feature_schema, register_shapefile_source
 
 BYTES_PER_TASK, SETS_PER_TASK = 64 << 20, 256
 
-BINARY_FILES, TEXT_FILES = ("shp", "shx", "dbf"), ("prj", "cpg")
-
-# The srid for the first quoted name in a prj file; null for an unknown name.
 _CRS_NAME = """regexp_extract(prj, '"([^"]*)"')"""
-_SRID = f"""CASE
-    WHEN prj IS NULL OR {_CRS_NAME} = 'WGS_1984_Web_Mercator_Auxiliary_Sphere' THEN {PLANE_SRID}
-    WHEN {_CRS_NAME} = 'GCS_WGS_1984' THEN {DEGREES_SRID}
-    WHEN {_CRS_NAME} RLIKE '^WGS_1984_UTM_Zone_(0?[1-9]|[1-5][0-9]|60)[NS]$' THEN
-        if(endswith({_CRS_NAME}, 'N'), 32600, 32700) + int(regexp_extract(prj, 'Zone_([0-9]+)'))
-END"""
-
-_HEADER_COLUMNS = ("missing", "bad_cpg", "shape_type", "n_shapes", "n_rows", "fields", "prj")
+_HEADER_COLUMNS = "missing bad_cpg shape_type n_shapes n_rows fields prj srid".split()
 _CHECKED = (
     "path string, location string, first bigint, stop bigint, n_bytes bigint, n_live bigint, "
     "error string, missing string, shape_type int, n_shapes bigint, n_rows bigint, "
-    "fields map<string,string>, prj string, bad_cpg string"
+    "fields map<string,string>, prj string, srid int, bad_cpg string"
 )
 _RECORDS = (
     f"gid bigint, attributes map<string,string>, kind string, coords {COORDS.simpleString()}, "
@@ -85,52 +85,29 @@ def lay_out(sets: DataFrame, folder: str | None = None) -> DataFrame:
     return materialize(located.mapInArrow(write, kept))
 
 
-def _spellings(extension: str) -> list[str]:
-    """An extension in every mix of cases, the usual ones first."""
-    mixes = map("".join, product(*zip(extension, extension.upper())))
-    return list(dict.fromkeys([extension, extension.upper(), *mixes]))
-
-
-@contextmanager
-def _contents(location: str, files: SharedFiles) -> Iterator[dict]:
-    """A set's binary files opened and its text files read, by extension."""
-    with ExitStack() as opened:
-        parts = {}
-        for name in (*BINARY_FILES, *TEXT_FILES):
-            tries = (files.open(f"{location}.{spelling}") for spelling in _spellings(name))
-            if (file := next(filter(None, tries), None)) is not None:
-                opened.enter_context(file)
-                parts[name] = file.read().decode(errors="replace") if name in TEXT_FILES else file
-        yield parts
-
-
-def _open(parts: dict) -> Shapefile:
-    return Shapefile(parts["shp"], parts["shx"], parts["dbf"], encoding_of(parts.get("cpg")))
-
-
 def _check_range(parts: dict, first: int, range_bytes: int) -> dict:
     """Checks the range of records that starts at `first`, and describes it or its damage."""
-    if missing := [name for name in BINARY_FILES if name not in parts]:
-        return {"missing": ", ".join(missing)}
+    if missing := missing_files(parts):
+        return {"missing": missing}
     if not encoding_of(parts.get("cpg")):
         return {"bad_cpg": parts["cpg"]}
     try:
-        shapefile = _open(parts)
+        shapefile = open_set(parts)
         count = max(shapefile.n_shapes, shapefile.n_rows, 1)
-        record_bytes = (shapefile.shp.size() + shapefile.dbf.size()) // count + 1
-        stop = min(first + range_bytes // record_bytes + 1, count)
+        _, stop = next(shapefile.ranges(first, count, range_bytes))
         n_live = shapefile.check(first, stop)
     except DECODING_ERRORS as error:
         return {"error": str(error)}
     return {
         "stop": stop,
-        "n_bytes": (stop - first) * record_bytes,
+        "n_bytes": (stop - first) * shapefile.record_bytes,
         "n_live": n_live,
         "shape_type": shapefile.shape_type,
         "n_shapes": shapefile.n_shapes,
         "n_rows": shapefile.n_rows,
         "fields": [(field.name, field.sql_type) for field in shapefile.fields],
         "prj": parts.get("prj"),
+        "srid": standard_srid(parts.get("prj")),
     }
 
 
@@ -144,7 +121,7 @@ def _checked(ranges: DataFrame, tasks: int) -> DataFrame:
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
-                with _contents(row["location"], files) as parts:
+                with set_contents(row["location"], files) as parts:
                     row.update(_check_range(parts, row["first"], range_bytes))
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
@@ -157,8 +134,8 @@ def _decode(
     files = SharedFiles()
     for batch in batches:
         for index, row in enumerate(batch.to_pylist()):
-            with _contents(row["location"], files) as parts:
-                shapefile = _open(parts)
+            with set_contents(row["location"], files) as parts:
+                shapefile = open_set(parts)
                 live, attributes = shapefile.attributes(row["first"], row["stop"])
                 shapes = shapefile.shapes(row["first"], row["stop"], rings)
             yield pa.record_batch(
@@ -226,13 +203,35 @@ class ShapefileScan:
                 ('count_mismatch' AS status, n_shapes || ' shapes, ' || n_rows || ' rows' AS detail)
             WHEN srid IS NULL THEN ('unknown_crs' AS status, crs_name AS detail)
         END"""
-        found = found.selectExpr("*", f"{_SRID} AS srid", f"{_CRS_NAME} AS crs_name")
+        found = found.selectExpr("*", f"{_CRS_NAME} AS crs_name")
         if registry is not None:
             codes = registry.selectExpr("name AS crs_name", "int(srid) AS code")
             found = found.join(codes, "crs_name", "left")
             found = found.selectExpr("* EXCEPT (srid, code)", "coalesce(srid, code) AS srid")
         return self.sets.join(found.selectExpr("*", f"{fault} AS fault"), "path")
 
+    def described(self, registry: DataFrame | None = None) -> DataFrame:
+        """Like `summary`, where a set's system is the one that its prj spells out, by any name.
+
+        Adds `projection` and `system`; see `described_systems`, which the `registry` is for.
+        """
+        named = materialize(self.summary())
+        unknown = "if(projection IS NULL, ('unknown_crs' AS status, crs_name AS detail), NULL)"
+        return attach(named, described_systems(named, registry), ["prj"], "left").withColumn(
+            "fault", F.expr(f"if(fault.status != 'unknown_crs', fault, {unknown})")
+        )
+
+    def read(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
+        """The sound sets in `wanted`, which has their `path` and `srid`, through the data source.
+
+        `schema` names the columns to read; see `shapefile_source`.
+        """
+        spark = wanted.sparkSession
+        table = qualified(spark, fresh_folder(spark, "ranges"))
+        self._numbered(wanted.select("path", "srid")).select(*RecordRange._fields).write.parquet(table)
+        register_shapefile_source(spark)
+        return spark.read.format("shapefile").schema(schema).load(ranges=table)
+
     def features(self, wanted: DataFrame, rings: bool = False) -> DataFrame:
         """The live records of the sound sets in `wanted`, which has their `path` and `srid`.
 
@@ -240,17 +239,21 @@ class ShapefileScan:
         as a map of text, `geometry` in the file's own coordinates, `n_shells` and `n_holes`.
         `rings` is null unless asked for; it then packs the rings in the order of the file.
         """
-        first_gid = "sum(n_live) OVER (PARTITION BY path ORDER BY first) - n_live"
-        ranges = self.ranges.selectExpr(
-            "path", "location", "first", "stop", f"{first_gid} AS first_gid"
-        )
-        work = _shared_out(ranges.join(wanted, "path"), self.tasks)
+        work = self._numbered(wanted)
         schema = StructType(wanted.schema.fields + StructType.fromDDL(_RECORDS).fields)
         records = work.mapInArrow(partial(_decode, carried=wanted.columns, rings=rings), schema)
         return records.selectExpr(
             "* EXCEPT (kind, srid, coords)", "struct(kind, srid, coords) AS geometry"
         )
 
+    def _numbered(self, wanted: DataFrame) -> DataFrame:
+        """The wanted sets' ranges with the gid that each starts at, dealt out to tasks."""
+        first_gid = "sum(n_live) OVER (PARTITION BY path ORDER BY first) - n_live"
+        ranges = self.ranges.selectExpr(
+            "path", "location", "first", "stop", f"{first_gid} AS first_gid"
+        )
+        return _shared_out(ranges.join(wanted, "path"), self.tasks)
+
 
 def attribute(name: str, sql_type: str = "string") -> Column:
     """A field of the `attributes` map as the given type; whole numbers are rounded half up."""
@@ -264,22 +267,7 @@ def field_types(sets: DataFrame) -> dict[str, str]:
     """For each field in the summaries of some sets, a type that suits all the sets that have it."""
     declared = sets.selectExpr("explode(fields) AS (name, type)")
     found = summarize(declared, ["name"], "collect_set(type) AS types").collect()
-    numbers = ["bigint", "decimal(38,0)", "double"]
-
-    def widest(types: list[str]) -> str:
-        if set(types) <= set(numbers):
-            return max(types, key=numbers.index)
-        return types[0] if len(types) == 1 else "string"
-
-    return {name: widest(types) for name, types in found}
-
-
-def unused_name(name: str, used: set[str]) -> str:
-    """Adds underscores to a name until its lower case is not among the `used`, which it joins."""
-    while name.lower() in used:
-        name += "_"
-    used.add(name.lower())
-    return name
+    return {name: widest_type(types) for name, types in found}
 
 
 def attribute_columns(types: Mapping[str, str], taken: Sequence[str]) -> list[Column]:
@@ -296,8 +284,9 @@ def read_shapefile(
 ) -> DataFrame:
     """One shapefile as `gid`, typed attributes and `geometry`; a faulty one raises ValueError.
 
-    The prj file may name any system of the `registry` too. If it names another, or is absent,
-    `default_srid` applies. Without either, the file is taken to be in the plane.
+    A prj file that names a system of the WGS 84 family or the `registry` gives its srid. Any other
+    system is read from the file's text, and the geometry comes in the plane. `default_srid` applies
+    if that fails too, or there is no file. Without either, the file is taken to be in the plane.
     """
     location = path[:-4] if path.lower().endswith(".shp") else path
     sets = spark.range(0, 1, 1, 1).select(
@@ -307,13 +296,19 @@ def read_shapefile(
     summary = materialize(scan.summary(registry))
     header = summary.first()
     status, detail = header.fault or (None, None)
-    srid = header.srid if header.prj is not None else default_srid or PLANE_SRID
+    srid, system = header.srid if header.prj is not None else default_srid or PLANE_SRID, None
     if status == "unknown_crs":
-        srid = default_srid
-    if not srid or status not in (None, "unknown_crs"):
+        described, found = materialize_with(described_systems(summary, registry), n="count(*)")
+        srid, system = (UNKNOWN_SRID, described) if found["n"] else (default_srid, None)
+    if srid is None or status not in (None, "unknown_crs"):
         raise ValueError(f"Cannot read {path}: {status} ({detail})")
     if header.shape_type not in POINT_TYPES + POLYGON_TYPES:
         raise ValueError(f"Cannot read {path}: it holds neither points nor polygons")
-    features = scan.features(summary.selectExpr("path", f"{srid:d} AS srid"))
-    columns = attribute_columns(field_types(summary), ["gid", "geometry"])
-    return features.select("gid", *columns, "geometry")
+    wanted = summary.selectExpr("path", f"{srid:d} AS srid")
+    features = scan.read(wanted, feature_schema(header.fields, with_path=False))
+    if system is None:
+        return features
+    own = F.struct(*map(quoted, features.drop("geometry").columns)).alias("own")
+    rows = features.select(own, "geometry", system.select("system").scalar().alias("one"))
+    rows = rows.select("own", "geometry", computed_once("system", F.col("one")))
+    return with_plane_coords(rows, "system").select("own.*", "geometry")
