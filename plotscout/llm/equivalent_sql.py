@@ -1,4 +1,4 @@
-"""DuckDB statements over a view `documents` that give the same rows as two of the jobs."""
+"""DuckDB statements over the views `documents` and `benchmark`, with the same rows as a job."""
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH hashed AS (
@@ -45,3 +45,38 @@ SELECT
 FROM split LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+CONTAMINATION_REPORT = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
+phrases AS (
+    SELECT item_id, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM items
+    WHERE len(words) > 0
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+onward AS (
+    SELECT doc_id, place, list(word) OVER ahead AS run
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit
+    FROM onward, (SELECT DISTINCT len(phrase) AS size FROM phrases), phrases
+    WHERE run[1:size] = phrase
+)
+SELECT
+    doc_id,
+    any_value(len(words)) AS n_words,
+    count(DISTINCT hit) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id
+"""

@@ -1,8 +1,9 @@
 """Each operator as a job over a folder of tables, with a report that is easy to audit.
 
-The tables are `documents` (`doc_id`, `text`), `labels` (`doc_id`, `quality`, `toxic`) and
-`embeddings` (`vec_id`, `embedding`). Reports carry digests in place of texts and token ids. Jobs
-that learn hold out one fold of the ids and mark it, so that their accuracy can be measured.
+The tables are `documents` (`doc_id`, `text`), `labels` (`doc_id`, `quality`, `toxic`), `benchmark`
+(`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`). Reports carry digests in place of
+texts and token ids. Jobs that learn hold out one fold of the ids and mark it, so that their
+accuracy can be measured.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.llm import sentence_pieces
+from plotscout.llm.decontamination import find_contamination
 from plotscout.llm.documents import in_fold, read_table, training_labels
 from plotscout.llm.exact_dedup import exact_duplicates, without_whitespace
 from plotscout.llm.katz import KatzModel
@@ -18,10 +20,12 @@ from plotscout.llm.packing import pack_documents
 from plotscout.llm.pii.detector import default_detector
 from plotscout.llm.quality import fit_quality_model
 from plotscout.llm.repeated_passages import remove_repeated_passages
+from plotscout.llm.resampling import importance_resample
 from plotscout.llm.simhash import near_duplicates
 from plotscout.llm.tokenizing import tokenizer_file
 from plotscout.llm.toxicity.classifier import fit_toxicity_model
 from plotscout.llm.vp_search import nearest_neighbours, tune_factor
+from plotscout.llm.whitening import fit_whitening
 
 # The held-out folds, as a remainder and the number of folds.
 LANGUAGE_MODEL_FOLD, QUALITY_FOLD, TOXICITY_FOLD = (0, 10), (2, 4), (0, 5)
@@ -125,6 +129,56 @@ def embedding_neighbours(spark: SparkSession, source: str, k: int = 20) -> DataF
     return nearest_neighbours(vectors, queries, k, factor).withColumn("factor", F.lit(factor))
 
 
+def whitened_embeddings(spark: SparkSession, source: str, components: int = 8) -> DataFrame:
+    """Each embedding's leading whitened coordinates, with figures by which to audit the fit.
+
+    Entries are first put on a grid of 1024ths far from the origin, so that their sums are exact.
+    `deviation` is the squared distance from the mean times n squared, in whole numbers. Where that
+    outgrows a long, at some millions of vectors, only `wide_deviation` holds it.
+    """
+    on_grid = "if(abs(c) < 9e15, floor(1024 * double(c)) + 100000, NULL)"
+    vectors = read_table(spark, source, "embeddings")
+    vectors = vectors.selectExpr("vec_id", f"transform(embedding, c -> {on_grid}) AS embedding")
+    model = fit_whitening(vectors, components)
+    count, sums, _ = model.moments
+    totals = f"array({', '.join(f'{total}BD' for total in sums or [0])})"
+    gaps = f"zip_with(embedding, {totals}, (x, total) -> {count}BD * x - total)"
+    squares = "(n, gap) -> try_add(n, try_multiply(gap, gap))"
+    measured = model.transform(vectors).selectExpr(
+        "vec_id", "whitened", f"aggregate({gaps}, cast(0 AS DECIMAL(38)), {squares}) AS squares"
+    )
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return measured.select("vec_id", "squares", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        F.col("squares").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+        F.col("squares").alias("wide_deviation"),
+    )
+
+
+def contamination_report(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words lie in a 10-word run of a benchmark item, and of which."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window=10, column="found").selectExpr(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        "bigint(size(found.items)) AS n_items",
+        "sha2(array_join(found.items, ','), 256) AS items_sha256",
+        "found.n_hit > 0 AS contaminated",
+    )
+
+
+def resampled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return importance_resample(docs, benchmark, share=0.05, least_words=20, seed=42)
+
+
 def _decisions(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select(

@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 20
 WORDS = bytes(chr(byte) not in WHITESPACE for byte in range(256))
 BARE_WORDS = bytes(chr(byte) not in WHITESPACE + string.punctuation for byte in range(256))
 WORDS_AND_MARKS = bytes(word + bare for word, bare in zip(WORDS, BARE_WORDS))
+# ASCII letters and digits, and everything beyond ASCII.
+ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

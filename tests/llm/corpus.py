@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING = ("score", "label", "spans", "ids", "start", "length", "row", "version", "fingerprint")
 CLASHING += ("component_id", "kept", "block", "votes", "count", "rank", "shard", "a.b")
+CLASHING += ("digest", "features", "weight", "serial", "items", "own", "found", "n_words")
 
 
 def prose(seed: int, count: int, vocabulary: int = 5000) -> str:
@@ -27,6 +28,10 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def alphanumeric_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     texts = [
         None,

@@ -13,6 +13,7 @@ from tests.checks import assert_same_rows
 from tests.llm.test_katz import PlainModel
 from tests.llm.test_packing import TOKENIZER
 from tests.llm.test_pii import by_plain_patterns
+from tests.llm.test_resampling import plain_draw
 from tests.llm.test_simhash import fingerprint
 
 
@@ -35,12 +36,14 @@ def remainder(doc_id, folds):
     [
         (queries.exact_duplicate_groups, equivalent_sql.EXACT_DUPLICATE_GROUPS),
         (queries.repeated_passage_report, equivalent_sql.REPEATED_PASSAGE_REPORT),
+        (queries.contamination_report, equivalent_sql.CONTAMINATION_REPORT),
     ],
-    ids=["exact", "passages"],
+    ids=["exact", "passages", "contamination"],
 )
 def test_job_equals_its_sql(spark, folder, job, statement):
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected, actual = database.sql(statement), job(spark, folder)
         assert actual.columns == expected.columns
         assert_same_rows(actual.collect(), expected.fetchall())
@@ -113,3 +116,27 @@ def test_neighbours_reach_their_recall(spark, data_dir):
     rows = queries.embedding_neighbours(spark, folder).collect()
     assert len(exact & {(row.query_id, row.vec_id) for row in rows}) >= 0.95 * len(exact)
     assert all(abs(row.score - products[row.query_id, row.vec_id]) < 1e-12 for row in rows)
+
+
+def test_whitened_embeddings_equal_a_direct_decomposition(spark, folder):
+    vectors = column(folder, "embeddings", "embedding")
+    grid = np.floor(1024 * np.array(list(vectors.values()))).astype(np.int64) + 100_000
+    count, centred = len(grid), grid - grid.mean(axis=0)
+    variances, directions = np.linalg.eigh(centred.T @ centred / count)
+    expected = (centred @ directions / np.sqrt(variances))[:, :-9:-1]
+    deviations = ((count * grid - grid.sum(axis=0)) ** 2).sum(axis=1)
+
+    table = queries.whitened_embeddings(spark, folder).orderBy("vec_id", "component").toArrow()
+    found = {name: table[name].to_numpy().reshape(count, 8) for name in table.column_names}
+    assert found["vec_id"][:, 0].tolist() == list(vectors) and (found["n"] == count).all()
+    assert (found["deviation"] == deviations[:, None]).all()
+    signs = np.sign((found["whitened"] * expected).sum(axis=0))
+    assert np.abs(found["whitened"] * signs - expected).max() < 1e-10
+    assert np.allclose(found["explained"], variances[:-9:-1] / variances.sum(), rtol=1e-12, atol=0)
+    assert 0 < found["identity_error"].max() < 1e-12
+
+
+def test_the_draw_equals_one_that_hashes_every_feature(spark, folder):
+    rows = list(column(folder, "documents", "text").items())
+    expected = plain_draw(rows, column(folder, "benchmark", "text").values(), percent=5)
+    assert_same_rows(queries.resampled_documents(spark, folder).collect(), expected)
