@@ -10,7 +10,13 @@ from __future__ import annotations
 import numpy as np
 
 from plotscout.functions.kernels.overlay import union
-from plotscout.functions.kernels.relate import directions, distance, point_distance, touches
+from plotscout.functions.kernels.relate import (
+    directions,
+    distance,
+    distance_bounds,
+    point_distance,
+    touches,
+)
 from plotscout.functions.kernels.shapes import (
     Edges,
     Rings,
@@ -116,13 +122,17 @@ def point_buffer_touches(
 
 
 def buffer_touches(rings: Rings, radius: np.ndarray, other: Rings) -> np.ndarray:
-    """Whether the buffer of each row's first shape touches its second shape.
+    """Whether the buffer of each row's first shape touches its second shape; neither is empty.
 
     Distance settles nearly every row. In the thin band where chords matter, each strip and fan
     triangle is tested against the other shape's edges by looking for a separating line.
     """
+    at_least, at_most = distance_bounds(rings, other)
+    found = at_most <= SURE_REACH * radius
+    unsure = ~found & (at_least <= radius)
+    rings, other = rings.of_rows(unsure), other.of_rows(unsure)
     gap = distance(rings, other, radius)
-    found = gap <= SURE_REACH * radius
+    found |= gap <= SURE_REACH * radius
     unsure = ~found & (gap <= radius)
     other = other.of_rows(unsure)
     rim, feet, _ = _rim(rings.of_rows(unsure), radius)

@@ -118,6 +118,30 @@ def distance(a: Rings, b: Rings, limit: np.ndarray | float = np.inf) -> np.ndarr
     return np.sqrt(squared)
 
 
+def distance_bounds(a: Rings, b: Rings) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest distance that each row's two shapes can have, in linear time.
+
+    Along the line between them, each has a vertex that reaches farthest towards the other. The
+    shapes are no closer than those are along that line, and no farther apart than they are.
+    No row may be empty.
+    """
+    firsts = [rings.starts[:-1][run_starts(rings.row)] for rings in (a, b)]
+    counts = [np.diff(first, append=len(rings.x)) for rings, first in zip((a, b), firsts)]
+    middles = [
+        np.add.reduceat(values, first) / count
+        for rings, first, count in zip((a, b), firsts, counts)
+        for values in (rings.x, rings.y)
+    ]
+    ux, uy, _ = directions(Edges(*middles, None, None))
+    tips = []
+    for rings, first, count, sign in zip((a, b), firsts, counts, (1, -1)):
+        along = rings.x * np.repeat(sign * ux, count) + rings.y * np.repeat(sign * uy, count)
+        leading = np.flatnonzero(along == np.repeat(np.maximum.reduceat(along, first), count))
+        tips.append(leading[np.searchsorted(leading, first)])
+    dx, dy = b.x[tips[1]] - a.x[tips[0]], b.y[tips[1]] - a.y[tips[0]]
+    return dx * ux + dy * uy - ROUNDING_SLACK, np.sqrt(dx * dx + dy * dy) + ROUNDING_SLACK
+
+
 def within(a: Rings, b: Rings, radius: np.ndarray) -> np.ndarray:
     """Whether the two shapes of each row are at most `radius` apart."""
     return distance(a, b, radius) <= radius if radius.any() else touches(a, b)

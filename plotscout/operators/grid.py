@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import trimmed
 from plotscout.functions.sql import BOUNDS, CENTRE_X, CENTRE_Y, computed_once, length, number
+from plotscout.operators.crowding import crowded_cells, divided
+from plotscout.operators.frames import stack
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
-from plotscout.settings import BROADCAST_BYTES
+from plotscout.settings import BROADCAST_BYTES, HOT_KEY_PAIRS
 
 # Distance between the centres of the two boxes of a pair.
 CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
@@ -117,9 +119,16 @@ class _Grid:
     def worth_trimming(self) -> bool:
         """Whether some right shape may be both detailed and wider than what a cell sees of it."""
         widest = 2.0 ** max(self.right.bytes_by_size, default=0)
-        detailed = not self.right.points and self.right.largest_row > _TRIM_ABOVE_BYTES
+        detailed = self.right.largest_shape > _TRIM_ABOVE_BYTES
         return detailed and widest > self.cell(0) + 2 * self.radius
 
+    @property
+    def may_be_crowded(self) -> bool:
+        """Whether a cell could hold more pairs than the cores should compare, few of them close."""
+        spark = self.left.rows.sparkSession
+        affordable = HOT_KEY_PAIRS.get(spark) * min(spark.sparkContext.defaultParallelism, 8)
+        return self.left.count * self.right.count > affordable and 8 * self.radius < self.cell(0)
+
     def _at_levels(self, rows: DataFrame, span: int, partner_levels: set[int]) -> DataFrame:
         """Each feature at its own level, and at the coarser ones that the other layer uses."""
         levels = ", ".join(
@@ -171,8 +180,9 @@ class _Grid:
 def _trim(covers: DataFrame, radius: float) -> DataFrame:
     """Cuts each copy of a shape down to what matters in its cell, and drops those that miss it."""
     reach = F.expr(f"half + {number(radius)}")
-    local = computed_once("shape", trimmed("shape", "mid_x", "mid_y", reach))
-    return covers.select(F.expr("* EXCEPT (shape)"), local).where("shape IS NOT NULL")
+    local = covers.select("*", computed_once("_local", trimmed("shape", "mid_x", "mid_y", reach)))
+    kept = local.where("_local IS NOT NULL OR shape IS NULL")
+    return kept.selectExpr("* EXCEPT (shape, _local)", "_local AS shape")
 
 
 def grid_join(
@@ -186,12 +196,14 @@ def grid_join(
     where: str = "true",
     cell_size: float | None = None,
     prune: Callable[[DataFrame], DataFrame] | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Pairs whose bounds are within `radius`; the right layer's columns get the prefix `other_`.
 
     The right layer is broadcast if its measured size allows; otherwise both layers are
-    shuffled by cell, and crowded cells are split. `other_shape` may be trimmed: it is true to
-    the original only within `radius` of the left feature.
+    shuffled by cell, and full cells are shared among tasks. Either way, cells crowded with small
+    features are divided first. `other_shape` may be trimmed: it is true to the original only
+    within `radius` of the left feature.
 
     Args:
         on: Columns that must also be equal in a pair.
@@ -202,6 +214,7 @@ def grid_join(
         cell_size: Overrides the cell size, which affects only speed.
         prune: Drops right features from cells where the caller has no use for them.
             It may add numeric columns, for `limit` to use.
+        weight: SQL for how many features a right row stands for, when cells are shared out.
     """
     if not 0 <= radius < math.inf:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
@@ -215,28 +228,35 @@ def grid_join(
         return _trim(covers, radius) if grid.worth_trimming else covers
 
     keys = ["cell", *on]
-    if grid.cover_bytes <= budget:
-        homes, covers, strategy = (
-            grid.homes(grid.left.spread()), refined(grid.covers()), "broadcast"
-        )
-    else:
-        homes, covers, strategy = grid.homes(grid.left.rows), grid.covers(), "merge"
-        most_homes = grid.left.count * grid.homes_each
-        if most_homes * _KEY_BYTES <= budget:  # a small batch against a large layer
-            covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
-        hot = hot_keys(homes, covers, keys)
-        homes = salted(homes, hot, keys, is_left=True)
-        covers = salted(refined(covers), hot, keys, is_left=False)
-        keys.append("salt")
-
-    condition = [
-        *(f"{key} = other_{key}" for key in keys),
+    conditions = [
         boxes_within(radius),
         f"{circle_gap('r_out', left, right)} <= {limit or number(radius)}",
         "(at_own_level OR other_at_own_level)",
         where,
     ]
-    covers = covers.toDF(*(f"other_{name}" for name in covers.columns)).hint(strategy)
-    pairs = homes.join(covers, F.expr(" AND ".join(condition)), "left" if outer else "inner")
-    spent = ("cell", "salt", "at_own_level", "mid_x", "mid_y", "half")
-    return pairs.drop(*spent, *(f"other_{name}" for name in spent))
+
+    def paired(homes: DataFrame, covers: DataFrame, hot: DataFrame | None) -> DataFrame:
+        """A broadcast join, or with the keys to split, a shuffled one."""
+        equal = [f"{key} = other_{key}" for key in ([*keys, "salt"] if hot else keys)]
+        if hot:
+            homes, covers = salted(homes, hot, keys, True), salted(covers, hot, keys, False)
+        covers = covers.toDF(*(f"other_{name}" for name in covers.columns))
+        covers = covers.hint("merge" if hot else "broadcast")
+        condition = F.expr(" AND ".join(equal + conditions))
+        pairs = homes.join(covers, condition, "left" if outer else "inner")
+        spent = ("cell", "salt", "at_own_level", "mid_x", "mid_y", "half")
+        return pairs.drop(*spent, *(f"other_{name}" for name in spent))
+
+    shuffled = grid.cover_bytes > budget
+    homes, covers = grid.homes(grid.left.rows if shuffled else grid.left.spread()), grid.covers()
+    if shuffled and grid.left.count * grid.homes_each * _KEY_BYTES <= budget:
+        # A small batch against a large layer.
+        covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
+    parts = []
+    if grid.may_be_crowded and not prune and (crowded := crowded_cells(homes, covers, keys)):
+        in_crowd, near_crowd = (side.join(crowded, keys, "left_semi") for side in (homes, covers))
+        sides = divided(in_crowd, refined(near_crowd), keys, radius)
+        parts.append(paired(*sides, hot_keys(*sides, keys, weight)))
+        homes, covers = (side.join(crowded, keys, "left_anti") for side in (homes, covers))
+    hot = hot_keys(homes, covers, keys, weight) if shuffled else None
+    return stack([paired(homes, refined(covers), hot), *parts])

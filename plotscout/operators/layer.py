@@ -61,7 +61,7 @@ def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
     return project(rows, points).withColumns(centre).drop("fault", *OUTLINE)
 
 
-def _row_bytes(schema: StructType) -> str:
+def row_bytes(schema: StructType) -> str:
     """SQL for the memory that a row takes."""
     sizes = [str(8 * len(schema) + 8)]
     for field in schema:
@@ -83,7 +83,7 @@ class Layer:
     rows: DataFrame
     count: int
     bytes_by_size: Mapping[int, int]
-    largest_row: int
+    largest_shape: int
     width: int
     stored: bool = True
     dealt: bool = False
@@ -97,9 +97,10 @@ class Layer:
     def of(cls, rows: DataFrame, copy: bool = True) -> Layer:
         """Measures features and, in the same pass, materializes them unless they need no `copy`."""
         schema = rows.schema
-        sized = rows.selectExpr("*", f"{SIZE_CLASS} AS _size", f"{_row_bytes(schema)} AS _bytes")
+        sized = rows.selectExpr("*", f"{SIZE_CLASS} AS _size", f"{row_bytes(schema)} AS _bytes")
         by_size = ", ".join(f"sum(if(_size = {size}, _bytes, 0))" for size in SIZE_CLASSES)
-        measures = {"n": "count(*)", "by_size": f"array({by_size})", "largest": "max(_bytes)"}
+        largest = f"max({'octet_length(shape)' if 'shape' in schema.names else 0})"
+        measures = {"n": "count(*)", "by_size": f"array({by_size})", "largest": largest}
         if copy:
             sized, totals = materialize_with(sized, **measures)
         else:
@@ -110,7 +111,7 @@ class Layer:
 
     @property
     def points(self) -> bool:
-        return "shape" not in self.rows.columns
+        return "r_out" not in self.rows.columns
 
     @property
     def geometry(self) -> tuple[str, ...]:

@@ -21,14 +21,8 @@ from plotscout.functions.text import mentions
 from plotscout.operators.frames import attach, require_columns, require_unique, summarize
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import with_nearest_distance
-from plotscout.operators.spatial import (
-    TOUCHES,
-    Predicate,
-    distance_join,
-    in_buffer,
-    spatial_join,
-    totals_nearby,
-)
+from plotscout.operators.pyramid import pyramid_totals
+from plotscout.operators.spatial import TOUCHES, Predicate, distance_join, in_buffer, spatial_join
 from plotscout.rules import DEFAULT_RULES, RADII, Profiles, SitingRules
 from plotscout.runtime import concurrently
 
@@ -220,10 +214,10 @@ class Selection:
         """
         rules = self.rules
         buffer = in_buffer(rules.widest("catchment_radius"), rules.sql("catchment_radius"))
-        return totals_nearby(
+        return pyramid_totals(
             parcels,
             populated(self.blocks, self.scope),
-            {"n_blocks": ("other_copies", TOUCHES), "pop": ("other_total_pers", buffer)},
+            {"n_blocks": ("copies", TOUCHES), "pop": ("total_pers", buffer)},
             keep=[name for name in parcels.rows.columns if shapes or name != "shape"],
             key=[*self.scope, *key, *rules.keys],
             on=self.scope,

@@ -15,10 +15,13 @@ from plotscout.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
 _BROADCAST_BYTES = 32 << 20
 
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], weight: str = "1"
+) -> DataFrame:
     """The keys to split, and the slices to cut each side into.
 
     A slice has about `HOT_KEY_ROWS` rows at most, and two slices about `HOT_KEY_PAIRS` pairs.
+    `weight` is SQL for how many rows a right row counts as.
     """
     rows, pairs = (setting.get(left.sparkSession) for setting in (HOT_KEY_ROWS, HOT_KEY_PAIRS))
 
@@ -26,28 +29,33 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
         size = f"least({rows}, greatest({math.isqrt(pairs)}, {pairs} / greatest({other}, 1)))"
         return f"greatest(ceil({own} / {size}), 1)"
 
-    on_left, on_right = "count_if(is_left)", "count_if(NOT is_left)"
+    on_left, on_right = "sum(n_left)", "sum(n_right)"
     sizes = summarize(
-        left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")),
+        left.selectExpr(*keys, "1 AS n_left", "0 AS n_right").union(
+            right.selectExpr(*keys, "0", weight)
+        ),
         keys,
         f"{slices(on_left, on_right)} AS left_slices",
         f"{slices(on_right, on_left)} AS right_slices",
     )
-    return _to_split(sizes, keys)
+    return _to_split(sizes)
 
 
 def counted_hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `hot_keys`, from each key's `count` of left rows, for a right side with few per key."""
     slices = f"ceil(count / {HOT_KEY_ROWS.get(counts.sparkSession)}) AS left_slices"
-    return _to_split(counts.selectExpr(*keys, slices, "1L AS right_slices"), keys)
+    return _to_split(counts.selectExpr(*keys, slices, "1L AS right_slices"))
 
 
-def _to_split(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hot, measured = materialize_with(
-        sizes.where("left_slices > 1 OR right_slices > 1"),
-        n_bytes=f"coalesce(sum(64 + length(string(struct({', '.join(keys)})))), 0)",
-    )
-    return F.broadcast(hot) if measured["n_bytes"] <= _BROADCAST_BYTES else hot
+def _to_split(sizes: DataFrame) -> DataFrame:
+    return as_lookup(sizes.where("left_slices > 1 OR right_slices > 1"))[0]
+
+
+def as_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materializes and counts narrow rows, and marks them for broadcasting if they prove few."""
+    n_bytes = f"coalesce(sum(64 + length(string(struct({', '.join(rows.columns)})))), 0)"
+    stored, measured = materialize_with(rows, n="count(*)", n_bytes=n_bytes)
+    return F.broadcast(stored) if measured["n_bytes"] <= _BROADCAST_BYTES else stored, measured["n"]
 
 
 def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool) -> DataFrame:

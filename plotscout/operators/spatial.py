@@ -86,6 +86,13 @@ def _verdict_of_bounds(test: Predicate, left: Layer, right: Layer) -> str:
     END"""
 
 
+def is_unsettled(test: Predicate, left: Layer, right: Layer) -> str:
+    """SQL for whether a pair's circles leave the test open."""
+    at_most, at_least = (circle_gap(circle, left, right) for circle in ("r_in", "r_out"))
+    sure = f"{number(test.sure_share)} * {test.radius_sql}"
+    return f"({at_most} > {sure} AND {at_least} <= {test.radius_sql})"
+
+
 def _exact_test(test: Predicate, operands: Sequence[str], radius: Column) -> Column:
     if len(operands) == 2:
         return (touches_buffer if test.buffered else shapes_within)(*operands, radius)

@@ -174,7 +174,8 @@ def from_files(
         spark, *(partial(read_shapefile, spark, path, default_srid, systems) for path in paths)
     )
     registered = prepare_systems(systems, standard=False) if systems else None
-    normalize(project_tables(dict(zip(LAYERS, files)), registered), inputs, strict=True)
+    projected = project_tables(dict(zip(LAYERS, files)), registered)
+    normalize(projected, inputs, strict=True, whole=True)
     for layer in LAYERS:
         declare(inputs, layer, schema)
     selection = read_selection(spark, layers, rules)

@@ -32,10 +32,13 @@ _N_VERTICES = f"{vertex_count('geometry.coords')} AS n_vertices"
 _STATUS = "coalesce(fault, 'ok') AS status"
 
 
-def normalize(layers: Mapping[str, Projection], target: Namespace, strict: bool = False) -> DataFrame:
+def normalize(
+    layers: Mapping[str, Projection], target: Namespace, strict: bool = False, whole: bool = False
+) -> DataFrame:
     """Stores the layers' usable rows as projected tables, and the others in quarantine.
 
-    With `strict`, a wrong kind or unknown srid raises ValueError before anything is written.
+    With `strict`, a wrong kind or unknown srid raises ValueError before anything is written. With
+    `whole`, quarantined rows stay in their table too, with a null geometry.
     Returns the rows of all projections under their `layer`, with the attributes as JSON.
     """
     for name, layer in layers.items():
@@ -47,23 +50,29 @@ def normalize(layers: Mapping[str, Projection], target: Namespace, strict: bool
     )
     faulty = found.where("fault IS NOT NULL")
     faulty = faulty.select("layer", "gid", "fault", "attributes", "geometry")
+    kept = {name: layer if whole else layer.usable() for name, layer in layers.items()}
     concurrently(
         target.spark,
         partial(target.replace, QUARANTINE_TABLE, faulty),
-        *(partial(layer.usable().store, target, name) for name, layer in layers.items()),
+        *(partial(layer.store, target, name) for name, layer in kept.items()),
     )
     return found
 
 
 def layers_normalize(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used.
 
-    Jobs that take `output` as their source project nothing again, and can read it by box.
+    Jobs that take `output` as their source project nothing again, and can read it by box. With
+    `whole` the unusable rows stay too, without geometry, so that such a zone still permits its code.
     """
     target = for_layer_copies(spark, source, output)
-    found = normalize(project_layers(spark, source), target, strict)
+    found = normalize(project_layers(spark, source), target, strict, whole)
     return found.withColumn("perimeter", shape_perimeter("shape")).selectExpr(
         "layer",
         "gid",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.operators.nearest import nearest_point
+from plotscout.operators.pyramid import pyramid_totals
 from plotscout.operators.selection import populated
 from plotscout.operators.spatial import (
     count_within,
@@ -14,7 +15,6 @@ from plotscout.operators.spatial import (
     in_buffer,
     roughly_within,
     spatial_join,
-    totals_nearby,
 )
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.sources.layers import read_layers
@@ -69,8 +69,8 @@ def catchment_population(
     """The census blocks that touch each parcel's buffer, and their population counted in full."""
     parcels, blocks = read_layers(spark, source, parcels=[], blocks=[rules.population])
     buffer = in_buffer(rules.catchment_radius)
-    sums = {"n_blocks": ("other_copies", buffer), "pop": ("other_total_pers", buffer)}
-    return totals_nearby(parcels, populated(blocks), sums).fillna(0, "n_blocks")
+    sums = {"n_blocks": ("copies", buffer), "pop": ("total_pers", buffer)}
+    return pyramid_totals(parcels, populated(blocks), sums).fillna(0, "n_blocks")
 
 
 def approx_catchment_population(
@@ -82,5 +82,5 @@ def approx_catchment_population(
     """
     parcels, blocks = read_layers(spark, source, parcels=[], blocks=[rules.population])
     about = roughly_within(0.9 * rules.catchment_radius, 1.2 * rules.catchment_radius)
-    sums = {"pop_estimate": ("other_total_pers", about)}
-    return totals_nearby(parcels, populated(blocks.where("total_pers > 0")), sums).fillna(0)
+    sums = {"pop_estimate": ("total_pers", about)}
+    return pyramid_totals(parcels, populated(blocks.where("total_pers > 0")), sums).fillna(0)

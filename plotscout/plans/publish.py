@@ -41,9 +41,7 @@ def spatial_tables_publish(
     )
 
     def publish(name: str, rows: DataFrame, *shown: str) -> DataFrame:
-        namespace, table = name.split(".")
-        described = rows.withMetadata("geometry", GEOMETRY_METADATA)
-        stored = top.child(namespace).replace(table, described)
+        stored = _store(top, name, rows)
         size, box = F.length("geometry").cast("long").alias("n_bytes"), wkb_box("geometry")
         return stored.select(F.lit(name).alias("table_name"), "gid", size, fields_of(box), *shown)
 
@@ -55,3 +53,8 @@ def spatial_tables_publish(
     listed.append(publish(RESULT_NAME, result.drop("copy"), "puntuacion_final"))
     alike = (f"max({name}) AS {name}" for name in ("n_bytes", *BOX, "puntuacion_final"))
     return summarize(stack(listed), ["table_name", "gid"], "count(*) AS n_rows", *alike)
+
+
+def _store(top: Namespace, name: str, rows: DataFrame) -> DataFrame:
+    namespace, table = name.split(".")
+    return top.child(namespace).replace(table, rows.withMetadata("geometry", GEOMETRY_METADATA))

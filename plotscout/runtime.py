@@ -105,12 +105,15 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Changes a setting of the session for a while."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

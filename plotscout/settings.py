@@ -23,6 +23,10 @@ BROADCAST_BYTES = Setting("spark.plotscout.broadcastBytes", 128 << 20)
 HOT_KEY_ROWS = Setting("spark.plotscout.hotKeyRows", 50_000)
 # The pairs of one join key beyond which its rows are split among tasks.
 HOT_KEY_PAIRS = Setting("spark.plotscout.hotKeyPairs", 25_000_000)
+# The features on both sides of a grid cell beyond which it is divided.
+CELL_ROWS = Setting("spark.plotscout.cellRows", 256)
+# The features that one row of a pyramid of subtotals holds.
+PYRAMID_ROW_BYTES = Setting("spark.plotscout.pyramidRowBytes", 4 << 20)
 # The keys in one partition of a new table that is changed by key. A change rewrites its partition.
 KEY_RANGE = Setting("spark.plotscout.keyRange", 65_536)
 # A row group of a projected layer: the least that a filter on the box reads of it.

@@ -45,3 +45,7 @@ def is_valid(spark: SparkSession, wkt: str) -> bool:
 def failing(rows: DataFrame, condition: str = "spark_partition_id() >= 0") -> DataFrame:
     """The same rows, but a task that meets one with this condition fails."""
     return rows.where(f"if({condition}, raise_error('made to fail'), true)")
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

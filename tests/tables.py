@@ -47,11 +47,18 @@ SCHEMAS = {
     | {"srid": LONG, "name": TEXT, "method": TEXT},
 }
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
+# Every layer gets attributes with the names that jobs use for their own columns.
+LAYER_TABLES = ("parcels", "zones", "blocks", "services", "other_services")
+CLASHING = ("SHAPE", "XMIN", "FAULT", "R_IN", "Kind", "X", "PERMITTED", "OPEN", "COPIES", "AREA")
+CLASHING += ("SCORE", "DIST", "K", "CELL", "CURVE", "LAYER", "TABLE", "ATTRIBUTES", "CHANGED")
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), path)
+    table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
+    for extra in CLASHING if name in LAYER_TABLES else ():
+        table = table.append_column(extra, pa.repeat(extra, len(rows)))
+    pq.write_table(table, path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -14,6 +14,7 @@ from plotscout.operators.selection import RESULT_TABLE
 from plotscout.plans import ingest
 from plotscout.plans.differences import delivery_diff
 from plotscout.plans.scores import site_scores_per_town
+from plotscout.sources.catalog import SQL_NAMES
 from plotscout.sources.deliveries import QUARANTINE_TABLE
 from plotscout.sources.layers import LAYERS, read_table
 from plotscout.sources.namespace import Namespace
@@ -266,6 +267,19 @@ def test_towns_with_identical_files_get_identical_rankings(spark, tmp_path):
     assert_same_rows(ingest.site_ranking_from_files(spark, source).collect(), expected, 1e-9)
 
 
+def test_fields_of_any_name_are_ranked_with_their_values(spark, tmp_path):
+    names = ("SHAPE", "XMIN", "FAULT", "R_IN", "PERMITTED", "TABLE", "A.B")
+    extra, values = [(name, "C", 9, 0) for name in names], dict(zip(names, names))
+    deliveries = [
+        delivery(layer, layer, [row | values for row in rows], fields=FIELDS[layer] + extra)
+        for layer, rows in tables.hand_built_town().items()
+    ]
+    source = tables.write_tables(tmp_path / "in", shapefiles=deliveries)
+    assert ingest.site_ranking_from_files(spark, source, str(tmp_path / "out")).count() == 5
+    for row in Namespace(spark, tmp_path / "out").read("site_ranking").collect():
+        assert values.items() < row.asDict().items()
+
+
 def test_deliveries_are_compared_by_content(either_spark, tmp_path):
     def lot(x, value=1, **fields):
         return {"AVALUO": value, "geometry": box(x, 0, x + 5, 5), **fields}
@@ -330,7 +344,8 @@ def test_loading_twice_replaces_typed_tables(spark, tmp_path):
         (2, "blocks", 0, 3857, 0, None, None, 3),
     ]
     for _ in range(2):
-        assert_same_rows(ingest.layer_load(spark, source, store.path).collect(), expected)
+        assert_same_rows(ingest.layer_load(spark, source, store.path, "loaded").collect(), expected)
+    assert [spark.table(f"loaded.{name}").count() for name in SQL_NAMES.values()] == [0, 2, 2, 0]
     assert store.read("blocks").dtypes[1:4] == [
         ("gid", "bigint"),
         ("TOTAL_PERS", "double"),

@@ -36,6 +36,18 @@ def test_layers_normalize(result, world):
     assert_same_rows(result, [normalized(*feature) for feature in features(world)], 1e-6)
 
 
+@pytest.mark.job(run=normalize.reproject_any_crs)
+def test_every_row_is_listed_with_its_vertices_in_the_plane(result, world):
+    def listed(layer, row):
+        if not row.shape:
+            return normalized(layer, row)
+        points, srid = np.array(row.shape.points), stored(row, "srid") or 3857
+        return layer, row.gid, "ok", srid, len(points), *row.shape.box, *points.mean(axis=0)
+
+    own = [row for row in result if row.source != normalize.SURVEY_TABLE]
+    assert_same_rows(own, [listed(*feature) for feature in features(world)], 1e-6)
+
+
 @pytest.mark.job(run=normalize.reproject_layer)
 def test_reproject_layer(result, world):
     expected = [
@@ -137,11 +149,12 @@ def test_layers_are_joined_to_their_registered_systems(spark, tmp_path):
 
 def test_a_surveyed_town_lands_in_one_place_whatever_its_systems(spark, data_dir):
     source = str(data_dir / "sf0.01")
-    survey = Namespace(spark, source).read(normalize.SURVEY_TABLE).select("gid", "town_id")
-    report = normalize.reproject_any_crs(spark, source).where("origin != 'layers'")
+    survey = Namespace(spark, source).read(normalize.SURVEY_TABLE)
+    survey = survey.selectExpr("gid", "town_id", "geometry.srid AS stated")
+    report = normalize.reproject_any_crs(spark, source).where("source = 'survey_features'")
     assert report.count() == survey.count()
-    placed = report.where("status = 'ok' AND source_srid > 0").join(survey.dropna(), "gid")
-    by_system = placed.groupBy("town_id", "source_srid").agg(F.median("xmin"), F.median("ymin"))
+    placed = report.where("status = 'ok'").join(survey.dropna(), "gid")
+    by_system = placed.groupBy("town_id", "srid").agg(F.median("xmin"), F.median("ymin"))
     towns = by_town(by_system.collect()).values()
     assert max(map(len, towns)) > 1
     assert all(math.dist(row[2:], rows[0][2:]) < 10_000 for rows in towns for row in rows)

@@ -1,10 +1,14 @@
 """Publishing tables for other tools."""
 
+import shutil
+
 import pytest
 
+from plotscout.plans import publish
 from plotscout.plans.publish import LAYER_NAMES, RESULT_NAME, spatial_tables_publish
+from plotscout.sources import projected
 from tests import tables
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, failing
 from tests.plain_geometry import Shape
 from tests.tables import rectangle
 
@@ -27,11 +31,18 @@ def test_every_row_is_published(result, world):
     assert_same_rows(result, expected)
 
 
-def test_plain_readers_see_only_the_latest_tables(spark, town, tmp_path):
+@pytest.fixture(scope="module")
+def published(spark, town, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("published")
+    spatial_tables_publish(spark, town, str(folder))
+    return folder
+
+
+def test_plain_readers_see_only_the_latest_tables(spark, published, tmp_path):
     rings = [[rectangle(0, 0, 9, 9), rectangle(1, 1, 2, 2)], [rectangle(20, 0, 21, 1)]]
     parcels = [{"gid": 4, "roll": "1-1", "geometry": tables.geometry(rings)}]
-    for source in (town, tables.write_tables(tmp_path / "in", parcels=parcels)):
-        spatial_tables_publish(spark, source, str(tmp_path / "out"))
+    output = shutil.copytree(published, tmp_path / "out")
+    spatial_tables_publish(spark, tables.write_tables(tmp_path / "in", parcels=parcels), str(output))
 
     stored = spark.read.parquet(f"{tmp_path}/out/datos/table-name=predios")
     (row,) = stored.collect()
@@ -39,3 +50,35 @@ def test_plain_readers_see_only_the_latest_tables(spark, town, tmp_path):
     assert (row.roll, Shape.from_wkt(parsed.toText()).polygons) == ("1-1", rings)
     assert stored.schema["geometry"].metadata["crs"] == "EPSG:3857"
     assert spark.read.parquet(f"{tmp_path}/out/resultados/table-name=resultado_predios").isEmpty()
+    assert row.SHAPE == "SHAPE" and row.XMIN == "XMIN"
+
+
+@pytest.mark.parametrize("step", ["projecting", "scoring", "writing layers", "writing the result"])
+def test_a_failed_task_leaves_whole_tables_and_the_earlier_result(
+    spark, published, tmp_path, monkeypatch, step
+):
+    def doomed(function, is_meant):
+        """Fails the rows that are passed to a function; those of other sessions are left alone."""
+
+        def wrapped(*arguments):
+            ours = [getattr(value, "sparkSession", None) is session for value in arguments]
+            fails = [own and is_meant(*arguments) for own in ours]
+            return function(*(failing(a) if fail else a for a, fail in zip(arguments, fails)))
+
+        return wrapped
+
+    session, output = spark.newSession(), shutil.copytree(published, tmp_path / "out")
+    owner, name, is_meant = {
+        "projecting": (projected, "project", lambda *_: True),
+        "scoring": (publish, "materialize", lambda *_: True),
+        "writing layers": (publish, "_store", lambda _, name, rows: name != RESULT_NAME),
+        "writing the result": (publish, "_store", lambda _, name, rows: name == RESULT_NAME),
+    }[step]
+    monkeypatch.setattr(owner, name, doomed(getattr(owner, name), is_meant))
+    layers = {name: rows[:-1] for name, rows in tables.hand_built_town().items()}
+    with pytest.raises(Exception, match="made to fail"):
+        spatial_tables_publish(session, tables.write_tables(tmp_path / "in", **layers), str(output))
+
+    places = (name.replace(".", "/table-name=") for name in (*LAYER_NAMES.values(), RESULT_NAME))
+    counts = [spark.read.parquet(f"{output}/{place}").count() for place in places]
+    assert counts == ([10, 7, 9, 1, 8] if step == "writing the result" else [11, 8, 10, 2, 8])
