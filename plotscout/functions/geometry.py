@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from plotscout.functions.crs import PLANE_SRID
+from plotscout.functions.edges import EDGE_FIELDS
 from plotscout.functions.kernels.buffers import (
     around_points,
     around_shapes,
@@ -63,7 +64,7 @@ _VERTEX = StructType().add("x", DOUBLE).add("y", DOUBLE)
 COORDS = ArrayType(ArrayType(ArrayType(_VERTEX)))
 GEOMETRY_TYPE = f"struct<kind:string,srid:int,coords:{COORDS.simpleString()}>"
 _BOUNDS = StructType([StructField(name, DOUBLE) for name in BOUNDS])
-_PROJECTED = StructType([StructField("fault", StringType()), *_BOUNDS, StructField("shape", SHAPE)])
+_EDGES = ArrayType(StructType([StructField(name, DOUBLE) for name in EDGE_FIELDS]))
 
 
 def _floats(values: pa.Array) -> np.ndarray:
@@ -79,25 +80,36 @@ def _bounds(rings: Rings) -> list[pa.Array]:
     return [pa.array(values, from_pandas=True) for values in bounds(rings)]
 
 
+def _edge_lists(rings: Rings) -> pa.Array:
+    edges = rings.edges()
+    fields = pa.StructArray.from_arrays([*edges[:2], *directions(edges), edges.y2], EDGE_FIELDS)
+    return pa.ListArray.from_arrays(offsets(np.bincount(edges.row, minlength=rings.size)), fields)
+
+
 @cache
-def _plane_reader(points: bool):
-    @F.arrow_udf(_PROJECTED)
+def _plane_reader(points: bool, form: str):
+    kind, encode = {"shape": (SHAPE, pack), "edges": (_EDGES, _edge_lists)}[form]
+
+    @F.arrow_udf(StructType([StructField("fault", StringType()), *_BOUNDS]).add(form, kind))
     def project_geometry(*columns: pa.Array) -> pa.Array:
         fault, rings = read_geometry(columns[0], points, *columns[1:])
-        fields = [fault, *_bounds(rings), pack(rings)]
-        return pa.StructArray.from_arrays(fields, ["fault", *BOUNDS, "shape"])
+        fields = [fault, *_bounds(rings), encode(rings)]
+        return pa.StructArray.from_arrays(fields, ["fault", *BOUNDS, form])
 
     return project_geometry
 
 
-def to_plane(geometry: Column | str, points: bool, placed: str | None = None) -> Column:
+def to_plane(
+    geometry: Column | str, points: bool, placed: str | None = None, form: str = "shape"
+) -> Column:
     """A stored geometry in the plane, as a struct of `fault`, the `BOUNDS` and `shape`.
 
     `points` says whether a Point or a (Multi)Polygon is required. A null srid means the plane.
     For an unusable geometry `fault` names what is wrong and the other fields are null. The
     column named by `placed`, from `with_plane_vertices`, serves srids beyond the WGS 84 family.
+    With the `form` "edges", the last field lists those in place of the packed shape.
     """
-    return _plane_reader(points)(geometry, *([placed] if placed else []))
+    return _plane_reader(points, form)(geometry, *([placed] if placed else []))
 
 
 @F.arrow_udf(COORDS)

@@ -36,14 +36,14 @@ def trim(rings: Rings, window: Sequence[np.ndarray]) -> Rings:
 
 def clip(rings: Rings, low: float, high: float) -> Rings:
     """Rings cut to a square."""
-    return clip_to(rings, [np.full(rings.size, bound) for bound in (low, low, high, high)])
+    return clip_to(rings, (low, low, high, high))
 
 
-def clip_to(rings: Rings, window: Sequence[np.ndarray]) -> Rings:
+def clip_to(rings: Rings, window: Sequence[np.ndarray | float]) -> Rings:
     """Rings cut to their row's window, one side at a time (Sutherland and Hodgman, 1974)."""
     for axis, bounds, sign in zip("xyxy", window, (1, 1, -1, -1)):
         edges = rings.one_per_row().edges()
-        bound = bounds[rings.row[edges.row]]
+        bound = bounds[rings.row[edges.row]] if np.ndim(bounds) else bounds
         start, end = (sign * (getattr(edges, f"{axis}{n}") - bound) for n in (1, 2))
         crosses = (start >= 0) != (end >= 0)
         share = start / np.where(crosses, start - end, 1)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, length
+from plotscout.functions.sql import BOX, CENTRE_X, CENTRE_Y, length
 from plotscout.operators.components import connected_components
 from plotscout.operators.frames import attach, stack, summarize
+from plotscout.operators.grid import grid_join
 from plotscout.operators.layer import Layer
+from plotscout.operators.ordering import top_k
+from plotscout.operators.skew import as_lookup
 from plotscout.operators.spatial import spatial_join
 from plotscout.runtime import materialize
+from plotscout.settings import CELL_ROWS
 
 
 def pile_links(shapes: Layer) -> DataFrame:
@@ -48,12 +54,47 @@ def touching_groups(shapes: Layer) -> DataFrame:
     Piles are found first. Only shapes of different piles are tested, and two piles make one link.
     """
     piled = Layer.of(_labelled(shapes.rows, "gid", pile_links(shapes), "pile"))
-    outlines = piled.merge_copies(by=["pile"]).select("pile")
-    contacts = spatial_join(outlines, outlines, where="pile < other_pile")
-    links = contacts.selectExpr("pile AS a", "other_pile AS b").distinct()
+    outlines = piled.merge_copies(by=["pile"]).select("pile").materialized()
+    extents = (f"{name[1:]}({name}) AS {name}" for name in BOX)
+    piles = summarize(outlines.rows, ["pile"], "count(*) AS size", *extents)
+    tall, count = as_lookup(piles.where(f"size > {CELL_ROWS.get(piles.sparkSession)}"))
+    if not count:
+        links = _links(outlines, outlines, where="pile < other_pile")
+    else:
+        low, high = (
+            outlines.with_rows(outlines.rows.join(tall, "pile", how))
+            for how in ("left_anti", "left_semi")
+        )
+        among_low = _links(low, low, where="pile < other_pile")
+        links = stack([among_low, _links(low, high), _links_between_tall(high, tall)])
     return _labelled(piled.rows, "pile", links, "group").select("gid", "group")
 
 
+def _links(left: Layer, right: Layer, **options: Any) -> DataFrame:
+    contacts = spatial_join(left, right, **options)
+    ends = "least(pile, other_pile) AS a", "greatest(pile, other_pile) AS b"
+    return contacts.selectExpr(*ends).distinct()
+
+
+def _links_between_tall(members: Layer, extents: DataFrame) -> DataFrame:
+    """Two tall piles meet under a key of their own, so no pile's members are compared among them.
+
+    Only members that reach the other pile's box take part. One of them is tried first, and where
+    it makes the link, the others are not needed.
+    """
+    half = f"{length('xmax - xmin', 'ymax - ymin')} / 2 + 0.001D"
+    boxes = Layer.of(extents.selectExpr("pile", *BOX, f"{half} AS r_out"))
+    reaching = grid_join(members, boxes, where="pile != other_pile").selectExpr(
+        *members.rows.columns, "least(pile, other_pile) AS a", "greatest(pile, other_pile) AS b"
+    )
+    reaching, pair = Layer.of(reaching), ["a", "b"]
+    lower, upper = reaching.where("pile = a"), reaching.where("pile = b")
+    scouts = top_k(lower.rows, 1, ["-r_out", *BOX, "shape"], by=pair).drop("place")
+    found = materialize(_links(upper, lower.with_rows(scouts), on=pair))
+    rest = lower.with_rows(lower.rows.join(found, pair, "left_anti"))
+    return found.union(_links(upper, rest, on=pair))
+
+
 def _labelled(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     components = connected_components(materialize(links)).withColumnRenamed("node", node)
     return rows.join(components, node, "left").selectExpr(

@@ -9,9 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from plotscout.functions.edges import EDGE_FIELDS, edges_of
 from plotscout.functions.geometry import to_plane
 from plotscout.functions.reprojection import with_plane_vertices
-from plotscout.functions.sql import BOX, CENTRE_X, CENTRE_Y, OUTLINE, computed_once, fields_of
+from plotscout.functions.sql import (
+    BOUNDS,
+    BOX,
+    CENTRE_X,
+    CENTRE_Y,
+    OUTLINE,
+    computed_once,
+    fields_of,
+)
 from plotscout.operators.frames import per_feature, summarize
 from plotscout.runtime import materialize_with
 
@@ -19,6 +28,8 @@ from plotscout.runtime import materialize_with
 SIZE_CLASSES = range(4, 28)
 SIZE_CLASS = "int(least(ceil(log2(greatest(xmax - xmin, ymax - ymin, 16))), 27))"
 
+# The plane lies within 2^25 of the origin, so whole units take 26 bits.
+_HALF_PLANE = 1 << 25
 _FEWEST_ROWS_PER_TASK = 2_000
 _AMPLE_ROWS_PER_TASK = 200_000
 
@@ -42,17 +53,22 @@ def is_projected(rows: DataFrame) -> bool:
     return any(isinstance(kind, StructType) and {*OUTLINE} <= {*kind.names} for kind in kinds)
 
 
-def usable(rows: DataFrame, *columns: str, points: bool = False) -> DataFrame:
+def usable(rows: DataFrame, *columns: str, points: bool = False, form: str = "shape") -> DataFrame:
     """The given columns of the rows with a usable geometry, and that geometry in the plane.
 
     No other column is looked at, so they may have any names. Stored bounds are taken as they are.
+    Polygons come as a packed `shape`. In the `form` "edges" they can be joined only with points,
+    but without leaving the JVM.
     """
-    outline = BOX if points else OUTLINE
     if is_projected(rows):
+        detail = "geometry.shape" if form == "shape" else f"{edges_of('geometry.coords')} AS edges"
         sound = rows.where(f"geometry.kind = '{'Point' if points else 'MultiPolygon'}'")
-        return sound.selectExpr(*columns, *(f"geometry.{name}" for name in outline))
-    sound = project(rows.selectExpr(*columns, "geometry"), points).where("fault IS NULL")
-    return sound.drop("geometry", "fault", *OUTLINE[len(outline) :])
+        sound = sound.selectExpr(*columns, *(f"geometry.{name}" for name in BOUNDS), detail)
+    else:
+        placed = fields_of(to_plane("geometry", points, form=form))
+        sound = rows.selectExpr(*columns, "geometry").select("*", placed)
+        sound = sound.where("fault IS NULL").drop("geometry", "fault")
+    return sound.drop("r_in", "r_out", form) if points else sound
 
 
 def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
@@ -61,12 +77,25 @@ def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
     return project(rows, points).withColumns(centre).drop("fault", *OUTLINE)
 
 
+def with_curve(rows: DataFrame) -> DataFrame:
+    """Adds `curve`, the place of each box's centre on a Z-order curve through the plane."""
+    x, y = (f"bigint({centre} + {_HALF_PLANE})" for centre in (CENTRE_X, CENTRE_Y))
+    rows = rows.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
+    for gap in (16, 8, 4, 2, 1):
+        mask = sum(((1 << gap) - 1) << start for start in range(0, 64, 2 * gap))
+        spread = (f"({v} | shiftleft({v}, {gap})) & {mask}L AS {v}" for v in ("_x", "_y"))
+        rows = rows.selectExpr("* EXCEPT (_x, _y)", *spread)
+    return rows.selectExpr("* EXCEPT (_x, _y)", "_x | shiftleft(_y, 1) AS curve")
+
+
 def row_bytes(schema: StructType) -> str:
     """SQL for the memory that a row takes."""
     sizes = [str(8 * len(schema) + 8)]
     for field in schema:
         if isinstance(field.dataType, (BinaryType, StringType)):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif field.name == "edges":
+            sizes.append(f"16 + {8 * len(EDGE_FIELDS) + 17}L * size(edges)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"8 * coalesce(octet_length(string(`{field.name}`)), 0)")
     return " + ".join(sizes)
@@ -74,7 +103,7 @@ def row_bytes(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class Layer:
-    """Features with a box and, unless they are points, bounding circles and a packed `shape`.
+    """Features with a box and, unless they are points, bounding circles and a `shape` or `edges`.
 
     The other fields are upper bounds measured from the data. They remain valid for any subset
     of the features, so a layer can be filtered and annotated without being measured again.
@@ -89,9 +118,12 @@ class Layer:
     dealt: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame, *columns: str, points: bool = False) -> Layer:
+    def from_table(
+        cls, table: DataFrame, *columns: str, points: bool = False, form: str = "shape"
+    ) -> Layer:
         """A table's `usable` features. Those of a projected table are read where they lie."""
-        return cls.of(usable(table, *columns, points=points), copy=not is_projected(table))
+        rows = usable(table, *columns, points=points, form=form)
+        return cls.of(rows, copy=not is_projected(table) or form != "shape")
 
     @classmethod
     def of(cls, rows: DataFrame, copy: bool = True) -> Layer:
@@ -116,7 +148,7 @@ class Layer:
     @property
     def geometry(self) -> tuple[str, ...]:
         """Names of the columns that hold a feature's geometry."""
-        return BOX if self.points else OUTLINE
+        return tuple(name for name in (*OUTLINE, "edges") if name in self.rows.columns)
 
     @property
     def n_bytes(self) -> int:

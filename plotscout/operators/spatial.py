@@ -1,8 +1,9 @@
 """Spatial joins: the grid join, refined by exact tests.
 
 Bounding circles settle most pairs in the JVM. Only the shapes of the remaining pairs are sent
-to Python. In every join here the larger layer belongs on the left, the right layer's columns
-get the prefix `other_`, and further options are those of `grid_join`.
+to Python, and none at all where points meet a layer that lists its `edges`. In every join here
+the larger layer belongs on the left, the right layer's columns get the prefix `other_`, and further
+options are those of `grid_join`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotscout.functions import edges
 from plotscout.functions.geometry import (
     distance_to_point,
     shape_distance,
@@ -29,7 +31,7 @@ from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_
 from plotscout.operators.layer import Layer
 
 _CELLS_PER_RADIUS = 8
-_PAIR_ONLY = ("other_shape", "centre_x", "centre_y", "other_centre_x", "other_centre_y")
+_PAIR_ONLY = "other_shape other_edges centre_x centre_y other_centre_x other_centre_y".split()
 
 
 class Predicate(NamedTuple):
@@ -71,6 +73,15 @@ def _operands(left: Layer, right: Layer) -> list[str]:
     return ["shape", "other_xmin", "other_ymin"] if right.points else ["other_shape", "shape"]
 
 
+def _edge_operands(left: Layer, right: Layer) -> tuple[str, str] | None:
+    """The prefixes of a pair's polygon and point, if the polygon comes as edges."""
+    if "edges" not in left.geometry + right.geometry:
+        return None
+    if not left.points and not right.points:
+        raise ValueError("A layer of edges can be joined only with points")
+    return ("other_", "") if left.points else ("", "other_")
+
+
 def _only_if(needed: str, columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"if({needed}, {name}, NULL)") for name in columns]
 
@@ -135,6 +146,14 @@ def _with_exact_tests(
     """Fills in the verdicts that the bounds left open."""
     if left.points and right.points and not any(test.buffered for test in tests.values()):
         return pairs
+    if sides := _edge_operands(left, right):
+
+        def exact(test: Predicate) -> str:
+            if test.buffered:
+                return edges.touches_point_buffer(*sides, test.radius_sql)
+            return f"{edges.point_distance(*sides)} <= {test.radius_sql}"
+
+        return pairs.withColumns({n: F.coalesce(n, F.expr(exact(t))) for n, t in tests.items()})
 
     # Shapes are copied out of the join only for the pairs that are still open.
     is_open = " OR ".join(f"{name} IS NULL" for name in tests)
@@ -161,6 +180,8 @@ def pair_distance(left: Layer, right: Layer, radius: float) -> Column:
     """The distance of each pair of a grid join if it is within `radius`; else larger, or null."""
     if left.points and right.points:
         return F.expr(CENTRE_GAP)
+    if sides := _edge_operands(left, right):
+        return F.expr(edges.point_distance(*sides))
     operands = _only_if("other_xmin IS NOT NULL", _operands(left, right))
     if left.points or right.points:
         return distance_to_point(*operands)

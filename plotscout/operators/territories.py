@@ -1,8 +1,9 @@
 """The land nearest to each point (its Voronoi cell), within a buffer around the point.
 
-Each territory starts as the buffer and is cut by ever more distant points. It is finished once
-the search has passed twice its farthest corner. Two points can only share a border if both are
-unfinished, so a dense town drops out early and is never paired with its own outskirts.
+Each territory starts as the buffer, cut by a few points that follow or precede its own on a curve
+through the plane. A convex territory is right once no other point is nearer to any of its corners.
+So each corner looks for such intruders, within a search that starts at the local spacing and widens,
+and only the one that cuts deepest is fetched. No list of neighbours grows with the data.
 """
 
 from __future__ import annotations
@@ -11,39 +12,96 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
 from plotscout.functions.geometry import point_buffer
 from plotscout.functions.kernels.shapes import make_rings, offsets, pack, unpack
-from plotscout.functions.sql import fields_of, number
+from plotscout.functions.sql import fields_of, length, number
 from plotscout.operators.frames import stack, summarize
-from plotscout.operators.grid import CENTRE_GAP, grid_join
-from plotscout.operators.layer import Layer
+from plotscout.operators.grid import grid_join
+from plotscout.operators.layer import Layer, with_curve
+from plotscout.runtime import materialize, materialize_with
 
-# The search radius of each pass, as a share of the buffer's diameter.
-_PASSES = [8.0**-power for power in (3, 2, 1, 0)]
+_CURVE_NEIGHBOURS = 16
+# A search widens little while it still finds intruders, since their cuts shrink what is searched.
+_SLOWLY, _QUICKLY = 2, 12
+# An intruder must take a corner by more than this, which is far more than rounding moves one.
+_SLIVER = 1e-7
+_CORNERS = ArrayType(StructType().add("x", DoubleType()).add("y", DoubleType()))
 
 
 def territories(points: Layer, radius: float) -> DataFrame:
     """The rows of distinct points with a `gid`, each with its `territory` as a packed shape."""
+    points, own, finished = points.materialized(), points.rows.columns, []
     buffer = point_buffer("xmin", "ymin", F.lit(radius))
-    pending = Layer.of(points.rows.withColumns({"territory": buffer, "reach": F.lit(radius)}))
-    finished = []
-    for share in _PASSES:
-        search, sites = 2 * radius * share, pending.select("gid", "reach")
-        can_border = f"gid != other_gid AND {CENTRE_GAP} <= 2.000001D * least(reach, other_reach)"
-        neighbours = summarize(
-            grid_join(sites, sites, search, where=can_border),
-            ["gid"],
-            "sort_array(collect_list((other_xmin - xmin AS x, other_ymin - ymin AS y))) AS others",
+    rows = _with_curve_neighbours(points.rows, radius).withColumn("territory", buffer)
+    reach = f"array_max(transform(corners, c -> {length('c.x', 'c.y')}))"
+    widening = f"if(others IS NULL, {_QUICKLY}, {_SLOWLY})"
+    while True:
+        cut = rows.select(
+            *own, "search", "is_done", fields_of(_cut_by("territory", "xmin", "ymin", "others"))
+        )
+        cut, found = materialize_with(cut, pending="count_if(NOT is_done)")
+        finished.append(cut.where("is_done").select(*own, "territory"))
+        if not found["pending"]:
+            return stack(finished)
+        pending = cut.where("NOT is_done")
+        deepest = "min(struct(share, dx AS x, dy AS y)) AS first"
+        by_corner = summarize(intruders(pending, points), ["gid", "corner"], deepest)
+        fetched = "sort_array(collect_set(struct(first.x, first.y))) AS others"
+        rows = pending.join(summarize(by_corner, ["gid"], fetched), "gid", "left").selectExpr(
+            *own,
+            "territory",
+            "others",
+            f"least(search * {widening}, {number(3 * radius)}) AS search",
+            f"others IS NULL AND search >= 2.000001D * {reach} AS is_done",
         )
-        cut = pending.rows.join(neighbours, "gid", "left").select(
-            *points.rows.columns, fields_of(_cut_by("territory", "xmin", "ymin", "others"))
+
+
+def intruders(pending: DataFrame, points: Layer) -> DataFrame:
+    """For each `gid` and `corner`, the points within its `search` that are nearer to that corner.
+
+    They lie at the offset `dx`, `dy`, and leave a `share` of the way to the corner.
+    """
+    sides = (
+        f"{axis}min + {end}(c.{axis} {sign} span, {sign}search) AS {axis}{name}"
+        for name, end, sign in (("min", "greatest", "-"), ("max", "least", "+"))
+        for axis in "xy"
+    )
+    discs = (
+        pending.selectExpr("*", "posexplode(corners) AS (corner, c)")
+        .selectExpr("*", f"{length('c.x', 'c.y')} + {_SLIVER} AS span")
+        .selectExpr("gid", "corner", "xmin AS x", "ymin AS y", "c.x AS cx", "c.y AS cy", *sides)
+        .selectExpr("*", "xmax - xmin + ymax - ymin AS r_out")
+    )
+    dx, dy = "(other_xmin - x)", "(other_ymin - y)"
+    towards, halfway = f"({dx} * cx + {dy} * cy)", f"({dx} * {dx} + {dy} * {dy}) / 2"
+    takes_it = f"{towards} - {halfway} > {_SLIVER} * {length(dx, dy)}"
+    return grid_join(Layer.of(discs), points.select(), where=takes_it).selectExpr(
+        "gid", "corner", f"{dx} AS dx", f"{dy} AS dy", f"{halfway} / {towards} AS share"
+    )
+
+
+def _with_curve_neighbours(points: DataFrame, radius: float) -> DataFrame:
+    """Adds the offsets of some points nearby as `others`, and a first `search` that suits them."""
+    frame = f"ROWS BETWEEN {_CURVE_NEIGHBOURS} PRECEDING AND {_CURVE_NEIGHBOURS} FOLLOWING"
+    around = f"OVER (PARTITION BY stretch ORDER BY curve, xmin, ymin {frame})"
+    offsets_to = "transform(spots, s -> (s.xmin - xmin AS x, s.ymin - ymin AS y))"
+    spacing = f"get(sort_array(transform(others, o -> {length('o.x', 'o.y')})), 2)"
+    return (
+        with_curve(points)
+        .repartitionByRange("curve", "xmin", "ymin")
+        .selectExpr("*", "spark_partition_id() AS stretch")
+        .transform(materialize)
+        .selectExpr("*", f"collect_list(struct(xmin, ymin)) {around} AS spots")
+        .selectExpr("*", f"filter({offsets_to}, o -> o.x != 0 OR o.y != 0) AS others")
+        .selectExpr(
+            *points.columns,
+            "others",
+            f"least({_SLOWLY} * {spacing} + {_SLIVER}, {number(3 * radius)}) AS search",
+            "false AS is_done",
         )
-        layer, is_done = Layer.of(cut), f"2.000001D * reach < {number(search)}"
-        finished.append(layer.rows.where(is_done))
-        pending = layer.where(f"NOT {is_done}")
-    return stack([*finished, pending.rows]).drop("reach")
+    )
 
 
 def _nearer_part(ring: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -65,9 +123,9 @@ def _nearer_part(ring: np.ndarray, others: np.ndarray) -> np.ndarray:
         ring, others = np.vstack([kept, kept[:1]]), others[cutting[1:]]
 
 
-@F.arrow_udf(StructType().add("territory", BinaryType()).add("reach", DoubleType()))
+@F.arrow_udf(StructType().add("territory", BinaryType()).add("corners", _CORNERS))
 def _cut_by(territory: pa.Array, x: pa.Array, y: pa.Array, others: pa.Array) -> pa.Array:
-    """Each territory cut by the points at the given offsets, and its farthest corner's distance."""
+    """Each territory cut by the points at the given offsets, and the offsets of its corners."""
     old, sites = unpack(territory), np.column_stack([x, y])
     rings = np.split(np.column_stack([old.x, old.y]), old.starts[1:-1])
     bounds = offsets(others.value_lengths().fill_null(0).to_numpy())
@@ -76,5 +134,6 @@ def _cut_by(territory: pa.Array, x: pa.Array, y: pa.Array, others: pa.Array) ->
     lengths = np.array([len(part) for part in parts])
     corners = np.concatenate(parts) + np.repeat(sites, lengths, axis=0)
     shapes = pack(make_rings(*corners.T, lengths, np.arange(len(parts)), len(parts)))
-    reach = pa.array([np.hypot(*part.T).max() for part in parts])
-    return pa.StructArray.from_arrays([shapes, reach], ["territory", "reach"])
+    distinct = pa.StructArray.from_arrays(np.concatenate([part[1:] for part in parts]).T, "xy")
+    listed = pa.ListArray.from_arrays(offsets(lengths - 1), distinct)
+    return pa.StructArray.from_arrays([shapes, listed], ["territory", "corners"])

@@ -20,11 +20,11 @@ from plotscout.functions.geometry import (
 from plotscout.functions.kernels.relate import ROUNDING_SLACK
 from plotscout.functions.sql import BOX, computed_once, length, number, quoted
 from plotscout.operators.frames import stack, summarize
-from plotscout.operators.layer import Layer, usable
+from plotscout.operators.layer import Layer, usable, with_curve
 from plotscout.operators.spatial import spatial_join
 from plotscout.runtime import concurrently
 from plotscout.sources.layers import holds_points
-from plotscout.sources.projected import in_boxes, with_curve
+from plotscout.sources.projected import in_boxes
 
 # The windows reach the Parquet reader as at most this many boxes, each around some neighbours.
 _PUSHED_BOXES = 32

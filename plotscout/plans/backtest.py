@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotscout.operators.changes import SERVICE_FEED
 from plotscout.operators.frames import stack, summarize
@@ -21,6 +22,8 @@ from plotscout.sources.layers import read_layer, read_tables, read_zones
 _AT, _ALWAYS = "unix_micros(changed_at)", 2**62
 # The searches for the nearest rival, as shares of the distance cap.
 _SEARCHES = (1 / 16, 1 / 4, 1)
+# Time is cut into periods at several scales, each this many bits longer than the last.
+_SCALE_BITS = 6
 
 
 def _versions(services: DataFrame, changes: DataFrame) -> Layer:
@@ -37,11 +40,29 @@ def _versions(services: DataFrame, changes: DataFrame) -> Layer:
     return Layer.of(usable(standing, "gid", "since", until, points=True))
 
 
+def _by_period(openings: Layer, versions: Layer) -> tuple[Layer, Layer]:
+    """Both layers under a `scale` and `period` that an opening shares with all that stand then.
+
+    A version takes the shortest periods that are longer than itself, and so lies in one or two. A
+    period holds few versions of any one service, however often that changes.
+    """
+    first, last = openings.rows.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
+    start, end = f"greatest(since + 1, {first}L)", f"least(until, {last}L)"
+    scale = f"int({_SCALE_BITS} * ceil(log2({end} - {start} + 1) / {_SCALE_BITS})) AS scale"
+    periods = f"explode(sequence(shiftright({start}, scale), shiftright({end}, scale))) AS period"
+    standing = versions.rows.where(f"{start} <= {end}").selectExpr("*", scale)
+    versions = Layer.of(standing.selectExpr("*", periods))
+    scales = F.lit(versions.rows.selectExpr("collect_set(scale)").first()[0]).cast("array<int>")
+    asking = openings.rows.withColumn("scale", F.explode(scales))
+    return Layer.of(asking.selectExpr("*", "shiftright(at, scale) AS period")), versions
+
+
 def _nearest_rivals(openings: Layer, versions: Layer, cap: float) -> DataFrame:
     """`dist` by `change_id`. Only openings that found no rival nearby search farther."""
     is_rival, found = "gid != other_gid AND other_since < at AND at <= other_until", []
+    openings, versions = _by_period(openings, versions)
     for share in _SEARCHES:
-        pairs = grid_join(openings, versions, share * cap, where=is_rival)
+        pairs = grid_join(openings, versions, share * cap, on=["scale", "period"], where=is_rival)
         found.append(materialize(summarize(pairs, ["change_id"], f"min({CENTRE_GAP}) AS dist")))
         openings = openings.with_rows(openings.rows.join(found[-1], "change_id", "left_anti"))
     return stack(found)

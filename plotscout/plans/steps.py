@@ -228,7 +228,7 @@ def pair_within_distance(
     spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Parcels and services within the zone radius, and whether they are too close."""
-    parcels, services = read_layers(spark, source, parcels=[], services=[])
+    parcels, services = read_layers(spark, source, "edges", parcels=[], services=[])
     pairs = distance_join(parcels, services, rules.widest("zone_radius", "parcel_radius"))
     return pairs.selectExpr(
         "gid AS parcel_gid",

@@ -11,7 +11,7 @@ from plotscout.operators.selection import Selection, mark_permitted, near_servic
 from plotscout.operators.spatial import TOUCHES, in_buffer, totals_nearby
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently, materialize
-from plotscout.sources.layers import read_layer, read_table, read_tables, read_zones, read_zoning
+from plotscout.sources.layers import read_layer, read_stored, read_table, read_zones, read_zoning
 
 
 def permitted_zone_codes(
@@ -95,7 +95,7 @@ def eligible_parcels(
 ) -> DataFrame:
     """The parcels in open zones with no service close by, with their attributes."""
     details = {"town_id": "bigint", "roll": "string", "land_use": "string", "appraisal": "bigint"}
-    parcels, zones, services = read_tables(spark, source, "parcels", "zones", "services")
+    parcels, zones, services = read_stored(spark, source, "parcels", "zones", "services")
     parcels = with_optional(parcels, **details)
     selection = Selection.of(parcels, zones, None, services, rules, parcel_columns=[*details])
     return selection.eligible().rows.select("gid", *details, "n_zones")

@@ -77,17 +77,21 @@ def each_layer(
     return stack(concurrently(spark, *(partial(run, name) for name in layers)))
 
 
-def read_layer(spark: SparkSession, source: str, name: str, *columns: str) -> Layer:
-    """A table's usable features in the plane, with `gid` and the given columns or expressions."""
+def read_layer(
+    spark: SparkSession, source: str, name: str, *columns: str, form: str = "shape"
+) -> Layer:
+    """A table's `usable` features in the plane, with `gid` and the given columns or expressions."""
     rows = require_columns(Namespace(spark, source).read(name), name, "gid", "geometry")
-    load = partial(Layer.from_table, rows, "gid", *columns, points=holds_points(name))
+    load = partial(Layer.from_table, rows, "gid", *columns, points=holds_points(name), form=form)
     return concurrently(spark, load, partial(require_unique, ["gid"], **{name: rows}))[0]
 
 
-def read_layers(spark: SparkSession, source: str, **columns: Sequence[str]) -> list[Layer]:
+def read_layers(
+    spark: SparkSession, source: str, form: str = "shape", **columns: Sequence[str]
+) -> list[Layer]:
     """`read_layer` for each table named by a keyword, side by side."""
-    jobs = (partial(read_layer, spark, source, name, *keep) for name, keep in columns.items())
-    return concurrently(spark, *jobs)
+    read = partial(read_layer, spark, source, form=form)
+    return concurrently(spark, *(partial(read, name, *keep) for name, keep in columns.items()))
 
 
 def read_zones(spark: SparkSession, source: str, rules: SitingRules = DEFAULT_RULES) -> Layer:

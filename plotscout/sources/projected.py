@@ -17,29 +17,16 @@ from pyspark.sql import functions as F
 from plotscout.functions.crs import PLANE_SRID
 from plotscout.functions.geometry import shape_coords
 from plotscout.functions.reprojection import uses_any
-from plotscout.functions.sql import CENTRE_X, CENTRE_Y, OUTLINE, number, quoted, vertex_count
-from plotscout.operators.layer import SIZE_CLASS, is_projected, project
+from plotscout.functions.sql import OUTLINE, number, quoted, vertex_count
+from plotscout.operators.layer import SIZE_CLASS, is_projected, project, with_curve
 from plotscout.runtime import materialize_with
 from plotscout.settings import ROW_GROUP_BYTES
 from plotscout.sources.namespace import Namespace
 
-# The plane lies within 2^25 of the origin, so whole units take 26 bits.
-_HALF_PLANE = 1 << 25
 # Features above this size class get a curve of their own, or each would widen its row group's box.
 _WIDE = 12
 
 
-def with_curve(rows: DataFrame) -> DataFrame:
-    """Adds `curve`, the place of each box's centre on a Z-order curve through the plane."""
-    x, y = (f"bigint({centre} + {_HALF_PLANE})" for centre in (CENTRE_X, CENTRE_Y))
-    rows = rows.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
-    for gap in (16, 8, 4, 2, 1):
-        mask = sum(((1 << gap) - 1) << start for start in range(0, 64, 2 * gap))
-        spread = (f"({v} | shiftleft({v}, {gap})) & {mask}L AS {v}" for v in ("_x", "_y"))
-        rows = rows.selectExpr("* EXCEPT (_x, _y)", *spread)
-    return rows.selectExpr("* EXCEPT (_x, _y)", "_x | shiftleft(_y, 1) AS curve")
-
-
 def in_boxes(table: DataFrame, boxes: Iterable[Sequence[float]]) -> DataFrame:
     """The rows of a projected table whose box meets one of a few: xmin, ymin, xmax and ymax."""
     if not is_projected(table):

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from plotscout.operators import territories
 from plotscout.plans import areas
 from plotscout.sources.namespace import Namespace
 from tests import tables
@@ -190,3 +191,24 @@ def test_territories_on_a_lattice_are_valid_squares(spark, tmp_path):
     rows = rows_of(store.read("territories"))
     assert sum(row.area == pytest.approx(100) for row in rows) == 9
     assert all(is_valid(spark, Shape.read(row.geometry).wkt) for row in rows)
+
+
+def test_a_line_and_a_knot_of_services_list_few_pairs(spark, tmp_path, monkeypatch):
+    def recorded(pending, points):
+        pairs = intruders(pending, points)
+        listed.append(pairs.count() if pairs.sparkSession is spark else 0)
+        return pairs
+
+    listed, intruders = [], territories.intruders
+    monkeypatch.setattr(territories, "intruders", recorded)
+    knot = np.random.default_rng(3).uniform(0, 12, (2000, 2))
+    spots = np.vstack([knot, [(50_000 + 4 * n, 3 * n) for n in range(1000)]])
+    services = tables.numbered([{"geometry": tables.point(*spot)} for spot in spots])
+    found = areas.service_territories(spark, tables.write_tables(tmp_path, services=services))
+    assert sum(listed) < 20 * len(spots)
+
+    turns = np.arange(33) % 32 * np.pi / 16
+    buffer = 5000 * np.column_stack([np.cos(turns), np.sin(turns)])
+    cut_by_all = (territories._nearer_part(buffer, spots - spot) for spot in spots)
+    expected = [(gid, ring_area(ring.tolist())) for gid, ring in enumerate(cut_by_all)]
+    assert_same_rows(found.select("gid", "area").collect(), expected, 1e-3)

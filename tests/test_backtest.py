@@ -2,6 +2,9 @@
 
 import pytest
 
+from plotscout.functions.sql import BOX
+from plotscout.operators.layer import Layer
+from plotscout.plans import backtest
 from plotscout.plans.backtest import opening_backtest
 from tests.checks import assert_same_rows
 from tests.plain_model import Features
@@ -20,3 +23,18 @@ def test_each_opening_is_judged_against_the_rivals_of_its_moment(result, world):
         expected.append((opening.change_id, opening.gid, *verdict))
     assert len({row[2] for row in expected}) == 3
     assert_same_rows(result, expected)
+
+
+def test_a_service_that_changes_very_often_meets_few_of_its_own_versions(spark):
+    times = spark.range(12_000).selectExpr(
+        "1L AS gid",
+        "id * id * 1000 AS at",
+        "at AS since",
+        "(id + 1) * (id + 1) * 1000 AS until",
+        *(f"0D AS {name}" for name in BOX),
+    )
+    layers = Layer.of(times.select("at", *BOX)), Layer.of(times.drop("at"))
+    openings, versions = (layer.rows for layer in backtest._by_period(*layers))
+    met = openings.join(versions, ["scale", "period"])
+    assert met.where("since < at AND at <= until").count() == 11_999
+    assert met.count() < 12_000 * 66

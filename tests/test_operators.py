@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plotscout.functions.geometry import shape_area, stitched, to_geometry, union_polygons
 from plotscout.operators import dissolve as dissolving
 from plotscout.operators import medians
+from plotscout.operators import contacts
 from plotscout.operators.clusters import density_clusters
 from plotscout.operators.components import component_leaders, connected_components
 from plotscout.operators.contacts import pile_links, touching_groups
@@ -144,6 +145,26 @@ def test_a_pile_of_overlapping_outlines_makes_linearly_many_links(spark):
     assert sorted(sizes.collect()) == [(0, 4001), (4001, 1)]
 
 
+def test_tall_piles_are_compared_with_others_but_never_with_themselves(spark, monkeypatch):
+    def pile(x, y, step):
+        return [tables.box(x + n * step, y, x + n * step + 50, y + 60) for n in range(300)]
+
+    def recorded(left, right, on=(), **options):
+        if left.rows.sparkSession is spark:
+            keys = ["pile", *on]
+            together = left.rows.select(keys).join(right.rows.select(keys), keys)
+            self_pairs.append(together.count())
+        return join(left, right, on=on, **options)
+
+    self_pairs, join = [], contacts.spatial_join
+    monkeypatch.setattr(contacts, "spatial_join", recorded)
+    # The second pile lies along the first, and the third meets it with one corner of one outline.
+    piles = pile(0, 0, 1 / 64) + pile(0, 60, 1 / 64) + pile(50 + 598 / 64, -60, -1 / 64)
+    layer, _ = make_layer(spark, [*piles, *pile(500, 0, 0.01), tables.box(490, 0, 500, 5)])
+    sizes = touching_groups(layer).groupBy("group").count()
+    assert sorted(sizes.collect()) == [(0, 900), (900, 301)] and sum(self_pairs) == 1
+
+
 @pytest.mark.parametrize("tiles", [{}, {"span": 6, "margin": 4, "per_square": 3}])
 def test_spacing_equals_going_through_the_points_in_order(spark, tiles):
     points = clumps(6, 400, [100, 900]) + [tables.point(3000 + 500 * n, 0) for n in range(8)]
