@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from plotscout.llm.arrays import lists, sigmoid
 from plotscout.llm.text import row_slices, sliced
-from plotscout.runtime import materialize, scratch_table, temporary_folder
+from plotscout.runtime import materialize
 
 HASH_BITS = 18
 # Hashed features come first, then a few named ones, and the intercept last.
 NAMED = 1 << HASH_BITS
 _DIMENSIONS = NAMED + 128
 _INTERCEPT = _DIMENSIONS - 1
-_TASK_EXAMPLES, _TASK_BYTES = 4000, 24 << 20
 
 
 class Sparse(NamedTuple):
@@ -62,13 +61,20 @@ Featurizer = Callable[[pa.Array], Sparse]
 
 
 class Ftrl(NamedTuple):
-    """The learning rate (`alpha`, `beta`), the penalties, and the rounds of averaging."""
+    """The learning rate (`alpha`, `beta`), the penalties, and the course of training.
+
+    Examples are dealt by a hash of their text to so many `models`, each of which a task holds in
+    memory. In every one of the `rounds`, each model makes so many `passes` over its examples, and
+    then all are averaged. None of this depends on the size of the sample.
+    """
 
     alpha: float = 0.5
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
     rounds: int = 4
+    passes: int = 4
+    models: int = 8
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.clip(z, -self.l1, self.l1) - z
@@ -119,19 +125,17 @@ def train(examples: DataFrame, featurize: Featurizer, settings: Ftrl) -> LinearM
     The result does not depend on how the examples are ordered or partitioned.
     """
     spark = examples.sparkSession
-    with temporary_folder(spark) as folder:
-        sample = scratch_table(examples.select("text", "label"), folder)
-        count, size = sample.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-        # Copies of a text become one example, so they neither outvote others nor crowd a task.
-        distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
-        tasks = max(count // _TASK_EXAMPLES, size // _TASK_BYTES) + 1
-        dealt = materialize(distinct.repartition(tasks, "text").sortWithinPartitions("text"))
-    passes = int(np.clip(_TASK_EXAMPLES // (count + 1), 1, 20))
+    # Copies of a text become one example, so they neither outvote others nor crowd a task.
+    distinct = examples.groupBy("text").agg(F.avg("label").alias("label"))
+    model = F.pmod(F.xxhash64("text"), F.lit(settings.models)).cast("int")
+    dealt = materialize(
+        distinct.repartitionById(settings.models, model).sortWithinPartitions("text")
+    )
 
     state = np.zeros((2, _DIMENSIONS))
     for seed in range(settings.rounds):
         shared = spark.sparkContext.broadcast(state)
-        learn = partial(_learn, featurize, settings, shared, passes, seed)
+        learn = partial(_learn, featurize, settings, shared, seed)
         changes = dealt.mapInArrow(learn, "columns array<int>, change array<float>").toArrow()
         shared.destroy()
         for columns, change in zip(*changes.columns):
@@ -144,7 +148,6 @@ def _learn(
     featurize: Featurizer,
     settings: Ftrl,
     start: Broadcast,
-    passes: int,
     seed: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
@@ -162,7 +165,7 @@ def _learn(
     if not examples:
         return
     state, shuffler = start.value.copy(), np.random.default_rng(seed)
-    for _ in range(passes):
+    for _ in range(settings.passes):
         for number in shuffler.permutation(len(examples)):
             settings.update(state, *examples[number])
     changed = np.flatnonzero((state != start.value).any(axis=0)).astype(np.int32)

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from plotscout.llm.documents import labelled_sample
-from plotscout.llm.ftrl import Ftrl
+from plotscout.llm.ftrl import NAMED, Ftrl, Sparse, train
 from plotscout.llm.quality import fit_quality_model
 from tests.llm.corpus import documents, labels, odd_rows, prose
 
@@ -31,6 +32,31 @@ def test_updates_follow_the_published_algorithm():
     assert settings.weights(*state) == pytest.approx([weight(i) for i in range(6)])
 
 
+@pytest.mark.parametrize("count", [12, 4500])
+def test_training_takes_the_same_course_at_every_size(spark, count):
+    def digits(texts):
+        return np.array([[text.count(digit) for digit in "0123456789"] for text in texts])
+
+    def featurize(texts):
+        return Sparse.named(digits(texts.to_pylist()))
+
+    settings, texts = Ftrl(rounds=2, passes=3, models=4), sorted(map(str, range(count)))
+    shares = [[t for t in texts if xxh64_intdigest(t.encode(), 42) % 4 == n] for n in range(4)]
+    state = np.zeros((2, 11))
+    for seed in range(2):
+        states = []
+        for share in filter(None, shares):
+            states.append(state.copy())
+            shuffler, rows = np.random.default_rng(seed), np.c_[digits(share), np.ones(len(share))]
+            for n in np.concatenate([shuffler.permutation(len(share)) for _ in range(3)]):
+                settings.update(states[-1], np.arange(11), rows[n], "1" in share[n])
+        state = np.mean(states, axis=0)
+
+    examples = spark.range(count).selectExpr("string(id) AS text", "int(text LIKE '%1%') AS label")
+    weights = train(examples, featurize, settings).weights
+    assert [*weights[NAMED:][:10], weights[-1]] == pytest.approx(settings.weights(*state), abs=1e-4)
+
+
 def ordered(n):
     """Good and poor texts that differ only in the order of two words."""
     return f"{prose(n, 12)} {'dog bites' if n % 2 else 'bites dog'} {prose(-n, 12)}"
