@@ -9,8 +9,6 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 _SECRET_NAME = "(?:pass(?:wor)?d|pwd|secret|token|key)"
-# RE2 syntax. Texts without a match, which are most, are not searched any further.
-WORTH_SCANNING = rf"(?i)[0-9@]|[\[({{](?:at|dot)[\])}}]| dot |::|{_SECRET_NAME}\W{{0,3}}[:=]"
 
 
 class Span(NamedTuple):
@@ -34,16 +32,40 @@ _MOST_GROUPS = 6
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
-# Each proposes its first group.
-_LOOSE = [
-    ("email", rf"(?i)(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,6}})"),
-    ("ip", r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))"),
-    ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})\b"),
-    ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    ("secret", rf"""(?i){_SECRET_NAME}["']? ?[:=] ?["']?([^\s"',;]{{6,}})"""),
-    ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])([A-Za-z0-9_-]{20,})"),
+_DIGIT, _ANY_LETTER = "[0-9]", r"[\w\x{80}-\x{10FFFF}-]"
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']? ?[:=]"""
+
+
+class Generator(NamedTuple):
+    """A pattern that proposes its first group, and a `clue` that all its matches hold.
+
+    Clues are in RE2 syntax, which Arrow searches for far faster than Python can the patterns.
+    """
+
+    kind: str
+    pattern: str
+    clue: str
+
+
+GENERATORS = [
+    Generator(
+        "email",
+        rf"(?i)(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,6}})",
+        f"(?i:{_AT}{_ANY_LETTER}+{_DOT}{_ANY_LETTER})",
+    ),
+    Generator("ip", r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))", _DIGIT),
+    Generator(
+        "ip",
+        r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})\b",
+        ":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]",
+    ),
+    Generator("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _DIGIT),
+    Generator("secret", rf"""(?i){_ASSIGNMENT} ?["']?([^\s"',;]{{6,}})""", f"(?i:{_ASSIGNMENT})"),
+    Generator("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])([A-Za-z0-9_-]{20,})", _DIGIT),
 ]
-_LOOSE_PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in _LOOSE]
+_LOOSE_PATTERNS = [(kind, re.compile(pattern)) for kind, pattern, _ in GENERATORS]
+# Certain spans and runs of numbers need a digit or an @. A text without any clue has no span.
+ANY_CLUE = "|".join(sorted({_DIGIT, "@", *(generator.clue for generator in GENERATORS)}))
 
 
 def digits_of(text: str) -> str:

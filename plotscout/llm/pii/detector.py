@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plotscout.llm.arrays import sigmoid
 from plotscout.llm.pii.boosting import BoostedTrees, fit_platt_scaling, fit_trees, precise_threshold
-from plotscout.llm.pii.candidates import KINDS, WORTH_SCANNING, Span, certain_spans, propose
+from plotscout.llm.pii.candidates import ANY_CLUE, KINDS, Span, certain_spans, propose
 from plotscout.llm.pii.examples import made_up_examples
 from plotscout.llm.pii.features import describe
 from plotscout.llm.text import row_slices
@@ -81,7 +81,7 @@ class Detector(NamedTuple):
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str | None, list[Finding]]]:
         for part in row_slices(texts):
-            worthwhile = pc.match_substring_regex(texts[part], WORTH_SCANNING).fill_null(False)
+            worthwhile = pc.match_substring_regex(texts[part], ANY_CLUE).fill_null(False)
             found = iter(self.find(texts[part].filter(worthwhile).to_pylist()))
             for text, scanned in zip(texts[part].to_pylist(), worthwhile.to_pylist()):
                 yield text, next(found) if scanned else []
@@ -94,7 +94,8 @@ def fit_detector(
 
     A proposed span is right if it equals a true one. At most `sample_spans` proposals are used,
     chosen by hash. Those of a quarter of the texts are held out, to calibrate the probabilities
-    and to set each kind's threshold so that it reaches `precision`.
+    and to set each kind's threshold so that it reaches `precision`. A table with too few proposals
+    for both parts, such as an empty one, raises ValueError.
     """
     schema = "key long, place long, kind string, features array<double>, label boolean"
     keyed = annotated.selectExpr("coalesce(text, '') AS text", "spans", "xxhash64(text) AS key")

@@ -5,15 +5,18 @@ import time
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plotscout.llm.arrays import sigmoid
 from plotscout.llm.pii.boosting import fit_platt_scaling, fit_trees
-from plotscout.llm.pii.candidates import certain_spans, propose
+from plotscout.llm.pii.candidates import ANY_CLUE, certain_spans, propose
 from plotscout.llm.pii.detector import default_detector, fit_detector
 from plotscout.llm.pii.examples import example, made_up_examples
+from plotscout.llm.pii.features import describe
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -114,3 +117,34 @@ def test_empty_tables(spark, detector):
     assert detector.redact(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="Too few"):
         fit_detector(made_up_examples(spark, 0))
+
+
+# Pieces of every form that the generators know, without a digit or an @.
+FRAGMENTS = [" at ", "[AT]", " (dot) ", " dot ", ".", ":", "::", "=", " ", "'", "-", "\n", "é", "٣"]
+FRAGMENTS += ["beef", "f", "jo", "PassWord", "ſecret", "\N{KELVIN SIGN}ey", "pwd", "correcthorse"]
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 2**32))
+def test_skipping_texts_without_a_clue_changes_nothing(detector, seed):
+    dice = Random(seed)
+    texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(9))) for _ in range(500)]
+    texts.append("host dead:beef:cafe:babe:face:feed:abba:acdc ok")
+    has_clue = pc.match_substring_regex(pa.array(texts), ANY_CLUE).to_pylist()
+    assert not any(propose(text) for text, clue in zip(texts, has_clue) if not clue)
+    scanned = [found for _, found in detector._scan(pa.array(texts))]
+    assert scanned == detector.find(texts) and scanned[-1][0].kind == "ip"
+
+
+def test_added_spans_equal_going_through_the_proposals_one_by_one(detector):
+    for text in [*REDACTIONS, *HARMLESS, " ".join(REDACTIONS)]:
+        certain = {place for span in certain_spans(text) for place in range(*span[1:])}
+        chances = {s: detector.chances(np.array([describe(text, s)]))[0] for s in propose(text)}
+        added, taken = set(), set()
+        for span in sorted(chances, key=lambda s: (-chances[s], s.start - s.end, s.start)):
+            places = set(range(span.start, span.end))
+            if chances[span] >= detector.thresholds[span.kind] and places - certain:
+                if not places & taken:
+                    added.add(span)
+                    taken |= places
+        assert {found[:3] for found in detector.find([text])[0] if not found.certain} == added
