@@ -5,7 +5,7 @@ A *use* of a term is one distinct word in one text that has the term. Copies of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plotscout.llm.text import sliced
 from plotscout.llm.toxicity.voters import TERM_LENGTHS, Terms
 from plotscout.operators.frames import summarize
+from plotscout.operators.ordering import top_k
 from plotscout.runtime import materialize, scratch_table, temporary_folder
 
 # A term qualifies if this share of its uses is in toxic texts, and the log-likelihood ratio
@@ -26,6 +27,8 @@ EXPLAINING_USES = 4
 
 _BAGS = 4
 _COUNT_BYTES = 4 << 20
+# The terms that a task picks from at once. The others are looked at again in the next pass.
+_SHORTLIST = 128
 
 
 def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
@@ -36,7 +39,17 @@ def learn_lexicons(sample: DataFrame) -> dict[str, np.ndarray]:
     to stand beside the abusive ones. They are drawn from all terms that qualify.
     """
     with temporary_folder(sample.sparkSession) as folder:
-        return _lexicons(_distinct_texts(sample, folder))
+        texts = _distinct_texts(sample, f"{folder}/texts")
+        candidates = scratch_table(_candidates(texts), f"{folder}/terms")
+        if candidates.isEmpty():
+            return {}
+        toxic = texts.where("is_toxic").selectExpr("text", "xxhash64(text) AS key")
+        uses = toxic.mapInArrow(_uses_by_text, "key long, term long, uses long")
+        uses = scratch_table(uses.join(candidates, "term"), f"{folder}/uses")
+        parts = {f"learned_length_{length}": f"length = {length}" for length in TERM_LENGTHS}
+        parts["learned_any_length"] = "true"
+        parts |= {f"learned_bag_{bag}": f"pmod(key, {_BAGS}) != {bag}" for bag in range(_BAGS)}
+        return {name: np.array(terms, np.int64) for name, terms in cover(uses, parts).items()}
 
 
 def _distinct_texts(sample: DataFrame, folder: str) -> DataFrame:
@@ -48,23 +61,6 @@ def _distinct_texts(sample: DataFrame, folder: str) -> DataFrame:
     return stored.join(verdicts, "serial").select("text", "is_toxic")
 
 
-def _lexicons(texts: DataFrame) -> dict[str, np.ndarray]:
-    candidates = _candidates(texts).toArrow().sort_by("term")
-    if not len(candidates):
-        return {}
-    terms, lengths, clean = (column.to_numpy() for column in candidates.columns)
-    toxic = texts.where("is_toxic").selectExpr("text", "xxhash64(text) AS key")
-    found = toxic.mapInArrow(partial(_find_terms, terms), "key long, term long")
-    found = found.groupBy("key", "term").count().toArrow()
-    key, term, uses = (column.to_numpy() for column in found.columns)
-    _, text = np.unique_inverse(key)
-
-    parts = {f"learned_length_{length}": lengths[term] == length for length in TERM_LENGTHS}
-    parts["learned_any_length"] = np.ones(len(term), bool)
-    parts |= {f"learned_bag_{bag}": key % _BAGS != bag for bag in range(_BAGS)}
-    return {name: terms[_cover(text[at], term[at], uses[at], clean)] for name, at in parts.items()}
-
-
 def _candidates(texts: DataFrame) -> DataFrame:
     """The `term`, `length` and `clean` uses of all terms that set toxic texts apart."""
     (usual,) = texts.selectExpr("(count_if(is_toxic) + 1D) / (count(*) + 2)").first()
@@ -94,24 +90,71 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _find_terms(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         terms = Terms.of(batch["text"])
         for hashes in terms.hashes:
-            places = np.searchsorted(wanted, hashes) % len(wanted)
-            hits = np.flatnonzero((wanted[places] == hashes)[terms.words])
-            keys = batch["key"].take(terms.texts[hits])
-            yield pa.record_batch({"key": keys, "term": places[terms.words[hits]]})
+            distinct, term = np.unique_inverse(hashes)
+            pairs, uses = np.unique_counts(terms.texts << 32 | term[terms.words])
+            keys = batch["key"].take(pairs >> 32)
+            yield pa.record_batch({"key": keys, "term": distinct[pairs & 0xFFFFFFFF], "uses": uses})
+
 
+def cover(
+    uses: DataFrame, parts: Mapping[str, str], shortlist: int = _SHORTLIST
+) -> dict[str, list[int]]:
+    """Keeps picking the term that explains the most, net of its uses in clean texts.
 
-def _cover(text: np.ndarray, term: np.ndarray, uses: np.ndarray, clean: np.ndarray) -> list[int]:
-    """Keeps picking the term that explains the most, net of its uses in clean texts."""
-    chosen, unexplained = [], np.full(text.max(initial=0) + 1, EXPLAINING_USES)
+    Each pass sums all gains in Spark, and a task picks among the leading terms. Gains only fall, so
+    it can go on for as long as its best term beats the shortlist's last. The picks are those of
+    taking one term at a time, ties to the smaller hash, and nothing but them is collected.
+
+    Args:
+        uses: The `uses` of each `term` in each toxic text, known by `key`, and its `clean` uses.
+        parts: For each lexicon to learn, an SQL condition for the rows that it learns from.
+    """
+    chosen, pending, text = {name: [] for name in parts}, list(parts), ["lexicon", "key"]
+    while pending:
+        names = ", ".join(f"if({parts[name]}, {name!r}, NULL)" for name in pending)
+        rows = uses.selectExpr("*", f"explode(array({names})) AS lexicon").dropna(subset="lexicon")
+        picked = [f"{name} {term}" for name in pending for term in chosen[name]]
+        is_chosen = F.concat_ws(" ", "lexicon", "term").isin(picked)
+        explained = summarize(rows.where(is_chosen), text, "sum(uses) AS explained")
+        rest = rows.where(~is_chosen).join(explained, text, "left").fillna(0, "explained")
+        rest = rest.selectExpr("*", f"{EXPLAINING_USES} - explained AS open").where("open > 0")
+        gains = summarize(rest, ["lexicon", "term"], "sum(least(uses, open)) - max(clean) AS gain")
+        gains = gains.where(f"gain >= {EXPLAINING_USES}")
+        leading = top_k(gains, shortlist, ["-gain", "term"], by=["lexicon"])
+        picks = (
+            rest.join(F.broadcast(leading), ["lexicon", "term"])
+            .groupBy("lexicon")
+            .applyInArrow(
+                lambda own: _pick(own, shortlist), "lexicon string, terms array<long>, more boolean"
+            )
+            .collect()
+        )
+        for lexicon, terms, _ in picks:
+            chosen[lexicon] += terms
+        pending = [row.lexicon for row in picks if row.more]
+    return chosen
+
+
+def _pick(rows: pa.Table, shortlist: int) -> pa.Table:
+    """One lexicon's picks from its leading terms, and whether a term beyond those may come next."""
+    columns = ("key", "term", "uses", "clean", "open", "gain", "place")
+    key, hashes, uses, clean, open_uses, gain, place = (rows[name].to_numpy() for name in columns)
+    terms, first, term = np.unique(hashes, return_index=True, return_inverse=True)
+    _, of_text, text = np.unique(key, return_index=True, return_inverse=True)
+    unexplained, chosen, last = open_uses[of_text], [], place.argmax()
+    more = bool(place[last] == shortlist)
+    floor = (-gain[last], hashes[last]) if more else (-EXPLAINING_USES, terms[-1])
     while True:
         explains = np.minimum(uses, unexplained[text])
-        gains = np.bincount(term, explains, len(clean)) - clean
+        gains = np.bincount(term, explains) - clean[first]
         gains[chosen] = 0
-        if gains.max() < EXPLAINING_USES:
-            return chosen
-        chosen.append(int(gains.argmax()))
-        unexplained[text[term == chosen[-1]]] -= explains[term == chosen[-1]]
+        if (-gains.max(), terms[best := gains.argmax()]) > floor:
+            return pa.table(
+                {"lexicon": rows["lexicon"][:1], "terms": [terms[chosen]], "more": [more]}
+            )
+        chosen.append(best)
+        unexplained[text[term == best]] -= explains[term == best]

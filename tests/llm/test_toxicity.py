@@ -1,6 +1,7 @@
 """Weak supervision. The abusive texts and the slang here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pytest
 
 from plotscout.llm.toxicity.classifier import fit_toxicity_model
 from plotscout.llm.toxicity.label_model import fit_label_model
-from plotscout.llm.toxicity.voters import Terms, Voters
+from plotscout.llm.toxicity.lexicons import EXPLAINING_USES, cover
+from plotscout.llm.toxicity.voters import LEXICONS, PATTERNS, STRENGTHS, Terms, Voters
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, labels, odd_rows, prose
 
@@ -27,6 +29,46 @@ def test_voters_fire_on_words_and_phrases():
     assert fired == [{"insults_once"}, {"dismissal"}, set(), set()]
 
 
+def test_votes_equal_counting_the_listed_words():
+    def plain_votes(text):
+        words = re.findall(r"[^\s!-/:-@\[-`{-~]+", text.lower())
+        hits = [[word for word in words if word in listed.split()] for listed in LEXICONS.values()]
+        by_lexicon = [
+            len(set(own)) >= least and len(own) >= share * len(words)
+            for least, share in STRENGTHS.values()
+            for own in hits
+        ]
+        return by_lexicon + [bool(re.search(p, text, re.I)) for p in PATTERNS.values()]
+
+    words = [*INSULTS, "CRÉTIN", "go die", "you're such an idiot", "Scheiße"]
+    texts = pa.array([f"{abusive(n, words)} {prose(n, 20 * n)}" for n in range(50)])
+    votes = Voters.including({}).vote(texts, Terms.of(texts))
+    assert votes.tolist() == [plain_votes(text) for text in texts.to_pylist()]
+
+
+def test_picking_from_shortlists_equals_picking_from_all_terms(spark):
+    def one_at_a_time(rows):
+        chosen, unexplained = [], dict.fromkeys(range(40), EXPLAINING_USES)
+        while True:
+            gains = {term: -(term % 3) for term in range(-25, 25) if term not in chosen}
+            for key, term, uses in rows:
+                if term in gains:
+                    gains[term] += min(uses, unexplained[key])
+            if gains[best := max(gains, key=gains.get)] < EXPLAINING_USES:
+                return chosen
+            chosen.append(best)
+            for key, term, uses in rows:
+                unexplained[key] -= min(uses, unexplained[key]) * (term == best)
+
+    dice = random.Random(1)
+    rows = [(k, t, dice.randint(1, 3)) for k in range(40) for t in dice.sample(range(-25, 25), 9)]
+    table = pa.table([*zip(*rows)], ["key", "term", "uses"])
+    uses = spark.createDataFrame(table).selectExpr("*", "pmod(term, 3) AS clean")
+    expected = {"all": one_at_a_time(rows), "few": one_at_a_time(rows[:90]), "none": []}
+    assert cover(uses, {"all": "true", "few": "key < 10", "none": "false"}, shortlist=8) == expected
+    assert len(expected["all"]) > 8
+
+
 def test_accuracies_and_correlations_are_recovered_without_labels(spark):
     dice = np.random.default_rng(0)
     toxic = dice.random(20_000) < 0.2
