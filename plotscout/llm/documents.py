@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from plotscout.functions.sql import quoted
+from plotscout.operators.frames import summarize
 from plotscout.runtime import scratch_table
+from plotscout.settings import BROADCAST_BYTES
 
 # The largest sample to train on. Its ids are broadcast, at 16 bytes each.
 MOST_SAMPLE_ROWS = 2_000_000
+# What an id takes while its hash table is built and sent.
+_BROADCAST_BYTES_PER_ID = 128
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,13 +54,28 @@ def stored_with_serials(rows: DataFrame) -> DataFrame:
     return scratch_table(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`, with all their columns.
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Marks so many ids for broadcasting if they fit, so that a join with them moves no text."""
+    fits = count * _BROADCAST_BYTES_PER_ID <= BROADCAST_BYTES.get(ids.sparkSession)
+    return F.broadcast(ids) if fits else ids
 
-    Rows that share an id stay or go together. Of those that share their text too, one stays.
+
+def keep_ids(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are `kept`, with all their columns, given a verdict on each with an id.
+
+    Rows that share an id stay if any of them does, and of those that share their text too, one
+    stays. Only such rows are grouped; the others just pass an anti-join with the ids that go.
     """
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*(f"`{name}`" for name in docs.columns))
+    by_id = summarize(verdicts, ["doc_id"], "any(kept) AS kept", "count(*) AS n")
+    ids = scratch_table(by_id.where("NOT kept OR n > 1").drop("n"))
+    count, repeated = ids.selectExpr("count(*)", "count_if(kept)").first()
+    kept = docs.where("doc_id IS NOT NULL").join(
+        broadcast_if_few(ids, count), "doc_id", "left_anti"
+    )
+    if repeated:
+        shared = docs.join(broadcast_if_few(ids.where("kept"), repeated), "doc_id", "left_semi")
+        kept = kept.union(shared.dropDuplicates(["doc_id", "text"]))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:

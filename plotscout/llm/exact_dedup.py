@@ -8,15 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotscout.llm.documents import identified, keep_ids, stored_with_serials
+from plotscout.llm.documents import broadcast_if_few, identified, keep_ids, stored_with_serials
 from plotscout.llm.text import WHITESPACE
 from plotscout.operators.frames import summarize
 from plotscout.operators.skew import attach_salted
 from plotscout.runtime import scratch_table
-from plotscout.settings import BROADCAST_BYTES
-
-# What an id takes while its hash table is built and sent.
-_BROADCAST_BYTES_PER_ID = 128
 
 
 def without_whitespace(text: Column) -> Column:
@@ -36,6 +32,7 @@ def exact_duplicates(
 
     Null, empty and blank texts are equal. Rows without an id are left out. Rows that repeat an id
     each count and give a result, and just one row of a group is `kept`. Other columns are ignored.
+    An empty table gives no rows.
 
     Args:
         carry: Further columns for the result, computed from `doc_id` and `text`.
@@ -57,8 +54,7 @@ def exact_duplicates(
     )
     same_length = scratch_table(_in_company(outlines.drop("row"), ["length"]))
     suspects = scratch_table(_in_company(same_length, ["length", "prefix"]).select("doc_id"))
-    if suspects.count() * _BROADCAST_BYTES_PER_ID <= BROADCAST_BYTES.get(docs.sparkSession):
-        suspects = F.broadcast(suspects)
+    suspects = broadcast_if_few(suspects, suspects.count())
 
     hashed = texts.join(suspects, "doc_id", "left_semi").select(
         "doc_id", carried, F.length("text").alias("chars"), F.sha2(content, 256).alias("digest")
@@ -73,7 +69,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that `exact_duplicates` keeps, with all their columns; see `keep_ids`."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept"))
+    return keep_ids(docs, exact_duplicates(docs))
 
 
 def _in_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

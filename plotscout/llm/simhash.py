@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ from plotscout.runtime import scratch_table
 
 _SEED = 42
 _TASK_ROWS = 200_000
+# Real fingerprints crowd more than random ones, so even a small corpus gets this many blocks.
+_FEWEST_BLOCKS = 3
+# Shuffling a fingerprint to one more grid costs about as much as this many comparisons.
+_COPY_COST = 100
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -38,7 +43,7 @@ def near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 3,
     segment_bits: int = 2,
-    grid_blocks: int = 3,
+    grid_blocks: int | None = None,
     tile_rows: int = 1000,
 ) -> DataFrame:
     """Groups documents whose fingerprints are linked by steps of at most `max_distance` bits.
@@ -47,11 +52,12 @@ def near_duplicates(
     XXH64 hashes of a text's shingles, so a tie gives 0. A text with too few words is one shingle.
     One without words, null included, has fingerprint 0 and is linked like any other. Rows without
     an id are left out. Rows that share an id each give a result, by their own text. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
 
     Args:
         segment_bits: The width of a segment. Narrower ones make a tighter bound.
         grid_blocks: The blocks that span a grid. More of them make more grids, of emptier cells.
+            By default their number grows with the distinct fingerprints; see `fitting_blocks`.
         tile_rows: Cells with more distinct fingerprints are compared in tiles, by several tasks.
             None of these three changes the result.
 
@@ -66,6 +72,7 @@ def near_duplicates(
         )
     )
     distinct = scratch_table(summarize(fingerprinted, ["fingerprint"], "min(doc_id) AS first_id"))
+    grid_blocks = grid_blocks or fitting_blocks(distinct.count(), max_distance, segment_bits)
     links = spanning_links(distinct, max_distance, segment_bits, grid_blocks, tile_rows)
     leaders = component_leaders(links).withColumnRenamed("node", "fingerprint")
     linked = scratch_table(distinct.join(leaders, "fingerprint"))
@@ -82,7 +89,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each group, with all its columns; see `keep_ids`."""
     groups = near_duplicates(docs, shingle_words, max_distance)
-    return keep_ids(docs, groups.where("doc_id = component_id"))
+    return keep_ids(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def _fingerprints(
@@ -107,6 +114,17 @@ def _fingerprints(
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits.view("<i8")})
 
 
+def fitting_blocks(count: int, max_distance: int, segment_bits: int) -> int:
+    """The blocks per grid at which so many fingerprints cost the least to copy and compare."""
+    segments, agree = 64 // segment_bits, comb(2 * segment_bits, segment_bits) / 4**segment_bits
+
+    def cost(blocks: int) -> float:
+        cell_mates = count * agree ** (segments * blocks / (blocks + max_distance))
+        return comb(blocks + max_distance, blocks) * (_COPY_COST + cell_mates)
+
+    return min(range(_FEWEST_BLOCKS, max(segments - max_distance, _FEWEST_BLOCKS) + 1), key=cost)
+
+
 def spanning_links(
     distinct: DataFrame, max_distance: int, segment_bits: int, grid_blocks: int, tile_rows: int
 ) -> DataFrame:

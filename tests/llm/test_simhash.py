@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from plotscout.llm.simhash import embed, near_duplicates, spanning_links
+from plotscout.llm.simhash import embed, fitting_blocks, near_duplicates, spanning_links
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, with_ids, words_of
 
@@ -78,5 +78,11 @@ def test_embeddings_give_the_manhattan_distance_of_segment_counts(bits):
     assert (manhattan <= np.bitwise_count(a ^ b)).all()
 
 
+def test_the_grid_grows_so_that_cells_stay_small():
+    for count in (10**3, 10**7, 10**9, 10**10, 10**11):
+        blocks = fitting_blocks(count, max_distance=3, segment_bits=2)
+        assert count * (3 / 8) ** (32 * blocks / (blocks + 3)) < 100
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
