@@ -24,7 +24,7 @@ from plotscout.llm.resampling import importance_resample
 from plotscout.llm.simhash import near_duplicates
 from plotscout.llm.tokenizing import tokenizer_file
 from plotscout.llm.toxicity.classifier import fit_toxicity_model
-from plotscout.llm.vp_search import nearest_neighbours, tune_factor
+from plotscout.llm.vp_search import VectorIndex
 from plotscout.llm.whitening import fit_whitening
 
 # The held-out folds, as a remainder and the number of folds.
@@ -125,8 +125,9 @@ def embedding_neighbours(spark: SparkSession, source: str, k: int = 20) -> DataF
     """The nearest vectors to every twentieth one, searched as loosely as measured recall allows."""
     vectors = read_table(spark, source, "embeddings")
     queries = vectors.where("vec_id % 20 = 0")
-    factor = tune_factor(vectors, queries, k)
-    return nearest_neighbours(vectors, queries, k, factor).withColumn("factor", F.lit(factor))
+    index = VectorIndex.build(vectors, k)
+    factor = index.tune_factor(queries)
+    return index.nearest(queries, factor).withColumn("factor", F.lit(factor))
 
 
 def whitened_embeddings(spark: SparkSession, source: str, components: int = 8) -> DataFrame:

@@ -1,45 +1,53 @@
 """Nearest neighbours by inner product, with one vantage-point tree per shard.
 
-An inner product is no metric. Giving each vector one more coordinate, which brings them all to
-the same length, makes the largest product the smallest Euclidean distance (Bachrach et al.,
-"Speeding up the Xbox recommender system using a Euclidean transformation", 2014). A subtree is
-skipped if the triangle inequality puts it beyond the k-th best distance so far, divided by
-`factor`. Factor 1 is exact; a larger one skips more and may miss neighbours.
+A few top vantage points divide the vectors into cells, each vector going to the nearest. A cell is
+one shard, or several if it is crowded, and each shard's tree is built once and stored. A query
+first searches its own cell. Its k-th score there is a floor, and it goes on only to the cells that
+the triangle inequality cannot put below that. `factor` relaxes this test just as it does inside a
+tree; see `vp_tree`. Factor 1 is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotscout.llm.arrays import ranges, run_bounds
-from plotscout.operators.frames import summarize
+from plotscout.llm.arrays import bounds_of, lists, run_bounds
+from plotscout.llm.vp_tree import SLACK, VantagePointTree, distance, lengths, lifted
+from plotscout.operators.frames import stack, summarize
 from plotscout.operators.ordering import top_k
-from plotscout.runtime import scratch_table
+from plotscout.operators.skew import as_lookup
+from plotscout.runtime import materialize, materialize_with
 
 FACTORS = (1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 12.0)
 # A factor of 0 skips nothing, so every vector is compared.
 BRUTE_FORCE = 0.0
+# The entries of the sample that is collected to choose the top vantage points from: 16 MB.
+MOST_TOP_ENTRIES = 1 << 21
 
-# More than the rounding error of a squared distance between unit vectors, and of a distance.
-_SQUARED_SLACK, _SLACK = 1e-12, 1e-6
-_FOUND = pa.schema(
-    {"factor": pa.float64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-)
+# Cells vary in size, so there are twice as many as full shards would need.
+_CELLS_PER_SHARD = 2
+_DRAWN_PER_POINT = 8
+_DISTANCES_AT_ONCE = 1 << 21
+_FOUND = "factor double, query_id long, vec_id long, score double"
 
 
 class Layout(NamedTuple):
-    """About how many vectors make a shard, a block of queries and a leaf."""
+    """About how many vectors make a shard and a leaf, and how many queries a block and a task."""
 
     shard_rows: int = 16_384
     block_rows: int = 4096
     leaf_rows: int = 64
+    task_queries: int = 200_000
 
 
 def nearest_neighbours(
@@ -50,189 +58,224 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. Rows take no part if the
     id or the vector is null, or the vector is zero or has a null or non-finite component. Only
     vectors of one length are compared. Ties go to the smaller id. Rows that share an id count as
-    one, with their best score. A query with fewer than `k` candidates gets them all.
+    one, with their best score. A query with fewer than `k` candidates gets them all, so an empty
+    table gives no rows.
 
     Returns:
         `query_id`, `rank` from 1, `vec_id`, and the inner product in double precision as `score`.
     """
-    if factor != BRUTE_FORCE and not factor >= 1:
-        raise ValueError("The factor must be 1 or more")
-    found = _search(_usable(vectors), _usable(queries), k, [factor], layout)
-    return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-
-def measure_recall(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    factors: Sequence[float] = FACTORS,
-    sample_queries: int = 200,
-    layout: Layout = Layout(),
-) -> dict[float, float]:
-    """The share of brute-force neighbours that each factor finds among all vectors.
-
-    At most `sample_queries` queries are tried, chosen by hash. With nothing to find, it is 1.
+    return VectorIndex.build(vectors, k, layout).nearest(queries, factor)
+
+
+class VectorIndex(NamedTuple):
+    """The stored `trees` by `cell` and `shard`, each cell's number of `shards`, and the `_Top`."""
+
+    trees: DataFrame
+    cells: DataFrame
+    top: Broadcast
+    k: int
+    layout: Layout
+
+    @classmethod
+    def build(cls, vectors: DataFrame, k: int, layout: Layout = Layout()) -> VectorIndex:
+        """Indexes every usable vector for searches of `k` neighbours.
+
+        Only the top vantage points come from a sample, drawn by hash; see `MOST_TOP_ENTRIES`.
+        """
+        rows = _usable(vectors)
+        size = "aggregate(embedding, 0D, (size, x) -> hypot(size, x))"
+        count, longest, widest = rows.selectExpr("count(*)", f"max({size})", "max(width)").first()
+        wanted = count // layout.shard_rows * _CELLS_PER_SHARD + 1
+        drawn = min(wanted * _DRAWN_PER_POINT, MOST_TOP_ENTRIES // (widest or 1))
+        sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(drawn).toArrow()
+        points = {width: _spread(lifted(_matrix(own), longest)) for width, own in _by_width(sample)}
+        top = rows.sparkSession.sparkContext.broadcast(_Top(longest or 1.0, points))
+
+        placed = _with_cells(rows, top, _Top.own_cell)
+        placed = materialize(placed.selectExpr("vec_id", "embedding", "cells[0] AS cell"))
+        shards = f"ceil(count(*) / {layout.shard_rows:d}) AS shards"
+        cells, n_cells = as_lookup(summarize(placed, ["cell"], shards))
+        dealt = placed.join(cells, "cell").selectExpr(
+            "*", "pmod(xxhash64(vec_id), shards) AS shard"
+        )
+        trees = (
+            dealt.repartition(n_cells + count // layout.shard_rows + 1, "cell", "shard")
+            .groupBy("cell", "shard")
+            .applyInArrow(lambda own: _plant(own, k, layout), "cell long, shard long, tree binary")
+        )
+        return cls(materialize(trees), cells, top, k, layout)
+
+    def nearest(self, queries: DataFrame, factor: float = 1.0) -> DataFrame:
+        """See `nearest_neighbours`."""
+        if factor != BRUTE_FORCE and not factor >= 1:
+            raise ValueError("The factor must be 1 or more")
+        found = self._search(_usable(queries), [factor])
+        return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def measure_recall(
+        self, queries: DataFrame, factors: Sequence[float] = FACTORS, sample_queries: int = 200
+    ) -> dict[float, float]:
+        """The share of brute-force neighbours that each factor finds among all vectors.
+
+        At most `sample_queries` queries are tried, chosen by hash. With nothing to find, it is 1.
+        """
+        sample = _usable(queries).orderBy(F.hash("vec_id")).limit(sample_queries)
+        found = self._search(sample, [BRUTE_FORCE, *factors])
+        finders = summarize(found, ["query_id", "vec_id"], "collect_list(factor) AS factors")
+        hits = finders.where(F.array_contains("factors", BRUTE_FORCE)).select(F.explode("factors"))
+        counts = dict(hits.groupBy("col").count().collect())
+        return {f: counts.get(f, 0) / counts[BRUTE_FORCE] if counts else 1.0 for f in factors}
+
+    def tune_factor(self, queries: DataFrame, recall: float = 0.97) -> float:
+        """The largest of `FACTORS` whose measured recall reaches `recall`, or else 1."""
+        measured = self.measure_recall(queries)
+        return max((factor for factor, share in measured.items() if share >= recall), default=1.0)
+
+    def _search(self, queries: DataFrame, factors: Sequence[float]) -> DataFrame:
+        key = ["factor", "query_id"]
+        asked = queries.withColumnRenamed("vec_id", "query_id")
+        asked = asked.withColumn("factor", F.explode(F.lit([*map(float, factors)])))
+        at_home = self._ask(asked.withColumn("floor", F.lit(-np.inf)), _Top.home_cell)
+        at_home = materialize(self._best(at_home))
+        floors = at_home.where(f"place = {self.k:d}").selectExpr(*key, "score AS floor")
+        onward = asked.join(floors, key, "left").fillna(-np.inf, "floor")
+        return self._best(stack([at_home.drop("place"), self._ask(onward, _Top.further_cells)]))
+
+    def _ask(self, queries: DataFrame, route: _Route) -> DataFrame:
+        """Streams queries past the trees of their cells. Much asked trees serve several `lanes`."""
+        routed = materialize(_with_cells(queries, self.top, route))
+        routed = routed.selectExpr("* EXCEPT (cells, width)", "explode(cells) AS cell")
+        lanes = f"ceil(count(*) / {self.layout.task_queries:d}) AS lanes"
+        demand = summarize(routed, ["cell"], lanes).join(self.cells, "cell")
+        demand, totals = materialize_with(demand, tasks="coalesce(sum(lanes * shards), 1)")
+        demand = F.broadcast(demand)  # a row for each top vantage point or width, at most
+        trees = self.trees.join(demand, "cell").selectExpr(
+            "*", "explode(sequence(0, lanes - 1)) AS lane"
+        )
+        asking = routed.join(demand, "cell").selectExpr(
+            "*",
+            "pmod(xxhash64(query_id), lanes) AS lane",
+            "explode(sequence(0, shards - 1)) AS shard",
+        )
+        rows = stack([trees, asking]).selectExpr(
+            "* EXCEPT (cell, shard, lane, shards, lanes)", "xxhash64(cell, shard, lane) AS task"
+        )
+        dealt = rows.repartition(totals["tasks"], "task")
+        ordered = dealt.sortWithinPartitions("task", F.isnull("tree"))
+        return ordered.mapInArrow(partial(_stream, self.k, self.layout.block_rows), _FOUND)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        # A filter on a rank lets Spark trim each query's finds within a task, before the shuffle.
+        rank = "dense_rank() OVER (PARTITION BY factor, query_id ORDER BY -score, vec_id) AS rank"
+        leading = found.selectExpr("*", rank).where(f"rank <= {self.k:d}")
+        best = summarize(leading, ["factor", "query_id", "vec_id"], "max(score) AS score")
+        return top_k(best, self.k, ["-score", "vec_id"], by=["factor", "query_id"])
+
+
+class _Top(NamedTuple):
+    """The greatest length of a vector, and the lifted top vantage points of each width.
+
+    The routes mark, for vectors of one width, which of that width's cells they go to.
     """
-    sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample_queries)
-    found = _search(_usable(vectors), sample, k, [BRUTE_FORCE, *factors], layout)
-    finders = summarize(found, ["query_id", "vec_id"], "collect_list(factor) AS factors")
-    hits = finders.where(F.array_contains("factors", BRUTE_FORCE)).select(F.explode("factors"))
-    counts = dict(hits.groupBy("col").count().collect())
-    return {f: counts.get(f, 0) / counts[BRUTE_FORCE] if counts else 1.0 for f in factors}
 
+    longest: float
+    points: Mapping[int, np.ndarray]
 
-def tune_factor(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, layout: Layout = Layout()
-) -> float:
-    """The largest of `FACTORS` whose measured recall reaches `recall`, or else 1."""
-    measured = measure_recall(vectors, queries, k, layout=layout)
-    return max((factor for factor, share in measured.items() if share >= recall), default=1.0)
+    def of_width(self, width: int) -> np.ndarray:
+        return self.points.get(width, np.zeros((1, width + 1)))
+
+    def own_cell(self, rows: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+        return _nearest(lifted(_matrix(rows), self.longest), points)
+
+    def home_cell(self, rows: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+        return _nearest(lifted(queries := _matrix(rows), lengths(queries)), points)
+
+    def further_cells(self, rows: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+        """A cell lies beyond the bisector of its vantage point and that of the query's home."""
+        queries, is_home = _matrix(rows), self.home_cell(rows, points)
+        sizes = lengths(queries)
+        cosines = lifted(queries, sizes) @ points.T
+        apart = distance(points[is_home.argmax(axis=1)] @ points.T) + SLACK
+        gap = (cosines[is_home][:, None] - cosines) / apart - SLACK
+        reach = distance(rows["floor"].to_numpy() / sizes / self.longest)
+        return ~is_home & (gap * rows["factor"].to_numpy()[:, None] <= reach[:, None])
+
+
+_Route = Callable[[_Top, pa.RecordBatch, np.ndarray], np.ndarray]
+
+
+def _spread(sample: np.ndarray) -> np.ndarray:
+    """Some of the points, each likelier the farther it is from those before, as in k-means++."""
+    chooser, chosen, gaps = np.random.default_rng(0), [], np.full(len(sample), 2.0)
+    while len(chosen) * _DRAWN_PER_POINT < len(sample) and gaps.any():
+        chosen.append(chooser.choice(len(sample), p=gaps / gaps.sum()))
+        gaps = np.clip(1 - SLACK - sample @ sample[chosen[-1]], 0, gaps)
+    return sample[chosen]
+
+
+def _nearest(units: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Marks each row's nearest point, the same in any batch.
+
+    A matrix product rounds differently from batch to batch, so it only names the contenders.
+    """
+    cosines = units @ points.T
+    row, point = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - SLACK)
+    cosines[:] = -np.inf
+    cosines[row, point] = (units[row] * points[point]).sum(axis=1)
+    return cosines.argmax(axis=1)[:, None] == np.arange(len(points))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width")
+    return rows.where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, factors: Sequence[float], layout: Layout
-) -> DataFrame:
-    """Every block of queries meets every shard in one task; their best finds are merged."""
-    # Spark may prune needed columns from a cogroup whose two sides stem from one DataFrame.
-    queries = scratch_table(queries)
-    shards = vectors.count() // layout.shard_rows + 1
-    blocks = queries.count() // layout.block_rows + 1
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            "size(embedding) AS width",
-            f"pmod(xxhash64(vec_id), {parts}) AS {own}",
-            f"explode(sequence(0L, {copies - 1})) AS {other}",
-        )
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    flat = pc.list_flatten(rows["embedding"]).to_numpy()
+    return flat.astype(np.float64).reshape(len(rows), -1)
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        tree = VantagePointTree(shard["vec_id"].to_numpy(), _matrix(shard), k, layout.leaf_rows)
-        asked = block["vec_id"].to_numpy(), _matrix(block)
-        return pa.concat_tables(tree.search(*asked, factor) for factor in factors)
-
-    cell = ["width", "shard", "block"]
-    found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .groupBy(*cell)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*cell))
-        .applyInArrow(search_shard, "factor double, query_id long, vec_id long, score double")
-    )
-    # A filter on a rank lets Spark trim each query's finds within a task, before the shuffle.
-    rank = "dense_rank() OVER (PARTITION BY factor, query_id ORDER BY -score, vec_id) AS rank"
-    leading = found.selectExpr("*", rank).where(f"rank <= {k:d}")
-    best = summarize(leading, ["factor", "query_id", "vec_id"], "max(score) AS score")
-    return top_k(best, k, ["-score", "vec_id"], by=["factor", "query_id"])
 
+def _by_width(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    for width in rows["width"].unique().to_pylist():
+        yield width, rows.filter(pc.equal(rows["width"], width))
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    flat = pc.list_flatten(rows["embedding"]).to_numpy()
-    return flat.astype(np.float64).reshape(len(rows), -1)
 
+def _with_cells(rows: DataFrame, top: Broadcast, route: _Route) -> DataFrame:
+    """Adds the `cells` that a route picks for each row. A cell's number starts with its width."""
+
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, own in (part for batch in batches for part in _by_width(batch)):
+            points = top.value.of_width(width)
+            step = _DISTANCES_AT_ONCE // len(points)
+            for some in (own[first : first + step] for first in range(0, len(own), step)):
+                goes = route(top.value, some, points)
+                cells = lists(width << 32 | np.nonzero(goes)[1], bounds_of(goes.sum(axis=1)))
+                yield some.append_column("cells", cells)
+
+    return rows.mapInArrow(add_cells, rows.selectExpr("*", "array(bigint(NULL)) AS cells").schema)
 
-def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
-    """Marks the first `count` rows of every run of equal groups."""
-    return ranges(0, np.diff(run_bounds(groups))) < count
-
-
-class _Node(NamedTuple):
-    rows: np.ndarray | None = None  # set on leaves only
-    vantage: np.ndarray | None = None
-    # The inner and the outer half, each with its least and greatest distance from the vantage.
-    halves: tuple[tuple[_Node, float, float], ...] = ()
-
-
-class VantagePointTree:
-    """The tree of one shard. It is searched by all queries of a block together."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_rows: int):
-        # Of equal vectors only the first k ids can be found, and one more for a query's own.
-        _, kind = np.unique(vectors, axis=0, return_inverse=True)
-        _, rows = np.unique(np.column_stack([kind, ids]), axis=0, return_index=True)
-        rows = rows[_first_of_each(kind[rows], k + 1)]
-        self.ids, self.vectors, self.k = ids[rows], vectors[rows], k
-
-        scaled = self.vectors / np.abs(self.vectors).max()
-        squares = (scaled * scaled).sum(axis=1)
-        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-        self.points = lifted / np.sqrt(squares.max())
-        self.root = self._build(np.arange(len(rows)), max(leaf_rows, 1), np.random.default_rng(0))
-
-    def _build(self, rows: np.ndarray, leaf_rows: int, chooser: np.random.Generator) -> _Node:
-        if len(rows) <= leaf_rows:
-            return _Node(rows)
-        # The best vantage point is the one whose distances are spread widest.
-        trials = self.points[chooser.choice(rows, 8)]
-        distances = _distance(trials @ self.points[rows].T)
-        best = distances.var(axis=1).argmax()
-        halves = tuple(
-            (self._build(rows[half], leaf_rows, chooser), *distances[best, half[[0, -1]]])
-            for half in np.array_split(np.argsort(distances[best], kind="stable"), 2)
-        )
-        return _Node(vantage=trials[best], halves=halves)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, factor: float) -> pa.Table:
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        units = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1)))
-        best = np.full((len(units), self.k), -np.inf)  # cosines; the k-th best is in column 0
-        reached = []
-
-        def scan(rows: np.ndarray, asking: np.ndarray) -> None:
-            cosines = units[asking] @ self.points[rows].T
-            is_other = query_ids[asking, None] != self.ids[rows]
-            merged = np.hstack([best[asking], np.where(is_other, cosines, -np.inf)])
-            best[asking] = np.partition(merged, len(rows), axis=1)[:, len(rows) :]
-            query, row = np.nonzero(is_other & (cosines >= best[asking, :1] - _SQUARED_SLACK))
-            reached.append((asking[query], rows[row], cosines[query, row]))
-
-        def visit(node: _Node, asking: np.ndarray, at_home: np.ndarray, first_pass: bool) -> None:
-            """The first pass scans only each query's home leaf, to start with a tight bound."""
-            if not len(asking):
-                return
-            if node.rows is not None:
-                return scan(node.rows, asking[at_home == first_pass])
-            distance = _distance(units[asking] @ node.vantage)
-            is_outer = distance > node.halves[0][2]
-            for side, (half, least, greatest) in enumerate(node.halves):
-                home = at_home & (is_outer == side)
-                gap = np.maximum(least - distance, distance - greatest) - _SLACK
-                enters = home if first_pass else gap * factor <= _distance(best[asking, 0])
-                visit(half, asking[enters], home[enters], first_pass)
-
-        for first_pass in (True, False):
-            visit(self.root, np.arange(len(units)), np.ones(len(units), bool), first_pass)
-        query, row, cosine = map(np.concatenate, zip(*reached))
-        close = cosine >= best[query, 0] - _SQUARED_SLACK
-        return self._rank(query_ids, queries, query[close], row[close], factor)
-
-    def _rank(
-        self,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        query: np.ndarray,
-        row: np.ndarray,
-        factor: float,
-    ) -> pa.Table:
-        """Scores the contenders on the original vectors, so that equal vectors tie exactly."""
-        parts = np.array_split(np.arange(len(row)), len(row) // 10_000 + 1)
-        score = np.concatenate(
-            [(queries[query[part]] * self.vectors[row[part]]).sum(axis=1) for part in parts]
-        )
-        order = np.lexsort((self.ids[row], -score, query))
-        top = order[_first_of_each(query[order], self.k)]
-        columns = [np.full(len(top), factor), query_ids[query[top]], self.ids[row[top]], score[top]]
-        return pa.table(columns, schema=_FOUND)
 
+def _plant(rows: pa.Table, k: int, layout: Layout) -> pa.Table:
+    tree = VantagePointTree.build(rows["vec_id"].to_numpy(), _matrix(rows), k, layout.leaf_rows)
+    return rows[:1].select(["cell", "shard"]).append_column("tree", pa.array([tree.to_bytes()]))
 
-def _distance(cosines: np.ndarray) -> np.ndarray:
-    """The Euclidean distance between unit vectors."""
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+def _stream(k: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `task` is one tree and then its queries, of which one block is held at a time."""
+    for batch in batches:
+        for first, stop in pairwise(run_bounds(batch["task"].to_numpy())):
+            if data := batch["tree"][first].as_py():
+                tree, first = VantagePointTree.from_bytes(data), first + 1
+            for start in range(first, stop, block_rows):
+                yield _answer(tree, batch[start : min(start + block_rows, stop)], k)
+
+
+def _answer(tree: VantagePointTree, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    ids, factors, floors = (queries[name].to_numpy() for name in ("query_id", "factor", "floor"))
+    query, vec_id, score = tree.search(ids, _matrix(queries), k, factors, floors)
+    return pa.record_batch(
+        {"factor": factors[query], "query_id": ids[query], "vec_id": vec_id, "score": score}
+    )

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plotscout.llm.vp_search import Layout, measure_recall, nearest_neighbours, tune_factor
+from plotscout.llm import vp_search
+from plotscout.llm.vp_search import Layout, VectorIndex, nearest_neighbours
 from tests.checks import assert_same_rows
 from tests.llm.corpus import with_clashes
 
@@ -45,15 +46,40 @@ def test_factor_one_is_exact_with_ties_lengths_and_odd_rows(spark):
 
 def test_a_larger_factor_trades_recall_for_pruning(spark):
     table = vectors(spark, [*enumerate(np.random.default_rng(1).normal(size=(900, 16)).tolist())])
-    queries, layout = table.where("vec_id % 20 = 0"), Layout(leaf_rows=8)
-    recall = measure_recall(table, queries, 5, [1.0, 3.0, 12.0], layout=layout)
+    queries, index = table.where("vec_id % 20 = 0"), VectorIndex.build(
+        table, 5, Layout(leaf_rows=8)
+    )
+    recall = index.measure_recall(queries, [1.0, 3.0, 12.0])
     assert recall[1.0] == 1 and recall[1.0] >= recall[3.0] > recall[12.0]
-    assert 1 < tune_factor(table, queries, 5, layout=layout) < 12
+    assert 1 < index.tune_factor(queries) < 12
+
+
+def test_each_tree_is_built_once_and_far_shards_are_not_asked(spark, monkeypatch):
+    def counted_planting(rows, *arguments):
+        planted.add(len(rows))
+        return plant(rows, *arguments)
+
+    def counted_answers(tree, queries, k):
+        asked.add(len(queries) * len(tree.ids))
+        return answer(tree, queries, k)
+
+    plant, answer = vp_search._plant, vp_search._answer
+    planted, asked = (spark.sparkContext.accumulator(0) for _ in range(2))
+    monkeypatch.setattr(vp_search, "_plant", counted_planting)
+    monkeypatch.setattr(vp_search, "_answer", counted_answers)
+    dice = np.random.default_rng(2)
+    topics = np.linalg.qr(dice.normal(size=(16, 16))).Q[dice.integers(0, 16, 3000)]
+    rows = [*enumerate((topics + dice.normal(size=topics.shape) / 50).astype(np.float32).tolist())]
+    table, layout = vectors(spark, rows), Layout(shard_rows=200, block_rows=3, task_queries=8)
+    result = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, layout=layout).collect()
+    assert_same_rows(result, brute_force(rows, 5), tolerance=1e-12)
+    assert planted.value == 3000 and asked.value < 150 * 3000 / 5
 
 
 def test_an_empty_table(spark):
     nothing = vectors(spark, [])
-    assert nearest_neighbours(nothing, nothing, 3, tune_factor(nothing, nothing, 3)).collect() == []
+    index = VectorIndex.build(nothing, 3)
+    assert index.nearest(nothing, index.tune_factor(nothing)).collect() == []
 
 
 def test_a_factor_below_one_is_refused(spark):
