@@ -1,5 +1,8 @@
 """Preparing a text corpus for training language models: filter, deduplicate, score and pack.
 
 Operators take a DataFrame with a string column `text` and, where they compare documents, an
-integer column `doc_id`. A null text counts as empty throughout.
+integer column `doc_id`. A null text counts as empty throughout, and an empty table gives no rows.
+
+Texts are never cut short. Working on one takes some twenty times its size in a task's memory, so
+with a gigabyte for each core a text may have about 30 MB.
 """

@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotscout.functions.sql import fields_of, quoted
 from plotscout.llm.arrays import bounds_of, lists, owners, ranges
 from plotscout.llm.fm_index import FmIndex
 from plotscout.llm.text import ALPHANUMERIC, Words, row_slices, split
@@ -78,14 +79,15 @@ def find_contamination(
     # The other blocks each take a pass of their own, which keeps only its hits, by text digest.
     digest, hits = F.sha2(F.col("text").cast("string"), 256), []
     for shared in map(phrases, range(1, blocks)):
-        found = docs.select(digest.alias("digest"), F.inline(F.array(_findings(shared, layout))))
+        found = docs.select(digest.alias("digest"), fields_of(_findings(shared, layout)))
         hits.append(scratch_table(found.where("n_hit > 0").distinct()))
         shared.destroy()
     gathered = (f"flatten(collect_list({name})) AS {name}" for name in ("items", "spans"))
     rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"), "text")
     rows = rows.withColumn("own", _findings(phrases(0), layout)).drop("text")
     rows = rows.join(summarize(stack(hits), ["digest"], *gathered), "digest", "left")
-    return rows.select(F.col("row").withField(f"`{column}`", _combined()).alias("row")).select("row.*")
+    completed = F.col("row").withField(quoted(column), _combined())
+    return rows.select(completed.alias("row")).select("row.*")
 
 
 def remove_contamination(
@@ -182,7 +184,8 @@ def _search(texts: pa.Array, phrases: _Phrases, sample_every: int) -> pa.Array:
     low, high = index.search(asked + count, phrases.stops[phrase], phrases.sizes[phrase])
 
     # Equal phrases end on the same rows, which are located once however many items have them.
-    phrase, matches = phrase[low < high], np.array([low, high, phrases.sizes[phrase]])[:, low < high]
+    matches = np.array([low, high, phrases.sizes[phrase]])[:, low < high]
+    phrase = phrase[low < high]
     (low, high, sizes), match_of_phrase = np.unique(matches, axis=1, return_inverse=True)
     places, match = index.locate(ranges(low, high - low)), owners(high - low)
     text = np.searchsorted(words.bounds[1:] + np.arange(count), places)

@@ -55,7 +55,9 @@ CONTAMINATION_REPORT = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
 phrases AS (
-    SELECT item_id, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    SELECT
+        item_id,
+        unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM items
     WHERE len(words) > 0
 ),

@@ -76,11 +76,12 @@ class Segments(NamedTuple):
 
     @classmethod
     def of(cls, docs: DataFrame, hashing: Hashing = Hashing()) -> Segments:
-        """Lines are counted in their task before they are shuffled, so a common one is no burden."""
+        """Each task counts its lines before they are shuffled, so a common one is no burden."""
         if hashing.longest < 1 or not 0 < hashing.buckets <= MOST_BUCKETS:
             raise ValueError(f"Features need a word, and from 1 to {MOST_BUCKETS} buckets")
         texts = identified(docs)
-        distinct = texts.select(F.explode(F.split("text", "\n")).alias("text")).groupBy("text").count()
+        every_line = texts.select(F.explode(F.split("text", "\n")).alias("text"))
+        distinct = every_line.groupBy("text").count()
         with releasing_shuffles(docs.sparkSession):
             schema = "digest binary, count long, features binary"
             lines = scratch_table(distinct.mapInArrow(partial(_describe_lines, hashing), schema))
@@ -99,7 +100,7 @@ class Segments(NamedTuple):
         return counts
 
     def weigh(self, gains: np.ndarray) -> DataFrame:
-        """Each document's `serial`, `doc_id`, `n_words`, `n_features` and summed gains, `weight`."""
+        """Each document's `serial`, `doc_id`, `n_words`, `n_features` and `weight`."""
         hashing, shared = self.hashing, self.lines.sparkSession.sparkContext.broadcast(gains)
 
         @F.arrow_udf("long")
@@ -123,7 +124,7 @@ class Segments(NamedTuple):
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The log ratio of each bucket's add-one shares in target and corpus, in `SCALE`ths, floored."""
+    """Each bucket's log ratio of add-one shares in target and corpus, in `SCALE`ths, floored."""
     above = (target + 1.0) * float(corpus.sum() + len(corpus))
     below = (corpus + 1.0) * float(target.sum() + len(target))
     return np.floor(SCALE * np.log(above / below)).astype(np.int64)
@@ -210,13 +211,16 @@ def _crossing_features(words: Words, hashing: Hashing) -> pa.Array:
     """Each text's runs that start and end on different lines. Only their own words are hashed."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
     reach, count = hashing.longest - 1, len(words.starts)
-    near = np.unique(np.unique(np.searchsorted(words.starts, breaks))[:, None] + range(-reach, reach))
+    line_starts = np.unique(np.searchsorted(words.starts, breaks))
+    near = np.unique(line_starts[:, None] + range(-reach, reach))
     near = near[(near >= 0) & (near < count)].astype(np.int64)
     text = np.searchsorted(words.bounds, near, "right")
     line = np.searchsorted(breaks, words.starts[near])
     is_run = _run_ends(near, hashing.longest) == near[:, None] + range(hashing.longest)
     is_run &= _run_ends(text, hashing.longest) == text[:, None]
-    chosen = Words(words.data, words.starts[near], words.ends[near], near.searchsorted(words.bounds))
+    chosen = Words(
+        words.data, words.starts[near], words.ends[near], near.searchsorted(words.bounds)
+    )
     return hashing.pack(chosen, is_run & (_run_ends(line, hashing.longest) != line[:, None]))
 
 

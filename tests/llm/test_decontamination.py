@@ -76,7 +76,11 @@ def test_the_index_counts_and_locates_like_a_scan(text, sample_every):
 
 @pytest.mark.parametrize(
     ("window", "layout"),
-    [(10, Layout()), (10, Layout(shard_bytes=300, block_bytes=1200, sample_every=3)), (2, Layout())],
+    [
+        (10, Layout()),
+        (10, Layout(shard_bytes=300, block_bytes=1200, sample_every=3)),
+        (2, Layout()),
+    ],
     ids=["one block", "many blocks and shards", "short windows"],
 )
 def test_findings_equal_a_plain_scan(spark, window, layout):

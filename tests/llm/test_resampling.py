@@ -1,4 +1,4 @@
-"""Importance resampling, against hashing every feature. Every text here is made up for the tests."""
+"""Importance resampling, against hashing every feature. Every text is made up for the tests."""
 
 import hashlib
 import math
@@ -35,7 +35,9 @@ def plain_buckets(text, hashing):
 
 
 def plain_draw(rows, target, percent, hashing=Hashing()):
-    rows = [(doc_id, text, plain_buckets(text, hashing)) for doc_id, text in rows if doc_id is not None]
+    rows = [
+        (doc_id, text, plain_buckets(text, hashing)) for doc_id, text in rows if doc_id is not None
+    ]
     have = Counter(bucket for *_, buckets in rows for bucket in buckets)
     want = Counter(bucket for text in target for bucket in plain_buckets(text, hashing))
     all_had, all_wanted = (counts.total() + hashing.buckets for counts in (have, want))
@@ -65,7 +67,9 @@ def test_combined_checksums_equal_those_of_the_joined_words(words):
 
 
 def test_the_draw_equals_a_plain_one(either_spark):
-    docs, target = documents(either_spark, ROWS), documents(either_spark, [(None, t) for t in TARGET])
+    docs, target = documents(either_spark, ROWS), documents(
+        either_spark, [(None, t) for t in TARGET]
+    )
     result = importance_resample(docs, target, share=0.29)
     assert {kind for _, kind in result.dtypes} == {"bigint"}
     assert_same_rows(result.collect(), plain_draw(ROWS, TARGET, 29))

@@ -33,7 +33,9 @@ def with_spectrum(values, seed=0):
 
 def frame(spark, vectors, kind=pa.float64()):
     table = pa.table({"n": pa.array(range(len(vectors)), pa.int64())})
-    rows = spark.createDataFrame(table.append_column("embedding", pa.array(vectors, pa.list_(kind))))
+    rows = spark.createDataFrame(
+        table.append_column("embedding", pa.array(vectors, pa.list_(kind)))
+    )
     return with_clashes(rows).selectExpr("*", "'clash' AS vector", "'clash' AS whitened")
 
 
@@ -73,7 +75,9 @@ def test_whitening_equals_the_direct_way_and_leaves_out_odd_vectors(either_spark
     dice = np.random.default_rng(2)
     sound = dice.normal(size=(400, 5)) @ dice.normal(size=(5, 5)) + 1e7
     sound = np.vstack([sound, *[sound[:1]] * 200])
-    odd = [None, [], [1.0] * 4, [2.0] * 6, *([1, 2, bad, 4, 5] for bad in (None, math.nan, -math.inf))]
+    odd = [
+        None, [], [1.0] * 4, [2.0] * 6, *([1, 2, bad, 4, 5] for bad in (None, math.nan, -math.inf))
+    ]
     vectors = frame(either_spark, sound.tolist() + odd)
     model = fit_whitening(vectors)
     result = model.transform(vectors)
