@@ -3,6 +3,8 @@
 Every stage takes the documents that the one before it kept, and all but the last return them with
 their columns unchanged. A null text counts as empty, and an empty table gives an empty one. Rows
 without an id go at the first stage that compares documents, where repeated rows collapse too.
+Other columns ride along untouched, even if they are named like an operator's own; the last stage
+leaves them behind. Texts are worked on whole, within the memory that `plotscout.llm` describes.
 """
 
 from __future__ import annotations

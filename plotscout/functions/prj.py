@@ -61,7 +61,9 @@ def described_systems(texts: DataFrame, registry: DataFrame | None = None) -> Da
         shifts = registry.select("name", *(F.col(name).cast("double") for name in _SHIFT))
         systems = systems.join(shifts, "name", "left")
     limits = {name: F.lit(float("-inf" if "min" in name else "inf")) for name in BOX}
-    systems = systems.withColumns(limits | {"shifted": F.expr("dx IS NOT NULL AND method != 'plane'")})
+    systems = systems.withColumns(
+        limits | {"shifted": F.expr("dx IS NOT NULL AND method != 'plane'")}
+    )
     return reprojection.with_system(systems, "system").select("prj", "projection", "system")
 
 

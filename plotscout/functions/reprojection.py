@@ -23,7 +23,7 @@ _DATUM = ("semi_major", "inverse_flattening", "dx", "dy", "dz", "rx", "ry", "rz"
 
 
 def prepare_systems(registry: DataFrame, standard: bool = True) -> DataFrame:
-    """Stores the systems of a registry, and if `standard` the WGS 84 family, with their constants."""
+    """Stores a registry's systems, and if `standard` the WGS 84 family, with their constants."""
     shifted = " OR ".join(f"{name} != {number(getattr(WGS84, name))}" for name in _DATUM)
     systems = _systems(registry, standard).selectExpr("*", f"{shifted} AS shifted")
     return materialize(with_system(systems, "_s").selectExpr("srid AS _code", "_s"))

@@ -52,8 +52,8 @@ def divided(
             (covers.join(parts, keys).where(reaches), covers.columns),
         ]
         done, (homes, covers) = (
-            [rows.where(which).withColumn("cell", F.col("_part")).select(own) for rows, own in sides]
-            for which in ("NOT _again", "_again")
+            [rows.where(test).withColumn("cell", F.col("_part")).select(own) for rows, own in sides]
+            for test in ("NOT _again", "_again")
         )
         finished.append(done)
         if parts.where("_again").isEmpty():
@@ -86,6 +86,8 @@ def _cuts(homes: DataFrame, covers: DataFrame, keys: list[str], radius: float) -
 
 def _part() -> str:
     """Features wider than a slice get parts of their own, or they would widen every part's box."""
-    index = [f"least(floor(try_divide(centre_{a} - _{a}0, _d{a}) * _n{a}), _n{a} - 1)" for a in "xy"]
+    index = [
+        f"least(floor(try_divide(centre_{a} - _{a}0, _d{a}) * _n{a}), _n{a} - 1)" for a in "xy"
+    ]
     is_wide = " OR ".join(f"_n{a} > 1 AND ({a}max - {a}min) * _n{a} > _d{a}" for a in "xy")
     return f"xxhash64(cell, {', '.join(index)}, {is_wide}) AS _part"

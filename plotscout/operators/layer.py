@@ -28,8 +28,8 @@ from plotscout.runtime import materialize_with
 SIZE_CLASSES = range(4, 28)
 SIZE_CLASS = "int(least(ceil(log2(greatest(xmax - xmin, ymax - ymin, 16))), 27))"
 
-# The plane lies within 2^25 of the origin, so whole units take 26 bits.
-_HALF_PLANE = 1 << 25
+# The plane lies within 2^25 of the origin, so a coordinate in 32nds of a unit takes 31 bits.
+_HALF_PLANE, _CURVE_STEPS = 1 << 25, 32
 _FEWEST_ROWS_PER_TASK = 2_000
 _AMPLE_ROWS_PER_TASK = 200_000
 
@@ -79,7 +79,7 @@ def with_centre(rows: DataFrame, points: bool = False) -> DataFrame:
 
 def with_curve(rows: DataFrame) -> DataFrame:
     """Adds `curve`, the place of each box's centre on a Z-order curve through the plane."""
-    x, y = (f"bigint({centre} + {_HALF_PLANE})" for centre in (CENTRE_X, CENTRE_Y))
+    x, y = (f"bigint(({v} + {_HALF_PLANE}) * {_CURVE_STEPS})" for v in (CENTRE_X, CENTRE_Y))
     rows = rows.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
     for gap in (16, 8, 4, 2, 1):
         mask = sum(((1 << gap) - 1) << start for start in range(0, 64, 2 * gap))

@@ -2,8 +2,8 @@
 
 Each territory starts as the buffer, cut by a few points that follow or precede its own on a curve
 through the plane. A convex territory is right once no other point is nearer to any of its corners.
-So each corner looks for such intruders, within a search that starts at the local spacing and widens,
-and only the one that cuts deepest is fetched. No list of neighbours grows with the data.
+So each corner looks for such intruders, within a search that starts at the local spacing and
+widens, and only the one that cuts deepest is fetched. No list of neighbours grows with the data.
 """
 
 from __future__ import annotations

@@ -42,10 +42,11 @@ def service_closure_impact(
     contacts = materialize(summarize(touching, keys, "sum(other_copies) AS n_zones"))
     open_now = summarize(contacts, ["gid"], "sum(if(service IS NULL, n_zones, 0)) AS n_open")
     zoned = Layer.of(parcels.rows.join(open_now, "gid"))
+    reach = rules.widest("distance_cap", "parcel_radius")
     people, nearest = concurrently(
         spark,
         lambda: materialize(Selection(zoned, zones, blocks, spots, rules).catchments(zoned)),
-        lambda: materialize(two_nearest(zoned, spots, rules.widest("distance_cap", "parcel_radius"))),
+        lambda: materialize(two_nearest(zoned, spots, reach)),
     )
 
     closest = nearest.selectExpr("gid", "nearest_gid AS service", "0L AS n_zones")

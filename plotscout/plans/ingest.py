@@ -314,7 +314,9 @@ def _reproject_sets(sets: DataFrame, store: Namespace, registry: DataFrame | Non
     records = with_plane_coords(scan.features(sound), "system")
     stored = _store_sets(store, records, "projected_records", summary, "projection_quarantine")
     n_vertices = f"coalesce({vertex_count('geometry.coords')}, 0) AS n_vertices"
-    return stored.selectExpr("stem", "gid", "projection", n_vertices, *coords_box("geometry.coords"))
+    return stored.selectExpr(
+        "stem", "gid", "projection", n_vertices, *coords_box("geometry.coords")
+    )
 
 
 def _import_sets(sets: DataFrame, store: Namespace, registry: DataFrame | None) -> DataFrame:

@@ -69,7 +69,7 @@ def layers_normalize(
     """Stores the four layers in EPSG:3857 and quarantines the features that cannot be used.
 
     Jobs that take `output` as their source project nothing again, and can read it by box. With
-    `whole` the unusable rows stay too, without geometry, so that such a zone still permits its code.
+    `whole` the unusable rows stay too, without geometry, so such a zone still permits its code.
     """
     target = for_layer_copies(spark, source, output)
     found = normalize(project_layers(spark, source), target, strict, whole)

@@ -76,7 +76,9 @@ def site_scores_per_town(
     sites = Selection.of(*tables, rules, scope=["town_id"]).candidates()
     rows = sites.select("gid", "town_id", "k", "dist", "pop", "score").hint("rebalance", "town_id")
     only = None if towns is None else [(town,) for town in towns]
-    return Namespace.for_output(spark, output).replace("sites_by_town", rows, ["town_id"], only=only)
+    return Namespace.for_output(spark, output).replace(
+        "sites_by_town", rows, ["town_id"], only=only
+    )
 
 
 def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:

@@ -1,4 +1,4 @@
-"""Namespaces: folders of plain tables, each at `<namespace>/table-name=<name>` for any tool to read.
+"""Namespaces: folders of plain tables, at `<namespace>/table-name=<name>` for any tool to read.
 
 A plain overwrite empties a table before it computes the new rows. So a table is written as one
 partition of its namespace, by a dynamic overwrite: Spark writes the rows once, to a hidden folder,

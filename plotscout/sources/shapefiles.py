@@ -44,7 +44,11 @@ from plotscout.sources.shapefile_sets import (
     open_set,
     set_contents,
 )
-from plotscout.sources.shapefile_source import RecordRange, feature_schema, register_shapefile_source
+from plotscout.sources.shapefile_source import (
+    RecordRange,
+    feature_schema,
+    register_shapefile_source,
+)
 
 BYTES_PER_TASK, SETS_PER_TASK = 64 << 20, 256
 
@@ -228,7 +232,8 @@ class ShapefileScan:
         """
         spark = wanted.sparkSession
         table = qualified(spark, fresh_folder(spark, "ranges"))
-        self._numbered(wanted.select("path", "srid")).select(*RecordRange._fields).write.parquet(table)
+        ranges = self._numbered(wanted.select("path", "srid"))
+        ranges.select(*RecordRange._fields).write.parquet(table)
         register_shapefile_source(spark)
         return spark.read.format("shapefile").schema(schema).load(ranges=table)
 

@@ -61,7 +61,9 @@ def stream_layer_deliveries(
     """Keeps each town's stored layers at its newest sound delivery, and lists their state."""
     store = Namespace.for_output(spark, output)
     stream = read_stream(spark, source, "shapefiles", DELIVERY_SCHEMA)
-    run_stream(stream, store, FEATURES_TABLE, lambda batch, _: apply_deliveries(store, batch), every)
+    run_stream(
+        stream, store, FEATURES_TABLE, lambda batch, _: apply_deliveries(store, batch), every
+    )
 
     seen = store.read(DELIVERIES_TABLE)
     counts = summarize(

@@ -19,7 +19,9 @@ def one_by_one(world):
         others = [service for service in world.table("services") if service is not closed]
         run = Run(**world.layers() | {"services": others})
         added = best_first(site for site in run.sites if site.gid not in before)
-        raised = [site for site in run.sites if site.score - before.get(site.gid, site.score) > 1e-3]
+        raised = [
+            site for site in run.sites if site.score - before.get(site.gid, site.score) > 1e-3
+        ]
         best = (added[0].gid, added[0].score) if added else (None, None)
         freed = len(run.open_zones) - len(world.run.open_zones)
         rows.append((closed.gid, freed, len(added), len(raised), *best))

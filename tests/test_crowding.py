@@ -63,7 +63,11 @@ def test_a_pyramid_gives_the_sums_over_all_pairs(either_spark):
 
     sums = {"touched": ("one", TOUCHES), "reached": ("people", in_buffer(1200))}
     expected = [
-        (lot.gid, len(area_rows.within(lot.shape)) or None, total(area_rows.in_buffer_of(lot.shape, 1200)))
+        (
+            lot.gid,
+            len(area_rows.within(lot.shape)) or None,
+            total(area_rows.in_buffer_of(lot.shape, 1200)),
+        )
         for lot in lot_rows
     ]
     assert_same_rows(pyramid_totals(lots, areas, sums).collect(), expected)
@@ -74,7 +78,9 @@ def test_one_join_pairs_only_the_rim(spark):
     shapes = [tables.box(x, y, x + 20, y + 20) for x in steps for y in steps]
     blocks, _ = make_layer(spark, shapes, one=[1] * len(shapes))
     lot, _ = make_layer(spark, [tables.box(0, 0, 10, 10)])
-    near, far = (rim_pairs(lot, blocks, ["one"], [within(radius)]).count() for radius in (500, 2000))
+    near, far = (
+        rim_pairs(lot, blocks, ["one"], [within(radius)]).count() for radius in (500, 2000)
+    )
     totals = pyramid_totals(lot, blocks, {"n": ("one", within(2000))})
     gaps = np.maximum(np.maximum(np.array(steps) - 10, -20 - np.array(steps)), 0)
     inside = (np.hypot(gaps, gaps[:, None]) <= 2000).sum()

@@ -29,8 +29,12 @@ def test_expressions_equal_the_kernels_on_the_rim_of_a_buffer(spark):
         centre = away * math.cos(angle), away * math.sin(angle)
         shapes.append(tables.geometry(tables.blob(dice, *centre, size)))
     exactly = [(500, -9, 600, 9), (500, 0, 600, 9), (-9, -600, 0, -500), (300, 400, 350, 450)]
-    table = table_of(spark, [*shapes, *(tables.box(*box) for box in exactly), tables.box(0, 0, 1, 1)])
-    rows = usable(table, "gid").join(usable(table, "gid", form="edges").select("gid", "edges"), "gid")
+    table = table_of(
+        spark, [*shapes, *(tables.box(*box) for box in exactly), tables.box(0, 0, 1, 1)]
+    )
+    rows = usable(table, "gid").join(
+        usable(table, "gid", form="edges").select("gid", "edges"), "gid"
+    )
     rows = rows.withColumns({"p_xmin": F.lit(0.0), "p_ymin": F.lit(0.0)})
     found = rows.withColumn("coords", geometry.shape_coords("shape")).orderBy("gid").select(
         geometry.distance_to_point("shape", "p_xmin", "p_ymin"),

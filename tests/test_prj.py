@@ -45,7 +45,9 @@ ON_THE_COAST = from_plane(*to_plane(*COAST, 4326), 32719)
 EXAMPLES = [
     (SIRGAS, ON_THE_COAST, COAST),
     (
-        projected("TRANSVERSE_MERCATOR", name="WGS_1984_UTM_Zone_5N", **dict(reversed(UTM_19S.items())))
+        projected(
+            "TRANSVERSE_MERCATOR", name="WGS_1984_UTM_Zone_5N", **dict(reversed(UTM_19S.items()))
+        )
         .replace(",", " ,\n ")
         .replace("False", "false"),
         ON_THE_COAST,
@@ -78,7 +80,9 @@ EXAMPLES = [
         (-(76 + 56 / 60 + 37.26 / 3600), 17 + 55 / 60 + 55.8 / 3600),
     ),
     (
-        projected("Mercator", geographic("6378245,298.3"), Standard_Parallel_1=42, Central_Meridian=51),
+        projected(
+            "Mercator", geographic("6378245,298.3"), Standard_Parallel_1=42, Central_Meridian=51
+        ),
         (165704.29, 5171848.07),
         (53, 53),
     ),
@@ -94,7 +98,7 @@ EXAMPLES = [
         (1885472.7, 1535925.0),
         (-75, 35),
     ),
-    ("﻿" + geographic("6371000,0"), (12, -84), (12, -84)),
+    ("\N{BYTE ORDER MARK}" + geographic("6371000,0"), (12, -84), (12, -84)),
     (geographic(meridian=2.5, unit=f'UNIT["Grad",{math.pi / 200}]'), (10, 50), (11.5, 45)),
     (projected("Mercator_Auxiliary_Sphere"), to_plane(*COAST, 4326), COAST),
     (None, to_plane(*COAST, 4326), COAST),
@@ -171,7 +175,9 @@ def test_sample_files_land_where_their_registered_systems_put_them(spark, data_d
     samples, store = Namespace(spark, data_dir / "sf0.01"), Namespace(spark, tmp_path / "imported")
     ingest.shapefile_folder_import(spark, samples.path, store.path)
     records = store.read("imported_records").selectExpr(
-        "xxhash64(stem, gid) AS gid", "if(geometry.kind = 'Point', 'services', '') AS layer", "geometry"
+        "xxhash64(stem, gid) AS gid",
+        "if(geometry.kind = 'Point', 'services', '') AS layer",
+        "geometry",
     )
     by_name = Namespace(spark, tables.write_tables(tmp_path / "by name"))
     by_name.replace("survey_features", records)

@@ -42,7 +42,9 @@ def test_plain_readers_see_only_the_latest_tables(spark, published, tmp_path):
     rings = [[rectangle(0, 0, 9, 9), rectangle(1, 1, 2, 2)], [rectangle(20, 0, 21, 1)]]
     parcels = [{"gid": 4, "roll": "1-1", "geometry": tables.geometry(rings)}]
     output = shutil.copytree(published, tmp_path / "out")
-    spatial_tables_publish(spark, tables.write_tables(tmp_path / "in", parcels=parcels), str(output))
+    spatial_tables_publish(
+        spark, tables.write_tables(tmp_path / "in", parcels=parcels), str(output)
+    )
 
     stored = spark.read.parquet(f"{tmp_path}/out/datos/table-name=predios")
     (row,) = stored.collect()

@@ -21,7 +21,9 @@ def load(spark, *paths, schema=None, **options):
 
 
 def test_rows_and_gids_are_the_same_for_any_range_size(spark, tmp_path):
-    path = write_files(tmp_path, delivery("", "parcels", [*LOTS, {"DESTINO": " Área "}], srid=32719))
+    path = write_files(
+        tmp_path, delivery("", "parcels", [*LOTS, {"DESTINO": " Área "}], srid=32719)
+    )
     expected = rows_of(read_shapefile(spark, path).orderBy("gid"))
     assert [(r.gid, r.AVALUO) for r in expected[:-1]] == [*enumerate(n for n in range(40) if n % 7)]
     for size, partitions in ((1, 41), (1000, 7), (1 << 30, 1)):

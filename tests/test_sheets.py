@@ -25,11 +25,15 @@ def test_each_best_site_is_shown_among_its_surroundings(result, world):
         for name in world.layers():
             for row in world.layer(name).within(window):
                 shape, area = row.shape, 0.0
-                whole = all(box[0] <= x <= box[2] and box[1] <= y <= box[3] for x, y in shape.points)
+                whole = all(
+                    box[0] <= x <= box[2] and box[1] <= y <= box[3] for x, y in shape.points
+                )
                 if name != "services":
                     area = None if shape.crossings else region_area([shape, window], all)
                 shown = 0.0 if area and area < 1 else area
-                expected.append((site.gid, name, row.gid, whole, shown, scores.get((name, row.gid))))
+                expected.append(
+                    (site.gid, name, row.gid, whole, shown, scores.get((name, row.gid)))
+                )
     assert_same_rows(result, expected, 1e-3)
 
 
@@ -37,7 +41,9 @@ def test_own_windows_are_cut_later_into_valid_parts_with_attributes(spark, tmp_p
     layers = tables.hand_built_town()
     frame = tables.geometry([[rectangle(0, 5000, 90, 5090), rectangle(10, 5010, 80, 5080)]])
     layers["zones"].append({"gid": 50, "zona": "frame", "geometry": frame})
-    source, store = tables.write_tables(tmp_path / "in", **layers), Namespace(spark, tmp_path / "out")
+    source, store = tables.write_tables(
+        tmp_path / "in", **layers
+    ), Namespace(spark, tmp_path / "out")
     assert {row.site_gid for row in site_map_sheets(spark, source, store.path).collect()} == {2}
 
     windows = {
@@ -53,7 +59,9 @@ def test_own_windows_are_cut_later_into_valid_parts_with_attributes(spark, tmp_p
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "windows.parquet")
     (tmp_path / "in" / "zones.parquet").write_text("deliberately unreadable")
     result = cut_map_sheets(spark, store.path, str(tmp_path / "windows.parquet")).drop("score")
-    expected = [(0, "zones", 50, False, 200), (2, "zones", 50, False, 0), (3, "services", 0, True, 0)]
+    expected = [
+        (0, "zones", 50, False, 200), (2, "zones", 50, False, 0), (3, "services", 0, True, 0)
+    ]
     assert_same_rows(result.collect(), expected)
 
     stored = store.read(SHEETS_TABLE).selectExpr("*", f"{wkt('geometry.coords')} AS wkt")
