@@ -136,6 +136,8 @@ class VectorIndex(NamedTuple):
         asked = queries.withColumnRenamed("vec_id", "query_id")
         asked = asked.withColumn("factor", F.explode(F.lit([*map(float, factors)])))
         at_home = self._ask(asked.withColumn("floor", F.lit(-np.inf)), _Top.home_cell)
+        if all(len(points) == 1 for points in self.top.value.points.values()):
+            return self._best(at_home)  # there is no other cell
         at_home = materialize(self._best(at_home))
         floors = at_home.where(f"place = {self.k:d}").selectExpr(*key, "score AS floor")
         onward = asked.join(floors, key, "left").fillna(-np.inf, "floor")
