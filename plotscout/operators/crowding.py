@@ -23,10 +23,15 @@ from plotscout.settings import CELL_ROWS
 _MOST_SLICES, _THINNEST_SLICE = 16, 0.001
 
 
-def crowded_cells(homes: DataFrame, covers: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with over `CELL_ROWS` features on both sides; None if there are none."""
-    cells, most = None, CELL_ROWS.get(homes.sparkSession)
-    for side in (covers, homes):
+def crowded_cells(
+    homes: DataFrame, covers: DataFrame, keys: Sequence[str], harmless: int
+) -> DataFrame | None:
+    """The keys with over `CELL_ROWS` features on both sides; None if there are none.
+
+    A cell with no more than `harmless` right features is not worth dividing either.
+    """
+    cells, few = None, CELL_ROWS.get(homes.sparkSession)
+    for side, most in ((covers, max(few, harmless)), (homes, few)):
         rows = side.join(cells, list(keys), "left_semi") if cells else side
         cells, count = as_lookup(rows.groupBy(*keys).count().where(f"count > {most}").drop("count"))
         if not count:

@@ -33,6 +33,8 @@ CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
 _LEVEL_STEP, _LEFT_SPAN, _RIGHT_SPANS = 3, -2, range(4, 8)
 _ROUNDING_SLACK = 0.01
 _KEY_BYTES = 32
+# So many full tasks of comparisons, in the whole join, cost less than dividing cells does.
+_AFFORDABLE_TASKS = 8
 _TRIM_ABOVE_BYTES = 1024
 _LEVEL_COLUMNS = "_level, _cell, _overhang, _has_partners"
 
@@ -122,12 +124,13 @@ class _Grid:
         detailed = self.right.largest_shape > _TRIM_ABOVE_BYTES
         return detailed and widest > self.cell(0) + 2 * self.radius
 
-    @property
-    def may_be_crowded(self) -> bool:
-        """Whether a cell could hold more pairs than the cores should compare, few of them close."""
-        spark = self.left.rows.sparkSession
-        affordable = HOT_KEY_PAIRS.get(spark) * min(spark.sparkContext.defaultParallelism, 8)
-        return self.left.count * self.right.count > affordable and 8 * self.radius < self.cell(0)
+    def crowded(self, homes: DataFrame, covers: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """The cells to divide, if any. Where the radius spans much of a cell, most pairs match."""
+        affordable = _AFFORDABLE_TASKS * HOT_KEY_PAIRS.get(homes.sparkSession)
+        harmless = affordable // max(self.left.count, 1)
+        if self.right.count <= harmless or 8 * self.radius >= self.cell(0):
+            return None
+        return crowded_cells(homes, covers, keys, harmless)
 
     def _at_levels(self, rows: DataFrame, span: int, partner_levels: set[int]) -> DataFrame:
         """Each feature at its own level, and at the coarser ones that the other layer uses."""
@@ -253,7 +256,7 @@ def grid_join(
         # A small batch against a large layer.
         covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
     parts = []
-    if grid.may_be_crowded and not prune and (crowded := crowded_cells(homes, covers, keys)):
+    if not prune and (crowded := grid.crowded(homes, covers, keys)):
         in_crowd, near_crowd = (side.join(crowded, keys, "left_semi") for side in (homes, covers))
         sides = divided(in_crowd, refined(near_crowd), keys, radius)
         parts.append(paired(*sides, hot_keys(*sides, keys, weight)))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,7 @@ from plotscout.operators.frames import attach, per_feature, stack, summarize
 from plotscout.operators.grid import circle_gap, grid_join
 from plotscout.operators.layer import SIZE_CLASS, Layer, row_bytes
 from plotscout.operators.spatial import Predicate, is_unsettled, with_tests
+from plotscout.runtime import concurrently, materialize
 from plotscout.settings import PYRAMID_ROW_BYTES
 
 # The top squares are about as wide as the radius, and each level below halves that.
@@ -37,9 +40,13 @@ def pyramid_totals(
     on: Sequence[str] = (),
 ) -> DataFrame:
     """Like `totals_nearby`, where each sum adds up a numeric column of a layer of polygons."""
-    left = replace(left.materialized(), dealt=left.dealt)
     names = {test: f"passes_{name}" for name, (_, test) in sums.items()}
-    pairs = rim_pairs(left, right, sorted({value for value, _ in sums.values()}), [*names], on)
+    summed, radius = sorted({v for v, _ in sums.values()}), max(test.radius for test in names)
+    stored, pyramid = concurrently(
+        left.rows.sparkSession, left.materialized, partial(Pyramid.of, right, summed, radius, on)
+    )
+    left = replace(stored, dealt=left.dealt)
+    pairs = pyramid.rim_pairs(left, [*names])
     tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
     carried = [*key, *(name for name in keep if name not in key and "shape" not in keep)]
     values = (f"if({names[test]}, other_{v}, NULL) AS {name}" for name, (v, test) in sums.items())
@@ -50,46 +57,54 @@ def pyramid_totals(
     return attach(left.rows.select(*key, *(name for name in keep if name not in key)), totals, key)
 
 
-def rim_pairs(
-    left: Layer,
-    right: Layer,
-    values: Sequence[str],
-    tests: Sequence[Predicate],
-    on: Sequence[str] = (),
-) -> DataFrame:
-    """A grid join in which a square whose bounds settle all tests stands for its members.
+class Pyramid(NamedTuple):
+    """The `top` squares over a layer, and the `sides` of the squares of each level, finest first.
 
-    Such a row has their summed `values`, and no `other_shape`.
+    There are no levels if the features are nearly as wide as the radius; `top` is then the layer.
     """
-    radius = max(test.radius for test in tests)
-    limit = f"greatest(0D, {', '.join(test.radius_sql for test in tests)})"
-    if not (sides := _sides(right, radius)):
-        return grid_join(left, right, radius, on=on, limit=limit)
-    counted = right.select(*on, *values, "1L AS n_features")
-    top, cell_size = _squares(counted, [*values, "n_features"], on, sides), sides[-1]
-    cell_size *= 2 if len(sides) < 3 else 4  # a full square is dear to copy, and cheap to test
-    pairs = grid_join(
-        left, top, radius, on=on, limit=limit, cell_size=cell_size, weight="n_features"
-    )
-    on_rim = " OR ".join(is_unsettled(test, left, right) for test in tests)
-    for level in reversed(range(len(sides))):
-        fields = [*BOUNDS, "centre_x", "centre_y", *values, *["shape"] * (level == 0)]
-        pairs = pairs.selectExpr(
-            "* EXCEPT (other_members)", f"explode_outer(if({on_rim}, other_members, NULL)) AS _m"
-        ).selectExpr(
-            f"* EXCEPT (_m, {', '.join(f'other_{name}' for name in fields)})",
-            *(f"if(_m IS NULL, other_{name}, _m.{name}) AS other_{name}" for name in fields),
-            *["_m.members AS other_members"] * (level > 0),
-        )
-        pairs = pairs.where(f"{circle_gap('r_out', left, right)} <= {limit}")
-    return pairs
 
-
-def _sides(right: Layer, radius: float) -> list[float]:
-    """The sides of each level's squares, finest first; none if features are nearly that wide."""
-    top = round(math.log2(max(radius, 1)))
-    sides = (2.0**power for power in range(top - _MOST_LEVELS + 1, top + 1))
-    return [side for side in sides if side > right.typical_size]
+    top: Layer
+    sides: Sequence[float]
+    values: Sequence[str]
+    on: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, layer: Layer, values: Sequence[str], radius: float, on: Sequence[str] = ()
+    ) -> Pyramid:
+        """Sums the columns `values` for searches of a radius, apart for each value of `on`."""
+        widest = round(math.log2(max(radius, 1)))
+        sides = (2.0**power for power in range(widest - _MOST_LEVELS + 1, widest + 1))
+        sides = [side for side in sides if side > layer.typical_size]
+        top = layer.select(*on, *values, "1L AS n_features")
+        if sides:
+            top = _squares(top, [*values, "n_features"], on, sides)
+        return cls(top, sides, values, on)
+
+    def rim_pairs(self, left: Layer, tests: Sequence[Predicate]) -> DataFrame:
+        """A grid join in which a square whose bounds settle all tests stands for its members.
+
+        Such a row has their summed values, and no `other_shape`.
+        """
+        top, sides, values, on = self
+        radius = max(test.radius for test in tests)
+        limit = f"greatest(0D, {', '.join(test.radius_sql for test in tests)})"
+        # A full square is dear to copy and cheap to test, so a tall pyramid gets wide cells.
+        cell_size = sides[-1] * (2 if len(sides) < 3 else 4) if sides else None
+        pairs = grid_join(
+            left, top, radius, on=on, limit=limit, cell_size=cell_size, weight="n_features"
+        )
+        on_rim = " OR ".join(is_unsettled(test, left, top) for test in tests)
+        opened = f"explode_outer(if({on_rim}, other_members, NULL)) AS _m"
+        for level in reversed(range(len(sides))):
+            fields = [*BOUNDS, "centre_x", "centre_y", *values, *["shape"] * (level == 0)]
+            pairs = pairs.selectExpr("* EXCEPT (other_members)", opened).selectExpr(
+                f"* EXCEPT (_m, {', '.join(f'other_{name}' for name in fields)})",
+                *(f"if(_m IS NULL, other_{name}, _m.{name}) AS other_{name}" for name in fields),
+                *["_m.members AS other_members"] * (level > 0),
+            )
+            pairs = pairs.where(f"{circle_gap('r_out', left, top)} <= {limit}")
+        return pairs
 
 
 def _squares(layer: Layer, values: Sequence[str], on: Sequence[str], sides: list[float]) -> Layer:
@@ -116,7 +131,7 @@ def _squares(layer: Layer, values: Sequence[str], on: Sequence[str], sides: list
     largest_shape = layer.largest_shape if sizes else 0
     nested_bytes = (layer.n_bytes - sum(sizes.values())) * (len(sides) + 1)
     sizes[widest + 1] = sizes.get(widest + 1, 0) + nested_bytes
-    return replace(layer.with_rows(stack(tops)), bytes_by_size=sizes, largest_shape=largest_shape)
+    return Layer(materialize(stack(tops)), layer.count, sizes, largest_shape, layer.width)
 
 
 def _gathered(

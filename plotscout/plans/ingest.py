@@ -31,6 +31,7 @@ from plotscout.sources.layers import (
     LAYERS,
     project_tables,
     read_selection,
+    read_stored,
     read_table,
     store_result,
 )
@@ -123,7 +124,8 @@ def layer_load(
 
 def _town_selection(inputs: Namespace, rules: SitingRules) -> Selection:
     """Each town's selection on loaded layers; a town that lacks any layer is left out."""
-    parcels, zones, blocks, services, loaded = map(inputs.read, (*LAYERS, LOADED_TABLE))
+    tables = read_stored(inputs.spark, inputs.path, *LAYERS, LOADED_TABLE)
+    parcels, zones, blocks, services, loaded = tables
     complete = summarize(loaded, ["town_id"], "count(*) AS n").where(f"n = {len(LAYERS)}")
     zones = zones.join(complete, "town_id", "left_semi")
     people = rules.population_column

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from plotscout.operators import grid
-from plotscout.operators.pyramid import pyramid_totals, rim_pairs
+from plotscout.operators.pyramid import Pyramid, pyramid_totals
 from plotscout.operators.spatial import TOUCHES, in_buffer, spatial_join, within
 from plotscout.settings import BROADCAST_BYTES, CELL_ROWS, HOT_KEY_PAIRS, PYRAMID_ROW_BYTES
 from tests import tables
@@ -79,7 +79,8 @@ def test_one_join_pairs_only_the_rim(spark):
     blocks, _ = make_layer(spark, shapes, one=[1] * len(shapes))
     lot, _ = make_layer(spark, [tables.box(0, 0, 10, 10)])
     near, far = (
-        rim_pairs(lot, blocks, ["one"], [within(radius)]).count() for radius in (500, 2000)
+        Pyramid.of(blocks, ["one"], radius).rim_pairs(lot, [within(radius)]).count()
+        for radius in (500, 2000)
     )
     totals = pyramid_totals(lot, blocks, {"n": ("one", within(2000))})
     gaps = np.maximum(np.maximum(np.array(steps) - 10, -20 - np.array(steps)), 0)
