@@ -46,6 +46,18 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     assert len(sequences) == -(-sum(lengths) // capacity)
 
 
+@given(st.lists(st.integers(1, 31), min_size=1))
+def test_placement_equals_trying_every_sequence_for_every_document(lengths):
+    sequences, expected = [[] for _ in range(-(-sum(lengths) // 32))], []
+    for document in sorted(range(len(lengths)), key=lambda n: -lengths[n]):
+        length = lengths[document]
+        if roomy := [n for n, own in enumerate(sequences) if sum(own) + length <= 32]:
+            best = min(roomy, key=lambda n: sum(size + size**2 for size in sequences[n]))
+            expected.append((document, 0, length, best, sum(sequences[best])))
+            sequences[best].append(length)
+    assert list(balance(lengths, 32, lambda size: size + size**2))[: len(expected)] == expected
+
+
 def test_a_document_goes_to_the_cheapest_sequence_not_the_emptiest():
     placed = {p.document: p.sequence for p in balance([8, 5, 4, 1], 10, lambda n: n * n)}
     assert placed == {0: 0, 1: 1, 2: 1, 3: 1}

@@ -140,3 +140,12 @@ def test_the_draw_equals_one_that_hashes_every_feature(spark, folder):
     rows = list(column(folder, "documents", "text").items())
     expected = plain_draw(rows, column(folder, "benchmark", "text").values(), percent=5)
     assert_same_rows(queries.resampled_documents(spark, folder).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [queries.whitened_embeddings, queries.contamination_report, queries.resampled_documents]
+)
+def test_empty_tables_give_empty_reports(spark, folder, tmp_path, job):
+    for name in ("documents.parquet", "benchmark.parquet", "embeddings.parquet"):
+        pq.write_table(pq.read_schema(f"{folder}/{name}").empty_table(), tmp_path / name)
+    assert job(spark, str(tmp_path)).collect() == []
