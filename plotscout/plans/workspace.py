@@ -17,6 +17,7 @@ from plotscout.sources.catalog import (
     RESULT_SCHEMA,
     SQL_NAMES,
     declare,
+    kept_on_failure,
     plain_name,
 )
 from plotscout.sources.layers import LAYERS, project_layers, store_result
@@ -77,10 +78,12 @@ class Workspace:
         """The workspace in a folder, new or not. Each schema has a folder of its name there."""
         top = Namespace.for_output(spark, folder)
         homes = (top.child(plain_name(name)) for name in (schema, results_schema))
-        return cls(*homes, schema, results_schema)
+        workspace = cls(*homes, schema, results_schema)
+        workspace.declare()
+        return workspace
 
     def declare(self) -> None:
-        """Points the names at this workspace's tables; a new session starts with this."""
+        """Points the names at those of this workspace's tables that exist."""
         tables = [(self.layers, name, self.schema) for name in LAYERS]
         for store, name, schema in [*tables, (self.results, RESULT_TABLE, self.results_schema)]:
             if store.exists(name):
@@ -119,17 +122,15 @@ class Workspace:
 
     def score_and_ask(self, statement: str, rules: SitingRules = DEFAULT_RULES) -> DataFrame:
         """Scores, then runs SQL. An earlier result is replaced only once the SQL has succeeded."""
-        if not self.results.exists(RESULT_TABLE):
-            self.score(rules)
-            return self.sql(statement)
-        trial = replace(self, results=Namespace.for_output(self.layers.spark, None))
-        self.declare()
-        try:
+        spark, trial = self.layers.spark, self
+        if self.results.exists(RESULT_TABLE):
+            trial = replace(self, results=Namespace.for_output(spark, None))
+        with kept_on_failure(spark, f"{self.results_schema}.{RESULT_TABLE}"):
             result = trial.score(rules)
             answer = materialize(trial.sql(statement))
-            self.results.replace(RESULT_TABLE, result)
-        finally:
-            declare(self.results, RESULT_TABLE, self.results_schema)
+            if trial is not self:
+                self.results.replace(RESULT_TABLE, result)
+                declare(self.results, RESULT_TABLE, self.results_schema)
         return answer
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import json
 import re
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from plotscout.runtime import qualified
@@ -42,18 +46,44 @@ def declare(
     """
     if schema is None:
         return
-    spark, folder = store.spark, qualified(store.spark, store.location(name))
-    table = f"{plain_name(schema)}.{plain_name(SQL_NAMES.get(name, name))}"
-    columns = columns or store.read(name).schema
+    spark, table = store.spark, f"{plain_name(schema)}.{plain_name(SQL_NAMES.get(name, name))}"
+    entry = _Entry(qualified(spark, store.location(name)), columns or store.read(name).schema)
     with NAMES_LOCK:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :home", {"home": store.uri()})
-        if spark.catalog.tableExists(table):
-            known = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-            if known["type"] != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            spark.catalog.refreshTable(table)
-            if qualified(spark, known["location"]) == folder:
-                if spark.table(table).schema == columns:
-                    return
+        _point(spark, table, entry)
+
+
+@contextmanager
+def kept_on_failure(spark: SparkSession, table: str) -> Iterator[None]:
+    """Points a declared table's name back to where it points now, if the block fails."""
+    with NAMES_LOCK:
+        earlier = _look_up(spark, table)
+    try:
+        yield
+    except BaseException:
+        if earlier:
+            with NAMES_LOCK:
+                _point(spark, table, earlier)
+        raise
+
+
+class _Entry(NamedTuple):
+    folder: str
+    columns: StructType
+
+
+def _look_up(spark: SparkSession, table: str) -> _Entry | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    known = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+    if (known["type"], known.get("provider")) != ("EXTERNAL", "parquet"):
+        raise ValueError(f"{table} exists and is not an external table of Parquet files")
+    spark.catalog.refreshTable(table)
+    return _Entry(qualified(spark, known["location"]), spark.table(table).schema)
+
+
+def _point(spark: SparkSession, table: str, entry: _Entry) -> None:
+    if (earlier := _look_up(spark, table)) != entry:
+        if earlier:
             spark.sql(f"DROP TABLE {table}")
-        spark.catalog.createTable(table, folder, "parquet", columns)
+        spark.catalog.createTable(table, entry.folder, "parquet", entry.columns)

@@ -155,6 +155,16 @@ def test_only_a_newer_sound_delivery_replaces_a_layer(spark, tmp_path, monkeypat
     assert store.read(QUARANTINE_TABLE).count() == 2
 
 
-def test_a_stream_with_no_input_yet_gives_an_empty_table(spark, tmp_path):
-    (tmp_path / "service_changes").mkdir()
-    assert stream_service_activity(spark, str(tmp_path)).collect() == []
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (stream_service_activity, "service_changes"),
+        (stream_opening_alerts, "service_changes"),
+        (stream_layer_deliveries, "shapefiles"),
+    ],
+)
+def test_a_stream_with_no_input_yet_gives_an_empty_table(spark, tmp_path, job, feed):
+    for layer, rows in tables.hand_built_town().items():
+        tables.write_table(tmp_path / f"{layer}.parquet", layer, rows)
+    (tmp_path / feed).mkdir()
+    assert job(spark, str(tmp_path)).collect() == []

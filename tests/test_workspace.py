@@ -55,9 +55,10 @@ def test_tables_are_found_by_name_replaced_whole_and_outlive_failures(
         patched.setattr(Selection, "result", lambda selection: failing(result(selection)))
         score_workspace(spark, folder, **NAMES)
     assert sorted(spark.sql(SCORES).collect()) == tables.HAND_BUILT_SCORES
-    with pytest.raises(AnalysisException):
-        sql_site_workspace(spark, town, folder, "SELECT no_such_column", rules=nothing, **NAMES)
-    assert sorted(spark.sql(SCORES).collect()) == tables.HAND_BUILT_SCORES
+    for output in (folder, None):
+        with pytest.raises(AnalysisException):
+            sql_site_workspace(spark, town, output, "SELECT no_such_column", rules=nothing, **NAMES)
+        assert sorted(spark.sql(SCORES).collect()) == tables.HAND_BUILT_SCORES
 
     spark.sql("DROP TABLE town_layers.predios")  # as in a new session
     script = f"BEGIN CREATE TEMPORARY VIEW lots (n) AS {count}; SELECT n + 1 FROM lots; END"
