@@ -38,13 +38,16 @@ def pyramid_totals(
     key: Sequence[str] = ("gid",),
     outer: bool = True,
     on: Sequence[str] = (),
+    fewest_levels: int = 1,
 ) -> DataFrame:
-    """Like `totals_nearby`, where each sum adds up a numeric column of a layer of polygons."""
+    """Like `totals_nearby`, where each sum adds up a numeric column of a layer of polygons.
+
+    A pyramid of under `fewest_levels` is not built, and the features are joined as they are.
+    """
     names = {test: f"passes_{name}" for name, (_, test) in sums.items()}
     summed, radius = sorted({v for v, _ in sums.values()}), max(test.radius for test in names)
-    stored, pyramid = concurrently(
-        left.rows.sparkSession, left.materialized, partial(Pyramid.of, right, summed, radius, on)
-    )
+    build = partial(Pyramid.of, right, summed, radius, on, fewest_levels)
+    stored, pyramid = concurrently(left.rows.sparkSession, left.materialized, build)
     left = replace(stored, dealt=left.dealt)
     pairs = pyramid.rim_pairs(left, [*names])
     tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
@@ -70,16 +73,21 @@ class Pyramid(NamedTuple):
 
     @classmethod
     def of(
-        cls, layer: Layer, values: Sequence[str], radius: float, on: Sequence[str] = ()
+        cls,
+        layer: Layer,
+        values: Sequence[str],
+        radius: float,
+        on: Sequence[str] = (),
+        fewest_levels: int = 1,
     ) -> Pyramid:
         """Sums the columns `values` for searches of a radius, apart for each value of `on`."""
         widest = round(math.log2(max(radius, 1)))
         sides = (2.0**power for power in range(widest - _MOST_LEVELS + 1, widest + 1))
         sides = [side for side in sides if side > layer.typical_size]
         top = layer.select(*on, *values, "1L AS n_features")
-        if sides:
-            top = _squares(top, [*values, "n_features"], on, sides)
-        return cls(top, sides, values, on)
+        if len(sides) < max(fewest_levels, 1):
+            return cls(top, [], values, on)
+        return cls(_squares(top, [*values, "n_features"], on, sides), sides, values, on)
 
     def rim_pairs(self, left: Layer, tests: Sequence[Predicate]) -> DataFrame:
         """A grid join in which a square whose bounds settle all tests stands for its members.

@@ -222,6 +222,7 @@ class Selection:
             key=[*self.scope, *key, *rules.keys],
             on=self.scope,
             outer=outer,
+            fewest_levels=2,  # too few parcels get this far to repay a single level
         )
 
     def candidates(self, shapes: bool = False) -> DataFrame:
