@@ -16,6 +16,7 @@ its id and one short list: N tokens have fewer than sqrt(2 N) different counts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -41,7 +42,13 @@ from plotscout.llm.sharded import (
 )
 from plotscout.llm.text import sliced, split
 from plotscout.operators.frames import summarize
-from plotscout.runtime import fresh_folder, releasing_shuffles, scratch_table, temporary_folder
+from plotscout.runtime import (
+    fresh_folder,
+    releasing_shuffles,
+    scratch_table,
+    session_setting,
+    temporary_folder,
+)
 
 # Counts above this are reliable, and are not discounted.
 MOST_DISCOUNTED = 5
@@ -49,6 +56,7 @@ MOST_DISCOUNTED = 5
 BASELINE_PRIOR = 0.1
 
 _BLOCK_BYTES = 6 << 20
+_PARTITION_TOKENS = 1 << 20
 _BOUNDARY_HASH = 0
 _TEXTS = "doc_ids array<long>, lengths array<long>, size long, tokens array<binary>"
 _SCORES = "doc_id long, n_tokens long, n_known long, baseline double, log10_probability double"
@@ -140,12 +148,14 @@ class KatzModel:
             raise ValueError("The order of a model is 1 at least")
         spark = docs.sparkSession
         folder = folder or fresh_folder(spark, "katz")
-        with releasing_shuffles(spark), temporary_folder(spark) as scratch:
+        with releasing_shuffles(spark), temporary_folder(spark) as scratch, ExitStack() as sizing:
             with temporary_folder(spark) as early:
-                hashed = _hashed_blocks(docs, f"{early}/blocks")
-                shards = (hashed.select(F.sum("size")).first()[0] or 0) // shard_tokens + 1
-                model = cls(spark, folder, _number_words(hashed, shards, early, f"{folder}/words"))
-                blocks = model._with_ids(hashed, scratch)
+                hashed, tokens = _hashed_blocks(docs, f"{early}/blocks")
+                sizing.enter_context(_partitions_for(spark, tokens))
+                shards = tokens // shard_tokens + 1
+                unigrams = _number_words(hashed, tokens, shards, early, f"{folder}/words")
+                model = cls(spark, folder, unigrams)
+                blocks = model._with_ids(hashed, tokens, scratch)
             for _ in range(1, order):
                 model = model._with_next_order(blocks)
         summary = pa.table([[np.array(part).tolist()] for part in model.summary], Summary._fields)
@@ -172,21 +182,25 @@ class KatzModel:
             its `baseline` the same under unigram counts smoothed by `BASELINE_PRIOR`.
         """
         spark = self.spark
-        with releasing_shuffles(spark), temporary_folder(spark) as scratch:
+        with releasing_shuffles(spark), temporary_folder(spark) as scratch, ExitStack() as sizing:
             with temporary_folder(spark) as early:
-                blocks = self._with_ids(_hashed_blocks(docs, early), scratch)
-            lookups = self._lookups(partial(_windows, order=self.order))
+                hashed, tokens = _hashed_blocks(docs, early)
+                sizing.enter_context(_partitions_for(spark, max(tokens, self.summary.tokens)))
+                blocks = self._with_ids(hashed, tokens, scratch)
+            lookups = self._lookups(partial(_windows, order=self.order), tokens)
             scores = map_blocks(blocks, partial(_score_block, self.summary), _SCORES, lookups)
             return scratch_table(scores)
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ENTRIES).parquet(f"{self.folder}/{name}")
 
-    @property
-    def _by_hash(self) -> Route:
-        return partial(_route, shards=self.summary.shards)
+    def _by_hash(self, entries: int) -> Route:
+        return _hash_route(self.spark, self.summary.shards, entries)
+
+    def _by_history(self, entries: int) -> Route:
+        return Route.sized(self.spark, self.summary.route_grams, self.summary.shards, entries)
 
-    def _with_ids(self, hashed: DataFrame, folder: str) -> DataFrame:
+    def _with_ids(self, hashed: DataFrame, entries: int, folder: str) -> DataFrame:
         """Blocks whose tokens are word ids, with 0 for an unknown word."""
 
         def translate(block: pa.Table, ids: np.ndarray) -> pa.Table:
@@ -194,10 +208,11 @@ class KatzModel:
             kept = block.select(["block", "doc_ids", "lengths", "size"])
             return kept.append_column("tokens", pack(tokens))
 
-        ids = Lookup(self._table("words"), 1, self._by_hash, lambda row: unpack_keys(row["words"]))
+        route = self._by_hash(entries)
+        ids = Lookup(self._table("words"), 1, route, lambda row: unpack_keys(row["words"]))
         return _store(map_blocks(hashed, translate, f"block long, {_TEXTS}", [ids]), folder)
 
-    def _lookups(self, grams_of: Callable[[Rows], np.ndarray]) -> list[Lookup]:
+    def _lookups(self, grams_of: Callable[[Rows], np.ndarray], entries: int) -> list[Lookup]:
         """What `Summary.probability` needs to know about the last word of each n-gram."""
 
         def part(block: Rows, words: slice) -> np.ndarray:
@@ -207,8 +222,8 @@ class KatzModel:
         for n in range(2, self.order + 1):
             gram, history = (partial(part, words=slice(-n, end)) for end in (None, -1))
             lookups += [
-                Lookup(self._table(f"grams{n}"), 1, self.summary.route_grams, gram),
-                Lookup(self._table(f"histories{n}"), 2, self._by_hash, history),
+                Lookup(self._table(f"grams{n}"), 1, self._by_history(entries), gram),
+                Lookup(self._table(f"histories{n}"), 2, self._by_hash(entries), history),
             ]
         return lookups
 
@@ -219,7 +234,7 @@ class KatzModel:
             windows = _windows(block, n)
             return windows, np.ones((1, windows.shape[1]))
 
-        grams = sum_by_key(blocks, occurrences, lower.route_grams)
+        grams = sum_by_key(blocks, occurrences, self._by_history(lower.tokens))
         grams = _store(grams, f"{self.folder}/grams{n}")
         discounts = good_turing_discounts(*_count_of_counts(_shard_histograms(grams)))
 
@@ -228,9 +243,9 @@ class KatzModel:
             freed = counts - _discounted(counts, discounts)
             return keys[:-1], np.array([counts, freed, lower.probability(keys[-1], found)])
 
-        lookups = self._lookups(lambda shard: unpack_keys(shard["keys"]))
+        lookups = self._lookups(lambda shard: unpack_keys(shard["keys"]), lower.tokens)
         shards = grams.withColumnRenamed("shard", "block")
-        histories = sum_by_key(shards, shares, self._by_hash, lookups, _normalise)
+        histories = sum_by_key(shards, shares, self._by_hash(lower.tokens), lookups, _normalise)
         _store(histories, f"{self.folder}/histories{n}")
         return replace(self, summary=lower._replace(discounts=(*lower.discounts, discounts)))
 
@@ -242,6 +257,17 @@ def _route(keys: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % shards).view(np.int64)
 
 
+def _hash_route(spark: SparkSession, shards: int, entries: int) -> Route:
+    return Route.sized(spark, partial(_route, shards=shards), shards, entries)
+
+
+def _partitions_for(spark: SparkSession, tokens: int) -> AbstractContextManager[None]:
+    """Adds shuffle partitions as the corpus grows, so that its tasks keep their size."""
+    name = "spark.sql.shuffle.partitions"
+    partitions = max(int(spark.conf.get(name)), tokens // _PARTITION_TOKENS)
+    return session_setting(spark, name, str(partitions))
+
+
 def _normalise(sums: np.ndarray) -> np.ndarray:
     """Z and a, from a history's count, freed count and the lower order's mass on its words."""
     total, freed, lower_mass = sums
@@ -249,8 +275,11 @@ def _normalise(sums: np.ndarray) -> np.ndarray:
     return np.array([total + spare, (freed + spare) / (total + spare) / (1 - lower_mass)])
 
 
-def _hashed_blocks(docs: DataFrame, folder: str) -> DataFrame:
-    """Blocks of texts: the hashes of their distinct `words`, and `tokens` that point to those."""
+def _hashed_blocks(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Blocks of texts, and the number of tokens in them.
+
+    A block has the hashes of its distinct `words`, and `tokens` that point to those.
+    """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _BLOCK_BYTES):
@@ -268,7 +297,8 @@ def _hashed_blocks(docs: DataFrame, folder: str) -> DataFrame:
             )
 
     blocks = id_and_text(docs).mapInArrow(tokenize, f"{_TEXTS}, words array<binary>")
-    return _store(blocks.withColumn("block", F.monotonically_increasing_id()), folder)
+    blocks = _store(blocks.withColumn("block", F.monotonically_increasing_id()), folder)
+    return blocks, blocks.select(F.sum("size")).first()[0] or 0
 
 
 def _shard_histograms(table: DataFrame) -> DataFrame:
@@ -288,13 +318,15 @@ def _count_of_counts(histograms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return totals["count"].to_numpy(), totals["frequency"].to_numpy()
 
 
-def _number_words(hashed: DataFrame, shards: int, scratch: str, folder: str) -> Summary:
+def _number_words(
+    hashed: DataFrame, tokens: int, shards: int, scratch: str, folder: str
+) -> Summary:
     """Stores each word's id in `folder`, and returns the summary of the unigram model."""
 
     def word_counts(block: Rows) -> tuple[np.ndarray, np.ndarray]:
         return unpack_keys(block["words"]), np.bincount(unpack_keys(block["tokens"])[0])[None]
 
-    counted = sum_by_key(hashed, word_counts, partial(_route, shards=shards))
+    counted = sum_by_key(hashed, word_counts, _hash_route(hashed.sparkSession, shards, tokens))
     counted = _store(counted, f"{scratch}/counts")
     histograms = _shard_histograms(counted)
     counts, frequencies = _count_of_counts(histograms)

@@ -4,29 +4,77 @@ An n-gram takes about four bytes, and a Spark row ten times that. So entries mov
 *block* of the corpus reduces its keys to the distinct ones and sends each *shard* one row that
 packs them. No key, however frequent, reaches a shard more than once per block.
 
+Blocks and shards both grow with the corpus, so a row for every pair of them would grow with its
+square. Where shards are many, a block therefore sends to a few *bands* of neighbouring shards.
+A band's *relays* merge the keys that they receive, and pass them on to narrower bands in turn.
+
 Keys are int64 matrices and values float64 matrices, with one column per entry.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists, run_bounds
+from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists, mix, run_bounds
 from plotscout.operators.frames import stack
+from plotscout.settings import Setting
+
+# The most rows that a block or relay sends, and about how many entries one relay receives.
+FAN_OUT = Setting("spark.plotscout.fanOut", 256)
+RELAY_ENTRIES = Setting("spark.plotscout.relayEntries", 2 << 20)
 
 ENTRIES = "shard long, size long, keys array<binary>, values array<binary>"
 _QUESTIONS = "shard long, size long, keys array<binary>, block long"
+_WANTED = "block long, size long, keys array<binary>"
 _ANSWERS = "block long, shard long, values array<binary>"
 
 Rows = pa.Table | pa.RecordBatch
-Route = Callable[[np.ndarray], np.ndarray]
+ShardOf = Callable[[np.ndarray], np.ndarray]
+
+
+class Hop(NamedTuple):
+    """A step to bands of `width` shards, each of which shares its load among `receivers`."""
+
+    width: int
+    receivers: int
+
+
+class Route(NamedTuple):
+    """The shard of each key, and the hops that lead there. The last one has a width of 1."""
+
+    shard_of: ShardOf
+    hops: tuple[Hop, ...]
+
+    @classmethod
+    def sized(cls, spark: SparkSession, shard_of: ShardOf, shards: int, entries: int) -> Route:
+        """The fewest hops that take so many entries to so many shards within `FAN_OUT`."""
+        fan_out, load = max(FAN_OUT.get(spark), 2), RELAY_ENTRIES.get(spark)
+        levels = next(n for n in count(1) if fan_out**n >= shards)
+        step = next(n for n in count(1) if n**levels >= shards)
+        widths = (step**level for level in reversed(range(levels)))
+        return cls(shard_of, tuple(Hop(w, entries * w // (shards * load) + 1) for w in widths))
+
+    @property
+    def onward(self) -> Route | None:
+        """The route of the first hop's receivers, unless they are the shards."""
+        return self._replace(hops=self.hops[1:]) if self.hops[1:] else None
+
+    def deal(self, keys: np.ndarray, sender: pa.Scalar) -> tuple[np.ndarray, ...]:
+        """The order that groups keys for the first hop, the groups' bounds, and their receivers."""
+        width, receivers = self.hops[0]
+        bands = self.shard_of(keys) // width
+        order = np.argsort(bands.astype(np.min_scalar_type(bands.max())), kind="stable")
+        bounds = run_bounds(bands[order])
+        seat = int(mix(np.array([sender.as_py()]))[0]) % receivers
+        return order, bounds, bands[order[bounds[:-1]]] * receivers + seat
 
 
 class Lookup(NamedTuple):
@@ -85,6 +133,10 @@ def unpack_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unpack_keys(column).view(np.float64).byteswap()
 
 
+def _entries(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_keys(rows["keys"]), unpack_values(rows["values"])
+
+
 def _sort_codes(keys: np.ndarray) -> np.ndarray:
     """One integer per key, in the keys' order. Fields of composite keys are not negative."""
     codes = keys[0]
@@ -108,14 +160,6 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.array([np.bincount(places, field) for field in values])
 
 
-def _by_shard(keys: np.ndarray, route: Route) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups keys by shard, the bounds of the groups, and their shards."""
-    shards = route(keys)
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    bounds = run_bounds(shards[order])
-    return order, bounds, shards[order[bounds[:-1]]]
-
-
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
@@ -130,21 +174,33 @@ def sum_by_key(
     """A table of `ENTRIES`, one row per shard, that adds up the values of equal keys.
 
     `entries_of` turns a block, and what `lookups` found for it, into keys and values. `finish`
-    turns the sums into the values to keep.
+    turns the sums into the values to keep. Blocks are numbered by a column `block`.
     """
 
-    def send(block: Rows, *found: np.ndarray) -> pa.Table:
-        keys, values = _summed(*entries_of(block, *found))
-        order, bounds, shards = _by_shard(keys, route)
+    def send(way: Route, sender: pa.Scalar, *entries: np.ndarray) -> pa.Table:
+        keys, values = _summed(*entries)
+        order, bounds, shards = way.deal(keys, sender)
         keys, values = (pack(matrix.take(order, axis=1), bounds) for matrix in (keys, values))
         return pa.table({"shard": shards, "size": np.diff(bounds), "keys": keys, "values": values})
 
+    def start(block: Rows, *found: np.ndarray) -> pa.Table:
+        return send(route, block["block"][0], *entries_of(block, *found))
+
+    def relayed(sent: DataFrame, way: Route | None) -> DataFrame:
+        def relay(rows: pa.Table) -> pa.Table:
+            return send(way, rows["shard"][0], *_entries(rows))
+
+        if way is None:
+            return sent
+        return relayed(sent.groupBy("shard").applyInArrow(relay, ENTRIES), way.onward)
+
     def receive(rows: pa.Table) -> pa.Table:
-        keys, sums = _summed(unpack_keys(rows["keys"]), unpack_values(rows["values"]))
+        keys, sums = _summed(*_entries(rows))
         head = {"shard": rows["shard"][:1], "size": [keys.shape[1]]}
         return pa.table(head | {"keys": pack(keys), "values": pack(finish(sums))})
 
-    sent = map_blocks(blocks, send, ENTRIES, lookups)
+    route = route._replace(hops=(*route.hops[:-1], Hop(1, 1)))
+    sent = relayed(map_blocks(blocks, start, ENTRIES, lookups), route.onward)
     return sent.groupBy("shard").applyInArrow(receive, ENTRIES)
 
 
@@ -173,7 +229,7 @@ def map_blocks(
         for number, (route, keys_of) in enumerate(asked):
             keys, places = distinct(keys_of(block))
             sent_as = np.empty(keys.shape[1], np.int64)
-            sent_as[_by_shard(keys, route)[0]] = np.arange(len(sent_as))
+            sent_as[route.deal(keys, block["block"][0])[0]] = np.arange(len(sent_as))
             own = answers.filter(pc.equal(answers["lookup"], number)).sort_by("shard")
             found.append(unpack_values(own["values"]).take(sent_as[places], axis=1))
         return function(block, *found)
@@ -193,11 +249,11 @@ def _answers(
     route: Route,
     keys_of: Callable[[Rows], np.ndarray],
 ) -> DataFrame:
-    """Values alone, in the order in which each block sent its distinct keys to each shard."""
+    """Values alone, in the order in which each block sent its distinct keys to each receiver."""
 
     def ask(block: Rows) -> pa.Table:
         keys, _ = distinct(keys_of(block))
-        order, bounds, shards = _by_shard(keys, route)
+        order, bounds, shards = route.deal(keys, block["block"][0])
         keys = pack(keys.take(order, axis=1), bounds)
         asker = pa.repeat(block["block"][0], len(shards))
         return pa.table({"shard": shards, "size": np.diff(bounds), "keys": keys, "block": asker})
@@ -213,4 +269,26 @@ def _answers(
         return questions.select(["block", "shard"]).append_column("values", pack(values, bounds))
 
     questions = map_blocks(blocks, ask, _QUESTIONS)
-    return questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _ANSWERS)
+    known = _known_to_receivers(questions, table, width, route)
+    return questions.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(answer, _ANSWERS)
+
+
+def _known_to_receivers(
+    questions: DataFrame, table: DataFrame, width: int, route: Route
+) -> DataFrame:
+    """A row of `ENTRIES` for each receiver: a copy of its shard, or what a relay has looked up."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, _ = distinct(unpack_keys(rows["keys"]))
+        return pa.table({"block": rows["shard"][:1], "size": [keys.shape[1]], "keys": pack(keys)})
+
+    def as_shard(relay: pa.Table, values: np.ndarray) -> pa.Table:
+        return relay.rename_columns({"block": "shard"}).append_column("values", pack(values))
+
+    if route.onward is None:
+        copies = route.hops[0].receivers
+        first = F.col("shard") * copies
+        return table.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
+    relays = questions.groupBy("shard").applyInArrow(merge, _WANTED)
+    further = Lookup(table, width, route.onward, lambda relay: unpack_keys(relay["keys"]))
+    return map_blocks(relays, as_shard, ENTRIES, [further])

@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from plotscout.llm.katz import KatzModel
+from plotscout.llm.sharded import FAN_OUT, RELAY_ENTRIES
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, words_of
 from tests.plain_model import grouped
@@ -77,6 +78,18 @@ def test_scores_follow_the_definition(spark, model):
     assert_same_rows(model.score(documents(spark, rows)).collect(), expected, 1e-6)
 
 
+def test_relays_leave_the_scores_as_they_are(spark):
+    session = spark.newSession()
+    session.conf.set(FAN_OUT.name, 3)
+    session.conf.set(RELAY_ENTRIES.name, 700)
+    relayed = KatzModel.fit(documents(session, TRAINING), shard_tokens=900)
+    plain = PlainModel([text for _, text in TRAINING], 2)
+    rows = [*TRAINING, (300, prose(300, 900))]
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert relayed.summary.shards > 3
+    assert_same_rows(relayed.score(documents(session, rows)).collect(), expected, 1e-6)
+
+
 @pytest.mark.parametrize("history", [(), ("w1",), (END, END), ("only", "ever"), ("new", "w2")])
 def test_the_definition_is_normalised(history):
     plain = PlainModel([text for _, text in TRAINING], 3)
