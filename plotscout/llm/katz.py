@@ -57,6 +57,8 @@ BASELINE_PRIOR = 0.1
 
 _BLOCK_BYTES = 6 << 20
 _PARTITION_TOKENS = 1 << 20
+# The most frequent words, whose values come from a list rather than from a search.
+_LISTED_WORDS = 1 << 18
 _BOUNDARY_HASH = 0
 _TEXTS = "doc_ids array<long>, lengths array<long>, size long, tokens array<binary>"
 _SCORES = "doc_id long, n_tokens long, n_known long, baseline double, log10_probability double"
@@ -101,13 +103,17 @@ class Summary(NamedTuple):
     def tokens(self) -> int:
         return int(self.counts @ np.diff(self.first_ids))
 
-    def count_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+    def by_word(self, values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """For each word, the one of `values` that stands beside its count in `counts`."""
+        listed = np.repeat(values, np.diff(np.minimum(self.first_ids, _LISTED_WORDS)))
+        found, rare = listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_WORDS)
+        found[rare] = values[np.searchsorted(self.first_ids, ids[rare], "right") - 1]
+        return found
 
     def route_grams(self, grams: np.ndarray) -> np.ndarray:
         """Keeps a rare history's n-grams together, and spreads a frequent one's by last word."""
-        spread = 1 + self.count_of(grams[-2]) // (self.tokens // (16 * self.shards) + 1)
-        step = (mix(grams[-1]) >> 1).view(np.int64) % spread
+        spreads = 1 + self.counts // (self.tokens // (16 * self.shards) + 1)
+        step = (mix(grams[-1]) >> 1).view(np.int64) % self.by_word(spreads, grams[-2])
         return (_route(grams[:-1], self.shards) + step) % self.shards
 
     def probability(self, words: np.ndarray, found: tuple[np.ndarray, ...]) -> np.ndarray:
@@ -116,8 +122,7 @@ class Summary(NamedTuple):
             discounted = _discounted(self.counts, self.discounts[0])
             freed = (self.counts - discounted) @ np.diff(self.first_ids)
             spare = float(freed <= 0)
-            kept = _discounted(self.count_of(words), self.discounts[0])
-            return np.where(words > 0, kept, freed + spare) / (self.tokens + spare)
+            return self.by_word(np.r_[freed + spare, discounted[1:]] / (self.tokens + spare), words)
         (counts,), (total, weight) = found[-2:]
         backed_off = np.where(total > 0, weight, 1) * self.probability(words, found[:-2])
         kept = _discounted(counts, self.discounts[len(found) // 2])
@@ -368,13 +373,13 @@ def _score_block(summary: Summary, block: Rows, *found: np.ndarray) -> pa.Table:
     (tokens,), lengths = unpack_keys(block["tokens"]), _lengths(block)
     per_text = partial(np.add.reduceat, indices=bounds_of(lengths)[:-1])
     smoothed_total = summary.tokens + BASELINE_PRIOR * summary.first_ids[-1]
-    smoothed = (summary.count_of(tokens) + BASELINE_PRIOR) / smoothed_total
+    smoothed = np.log10((summary.counts + BASELINE_PRIOR) / smoothed_total)
     return pa.table(
         {
             "doc_id": pc.list_flatten(block["doc_ids"]),
             "n_tokens": lengths,
             "n_known": per_text(tokens > 0, dtype=np.int64),
-            "baseline": per_text(np.log10(smoothed)),
+            "baseline": per_text(summary.by_word(smoothed, tokens)),
             "log10_probability": per_text(np.log10(summary.probability(tokens, found))),
         }
     )

@@ -147,12 +147,34 @@ def _sort_codes(keys: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _ascending(codes: np.ndarray) -> np.ndarray:
+    """The order that sorts integers; several times faster than `argsort`.
+
+    Each one's leading bits are sorted with its position below them. Where that leaves bits out, a
+    merge sort finishes the nearly sorted result in about linear time.
+    """
+    offsets, position_bits = (codes - codes.min()).view(np.uint64), len(codes).bit_length()
+    left_out = max(int(offsets.max()).bit_length() + position_bits - 64, 0)
+    offsets >>= left_out
+    offsets <<= position_bits
+    offsets |= np.arange(len(codes), dtype=np.uint64)
+    offsets.sort()
+    offsets &= (1 << position_bits) - 1
+    order = offsets.view(np.int64)
+    return order[np.argsort(codes[order], kind="stable")] if left_out else order
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place of every key among them."""
-    codes, places = np.unique_inverse(_sort_codes(keys))
-    instance = np.empty(len(codes), np.int64)
-    instance[places] = np.arange(len(places))
-    return keys.take(instance, axis=1), places
+    codes = _sort_codes(keys)
+    places = np.empty(len(codes), np.int64)
+    if not len(codes):
+        return keys, places
+    order = _ascending(codes)
+    codes = codes.take(order)
+    is_first = np.r_[True, codes[1:] != codes[:-1]]
+    places[order] = is_first.cumsum() - 1
+    return keys.take(order.take(np.flatnonzero(is_first)), axis=1), places
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,7 +286,8 @@ def _answers(
         if len(questions) and len(shard):
             both = np.hstack([unpack_keys(shard["keys"]), unpack_keys(questions["keys"])])
             known, wanted = np.split(_sort_codes(both), [shard["size"][0].as_py()])
-            places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            order, places = _ascending(wanted), np.empty_like(wanted)
+            places[order] = np.searchsorted(known[:-1], wanted[order])
             values = unpack_values(shard["values"]).take(places, axis=1) * (known[places] == wanted)
         return questions.select(["block", "shard"]).append_column("values", pack(values, bounds))
 

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 
-from plotscout.llm.katz import KatzModel
+from plotscout.llm.katz import KatzModel, Summary
 from plotscout.llm.sharded import FAN_OUT, RELAY_ENTRIES
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, words_of
@@ -97,6 +98,12 @@ def test_the_definition_is_normalised(history):
     assert sum(plain.probability(history + word) for word in words) == pytest.approx(1, abs=1e-12)
 
 
+def test_frequent_and_rare_words_find_their_counts():
+    counts, words = np.array([0, 9, 2, 1]), np.array([1, 5, 400_000, 600_000])
+    summary = Summary(counts, np.r_[0, words.cumsum()], (), 1)
+    assert (summary.by_word(counts, np.arange(words.sum())) == np.repeat(counts, words)).all()
+
+
 def test_empty_tables(spark):
     model = KatzModel.fit(documents(spark, []))
     assert model.score(documents(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0, 0)]

@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from plotscout.llm import sharded
 from plotscout.llm.sharded import Lookup, Route, map_blocks, sum_by_key, unpack_keys, unpack_values
@@ -54,3 +56,9 @@ def test_fan_out_and_load_stay_level_at_any_size(spark, shards, entries_per_shar
         assert len(reached) <= sharded.FAN_OUT.default
         keys, route = keys[:, order[: bounds[1]]], route.onward
     assert len(np.unique(keys)) == 1
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3)))
+def test_keys_that_differ_only_in_their_last_bits_are_told_apart(numbers):
+    keys, places = sharded.distinct(np.array([numbers], np.int64))
+    assert keys[0].tolist() == sorted(set(numbers)) and keys[0, places].tolist() == numbers
