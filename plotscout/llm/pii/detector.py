@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -73,7 +73,7 @@ class Detector(NamedTuple):
         accepted = [[] for _ in texts]
         proposed = ((row, span) for row, text in enumerate(texts) for span in propose(text))
         for some in batched(proposed, _SPANS_AT_ONCE):
-            chances = self.chances(np.array([describe(texts[row], span) for row, span in some]))
+            chances = self.chances(describe([(texts[row], span) for row, span in some]))
             for (row, span), chance in zip(some, chances):
                 if chance >= self.thresholds[span.kind]:
                     accepted[row].append((chance, span))
@@ -124,16 +124,15 @@ def default_detector(spark: SparkSession, examples: int = 5000) -> Detector:
 
 
 def _labelled_proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
+    def labelled(batch: pa.RecordBatch) -> Iterator[tuple]:
         for text, spans, key in zip(*(column.to_pylist() for column in batch.columns)):
             truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
-            rows += [
-                (key, place, span.kind, [*map(float, describe(text, span))], span in truth)
-                for place, span in enumerate(propose(text))
-            ]
-        if rows:
-            yield pa.record_batch([*zip(*rows)], ["key", "place", "kind", "features", "label"])
+            for place, span in enumerate(propose(text)):
+                yield key, place, span.kind, (text, span), span in truth
+
+    for some in batched(chain.from_iterable(map(labelled, batches)), _SPANS_AT_ONCE):
+        columns = dict(zip(["key", "place", "kind", "features", "label"], zip(*some)))
+        yield pa.record_batch(columns | {"features": describe(columns["features"]).tolist()})
 
 
 def _select(text: str, accepted: list[tuple[float, Span]]) -> list[Finding]:

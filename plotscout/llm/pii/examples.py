@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from plotscout.llm.pii.candidates import KINDS, Span, digits_of, passes_luhn
-from plotscout.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder
+from plotscout.llm.pii.candidates import Span, digits_of, passes_luhn
+from plotscout.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES, PASSWORD_CUES, iban_remainder
 
 # In a format, # is a digit, N one from 2 up, H a hex digit, U a capital or digit, X any letter or
 # digit, O a number up to 255, W a word and Y a year; {n} repeats the sign before it.
-_FORMATS = {
+FORMATS = {
     "email": "W@W.com|W.W##@W.W.org|W [at] W [dot] com|W(at)W(dot)de|W at W dot org|W @ W.net",
     "ip": "O.O.O.O|O[.]O[.]O[.]O|2001:db8::H{4}:H{3}|2H{3}:H{4}:H{4}:H{2}:H{4}:H{4}:H{3}:H{4}",
     "card": "4#{15}|5#{15}|4### #### #### ####|5###-####-####-####|37## #{6} #{5}|6011#{12}",
@@ -49,19 +50,25 @@ _ALPHABETS = {
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def made_up_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """`count` short texts, with the `spans` of the personal data in them."""
+def made_up_examples(
+    spark: SparkSession, count: int, seed: int = 0, formats: Mapping[str, str] = FORMATS
+) -> DataFrame:
+    """`count` short texts, with the `spans` of the personal data in them, by kind in `formats`."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = zip(*(example(Random(f"{seed} {n}")) for n in batch["id"].to_pylist()))
+            throws = (Random(f"{seed} {n}") for n in batch["id"].to_pylist())
+            texts, spans = zip(*(example(dice, formats) for dice in throws))
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, SPANS)})
 
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return spark.range(count).mapInArrow(write, schema)
 
 
-def example(dice: Random) -> tuple[str, list[Span]]:
+def example(
+    dice: Random, formats: Mapping[str, str] = FORMATS, free_form: float = 0.2
+) -> tuple[str, list[Span]]:
+    """A text and its spans. A share `free_form` of these have no set format, but always a cue."""
     text, spans = "", []
     for _ in range(dice.randint(1, 3)):
         text += "".join(f"{_word(dice)} " for _ in range(dice.choice([0, 0, 1, 3, 5])))
@@ -69,27 +76,43 @@ def example(dice: Random) -> tuple[str, list[Span]]:
             cue = f"{dice.choice(HARMLESS_CUES.split())} " if dice.random() < 0.3 else ""
             text += cue + _fill(dice, "|".join(_LOOK_ALIKES.values()))
         else:
-            kind = dice.choice(KINDS)
-            lead, value = _personal(dice, kind)
+            is_free = dice.random() < free_form
+            kind, lead, value = _announced(dice) if is_free else _formatted(dice, formats)
             spans.append(Span(kind, len(text + lead), len(text + lead + value)))
             text += lead + value + '"' * lead.endswith('"')
         text += dice.choice([" ", " ", " ", ", ", ". ", "\n"])
     return text + dice.choice(["", _word(dice)]), spans
 
 
-def _personal(dice: Random, kind: str) -> tuple[str, str]:
-    """A value of one kind, and what stands before it."""
-    value, cue = _fill(dice, _FORMATS[kind]), dice.choice(CUES[kind].split())
+def _announced(dice: Random) -> tuple[str, str, str]:
+    """Like `_formatted`, for a value that would be harmless but for the word before it."""
+    kind = dice.choice(["phone", "phone", "secret", "email"])
+    if kind == "secret":
+        lead = dice.choice(PASSWORD_CUES.split()) + dice.choice(["=", ": ", ' = "'])
+        return kind, lead, _fill(dice, "WWW|WWWW|W-W-W|W_W#")
+    lead = dice.choice(CUES[kind].split()) + dice.choice([" ", ": ", ". "])
+    if kind == "email":
+        return kind, lead, _fill(dice, "W at W.com|W.W at W.org")
+    digits = dice.randint(8, 11)
+    cuts = [0, *sorted(dice.sample(range(2, digits - 1), dice.randint(0, 3))), digits]
+    groups = (f"#{{{stop - start}}}" for start, stop in pairwise(cuts))
+    return kind, lead, _fill(dice, dice.choice("  -.").join(groups))
+
+
+def _formatted(dice: Random, formats: Mapping[str, str]) -> tuple[str, str, str]:
+    """A kind, what stands before a value of it, and the value."""
+    kind = dice.choice([*formats])
+    value, cue = _fill(dice, formats[kind]), dice.choice(CUES[kind].split())
     if kind == "secret":
         if dice.random() < 0.7:
-            return cue + dice.choice(["=", ": ", ' = "', '="']), value
+            return kind, cue + dice.choice(["=", ": ", ' = "', '="']), value
         value = dice.choice(KEY_PREFIXES) + _fill(dice, "U{16}|X{24}|X{36}")
     elif kind == "card":
         endings = (value[:-1] + digit for digit in string.digits)
         value = next(number for number in endings if passes_luhn(digits_of(number)))
     elif kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02d}{value[4:]}"
-    return dice.choice(["", "", f"{cue} ", f"{cue.title()}: "]), value
+    return kind, dice.choice(["", "", f"{cue} ", f"{cue.title()}: "]), value
 
 
 def _word(dice: Random) -> str:

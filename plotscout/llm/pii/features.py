@@ -1,11 +1,17 @@
-"""Describes a proposed span by its format and by the text around it."""
+"""Describes proposed spans, a batch at a time, by their format and by the text around them."""
 
 from __future__ import annotations
 
 import ipaddress
 import re
+from collections.abc import Callable, Sequence
 
-from plotscout.llm.pii.candidates import KINDS, Span, fits_in_bytes, passes_luhn
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from plotscout.llm.arrays import bounds_of, owners
+from plotscout.llm.pii.candidates import KINDS, Span, fits_in_bytes
 
 # Words that announce each kind of personal data, and words that announce harmless look-alikes.
 CUES = {
@@ -18,55 +24,118 @@ CUES = {
     "secret": "password passwd pwd secret token key bearer",
 }
 HARMLESS_CUES = "version release build section order invoice isbn sku serial total commit checksum"
+PASSWORD_CUES = "password passwd pwd"
 
-_CONTEXT = 32
-_CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
-_HARMLESS_WORDS = frozenset(HARMLESS_CUES.split())
-_DIGITS, _LETTERS = re.compile("[0-9]+"), re.compile(r"[^\W\d_]+")
-_DATE = re.compile(r"(?:19|20)\d\d[./-][01]\d[./-][0-3]\d|\b\d\d[./-]\d\d[./-](?:19|20)\d\d\b")
-_YEARS = re.compile(r"(?:(?:1[5-9]|20)\d\d\D{0,3})+")
+_CONTEXT, _ADJACENT = 32, 4
+# Lower-case Latin letters, in which all cues are written.
+_LETTERS = "a-zß-öø-ɏ"
+_DATE = r"(?:19|20)\d\d[./-][01]\d[./-][0-3]\d|\b\d\d[./-]\d\d[./-](?:19|20)\d\d\b"
+_YEARS = r"^(?:(?:1[5-9]|20)\d\d\D{0,3})+$"
 # The published prefixes of common access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 
 
-def describe(text: str, span: Span) -> list[float]:
-    value = text[span.start : span.end]
-    before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + 4]
-    groups = _DIGITS.findall(value)
-    digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
-    cues = _LETTERS.findall(before.lower())[-3:]
+def describe(proposals: Sequence[tuple[str, Span]]) -> np.ndarray:
+    """A row of features for each text and span in it. There must be one at least."""
+    kinds = np.array([span.kind for _, span in proposals])
+    values = [text[start:end] for text, (_, start, end) in proposals]
+    before = [text[max(start - _CONTEXT, 0) : start] for text, (_, start, _) in proposals]
+    after = [text[end : end + _ADJACENT] for text, (_, _, end) in proposals]
+    columns = [
+        *(kinds == kind for kind in KINDS),
+        *_formats(kinds, values),
+        *_attachments([lead[: -_ADJACENT - 1 : -1] for lead in before]),
+        *_attachments(after),
+        *_announcements(kinds, pc.utf8_lower(pa.array(before))),
+    ]
+    return np.array(columns, float).T
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
+def _are(signs: np.ndarray, test: Callable[[str], bool]) -> np.ndarray:
+    """Applies a test of one character to code points, once for each different one."""
+    passes = np.bincount(signs.ravel()) > 0
+    passes[passes] = [test(chr(sign)) for sign in np.flatnonzero(passes)]
+    return passes[signs]
+
+
+def _match(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
+def _formats(kinds: np.ndarray, values: list[str]) -> list[np.ndarray]:
+    texts, signs = pa.array(values), _code_points("".join(values))
+    lengths = pc.utf8_length(texts).to_numpy()
+    owner, firsts = owners(lengths), bounds_of(lengths)[:-1]
+
+    def count(flags: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owner[flags], weights, len(values))
+
+    is_digit = (signs >= ord("0")) & (signs <= ord("9"))
+    opens_group = is_digit & ~np.roll(is_digit, 1)
+    opens_group[firsts] = is_digit[firsts]
+    digits, n_digits, n_groups = signs[is_digit] - ord("0"), count(is_digit), count(opens_group)
+    digit_bounds, group_starts = bounds_of(n_digits), bounds_of(n_groups)[:-1]
+    sizes = np.bincount(opens_group.cumsum()[is_digit], minlength=1)  # groups count from 1
+
+    def size_of(group: np.ndarray | int) -> np.ndarray:
+        return sizes[np.where((group >= 0) & (group < n_groups), group_starts + group + 1, 0)]
+
+    shortest, longest = size_of(0), size_of(0)
+    np.minimum.at(shortest, owner[opens_group], sizes[1:])
+    np.maximum.at(longest, owner[opens_group], sizes[1:])
+    ending = np.column_stack([size_of(n_groups - back) for back in (3, 2, 1)])
+    is_doubled = (digit_bounds[1:][owner[is_digit]] - np.arange(len(digits))) % 2 == 0
+    luhn_sums = count(is_digit, np.where(is_doubled, 2 * digits - 9 * (digits > 4), digits))
+    numeric = {
+        "card": luhn_sums % 10 == 0,
+        "phone": (ending == [3, 3, 4]).all(axis=1),
+        "ssn": (ending == [3, 2, 4]).all(axis=1) & (n_groups == 3),
+    }
+    well_formed = np.select([kinds == kind for kind in numeric], [*numeric.values()], False)
+    for row in np.flatnonzero(~np.isin(kinds, [*numeric])):
+        well_formed[row] = is_well_formed(kinds[row], values[row])
     return [
-        *(span.kind == kind for kind in KINDS),
-        len(value),
-        len(digits),
-        len(set(value)),
-        sum(map(str.isupper, value)) / len(value),
-        sum(map(str.islower, value)) / len(value),
-        *map(value.count, " .-/:@[+"),
-        value.count("(") - value.count(")"),
-        "(+".find(value[0]),
-        int(digits[:1] or -1),
-        len(groups),
-        *(sizes[0], sizes[len(sizes) // 2], sizes[-1], min(sizes), max(sizes)),
-        _is_well_formed(span.kind, value, groups),
-        bool(_DATE.search(value)),
-        bool(_YEARS.fullmatch(value)),
-        *_attachment(before[::-1]),
-        *_attachment(after),
-        before.rstrip("\"' ").endswith(("=", ":")),
-        not _CUE_WORDS[span.kind].isdisjoint(cues),
-        not _HARMLESS_WORDS.isdisjoint(cues),
+        lengths,
+        n_digits,
+        np.bincount(pc.unique(pa.array(owner << 21 | signs)).to_numpy() >> 21),
+        *(count(_are(signs, test)) / lengths for test in (str.isupper, str.islower)),
+        *(count(signs == ord(mark)) for mark in " .-/:@[+"),
+        count(signs == ord("(")) - count(signs == ord(")")),
+        np.select([signs[firsts] == ord(mark) for mark in "(+"], [0, 1], -1),
+        np.where(n_digits > 0, np.append(digits, 0)[digit_bounds[:-1]], -1),
+        n_groups,
+        *(size_of(0), size_of(n_groups // 2), ending[:, -1], shortest, longest),
+        well_formed,
+        *(_match(texts, pattern) for pattern in (_DATE, _YEARS)),
     ]
 
 
-def _attachment(outwards: str) -> tuple[bool, bool, bool]:
-    """Whether the span touches more of a token, is tied to it by a mark, or has a number beside."""
-    next_one, second = outwards[:1], outwards[1:2]
-    return (
-        next_one.isalnum(),
-        not next_one.isspace() and next_one not in "=\"'" and second.isalnum(),
-        outwards[:4].lstrip(" ()")[:1].isdigit(),
-    )
+def _attachments(outwards: list[str]) -> list[np.ndarray]:
+    """Whether a span touches more of a token, is tied to it by a mark, or has a number beside."""
+    padded = "".join(side.ljust(_ADJACENT) for side in outwards)
+    signs = _code_points(padded).reshape(-1, _ADJACENT)
+    in_token = _are(signs, str.isalnum)
+    is_loose = _are(signs[:, 0], lambda sign: sign.isspace() or sign in "=\"'")
+    nearest = _are(signs, lambda sign: sign not in " ()").argmax(axis=1)
+    beside = signs[np.arange(len(signs)), nearest]
+    return [in_token[:, 0], ~is_loose & in_token[:, 1], _are(beside, str.isdigit)]
+
+
+def _announcements(kinds: np.ndarray, leads: pa.Array) -> list[np.ndarray]:
+    """Whether a span is assigned to something, and which cues are among the last three words."""
+
+    def mention(cues: str, texts: pa.Array = leads) -> np.ndarray:
+        gap, word, cue = f"[^{_LETTERS}]", f"[{_LETTERS}]+", cues.replace(" ", "|")
+        return _match(texts, f"(?:^|{gap})(?:{cue})(?:{gap}+{word}){{0,2}}{gap}*$")
+
+    own = np.zeros(len(kinds), bool)
+    for kind in np.unique(kinds):
+        own[kinds == kind] = mention(CUES[kind], leads.filter(kinds == kind))
+    return [_match(leads, """[=:]["' ]*$"""), own, mention(HARMLESS_CUES), mention(PASSWORD_CUES)]
 
 
 def iban_remainder(account: str) -> int:
@@ -75,24 +144,18 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97
 
 
-def _is_well_formed(kind: str, value: str, groups: list[str]) -> bool:
-    sizes = [len(group) for group in groups]
+def is_well_formed(kind: str, value: str) -> bool:
+    """Checks an address, account or secret. Unlike runs of numbers, these have few readings."""
     match kind:
         case "email":
             return bool(re.search(r"\W[A-Za-z]{2,6}\Z", value[-7:]))
         case "ip" if ":" not in value:
-            return fits_in_bytes(groups)
+            return fits_in_bytes(re.findall("[0-9]+", value))
         case "ip":
             try:
                 return ipaddress.IPv6Address(value).version == 6
             except ValueError:
                 return False
-        case "card":
-            return passes_luhn("".join(groups))
-        case "phone":
-            return sizes[-3:] == [3, 3, 4]
-        case "ssn":
-            return sizes == [3, 2, 4]
         case "iban":
             return iban_remainder(value) == 1
     return value.startswith(KEY_PREFIXES)

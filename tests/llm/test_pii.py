@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 
 from plotscout.llm.arrays import sigmoid
 from plotscout.llm.pii.boosting import fit_platt_scaling, fit_trees
-from plotscout.llm.pii.candidates import ANY_CLUE, certain_spans, propose
+from plotscout.llm.pii.candidates import ANY_CLUE, KINDS, certain_spans, passes_luhn, propose
 from plotscout.llm.pii.detector import default_detector, fit_detector
-from plotscout.llm.pii.examples import example, made_up_examples
-from plotscout.llm.pii.features import describe
+from plotscout.llm.pii.examples import FORMATS, example, made_up_examples
+from plotscout.llm.pii.features import CUES, HARMLESS_CUES, PASSWORD_CUES, describe, is_well_formed
 from tests.checks import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -29,6 +29,9 @@ REDACTIONS = {
     "both +1 (202) 555-0143 4111111111111111 run together": "both [PHONE] [CARD] run together",
     "SSN 219-09-9999, IBAN DE89370400440532013000": "SSN [SSN], IBAN [IBAN]",
     'token = "9f86d081884c7d659a2feaa0c55ad015"': 'token = "[SECRET]"',
+    "tel. 612 345 678 or mobile 98765 43210": "tel. [PHONE] or mobile [PHONE]",
+    "password: correcthorsebattery": "password: [SECRET]",
+    "email jo at example.com": "email [EMAIL]",
 }
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
@@ -60,6 +63,38 @@ def by_plain_patterns(text):
     ]
 
 
+def plainly(text, span):
+    """The features of one span."""
+
+    def attachment(outwards):
+        next_one, second = outwards[:1], outwards[1:2]
+        is_tied = not next_one.isspace() and next_one not in "=\"'" and second.isalnum()
+        return next_one.isalnum(), is_tied, outwards[:4].lstrip(" ()")[:1].isdigit()
+
+    kind, start, end = span
+    before, value, after = text[:start][-32:], text[start:end], text[end:]
+    groups = re.findall("[0-9]+", value)
+    digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
+    words = set(re.findall("[a-zß-öø-ɏ]+", before.lower())[-3:])
+    numeric = dict(card=passes_luhn(digits), phone=sizes[-3:] == [3, 3, 4], ssn=sizes == [3, 2, 4])
+    date = r"(?a)(19|20)\d\d[./-][01]\d[./-][0-3]\d|\b\d\d[./-]\d\d[./-](19|20)\d\d\b"
+    return [
+        *(kind == each for each in KINDS),
+        *(len(value), len(digits), len(set(value))),
+        *(sum(map(case, value)) / len(value) for case in (str.isupper, str.islower)),
+        *map(value.count, " .-/:@[+"),
+        *(value.count("(") - value.count(")"), "(+".find(value[0]), int(digits[:1] or -1)),
+        *(len(groups), sizes[0], sizes[len(sizes) // 2], sizes[-1], min(sizes), max(sizes)),
+        numeric[kind] if kind in numeric else is_well_formed(kind, value),
+        bool(re.search(date, value)),
+        bool(re.fullmatch(r"(?a)((1[5-9]|20)\d\d\D{0,3})+", value)),
+        *attachment(before[::-1]),
+        *attachment(after),
+        before.rstrip("\"' ").endswith(("=", ":")),
+        *(bool(words & set(cues.split())) for cues in (CUES[kind], HARMLESS_CUES, PASSWORD_CUES)),
+    ]
+
+
 @pytest.fixture(scope="module")
 def detector(spark):
     return default_detector(spark)
@@ -97,6 +132,32 @@ def test_held_out_examples_are_found_precisely(detector):
     assert len(truth & added) > 0.97 * len(added)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.randoms(use_true_random=True), st.integers(1, 9))
+def test_features_of_a_batch_equal_those_of_each_span(dice, count):
+    texts = [example(dice)[0] for _ in range(count)]
+    texts += ["".join(dice.choices([*BITS, *FRAGMENTS, "🙂", "\0"], k=25)) for _ in texts[1:]]
+    for batch in (texts, ["jo at example.com"]):
+        if proposals := [(text, span) for text in batch for span in propose(text)]:
+            assert describe(proposals).tolist() == [plainly(*proposal) for proposal in proposals]
+
+
+def test_formats_withheld_from_training_are_mostly_masked(spark):
+    known, withheld = dict(FORMATS), {}
+    for kind, formats in FORMATS.items():
+        if len(each := formats.split("|")) > 2:
+            withheld[kind] = "|".join(each[2::3])
+            known[kind] = "|".join(form for form in each if form not in each[2::3])
+    texts, spans = zip(*(example(Random(n), withheld, free_form=0) for n in range(1500)))
+    found = fit_detector(made_up_examples(spark, 5000, formats=known)).find(texts)
+    masked = [
+        any(one.start <= span.start and span.end <= one.end for one in findings)
+        for truth, findings in zip(spans, found)
+        for span in truth
+    ]
+    assert np.mean(masked) > 0.85
+
+
 def test_redaction_masks_personal_data_and_nothing_else(spark, detector):
     odd = [(n, text and re.sub("[0-9]", "o", text)) for n, text in odd_rows()]
     clean = [*enumerate(HARMLESS, 100), *odd]
@@ -139,7 +200,7 @@ def test_skipping_texts_without_a_clue_changes_nothing(detector, seed):
 def test_added_spans_equal_going_through_the_proposals_one_by_one(detector):
     for text in [*REDACTIONS, *HARMLESS, " ".join(REDACTIONS)]:
         certain = {place for span in certain_spans(text) for place in range(*span[1:])}
-        chances = {s: detector.chances(np.array([describe(text, s)]))[0] for s in propose(text)}
+        chances = {s: detector.chances(np.array([plainly(text, s)]))[0] for s in propose(text)}
         added, taken = set(), set()
         for span in sorted(chances, key=lambda s: (-chances[s], s.start - s.end, s.start)):
             places = set(range(span.start, span.end))
