@@ -12,6 +12,8 @@ from plotscout.functions.kernels.buffers import SURE_REACH, around_points
 from plotscout.functions.sql import length, number
 
 EDGE_FIELDS = ("x", "y", "ux", "uy", "length", "y2")
+# Spark interprets lambdas, so outlines of up to so many edges are written out, and get compiled.
+_COMPILED_EDGES = 10
 
 
 def edges_of(coords: str) -> str:
@@ -30,15 +32,25 @@ def point_distance(polygon: str, point: str) -> str:
     Both arguments are prefixes of column names: the polygon has a box and `edges`, the point a box.
     """
     edges, x, y = f"{polygon}edges", f"{point}xmin", f"{point}ymin"
-    along = f"(({x} - e.x) * e.ux + ({y} - e.y) * e.uy)"
-    across = f"(({x} - e.x) * e.uy - ({y} - e.y) * e.ux)"
-    squared = f"pow({across}, 2D) + pow(greatest(-{along}, {along} - e.length, 0D), 2D)"
-    meets_ray = f"(e.y > {y}) != (e.y2 > {y}) AND ({across} < 0) = (e.y2 > {y})"
+
+    def across(e: str) -> str:
+        return f"(({x} - {e}.x) * {e}.uy - ({y} - {e}.y) * {e}.ux)"
+
+    def squared(e: str) -> str:
+        along = f"(({x} - {e}.x) * {e}.ux + ({y} - {e}.y) * {e}.uy)"
+        return f"pow({across(e)}, 2D) + pow(greatest(-{along}, {along} - {e}.length, 0D), 2D)"
+
+    meets_ray = f"(e.y > {y}) != (e.y2 > {y}) AND ({across('e')} < 0) = (e.y2 > {y})"
     in_box = " AND ".join(
         f"{polygon}{v}min <= {point}{v}min AND {point}{v}min <= {polygon}{v}max" for v in "xy"
     )
-    inside = f"{in_box} AND size(filter({edges}, e -> {meets_ray})) % 2 = 1"
-    return f"if({inside}, 0D, sqrt(array_min(transform({edges}, e -> {squared}))))"
+    written_out = ", ".join(squared(f"get({edges}, {n})") for n in range(_COMPILED_EDGES))
+    return f"""CASE
+        WHEN {x} IS NULL THEN NULL
+        WHEN {in_box} AND size(filter({edges}, e -> {meets_ray})) % 2 = 1 THEN 0D
+        WHEN size({edges}) <= {_COMPILED_EDGES} THEN sqrt(least({written_out}))
+        ELSE sqrt(array_min(transform({edges}, e -> {squared("e")})))
+    END"""
 
 
 def touches_point_buffer(polygon: str, point: str, radius: str) -> str:

@@ -219,8 +219,10 @@ def spatial_join(
 def distance_join(left: Layer, right: Layer, radius: float, **options: Any) -> DataFrame:
     """The pairs that are at most `radius` apart, with their distance as `dist`."""
     pairs = grid_join(left, right, radius, **options)
-    measured = pairs.select("*", computed_once("dist", pair_distance(left, right, radius)))
-    return measured.where(f"dist <= {number(radius)}").drop(*_PAIR_ONLY)
+    # In a projection of its own, the distance is compiled and no outline is copied beyond it.
+    pairs = pairs.withColumn("_dist", pair_distance(left, right, radius)).drop(*_PAIR_ONLY)
+    measured = pairs.select("*", computed_once("dist", F.col("_dist")))
+    return measured.where(f"dist <= {number(radius)}").drop("_dist")
 
 
 def overlap_join(left: Layer, right: Layer, **options: Any) -> DataFrame:

@@ -49,6 +49,27 @@ def test_expressions_equal_the_kernels_on_the_rim_of_a_buffer(spark):
     assert min(undecided.count(True), undecided.count(False)) > 50
 
 
+def test_every_edge_counts_however_many_an_outline_has(spark):
+    def corner(turns, radius):
+        return radius * math.cos(turns * math.tau), radius * math.sin(turns * math.tau)
+
+    counts = range(3, 16)
+    rings = [[corner(n % count / count, 100) for n in range(count + 1)] for count in counts]
+    table = table_of(spark, [tables.geometry([[ring]]) for ring in rings])
+    facing = [
+        (gid, *corner((n + 0.5) / count, 100 * math.cos(math.pi / count) + gap), max(gap, 0.0))
+        for gid, count in enumerate(counts)
+        for n in range(count)
+        for gap in (-2.0, 3.0, 400.0)
+    ]
+    facing.append((0, None, None, None))
+    points = spark.createDataFrame(facing, ["gid", "p_xmin", "p_ymin", "gap"])
+    pairs = usable(table, "gid", form="edges").join(points, "gid")
+    found = pairs.select("gap", F.expr(edges.point_distance("", "p_"))).collect()
+    assert len(found) == len(facing)
+    assert all(distance == pytest.approx(gap) for gap, distance in found)
+
+
 def test_joins_with_points_need_no_python_and_give_the_same_rows(either_spark):
     table = table_of(either_spark, mixed_sizes(1, 120))
     packed, listed = (Layer.from_table(table, "gid", form=form) for form in ("shape", "edges"))
