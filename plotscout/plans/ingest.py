@@ -37,6 +37,7 @@ from plotscout.sources.layers import (
 )
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import FIELD_TYPES, unused_name
+from plotscout.sources.shapefile_source import start_planners
 from plotscout.sources.shapefiles import ShapefileScan, read_shapefile
 
 # The fields that a scan shows, spelled as in the files.
@@ -59,10 +60,14 @@ def _deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _sound_features(spark: SparkSession, source: str, **columns: str) -> DataFrame:
-    scan = ShapefileScan.of(_deliveries(spark, source))
+    def checked() -> tuple[ShapefileScan, DataFrame]:
+        scan = ShapefileScan.of(_deliveries(spark, source))
+        return scan, materialize(validate(scan).where("status = 'ok'").select("path", "srid"))
+
+    (scan, sound), _ = concurrently(spark, checked, partial(start_planners, spark))
     types = {"path": "string", "gid": "bigint", "geometry": GEOMETRY_TYPE} | columns
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return scan.read(validate(scan).where("status = 'ok'"), schema)
+    return scan.read(sound, schema)
 
 
 def delivery_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -80,6 +80,15 @@ def register_shapefile_source(spark: SparkSession) -> None:
     spark.dataSource.register(ShapefileSource)
 
 
+def start_planners(spark: SparkSession) -> None:
+    """Reads no files, so that Spark starts the Python processes that plan this source's reads.
+
+    That takes seconds, once in an application. A job can do other work meanwhile.
+    """
+    register_shapefile_source(spark)
+    spark.read.format("shapefile").schema("gid long").load(paths="[]").collect()
+
+
 class ShapefileSource(DataSource):
     @classmethod
     def name(cls) -> str:

@@ -55,6 +55,10 @@ def test_a_folder_tree_gets_the_fields_of_all_its_sets(spark, tmp_path):
     assert_same_rows(chosen.collect(), [(3, None, '"Local"', None), (None, 0, None, None)])
 
 
+def test_an_empty_list_of_paths_has_no_rows(spark):
+    assert spark.read.format("shapefile").load(paths="[]").collect() == []
+
+
 def test_a_damaged_set_fails_the_read_by_name(spark, tmp_path):
     row = delivery("", "parcels", LOTS)
     # Deliberate damage, made up for the test: the last record's number is no number.
