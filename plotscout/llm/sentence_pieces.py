@@ -126,7 +126,7 @@ def build_tokenizer(model: ModelProto) -> Tokenizer:
             decoders.Fuse(),
             decoders.Strip(MARKER, left=int(spec.add_dummy_prefix)),
             decoders.Replace(names[trainer.unk_id], trainer.unk_surface),
-            decoders.Replace(MARKER, " "),
+            decoders.Metaspace(MARKER, prepend_scheme="never"),
         ]
     )
     return tokenizer
