@@ -16,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plotscout.llm.pii.candidates import Span, digits_of, passes_luhn
-from plotscout.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES, PASSWORD_CUES, iban_remainder
+from plotscout.llm.pii.features import (
+    CUES,
+    HARMLESS_CUES,
+    KEY_PREFIXES,
+    PASSWORD_CUES,
+    iban_remainder,
+)
 
 # In a format, # is a digit, N one from 2 up, H a hex digit, U a capital or digit, X any letter or
 # digit, O a number up to 255, W a word and Y a year; {n} repeats the sign before it.
