@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from plotscout.functions.sql import fields_of, quoted
 from plotscout.llm.arrays import bounds_of, lists, owners, ranges
-from plotscout.llm.fm_index import FmIndex
+from plotscout.llm.fm_index import FmIndex, ProbedPhrases
 from plotscout.llm.text import ALPHANUMERIC, Words, row_slices, split
 from plotscout.operators.frames import stack, summarize
 from plotscout.runtime import materialize_with, scratch_table
@@ -139,12 +139,11 @@ def _phrase_counts(words: Words, window: int) -> np.ndarray:
 
 
 class _Phrases(NamedTuple):
-    """A block's `words` as places in its `vocabulary`, and each phrase's stop, size and item."""
+    """A block's `words` as places in its `vocabulary`, its phrases, and the item of each."""
 
     vocabulary: pa.Array
     words: np.ndarray
-    stops: np.ndarray
-    sizes: np.ndarray
+    runs: ProbedPhrases
     items: np.ndarray
     item_ids: pa.Array
 
@@ -153,11 +152,10 @@ class _Phrases(NamedTuple):
         words = split(block["text"], ALPHANUMERIC)
         numbered, counts = words.strings().dictionary_encode(), _phrase_counts(words, window)
         sizes = np.minimum(words.counts, window).repeat(counts)
-        stops = ranges(words.bounds[:-1], counts) + sizes
+        runs = ProbedPhrases.of(ranges(words.bounds[:-1], counts), sizes)
         item_ids = block["item_id"].unique().drop_null().sort()
         items = pc.index_in(block["item_id"], item_ids).fill_null(-1).to_numpy().repeat(counts)
-        columns = (np.asarray(c, np.int32) for c in (numbered.indices, stops, sizes, items))
-        return cls(numbered.dictionary, *columns, item_ids)
+        return cls(numbered.dictionary, numbered.indices.to_numpy(), runs, items, item_ids)
 
 
 def _findings(phrases: Broadcast, layout: Layout) -> Column:
@@ -178,14 +176,11 @@ def _search(texts: pa.Array, phrases: _Phrases, sample_every: int) -> pa.Array:
     index = FmIndex(symbols, sample_every)
 
     known = pc.index_in(phrases.vocabulary, numbered.dictionary).fill_null(-1).to_numpy()
-    asked = known.astype(np.int64)[phrases.words]
-    unknown = bounds_of(asked < 0)
-    phrase = np.flatnonzero(unknown[phrases.stops] == unknown[phrases.stops - phrases.sizes])
-    low, high = index.search(asked + count, phrases.stops[phrase], phrases.sizes[phrase])
+    asked = np.where(known < 0, -1, known.astype(np.int64) + count)[phrases.words]
+    phrase, low, high = phrases.runs.search(index, asked)
 
     # Equal phrases end on the same rows, which are located once however many items have them.
-    matches = np.array([low, high, phrases.sizes[phrase]])[:, low < high]
-    phrase = phrase[low < high]
+    matches = np.array([low, high, phrases.runs.sizes[phrase]])
     (low, high, sizes), match_of_phrase = np.unique(matches, axis=1, return_inverse=True)
     places, match = index.locate(ranges(low, high - low)), owners(high - low)
     text = np.searchsorted(words.bounds[1:] + np.arange(count), places)

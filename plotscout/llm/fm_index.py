@@ -7,9 +7,11 @@ a match starts and ends with a whole word and a phrase of ten words takes ten st
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from plotscout.llm.arrays import bounds_of, run_bounds
+from plotscout.llm.arrays import bounds_of, ranges, run_bounds
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -99,7 +101,6 @@ class FmIndex:
 
     def __init__(self, symbols: np.ndarray, sample_every: int = 8):
         starts = suffix_array(symbols)
-        self.size = len(symbols)
         self.preceding = WaveletTree(symbols[starts - 1])
         is_sampled = starts % sample_every == 0
         self.sampled, self.samples = RankedBits(is_sampled), starts[is_sampled]
@@ -107,12 +108,12 @@ class FmIndex:
     def search(
         self, symbols: np.ndarray, stops: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for the phrases `symbols[stop - size : stop]`.
+        """Backward search for the phrases `symbols[stop - size : stop]`, none of them empty.
 
         Returns each one's range of rows, with a row for each occurrence.
         """
-        rows = np.repeat([[0], [self.size]], len(stops), axis=1)
-        alive, step = np.arange(len(stops)), 0
+        rows = self.preceding.smaller[symbols[stops - 1] + np.array([[0], [1]])]
+        alive, step = np.arange(len(stops)), 1
         while len(alive := alive[(sizes[alive] > step) & (rows[0, alive] < rows[1, alive])]):
             step += 1
             symbol = symbols[stops[alive] - step]
@@ -130,3 +131,40 @@ class FmIndex:
             rows, pending = self.preceding.smaller[symbols] + earlier, pending[~known]
             steps += 1
         return places
+
+
+class ProbedPhrases(NamedTuple):
+    """Phrases cut from one sequence, grouped by a probe: half a phrase that all of a group contain.
+
+    Sliding windows mostly fail for the same reason as their neighbours. A phrase cannot occur
+    where its probe does not, so one search rules out six windows of ten symbols, and loses none.
+    """
+
+    stops: np.ndarray
+    sizes: np.ndarray
+    probe_stops: np.ndarray
+    probe_sizes: np.ndarray
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, firsts: np.ndarray, sizes: np.ndarray) -> ProbedPhrases:
+        halves = (sizes + 1) // 2
+        strides = sizes - halves + 1
+        probe_stops = -(-firsts // strides) * strides + halves
+        groups = np.union1d(run_bounds(probe_stops), run_bounds(halves))
+        columns = firsts + sizes, sizes, probe_stops[groups[:-1]], halves[groups[:-1]], groups
+        return cls(*(column.astype(np.int32) for column in columns))
+
+    def search(self, index: FmIndex, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The phrases that occur, and their ranges of rows. Unknown symbols must be negative."""
+        lacking = bounds_of(symbols < 0)
+
+        def occurring(stops: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            known = np.flatnonzero(lacking[stops] == lacking[stops - sizes])
+            low, high = index.search(symbols, stops[known], sizes[known])
+            return np.array([known, low, high])[:, low < high]
+
+        probes = occurring(self.probe_stops, self.probe_sizes)[0]
+        phrases = ranges(self.groups[probes], self.groups[probes + 1] - self.groups[probes])
+        found, low, high = occurring(self.stops[phrases], self.sizes[phrases])
+        return phrases[found], low, high

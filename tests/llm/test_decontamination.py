@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plotscout.llm.decontamination import Layout, find_contamination, remove_contamination
-from plotscout.llm.fm_index import FmIndex, WaveletTree, suffix_array
+from plotscout.llm.fm_index import FmIndex, ProbedPhrases, WaveletTree, suffix_array
 from tests.checks import assert_same_rows, plan_of
 from tests.llm.corpus import alphanumeric_words, documents, odd_rows, prose
 
@@ -74,6 +74,39 @@ def test_the_index_counts_and_locates_like_a_scan(text, sample_every):
         assert sorted(index.locate(np.arange(*rows))) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(1, 2), max_size=80),
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 2, 3]), st.integers(0, 3)), max_size=50),
+    st.integers(1, 11),
+)
+def test_probes_rule_out_no_phrase_that_occurs(text, marked, window):
+    asked = [symbol if symbol in text else -1 for symbol, _ in marked]
+    sizes = [min(window + extra // 3, len(asked) - n) for n, (_, extra) in enumerate(marked)]
+    phrases = ProbedPhrases.of(np.arange(len(asked)), np.array(sizes, np.int64))
+    found, low, high = phrases.search(FmIndex(np.array([*text, 0])), np.array(asked, np.int64))
+    counts = {
+        first: sum(text[n : n + size] == asked[first : first + size] for n in range(len(text)))
+        for first, size in enumerate(sizes)
+    }
+    assert dict(zip(found, high - low)) == {first: n for first, n in counts.items() if n}
+
+
+def test_windows_that_do_not_occur_share_their_searches():
+    class CountingIndex(FmIndex):
+        searches = 0
+
+        def search(self, symbols, stops, sizes):
+            self.searches += len(stops)
+            return super().search(symbols, stops, sizes)
+
+    text, asked = np.random.default_rng(2).integers(1, 50, (2, 6009))
+    asked[1000:1012] = text[70:82]
+    index = CountingIndex(np.append(text, 0))
+    found, *_ = ProbedPhrases.of(np.arange(6000), np.full(6000, 10)).search(index, asked)
+    assert found.tolist() == [1000, 1001, 1002] and index.searches < 6000 / 5
+
+
 @pytest.mark.parametrize(
     ("window", "layout"),
     [
