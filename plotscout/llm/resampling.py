@@ -16,7 +16,7 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotscout.functions.sql import quoted
 from plotscout.llm.arrays import binaries, bounds_of, flat_bytes, lists, owners
 from plotscout.llm.checksums import run_checksums
-from plotscout.llm.documents import identified, stored_with_serials
+from plotscout.llm.documents import broadcast_if_few, identified, stored_with_serials
 from plotscout.llm.text import ALPHANUMERIC, Words, row_slices, sliced, split
 from plotscout.operators.frames import stack, summarize
 from plotscout.operators.ordering import running
@@ -169,6 +170,17 @@ def importance_resample(
     )
 
 
+def draw_documents(docs: DataFrame, target: DataFrame, **options: Any) -> DataFrame:
+    """The documents that `importance_resample` draws with these options, with all their columns.
+
+    Rows that share an id all stay if one of them is drawn. An empty corpus gives an empty one.
+    """
+    drawn = importance_resample(docs, target, **options).where("rank IS NOT NULL")
+    ids = scratch_table(drawn.select("doc_id"))
+    kept = docs.join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
+    return kept.select(*map(quoted, docs.columns))
+
+
 def _run_ends(group: np.ndarray, longest: int) -> np.ndarray:
     """For each word and size, the group of the last word of that run; -1 beyond the end."""
     padded = np.append(group, np.full(longest, -1))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plotscout.llm.checksums import run_checksums
-from plotscout.llm.resampling import Hashing, Segments, importance_resample
+from plotscout.llm.resampling import Hashing, Segments, draw_documents, importance_resample
 from tests.checks import assert_same_rows
 from tests.llm.corpus import alphanumeric_words, documents, odd_rows, prose
 
@@ -75,6 +75,14 @@ def test_the_draw_equals_a_plain_one(either_spark):
     assert_same_rows(result.collect(), plain_draw(ROWS, TARGET, 29))
 
 
+def test_drawn_documents_keep_their_texts_and_columns(spark):
+    docs, target = documents(spark, ROWS), documents(spark, list(enumerate(TARGET)))
+    ids = {doc_id for doc_id, *_, rank in plain_draw(ROWS, TARGET, 29) if rank}
+    drawn = draw_documents(docs, target, share=0.29)
+    assert ids and drawn.dtypes == docs.dtypes
+    assert_same_rows(drawn.collect(), [row for row in docs.collect() if row.doc_id in ids])
+
+
 @pytest.mark.parametrize("hashing", [Hashing(1, 7), Hashing(5, 100_000)])
 def test_each_line_is_kept_once_and_the_counts_are_those_of_whole_texts(spark, hashing):
     rows = [row for row in ROWS if row[0] is not None]
