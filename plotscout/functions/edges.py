@@ -1,28 +1,62 @@
 """Exact tests between a point and a polygon, as Spark expressions over the polygon's edges.
 
-An edge starts at `x`, `y`, runs for `length` along the unit vector `ux`, `uy`, and ends at height
-`y2`. The arithmetic is that of the kernels, so edges along an axis give exact answers here too.
+The edges lie in one flat array of doubles, each as the fields of `Edge`. The arithmetic is that of
+the kernels, so edges along an axis give exact answers here too.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from plotscout.functions.kernels.buffers import SURE_REACH, around_points
 from plotscout.functions.sql import length, number
 
-EDGE_FIELDS = ("x", "y", "ux", "uy", "length", "y2")
-# Spark interprets lambdas, so outlines of up to so many edges are written out, and get compiled.
-_COMPILED_EDGES = 10
+
+class Edge(NamedTuple):
+    """SQL for an edge's start, its unit vector and length, and the height at which it ends."""
+
+    x: str
+    y: str
+    ux: str
+    uy: str
+    length: str
+    y2: str
+
+    @classmethod
+    def at(cls, edges: str, first: int | str) -> Edge:
+        """The edge whose numbers start at a place in the array; all null beyond its end."""
+        places = (first + n if isinstance(first, int) else f"{first} + {n}" for n in range(STRIDE))
+        return cls(*(f"get({edges}, {place})" for place in places))
+
+    def across(self, x: str, y: str) -> str:
+        """How far a point lies to the right of the edge's line."""
+        return f"({x} - {self.x}) * {self.uy} - ({y} - {self.y}) * {self.ux}"
+
+    def squared_gap(self, x: str, y: str) -> str:
+        along = f"({x} - {self.x}) * {self.ux} + ({y} - {self.y}) * {self.uy}"
+        beyond = f"greatest(-({along}), {along} - {self.length}, 0D)"
+        return f"pow({self.across(x, y)}, 2D) + pow({beyond}, 2D)"
+
+    def meets_ray(self, x: str, y: str) -> str:
+        """Whether the ray that runs east from a point crosses the edge."""
+        rises = f"({self.y2} > {y})"
+        return f"({self.y} > {y}) != {rises} AND ({self.across(x, y)} < 0) = {rises}"
+
+
+STRIDE = len(Edge._fields)
+# Spark interprets lambdas, so an outline's first edges are written out, and get compiled.
+_COMPILED_EDGES = 8
 
 
 def edges_of(coords: str) -> str:
     """The edges of nested coordinates in the plane. An edge of zero length points east."""
     run = length("b.x - a.x", "b.y - a.y")
     ux, uy = (f"coalesce(try_divide(b.{v} - a.{v}, {run}), {v == 'x':d}D)" for v in "xy")
-    edge = f"(a.x AS x, a.y AS y, {ux} AS ux, {uy} AS uy, {run} AS length, b.y AS y2)"
+    edge = ", ".join(Edge("a.x", "a.y", ux, uy, run, "b.y"))
     starts, ends = (f"slice(ring, {first}, size(ring) - 1)" for first in (1, 2))
-    ring = f"zip_with({starts}, {ends}, (a, b) -> {edge})"
+    ring = f"flatten(zip_with({starts}, {ends}, (a, b) -> array({edge})))"
     return f"flatten(transform(flatten({coords}), ring -> {ring}))"
 
 
@@ -30,31 +64,26 @@ def point_distance(polygon: str, point: str) -> str:
     """Distance from a point to a polygon; 0 if it lies inside by the even-odd rule.
 
     Both arguments are prefixes of column names: the polygon has a box and `edges`, the point a box.
+    A null point gives null. Use that to skip rows, and not a condition around this expression:
+    under a condition Spark repeats its common terms instead of sharing them.
     """
     edges, x, y = f"{polygon}edges", f"{point}xmin", f"{point}ymin"
-
-    def across(e: str) -> str:
-        return f"(({x} - {e}.x) * {e}.uy - ({y} - {e}.y) * {e}.ux)"
-
-    def squared(e: str) -> str:
-        along = f"(({x} - {e}.x) * {e}.ux + ({y} - {e}.y) * {e}.uy)"
-        return f"pow({across(e)}, 2D) + pow(greatest(-{along}, {along} - {e}.length, 0D), 2D)"
-
-    meets_ray = f"(e.y > {y}) != (e.y2 > {y}) AND ({across('e')} < 0) = (e.y2 > {y})"
+    each, compiled = Edge.at(edges, "at"), STRIDE * _COMPILED_EDGES
     in_box = " AND ".join(
         f"{polygon}{v}min <= {point}{v}min AND {point}{v}min <= {polygon}{v}max" for v in "xy"
     )
-    written_out = ", ".join(squared(f"get({edges}, {n})") for n in range(_COMPILED_EDGES))
-    return f"""CASE
-        WHEN {x} IS NULL THEN NULL
-        WHEN {in_box} AND size(filter({edges}, e -> {meets_ray})) % 2 = 1 THEN 0D
-        WHEN size({edges}) <= {_COMPILED_EDGES} THEN sqrt(least({written_out}))
-        ELSE sqrt(array_min(transform({edges}, e -> {squared("e")})))
-    END"""
+    crossings = f"size(filter({_places(edges)}, at -> {each.meets_ray(x, y)}))"
+    further = f"array_min(transform({_places(edges, compiled)}, at -> {each.squared_gap(x, y)}))"
+    squares = [
+        *(Edge.at(edges, first).squared_gap(x, y) for first in range(0, compiled, STRIDE)),
+        f"if({x} IS NOT NULL AND size({edges}) > {compiled}, {further}, NULL)",
+        f"if({in_box} AND {x} IS NOT NULL AND {crossings} % 2 = 1, 0D, NULL)",
+    ]
+    return f"sqrt(least({', '.join(squares)}))"
 
 
-def touches_point_buffer(polygon: str, point: str, radius: str) -> str:
-    """Whether a polygon touches the 32-gon around a point; arguments as for `point_distance`.
+def touches_point_buffer(polygon: str, point: str, radius: str, gap: str | None = None) -> str:
+    """Whether a polygon touches the 32-gon around a point; `gap` is their distance, if known.
 
     Distance settles nearly all. Otherwise some edge must meet the 32-gon, which it does unless its
     own line, or that of one of the 32 sides, separates the two.
@@ -64,15 +93,22 @@ def touches_point_buffer(polygon: str, point: str, radius: str) -> str:
         "({} AS x1, {} AS y1, {} AS x2, {} AS y2)".format(*map(number, ends))
         for ends in zip(*unit[:4])
     )
-    x, y = f"(e.x - {point}xmin)", f"(e.y - {point}ymin)"
-    ends = [(x, y), (f"({x} + e.ux * e.length)", f"(e.y2 - {point}ymin)")]
+    edges = f"{polygon}edges"
+    e = Edge.at(edges, "at")
+    x, y = f"({e.x} - {point}xmin)", f"({e.y} - {point}ymin)"
+    ends = [(x, y), (f"({x} + {e.ux} * {e.length})", f"({e.y2} - {point}ymin)")]
     within_side = " OR ".join(
         f"(s.x2 - s.x1) * ({b} - {radius} * s.y{n}) >= (s.y2 - s.y1) * ({a} - {radius} * s.x{n})"
         for a, b in ends
         for n in (1, 2)  # measured from either corner, so that lying on one is exact
     )
-    reaches_line = f"abs({x} * e.uy - {y} * e.ux) <= {radius} * (s.x1 * e.uy - s.y1 * e.ux)"
-    meets = f"exists(sides, s -> {reaches_line}) AND forall(sides, s -> {within_side})"
-    exact = f"exists(array(array({sides})), sides -> exists({polygon}edges, e -> {meets}))"
-    verdict = f"gap <= {number(SURE_REACH)} * {radius} OR gap <= {radius} AND {exact}"
-    return f"exists(array({point_distance(polygon, point)}), gap -> {verdict})"
+    reaches = f"abs({x} * {e.uy} - {y} * {e.ux}) <= {radius} * (s.x1 * {e.uy} - s.y1 * {e.ux})"
+    meets = f"exists(sides, s -> {reaches}) AND forall(sides, s -> {within_side})"
+    exact = f"exists(array(array({sides})), sides -> exists({_places(edges)}, at -> {meets}))"
+    verdict = f"gap <= {number(SURE_REACH)} * {radius} OR if(gap <= {radius}, {exact}, false)"
+    return f"exists(array({gap or point_distance(polygon, point)}), gap -> {verdict})"
+
+
+def _places(edges: str, first: int = 0) -> str:
+    """Where each edge starts in the array, from a place on."""
+    return f"sequence({first}, size({edges}) - {STRIDE}, {STRIDE})"

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from plotscout.functions.crs import PLANE_SRID
-from plotscout.functions.edges import EDGE_FIELDS
+from plotscout.functions.edges import STRIDE
 from plotscout.functions.kernels.buffers import (
     around_points,
     around_shapes,
@@ -64,7 +64,7 @@ _VERTEX = StructType().add("x", DOUBLE).add("y", DOUBLE)
 COORDS = ArrayType(ArrayType(ArrayType(_VERTEX)))
 GEOMETRY_TYPE = f"struct<kind:string,srid:int,coords:{COORDS.simpleString()}>"
 _BOUNDS = StructType([StructField(name, DOUBLE) for name in BOUNDS])
-_EDGES = ArrayType(StructType([StructField(name, DOUBLE) for name in EDGE_FIELDS]))
+_EDGES = ArrayType(DOUBLE, containsNull=False)
 
 
 def _floats(values: pa.Array) -> np.ndarray:
@@ -82,8 +82,9 @@ def _bounds(rings: Rings) -> list[pa.Array]:
 
 def _edge_lists(rings: Rings) -> pa.Array:
     edges = rings.edges()
-    fields = pa.StructArray.from_arrays([*edges[:2], *directions(edges), edges.y2], EDGE_FIELDS)
-    return pa.ListArray.from_arrays(offsets(np.bincount(edges.row, minlength=rings.size)), fields)
+    numbers = np.column_stack([edges.x1, edges.y1, *directions(edges), edges.y2]).ravel()
+    counts = np.bincount(edges.row, minlength=rings.size)
+    return pa.ListArray.from_arrays(offsets(STRIDE * counts), numbers)
 
 
 @cache

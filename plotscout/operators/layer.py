@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from plotscout.functions.edges import EDGE_FIELDS, edges_of
+from plotscout.functions.edges import edges_of
 from plotscout.functions.geometry import to_plane
 from plotscout.functions.reprojection import with_plane_vertices
 from plotscout.functions.sql import (
@@ -95,7 +95,7 @@ def row_bytes(schema: StructType) -> str:
         if isinstance(field.dataType, (BinaryType, StringType)):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif field.name == "edges":
-            sizes.append(f"16 + {8 * len(EDGE_FIELDS) + 17}L * size(edges)")
+            sizes.append("16 + 9L * size(edges)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"8 * coalesce(octet_length(string(`{field.name}`)), 0)")
     return " + ".join(sizes)

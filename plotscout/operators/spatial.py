@@ -146,17 +146,11 @@ def _with_exact_tests(
     """Fills in the verdicts that the bounds left open."""
     if left.points and right.points and not any(test.buffered for test in tests.values()):
         return pairs
+    is_open = " OR ".join(f"{name} IS NULL" for name in tests)
     if sides := _edge_operands(left, right):
-
-        def exact(test: Predicate) -> str:
-            if test.buffered:
-                return edges.touches_point_buffer(*sides, test.radius_sql)
-            return f"{edges.point_distance(*sides)} <= {test.radius_sql}"
-
-        return pairs.withColumns({n: F.coalesce(n, F.expr(exact(t))) for n, t in tests.items()})
+        return _with_edge_tests(pairs, *sides, is_open, tests)
 
     # Shapes are copied out of the join only for the pairs that are still open.
-    is_open = " OR ".join(f"{name} IS NULL" for name in tests)
     operands = [f"_{name}" for name in _operands(left, right)]
     pairs = pairs.selectExpr(
         "*", *(f"if({is_open}, {name[1:]}, NULL) AS {name}" for name in operands)
@@ -169,6 +163,29 @@ def _with_exact_tests(
     return pairs.withColumns(verdicts).drop(*operands)
 
 
+def _with_edge_tests(
+    pairs: DataFrame, polygon: str, point: str, is_open: str, tests: Mapping[str, Predicate]
+) -> DataFrame:
+    """Measures each open pair once, however many tests there are."""
+
+    def exact(test: Predicate) -> str:
+        if test.buffered:
+            return edges.touches_point_buffer(polygon, point, test.radius_sql, "_apart")
+        return f"_apart <= {test.radius_sql}"
+
+    asked = {f"_{name}": F.when(F.expr(is_open), F.col(point + name)) for name in ("xmin", "ymin")}
+    distance = F.expr(edges.point_distance(polygon, "_"))
+    measured = _with_distance(pairs.withColumns(asked), "_apart", distance)
+    verdicts = {name: F.coalesce(name, F.expr(exact(test))) for name, test in tests.items()}
+    return measured.withColumns(verdicts).drop("_apart", *asked)
+
+
+def _with_distance(pairs: DataFrame, name: str, distance: Column) -> DataFrame:
+    """In a projection of its own, the distance is compiled and no outline is copied beyond it."""
+    measured = pairs.withColumn("_dist", distance)
+    return measured.select("*", computed_once(name, F.col("_dist"))).drop("_dist")
+
+
 def passing(tested: DataFrame, name: str) -> DataFrame:
     """The pairs that pass one of `with_tests`; a plain filter would run the test a second time."""
     return (
@@ -219,10 +236,8 @@ def spatial_join(
 def distance_join(left: Layer, right: Layer, radius: float, **options: Any) -> DataFrame:
     """The pairs that are at most `radius` apart, with their distance as `dist`."""
     pairs = grid_join(left, right, radius, **options)
-    # In a projection of its own, the distance is compiled and no outline is copied beyond it.
-    pairs = pairs.withColumn("_dist", pair_distance(left, right, radius)).drop(*_PAIR_ONLY)
-    measured = pairs.select("*", computed_once("dist", F.col("_dist")))
-    return measured.where(f"dist <= {number(radius)}").drop("_dist")
+    measured = _with_distance(pairs, "dist", pair_distance(left, right, radius))
+    return measured.where(f"dist <= {number(radius)}").drop(*_PAIR_ONLY)
 
 
 def overlap_join(left: Layer, right: Layer, **options: Any) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from plotscout.functions import edges, geometry
 from plotscout.operators.layer import Layer, usable
 from plotscout.operators.nearest import nearest_point
-from plotscout.operators.spatial import TOUCHES, distance_join, in_buffer, spatial_join, within
+from plotscout.operators.spatial import (
+    TOUCHES,
+    count_within,
+    distance_join,
+    in_buffer,
+    spatial_join,
+    within,
+)
+from plotscout.plans.proximity import parcel_service_pairs, services_in_reach
+from plotscout.plans.steps import pair_within_distance
 from tests import tables
 from tests.checks import assert_same_rows, plan_of
 from tests.test_spatial_join import make_layer, mixed_sizes, scattered_points
@@ -79,9 +88,15 @@ def test_joins_with_points_need_no_python_and_give_the_same_rows(either_spark):
         lambda lots: spatial_join(points, lots, in_buffer(500)).select(pair),
         lambda lots: distance_join(lots, points, 200).select(*pair, "dist"),
         lambda lots: nearest_point(lots, points, 150, ["gid"]),
+        lambda lots: count_within(lots, points, {"near": 50, "far": 400}),
     ):
         native = join(listed)
         assert "Python" not in plan_of(native)
         assert_same_rows(native.collect(), join(packed).collect(), tolerance=0)
     with pytest.raises(ValueError, match="only with points"):
         spatial_join(listed, packed, within(1))
+
+
+@pytest.mark.parametrize("job", [parcel_service_pairs, services_in_reach, pair_within_distance])
+def test_jobs_that_pair_parcels_with_services_join_them_in_the_jvm(spark, town, job):
+    assert "Python" not in plan_of(job(spark, town))
