@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2, verify: bool = Fa
     """
     serialized = Path(model_path).read_bytes()
     model = ModelProto.FromString(serialized)
-    by_words = _goes_by_words(model)
+    by_words, spellings = _goes_by_words(model), _spellings(model)
     shared = WordEncoder.shared(docs.sparkSession, build_tokenizer(model))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +55,7 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2, verify: bool = Fa
         for batch in sliced(batches, _BATCH_BYTES):
             ids = encoder.encode(_parts(batch["text"], by_words))
             for rows in sliced([batch.append_column("ids", ids)]):
-                checked = _verified(rows, encoder.tokenizer, runtime) if verify else rows
+                checked = _verified(rows, encoder.tokenizer, spellings, runtime) if verify else rows
                 yield checked.drop_columns("text")
 
     checks = ", matches_runtime boolean, round_trips boolean" if verify else ""
@@ -69,20 +70,19 @@ def decode(encoded: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """
     model = ModelProto.FromString(Path(model_path).read_bytes())
     printed = np.flatnonzero([piece.type != _KIND.CONTROL for piece in model.pieces])
-    shared = encoded.sparkSession.sparkContext.broadcast((build_tokenizer(model), printed))
+    tables = build_tokenizer(model), _spellings(model), printed
+    shared = encoded.sparkSession.sparkContext.broadcast(tables)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         use_threads(threads)
-        tokenizer, printed_ids = shared.value
+        tokenizer, spellings, printed_ids = shared.value
         flat = ids.flatten().fill_null(-1).to_numpy()
         kept = np.isin(flat, printed_ids)
         row_bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         rows = lists(flat[kept], bounds_of(kept)[row_bounds])
-        texts = []
-        for first in range(0, len(rows), _DECODE_ROWS):
-            texts += tokenizer.decode_batch(_as_python(rows[first : first + _DECODE_ROWS]))
-        return pa.array(texts, pa.string())
+        parts = (rows[first : first + _DECODE_ROWS] for first in range(0, len(rows), _DECODE_ROWS))
+        return pa.concat_arrays([spellings.decode(part, tokenizer) for part in parts])
 
     return encoded.withColumn("text", decoded("ids"))
 
@@ -174,15 +174,43 @@ def _parts(texts: pa.Array, by_words: bool) -> pa.ListArray:
     return pa.ListArray.from_arrays(parts.offsets, words)
 
 
-def _as_python(ids: pa.ListArray) -> list[list[int]]:
-    return [row.values.to_numpy().tolist() for row in ids]
+class _Spellings(NamedTuple):
+    """The bytes of each id, and whether the model puts a marker before every text."""
+
+    by_id: pa.Array
+    dummy_prefix: bool
+
+    def decode(self, ids: pa.ListArray, tokenizer: Tokenizer) -> pa.Array:
+        """What the tokenizer decodes, without a string per id. Broken UTF-8 is left to it."""
+        pieces = lists(self.by_id.take(ids.flatten()), bounds_of(ids.value_lengths().to_numpy()))
+        try:
+            texts = pc.binary_join(pieces, b"").cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array(tokenizer.decode_batch(ids.to_pylist()), pa.string())
+        if self.dummy_prefix:
+            unmarked = pc.utf8_slice_codeunits(texts, 1)
+            texts = pc.if_else(pc.starts_with(texts, MARKER), unmarked, texts)
+        return pc.replace_substring(texts, MARKER, " ")
+
+
+def _spellings(model: ModelProto) -> _Spellings:
+    def spelling(piece: ModelProto.SentencePiece) -> bytes:
+        if piece.type == _KIND.BYTE:
+            return bytes([int(piece.piece.strip("<>"), 16)])
+        is_unknown = piece.type == _KIND.UNKNOWN
+        return (model.trainer_spec.unk_surface if is_unknown else piece.piece).encode()
+
+    return _Spellings(pa.array(map(spelling, model.pieces)), model.normalizer_spec.add_dummy_prefix)
 
 
 def _verified(
-    rows: pa.RecordBatch, tokenizer: Tokenizer, runtime: SentencePieceProcessor
+    rows: pa.RecordBatch,
+    tokenizer: Tokenizer,
+    spellings: _Spellings,
+    runtime: SentencePieceProcessor,
 ) -> pa.RecordBatch:
-    texts, ids = rows["text"].to_pylist(), _as_python(rows["ids"])
-    expected = runtime.encode(texts, num_threads=1)
-    matches = pa.array([ours == theirs for ours, theirs in zip(ids, expected)])
-    restored = pa.array([ours == given for ours, given in zip(tokenizer.decode_batch(ids), texts)])
+    ids = (row.values.to_numpy() for row in rows["ids"])
+    expected = runtime.encode_as_numpy(rows["text"].to_pylist(), num_threads=1)
+    matches = pa.array(map(np.array_equal, ids, expected), pa.bool_())
+    restored = pc.equal(spellings.decode(rows["ids"], tokenizer), rows["text"])
     return rows.append_column("matches_runtime", matches).append_column("round_trips", restored)

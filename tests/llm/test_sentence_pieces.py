@@ -68,6 +68,15 @@ def test_decoding_odd_ids(spark):
     assert [row.text for row in result] == ["", "", "the", "the�"]
 
 
+def test_every_piece_decodes_as_the_tokenizer_decodes_it(spark):
+    model = ModelProto.FromString(Path(MODEL).read_bytes())
+    whole = [0, *range(3, 3 + 0x80), *range(3 + 0x100, len(model.pieces))]
+    rows = [[first, second] for first, second in zip(whole, reversed(whole))]
+    rows.append([3 + byte for byte in "▁é𓀀▁".encode()])
+    result = decode(spark.createDataFrame(list(zip(rows)), "ids array<int>"), MODEL).collect()
+    assert [row.text for row in result] == build_tokenizer(model).decode_batch(rows)
+
+
 def test_a_model_that_cannot_be_reproduced_is_refused():
     model = ModelProto.FromString(Path(MODEL).read_bytes())
     model.trainer_spec.treat_whitespace_as_suffix = True
