@@ -27,6 +27,8 @@ from plotscout.settings import BROADCAST_BYTES, HOT_KEY_PAIRS
 
 # Distance between the centres of the two boxes of a pair.
 CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
+# For `prune`: distance from a point to the square in which a cell's left features lie.
+CELL_GAP = length(*(f"greatest(abs({axis}min - mid_{axis}) - half, 0D)" for axis in "xy"))
 
 # As powers of two: each level's cells are 8 times wider than the last, a left feature is at most
 # a quarter of a cell wide, and a right feature may span from 16 to 128 cells.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from plotscout.functions.sql import CENTRE_X, CENTRE_Y, length, number, rounded
 from plotscout.operators.frames import summarize
-from plotscout.operators.grid import grid_join
+from plotscout.operators.grid import CELL_GAP, grid_join
 from plotscout.operators.layer import Layer
 from plotscout.operators.ordering import top_k
 from plotscout.operators.spatial import pair_distance
@@ -19,7 +19,9 @@ _CELLS_PER_RADIUS = 4
 _TIE_MARGIN = 0.001
 
 
-def _contenders(covers: DataFrame, on: Sequence[str], leaders: Sequence[str]) -> DataFrame:
+def _contenders(
+    covers: DataFrame, on: Sequence[str], leaders: Sequence[str], reach: str
+) -> DataFrame:
     """Keeps, for each cell, only the points that are nearest, or next nearest, to some part of it.
 
     The one or two `leaders` are closest to the cell's middle. They rule out any point whose
@@ -32,6 +34,7 @@ def _contenders(covers: DataFrame, on: Sequence[str], leaders: Sequence[str]) ->
         return f"gap * gap - {leader}.gap * {leader}.gap <= {advantage} + {slack}"
 
     keys, order = ["cell", *on], ["gap", "xmin", "ymin"]
+    covers = covers.where(f"{CELL_GAP} <= {reach}")
     covers = covers.selectExpr("*", f"{length('xmin - mid_x', 'ymin - mid_y')} AS gap")
     leading = covers if len(leaders) == 1 else top_k(covers, 2, order, by=keys)
     ends = (f"{end}(struct({', '.join(order)})) AS {n}" for end, n in zip(("min", "max"), leaders))
@@ -41,12 +44,26 @@ def _contenders(covers: DataFrame, on: Sequence[str], leaders: Sequence[str]) ->
 
 
 def nearest_pairs(
-    left: Layer, points: Layer, radius: float, on: Sequence[str] = (), second: bool = False
+    left: Layer,
+    points: Layer,
+    radius: float,
+    on: Sequence[str] = (),
+    second: bool = False,
+    *,
+    by: Sequence[str] = (),
+    wanted: str = "true",
+    reach: str | None = None,
 ) -> DataFrame:
     """Rows for every left feature that include its nearest points within `radius`, with `dist`.
 
     With `second` they include the second nearest too. `dist` is null on the rows that have no
     point in range. Callers aggregate by left feature.
+
+    Args:
+        by: Columns that divide the points into groups, each of which is searched on its own.
+        wanted: SQL for whether a left feature asks about the group of a pair's point.
+        reach: SQL for how far a group's points matter, if less than `radius`. A `dist` beyond
+            it only tells that the group has no point within it.
     """
     leaders = ["leader", "runner_up"] if second else ["leader"]
     gaps = (length(f"{CENTRE_X} - other_{n}.xmin", f"{CENTRE_Y} - other_{n}.ymin") for n in leaders)
@@ -58,8 +75,9 @@ def nearest_pairs(
         on=on,
         outer=True,
         limit=f"least({no_farther} + {number(_TIE_MARGIN)}, {number(radius)})",
+        where=wanted,
         cell_size=max(radius / _CELLS_PER_RADIUS, 4 * left.typical_size),
-        prune=partial(_contenders, on=on, leaders=leaders),
+        prune=partial(_contenders, on=[*on, *by], leaders=leaders, reach=reach or number(radius)),
     )
     return pairs.withColumn("dist", pair_distance(left, points, radius)).selectExpr(
         "* EXCEPT (dist)", f"if(dist <= {number(radius)}, dist, NULL) AS dist"

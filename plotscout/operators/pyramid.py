@@ -39,21 +39,24 @@ def pyramid_totals(
     outer: bool = True,
     on: Sequence[str] = (),
     fewest_levels: int = 1,
+    cases: str | None = None,
 ) -> DataFrame:
     """Like `totals_nearby`, where each sum adds up a numeric column of a layer of polygons.
 
     A pyramid of under `fewest_levels` is not built, and the features are joined as they are.
+    With `cases`, as in `Pyramid.rim_pairs`, `key` must identify a case, and `keep` has no shape.
     """
     names = {test: f"passes_{name}" for name, (_, test) in sums.items()}
     summed, radius = sorted({v for v, _ in sums.values()}), max(test.radius for test in names)
     build = partial(Pyramid.of, right, summed, radius, on, fewest_levels)
     stored, pyramid = concurrently(left.rows.sparkSession, left.materialized, build)
     left = replace(stored, dealt=left.dealt)
-    pairs = pyramid.rim_pairs(left, [*names])
+    pairs = pyramid.rim_pairs(left, [*names], cases)
     tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
     carried = [*key, *(name for name in keep if name not in key and "shape" not in keep)]
     values = (f"if({names[test]}, other_{v}, NULL) AS {name}" for name, (v, test) in sums.items())
-    terms = stack([tested.selectExpr(*carried, *values), *[left.rows.select(carried)] * outer])
+    asked = _unfolded(left.rows, cases) if cases else left.rows
+    terms = stack([tested.selectExpr(*carried, *values), *[asked.select(carried)] * outer])
     totals = per_feature(terms, key, carried, *(f"sum({name}) AS {name}" for name in sums))
     if "shape" not in keep:
         return totals
@@ -89,10 +92,16 @@ class Pyramid(NamedTuple):
             return cls(top, [], values, on)
         return cls(_squares(top, [*values, "n_features"], on, sides), sides, values, on)
 
-    def rim_pairs(self, left: Layer, tests: Sequence[Predicate]) -> DataFrame:
+    def rim_pairs(
+        self, left: Layer, tests: Sequence[Predicate], cases: str | None = None
+    ) -> DataFrame:
         """A grid join in which a square whose bounds settle all tests stands for its members.
 
         Such a row has their summed values, and no `other_shape`.
+
+        `cases` names a left column that lists several searches around one outline, as structs. The
+        outline is joined once, by its own columns, which must give its widest search. Each pair
+        is then repeated with the fields of each case in place of those columns.
         """
         top, sides, values, on = self
         radius = max(test.radius for test in tests)
@@ -102,6 +111,8 @@ class Pyramid(NamedTuple):
         pairs = grid_join(
             left, top, radius, on=on, limit=limit, cell_size=cell_size, weight="n_features"
         )
+        if cases:
+            pairs = _unfolded(pairs, cases).where(f"{circle_gap('r_out', left, top)} <= {limit}")
         on_rim = " OR ".join(is_unsettled(test, left, top) for test in tests)
         opened = f"explode_outer(if({on_rim}, other_members, NULL)) AS _m"
         for level in reversed(range(len(sides))):
@@ -115,6 +126,11 @@ class Pyramid(NamedTuple):
         return pairs
 
 
+def _unfolded(rows: DataFrame, cases: str) -> DataFrame:
+    fields = rows.schema[cases].dataType.elementType.names
+    return rows.drop(*fields).selectExpr(f"* EXCEPT ({cases})", f"inline({cases})")
+
+
 def _squares(layer: Layer, values: Sequence[str], on: Sequence[str], sides: list[float]) -> Layer:
     """The top squares, each with its nested `members`, beside the features too wide for one."""
     widest = round(math.log2(sides[-1]))

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotscout.functions.geometry import to_geometry
-from plotscout.functions.sql import rounded
+from plotscout.functions.sql import number, rounded
 from plotscout.functions.text import mentions
 from plotscout.operators.frames import attach, require_columns, require_unique, summarize
 from plotscout.operators.layer import Layer, usable
-from plotscout.operators.nearest import with_nearest_distance
+from plotscout.operators.nearest import nearest_pairs, with_nearest_distance
 from plotscout.operators.pyramid import pyramid_totals
 from plotscout.operators.spatial import TOUCHES, Predicate, distance_join, in_buffer, spatial_join
 from plotscout.rules import DEFAULT_RULES, RADII, Profiles, SitingRules
@@ -206,23 +206,26 @@ class Selection:
         shapes: bool = False,
         outer: bool = False,
         key: Sequence[str] = ("gid",),
+        cases: str | None = None,
     ) -> DataFrame:
         """The given parcels with `n_blocks`, the blocks they touch, and their catchment's `pop`.
 
         Either is null where there is nothing to count. Parcels far from all blocks appear only
-        with `outer`.
+        with `outer`. With `cases`, as in `pyramid_totals`, each case gives a row of its fields.
         """
         rules = self.rules
+        columns = parcels.rows.schema[cases].dataType.elementType if cases else parcels.rows.schema
         buffer = in_buffer(rules.widest("catchment_radius"), rules.sql("catchment_radius"))
         return pyramid_totals(
             parcels,
             populated(self.blocks, self.scope),
             {"n_blocks": ("copies", TOUCHES), "pop": ("total_pers", buffer)},
-            keep=[name for name in parcels.rows.columns if shapes or name != "shape"],
+            keep=[name for name in columns.names if shapes or name != "shape"],
             key=[*self.scope, *key, *rules.keys],
             on=self.scope,
             outer=outer,
             fewest_levels=2,  # too few parcels get this far to repay a single level
+            cases=cases,
         )
 
     def candidates(self, shapes: bool = False) -> DataFrame:
@@ -231,7 +234,66 @@ class Selection:
         `k` is `n_zones` times `n_blocks`. `score` counts the population k times, as a join of
         parcels with zones and blocks does; `score_once` counts it once.
         """
-        counted = self.catchments(self.away_from_services(self.zoned()), shapes)
+        return self._scored(self.catchments(self.away_from_services(self.zoned()), shapes))
+
+    def candidates_by_profile(self) -> DataFrame:
+        """The keys and figures of `candidates`, for rules that are `Profiles`.
+
+        A parcel lists the profiles that zone it, so its outline is shuffled and stored once for
+        all of them. Only keys and numbers have a row per profile.
+        """
+        rules, key = self.rules, [*self.scope, "gid", "profile_id"]
+        parcels = self._with_profiles()
+        counted, nearest = concurrently(
+            parcels.rows.sparkSession,
+            lambda: self.catchments(parcels, cases="profiles"),
+            lambda: self._nearest_by_profile(parcels),
+        )
+        measured = rules.with_settings(
+            attach(counted.drop("catchment_radius"), nearest, key, "left")
+        )
+        clear = measured.where("dist IS NULL OR dist > parcel_radius")
+        return self._scored(clear.withColumn("dist", F.least("dist", "distance_cap")))
+
+    def _with_profiles(self) -> Layer:
+        """The parcels in open zones, with their `profiles` and the widest `catchment_radius`."""
+        key = [*self.scope, "gid"]
+        outlines = self.parcels.select(*key)
+        zones = self.open_zones.merge_copies(by=[*self.scope, "profile_id"])
+        zoned = summarize(
+            spatial_join(outlines, zones, on=self.scope),
+            [*key, "other_profile_id AS profile_id"],
+            "sum(other_copies) AS n_zones",
+        )
+        listed = summarize(
+            self.rules.with_settings(zoned),
+            key,
+            "sort_array(collect_list(struct(profile_id, n_zones, catchment_radius))) AS profiles",
+            "max(catchment_radius) AS catchment_radius",
+        )
+        return Layer.of(attach(outlines.rows, listed, key))
+
+    def _nearest_by_profile(self, parcels: Layer) -> DataFrame:
+        """`dist` for each parcel and each of its profiles that has a service in reach."""
+        radius = self.rules.widest("distance_cap", "parcel_radius")
+        own = (f"coalesce({name}, {number(radius)})" for name in ("distance_cap", "parcel_radius"))
+        spots = self.services.merge_copies(by=[*self.scope, "profile_id"])
+        reaching = self.rules.with_settings(spots.rows).selectExpr(
+            *spots.rows.columns, f"greatest({', '.join(own)}) AS reach"
+        )
+        pairs = nearest_pairs(
+            parcels.select(*self.scope, "gid", "profiles.profile_id AS profile_ids"),
+            spots.with_rows(reaching),
+            radius,
+            self.scope,
+            by=["profile_id"],
+            wanted="array_contains(profile_ids, other_profile_id)",
+            reach="reach",
+        )
+        key = [*self.scope, "gid", "other_profile_id AS profile_id"]
+        return summarize(pairs, key, "min(dist) AS dist")
+
+    def _scored(self, counted: DataFrame) -> DataFrame:
         return counted.where("n_blocks > 0").selectExpr(
             "*",
             "n_zones * n_blocks AS k",

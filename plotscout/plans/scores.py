@@ -84,13 +84,18 @@ def site_scores_per_town(
 def _zones_by_profile(zones: DataFrame, profiles: Profiles) -> Layer:
     """Each usable zone, once for every profile whose keyword permits its code.
 
-    A text meets only the keywords whose first three letters it holds.
+    A text meets only the keywords whose first three letters it holds. Those letters travel with a
+    digest of the text, or a long one would be copied for each of them.
     """
-    letters = "i -> array(substr(text, i, 1), substr(text, i, 2), substr(text, i, 3))"
-    starts = f"array_distinct(flatten(transform(sequence(1, length(text) + 1), {letters})))"
+    runs = (f"regexp_extract_all(text, '(?s)(?=({'.' * n}))')" for n in (1, 2, 3))
+    starts = f"array_distinct(concat(array(''), {', '.join(runs)}))"
     texts = zones.selectExpr("zona", "lower(uperm) AS text").dropna().distinct()
+    texts = texts.selectExpr("*", "xxhash64(text) AS digest")
+    cores = zones.sparkSession.sparkContext.defaultParallelism
+    wordings = texts.select("digest", "text").distinct().repartition(cores, "digest")
     keywords = profiles.table.selectExpr("*", "left(lower(keyword), 3) AS start")
-    tried = texts.selectExpr("*", f"explode({starts}) AS start").join(keywords, "start")
+    likely = wordings.selectExpr("digest", f"explode({starts}) AS start").join(keywords, "start")
+    tried = texts.join(likely, "digest")
     codes = tried.where(mentions("text", F.col("keyword"))).select("zona", "profile_id").distinct()
     permitted = usable(zones, "gid", "zona", "true AS permitted").join(codes, "zona")
     return Layer.of(permitted.drop("zona"))
@@ -116,7 +121,7 @@ def site_scores_by_profile(
     (parcels, blocks), (zones, services) = concurrently(
         spark, lambda: read_layers(spark, source, parcels=[], blocks=["total_pers"]), zoning
     )
-    sites = Selection(parcels, zones, blocks, services, profiles).candidates()
+    sites = Selection(parcels, zones, blocks, services, profiles).candidates_by_profile()
     rows = sites.select("profile_id", "gid", "k", "dist", "pop", "score")
     return Namespace.for_output(spark, output).replace("sites_by_profile", rows, ["profile_id"])
 

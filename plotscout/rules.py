@@ -87,7 +87,8 @@ class Profiles:
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """Adds the radii and weights of each row's profile."""
-        return attach(rows, self.table.select(*self.keys, *RADII, *WEIGHTS), self.keys)
+        settings = self.table.select(*self.keys, *RADII, *WEIGHTS)
+        return attach(rows, settings.dropDuplicates([*self.keys]), self.keys)
 
     def sql(self, setting: str) -> str:
         """A radius or weight as an SQL expression."""
