@@ -23,7 +23,7 @@ from plotscout.operators.crowding import crowded_cells, divided
 from plotscout.operators.frames import stack
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
-from plotscout.settings import BROADCAST_BYTES, HOT_KEY_PAIRS
+from plotscout.settings import BROADCAST_BYTES, COPY_TASK_BYTES, HOT_KEY_PAIRS
 
 # Distance between the centres of the two boxes of a pair.
 CENTRE_GAP = length("centre_x - other_centre_x", "centre_y - other_centre_y")
@@ -160,6 +160,17 @@ class _Grid:
             "_level <=> _own AS at_own_level",
         )
 
+    def _dealt_right(self) -> DataFrame:
+        """The right layer in as many tasks as its copies need; Spark would go by the originals.
+
+        Neighbours stay together, so that a task can add up what they put into the same cells.
+        """
+        rows = self.right.rows
+        tasks = math.ceil(self.cover_bytes / COPY_TASK_BYTES.get(rows.sparkSession))
+        tasks = min(tasks, self.right.count)
+        band = F.expr(f"floor(xmin / {number(self.cell(1) + 2 * self.radius)})")
+        return rows.repartitionByRange(tasks, band, "ymin", "xmin") if tasks > 1 else rows
+
     def covers(self) -> DataFrame:
         """Right features keyed by every cell whose left features could reach them.
 
@@ -169,7 +180,7 @@ class _Grid:
         columns = f"sequence(floor((xmin - {reach}) / _cell), floor((xmax + {reach}) / _cell))"
         rows = f"sequence(floor((ymin - {reach}) / _cell), floor((ymax + {reach}) / _cell))"
         return (
-            self._at_levels(self.right.rows, self.right_span, self.left_levels)
+            self._at_levels(self._dealt_right(), self.right_span, self.left_levels)
             .selectExpr("*", f"explode({columns}) AS _x", f"explode({rows}) AS _y")
             .selectExpr(
                 f"* EXCEPT (_own, {_LEVEL_COLUMNS}, _x, _y)",

@@ -27,7 +27,7 @@ from plotscout.functions.geometry import (
 from plotscout.functions.kernels.buffers import SURE_REACH
 from plotscout.functions.sql import computed_once, length, number
 from plotscout.operators.frames import attach, per_feature, summarize
-from plotscout.operators.grid import CENTRE_GAP, boxes_within, circle_gap, grid_join
+from plotscout.operators.grid import CELL_GAP, CENTRE_GAP, boxes_within, circle_gap, grid_join
 from plotscout.operators.layer import Layer
 
 _CELLS_PER_RADIUS = 8
@@ -295,22 +295,20 @@ def count_within(left: Layer, points: Layer, radii: Mapping[str, float]) -> Data
     """
 
     def pooled(covers: DataFrame) -> DataFrame:
-        dx, dy = "abs(xmin - mid_x)", "abs(ymin - mid_y)"
-        nearest = length(f"greatest({dx} - half, 0D)", f"greatest({dy} - half, 0D)")
-        farthest = length(f"{dx} + half", f"{dy} + half")
+        farthest = length("abs(xmin - mid_x) + half", "abs(ymin - mid_y) + half")
         maybe, surely = (
             " + ".join(f"int({gap} <= {number(radius)})" for radius in radii.values())
-            for gap in (nearest, farthest)
+            for gap in (CELL_GAP, farthest)
         )
         on_rim = (f"if({maybe} = {surely}, NULL, {name}) AS _{name}" for name in ("xmin", "ymin"))
         others = [name for name in covers.columns if name not in ("cell", "copies")]
         pools = summarize(
-            covers,
+            covers.where(f"{CELL_GAP} <= {number(max(radii.values()))}"),
             ["cell", f"{surely} AS _radii", *on_rim],
-            f"min(struct({', '.join(others)})) AS one",
+            *(f"first({name}) AS {name}" for name in others),
             "sum(copies) AS copies",
         )
-        return pools.select("cell", "copies", "one.*")
+        return pools.select(covers.columns)
 
     sums = {name: ("other_copies", within(radius)) for name, radius in radii.items()}
     cell_size = max(max(radii.values()) / _CELLS_PER_RADIUS, 4 * left.typical_size)

@@ -19,6 +19,8 @@ class Setting(NamedTuple):
 
 # The largest layer to broadcast, measured after it is copied to its grid cells.
 BROADCAST_BYTES = Setting("spark.plotscout.broadcastBytes", 128 << 20)
+# The copies of features that one task makes, when a layer is copied to its grid cells.
+COPY_TASK_BYTES = Setting("spark.plotscout.copyTaskBytes", 32 << 20)
 # The rows of one join key beyond which they are split among tasks.
 HOT_KEY_ROWS = Setting("spark.plotscout.hotKeyRows", 50_000)
 # The pairs of one join key beyond which its rows are split among tasks.

@@ -1,11 +1,17 @@
 """What the large jobs copy, shuffle and hold in one task, counted on small tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from plotscout.operators import layer
+from plotscout.operators.grid import grid_join
+from plotscout.operators.spatial import count_within
 from plotscout.plans import scores
+from plotscout.settings import COPY_TASK_BYTES
 from tests import tables
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, plan_of
+from tests.test_crowding import session_with
+from tests.test_spatial_join import make_layer
 
 
 @pytest.fixture
@@ -54,3 +60,21 @@ def test_an_outline_is_stored_once_for_all_profiles(spark, tmp_path, copied):
     ]
     assert_same_rows(scores.site_scores_by_profile(session, source).collect(), expected)
     assert max(rows.count() for rows in copied(session)) == 50
+
+
+def lot_and_shops(spark):
+    lot, _ = make_layer(spark, [tables.box(-10, -10, 0, 10)])
+    return lot, make_layer(spark, [tables.point(100 * n, 0) for n in range(1, 201)])[0]
+
+
+def test_the_copies_of_a_small_layer_are_made_by_many_tasks(spark):
+    def counted(covers):
+        sizes.extend(n for _, n in covers.groupBy(F.spark_partition_id()).count().collect())
+        return covers
+
+    sizes, (lot, shops) = [], lot_and_shops(session_with(spark, {COPY_TASK_BYTES: 1 << 20}))
+    assert grid_join(lot, shops.merge_copies(), 5000, cell_size=512, prune=counted).count() == 50
+    assert max(sizes) < sum(sizes) / 5
+
+    counts = count_within(lot, shops, {"near": 500, "far": 5000})
+    assert "SortAggregate" not in plan_of(counts) and counts.collect() == [(0, 5, 50)]
