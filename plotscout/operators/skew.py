@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotscout.functions.sql import quoted
 from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import materialize_with
 from plotscout.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
 
 _BROADCAST_BYTES = 32 << 20
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def hot_keys(
@@ -66,9 +69,10 @@ def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool)
     which keeps retried tasks consistent.
     """
     own, other = ("left_slices", "right_slices") if is_left else ("right_slices", "left_slices")
+    values = ", ".join(quoted(n) for n, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind))
     sliced = rows.join(hot, list(keys), "left").selectExpr(
         "* EXCEPT (left_slices, right_slices)",
-        f"if({own} > 1, pmod(xxhash64(*), {own}), 0) AS _mine",
+        f"if({own} > 1, pmod(xxhash64({values}), {own}), 0) AS _mine",
         f"explode(sequence(0, coalesce({other}, 1) - 1)) AS _theirs",
     )
     high, low = ("_mine", "_theirs") if is_left else ("_theirs", "_mine")

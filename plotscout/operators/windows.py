@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ _IS_WHOLE = " AND ".join(f"{n} {'>=' if 'min' in n else '<='} other_{n}" for n i
 def cut_windows(tables: Mapping[str, DataFrame], windows: DataFrame, key: str) -> DataFrame:
     """One row for each window and each feature whose shape touches it, edges included.
 
-    Only the row groups around the windows are read, and nothing is projected.
+    Only the row groups around the windows are read, and nothing is projected or copied. Features
+    take their attributes along, so those outside all windows need not be shuffled to find them.
 
     Args:
         tables: Projected tables by layer name.
@@ -51,27 +53,24 @@ def cut_windows(tables: Mapping[str, DataFrame], windows: DataFrame, key: str) -
     near = {name: in_boxes(table, boxes) for name, table in tables.items()}
 
     def cut(points: bool) -> DataFrame:
+        own = {name: table for name, table in near.items() if holds_points(name) == points}
         features = stack(
-            usable(table, f"{name!r} AS layer", "gid", points=points)
-            for name, table in near.items()
-            if holds_points(name) == points
-        )
-        pairs = spatial_join(Layer.of(features), frames)
+            usable(table, f"{name!r} AS layer", "gid", _attributes(table, name), points=points)
+            for name, table in own.items()
+        ).where("gid IS NOT NULL")
+        outlines = Layer.of(features.drop(*own), copy=False)
+        pairs = spatial_join(replace(outlines, rows=features), frames)
         pairs = pairs.selectExpr("*", f"other_{key} AS {key}", f"{_IS_WHOLE} AS is_whole")
         parts = _with_points(pairs) if points else _with_parts(pairs)
-        return parts.select(key, "layer", "gid", "is_whole", "area", "geometry")
+        return parts.select(key, "layer", "gid", "is_whole", "area", "geometry", *own)
 
     kinds = sorted(set(map(holds_points, tables)))
     parts = stack(concurrently(windows.sparkSession, *(partial(cut, kind) for kind in kinds)))
-    attributes = stack(
-        table.select(
-            F.lit(name).alias("layer"),
-            "gid",
-            F.struct(*map(quoted, table.drop("geometry").columns)).alias(name),
-        )
-        for name, table in near.items()
-    )
-    return parts.join(attributes, ["layer", "gid"]).select(*parts.columns, *tables)
+    return parts.select(*parts.drop(*tables).columns, *tables)
+
+
+def _attributes(table: DataFrame, name: str) -> str:
+    return f"struct({', '.join(map(quoted, table.drop('geometry').columns))}) AS {quoted(name)}"
 
 
 def _frames(windows: DataFrame, key: str) -> Layer:

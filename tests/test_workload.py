@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from plotscout.operators import layer
 from plotscout.operators.grid import grid_join
+from plotscout.operators.skew import balanced_join
 from plotscout.operators.spatial import count_within
-from plotscout.plans import scores
+from plotscout.plans import scores, sheets
 from plotscout.settings import COPY_TASK_BYTES
 from tests import tables
 from tests.checks import assert_same_rows, plan_of
@@ -78,3 +79,17 @@ def test_the_copies_of_a_small_layer_are_made_by_many_tasks(spark):
 
     counts = count_within(lot, shops, {"near": 500, "far": 5000})
     assert "SortAggregate" not in plan_of(counts) and counts.collect() == [(0, 5, 50)]
+
+
+def test_sheets_are_cut_without_copying_the_layers(spark, tmp_path, copied):
+    session = spark.newSession()
+    shown = sheets.site_map_sheets(session, street(tmp_path)).select("site_gid", "layer", "gid")
+    expected = [(49, "parcels", gid) for gid in range(24, 50)]
+    assert_same_rows(shown.collect(), [*expected, (49, "zones", 0), (49, "blocks", 0)])
+    assert not [rows for rows in copied(session) if "layer" in rows.columns]
+
+
+def test_a_hot_key_is_split_whatever_attributes_its_rows_carry(large_spark):
+    carried = "struct(map('height', id) AS tags) AS parcels", "parse_json('1') AS note"
+    rows = large_spark.range(100).selectExpr("0L AS key", "id", *carried)
+    assert balanced_join(rows, large_spark.range(1).toDF("key"), ["key"], 100).count() == 100
