@@ -21,12 +21,14 @@ from plotscout.functions.sql import BOUNDS, BOX, CENTRE_X, CENTRE_Y, length, num
 from plotscout.operators.frames import attach, per_feature, stack, summarize
 from plotscout.operators.grid import circle_gap, grid_join
 from plotscout.operators.layer import SIZE_CLASS, Layer, row_bytes
-from plotscout.operators.spatial import Predicate, is_unsettled, with_tests
+from plotscout.operators.spatial import Predicate, is_unsettled, tested_apart, with_tests
 from plotscout.runtime import concurrently, materialize
 from plotscout.settings import PYRAMID_ROW_BYTES
 
 # The top squares are about as wide as the radius, and each level below halves that.
 _MOST_LEVELS = 6
+# A pyramid of fewer levels opens nearly every square, and bounds then settle most of its pairs.
+_TALL = 3
 
 
 def pyramid_totals(
@@ -52,7 +54,8 @@ def pyramid_totals(
     stored, pyramid = concurrently(left.rows.sparkSession, left.materialized, build)
     left = replace(stored, dealt=left.dealt)
     pairs = pyramid.rim_pairs(left, [*names], cases)
-    tested = with_tests(pairs, left, right, **{name: test for test, name in names.items()})
+    judged = tested_apart if len(pyramid.sides) < _TALL else with_tests
+    tested = judged(pairs, left, right, **{name: test for test, name in names.items()})
     carried = [*key, *(name for name in keep if name not in key and "shape" not in keep)]
     values = (f"if({names[test]}, other_{v}, NULL) AS {name}" for name, (v, test) in sums.items())
     asked = _unfolded(left.rows, cases) if cases else left.rows
@@ -107,7 +110,7 @@ class Pyramid(NamedTuple):
         radius = max(test.radius for test in tests)
         limit = f"greatest(0D, {', '.join(test.radius_sql for test in tests)})"
         # A full square is dear to copy and cheap to test, so a tall pyramid gets wide cells.
-        cell_size = sides[-1] * (2 if len(sides) < 3 else 4) if sides else None
+        cell_size = sides[-1] * (2 if len(sides) < _TALL else 4) if sides else None
         pairs = grid_join(
             left, top, radius, on=on, limit=limit, cell_size=cell_size, weight="n_features"
         )

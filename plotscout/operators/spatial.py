@@ -118,14 +118,17 @@ def with_tests(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate)
     return _with_exact_tests(_with_verdicts(measured, left, right, tests), left, right, tests)
 
 
-def _tested_apart(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
+def tested_apart(pairs: DataFrame, left: Layer, right: Layer, **tests: Predicate) -> DataFrame:
     """Like `with_tests`, for joins over a radius, where bounds settle most pairs.
 
     The join runs twice, so that those pairs stay in the JVM and only the open ones go to Python.
     """
     # No filter moves below a column that depends on the task. In the join's condition this one
     # would repeat the distance so often that the generated code is too long to be compiled.
-    measured = pairs.selectExpr("*", f"{CENTRE_GAP} + 0 * spark_partition_id() AS _gap")
+    # It names the outlines too, so that both runs read the same columns and share their shuffles.
+    outlines = (name for name in pairs.columns if name.removeprefix("other_") in ("shape", "edges"))
+    unused = " + ".join(["spark_partition_id()", *(f"int({name} IS NULL)" for name in outlines)])
+    measured = pairs.selectExpr("*", f"{CENTRE_GAP} + 0 * ({unused}) AS _gap")
     pairs = _with_verdicts(measured, left, right, tests)
     is_open = F.expr(" OR ".join(f"{name} IS NULL" for name in tests))
     return _with_exact_tests(pairs.where(is_open), left, right, tests).union(pairs.where(~is_open))
@@ -224,7 +227,7 @@ def spatial_join(
         raise ValueError(f"Unknown join type {how!r}")
     left = left if how == "inner" else left.materialized()
     pairs = grid_join(left, right, predicate.radius, limit=predicate.radius_sql, **options)
-    test = _tested_apart if predicate.radius and left.stored else with_tests
+    test = tested_apart if predicate.radius and left.stored else with_tests
     matched = passing(test(pairs, left, right, passes=predicate), "passes").drop(*_PAIR_ONLY)
     if how == "inner":
         return matched
@@ -279,7 +282,7 @@ def totals_nearby(
     radius = max(test.radius for test in names)
     left = replace(left.materialized(), dealt=left.dealt)
     pairs = grid_join(left, right, radius, outer=outer, limit=limit, **options)
-    tested = _tested_apart(pairs, left, right, **tests)
+    tested = tested_apart(pairs, left, right, **tests)
     added = (f"sum(if({names[test]}, {value}, NULL)) AS {n}" for n, (value, test) in sums.items())
     if "shape" not in keep:
         return per_feature(tested, key, keep, *added)

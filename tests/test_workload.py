@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plotscout.operators import layer
+from plotscout.operators import layer, spatial
 from plotscout.operators.grid import grid_join
+from plotscout.operators.pyramid import pyramid_totals
 from plotscout.operators.skew import balanced_join
-from plotscout.operators.spatial import count_within
+from plotscout.operators.spatial import count_within, within
 from plotscout.plans import scores, sheets
 from plotscout.settings import COPY_TASK_BYTES
 from tests import tables
@@ -93,3 +94,20 @@ def test_a_hot_key_is_split_whatever_attributes_its_rows_carry(large_spark):
     carried = "struct(map('height', id) AS tags) AS parcels", "parse_json('1') AS note"
     rows = large_spark.range(100).selectExpr("0L AS key", "id", *carried)
     assert balanced_join(rows, large_spark.range(1).toDF("key"), ["key"], 100).count() == 100
+
+
+def test_only_the_blocks_on_the_rim_of_a_catchment_go_to_python(spark, monkeypatch):
+    def recorded(pairs, *arguments):
+        if pairs.sparkSession is session:
+            sent.append(pairs.count())
+        return exact_tests(pairs, *arguments)
+
+    session, sent, exact_tests = spark.newSession(), [], spatial._with_exact_tests
+    monkeypatch.setattr(spatial, "_with_exact_tests", recorded)
+    steps = range(-900, 900, 150)
+    shapes = [tables.box(x, y, x + 140, y + 140) for x in steps for y in steps]
+    blocks, block_rows = make_layer(session, shapes, one=[1] * len(shapes))
+    lot, (lot_row,) = make_layer(session, [tables.box(0, 0, 10, 10)])
+    totals = pyramid_totals(lot, blocks, {"n": ("one", within(500))}, fewest_levels=2)
+    inside = len(block_rows.within(lot_row.shape, 500))
+    assert totals.collect() == [(0, inside)] and sum(sent) < inside / 3
