@@ -23,6 +23,7 @@ from plotscout.operators.crowding import crowded_cells, divided
 from plotscout.operators.frames import stack
 from plotscout.operators.layer import SIZE_CLASS, Layer
 from plotscout.operators.skew import hot_keys, salted
+from plotscout.runtime import materialize
 from plotscout.settings import BROADCAST_BYTES, COPY_TASK_BYTES, HOT_KEY_PAIRS
 
 # Distance between the centres of the two boxes of a pair.
@@ -268,6 +269,10 @@ def grid_join(
     if shuffled and grid.left.count * grid.homes_each * _KEY_BYTES <= budget:
         # A small batch against a large layer.
         covers = covers.join(F.broadcast(homes.select(keys).distinct()), keys, "left_semi")
+    if shuffled and prune:
+        # A cell is only as full as pruning leaves it.
+        covers = materialize(refined(covers))
+        return paired(homes, covers, hot_keys(homes, covers, keys, weight))
     parts = []
     if not prune and (crowded := grid.crowded(homes, covers, keys)):
         in_crowd, near_crowd = (side.join(crowded, keys, "left_semi") for side in (homes, covers))

@@ -29,15 +29,20 @@ def _contenders(
     """
 
     def may_beat(leader: str) -> str:
-        advantage = f"2 * half * (abs(xmin - {leader}.xmin) + abs(ymin - {leader}.ymin))"
+        advantage = f"2 * half * (abs(xmin - {leader}_xmin) + abs(ymin - {leader}_ymin))"
         slack = f"{number(2 * _TIE_MARGIN)} * (gap + 2 * half)"
-        return f"gap * gap - {leader}.gap * {leader}.gap <= {advantage} + {slack}"
+        return f"gap * gap - {leader}_gap * {leader}_gap <= {advantage} + {slack}"
 
     keys, order = ["cell", *on], ["gap", "xmin", "ymin"]
     covers = covers.where(f"{CELL_GAP} <= {reach}")
     covers = covers.selectExpr("*", f"{length('xmin - mid_x', 'ymin - mid_y')} AS gap")
-    leading = covers if len(leaders) == 1 else top_k(covers, 2, order, by=keys)
-    ends = (f"{end}(struct({', '.join(order)})) AS {n}" for end, n in zip(("min", "max"), leaders))
+    leading, rank = (top_k(covers, 2, order, by=keys), "place") if leaders[1:] else (covers, "gap")
+    # Plain numbers are aggregated in a hash table of cells. A struct would sort all the copies.
+    ends = (
+        f"{end}_by({name}, {rank}) AS {leader}_{name}"
+        for end, leader in zip(("min", "max"), leaders)
+        for name in order
+    )
     return covers.join(summarize(leading, keys, *ends).hint("merge"), keys).where(
         " OR ".join(map(may_beat, leaders))
     )
@@ -66,7 +71,7 @@ def nearest_pairs(
             it only tells that the group has no point within it.
     """
     leaders = ["leader", "runner_up"] if second else ["leader"]
-    gaps = (length(f"{CENTRE_X} - other_{n}.xmin", f"{CENTRE_Y} - other_{n}.ymin") for n in leaders)
+    gaps = (length(f"{CENTRE_X} - other_{n}_xmin", f"{CENTRE_Y} - other_{n}_ymin") for n in leaders)
     no_farther = f"greatest({', '.join(g if left.points else f'{g} - r_in' for g in gaps)}, 0D)"
     pairs = grid_join(
         left,

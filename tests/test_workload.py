@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plotscout.operators import layer, spatial
 from plotscout.operators.grid import grid_join
+from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.pyramid import pyramid_totals
 from plotscout.operators.skew import balanced_join
 from plotscout.operators.spatial import count_within, within
@@ -111,3 +112,12 @@ def test_only_the_blocks_on_the_rim_of_a_catchment_go_to_python(spark, monkeypat
     totals = pyramid_totals(lot, blocks, {"n": ("one", within(500))}, fewest_levels=2)
     inside = len(block_rows.within(lot_row.shape, 500))
     assert totals.collect() == [(0, inside)] and sum(sent) < inside / 3
+
+
+def test_a_cell_finds_its_leading_point_without_sorting_even_in_a_tie(either_spark):
+    homes, _ = make_layer(either_spark, [tables.point(64, 64), tables.point(94, 100)])
+    around = [(30, 40), (-40, 30), (40, -30), (-30, -40), (0, 50), (-50, 0)]
+    shops, _ = make_layer(either_spark, [tables.point(64 + x, 64 + y) for x, y in around])
+    nearest = with_nearest_distance(homes, shops, 1001).rows.select("gid", "dist")
+    assert "SortAggregate" not in plan_of(nearest)
+    assert_same_rows(nearest.collect(), [(0, 50), (1, 4)])
