@@ -14,11 +14,14 @@ from functools import partial
 from itertools import batched
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.functions.sql import quoted
 from plotscout.runtime import concurrently, fresh_folder, hadoop_path, path_exists, qualified
+from plotscout.sources.files import SharedFiles
 
 # The partition column whose values are table names. No dBASE field can be called that.
 TABLE = "table-name"
@@ -52,9 +55,7 @@ class Namespace:
 
     def location(self, name: str, partition: Mapping[str, object] | None = None) -> str:
         """The folder of a table, or of the partition with the given numbers or plain words."""
-        steps = {TABLE: name, **(partition or {})}
-        folders = (f"{key}={_NULL_PARTITION if v is None else v}" for key, v in steps.items())
-        return "/".join([self.path, *folders])
+        return _folder(self.path, {TABLE: name, **(partition or {})})
 
     def exists(self, name: str) -> bool:
         """Whether a table of that name has been written here."""
@@ -76,7 +77,21 @@ class Namespace:
         only: Iterable[Sequence] | None = None,
         options: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Replaces a table, and returns all of it as read back.
+        """Like `overwrite`, and returns all of the table as read back."""
+        self.overwrite(name, rows, partition_by, kind, only, options)
+        stored = self.spark.read.load(self.location(name), kind, rows.schema)
+        return stored.select(*map(quoted, rows.columns))
+
+    def overwrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        kind: str = "parquet",
+        only: Iterable[Sequence] | None = None,
+        options: Mapping[str, object] | None = None,
+    ) -> None:
+        """Replaces a table.
 
         Args:
             partition_by: Columns to make folders by. These are renamed into place one by one.
@@ -108,7 +123,23 @@ class Namespace:
         for folders in batched(empty, _WRITES_AT_ONCE):
             writes = (partial(nothing.write.save, folder, kind, "overwrite") for folder in folders)
             concurrently(self.spark, *writes)
-        return self.spark.read.load(table, kind, rows.schema).select(*map(quoted, rows.columns))
+
+    def add_small_partitions(self, name: str, rows: DataFrame) -> None:
+        """Adds partitions that a Parquet table lacks so far. Each must fit in a task's memory.
+
+        Spark's writer spends far longer on making and committing a small file than on its rows.
+        These have nothing to replace, so each is one file, which appears whole or not at all.
+        """
+        table, keys = qualified(self.spark, self.location(name)), self.partition_columns(name)
+
+        def write(partition: pa.Table) -> pa.Table:
+            folder = _folder(table, {key: partition[key][0].as_py() for key in keys})
+            content = pa.BufferOutputStream()
+            pq.write_table(partition.drop_columns(keys), content, store_schema=False)
+            SharedFiles().write(f"{folder}/part-00000.parquet", [content.getvalue()])
+            return pa.table({"n": [len(partition)]})
+
+        rows.groupBy(keys).applyInArrow(write, "n bigint").selectExpr("sum(n)").collect()
 
     def partition_columns(self, name: str) -> list[str]:
         """The columns by which a stored table is divided into folders."""
@@ -125,6 +156,11 @@ class Namespace:
         return next(filter(partial(path_exists, self.spark), places), f"{self.path}/{name}")
 
 
+def _folder(parent: str, partition: Mapping[str, object]) -> str:
+    steps = (f"{key}={_NULL_PARTITION if v is None else v}" for key, v in partition.items())
+    return "/".join([parent, *steps])
+
+
 def data_files(spark: SparkSession, folders: Iterable[str]) -> set[str]:
     """The files that Spark would read below those of the folders that exist."""
     present = [folder for folder in folders if path_exists(spark, folder)]

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plotscout.operators.frames import matching, summarize
+from plotscout.operators.frames import attach, matching, summarize
 from plotscout.operators.merging import KeyedTable
 from plotscout.runtime import concurrently, materialize
 from plotscout.sources.deliveries import QUARANTINE_TABLE, SLOT, current, rejected, validate
@@ -21,10 +21,23 @@ DELIVERY_SCHEMA = (
 DELIVERIES_TABLE, FEATURES_TABLE, FILES_FOLDER = "deliveries", "features", "delivered_files"
 
 
+def _features(scan: ShapefileScan, deliveries: DataFrame) -> DataFrame:
+    return scan.features(deliveries.select("path", "srid", *SLOT)).select(
+        *SLOT,
+        "gid",
+        attribute("ZONA").alias("zona"),
+        attribute("UPERM").alias("uperm"),
+        attribute("TOTAL_PERS", "bigint").alias("total_pers"),
+        "attributes",
+        "geometry",
+    )
+
+
 def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
     """Files a batch of deliveries, and loads those that are now their town's current layers.
 
-    Features are partitioned by town and layer, so a delivery rewrites no other's.
+    Features are partitioned by town and layer, so a delivery rewrites no other's. The log is
+    written before them, so a layer that it does not list yet has no features to replace.
     """
     scan = ShapefileScan.of(lay_out(batch, f"{store.uri()}/{FILES_FOLDER}"))
     validated = materialize(validate(scan).drop("fields"))
@@ -32,24 +45,22 @@ def apply_deliveries(store: Namespace, batch: DataFrame) -> None:
     def load() -> None:
         seen, slots = validated, validated.select(SLOT)
         log = KeyedTable(store, DELIVERIES_TABLE, SLOT)
+        earlier = validated.limit(0)
         if log.exists():
             earlier = matching(log.read(near=slots), slots)
             seen = materialize(seen.unionByName(earlier.join(validated, "path", "left_anti")))
+        fresh = validated.join(current(seen).select("path"), "path", "left_semi")
+        known = earlier.selectExpr(*SLOT, "true AS known").distinct()
+        large = scan.ranges.where("first > 0").selectExpr("path", "true AS large").distinct()
+        fresh = materialize(attach(fresh, known, SLOT, "left").join(large, "path", "left"))
+        log_is_lost = store.exists(FEATURES_TABLE) and not log.exists()
         log.patch(slots, seen)
-        winners = current(seen).select("path")
-        fresh = materialize(
-            validated.join(winners, "path", "left_semi").select("path", "srid", *SLOT)
-        )
-        features = scan.features(fresh).select(
-            *SLOT,
-            "gid",
-            attribute("ZONA").alias("zona"),
-            attribute("UPERM").alias("uperm"),
-            attribute("TOTAL_PERS", "bigint").alias("total_pers"),
-            "attributes",
-            "geometry",
-        )
-        store.replace(FEATURES_TABLE, features, SLOT, only=fresh.select(SLOT).collect())
+
+        is_added = "false" if log_is_lost else "(known IS NULL AND large IS NULL)"
+        staged = fresh.where(f"NOT {is_added}")
+        replaced = staged.select(SLOT).collect()
+        store.overwrite(FEATURES_TABLE, _features(scan, staged), SLOT, only=replaced)
+        store.add_small_partitions(FEATURES_TABLE, _features(scan, fresh.where(is_added)))
 
     quarantine = KeyedTable(store, QUARANTINE_TABLE, ["town_id", "path"])
     concurrently(batch.sparkSession, load, partial(quarantine.upsert, rejected(validated)))

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plotscout.settings import SHAPEFILE_RANGE_BYTES
 from plotscout.sources.deliveries import QUARANTINE_TABLE
 from plotscout.sources.namespace import Namespace
-from plotscout.streaming.deliveries import FEATURES_TABLE, stream_layer_deliveries
+from plotscout.streaming.deliveries import FEATURES_TABLE, apply_deliveries, stream_layer_deliveries
 from plotscout.streaming.parcels import stream_parcel_scoring
 from plotscout.streaming.services import (
     stream_opening_alerts,
@@ -168,3 +169,23 @@ def test_a_stream_with_no_input_yet_gives_an_empty_table(spark, tmp_path, job, f
         tables.write_table(tmp_path / f"{layer}.parquet", layer, rows)
     (tmp_path / feed).mkdir()
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_small_new_layers_need_no_staging_and_a_repeated_batch_replaces_them(spark, tmp_path):
+    class Watched(Namespace):
+        def overwrite(self, name, *arguments, **options):
+            if name == FEATURES_TABLE:
+                staged.append({town for town, _ in options["only"]})
+            super().overwrite(name, *arguments, **options)
+
+    session, sizes = spark.newSession(), {1: 2, None: 1, 3: 60}
+    session.conf.set(SHAPEFILE_RANGE_BYTES.name, 2000)
+    zone = {"ZONA": "Z", "UPERM": "Educación", "geometry": tables.box(0, 0, 1, 1)}
+    sets = [delivery(f"town {town}", "zones", [zone] * n, town) for town, n in sizes.items()]
+    tables.write_table(tmp_path / "batch.parquet", "shapefiles", sets)
+    store, staged, states = Watched(session, tmp_path / "out"), [], []
+    for _ in range(2):
+        apply_deliveries(store, session.read.parquet(str(tmp_path / "batch.parquet")))
+        states.append(rows_of(store.read(FEATURES_TABLE)))
+    assert staged == [{3}, set(sizes)] and len(states[0]) == sum(sizes.values())
+    assert_same_rows(*states)
