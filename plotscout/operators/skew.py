@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from plotscout.functions.sql import quoted
 from plotscout.operators.frames import attach, summarize
 from plotscout.runtime import materialize_with
-from plotscout.settings import HOT_KEY_PAIRS, HOT_KEY_ROWS
+from plotscout.settings import BROADCAST_BYTES, HOT_KEY_PAIRS, HOT_KEY_ROWS
 
 _BROADCAST_BYTES = 32 << 20
+_KEY_BYTES = 32
 _UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -61,6 +62,16 @@ def as_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
     return F.broadcast(stored) if measured["n_bytes"] <= _BROADCAST_BYTES else stored, measured["n"]
 
 
+def as_key_set(rows: DataFrame, key: str) -> DataFrame:
+    """Like `as_lookup`, for the distinct values of a whole-number column; far more of those fit.
+
+    Left to itself, Spark would learn that they are few only while it shuffles the other side.
+    """
+    keys, found = materialize_with(rows.select(key).distinct(), n="count(*)")
+    fits = found["n"] * _KEY_BYTES <= BROADCAST_BYTES.get(rows.sparkSession)
+    return F.broadcast(keys) if fits else keys
+
+
 def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], is_left: bool) -> DataFrame:
     """Adds a `salt` column to one side, to be joined on along with the keys.
 

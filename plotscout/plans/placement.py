@@ -15,6 +15,7 @@ from plotscout.operators.medians import place_medians
 from plotscout.operators.nearest import with_nearest_distance
 from plotscout.operators.ordering import top_k
 from plotscout.operators.selection import BEST_FIRST, populated, score_sql
+from plotscout.operators.skew import as_key_set
 from plotscout.operators.spatial import spatial_join, within
 from plotscout.rules import DEFAULT_RULES, SitingRules
 from plotscout.runtime import concurrently, materialize_with, scratch_table
@@ -76,6 +77,12 @@ def sequential_site_rollout(
     return spark.createDataFrame(pa.Table.from_pylist(opened, _OPENING))
 
 
+def _uncovered(pairs: DataFrame, picks: DataFrame) -> DataFrame:
+    """The pairs of a site and a block that none of the picked sites reaches."""
+    reached = pairs.join(as_key_set(picks, "gid"), "gid", "left_semi")
+    return pairs.join(as_key_set(reached, "block"), "block", "left_anti")
+
+
 def max_coverage_sites(
     spark: SparkSession,
     source: str,
@@ -89,6 +96,7 @@ def max_coverage_sites(
     unserved = with_nearest_distance(inhabited, selection.services, reach).where("dist IS NULL")
     homes = unserved.merge_copies("sum(total_pers) AS people", "min(gid) AS gid", by=["town_id"])
     sites = selection.candidate_shapes("town_id").merge_copies("min(gid) AS gid", by=["town_id"])
+    sites, homes = concurrently(spark, sites.materialized, homes.materialized)
     pairs = spatial_join(sites, homes, within(reach), on=["town_id"])
     pairs = scratch_table(
         pairs.selectExpr("town_id", "gid", "other_gid AS block", "other_people AS people")
@@ -96,10 +104,7 @@ def max_coverage_sites(
 
     picks: list[DataFrame] = []
     for turn in range(1, openings + 1):
-        left = pairs
-        if picks:
-            covered = pairs.join(stack(picks), "gid", "left_semi").select("block").distinct()
-            left = pairs.join(covered, "block", "left_anti")
+        left = _uncovered(pairs, stack(picks)) if picks else pairs
         gains = summarize(left, ["town_id", "gid"], "sum(people) AS gain").where("gain > 0")
         best = top_k(gains, 1, ["-gain", "gid"], by=["town_id"])
         best, found = materialize_with(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from plotscout.plans import placement
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, plan_of
 from tests.plain_geometry import Shape
 from tests.plain_model import Features, Run, best_first, by_town, people
 
@@ -70,3 +70,12 @@ def test_no_exchange_of_a_median_gains_a_percent(result, world):
         )
         exchanges = ({*plan.site_gids} - {old} | {new} for old in plan.site_gids for new in trips)
         assert min(map(cost, exchanges)) >= 0.99 * plan.cost_after
+
+
+def test_covered_blocks_are_struck_out_without_shuffling_the_pairs(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = session.range(12).selectExpr("id DIV 3 AS gid", "id DIV 3 + id % 3 AS block")
+    left = placement._uncovered(pairs, session.range(2).toDF("gid")).select("gid", "block")
+    assert "Exchange hashpartitioning" not in plan_of(left)
+    assert_same_rows(left.collect(), [(2, 4), (3, 4), (3, 5)])
