@@ -16,7 +16,7 @@ from plotscout.operators.ordering import running
 from plotscout.operators.selection import BEST_FIRST, Selection
 from plotscout.plans.normalize import normalize
 from plotscout.rules import DEFAULT_RULES, SitingRules
-from plotscout.runtime import concurrently, materialize, temporary_folder
+from plotscout.runtime import concurrently, materialize, without_inferred_filters
 from plotscout.sources.catalog import LAYER_SCHEMA, RESULT_SCHEMA, declare
 from plotscout.sources.deliveries import (
     LOADED_TABLE,
@@ -26,7 +26,7 @@ from plotscout.sources.deliveries import (
     rejected,
     validate,
 )
-from plotscout.sources.folders import find_sets, write_tree
+from plotscout.sources.folders import find_sets, temporary_tree, write_tree
 from plotscout.sources.layers import (
     LAYERS,
     project_tables,
@@ -151,7 +151,8 @@ def select_sites_from_deliveries(
     Towns that lack a sound delivery of any layer are left out. Returns the stored result.
     """
     load_layers(deliveries, inputs, schema)
-    return store_result(results, _town_selection(inputs, rules), results_schema)
+    with without_inferred_filters(inputs.spark):
+        return store_result(results, _town_selection(inputs, rules), results_schema)
 
 
 def from_files(
@@ -217,7 +218,8 @@ def rank_loaded_sites(
     The table keeps each parcel's geometry in the plane and all its attributes.
     """
     inputs, key = Namespace(spark, source), ["town_id", "gid"]
-    sites = materialize(_town_selection(inputs, rules).candidates(shapes=True))
+    with without_inferred_filters(spark):
+        sites = materialize(_town_selection(inputs, rules).candidates(shapes=True))
     ranked = running(sites, BEST_FIRST, ["town_id"], before={"better": ("sum", "1")})
     ranked = ranked.withColumn("geometry", to_geometry("shape")).selectExpr(
         *key,
@@ -266,7 +268,7 @@ def shapefile_folder_import(
 ) -> DataFrame:
     """Lays the table `survey_files` out as a folder tree and runs `import-folder` on it."""
     store, registry = Namespace.for_output(spark, output), read_table(spark, source, REGISTRY_TABLE)
-    with temporary_folder(spark) as folder:
+    with temporary_tree(spark) as folder:
         write_tree(read_table(spark, source, "survey_files"), folder)
         return _import_sets(find_sets(spark, folder), store, registry)
 
@@ -289,7 +291,7 @@ def shapefile_prj_reproject(
 ) -> DataFrame:
     """Lays the table `survey_files` out as a folder tree and runs `reproject-folder` on it."""
     store, registry = Namespace.for_output(spark, output), read_table(spark, source, REGISTRY_TABLE)
-    with temporary_folder(spark) as folder:
+    with temporary_tree(spark) as folder:
         write_tree(read_table(spark, source, "survey_files"), folder)
         return _reproject_sets(find_sets(spark, folder), store, registry)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 _FOLDER_LOCK = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILTER_INFERENCE = "spark.sql.constraintPropagation.enabled"
 
 
 @cache
@@ -121,6 +122,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
+def without_inferred_filters(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spares Spark a long search of geometric join conditions, which imply no useful filters."""
+    return session_setting(spark, _FILTER_INFERENCE, "false")
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Runs independent Spark jobs side by side and returns their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from plotscout.operators.ordering import top_k
-from plotscout.runtime import concurrently, materialize, temporary_folder
+from plotscout.runtime import concurrently, materialize
 from plotscout.sources.catalog import declare
+from plotscout.sources.folders import temporary_tree
 from plotscout.sources.layers import LAYERS
 from plotscout.sources.namespace import Namespace
 from plotscout.sources.shapefile_format import POINT, POLYGON
@@ -76,7 +77,7 @@ def load_layers(
     tables list the deliveries that were loaded, empty ones included, and the faulty ones.
     With a `schema`, SQL finds the layers there.
     """
-    with temporary_folder(deliveries.sparkSession) as folder:
+    with temporary_tree(deliveries.sparkSession) as folder:
         located = deliveries if "location" in deliveries.columns else lay_out(deliveries, folder)
         return _load_scanned(ShapefileScan.of(located), inputs, schema)
 

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotscout.operators.frames import stack
-from plotscout.runtime import hadoop_path, materialize, materialize_with, qualified
+from plotscout.runtime import (
+    hadoop_path,
+    materialize,
+    materialize_with,
+    path_exists,
+    qualified,
+    temporary_folder,
+)
 from plotscout.sources.files import SharedFiles
 from plotscout.sources.shapefile_sets import BINARY_FILES, TEXT_FILES
 
@@ -17,6 +25,35 @@ _FOLDERS_PER_TASK = 1000
 _ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
 
 
+@contextmanager
+def temporary_tree(spark: SparkSession) -> Iterator[str]:
+    """A `temporary_folder` for very many small files, whose subfolders are removed by tasks.
+
+    A single recursive delete takes the files one by one, while all executors wait.
+    """
+    with temporary_folder(spark) as folder:
+        top = qualified(spark, folder)
+
+        def subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                names = [name for name, is_folder in SharedFiles().entries(top) if is_folder]
+                yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+        def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = SharedFiles().resolve(top)
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    with suppress(FileNotFoundError):  # a repeated task finds some gone
+                        files.delete_dir(f"{root}/{name}")
+                yield batch
+
+        yield folder
+        if path_exists(spark, folder):
+            names = spark.range(0, 1, 1, 1).mapInArrow(subfolders, "name string")
+            dealt = names.repartition(spark.sparkContext.defaultParallelism, "name")
+            dealt.mapInArrow(remove, names.schema).count()
+
+
 def write_tree(files: DataFrame, top: str) -> None:
     """Writes each row's `content` to its `path` below `top`. A path that leaves `top` fails."""
     file_system, folder = hadoop_path(files.sparkSession, top)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cache
 from itertools import product
 
 from plotscout.sources.files import SharedFiles
@@ -12,10 +13,11 @@ from plotscout.sources.shapefile_format import Shapefile, encoding_of
 BINARY_FILES, TEXT_FILES = ("shp", "shx", "dbf"), ("prj", "cpg")
 
 
-def _spellings(extension: str) -> list[str]:
+@cache
+def _spellings(extension: str) -> tuple[str, ...]:
     """An extension in every mix of cases, the usual ones first."""
     mixes = map("".join, product(*zip(extension, extension.upper())))
-    return list(dict.fromkeys([extension, extension.upper(), *mixes]))
+    return tuple(dict.fromkeys([extension, extension.upper(), *mixes]))
 
 
 @contextmanager

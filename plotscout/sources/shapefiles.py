@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from plotscout.functions.crs import PLANE_SRID, UNKNOWN_SRID, standard_srid
 from plotscout.functions.geometry import COORDS
+from plotscout.functions.kernels.shapes import offsets
 from plotscout.functions.prj import described_systems
 from plotscout.functions.reprojection import with_plane_coords
 from plotscout.functions.sql import computed_once, quoted
@@ -33,6 +35,7 @@ from plotscout.sources.shapefile_format import (
     DECODING_ERRORS,
     POINT_TYPES,
     POLYGON_TYPES,
+    ShapeRecords,
     encoding_of,
     unused_name,
     widest_type,
@@ -52,6 +55,7 @@ from plotscout.sources.shapefile_source import (
 
 BYTES_PER_TASK, SETS_PER_TASK = 64 << 20, 256
 
+_BATCH_BYTES = 1 << 20
 _CRS_NAME = """regexp_extract(prj, '"([^"]*)"')"""
 _HEADER_COLUMNS = "missing bad_cpg shape_type n_shapes n_rows fields prj srid".split()
 _CHECKED = (
@@ -132,21 +136,51 @@ def _checked(ranges: DataFrame, tasks: int) -> DataFrame:
     return _shared_out(ranges, tasks).mapInArrow(check, schema)
 
 
+class _ReadRange(NamedTuple):
+    """A range's undecoded shapes, which of them are live, and the live ones' gids and values."""
+
+    shapes: ShapeRecords
+    live: np.ndarray
+    gids: np.ndarray
+    attributes: pa.Array
+
+
+def _read_range(row: dict, files: SharedFiles) -> _ReadRange:
+    with set_contents(row["location"], files) as parts:
+        shapefile = open_set(parts)
+        live, attributes = shapefile.attributes(row["first"], row["stop"])
+        shapes = shapefile.shape_records(row["first"], row["stop"])
+    return _ReadRange(shapes, live, row["first_gid"] + np.arange(len(live)), attributes)
+
+
+def _decoded(ranges: Sequence[_ReadRange], carried: pa.RecordBatch, rings: bool) -> pa.RecordBatch:
+    """The live records of some ranges, each beside its range's row of `carried`."""
+    shapes, live, gids, attributes = zip(*ranges)
+    starts = offsets([len(part.starts) for part in shapes])
+    kept = np.concatenate([positions + start for positions, start in zip(live, starts)])
+    owner = np.repeat(np.arange(len(ranges)), list(map(len, live)))
+    decoded = ShapeRecords.joined(shapes).shapes(rings)
+    return pa.record_batch(
+        {name: carried[name].take(owner) for name in carried.column_names}
+        | {"gid": np.concatenate(gids), "attributes": pa.concat_arrays(attributes)}
+        | {name: values.take(kept) for name, values in decoded.items()}
+    )
+
+
 def _decode(
     batches: Iterator[pa.RecordBatch], carried: Sequence[str], rings: bool
 ) -> Iterator[pa.RecordBatch]:
+    """Small files are decoded together, since a batch costs far more than their few records."""
     files = SharedFiles()
     for batch in batches:
-        for index, row in enumerate(batch.to_pylist()):
-            with set_contents(row["location"], files) as parts:
-                shapefile = open_set(parts)
-                live, attributes = shapefile.attributes(row["first"], row["stop"])
-                shapes = shapefile.shapes(row["first"], row["stop"], rings)
-            yield pa.record_batch(
-                {name: batch[name].take(np.full(len(live), index)) for name in carried}
-                | {"gid": row["first_gid"] + np.arange(len(live)), "attributes": attributes}
-                | {name: values.take(live) for name, values in shapes.items()}
-            )
+        ranges, n_bytes = [], 0
+        rows = batch.select(["location", "first", "stop", "first_gid"]).to_pylist()
+        for count, row in enumerate(rows, 1):
+            ranges.append(part := _read_range(row, files))
+            n_bytes += len(part.shapes.block) + part.attributes.get_total_buffer_size()
+            if n_bytes >= _BATCH_BYTES or count == len(rows):
+                yield _decoded(ranges, batch.select(carried)[count - len(ranges) : count], rings)
+                ranges, n_bytes = [], 0
 
 
 def _on_file_system(sets: DataFrame) -> Column:
